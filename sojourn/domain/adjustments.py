@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.domain.terms import CUSTODY_ORDER, FILE
-from sojourn.functions.logic import first_match, holds
-from sojourn.operators.grouping import Grouping
-from sojourn.operators.history import spells, with_next_date, with_state_dates
+from sojourn.functions.logic import ColumnOrName, first_match, holds, present
+from sojourn.operators.grouping import Grouping, key_by_key
+from sojourn.operators.history import DatingRule, spells, with_next_date, with_state_dates
 from sojourn.operators.scans import following, position
 from sojourn.settings import Settings
 
@@ -33,7 +33,7 @@ def serves_outside() -> Column:
 
 def in_custody(custody_history: DataFrame) -> DataFrame:
     """The states during which a known file was open."""
-    return custody_history.where("top_ecroue = 1").dropna(subset=[FILE])
+    return custody_history.where("top_ecroue = 1").where(present(FILE))
 
 
 def adjustment_by_codes() -> Column:
@@ -89,25 +89,29 @@ def with_adjustment_in_force(states: DataFrame, on: date) -> DataFrame:
     )
 
 
+def dated_states(
+    custody_history: DataFrame,
+    files: Grouping,
+    *details: ColumnOrName,
+    rule: DatingRule = "previous_end",
+) -> DataFrame:
+    """Each state in custody once, with these details and the day ``recorded`` for its onset."""
+    start, row_id = CUSTODY_ORDER
+    interval = (start, "dt_fin_situ_penit", row_id)
+    states = in_custody(custody_history).select(FILE, *interval, *details)
+    return with_state_dates(files.distinct(states, CUSTODY_ORDER), files, *interval, recorded=rule)
+
+
 def _distinct_dated_states(
-    custody_history: DataFrame, eligible: DataFrame, files: Grouping
+    custody_history: DataFrame, files: Grouping, eligible: DataFrame
 ) -> DataFrame:
-    """The eligible files' states dated in ``recorded``; those alike on one day count once."""
+    """The eligible files' dated states; those alike on one day count once."""
     details = ["top_lsc", "dt_debut_exec", "dt_suspsl", "id_ugc_ref"]
-    intervals = in_custody(custody_history).select(
-        FILE,
-        *CUSTODY_ORDER,
-        "dt_fin_situ_penit",
-        adjustment_by_codes().alias("amenagement"),
-        *details,
-    )
-    followed = files.attach(files.distinct(intervals), eligible.select(FILE, "dt_leveecr"))
-    start, row_id = CUSTODY_ORDER
-    dated = with_state_dates(
-        followed, files, start, "dt_fin_situ_penit", row_id, recorded="previous_end"
-    )
-    alike = dated.groupBy(FILE, "dt_leveecr", "recorded", "amenagement", *details)
-    return alike.agg(F.min(row_id).alias(row_id))
+    adjustment = adjustment_by_codes().alias("amenagement")
+    dated = dated_states(custody_history, files, adjustment, *details)
+    followed = files.attach(dated, eligible.select(FILE, "dt_leveecr"))
+    alike = followed.groupBy(FILE, "recorded", "amenagement", *details, "dt_leveecr")
+    return alike.agg(F.min("id_situ_penit").alias("id_situ_penit"))
 
 
 def _falls_before_next_state(day: str) -> Column:
@@ -116,8 +120,9 @@ def _falls_before_next_state(day: str) -> Column:
     return F.isnotnull("amenagement") & in_time
 
 
+@key_by_key
 def custody_states(
-    custody_history: DataFrame, eligible: DataFrame, files: Grouping, settings: Settings
+    custody_history: DataFrame, files: Grouping, eligible: DataFrame, settings: Settings
 ) -> DataFrame:
     """Turn the eligible files' custody intervals into dated states.
 
@@ -127,7 +132,7 @@ def custody_states(
     """
     order = ["recorded", "id_situ_penit"]
     states = files.scan(
-        _distinct_dated_states(custody_history, eligible, files),
+        _distinct_dated_states(custody_history, files, eligible),
         order,
         state_no=position(),
         next_date=following("recorded"),

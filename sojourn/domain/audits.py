@@ -10,10 +10,10 @@ from pyspark.sql.types import StringType
 from sojourn.domain.adjustments import adjustment_by_codes, in_custody, with_adjustment_in_force
 from sojourn.domain.terms import FILE, is_known_cell
 from sojourn.functions.dates import OPEN_END_YEAR
-from sojourn.functions.logic import as_condition, first_match, holds
+from sojourn.functions.logic import as_condition, first_match, holds, present
 from sojourn.functions.text import PLACEHOLDERS
 from sojourn.operators.columns import columns_of_type
-from sojourn.operators.grouping import Grouping
+from sojourn.operators.grouping import Grouping, key_by_key
 from sojourn.operators.scans import following, group_sum
 from sojourn.operators.tabulate import stack
 
@@ -62,14 +62,15 @@ def profile_text(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+@key_by_key
 def interval_faults(
     history: DataFrame, groups: Grouping, start: str, end: str, row_id: str
 ) -> DataFrame:
     """Each interval's ``row_id``, start year ``annee`` and ``fault``, null if it is sound."""
-    intervals = history.dropna(subset=groups.keys).select(
+    intervals = history.where(present(*groups.keys)).select(
         *groups.keys, start, row_id, F.to_date(end).alias("last_day")
     )
-    dated = groups.distinct(intervals).withColumn("first_day", F.to_date(start))
+    dated = groups.distinct(intervals, [start, row_id]).withColumn("first_day", F.to_date(start))
     fault = first_match(*((test, name) for name, test in INTERVAL_FAULTS.items()))
     return groups.scan(dated, [start, row_id], next_start=following("first_day")).select(
         F.col(row_id).alias("row_id"), F.year("first_day").alias("annee"), fault.alias("fault")
@@ -131,7 +132,7 @@ def cell_id_coverage(custody_history: DataFrame) -> DataFrame:
 
 def custody_start_conflicts(custody_start: DataFrame) -> DataFrame:
     """The files whose custody start is recorded on different days."""
-    days = custody_start.dropna(subset=[FILE]).groupBy(
+    days = custody_start.where(present(FILE)).groupBy(
         FILE, F.to_date("dt_ecrou_initial").alias("day")
     )
     return (

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.domain.terms import CELL, CELL_ORDER, FACILITY
-from sojourn.functions.logic import holds, null_if_in
+from sojourn.functions.logic import holds, null_if_in, present
 from sojourn.functions.text import piece
 from sojourn.operators.columns import clear_placeholders, map_columns
-from sojourn.operators.grouping import Grouping
+from sojourn.operators.grouping import Grouping, key_by_key
 from sojourn.operators.history import fill_gaps, state_runs, with_state_dates
 from sojourn.operators.scans import following, group_max, group_size
 from sojourn.operators.tabulate import with_subtotals
@@ -45,6 +45,7 @@ _STATE = (
 )
 
 
+@key_by_key
 def repair_cells(versions: DataFrame, cells: Grouping) -> DataFrame:
     """Clean each cell version and make it consistent with the cell's other versions.
 
@@ -59,29 +60,29 @@ def repair_cells(versions: DataFrame, cells: Grouping) -> DataFrame:
         .fillna(0, subset=["capa_theo", "capa_ope"])
         .select(*_DESCRIPTION, unavailable.alias("fl_indisp"), *_FLAGS)
     )
-    filled = fill_gaps(cells.distinct(flagged), cells, CELL_ORDER, "cd_type_quartier")
-    return (
-        cells.scan(filled, peak_capacity=group_max("capa_ope"))
-        .withColumns(
-            {
-                "capa_theo": F.greatest("capa_theo", "peak_capacity"),
-                "capa_ope": F.expr("IF(fl_indisp, 0, capa_ope)"),
-            }
-        )
-        .drop("peak_capacity")
-    )
+    distinct = cells.distinct(flagged, CELL_ORDER)
+    filled = fill_gaps(distinct, cells, CELL_ORDER, "cd_type_quartier", peak=group_max("capa_ope"))
+    capacities = {
+        "capa_theo": F.greatest("capa_theo", "peak"),
+        "capa_ope": F.expr("IF(fl_indisp, 0, capa_ope)"),
+    }
+    return filled.withColumns(capacities).drop("peak")
 
 
-def cell_states(categorised: DataFrame, facilities: DataFrame, cells: Grouping) -> DataFrame:
+@key_by_key
+def cell_states(
+    categorised: DataFrame, cells: Grouping, facilities: DataFrame, *, legacy_dates: bool = False
+) -> DataFrame:
     """Collapse each cell's categorised versions into its distinct states, with their facility.
 
     A state is dated by its first appearance, so a return to it adds no row; ``n`` is the cell's
     number of states. Versions without a category or a listed facility are left out.
     """
     start, row_id = CELL_ORDER
-    dated = with_state_dates(categorised, cells, start, "date_fin", row_id, since="previous_end")
+    rule = "next_end_or_own_start" if legacy_dates else "previous_end"
+    dated = with_state_dates(categorised, cells, start, "date_fin", row_id, since=rule)
     collapsed = (
-        dated.dropna(subset=["cd_categ_admin_red"])
+        dated.where(present("cd_categ_admin_red"))
         .groupBy(CELL, *_STATE)
         .agg(F.min(row_id).alias(row_id), F.min("since").alias("date_situ_ugc"))
     )
@@ -92,6 +93,7 @@ def cell_states(categorised: DataFrame, facilities: DataFrame, cells: Grouping)
     )
 
 
+@key_by_key
 def cell_state_runs(repaired: DataFrame, cells: Grouping) -> DataFrame:
     """Each cell's periods of unchanged ward, working capacity and availability."""
     state = ["cd_type_quartier", "capa_ope", "fl_indisp"]

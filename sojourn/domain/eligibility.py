@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sojourn.domain.terms import FILE
 from sojourn.functions.dates import part_way, same_day_months_later
 from sojourn.functions.logic import either, greatest_of_known, holds
-from sojourn.operators.grouping import Grouping
+from sojourn.operators.grouping import Grouping, key_by_key
 from sojourn.operators.history import spells, with_next_date
 
 # Longest sentences that qualify, in days of a 360-day year.
@@ -37,6 +37,7 @@ def _eligible(max_days: int, threshold: str) -> Column:
     return holds(short_enough & (F.col(threshold) <= F.col("dt_next_situ_penale")))
 
 
+@key_by_key
 def flag_eligibility(linked_states: DataFrame, files: Grouping) -> DataFrame:
     """Add the legal threshold dates, each state's end and the two eligibility flags.
 

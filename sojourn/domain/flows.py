@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sojourn.domain.terms import FILE, UNIT
 from sojourn.functions.dates import closed_end, french_date_text
-from sojourn.functions.logic import recode
+from sojourn.functions.logic import present, recode
 from sojourn.functions.text import title_case
 from sojourn.operators.tabulate import monthly_distinct, months_across
 from sojourn.settings import Settings
@@ -91,7 +91,7 @@ def report_labels(units: DataFrame, extraction_date: date) -> DataFrame:
     name = F.col(UNIT)
     short_name = F.when(name.startswith("SAS "), title_case(F.substr(name, F.lit(5))))
     return (
-        units.dropna(subset=[UNIT])
+        units.where(present(UNIT))
         .groupBy(UNIT)
         .agg(F.min("d_app").alias("since"))
         .select(

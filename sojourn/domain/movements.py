@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.domain.terms import CUSTODY_ORDER, FACILITY, FILE, from_live_source
+from sojourn.functions.logic import present
 from sojourn.operators.asof import bracket
-from sojourn.operators.grouping import Grouping
+from sojourn.operators.grouping import Grouping, key_by_key
 from sojourn.operators.picking import first_per_key, latest_first, rows_at_maximum
 from sojourn.operators.scans import previous
 from sojourn.stats.quantiles import percentiles
@@ -15,7 +16,7 @@ CUSTODY_LENGTH_PERCENTS = (10, 25, 50, 75, 90, 99)
 
 def dated_movements(movements: DataFrame) -> DataFrame:
     """The movements that have both a file and a time."""
-    return movements.dropna(subset=[FILE, "dt_mouvement_reel"])
+    return movements.where(present(FILE, "dt_mouvement_reel"))
 
 
 def releases(movements: DataFrame) -> DataFrame:
@@ -39,9 +40,11 @@ def _release_days(movements: DataFrame) -> DataFrame:
     )
 
 
+@key_by_key
 def releases_on_last_day(movements: DataFrame, files: Grouping) -> DataFrame:
     """Every release recorded on the day of its file's latest one."""
-    return rows_at_maximum(files.distinct(_release_days(movements)), files, "dt_leveecr")
+    days = files.distinct(_release_days(movements), ["id_mouvement"])
+    return rows_at_maximum(days, files, "dt_leveecr")
 
 
 def final_releases(movements: DataFrame) -> DataFrame:
@@ -53,15 +56,16 @@ def final_releases(movements: DataFrame) -> DataFrame:
 def custody_starts(custody_start: DataFrame) -> DataFrame:
     """One row per file: the earliest day on which it is recorded as opened, if any is."""
     first_day = F.min(F.to_date("dt_ecrou_initial")).alias("dt_ecrou_initial")
-    return custody_start.dropna(subset=[FILE]).groupBy(FILE).agg(first_day)
+    return custody_start.where(present(FILE)).groupBy(FILE).agg(first_day)
 
 
-def movement_gaps(movements: DataFrame, starts: DataFrame, files: Grouping) -> DataFrame:
+@key_by_key
+def movement_gaps(movements: DataFrame, files: Grouping, starts: DataFrame) -> DataFrame:
     """Days since the file's previous movement, or since custody began for its first."""
     order = ["dt_mouvement_reel", "id_mouvement"]
     live = dated_movements(movements).where(from_live_source())
     ordered = files.scan(
-        files.distinct(live.select(FILE, *order, "cd_type_mouvement")),
+        files.distinct(live.select(FILE, *order, "cd_type_mouvement"), order),
         order,
         previous_time=previous("dt_mouvement_reel"),
         previous_type=previous("cd_type_mouvement"),

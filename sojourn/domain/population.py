@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from sojourn.domain.adjustments import in_custody
 from sojourn.domain.terms import CELL_ORDER, CUSTODY_ORDER, FACILITY, FILE
-from sojourn.functions.logic import holds, null_if_in
+from sojourn.functions.logic import null_if_in, present
 from sojourn.functions.text import PLACEHOLDERS, without_placeholder
 from sojourn.operators.components import connected_components
-from sojourn.operators.grouping import Grouping
+from sojourn.operators.grouping import Grouping, key_by_key
 from sojourn.operators.intervals import levels_over_time
 from sojourn.operators.scans import following, group_min, group_size, group_sum, previous
 from sojourn.operators.tabulate import with_subtotals
@@ -20,13 +20,14 @@ from sojourn.sources.scratch import checkpoint
 _SKETCH_BITS = 14
 
 
+@key_by_key
 def housed_periods(custody_history: DataFrame, files: Grouping, last_day: date) -> DataFrame:
     """The days ``since`` up to but excluding ``until`` on which each state housed its file.
 
     A state gives way to the file's next one whatever its recorded end, so periods never overlap.
     """
     housed_in = F.when(F.expr("top_ecroue = 1 AND top_heberge = 1"), without_placeholder(FACILITY))
-    states = custody_history.dropna(subset=[FILE]).select(
+    states = custody_history.where(present(FILE)).select(
         FILE,
         *CUSTODY_ORDER,
         F.date_add(F.to_date("dt_fin_situ_penit"), 1).alias("after_end"),
@@ -34,10 +35,11 @@ def housed_periods(custody_history: DataFrame, files: Grouping, last_day: date)
     )
     since = F.to_date("dt_debut_situ_penit")
     until = F.least("after_end", "next_start", F.lit(last_day + timedelta(days=1)))
+    distinct = files.distinct(states, CUSTODY_ORDER)
     return (
-        files.scan(files.distinct(states), CUSTODY_ORDER, next_start=following(since))
+        files.scan(distinct, CUSTODY_ORDER, next_start=following(since))
         .select(FILE, "id_situ_penit", FACILITY, since.alias("since"), until.alias("until"))
-        .dropna(subset=[FACILITY])
+        .where(present(FACILITY))
         .where("since < until")
     )
 
@@ -55,7 +57,7 @@ def monthly_occupancy(
     until = F.least("next_version", F.lit(last_day + timedelta(days=1)))
     supply = (
         cells.scan(repaired_cells, CELL_ORDER, next_version=following("date_debut"))
-        .dropna(subset=[FACILITY])
+        .where(present(FACILITY))
         .withColumns({"since": F.col("date_debut"), "until": until, "n_cells": F.lit(1)})
         .selectExpr(FACILITY, "since", "until", "0 AS n_files", "n_cells", "capa_ope AS capacity")
     )
@@ -69,21 +71,28 @@ def monthly_occupancy(
     return levels.withColumn("density", F.expr("IF(capacity > 0, n_files / capacity, NULL)"))
 
 
-def facility_transfers(custody_history: DataFrame, files: Grouping) -> DataFrame:
-    """Yearly transfers between facilities, with the average stay in the facility left."""
+@key_by_key
+def _arrivals(custody_history: DataFrame, files: Grouping) -> DataFrame:
+    """The first state of each unbroken run in a facility, with the run that it follows."""
     states = (
         in_custody(custody_history)
         .select(FILE, *CUSTODY_ORDER, without_placeholder(FACILITY).alias("to_facility"))
-        .dropna(subset=["to_facility"])
+        .where(present("to_facility"))
     )
+    distinct = files.distinct(states, CUSTODY_ORDER)
     arrivals = (
-        files.scan(files.distinct(states), CUSTODY_ORDER, from_facility=previous("to_facility"))
+        files.scan(distinct, CUSTODY_ORDER, from_facility=previous("to_facility"))
         .where("from_facility IS DISTINCT FROM to_facility")
         .withColumn("arrived", F.to_date("dt_debut_situ_penit"))
     )
+    return files.scan(arrivals, CUSTODY_ORDER, arrived_before=previous("arrived"))
+
+
+def facility_transfers(custody_history: DataFrame, files: Grouping) -> DataFrame:
+    """Yearly transfers between facilities, with the average stay in the facility left."""
     return (
-        files.scan(arrivals, CUSTODY_ORDER, arrived_before=previous("arrived"))
-        .dropna(subset=["from_facility"])
+        _arrivals(custody_history, files)
+        .where(present("from_facility"))
         .groupBy("from_facility", "to_facility", F.year("arrived").alias("annee"))
         .agg(
             F.count("*").alias("n_transfers"),
@@ -101,7 +110,7 @@ def approximate_files(custody_history: DataFrame) -> DataFrame:
     levels = [FACILITY, "annee", "mois"]
     sketches = (
         in_custody(custody_history)
-        .dropna(subset=[FACILITY])
+        .where(present(FACILITY))
         .withColumns(
             {"annee": F.year("dt_debut_situ_penit"), "mois": F.month("dt_debut_situ_penit")}
         )

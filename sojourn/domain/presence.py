@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.domain.terms import CELL, CUSTODY_ORDER, FACILITY, FILE, UNIT
-from sojourn.functions.logic import holds
+from sojourn.functions.logic import holds, present
 from sojourn.operators.grouping import Grouping
 from sojourn.operators.scans import group_max, group_min, group_size, position
 from sojourn.settings import Settings
@@ -85,7 +85,7 @@ def _states_in_units(
         F.bool_or("sas_sl").alias("sl_cell"),
     )
     hosted = units.select(F.col("cd_etab_rat").alias(FACILITY), UNIT).dropna().distinct()
-    candidates = custody_history.dropna(subset=[FILE]).select(
+    candidates = custody_history.where(present(FILE)).select(
         FILE, *CUSTODY_ORDER, FACILITY, "id_ugc_ref", "cd_categ_admin", *_STATE_DETAILS
     )
 
@@ -125,7 +125,8 @@ def unit_presence(
     for semi-liberty. ``rang_sas`` and ``rang_sas_inv`` rank the file's states in that unit from
     either end; ``min_dt`` and ``max_dt`` span all its states in any unit.
     """
-    states = files.distinct(_states_in_units(custody_history, cell_list, units, cells, settings))
+    found = _states_in_units(custody_history, cell_list, units, cells, settings)
+    states = files.distinct(found, [UNIT, *CUSTODY_ORDER])
     spanned = files.scan(
         states,
         min_dt=group_min(F.to_date("dt_debut_situ_penit")),

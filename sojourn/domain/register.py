@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.domain.terms import FACILITY, FILE
-from sojourn.functions.logic import first_match
+from sojourn.functions.logic import first_match, present
 from sojourn.operators.grouping import Grouping
 from sojourn.operators.scans import group_min
 from sojourn.sources.extracts import REGISTER_EXPORT_PREFIX
@@ -49,7 +49,7 @@ def hearings_before_grant(register: DataFrame) -> DataFrame:
     """Files by whether release was granted and by the number of hearings it took."""
     hearings = (
         newest_export(register)
-        .dropna(subset=[FILE, "prononce_date"])
+        .where(present(FILE, "prononce_date"))
         .groupBy(FILE, "prononce_date")
         .agg(F.bool_or(_is_granted()).alias("granted"))
     )

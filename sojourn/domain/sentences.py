@@ -5,24 +5,27 @@ from pyspark.sql import functions as F
 
 from sojourn.domain.terms import FILE, from_live_source
 from sojourn.functions.dates import conventional_days
+from sojourn.functions.logic import present
 from sojourn.functions.text import whole_number, without_placeholder
-from sojourn.operators.grouping import Grouping
+from sojourn.operators.grouping import Grouping, key_by_key
 from sojourn.operators.history import with_state_dates
 
 # Detailed penal categories of people who are awaiting trial.
 REMAND_CATEGORIES = ("PR", "PRE", "PRV", "APP", "DAP", "DPO", "OPP", "POU")
 
+_ORDER = ("dt_debut_situ_penale", "id_situ_penale")
 _INTERVAL = ("dt_debut_situ_penale", "dt_fin_situ_penale", "id_situ_penale")
 
 
 def live_sentences(sentence_history: DataFrame) -> DataFrame:
     """The rows of the system in use that belong to a file."""
-    return sentence_history.where(from_live_source()).dropna(subset=[FILE])
+    return sentence_history.where(from_live_source()).where(present(FILE))
 
 
 def observation_end(sentence_history: DataFrame) -> Column:
     """The last day on which any sentence state began: nothing later can be observed."""
-    return live_sentences(sentence_history).agg(F.max("dt_debut_situ_penale")).scalar()
+    (last_day,) = live_sentences(sentence_history).agg(F.max("dt_debut_situ_penale")).first()
+    return F.lit(last_day).cast("date")
 
 
 def _sentence_length() -> Column:
@@ -38,7 +41,10 @@ def _penal_category() -> Column:
     return F.coalesce(*recorded, implied)
 
 
-def sentence_states(sentence_history: DataFrame, files: Grouping) -> DataFrame:
+@key_by_key
+def sentence_states(
+    sentence_history: DataFrame, files: Grouping, dt_max: Column, *, legacy_dates: bool = False
+) -> DataFrame:
     """Date each sentence state and keep those that can be used.
 
     A state is usable if it took effect before the end of observation ``dt_max`` and no later than
@@ -51,20 +57,22 @@ def sentence_states(sentence_history: DataFrame, files: Grouping) -> DataFrame:
         _sentence_length().alias("qtm_ferme_tacc"),
         _penal_category().alias("cd_cp_redr"),
     )
+    rule = "next_end_or_first_start" if legacy_dates else "previous_end"
     dated = with_state_dates(
-        files.distinct(intervals), files, *_INTERVAL, dt_situ_penale="previous_end"
+        files.distinct(intervals, _ORDER), files, *_INTERVAL, dt_situ_penale=rule
     )
     return (
         dated.select(
             "id_situ_penale", FILE, "dt_situ_penale", "dt_libe_prev", "qtm_ferme_tacc", "cd_cp_redr"
         )
-        .withColumn("dt_max", observation_end(sentence_history))
+        .withColumn("dt_max", dt_max)
         .where("dt_situ_penale <= dt_libe_prev AND dt_situ_penale < dt_max")
     )
 
 
+@key_by_key
 def link_sentence_states(
-    states: DataFrame, releases: DataFrame, starts: DataFrame, files: Grouping
+    states: DataFrame, files: Grouping, releases: DataFrame, starts: DataFrame
 ) -> DataFrame:
     """Attach each file's release and custody start, both given as one row per file.
 
@@ -80,6 +88,7 @@ def link_sentence_states(
     )
 
 
+@key_by_key
 def compare_dating_rules(sentence_history: DataFrame, files: Grouping) -> DataFrame:
     """Date each state by the next row's end, as earlier figures did, and by the previous row's."""
     rules = {
@@ -87,6 +96,6 @@ def compare_dating_rules(sentence_history: DataFrame, files: Grouping) -> DataFr
         "next_end_or_own": "next_end_or_own_start",
         "prev_end": "previous_end",
     }
-    intervals = files.distinct(live_sentences(sentence_history).select(FILE, *_INTERVAL))
+    intervals = files.distinct(live_sentences(sentence_history).select(FILE, *_INTERVAL), _ORDER)
     dated = with_state_dates(intervals, files, *_INTERVAL, **rules)
     return dated.select("id_situ_penale", FILE, *rules)

@@ -94,10 +94,12 @@ def supervised_release_files(stays: DataFrame, movements: DataFrame, files: Grou
     )
     spans = stays.select(FILE, "dt_deb_sas", "dt_fin_sas", "dt_mex_ap")
     return (
-        files.attach(files.distinct(decided), spans)
+        files.attach(files.splittable(decided), spans)
         .where(_during_stay("day") | F.expr("day = dt_mex_ap"))
         .groupBy(FILE)
-        .agg(F.expr("count(DISTINCT id_mouvement) AS n_movements"), F.min("day").alias("first_date"))
+        .agg(
+            F.count_distinct("id_mouvement").alias("n_movements"), F.min("day").alias("first_date")
+        )
     )
 
 

@@ -36,11 +36,11 @@ def census(presence: DataFrame, day: date) -> DataFrame:
     covers_day = F.lit(day).between(
         F.to_date("dt_debut_situ_penit"), F.to_date("dt_fin_situ_penit")
     )
-    present = with_adjustment_in_force(presence.where(covers_day), day).select(
+    inside = with_adjustment_in_force(presence.where(covers_day), day).select(
         FILE, UNIT, "rang_sas", "sas_sl", "amenagement"
     )
     return (
-        last_per_key(present, [FILE, UNIT], ["rang_sas"])
+        last_per_key(inside, [FILE, UNIT], ["rang_sas"])
         .groupBy(UNIT)
         .agg(
             F.count("*").alias("n_files"),

@@ -3,16 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.domain.adjustments import in_custody
+from sojourn.domain.adjustments import dated_states
 from sojourn.domain.followup import waiting_files
-from sojourn.domain.terms import CELL, CUSTODY_ORDER, FACILITY, FILE, is_known_cell
-from sojourn.functions.logic import first_match
+from sojourn.domain.terms import CELL, FACILITY, FILE, is_known_cell
+from sojourn.functions.logic import first_match, present
 from sojourn.functions.text import without_placeholder
 from sojourn.operators.asof import asof_join
-from sojourn.operators.grouping import Grouping
-from sojourn.operators.history import with_state_dates
+from sojourn.operators.grouping import Grouping, key_by_key
 from sojourn.operators.picking import first_per_key
-from sojourn.operators.scans import following, position
+from sojourn.operators.scans import following, position, previous
 
 # The eight ward types, each after the text that gives it away in a category; the first found wins.
 WARD_TYPES = {
@@ -37,22 +36,20 @@ _OUTCOME = (
 )
 
 
-def cell_assignments(custody_history: DataFrame, followup: DataFrame, files: Grouping) -> DataFrame:
+@key_by_key
+def cell_assignments(
+    custody_history: DataFrame, files: Grouping, followup: DataFrame, *, legacy_dates: bool = False
+) -> DataFrame:
     """The dated cells of the files that were not adjusted on entry.
 
     States without a known cell are left out only after they have dated their successors.
     """
-    start, row_id = CUSTODY_ORDER
-    intervals = in_custody(custody_history).select(
-        FILE, start, row_id, "dt_fin_situ_penit", FACILITY, "id_ugc_ref"
-    )
-    waiting = waiting_files(followup).select(FILE)
-    followed = files.attach(files.distinct(intervals), waiting, "left_semi")
-    dated = with_state_dates(
-        followed, files, start, "dt_fin_situ_penit", row_id, date_situ_ugc="previous_end"
-    )
-    return dated.where(is_known_cell("id_ugc_ref")).select(
-        row_id, FILE, without_placeholder(FACILITY).alias(FACILITY), "id_ugc_ref", "date_situ_ugc"
+    facility = without_placeholder(FACILITY).alias(FACILITY)
+    rule = "next_end_or_own_start" if legacy_dates else "previous_end"
+    dated = dated_states(custody_history, files, facility, "id_ugc_ref", rule=rule)
+    waiting = waiting_files(followup).select(FILE).distinct()
+    return files.attach(dated.where(is_known_cell("id_ugc_ref")), waiting).selectExpr(
+        "id_situ_penit", FILE, FACILITY, "id_ugc_ref", "recorded AS date_situ_ugc"
     )
 
 
@@ -91,14 +88,16 @@ def ward_at_date(assignments: DataFrame, cell_states: DataFrame, cells: Grouping
     return matched.drop("known_since")
 
 
-def ward_episodes(located: DataFrame, followup: DataFrame, courts: DataFrame) -> DataFrame:
+def ward_episodes(
+    located: DataFrame, followup: DataFrame, courts: DataFrame, *, legacy_dates: bool = False
+) -> DataFrame:
     """One row per file, facility and ward type that the file entered before any adjustment.
 
     An episode runs from the first entry into that ward to the next episode, or to the end of
     eligibility. Facilities without their row in ``courts`` are left out.
     """
     entries = (
-        located.dropna(subset=["cd_quartier_simple"])
+        located.where(present("cd_quartier_simple"))
         .groupBy(FILE, FACILITY, "cd_quartier_simple")
         .agg(F.min("date_situ_ugc").alias("date_situ_ugc"))
     )
@@ -113,7 +112,7 @@ def ward_episodes(located: DataFrame, followup: DataFrame, courts: DataFrame) ->
         episodes,
         ["date_situ_ugc", FACILITY, "cd_quartier_simple"],
         episode_no=position(),
-        next_entry=following("date_situ_ugc"),
+        next_entry=previous("date_situ_ugc") if legacy_dates else following("date_situ_ugc"),
     )
     return numbered.selectExpr(
         FILE,

@@ -54,7 +54,7 @@ def null_if_in(column: ColumnOrName, values: Iterable[object]) -> Column:
 
 def greatest_of_known(left: ColumnOrName, right: ColumnOrName) -> Column:
     """The greater of two values; null unless both are known, unlike ``greatest``."""
-    return F.when(F.isnotnull(left) & F.isnotnull(right), F.greatest(left, right))
+    return F.when(present(left, right), F.greatest(left, right))
 
 
 def row_sum(columns: Iterable[ColumnOrName]) -> Column:
@@ -65,3 +65,8 @@ def row_sum(columns: Iterable[ColumnOrName]) -> Column:
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of one or more conditions."""
     return reduce(operator.and_, conditions)
+
+
+def present(*columns: ColumnOrName) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this reaches the Parquet reader."""
+    return all_of(map(F.isnotnull, columns))

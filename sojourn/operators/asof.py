@@ -10,6 +10,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sojourn.functions.logic import present
 from sojourn.operators.grouping import Grouping
 from sojourn.operators.picking import last_per_key
 from sojourn.operators.scans import last_known, next_known
@@ -40,7 +41,7 @@ def bracket(
         ``events`` with structs ``before`` and ``after``, holding a state's columns or null.
     """
     payload = F.struct(*(name for name in states.columns if name not in groups.keys))
-    state_marks = states.dropna(subset=[*groups.keys, state_time]).select(
+    state_marks = states.where(present(*groups.keys, state_time)).select(
         *groups.keys,
         F.col(state_time).alias("_time"),
         F.lit(-1 if same_time_is_before else 1).alias("_side"),
@@ -108,4 +109,7 @@ def asof_join(
     wanted, opposite = ("before", "after") if backward else ("after", "before")
     match = F.coalesce(wanted, opposite) if fill_ends else F.col(wanted)
     matched = bracketed.withColumn("_match", match).select(*events.columns, "_match.*")
-    return matched if tie_break else groups.and_by(state_time).attach(matched, states, "left")
+    if tie_break:
+        return matched
+    with_ties = groups.and_by(state_time).attach(matched, states, "left")
+    return with_ties.select(*dict.fromkeys([*events.columns, *states.columns]))

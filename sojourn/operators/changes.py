@@ -18,6 +18,9 @@ def changes_between(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataF
     values = F.struct(*(name for name in new.columns if name not in key))
     before, after = old.select(*key, values.alias("old")), new.select(*key, values.alias("new"))
     change_type = first_match(
-        ("old IS NULL", "insert"), ("new IS NULL", "delete"), ("old = new", "same"), default="update"
+        ("old IS NULL", "insert"),
+        ("new IS NULL", "delete"),
+        ("old = new", "same"),
+        default="update",
     )
     return before.join(after, list(key), "full").withColumn("change_type", change_type)

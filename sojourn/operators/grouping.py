@@ -6,8 +6,11 @@ A ``Grouping`` is measured once per source table and makes that choice for each
 is the same either way, and no row is ever left out.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from functools import wraps
+from typing import Concatenate, ParamSpec
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +25,11 @@ DEFAULT_MIN_HOT_ROWS = 250_000
 # Rows that the size estimate expects to see of a key that is just large enough to be hot.
 _PROBED_ROWS_PER_HOT_KEY = 400
 
+# Slices are dealt to tasks by hash, which only comes out even if there are several per task.
+_SLICES_PER_TASK = 4
+
+Arguments = ParamSpec("Arguments")
+
 
 def min_hot_rows(spark: SparkSession) -> int:
     """The number of rows up to which a key is never split in this session."""
@@ -44,11 +52,14 @@ class Grouping:
         measured: The key columns whose sizes are known.
         hot: Fingerprints of the hot keys.
         finer: Further key columns that subdivide the measured keys.
+        only_hot: Whether the rows have been set apart so that all belong to hot keys.
     """
 
     measured: tuple[str, ...]
     hot: frozenset[int] = frozenset()
     finer: tuple[str, ...] = ()
+    only_hot: bool = False
+    _halves: WeakKeyDictionary = field(default_factory=WeakKeyDictionary, compare=False, repr=False)
 
     @classmethod
     def bounded(cls, *keys: str) -> "Grouping":
@@ -84,15 +95,37 @@ class Grouping:
 
     def including(self, other: "Grouping") -> "Grouping":
         """For rows of two tables together: a key is hot if it is hot in either."""
-        return replace(self, hot=self.hot | other.hot)
+        return Grouping(self.measured, self.hot | other.hot, self.finer)
 
-    def distinct(self, rows: DataFrame) -> DataFrame:
-        """Drop repeated rows.
+    def apart(
+        self, rows: DataFrame, steps: Callable[[DataFrame, "Grouping"], DataFrame]
+    ) -> DataFrame:
+        """Run per-key ``steps`` once on the ordinary keys and once on the hot ones.
 
-        Ordinary keys are brought together first, so later steps need no shuffle of their own.
-        With a hot key, copies are combined before the shuffle, which spreads on all columns.
+        The ordinary keys then keep their single shuffle, and only the hot rows pay for being
+        split. When a result is fed back in, its two halves carry on where they left off.
         """
-        return rows.distinct() if self.hot else rows.repartition(*self.measured).distinct()
+        if not self.hot or self.only_hot:
+            return steps(rows, self)
+        is_hot = self._is_hot()
+        ordinary, hot = self._halves.get(rows) or (rows.where(~is_hot), rows.where(is_hot))
+        ordinary = steps(ordinary, replace(self, hot=frozenset()))
+        hot = steps(hot, replace(self, only_hot=True))
+        result = ordinary.unionByName(hot)
+        self._halves[result] = ordinary, hot
+        return result
+
+    def distinct(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Drop repeated rows, given that rows with the same key and ``order`` values are copies.
+
+        Ordinary keys are sorted, as the next step needs them anyway, and copies fall out as
+        neighbours. With a hot key, copies are combined before a shuffle on all columns.
+        """
+        if self.hot:
+            return rows.distinct()
+        window = Frames(self.keys, order).ordered
+        is_first_copy = F.equal_null(F.rank().over(window), F.row_number().over(window))
+        return rows.withColumn("_first", is_first_copy).where("_first").drop("_first")
 
     def splittable(self, rows: DataFrame) -> DataFrame:
         """Prepare rows for a step that copies cannot affect, dropping them only if it matters.
@@ -113,7 +146,10 @@ class Grouping:
             raise ValueError(f"facts cannot be attached with a {how} join")
         if not self.hot:
             return rows.join(facts, self.keys, how)
-        salts = F.when(self._is_hot(), _task_count(rows)).otherwise(1)
+        if self.only_hot and not self.finer:
+            # A few facts for each hot key, of which there is at most one per shuffle partition.
+            return rows.join(F.broadcast(facts.where(self._is_hot())), self.keys, how)
+        salts = F.when(self._is_hot(), _task_count(rows) * _SLICES_PER_TASK).otherwise(1)
         salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
         copies = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")
@@ -136,13 +172,14 @@ class Grouping:
         return _fingerprint(self.measured).isin(*sorted(self.hot))
 
     def _slice(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Cut hot keys into ranges of even size, numbered in ``_slice``; other keys stay whole."""
-        is_hot = self._is_hot()
+        """Cut hot keys into ranges of even size, numbered in ``_slice``; other keys get -1."""
+        is_hot = F.lit(True) if self.only_hot else self._is_hot()
+        n_slices = _task_count(rows) * _SLICES_PER_TASK
         along = order or [F.hash(*rows.columns)]
-        ranges = rows.where(is_hot).repartitionByRange(_task_count(rows), *self.keys, *along)
+        ranges = rows.where(is_hot).repartitionByRange(n_slices, *self.keys, *along)
         sliced = ranges.withColumn("_slice", F.spark_partition_id())
         # Range bounds differ from run to run: pin them so all readers see the same slices.
-        return checkpoint(sliced.unionByName(rows.where(~is_hot).withColumn("_slice", F.lit(0))))
+        return checkpoint(sliced.unionByName(rows.where(~is_hot).withColumn("_slice", F.lit(-1))))
 
     def _scan_in_slices(
         self, rows: DataFrame, order: Sequence[str], scans: Mapping[str, Scan]
@@ -150,7 +187,7 @@ class Grouping:
         sliced = self._slice(rows, order)
         slice_key = [*self.keys, "_slice"]
         summaries = (
-            sliced.where(self._is_hot())
+            sliced.where("_slice >= 0")
             .groupBy(*slice_key)
             .agg(*(s.summary(F.struct(*order)).alias(f"_of_{name}") for name, s in scans.items()))
         )
@@ -160,7 +197,7 @@ class Grouping:
             F.struct(*slice_key).alias("_carry_to"), F.struct(*carried).alias("_carry")
         )
         if not self.finer:
-            # One row per slice: at most one per shuffle partition plus one per hot key.
+            # One row per range, plus one for each hot key that begins inside a range.
             carries = F.broadcast(carries)
         within = Frames(slice_key, order)
         values = {name: s.over_slice(within, F.col("_carry")[name]) for name, s in scans.items()}
@@ -169,3 +206,20 @@ class Grouping:
             .withColumns(values)
             .drop("_slice", "_carry_to", "_carry")
         )
+
+
+def key_by_key(
+    rule: Callable[Concatenate[DataFrame, Grouping, Arguments], DataFrame],
+) -> Callable[Concatenate[DataFrame, Grouping, Arguments], DataFrame]:
+    """Mark a function of ``(rows, grouping, ...)`` in which no key's rows affect another's.
+
+    It is then run through ``Grouping.apart``.
+    """
+
+    @wraps(rule)
+    def run_apart(
+        rows: DataFrame, groups: Grouping, /, *args: Arguments.args, **kwargs: Arguments.kwargs
+    ) -> DataFrame:
+        return groups.apart(rows, lambda part, keys: rule(part, keys, *args, **kwargs))
+
+    return run_apart

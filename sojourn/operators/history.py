@@ -12,19 +12,28 @@ from pyspark.sql import functions as F
 
 from sojourn.functions.dates import closed_end
 from sojourn.functions.logic import ColumnOrName, holds
-from sojourn.operators.grouping import Grouping
+from sojourn.operators.grouping import Grouping, key_by_key
 from sojourn.operators.scans import (
+    Scan,
     following,
     group_min,
-    group_sum,
+    group_size,
     last_known,
     next_known,
+    position,
     previous,
     running_sum,
 )
 
 DatingRule = Literal["previous_end", "next_end_or_own_start", "next_end_or_first_start"]
 
+# Where each rule looks for a date before it falls back on the interval's own start.
+_DATE_SOURCES = {
+    "previous_end": ("_previous_end",),
+    "next_end_or_own_start": ("_next_end",),
+    "next_end_or_first_start": ("_next_end", "_first_start"),
+}
+
 
 def with_state_dates(
     intervals: DataFrame, groups: Grouping, start: str, end: str, row_id: str, **dates: DatingRule
@@ -40,20 +49,14 @@ def with_state_dates(
       the interval's own start or the key's first. Earlier figures were dated this way.
     """
     own_start = F.to_date(start)
-    scanned = groups.scan(
-        intervals,
-        [start, row_id],
-        _previous_end=previous(closed_end(end)),
-        _next_end=following(F.to_date(end)),
-        _first_start=group_min(own_start),
-    )
-    sources = {
-        "previous_end": ("_previous_end", own_start),
-        "next_end_or_own_start": ("_next_end", own_start),
-        "next_end_or_first_start": ("_next_end", "_first_start"),
+    scans = {
+        "_previous_end": previous(closed_end(end)),
+        "_next_end": following(F.to_date(end)),
+        "_first_start": group_min(own_start),
     }
-    dated = scanned.withColumns({name: F.coalesce(*sources[rule]) for name, rule in dates.items()})
-    return dated.drop("_previous_end", "_next_end", "_first_start")
+    needed = {source: scans[source] for rule in dates.values() for source in _DATE_SOURCES[rule]}
+    filled = {name: F.coalesce(*_DATE_SOURCES[rule], own_start) for name, rule in dates.items()}
+    return groups.scan(intervals, [start, row_id], **needed).withColumns(filled).drop(*needed)
 
 
 def with_next_date(
@@ -70,42 +73,40 @@ def with_next_date(
     return scanned.withColumn(name, F.coalesce(name, otherwise))
 
 
-def fill_gaps(rows: DataFrame, groups: Grouping, order: Sequence[str], column: str) -> DataFrame:
-    """Fill nulls with the key's nearest later value or, failing that, its nearest earlier one."""
-    scanned = groups.scan(rows, order, _later=next_known(column), _earlier=last_known(column))
-    return scanned.withColumn(column, F.coalesce("_later", "_earlier")).drop("_later", "_earlier")
-
-
-def _number_runs(
-    marked: DataFrame, groups: Grouping, order: Sequence[str], opens: Column
+def fill_gaps(
+    rows: DataFrame, groups: Grouping, order: Sequence[str], column: str, **also: Scan
 ) -> DataFrame:
-    opening = marked.withColumn("_opens", opens.cast("int"))
-    return groups.scan(opening, order, _run=running_sum("_opens"), _runs=group_sum("_opens"))
+    """Fill nulls with the key's nearest later value or, failing that, its nearest earlier one.
+
+    The scans in ``also`` are computed in the same pass.
+    """
+    nearest = {"_later": next_known(column), "_earlier": last_known(column)}
+    scanned = groups.scan(rows, order, **nearest, **also)
+    return scanned.withColumn(column, F.coalesce(*nearest)).drop(*nearest)
 
 
 def _summarise_runs(
-    numbered: DataFrame,
+    members: DataFrame,
     groups: Grouping,
     order: Sequence[str],
     first: Sequence[str],
     last: Sequence[str],
 ) -> DataFrame:
-    position = F.struct(*order)
+    """One numbered row for each key's rows that have seen the same number of ``_breaks``."""
     edges = {"first": (F.min_by, first), "last": (F.max_by, last)}
-    return numbered.groupBy(
-        *groups.keys,
-        F.expr("CAST(_run AS INT) AS run_no"),
-        F.expr("CAST(_runs AS INT) AS run_count"),
-    ).agg(
-        F.expr("count(*) AS n_rows"),
-        *(
-            pick(F.struct(*columns), position).alias(name)
-            for name, (pick, columns) in edges.items()
-            if columns
-        ),
+    wanted = {
+        name: pick(F.struct(*columns), F.struct(*order)).alias(name)
+        for name, (pick, columns) in edges.items()
+        if columns
+    }
+    size = F.expr("count(*) AS n_rows")
+    runs = members.groupBy(*groups.keys, "_breaks").agg(size, *wanted.values())
+    return groups.scan(runs, ["_breaks"], _no=position(), _count=group_size()).selectExpr(
+        *groups.keys, "int(_no) AS run_no", "int(_count) AS run_count", "n_rows", *wanted
     )
 
 
+@key_by_key
 def spells(
     states: DataFrame,
     groups: Grouping,
@@ -125,11 +126,11 @@ def spells(
         run's first and last state.
     """
     flagged = states.withColumn("_inside", holds(condition))
-    marked = groups.scan(flagged, order, _was_inside=previous("_inside"))
-    numbered = _number_runs(marked, groups, order, F.expr("_inside AND _was_inside IS NOT TRUE"))
+    numbered = groups.scan(flagged, order, _breaks=running_sum(F.expr("int(NOT _inside)")))
     return _summarise_runs(numbered.where("_inside"), groups, order, first, last)
 
 
+@key_by_key
 def state_runs(
     states: DataFrame,
     groups: Grouping,
@@ -145,6 +146,7 @@ def state_runs(
     columns described in ``spells``, and ``first`` always includes the state.
     """
     current = F.struct(*state)
-    marked = groups.scan(states, order, _earlier_state=previous(current))
-    numbered = _number_runs(marked, groups, order, ~F.equal_null(current, "_earlier_state"))
+    compared = groups.scan(states, order, _earlier=previous(current))
+    changed = F.when(F.equal_null(current, "_earlier"), 0).otherwise(1)
+    numbered = groups.scan(compared, order, _breaks=running_sum(changed))
     return _summarise_runs(numbered, groups, order, [*state, *first], last)

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sojourn.functions.logic import present
 from sojourn.operators.grouping import Grouping
 from sojourn.operators.scans import running_min
 from sojourn.sources.scratch import checkpoint
@@ -46,7 +47,7 @@ def nearest_neighbour(
     points = checkpoint(
         candidates.select(*place, payload.alias("_candidate"))
         .unionByName(seekers.select(*place), allowMissingColumns=True)
-        .dropna(subset=place)
+        .where(present(*place))
         .groupBy(*place)
         .agg(F.min("_candidate").alias("_best"), F.expr("bool_or(_candidate IS NULL) AS _sought"))
         .withColumns({"_x": F.col(x).cast("long"), "_y": F.col(y).cast("long")})

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.domain.terms import CELL, FILE
+from sojourn.functions.logic import present
 from sojourn.operators.grouping import Grouping, min_hot_rows
 from sojourn.settings import Settings
 from sojourn.sources.extracts import Extracts
@@ -46,6 +47,10 @@ class Run:
     only: Collection[Table] | None = None
     _groupings: dict[tuple[str, str], Grouping] = field(default_factory=dict, init=False)
 
+    def publishes(self, table: Table) -> bool:
+        """Whether the table goes to, or comes from, the output folder."""
+        return self.output is not None and (self.only is None or table in self.only)
+
     def stage(
         self, table: Table, build: Callable[[], DataFrame], *, shared: bool = False
     ) -> DataFrame:
@@ -54,13 +59,13 @@ class Run:
         Otherwise it stays a lazy plan, or is checkpointed if several steps have it ``shared``.
         ``build`` is not called when the output folder already has the table.
         """
-        if self.output and (self.only is None or table in self.only):
+        if self.publishes(table):
             return self.output.table(table.name, table.order, build)
         return checkpoint(build()) if shared else build()
 
     def files_of(self, extract: str) -> Grouping:
-        """An extract's grouping by custody file; rows without a file never reach a per-file step."""
-        return self._grouping(extract, FILE, self.extracts[extract].dropna(subset=[FILE]))
+        """An extract's grouping by custody file, over the rows that have one."""
+        return self._grouping(extract, FILE, self.extracts[extract].where(present(FILE)))
 
     def cells(self) -> Grouping:
         """The grouping of cell versions by cell."""

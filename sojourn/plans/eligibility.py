@@ -52,8 +52,12 @@ class EligibilityPlan:
     @cached_property
     def sentence_states(self) -> DataFrame:
         """The usable sentence states."""
-        history = self._run.extracts["sentence_history"]
-        return sentences.sentence_states(history, self._sentence_files)
+        return sentences.sentence_states(
+            self._run.extracts["sentence_history"],
+            self._sentence_files,
+            self.observation_end,
+            legacy_dates=self._run.settings.legacy_dates,
+        )
 
     @cached_property
     def linked_states(self) -> DataFrame:
@@ -61,7 +65,7 @@ class EligibilityPlan:
         return self._run.stage(
             LINKED_STATES,
             lambda: sentences.link_sentence_states(
-                self.sentence_states, self.final_releases, self.custody_starts, self._sentence_files
+                self.sentence_states, self._sentence_files, self.final_releases, self.custody_starts
             ),
         )
 
@@ -93,8 +97,8 @@ class EligibilityPlan:
             CUSTODY_STATES,
             lambda: adjustments.custody_states(
                 self._run.extracts["custody_history"],
-                self.eligible_files,
                 self._custody_files,
+                self.eligible_files,
                 self._run.settings,
             ),
         )

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from sojourn.domain.terms import CUSTODY_ORDER, FILE, is_known_cell
 from sojourn.functions.logic import first_match, recode
 from sojourn.operators.columns import clear_placeholders, timestamps_to_dates
-from sojourn.sources.extracts import check_parquet, read_parquet
+from sojourn.sources.extracts import read_delivery
 from sojourn.sources.output import OutputFolder
-from sojourn.sources.schemas import SCHEMAS
 from sojourn.sources.scratch import checkpoint
 
 CLEAN_TABLE = "custody_clean"
@@ -46,9 +45,7 @@ def ingest_custody(spark: SparkSession, delivery: str, output: str | None = None
     Raises:
         SchemaError: Before anything is written, if a column is missing or has another type.
     """
-    schema = SCHEMAS["custody_history"]
-    check_parquet(spark, delivery, schema)
-    states = checkpoint(clean_custody(read_parquet(spark, delivery, schema)))
+    states = checkpoint(clean_custody(read_delivery(spark, delivery, "custody_history")))
     accepted = states.where("reject_reason IS NULL").drop("reject_reason")
     rejected = states.where("reject_reason IS NOT NULL")
 

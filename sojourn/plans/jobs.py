@@ -15,15 +15,12 @@ from collections.abc import Collection, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sojourn.domain import cells, controls, curves, flows
-from sojourn.domain.terms import UNIT
-from sojourn.functions.text import folder_name
-from sojourn.operators.columns import columns_starting_with
+from sojourn.concurrency import together
+from sojourn.functions.logic import recode
 from sojourn.operators.tabulate import stack
-from sojourn.plans import eligibility, topography, units, wards
+from sojourn.plans import deliveries, eligibility, topography, units, wards
 from sojourn.plans.study import Study
 from sojourn.settings import DEFAULTS, Settings
-from sojourn.sources.delimited import write_delimited
 from sojourn.sources.extracts import Extracts
 from sojourn.sources.output import OutputFolder
 from sojourn.sources.schemas import SCHEMAS
@@ -35,7 +32,7 @@ def _stamp(extracts: Extracts, settings: Settings) -> str:
     return hashlib.sha256(repr((signatures, settings)).encode()).hexdigest()
 
 
-def open_for_publishing(
+def _open_for_publishing(
     spark: SparkSession,
     folder: str,
     output: str | None,
@@ -56,56 +53,6 @@ def open_for_publishing(
     return study, out
 
 
-def _report_eligibility(study: Study, out: OutputFolder) -> None:
-    waits = study.eligibility.waits
-    out.report("survival_by_year", curves.survival_by_year(waits))
-    out.report("adjustment_incidence", curves.adjustment_incidence(waits))
-
-
-def report_category_flags(flags: DataFrame, out: OutputFolder) -> None:
-    """Write the reworked code list, and the codes that are alike, largest group first."""
-    out.report("category_flags", flags)
-    alike = [F.desc("n_alike"), "cd_type_quartier_red", *columns_starting_with(flags, "fl_")]
-    out.report("category_duplicates", flags, *alike, "id_categ_admin")
-
-
-def report_category_changes(changes: DataFrame, out: OutputFolder) -> None:
-    """Write the counts by recorded and rebuilt category, largest first."""
-    out.report("cell_category_changes", changes, F.desc("n"), *changes.columns)
-
-
-def _report_topography(study: Study, out: OutputFolder) -> None:
-    plan = study.topography
-    report_category_flags(plan.category_flags, out)
-    report_category_changes(plan.category_changes, out)
-    out.report("capacity_rollup_facility", cells.capacity_by_facility(plan.cell_states))
-    out.report("capacity_rollup_region", cells.capacity_by_region(plan.cell_states))
-
-
-def _report_wards(study: Study, out: OutputFolder) -> None:
-    out.report("survival_unit_vs_other", curves.survival_unit_vs_other(study.wards.waits))
-    out.report("survival_by_ward", curves.survival_by_ward(study.wards.waits))
-
-
-def _write_unit_sheets(study: Study, out: OutputFolder) -> None:
-    """One table per unit and a national one, in a folder named after the extraction month."""
-    sheet = F.when(F.col("is_total"), "national").otherwise(folder_name(UNIT))
-    sheets = study.units.report.withColumn("sheet", sheet).drop("is_total")
-    write_delimited(
-        sheets.repartition("sheet").sortWithinPartitions("sheet", "effectifs"),
-        f"{out.path}/SAS_{study.settings.extraction_date:%Y%m}",
-        folder_per="sheet",
-    )
-
-
-def _report_units(study: Study, out: OutputFolder) -> None:
-    plan = study.units
-    _write_unit_sheets(study, out)
-    out.report("unit_labels", flows.report_labels(plan.registered, study.settings.extraction_date))
-    out.report("stays_by_adjustment_timing", controls.stays_by_adjustment_timing(plan.stays))
-    out.report("stays_by_exit_type", controls.stays_by_exit_type(plan.outcomes))
-
-
 def eligibility_followup_job(
     spark: SparkSession,
     folder: str,
@@ -120,12 +67,10 @@ def eligibility_followup_job(
     Publishes ``h_situ_penale``, ``eligible_ap``, ``h_situ_penit``, ``situ_penit_ap``, the curves
     by year and by type of adjustment, and ``suivi_ap``, which it returns.
     """
-    study, out = open_for_publishing(
+    study, out = _open_for_publishing(
         spark, folder, output, settings, eligibility.INPUTS, resume=resume, start_from=start_from
     )
-    followup = study.publish(eligibility.TABLES)
-    _report_eligibility(study, out)
-    return followup
+    return deliveries.deliver_followup(study, out)
 
 
 def cell_topography_job(
@@ -142,12 +87,10 @@ def cell_topography_job(
     Publishes ``ref_etab_fl``, ``liste_sas``, ``h_cellule_red``, the category and capacity checks,
     and ``cellule_etab``, which it returns.
     """
-    study, out = open_for_publishing(
+    study, out = _open_for_publishing(
         spark, folder, output, settings, topography.INPUTS, resume=resume, start_from=start_from
     )
-    cell_states = study.publish(topography.TABLES)
-    _report_topography(study, out)
-    return cell_states
+    return deliveries.deliver_topography(study, out)
 
 
 def ward_link_job(
@@ -170,15 +113,14 @@ def ward_link_job(
         topography.CELL_STATES.name: topography.CELL_INPUTS,
     }
     keep = {*upstream, *start_from}
-    study, out = open_for_publishing(
+    study, out = _open_for_publishing(
         spark, folder, output, settings, wards.INPUTS, resume=resume, start_from=keep
     )
     for table, inputs in upstream.items():
         if not out.has_table(table):
             study.extracts.check(inputs)
-    episodes = study.publish(wards.TABLES)
-    _report_wards(study, out)
-    return episodes
+    together(spark, [lambda: study.eligibility.followup, lambda: study.topography.cell_states])
+    return deliveries.deliver_wards(study, out)
 
 
 def unit_flow_report_job(
@@ -196,12 +138,10 @@ def unit_flow_report_job(
     ``SAS_YYYYMM`` with one table per unit, their headings, the control counts, and
     ``flux_mensuel``, which it returns.
     """
-    study, out = open_for_publishing(
+    study, out = _open_for_publishing(
         spark, folder, output, settings, units.INPUTS, resume=resume, start_from=start_from
     )
-    report = study.publish(units.TABLES)
-    _report_units(study, out)
-    return report
+    return deliveries.deliver_flows(study, out)
 
 
 def whole_study_job(
@@ -222,18 +162,16 @@ def whole_study_job(
         One row per published table: ``table_name``, ``n_rows`` as read back, and whether it was
         ``reused`` from an earlier run.
     """
-    study, out = open_for_publishing(
+    study, out = _open_for_publishing(
         spark, folder, output, settings, SCHEMAS, resume=resume, start_from=start_from
     )
     stages = {table.name: build for table, build in study.stages().items()}
-    if stop_after is not None and stop_after not in stages:
+    names = list(stages)
+    if stop_after is None:
+        deliveries.deliver_everything(study, out)
+    elif stop_after in stages:
+        names = names[: names.index(stop_after) + 1]
+    else:
         raise ValueError(f"not a published table: {stop_after}")
-    sizes = {}
-    for name, build in stages.items():
-        size = build().agg(F.count("*").alias("n_rows"))
-        sizes[name] = size.withColumn("reused", F.lit(out.reused[name]))
-        if name == stop_after:
-            return stack(sizes, "table_name")
-    for report in (_report_eligibility, _report_topography, _report_wards, _report_units):
-        report(study, out)
-    return stack(sizes, "table_name")
+    sizes = {name: stages[name]().agg(F.count("*").alias("n_rows")) for name in names}
+    return stack(sizes, "table_name").withColumn("reused", recode("table_name", out.reused))

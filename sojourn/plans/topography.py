@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from sojourn.domain import categories, cells, facilities
 from sojourn.domain.terms import CELL, CELL_ORDER, FACILITY
+from sojourn.operators.grouping import Grouping
 from sojourn.operators.tabulate import count_by
 from sojourn.plans.base import Run, Table
 
@@ -16,7 +17,7 @@ FACILITIES = Table("ref_etab_fl", (FACILITY,))
 UNIT_LIST = Table("liste_sas", ("cd_etab_sas",))
 CATEGORISED_CELLS = Table("h_cellule_red", (CELL, *CELL_ORDER))
 CELL_STATES = Table("cellule_etab", (CELL, "date_situ_ugc", "id_ugc_histo"))
-TABLES = (FACILITIES, UNIT_LIST, CATEGORISED_CELLS, CELL_STATES)
+CELL_TABLES = (FACILITIES, CATEGORISED_CELLS, CELL_STATES)
 
 
 class TopographyPlan:
@@ -90,6 +91,16 @@ class TopographyPlan:
         return self._run.stage(
             CELL_STATES,
             lambda: cells.cell_states(
-                self.categorised_cells, self._facility_lookup, self._run.cells()
+                self.categorised_cells,
+                self._run.cells(),
+                self._facility_lookup,
+                legacy_dates=self._run.settings.legacy_dates,
             ),
         )
+
+    @cached_property
+    def states_by_cell(self) -> Grouping:
+        """The grouping of ``cell_states``. A written table may have outlived its extract."""
+        if self._run.publishes(CELL_STATES):
+            return Grouping.measure(self.cell_states, CELL)
+        return self._run.cells()

@@ -12,7 +12,6 @@ from sojourn.sources.scratch import checkpoint
 INPUTS = ("custody_history", "cells", "structures", "movements", "lscpd_register")
 
 FLOW_REPORT = Table("flux_mensuel", ("is_total", UNIT, "effectifs"))
-TABLES = (FLOW_REPORT,)
 
 
 class UnitPlan:
@@ -80,7 +79,8 @@ class UnitPlan:
     @cached_property
     def outcomes(self) -> DataFrame:
         """The stays with their type of exit."""
-        return stays.stay_outcomes(self.stays, self.exits, self.grants, self.supervised_releases)
+        typed = stays.stay_outcomes(self.stays, self.exits, self.grants, self.supervised_releases)
+        return checkpoint(typed)
 
     @cached_property
     def flows(self) -> DataFrame:

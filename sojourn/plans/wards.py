@@ -32,15 +32,16 @@ class WardPlan:
             CELL_ASSIGNMENTS,
             lambda: wards.cell_assignments(
                 self._run.extracts["custody_history"],
-                self._eligibility.followup,
                 self._run.files_of("custody_history"),
+                self._eligibility.followup,
+                legacy_dates=self._run.settings.legacy_dates,
             ),
         )
 
     @cached_property
     def located(self) -> DataFrame:
         """The assignments with their cell's category and ward type at the time."""
-        cells = self._run.assigned_cells().including(self._run.cells())
+        cells = self._run.assigned_cells().including(self._topography.states_by_cell)
         return wards.ward_at_date(self.assignments, self._topography.cell_states, cells)
 
     @cached_property
@@ -62,5 +63,8 @@ class WardPlan:
     def _build_episodes(self) -> DataFrame:
         courts = facilities.court_of_facility(self._run.extracts["court_map"])
         return wards.ward_episodes(
-            self.located, self._eligibility.followup, self._run.lookup(courts, "court_map")
+            self.located,
+            self._eligibility.followup,
+            self._run.lookup(courts, "court_map"),
+            legacy_dates=self._run.settings.legacy_dates,
         )

@@ -10,9 +10,9 @@ from sojourn.settings import DEFAULTS, Settings
 from sojourn.sources.extracts import Extracts
 
 
-def sentence_states(spark: SparkSession, folder: str) -> DataFrame:
+def sentence_states(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The usable sentence states, dated, with sentence length and penal category."""
-    return Study.open(spark, folder).eligibility.sentence_states
+    return Study.open(spark, folder, settings).eligibility.sentence_states
 
 
 def sentence_dates_next_end(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,15 +32,15 @@ def last_release(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sentence_states_linked(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, folder: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish ``h_situ_penale``: sentence states with their file's release and custody start."""
-    return publish_table(spark, folder, eligibility.LINKED_STATES, output)
+    return publish_table(spark, folder, eligibility.LINKED_STATES, output, settings)
 
 
-def eligibility_flags(spark: SparkSession, folder: str) -> DataFrame:
+def eligibility_flags(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each sentence state's legal threshold dates, and what it makes its file eligible for."""
-    return Study.open(spark, folder).eligibility.flagged_states.select(
+    return Study.open(spark, folder, settings).eligibility.flagged_states.select(
         "id_situ_penale",
         FILE,
         "dt_situ_penale",
@@ -54,9 +54,11 @@ def eligibility_flags(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def eligibility_spells(spark: SparkSession, folder: str) -> DataFrame:
+def eligibility_spells(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each file's numbered spells of eligibility for an adjustment."""
-    return Study.open(spark, folder).eligibility.eligibility_spells.drop("first")
+    return Study.open(spark, folder, settings).eligibility.eligibility_spells.drop("first")
 
 
 def eligible_files(

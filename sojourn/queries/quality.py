@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sojourn.domain import audits, facilities, sentences, unit_views
 from sojourn.domain.terms import CELL, FACILITY, FILE
+from sojourn.functions.logic import present
 from sojourn.operators.tabulate import stack
 from sojourn.plans.study import Study
 from sojourn.settings import DEFAULTS, Settings
@@ -48,7 +49,7 @@ def history_interval_audit(
     histories = {"custody_history": custody, "sentence_history": sentence, "cells": cells}
     intervals = checkpoint(stack(histories, "table_name"))
     OutputFolder(spark, output).table(
-        "interval_faults", ["table_name", "row_id"], lambda: intervals.dropna(subset=["fault"])
+        "interval_faults", ["table_name", "row_id"], lambda: intervals.where(present("fault"))
     )
     return audits.count_faults(intervals)
 

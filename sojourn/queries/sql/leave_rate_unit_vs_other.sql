@@ -19,7 +19,8 @@ WITH person_days AS (
         unnest(['any', CASE
             WHEN upper(trim(cd_nature_mouvement)) = 'EXTRAC' THEN 'escort'
             WHEN trim(cd_nature_mouvement) <> ''
-             AND cd_nature_mouvement NOT IN ('NA', '(ND)', '(NF)', '(NR)') THEN 'leave' END]) AS kind
+             AND cd_nature_mouvement NOT IN ('NA', '(ND)', '(NF)', '(NR)') THEN 'leave'
+        END]) AS kind
     FROM (SELECT DISTINCT * FROM movements) m
     JOIN person_days d ON d.nm_ecrou_init = m.nm_ecrou_init AND on_date = dt_mouvement_reel::DATE
     WHERE tp_source = 'GENESIS' AND upper(trim(cd_type_mouvement)) = 'TMP'

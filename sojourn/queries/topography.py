@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sojourn.domain import categories, cells
-from sojourn.plans import jobs, topography, wards
+from sojourn.plans import deliveries, topography, wards
 from sojourn.plans.study import Study, publish_table
 from sojourn.settings import DEFAULTS, Settings
 from sojourn.sources.output import OutputFolder
@@ -23,7 +23,7 @@ def unit_list(spark: SparkSession, folder: str, output: str | None = None) -> Da
 def category_flags(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Report the category codes with the flags they spell out, and the codes that are alike."""
     flags = checkpoint(Study.open(spark, folder).topography.category_flags)
-    jobs.report_category_flags(flags, OutputFolder(spark, output))
+    deliveries.report_category_flags(flags, OutputFolder(spark, output))
     return flags
 
 
@@ -61,7 +61,7 @@ def cell_category_changes(
 ) -> DataFrame:
     """Report how the recorded categories map to the rebuilt ones."""
     changes = checkpoint(Study.open(spark, folder, settings).topography.category_changes)
-    jobs.report_category_changes(changes, OutputFolder(spark, output))
+    deliveries.report_category_changes(changes, OutputFolder(spark, output))
     return changes
 
 

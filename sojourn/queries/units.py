@@ -49,7 +49,8 @@ def adjustments_in_force(
     history = Extracts(spark, folder)["custody_history"]
     verdict = ["cd_amenagement_peine_2", "top_detention", "amenagement", "lsc"]
     classified = adjustments.with_adjustment_in_force(history, settings.extraction_date)
-    states = checkpoint(classified.select("id_situ_penit", FILE, *verdict, "top_heberge").distinct())
+    columns = ["id_situ_penit", FILE, *verdict, "top_heberge"]
+    states = checkpoint(classified.select(*columns).distinct())
     counts = controls.detention_against_housing(states)
     OutputFolder(spark, output).report("detention_against_housing", counts)
     return states.drop("top_heberge")
@@ -106,11 +107,11 @@ def unit_stay_outcomes(
 ) -> DataFrame:
     """Each stay's type of exit and corrected end; reports the types and the grants per unit."""
     plan = Study.open(spark, folder, settings).units
-    outcomes = checkpoint(plan.outcomes)
-    out = OutputFolder(spark, output)
-    out.report("stays_by_exit_type", controls.stays_by_exit_type(outcomes))
-    out.report("granted_stays_by_unit", controls.granted_stays_by_unit(outcomes, plan.grants))
-    return outcomes
+    OutputFolder(spark, output).reports(
+        stays_by_exit_type=controls.stays_by_exit_type(plan.outcomes),
+        granted_stays_by_unit=controls.granted_stays_by_unit(plan.stays, plan.grants),
+    )
+    return plan.outcomes
 
 
 def unit_monthly_flows(

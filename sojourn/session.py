@@ -9,6 +9,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One job generates several hundred classes, and the default cache keeps a hundred.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of each column operator takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -26,6 +26,9 @@ class Settings:
             execution date keeps that adjustment. The published figures clear it.
         suspension_ends_spell: Whether a suspended state breaks an adjustment spell. In the
             published figures it stays inside the spell.
+        legacy_dates: Whether to date sentence states, cell states and cell assignments by the
+            next row's end, and to end a ward episode at the previous one's start, as earlier
+            figures mistakenly did. Only useful for reconciling with them.
         seed: Seed of the noise that breaks ties in event times, and of held-out samples.
         raking_sweeps: Number of passes over the margins when weighting the comparison group.
     """
@@ -42,6 +45,7 @@ class Settings:
     no_semi_liberty_facilities: tuple[str, ...] = ("07200202", "07500505")
     keep_adjustment_after_start: bool = False
     suspension_ends_spell: bool = False
+    legacy_dates: bool = False
     seed: int = 0
     raking_sweeps: int = 25
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from sojourn.operators.columns import normalise_names
-from sojourn.sources.schemas import SchemaError, mismatches
+from sojourn.sources.schemas import check_schema
 
 # Quoted fields may hold separators, doubled quotes and line feeds; blanks are significant.
 _DIALECT = {
@@ -28,11 +28,9 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType) -> DataFr
         SchemaError: If a declared column is missing.
     """
     header = normalise_names(spark.read.options(**_DIALECT).csv(path)).columns
-    layout = StructType(
-        [schema[name] if name in schema.names else StructField(name, StringType()) for name in header]
-    )
-    if problems := mismatches(schema, layout):
-        raise SchemaError(f"{path}: {'; '.join(problems)}")
+    declared = {field.name: field.dataType for field in schema}
+    layout = StructType([StructField(name, declared.get(name, StringType())) for name in header])
+    check_schema(path, schema, layout)
     reader = spark.read.schema(layout).options(mode="FAILFAST", **_DIALECT)
     return reader.csv(path).select(*schema.names)
 

@@ -1,14 +1,16 @@
 """The folder of raw extracts that the study starts from."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sojourn.concurrency import together
 from sojourn.sources import files
 from sojourn.sources.delimited import read_delimited
-from sojourn.sources.schemas import SCHEMAS, SchemaError, mismatches
+from sojourn.sources.schemas import SCHEMAS, SchemaError, check_schema
 
 # Exports of the automatic release register are named with this prefix and then their month.
 REGISTER_EXPORT_PREFIX = "LSCPD_Détenus_"
@@ -19,8 +21,7 @@ def check_parquet(spark: SparkSession, path: str, schema: StructType) -> None:
 
     Spark would fill a declared column that the files lack with nulls, without a word.
     """
-    if problems := mismatches(schema, spark.read.parquet(path).schema):
-        raise SchemaError(f"{path}: {'; '.join(problems)}")
+    check_schema(path, schema, spark.read.parquet(path).schema)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -34,6 +35,12 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(as_spelt).parquet(path).toDF(*schema.names)
 
 
+def read_delivery(spark: SparkSession, path: str, extract: str) -> DataFrame:
+    """Check and read Parquet data that should hold rows of the named extract."""
+    check_parquet(spark, path, SCHEMAS[extract])
+    return read_parquet(spark, path, SCHEMAS[extract])
+
+
 def read_newest_export(spark: SparkSession, folder: str) -> DataFrame:
     """Read only the newest file of a folder of register exports, named in ``nom_fichier``."""
     schema = SCHEMAS["lscpd_register"]
@@ -74,14 +81,9 @@ class Extracts:
 
     def check(self, names: Iterable[str]) -> None:
         """Fail with one message that lists every named extract that cannot be read as declared."""
-        problems = []
-        for name in names:
-            try:
-                self._check(name)
-            except SchemaError as error:
-                problems.append(str(error))
-        if problems:
-            raise SchemaError("\n".join(problems))
+        faults = together(self.spark, (partial(self._fault, name) for name in names))
+        if any(faults):
+            raise SchemaError("\n".join(filter(None, faults)))
 
     def signature(self, name: str) -> files.Signature | None:
         """Size and age of an extract's files; None for a table that was given or is absent."""
@@ -107,8 +109,12 @@ class Extracts:
             return read_delimited(self.spark, path, SCHEMAS[name])
         return read_newest_export(self.spark, path)
 
-    def _check(self, name: str) -> None:
-        if name not in self._given and self._path(name).endswith(".parquet"):
-            check_parquet(self.spark, self._path(name), SCHEMAS[name])
-        elif problems := mismatches(SCHEMAS[name], self[name].schema):
-            raise SchemaError(f"{name}: {'; '.join(problems)}")
+    def _fault(self, name: str) -> str | None:
+        try:
+            if name not in self._given and self._path(name).endswith(".parquet"):
+                check_parquet(self.spark, self._path(name), SCHEMAS[name])
+            else:
+                check_schema(name, SCHEMAS[name], self[name].schema)
+        except SchemaError as error:
+            return str(error)
+        return None

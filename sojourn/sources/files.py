@@ -4,8 +4,12 @@ import json
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# How a file system with checksums reports a file whose writer stopped midway.
+_TORN_FILE_ERRORS = ("ChecksumException", "EOFException")
+
 
 class Signature(NamedTuple):
     """What changes when a file or folder is delivered anew."""
@@ -62,5 +66,9 @@ def read_json(spark: SparkSession, path: str) -> dict | None:
         return json.loads(spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
     except json.JSONDecodeError:
         return None
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() in _TORN_FILE_ERRORS:
+            return None
+        raise
     finally:
         stream.close()

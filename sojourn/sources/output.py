@@ -2,10 +2,12 @@
 
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from sojourn.concurrency import together
 from sojourn.functions.logic import ColumnOrName
 from sojourn.sources import files
 from sojourn.sources.delimited import write_delimited
@@ -17,16 +19,14 @@ logger = logging.getLogger(__name__)
 RECEIPT = "_FINISHED.json"
 
 
-def write_table(rows: DataFrame, path: str, **details: object) -> dict:
+def write_table(rows: DataFrame, path: str, **details: object) -> None:
     """Write zstd Parquet in place of an earlier version, then a receipt with its schema."""
     spark = rows.sparkSession
     if read_receipt(spark, path):
         # Replacing a folder is not atomic, so the old receipt must not outlive any old file.
         files.write_json(spark, f"{path}/{RECEIPT}", None)
     rows.write.mode("overwrite").parquet(path, compression="zstd")
-    receipt = {"schema": rows.schema.jsonValue(), **details}
-    files.write_json(spark, f"{path}/{RECEIPT}", receipt)
-    return receipt
+    files.write_json(spark, f"{path}/{RECEIPT}", {"schema": rows.schema.jsonValue(), **details})
 
 
 def read_receipt(spark: SparkSession, path: str) -> dict | None:
@@ -86,8 +86,12 @@ class OutputFolder:
             # What follows from here no longer derives from this run's inputs alone.
             self._stamp = None
         if not keep:
-            rows = build()
-            write_table(rows.orderBy(*order), path, stamp=self._stamp)
+            # Sorting first samples its input, which would compute the last stage twice.
+            rows = build().persist()
+            try:
+                write_table(rows.orderBy(*order), path, stamp=self._stamp)
+            finally:
+                rows.unpersist()
         self.reused[name] = keep
         logger.info("%s table %s", "kept" if keep else "wrote", path)
         return read_table(self.spark, path)
@@ -98,6 +102,10 @@ class OutputFolder:
         write_delimited(rows.repartition(1).sortWithinPartitions(*order or rows.columns), path)
         logger.info("wrote report %s", path)
 
+    def reports(self, **summaries: DataFrame) -> None:
+        """Write several reports at once, each sorted by its columns."""
+        together(self.spark, (partial(self.report, *named) for named in summaries.items()))
+
     def diagnostics(self, name: str, values: Mapping[str, object]) -> None:
         """Record a few figures on how a computation went."""
         files.write_json(self.spark, f"{self.path}/diagnostics/{name}.json", dict(values))

@@ -156,8 +156,8 @@ class SchemaError(ValueError):
     """A delivery is absent, lacks a declared column or holds it with another type."""
 
 
-def mismatches(declared: StructType, delivered: StructType) -> list[str]:
-    """What keeps a delivery from being read as declared. Case and extra columns don't matter."""
+def check_schema(source: str, declared: StructType, delivered: StructType) -> None:
+    """Fail unless a delivery can be read as declared. Case and extra columns don't matter."""
     found = {field.name.lower(): field.dataType.simpleString() for field in delivered}
     problems = []
     for field in declared:
@@ -166,4 +166,5 @@ def mismatches(declared: StructType, delivered: StructType) -> list[str]:
             problems.append(f"column {field.name} is missing")
         elif found[field.name] not in {expected, *_ALSO_ACCEPTED.get(expected, ())}:
             problems.append(f"column {field.name} is {found[field.name]}, expected {expected}")
-    return problems
+    if problems:
+        raise SchemaError(f"{source}: {'; '.join(problems)}")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sojourn.functions.logic import present
 from sojourn.operators.grouping import Grouping
 from sojourn.operators.scans import group_max, previous, running_sum
 from sojourn.stats.survival import log_band, product_limit
@@ -26,7 +27,7 @@ def cumulative_incidence(sample: DataFrame, time: str, cause: str) -> DataFrame:
         cause's ``n_event`` and ``incidence``, and for all causes together ``n_any_event``,
         ``survival`` and the previous step's ``survival_before``.
     """
-    counts = sample.dropna(subset=[time]).groupBy(time, cause).count()
+    counts = sample.where(present(time)).groupBy(time, cause).count()
     is_event = F.isnotnull(cause)
     pooled = counts.groupBy(time).agg(
         F.sum(F.when(is_event, F.col("count")).otherwise(0)).alias("n_event"),

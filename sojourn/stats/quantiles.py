@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sojourn.functions.logic import present
 from sojourn.operators.grouping import Grouping
 from sojourn.operators.scans import group_sum, running_sum
 
@@ -17,7 +18,7 @@ def _cumulative_counts(
 ) -> DataFrame:
     """Per group and level: the rank ``_up_to`` of its last row, and the group's size ``n``."""
     histogram = (
-        rows.dropna(subset=[value])
+        rows.where(present(value))
         .groupBy(*by, value)
         .agg(F.count("*").alias("_rows"), *(F.sum(name).alias(name) for name in sums))
     )

@@ -65,14 +65,16 @@ def event_study(panel: DataFrame) -> DataFrame:
         )
         .where("n_treated > 0 AND n_control > 0")
     )
-    influence = "IF(treated, change - mean_treated, (mean_control - change) * n_treated / n_control)"
+    influence = F.expr(
+        "IF(treated, change - mean_treated, (mean_control - change) * n_treated / n_control)"
+    )
     per_site = (
         changes.join(comparisons, ["cohort", "event_time"])
         .groupBy("event_time", "site")
         .agg(
             F.expr("max(IF(treated, cohort, NULL)) AS own_cohort"),
             F.expr("sum(IF(treated, change - mean_control, NULL)) AS site_effect"),
-            F.sum(F.expr(influence)).alias("influence"),
+            F.sum(influence).alias("influence"),
         )
     )
     effects = per_site.groupBy("event_time").agg(

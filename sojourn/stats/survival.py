@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.functions.logic import ColumnOrName, as_column
+from sojourn.functions.logic import ColumnOrName, as_column, present
 from sojourn.operators.grouping import Grouping
 from sojourn.operators.scans import position, previous, running_sum
 
@@ -77,7 +77,7 @@ def kaplan_meier(sample: DataFrame, curves: Grouping, time: str, event: str) ->
         ``n_censor``, ``survival``, ``ci_low`` and ``ci_high``.
     """
     counts = (
-        sample.dropna(subset=[time, event])
+        sample.where(present(time, event))
         .groupBy(*curves.keys, time)
         .agg(F.count_if(event).alias("n_event"), F.count_if(~F.col(event)).alias("n_censor"))
     )
@@ -138,7 +138,7 @@ def log_rank(sample: DataFrame, in_group: Column, time: str, event: str) -> Data
         ``var_observed``, and ``chi_square`` with one degree of freedom (null without variance).
     """
     counts = (
-        sample.dropna(subset=[time, event])
+        sample.where(present(time, event))
         .groupBy(time)
         .agg(
             F.count("*").alias("leaving"),

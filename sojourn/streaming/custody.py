@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from sojourn.domain.adjustments import adjustment_by_codes, in_custody, serves_outside
 from sojourn.domain.terms import CELL, CUSTODY_ORDER, FACILITY, FILE, UNIT
 from sojourn.functions.dates import closed_end
+from sojourn.functions.logic import present
 from sojourn.operators.grouping import Grouping
 from sojourn.operators.history import spells
 from sojourn.operators.joins import broadcast_if_small
@@ -23,7 +24,7 @@ _RUN_COLUMNS = """nm_ecrou_init STRING, run_no INT, amenagement STRING,
 def track_headcount(states: DataFrame, folder: str) -> DataFrame:
     """Catch up on the stream and return the people now in custody per facility."""
     held = F.expr("top_ecroue = 1")
-    seen = states.dropna(subset=[FILE]).select(
+    seen = states.where(present(FILE)).select(
         FILE,
         *CUSTODY_ORDER,
         FACILITY,
@@ -42,14 +43,14 @@ def track_headcount(states: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def track_unit_entries(states: DataFrame, unit_cells: DataFrame, folder: str) -> DataFrame:
+def track_unit_entries(states: DataFrame, folder: str, unit_cells: DataFrame) -> DataFrame:
     """Catch up on the stream and return first entries per unit and month.
 
     ``unit_cells`` must stay the same for as long as the folder is in use.
     """
     cells = unit_cells.select(F.col(CELL).alias("id_ugc_ref"), FACILITY, UNIT).dropna().distinct()
     entries = (
-        states.dropna(subset=[FILE])
+        states.where(present(FILE))
         .join(broadcast_if_small(checkpoint(cells)), ["id_ugc_ref", FACILITY])
         .groupBy(FILE, UNIT)
         .agg(F.min(F.trunc("dt_debut_situ_penit", "month")).alias("month_start"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sojourn.domain.movements import on_parole, releases
 from sojourn.domain.terms import FILE, from_live_source
+from sojourn.functions.logic import present
 from sojourn.operators.picking import last_per_key
 from sojourn.streaming.runner import keep_current
 
@@ -31,7 +32,7 @@ def track_monthly_movements(movements: DataFrame, folder: str) -> DataFrame:
     key = ["month_start", "cd_type_mouvement"]
     counts = (
         movements.where(from_live_source())
-        .dropna(subset=["dt_mouvement_reel"])
+        .where(present("dt_mouvement_reel"))
         .select(
             "id_mouvement",
             F.trunc("dt_mouvement_reel", "month").alias("month_start"),

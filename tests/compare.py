@@ -1,6 +1,7 @@
 """Comparing results as bags of rows, with each other or with their SQL statement."""
 
 import math
+from collections import namedtuple
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -48,6 +49,12 @@ def open_extracts(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def records_of(result: duckdb.DuckDBPyRelation) -> list[tuple]:
+    """The rows of a DuckDB result as named tuples."""
+    record = namedtuple("Record", result.columns)
+    return [record(*row) for row in result.fetchall()]
+
+
 def assert_matches_sql(table: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
     """Fail unless the table has the columns, types and rows of the statement's result."""
     result = connection.sql(sql)
