@@ -25,6 +25,9 @@ PROFILE = ("quantum_band", "exit_year", "first_ward")
 
 HELD_OUT_SHARE = 0.2
 
+# A facility's rate before its unit is taken over a full year, which evens out the seasons.
+BASELINE_QUARTERS = 4
+
 
 def comparison_weights(cohort: DataFrame, sweeps: int) -> Raking:
     """Weights that give the files outside units the margins of the unit files."""
@@ -114,7 +117,7 @@ def _quarter_number(day: ColumnOrName) -> Column:
 
 
 def opening_effects(episodes: DataFrame, unit_list: DataFrame) -> DataFrame:
-    """The change in a facility's adjustment rate by quarters since it opened its first unit.
+    """The change in a facility's adjustment rate once it has a unit, overall and by quarter.
 
     A file counts in its last known facility and in the quarter in which its eligibility ended.
     A unit opened on the earlier of its recorded opening and its official start. Facilities
@@ -128,6 +131,7 @@ def opening_effects(episodes: DataFrame, unit_list: DataFrame) -> DataFrame:
         .groupBy(F.col(FACILITY).alias("site"), _quarter_number("dt_fin_elig").alias("period"))
         .agg(F.expr("avg(int(ap)) AS outcome"))
     )
-    return event_study(rates.join(openings, "site", "left")).withColumnsRenamed(
+    effects = event_study(rates.join(openings, "site", "left"), BASELINE_QUARTERS)
+    return effects.withColumnsRenamed(
         {"event_time": "quarters_since_opening", "n_treated": "n_facilities"}
     )

@@ -100,3 +100,24 @@ def adjustment_completion(spell_rows: DataFrame, eligible: DataFrame, files: Gro
     endings = ["n_completed", "n_resumed", "n_failed"]
     summary = median_and_sums(ended, ["amenagement", "annee"], "days", endings)
     return summary.withColumnsRenamed({"n": "n_spells", "median": "median_days"})
+
+
+def early_release_uptake(followup: DataFrame) -> DataFrame:
+    """What became of the files still waiting when an early release ``scheme`` opened to them.
+
+    One row per scheme (``lsc`` or ``lscd``) and year in which the threshold was reached.
+    """
+    files = followup.groupBy(
+        FILE, F.expr("dt_dbt_elig_lsc AS lsc"), F.expr("dt_dbt_elig_lscd AS lscd")
+    ).agg(F.expr("min(IF(ap, dt_dbt_ap, NULL)) AS adjusted"))
+    return (
+        files.unpivot("adjusted", ["lsc", "lscd"], "scheme", "reached")
+        .where("reached IS NOT NULL AND (adjusted IS NULL OR adjusted >= reached)")
+        .groupBy("scheme", F.year("reached").alias("annee"))
+        .agg(
+            F.expr("count(*) AS n_files"),
+            F.expr("count(adjusted) AS n_adjusted"),
+            F.expr("count(adjusted) / count(*) AS rate"),
+            F.expr("avg(datediff(adjusted, reached)) AS mean_days"),
+        )
+    )

@@ -90,7 +90,8 @@ def states_around_movements(
     states = custody_history.select(FILE, *CUSTODY_ORDER, FACILITY, "cd_categ_admin")
     bracketed = bracket(
         events.distinct(),
-        files.splittable(states),
+        # Copies of a state cannot change the answer, but nothing could slice a mass of them.
+        states.distinct() if files.hot else states,
         files,
         "dt_mouvement_reel",
         "dt_debut_situ_penit",

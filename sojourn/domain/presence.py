@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sojourn.domain.terms import CELL, CUSTODY_ORDER, FACILITY, FILE, UNIT
 from sojourn.functions.logic import holds, present
-from sojourn.operators.grouping import Grouping
+from sojourn.operators.grouping import Grouping, key_by_key
 from sojourn.operators.scans import group_max, group_min, group_size, position
 from sojourn.settings import Settings
 
@@ -69,11 +69,12 @@ def _category_points_to_unit(units: DataFrame, settings: Settings) -> Column:
     return holds((F.expr("cd_categ_admin LIKE 'SAS%'") | converted) & units_exist)
 
 
+@key_by_key
 def _states_in_units(
     custody_history: DataFrame,
+    cells: Grouping,
     cell_list: DataFrame,
     units: DataFrame,
-    cells: Grouping,
     settings: Settings,
 ) -> DataFrame:
     """Each state with each unit that its cell or its category points to."""
@@ -96,7 +97,7 @@ def _states_in_units(
         holds(looks_sl & site_has_sl)
     )
     return (
-        cells.attach(cells.splittable(candidates.join(hosted, FACILITY)), per_cell, "left")
+        cells.attach(candidates.join(hosted, FACILITY), per_cell, "left")
         .select(
             FILE,
             *CUSTODY_ORDER,
@@ -111,12 +112,13 @@ def _states_in_units(
     )
 
 
+@key_by_key
 def unit_presence(
     custody_history: DataFrame,
-    cell_list: DataFrame,
-    units: DataFrame,
     files: Grouping,
     cells: Grouping,
+    cell_list: DataFrame,
+    units: DataFrame,
     settings: Settings,
 ) -> DataFrame:
     """One row per custody state and unit it was spent in.
@@ -125,7 +127,7 @@ def unit_presence(
     for semi-liberty. ``rang_sas`` and ``rang_sas_inv`` rank the file's states in that unit from
     either end; ``min_dt`` and ``max_dt`` span all its states in any unit.
     """
-    found = _states_in_units(custody_history, cell_list, units, cells, settings)
+    found = _states_in_units(custody_history, cells, cell_list, units, settings)
     states = files.distinct(found, [UNIT, *CUSTODY_ORDER])
     spanned = files.scan(
         states,

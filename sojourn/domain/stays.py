@@ -10,7 +10,7 @@ from sojourn.domain.movements import dated_movements
 from sojourn.domain.terms import CUSTODY_ORDER, FACILITY, FILE, UNIT
 from sojourn.functions.dates import closed_end
 from sojourn.functions.logic import first_match, holds
-from sojourn.operators.grouping import Grouping
+from sojourn.operators.grouping import Grouping, key_by_key
 from sojourn.operators.picking import first_per_key, latest_first
 from sojourn.operators.scans import group_max
 
@@ -49,8 +49,9 @@ def unit_stays(classified_presence: DataFrame) -> DataFrame:
     return spread.withColumn("ap_while", F.expr("ap_while AND NOT ap_in"))
 
 
+@key_by_key
 def unit_exits(
-    stays: DataFrame, custody_history: DataFrame, files: Grouping, extraction_date: date
+    custody_history: DataFrame, files: Grouping, stays: DataFrame, extraction_date: date
 ) -> DataFrame:
     """For each file that left a unit, its first custody state on a day after the stay ended.
 
@@ -70,8 +71,7 @@ def unit_exits(
         "amenagement",
         "lsc",
     )
-    of_leavers = files.attach(files.splittable(states), left_on)
-    later = of_leavers.where("date(dt_debut_situ_penit) > dt_fin_sas")
+    later = files.attach(states, left_on).where("date(dt_debut_situ_penit) > dt_fin_sas")
     true_exit = holds("top_sortie_def = '1' OR (amenagement IS NOT NULL AND top_evade = '0')")
     return first_per_key(later, [FILE], CUSTODY_ORDER).withColumns(
         {"sortie_def_sas": true_exit, "ap_sortie_sas": true_exit & F.isnotnull("amenagement")}
@@ -82,7 +82,8 @@ def _during_stay(day: str) -> Column:
     return F.col(day).between(F.col("dt_deb_sas"), F.coalesce("dt_fin_sas", day))
 
 
-def supervised_release_files(stays: DataFrame, movements: DataFrame, files: Grouping) -> DataFrame:
+@key_by_key
+def supervised_release_files(movements: DataFrame, files: Grouping, stays: DataFrame) -> DataFrame:
     """Files with a supervised-release movement during a stay or on its execution day.
 
     The custody history misses many supervised releases; their movements give them away.
@@ -94,7 +95,7 @@ def supervised_release_files(stays: DataFrame, movements: DataFrame, files: Grou
     )
     spans = stays.select(FILE, "dt_deb_sas", "dt_fin_sas", "dt_mex_ap")
     return (
-        files.attach(files.splittable(decided), spans)
+        files.attach(decided, spans)
         .where(_during_stay("day") | F.expr("day = dt_mex_ap"))
         .groupBy(FILE)
         .agg(

@@ -9,10 +9,11 @@ from sojourn.domain.adjustments import GRANTED_MEASURES, with_adjustment_in_forc
 from sojourn.domain.terms import CUSTODY_ORDER, FILE, UNIT
 from sojourn.functions.dates import closed_end
 from sojourn.functions.logic import first_match
-from sojourn.operators.grouping import Grouping
+from sojourn.operators.grouping import Grouping, key_by_key
 from sojourn.operators.picking import last_per_key
 from sojourn.operators.scans import group_sum
 from sojourn.operators.tabulate import monthly_distinct, months_across, spread
+from sojourn.sources.scratch import checkpoint
 
 # The ward that a recorded category starts with, after the Q of a mixed facility.
 _WARD_OF_CATEGORY = r"\AQ?(MA|CD|MC|CSL|CPA|EPM|SAS)"
@@ -50,21 +51,26 @@ def census(presence: DataFrame, day: date) -> DataFrame:
     )
 
 
+@key_by_key
+def _state_before_entry(
+    custody_history: DataFrame, files: Grouping, entries: DataFrame
+) -> DataFrame:
+    """Each entry with the file's state ``before`` it, null if the entry is its first."""
+    states = custody_history.select(FILE, F.struct(*CUSTODY_ORDER).alias("at"), "cd_categ_admin")
+    # An entry is itself one of the file's states, so it stays even if none precedes it.
+    up_to_entry = files.attach(states, entries).where("at <= entry")
+    latest = F.expr("max(IF(at < entry, struct(at, cd_categ_admin), NULL)) AS before")
+    return up_to_entry.groupBy(FILE, UNIT).agg(latest)
+
+
 def entry_origins(presence: DataFrame, custody_history: DataFrame, files: Grouping) -> DataFrame:
     """Entries into each unit by the kind of ward that the file's previous state was in."""
-    entries = presence.where("rang_sas = 1").select(
-        FILE, UNIT, F.struct(*CUSTODY_ORDER).alias("entry")
-    )
-    states = custody_history.select(FILE, F.struct(*CUSTODY_ORDER).alias("state"), "cd_categ_admin")
-    ward = F.regexp_extract("cd_categ_admin", _WARD_OF_CATEGORY, 1)
-    origin = first_match((ward != "", ward), default="other")
-    # An entry is itself one of the file's states, so it survives the join without a predecessor.
-    predecessor = F.max_by(origin, F.expr("IF(state < entry, state, NULL)"))
+    entries = presence.groupBy(FILE, UNIT).agg(F.min(F.struct(*CUSTODY_ORDER)).alias("entry"))
+    ward = F.regexp_extract("before.cd_categ_admin", _WARD_OF_CATEGORY, 1)
+    origin = first_match(("before IS NULL", "none"), (ward != "", ward), default="other")
     counts = (
-        files.attach(files.splittable(states), entries)
-        .groupBy(FILE, UNIT)
-        .agg(F.coalesce(predecessor, F.lit("none")).alias("origin"))
-        .groupBy(UNIT, "origin")
+        _state_before_entry(custody_history, files, checkpoint(entries))
+        .groupBy(UNIT, origin.alias("origin"))
         .agg(F.count("*").alias("n_files"))
     )
     totalled = Grouping.bounded(UNIT).scan(counts, n_entries=group_sum("n_files"))

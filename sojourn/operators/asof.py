@@ -11,11 +11,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.functions.logic import present
-from sojourn.operators.grouping import Grouping
+from sojourn.operators.grouping import Grouping, key_by_key
 from sojourn.operators.picking import last_per_key
 from sojourn.operators.scans import last_known, next_known
 
 
+@key_by_key
+def _carry_states(timeline: DataFrame, groups: Grouping) -> DataFrame:
+    # Events at one time need no order among themselves, but a hot key is sliced along one.
+    spread = F.hash(*timeline.columns) if groups.hot else F.lit(0)
+    return groups.scan(
+        timeline.withColumn("_spread", spread),
+        ["_time", "_side", "_tie", "_spread"],
+        before=last_known("_state"),
+        after=next_known("_state"),
+    )
+
+
 def bracket(
     events: DataFrame,
     states: DataFrame,
@@ -28,6 +40,8 @@ def bracket(
 ) -> DataFrame:
     """Add to each event the key's states just before and just after it.
 
+    If a key is hot, both tables are read once for the hot keys and once for the others.
+
     Args:
         events: Every row comes back once. One with a null key or time matches nothing.
         states: Rows with the key columns; those with a null key or time are ignored.
@@ -45,20 +59,11 @@ def bracket(
         *groups.keys,
         F.col(state_time).alias("_time"),
         F.lit(-1 if same_time_is_before else 1).alias("_side"),
-        F.struct(*tie_break or [state_time]).alias("_tie"),
+        F.struct(*(tie_break or [state_time])).alias("_tie"),
         payload.alias("_state"),
     )
-    # Events at one time need no order among themselves, but a hot key is sliced along one.
-    spread = F.hash(*events.columns) if groups.hot else F.lit(0)
-    event_marks = events.withColumns(
-        {"_time": F.col(event_time), "_side": F.lit(0), "_spread": spread}
-    )
-    timeline = groups.scan(
-        event_marks.unionByName(state_marks, allowMissingColumns=True),
-        ["_time", "_side", "_tie", "_spread"],
-        before=last_known("_state"),
-        after=next_known("_state"),
-    )
+    event_marks = events.withColumns({"_time": F.col(event_time), "_side": F.lit(0)})
+    timeline = _carry_states(event_marks.unionByName(state_marks, allowMissingColumns=True), groups)
     return timeline.where("_side = 0").select(
         *events.columns, "before", F.expr("IF(_time IS NULL, NULL, after) AS after")
     )

@@ -127,13 +127,6 @@ class Grouping:
         is_first_copy = F.equal_null(F.rank().over(window), F.row_number().over(window))
         return rows.withColumn("_first", is_first_copy).where("_first").drop("_first")
 
-    def splittable(self, rows: DataFrame) -> DataFrame:
-        """Prepare rows for a step that copies cannot affect, dropping them only if it matters.
-
-        Nothing tells copies apart, so a hot key made of them could not be split.
-        """
-        return rows.distinct() if self.hot else rows
-
     def attach(self, rows: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join many ``rows`` per key to few ``facts`` per key, salting the hot keys.
 

@@ -60,20 +60,20 @@ class Run:
         ``build`` is not called when the output folder already has the table.
         """
         if self.publishes(table):
-            return self.output.table(table.name, table.order, build)
+            return self.output.table(table.name, table.order, lambda: checkpoint(build()))
         return checkpoint(build()) if shared else build()
 
     def files_of(self, extract: str) -> Grouping:
-        """An extract's grouping by custody file, over the rows that have one."""
-        return self._grouping(extract, FILE, self.extracts[extract].where(present(FILE)))
+        """An extract's grouping by custody file."""
+        return self._grouping(extract, FILE)
 
     def cells(self) -> Grouping:
         """The grouping of cell versions by cell."""
-        return self._grouping("cells", CELL, self.extracts["cells"])
+        return self._grouping("cells", CELL)
 
     def assigned_cells(self) -> Grouping:
         """The grouping of custody states by the cell that they name."""
-        return self._grouping("custody_history", "id_ugc_ref", self.extracts["custody_history"])
+        return self._grouping("custody_history", "id_ugc_ref")
 
     def lookup(self, rows: DataFrame, *derived_from: str) -> DataFrame:
         """Mark a table for broadcast if the code lists that it derives from are small on disk.
@@ -86,9 +86,14 @@ class Run:
         signatures = [self.extracts.signature(name) for name in extracts]
         return all(signatures) and sum(signature.n_bytes for signature in signatures) <= n_bytes
 
-    def _grouping(self, extract: str, key: str, rows: DataFrame) -> Grouping:
+    def _grouping(self, extract: str, key: str) -> Grouping:
         if (extract, key) not in self._groupings:
-            small = self._fit_in([extract], min_hot_rows(rows.sparkSession) * _BYTES_PER_ROW)
-            grouping = Grouping.bounded(key) if small else Grouping.measure(rows, key)
-            self._groupings[extract, key] = grouping
+            self._groupings[extract, key] = self._measure(extract, key)
         return self._groupings[extract, key]
+
+    def _measure(self, extract: str, key: str) -> Grouping:
+        if self._fit_in([extract], min_hot_rows(self.extracts.spark) * _BYTES_PER_ROW):
+            return Grouping.bounded(key)
+        rows = self.extracts[extract]
+        # Rows without a file never reach a per-file step, but rows without a cell are joined.
+        return Grouping.measure(rows.where(present(FILE)) if key == FILE else rows, key)

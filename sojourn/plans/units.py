@@ -36,10 +36,10 @@ class UnitPlan:
         """The custody states spent in a unit."""
         return presence.unit_presence(
             self._run.extracts["custody_history"],
-            self.cells,
-            self.registered,
             self._run.files_of("custody_history"),
             self._run.assigned_cells(),
+            self.cells,
+            self.registered,
             self._run.settings,
         )
 
@@ -58,9 +58,9 @@ class UnitPlan:
     def exits(self) -> DataFrame:
         """The first custody state of each file after it left a unit."""
         return stays.unit_exits(
-            self.stays,
             self._run.extracts["custody_history"],
             self._run.files_of("custody_history"),
+            self.stays,
             self._run.settings.extraction_date,
         )
 
@@ -68,7 +68,7 @@ class UnitPlan:
     def supervised_releases(self) -> DataFrame:
         """The files whose movements show a supervised release from a unit."""
         return stays.supervised_release_files(
-            self.stays, self._run.extracts["movements"], self._run.files_of("movements")
+            self._run.extracts["movements"], self._run.files_of("movements"), self.stays
         )
 
     @cached_property

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from sojourn.domain import cohort, curves, facilities, wards
 from sojourn.domain.terms import FILE
+from sojourn.operators.grouping import Grouping
 from sojourn.plans.base import Run, Table
 from sojourn.plans.eligibility import EligibilityPlan
 from sojourn.plans.topography import TopographyPlan
@@ -25,6 +26,10 @@ class WardPlan:
         self._eligibility = eligibility
         self._topography = topography
 
+    @cached_property
+    def _cells(self) -> Grouping:
+        return self._run.assigned_cells().including(self._topography.states_by_cell)
+
     @cached_property
     def assignments(self) -> DataFrame:
         """The dated cells of the files that had to wait for an adjustment."""
@@ -36,13 +41,13 @@ class WardPlan:
                 self._eligibility.followup,
                 legacy_dates=self._run.settings.legacy_dates,
             ),
+            shared=bool(self._cells.hot),
         )
 
     @cached_property
     def located(self) -> DataFrame:
         """The assignments with their cell's category and ward type at the time."""
-        cells = self._run.assigned_cells().including(self._topography.states_by_cell)
-        return wards.ward_at_date(self.assignments, self._topography.cell_states, cells)
+        return wards.ward_at_date(self.assignments, self._topography.cell_states, self._cells)
 
     @cached_property
     def episodes(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sojourn.domain import cohort, effects, leave
+from sojourn.domain import cohort, effects, followup, leave, unit_use
 from sojourn.domain.terms import FILE
 from sojourn.plans.study import Study
 from sojourn.settings import DEFAULTS, Settings
@@ -92,3 +92,36 @@ def leave_rate_unit_vs_other(
     return leave.leave_rates(
         study.extracts["movements"], study.housed_periods, study.units.presence, files
     )
+
+
+def early_release_uptake(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How many files get an adjustment once supervised or automatic release is open to them."""
+    return followup.early_release_uptake(Study.open(spark, folder, settings).eligibility.followup)
+
+
+def unit_fill_rate(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How full each unit is month by month, against its planned places."""
+    study = Study.open(spark, folder, settings)
+    return unit_use.fill_rates(
+        study.housed_periods, study.units.presence, study.topography.unit_list
+    )
+
+
+def unit_entry_sentence_left(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Whether units take in people with at most two years left to serve, as intended."""
+    study = Study.open(spark, folder, settings)
+    return unit_use.sentence_left_at_entry(
+        study.units.stays, study.eligibility.sentence_states, study.run.files_of("sentence_history")
+    )
+
+
+def unit_exits_by_build(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Whether newly built units lead to more adjustments than units converted from older wards."""
+    study = Study.open(spark, folder, settings)
+    return unit_use.exits_by_build(study.units.outcomes, study.topography.unit_list)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from sojourn.operators.columns import normalise_names
+from sojourn.sources import files
 from sojourn.sources.schemas import check_schema
 
 # Quoted fields may hold separators, doubled quotes and line feeds; blanks are significant.
@@ -43,5 +44,6 @@ def write_delimited(rows: DataFrame, path: str, *, folder_per: str | None = None
         path: The table's own folder.
         folder_per: A column whose values each get a subfolder.
     """
+    files.check_replaceable(rows.sparkSession, path)
     writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", **_DIALECT)
     (writer.partitionBy(folder_per) if folder_per else writer).csv(path)

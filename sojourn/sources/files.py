@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 # How a file system with checksums reports a file whose writer stopped midway.
 _TORN_FILE_ERRORS = ("ChecksumException", "EOFException")
 
+# A folder that Spark has written, or has begun to write, holds an entry named like this.
+_SPARK_OUTPUT_PREFIXES = ("part-", "_SUCCESS", "_temporary")
+
 
 class Signature(NamedTuple):
     """What changes when a file or folder is delivered anew."""
@@ -20,7 +23,7 @@ class Signature(NamedTuple):
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -38,6 +41,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Fail if writing a table at the path would destroy something other than an earlier table."""
+    system, location = _resolve(spark, path)
+    if not system.exists(location):
+        return
+    entries = system.listStatus(location)
+    names = (entry.getPath().getName() for entry in entries)
+    if len(entries) and not any(name.startswith(_SPARK_OUTPUT_PREFIXES) for name in names):
+        raise FileExistsError(f"{path} is in the way and is not a table written by Spark")
+
+
 def signature(spark: SparkSession, path: str) -> Signature:
     """Size and modification time of a file or folder."""
     system, location = _resolve(spark, path)

@@ -22,6 +22,7 @@ RECEIPT = "_FINISHED.json"
 def write_table(rows: DataFrame, path: str, **details: object) -> None:
     """Write zstd Parquet in place of an earlier version, then a receipt with its schema."""
     spark = rows.sparkSession
+    files.check_replaceable(spark, path)
     if read_receipt(spark, path):
         # Replacing a folder is not atomic, so the old receipt must not outlive any old file.
         files.write_json(spark, f"{path}/{RECEIPT}", None)
@@ -77,7 +78,10 @@ class OutputFolder:
         return read_receipt(self.spark, f"{self.path}/{name}") is not None
 
     def table(self, name: str, order: Sequence[str], build: Callable[[], DataFrame]) -> DataFrame:
-        """Build a table and write it sorted, unless it can be kept; then read it back."""
+        """Build a table and write it sorted, unless it can be kept; then read it back.
+
+        Sorting reads the rows twice, so ``build`` should checkpoint them if they are costly.
+        """
         path = f"{self.path}/{name}"
         receipt = read_receipt(self.spark, path)
         is_current = bool(receipt and self._stamp and receipt.get("stamp") == self._stamp)
@@ -86,20 +90,16 @@ class OutputFolder:
             # What follows from here no longer derives from this run's inputs alone.
             self._stamp = None
         if not keep:
-            # Sorting first samples its input, which would compute the last stage twice.
-            rows = build().persist()
-            try:
-                write_table(rows.orderBy(*order), path, stamp=self._stamp)
-            finally:
-                rows.unpersist()
+            rows = build()
+            write_table(rows.orderBy(*order), path, stamp=self._stamp)
         self.reused[name] = keep
         logger.info("%s table %s", "kept" if keep else "wrote", path)
         return read_table(self.spark, path)
 
     def report(self, name: str, rows: DataFrame, *order: ColumnOrName) -> None:
-        """Write a summary with one row per combination of codes as a single sorted text file."""
+        """Write a summary as delimited text, sorted by ``order`` or else by all its columns."""
         path = f"{self.path}/reports/{name}"
-        write_delimited(rows.repartition(1).sortWithinPartitions(*order or rows.columns), path)
+        write_delimited(rows.orderBy(*(order or rows.columns)), path)
         logger.info("wrote report %s", path)
 
     def reports(self, **summaries: DataFrame) -> None:

@@ -13,48 +13,30 @@ from sojourn.sources.scratch import checkpoint
 from sojourn.stats.survival import Z_95
 
 
-def _changes_since_baseline(panel: DataFrame) -> DataFrame:
-    """For each cohort, how its sites and its controls moved since the period before it began."""
-    cohorts = panel.agg(F.collect_set("first_treated")).scalar()
+def _changes_since_baseline(panel: DataFrame, baseline_periods: int) -> DataFrame:
+    """For each cohort, how its sites and its controls moved since just before it began."""
+    in_baseline = F.col("event_time").between(-baseline_periods, -1)
     per_cohort = (
-        panel.withColumn("cohorts", cohorts)
+        panel.withColumn("cohorts", panel.agg(F.collect_set("first_treated")).scalar())
         .withColumn("cohort", F.explode("cohorts"))
-        .withColumn("treated", F.equal_null("first_treated", "cohort"))
+        .selectExpr("*", "first_treated <=> cohort AS treated", "period - cohort AS event_time")
         .where("treated OR first_treated IS NULL OR first_treated > greatest(period, cohort)")
     )
-    baseline = group_sum(F.expr("IF(period = cohort - 1, outcome, NULL)"))
+    with_baseline = Grouping.bounded("site", "cohort").scan(
+        per_cohort,
+        baseline_sum=group_sum(F.when(in_baseline, F.col("outcome"))),
+        baseline_count=group_sum(F.when(in_baseline, 1)),
+    )
+    change = "outcome - baseline_sum / baseline_count AS change"
     return (
-        Grouping.bounded("site", "cohort")
-        .scan(per_cohort, baseline=baseline)
-        .where("baseline IS NOT NULL AND period <> cohort - 1")
-        .selectExpr(
-            "site",
-            "cohort",
-            "period - cohort AS event_time",
-            "treated",
-            "outcome - baseline AS change",
-        )
+        with_baseline.where(~in_baseline)
+        .where("baseline_count IS NOT NULL")
+        .selectExpr("site", "cohort", "event_time", "treated", change)
     )
 
 
-def event_study(panel: DataFrame) -> DataFrame:
-    """Estimate the average effect on treated sites by time since their treatment began.
-
-    Sites that began in the same period form a cohort. A cohort's change since its last untreated
-    period is compared with that of the sites not treated yet, and cohorts are averaged by their
-    number of sites. Effects before time 0 are placebos: they should be near zero if sites were on
-    parallel trends. Periods and cohorts are bounded by the calendar, sites by their register.
-
-    Args:
-        panel: One row per ``site`` and integer ``period``, with ``outcome`` and the site's
-            ``first_treated`` period, null if it is never treated. Periods may be missing.
-
-    Returns:
-        One row per ``event_time`` other than the baseline -1: ``n_cohorts``, ``n_treated`` sites,
-        ``effect``, its ``std_err`` clustered by site, ``ci_low`` and ``ci_high``. The error is
-        null while no cohort has two sites, since the spread among treated sites is then unknown.
-    """
-    changes = checkpoint(_changes_since_baseline(checkpoint(panel)))
+def _site_effects(changes: DataFrame) -> DataFrame:
+    """Each treated site's ``effect`` against its controls, and every site's ``influence``."""
     comparisons = (
         changes.groupBy("cohort", "event_time")
         .agg(
@@ -65,27 +47,57 @@ def event_study(panel: DataFrame) -> DataFrame:
         )
         .where("n_treated > 0 AND n_control > 0")
     )
-    influence = F.expr(
-        "IF(treated, change - mean_treated, (mean_control - change) * n_treated / n_control)"
+    return changes.join(comparisons, ["cohort", "event_time"]).selectExpr(
+        "site",
+        "event_time",
+        "IF(treated, cohort, NULL) AS own_cohort",
+        "IF(treated, change - mean_control, NULL) AS effect",
+        """IF(treated, change - mean_treated, (mean_control - change) * n_treated / n_control)
+           AS influence""",
     )
+
+
+def event_study(panel: DataFrame, baseline_periods: int = 1) -> DataFrame:
+    """Estimate the average effect on treated sites, overall and by time since treatment began.
+
+    Sites that began in the same period form a cohort. A cohort's change since its baseline is
+    compared with that of the sites not treated yet, and cohorts count by their number of sites.
+    Periods and cohorts are bounded by the calendar, and sites by their register.
+
+    Args:
+        panel: One row per ``site`` and integer ``period``, with ``outcome`` and the site's
+            ``first_treated`` period, null if it is never treated. Periods may be missing.
+        baseline_periods: How many periods before treatment are averaged as the baseline. Noise in
+            the baseline shifts every estimate alike, so noisy outcomes call for several.
+
+    Returns:
+        Rows whose ``estimate`` is ``overall`` (all periods under treatment), ``placebo`` (all
+        periods before the baseline; near zero if trends were parallel) or ``by_period``, with its
+        ``event_time``. Each has ``n_cohorts``, ``n_treated`` sites, ``effect``, its ``std_err``
+        clustered by site, ``ci_low`` and ``ci_high``. The error only sees the spread among the
+        sites of one cohort: it is too small if many are alone, and null if all are.
+    """
+    changes = checkpoint(_changes_since_baseline(checkpoint(panel), baseline_periods))
+    estimates = F.expr("array('by_period', IF(event_time < 0, 'placebo', 'overall'))")
     per_site = (
-        changes.join(comparisons, ["cohort", "event_time"])
-        .groupBy("event_time", "site")
+        _site_effects(changes)
+        .withColumn("estimate", F.explode(estimates))
+        .withColumn("event_time", F.expr("IF(estimate = 'by_period', event_time, NULL)"))
+        .groupBy("estimate", "event_time", "site")
         .agg(
-            F.expr("max(IF(treated, cohort, NULL)) AS own_cohort"),
-            F.expr("sum(IF(treated, change - mean_control, NULL)) AS site_effect"),
-            F.sum(influence).alias("influence"),
+            F.max("own_cohort").alias("own_cohort"),
+            F.count("effect").alias("n_periods"),
+            F.sum("effect").alias("effects"),
+            F.sum("influence").alias("influence"),
         )
     )
-    effects = per_site.groupBy("event_time").agg(
+    averages = per_site.groupBy("estimate", "event_time").agg(
         F.count_distinct("own_cohort").alias("n_cohorts"),
-        F.count("site_effect").alias("n_treated"),
-        F.avg("site_effect").alias("effect"),
-        F.expr("sqrt(sum(influence * influence)) AS spread"),
+        F.count("own_cohort").alias("n_treated"),
+        F.expr("sum(effects) / sum(n_periods) AS effect"),
+        F.expr("sqrt(sum(influence * influence)) / sum(n_periods) AS std_err"),
     )
     margin = F.col("std_err") * Z_95
-    return (
-        effects.withColumn("std_err", F.expr("IF(n_treated > n_cohorts, spread / n_treated, NULL)"))
-        .withColumns({"ci_low": F.col("effect") - margin, "ci_high": F.col("effect") + margin})
-        .drop("spread")
-    )
+    band = {"ci_low": F.col("effect") - margin, "ci_high": F.col("effect") + margin}
+    known_error = F.expr("IF(n_treated > n_cohorts, std_err, NULL)")
+    return averages.withColumn("std_err", known_error).withColumns(band)

@@ -8,11 +8,12 @@ from sojourn.domain.adjustments import adjustment_by_codes, in_custody, serves_o
 from sojourn.domain.terms import CELL, CUSTODY_ORDER, FACILITY, FILE, UNIT
 from sojourn.functions.dates import closed_end
 from sojourn.functions.logic import present
-from sojourn.operators.grouping import Grouping
+from sojourn.operators.grouping import Grouping, key_by_key
 from sojourn.operators.history import spells
 from sojourn.operators.joins import broadcast_if_small
 from sojourn.operators.picking import last_per_key
 from sojourn.sources.keyed_table import KeyedTable
+from sojourn.sources.output import write_table
 from sojourn.sources.scratch import checkpoint
 from sojourn.streaming.runner import catch_up, keep_counts_current
 
@@ -60,9 +61,11 @@ def track_unit_entries(states: DataFrame, folder: str, unit_cells: DataFrame) ->
     )
 
 
-def _adjusted_runs(states: DataFrame, files: Grouping) -> DataFrame:
+@key_by_key
+def _adjusted_runs(states: DataFrame, files: Grouping, wanted: DataFrame) -> DataFrame:
+    """The runs of the ``wanted`` files, from states that may repeat."""
     runs = spells(
-        states,
+        files.distinct(files.attach(states, wanted, "left_semi"), CUSTODY_ORDER),
         files,
         CUSTODY_ORDER,
         "amenagement IS NOT NULL",
@@ -91,15 +94,14 @@ def track_adjustment_runs(states: DataFrame, folder: str) -> DataFrame:
         adjustment_by_codes().alias("amenagement"),
     )
     spark = states.sparkSession
-    history = KeyedTable(spark, f"{folder}/states", [FILE, "id_situ_penit"], classified.schema)
     runs = KeyedTable(spark, f"{folder}/table", _RUN_KEY, StructType.fromDDL(_RUN_COLUMNS))
 
     def store(batch: DataFrame, number: int) -> None:
-        history.merge(batch.distinct(), version=number)
-        known = history.read()
+        write_table(batch, f"{folder}/states/batch={number}")
+        known = spark.read.schema(classified.schema).parquet(f"{folder}/states").drop("batch")
         files = Grouping.measure(known, FILE)
-        touched = batch.select(FILE).distinct()
-        redone = checkpoint(_adjusted_runs(files.attach(known, touched, "left_semi"), files))
+        touched = broadcast_if_small(checkpoint(batch.select(FILE).distinct()))
+        redone = checkpoint(_adjusted_runs(known, files, touched))
         former = files.attach(runs.read(before=number), touched, "left_semi")
         runs.merge(redone, deletes=former.join(redone, _RUN_KEY, "left_anti"), version=number)
 

@@ -43,7 +43,7 @@ def assert_rows(table: DataFrame, expected: Iterable[Sequence], tolerance: float
 
 def open_extracts(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with one view per extract in the folder."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"memory_limit": "2GB", "temp_directory": ""})
     for name in SCHEMAS:
         connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
     return connection

@@ -83,6 +83,7 @@ def test_study_table_matches_its_statement(study, folder, name):
         "movement_custody_state",
         "movement_gaps",
         "sentence_dates_next_end",
+        "ward_before_unit",
     ],
 )
 def test_query_matches_its_statement(spark, folder, name):

@@ -37,9 +37,8 @@ def assert_as_stated(rows, table, folder):
 
 
 def text_rows(folder: Path) -> list[dict]:
-    (part,) = folder.glob("*.csv")
-    with part.open(encoding="utf-8", newline="") as text:
-        return list(csv.DictReader(text, delimiter=";"))
+    parts = (part.read_text(encoding="utf-8").splitlines() for part in sorted(folder.glob("*.csv")))
+    return [row for lines in parts for row in csv.DictReader(lines, delimiter=";")]
 
 
 def copy_extracts(source: str, target: Path, names) -> str:

@@ -120,20 +120,27 @@ def test_quantiles_match_sorting(spark):
     )
 
 
-def test_the_event_study_recovers_an_effect_that_grows_over_time(spark):
+@pytest.mark.parametrize("baseline", [1, 2])
+def test_the_event_study_recovers_an_effect_that_grows_over_time(spark, baseline):
+    def effect(event_time):
+        return max(0.0, 0.1 * (event_time + 1))
+
     def outcome(site, period, opened):
-        effect = 0.1 * (period - opened + 1) if opened is not None and period >= opened else 0
-        return site / 10 + math.sin(period) + effect
+        return site / 10 + math.sin(period) + (0 if opened is None else effect(period - opened))
 
     openings = [3, 3, 5, 5, 6, None, None, 0]
     rows = [
         (site, period, outcome(site, period, opened), opened)
         for site, opened in enumerate(openings)
         for period in range(8)
-        if (site, period) != (5, 4)
+        if (site, period) != (5, 7)
     ]
-    effects = event_study(table(spark, PANEL, rows)).select("event_time", "effect")
-    assert_rows(effects, [(e, max(0.0, 0.1 * (e + 1))) for e in range(-6, 5) if e != -1])
+    overall = statistics.fmean(effect(e) for opened in openings[:5] for e in range(8 - opened))
+    by_period = [("by_period", e, effect(e)) for e in range(-6, 5) if not -baseline <= e < 0]
+    assert_rows(
+        event_study(table(spark, PANEL, rows), baseline).select("estimate", "event_time", "effect"),
+        [("overall", None, overall), ("placebo", None, 0.0), *by_period],
+    )
 
 
 def test_with_one_cohort_the_error_is_that_of_a_difference_in_means(spark):
@@ -142,4 +149,4 @@ def test_with_one_cohort_the_error_is_that_of_a_difference_in_means(spark):
     rows = [(n, t, t * change, opened) for n, (change, opened) in enumerate(sites) for t in (0, 1)]
     error = math.sqrt(sum(statistics.pvariance(side) / len(side) for side in (treated, controls)))
     effects = event_study(table(spark, PANEL, rows)).drop("ci_low", "ci_high")
-    assert_rows(effects, [(0, 1, 3, 0.25, error)])
+    assert_rows(effects.where("estimate = 'overall'"), [("overall", None, 1, 3, 0.25, error)])

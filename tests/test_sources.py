@@ -11,7 +11,7 @@ from sojourn.settings import Settings, parse_extraction_month
 from sojourn.sources.delimited import read_delimited, write_delimited
 from sojourn.sources.extracts import Extracts
 from sojourn.sources.keyed_table import KeyedTable
-from sojourn.sources.output import RECEIPT, OutputFolder, read_table
+from sojourn.sources.output import RECEIPT, OutputFolder, read_table, write_table
 from sojourn.sources.schemas import SCHEMAS, SchemaError
 from sojourn.sources.scratch import scratch_folder
 from tests.build import day, session_conf, table
@@ -105,6 +105,14 @@ def test_a_table_built_on_an_outdated_one_is_not_taken_as_current(spark, tmp_pat
     assert publish(2, stamp="new", resume=True) == 2
 
 
+def test_a_folder_that_is_no_table_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for write in (write_table, write_delimited):
+        with pytest.raises(FileExistsError):
+            write(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_a_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path):
     layout = "key INT, value INT"
     stored = KeyedTable(spark, str(tmp_path), ["key"], StructType.fromDDL(layout), max_layers=3)
