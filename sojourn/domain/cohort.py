@@ -24,7 +24,7 @@ def _sentence_band() -> Column:
     return first_match(*bands, default=len(SENTENCE_BAND_LIMITS) + 1)
 
 
-def study_cohort(waits: DataFrame, episodes: DataFrame, first_exit_year: int) -> DataFrame:
+def study_cohort(episodes: DataFrame, waits: DataFrame, first_exit_year: int) -> DataFrame:
     """One row per waiting file whose eligibility ended since units exist.
 
     ``wait_days`` is the time served before eligibility, ``first_ward`` the first ward other than

@@ -18,7 +18,7 @@ WARD_HORIZON = 12
 RISK_TABLE_STEP = 3
 
 # The share still without an adjustment at which curves are compared.
-REFERENCE_LEVEL = 0.6
+COMPARISON_LEVEL = 0.6
 
 TIME, EVENT = "t_months", "ap"
 
@@ -65,7 +65,7 @@ def unit_log_rank(waits_in_wards: DataFrame) -> DataFrame:
     return test.withColumnRenamed("n_group", "n_unit")
 
 
-def all_curves(waits: DataFrame, waits_in_wards: DataFrame) -> DataFrame:
+def all_curves(waits_in_wards: DataFrame, waits: DataFrame) -> DataFrame:
     """Every curve of the three analyses ``year``, ``unit`` and ``ward``, without a horizon."""
     by_year = waits.selectExpr(TIME, EVENT, "'year' AS analysis", "string(annee) AS stratum")
     by_place = waits_in_wards.unpivot([TIME, EVENT], ["unit", "ward"], "analysis", "stratum")
@@ -82,9 +82,9 @@ def risk_tables(curves: DataFrame) -> DataFrame:
     )
 
 
-def times_to_reference_level(curves: DataFrame) -> DataFrame:
+def times_to_comparison_level(curves: DataFrame) -> DataFrame:
     """When each of ``all_curves`` falls to 60% without an adjustment."""
-    return survival.time_to_level(curves, ["analysis", "stratum"], TIME, REFERENCE_LEVEL)
+    return survival.time_to_level(curves, ["analysis", "stratum"], TIME, COMPARISON_LEVEL)
 
 
 def survival_without_ties(

@@ -63,22 +63,26 @@ def _ward_type() -> Column:
     )
 
 
-def ward_at_date(assignments: DataFrame, cell_states: DataFrame, cells: Grouping) -> DataFrame:
-    """Give each assignment its cell's category as last known that day, else as first known.
-
-    ``cells`` groups by ``id_ugc_ref`` and covers both tables: a transit cell alone can hold a
-    large share of all assignments.
-    """
-    states = cell_states.select(
+def ward_history(cell_states: DataFrame) -> DataFrame:
+    """Each cell state's category and ward type, with the day since which it is known."""
+    return cell_states.select(
         F.col(CELL).alias("id_ugc_ref"),
         F.col("date_situ_ugc").alias("known_since"),
         "id_ugc_histo",
         "cd_categ_admin_red",
         _ward_type().alias("cd_quartier_simple"),
     )
+
+
+def ward_at_date(assignments: DataFrame, cell_wards: DataFrame, cells: Grouping) -> DataFrame:
+    """Give each assignment its cell's ``ward_history`` as last known that day, else as first known.
+
+    ``cells`` groups by ``id_ugc_ref`` and covers both tables: a transit cell alone can hold a
+    large share of all assignments.
+    """
     matched = asof_join(
         assignments,
-        states,
+        cell_wards,
         cells,
         "date_situ_ugc",
         "known_since",

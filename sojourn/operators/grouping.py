@@ -6,6 +6,7 @@ A ``Grouping`` is measured once per source table and makes that choice for each
 is the same either way, and no row is ever left out.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import wraps
@@ -28,16 +29,15 @@ _PROBED_ROWS_PER_HOT_KEY = 400
 # Slices are dealt to tasks by hash, which only comes out even if there are several per task.
 _SLICES_PER_TASK = 4
 
+# The smallest hot key is cut into no more slices than this, so that slices stay worth a task.
+_SLICES_PER_SMALL_HOT_KEY = 10
+
 Arguments = ParamSpec("Arguments")
 
 
 def min_hot_rows(spark: SparkSession) -> int:
     """The number of rows up to which a key is never split in this session."""
-    return int(spark.conf.get(MIN_HOT_ROWS_CONF, str(DEFAULT_MIN_HOT_ROWS)))
-
-
-def _task_count(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, int(spark.conf.get(MIN_HOT_ROWS_CONF, str(DEFAULT_MIN_HOT_ROWS))))
 
 
 def _fingerprint(columns: Sequence[str]) -> Column:
@@ -51,12 +51,14 @@ class Grouping:
     Attributes:
         measured: The key columns whose sizes are known.
         hot: Fingerprints of the hot keys.
+        n_slices: Into how many slices the rows of all hot keys together are cut.
         finer: Further key columns that subdivide the measured keys.
         only_hot: Whether the rows have been set apart so that all belong to hot keys.
     """
 
     measured: tuple[str, ...]
     hot: frozenset[int] = frozenset()
+    n_slices: int = 0
     finer: tuple[str, ...] = ()
     only_hot: bool = False
     _halves: WeakKeyDictionary = field(default_factory=WeakKeyDictionary, compare=False, repr=False)
@@ -74,15 +76,17 @@ class Grouping:
         are estimated from a probe of the key columns: they choose a plan, never a result. The
         answer also holds for any table derived from ``rows`` without multiplying them.
         """
-        total = rows.count()
-        limit = max(min_hot_rows(rows.sparkSession), total // _task_count(rows), 1)
+        n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        floor, total = min_hot_rows(rows.sparkSession), rows.count()
+        limit = max(floor, total // n_tasks)
         if total <= limit:
             return cls(keys)
         fraction = min(1.0, _PROBED_ROWS_PER_HOT_KEY / limit)
         probe = rows.select(*keys).sample(fraction, seed=0)
-        sizes = probe.groupBy(_fingerprint(keys).alias("fingerprint")).count()
-        hot = sizes.where(F.col("count") > limit * fraction).collect()
-        return cls(keys, frozenset(row.fingerprint for row in hot))
+        sizes = probe.groupBy(_fingerprint(keys)).agg((F.count("*") / fraction).alias("size"))
+        hot = dict(sizes.where(F.col("size") > limit).collect())
+        worthwhile = math.ceil(sum(hot.values()) / floor * _SLICES_PER_SMALL_HOT_KEY)
+        return cls(keys, frozenset(hot), min(worthwhile, n_tasks * _SLICES_PER_TASK))
 
     @property
     def keys(self) -> list[str]:
@@ -95,7 +99,8 @@ class Grouping:
 
     def including(self, other: "Grouping") -> "Grouping":
         """For rows of two tables together: a key is hot if it is hot in either."""
-        return Grouping(self.measured, self.hot | other.hot, self.finer)
+        n_slices = max(self.n_slices, other.n_slices)
+        return Grouping(self.measured, self.hot | other.hot, n_slices, self.finer)
 
     def apart(
         self, rows: DataFrame, steps: Callable[[DataFrame, "Grouping"], DataFrame]
@@ -124,7 +129,7 @@ class Grouping:
         if self.hot:
             return rows.distinct()
         window = Frames(self.keys, order).ordered
-        is_first_copy = F.equal_null(F.rank().over(window), F.row_number().over(window))
+        is_first_copy = F.rank().over(window) == F.row_number().over(window)
         return rows.withColumn("_first", is_first_copy).where("_first").drop("_first")
 
     def attach(self, rows: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
@@ -142,7 +147,7 @@ class Grouping:
         if self.only_hot and not self.finer:
             # A few facts for each hot key, of which there is at most one per shuffle partition.
             return rows.join(F.broadcast(facts.where(self._is_hot())), self.keys, how)
-        salts = F.when(self._is_hot(), _task_count(rows) * _SLICES_PER_TASK).otherwise(1)
+        salts = F.when(self._is_hot(), self.n_slices).otherwise(1)
         salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
         copies = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")
@@ -167,9 +172,8 @@ class Grouping:
     def _slice(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Cut hot keys into ranges of even size, numbered in ``_slice``; other keys get -1."""
         is_hot = F.lit(True) if self.only_hot else self._is_hot()
-        n_slices = _task_count(rows) * _SLICES_PER_TASK
         along = order or [F.hash(*rows.columns)]
-        ranges = rows.where(is_hot).repartitionByRange(n_slices, *self.keys, *along)
+        ranges = rows.where(is_hot).repartitionByRange(self.n_slices, *self.keys, *along)
         sliced = ranges.withColumn("_slice", F.spark_partition_id())
         # Range bounds differ from run to run: pin them so all readers see the same slices.
         return checkpoint(sliced.unionByName(rows.where(~is_hot).withColumn("_slice", F.lit(-1))))

@@ -125,7 +125,8 @@ def spells(
         runs; ``n_rows``; and structs ``first`` and ``last`` with the requested columns of the
         run's first and last state.
     """
-    flagged = states.withColumn("_inside", holds(condition))
+    needed = dict.fromkeys([*groups.keys, *order, *first, *last])
+    flagged = states.select(*needed, holds(condition).alias("_inside"))
     numbered = groups.scan(flagged, order, _breaks=running_sum(F.expr("int(NOT _inside)")))
     return _summarise_runs(numbered.where("_inside"), groups, order, first, last)
 

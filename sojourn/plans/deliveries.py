@@ -62,6 +62,7 @@ def deliver_topography(study: Study, out: OutputFolder) -> DataFrame:
 
 def deliver_wards(study: Study, out: OutputFolder) -> DataFrame:
     """Publish the ward tables and their curves, and return the ward episodes."""
+    together(out.spark, [lambda: study.eligibility.followup, lambda: study.topography.cell_states])
     episodes = study.publish(wards.TABLES)
     out.reports(
         survival_unit_vs_other=curves.survival_unit_vs_other(study.wards.waits),

@@ -88,7 +88,7 @@ def upsert_cell_loads(spark: SparkSession, loads: Iterable[DataFrame], path: str
     """
     table = stored_cells(spark, path)
     for load in loads:
-        arrived = load.select(*_CELL_VERSION, F.col("date_debut").alias("first_date"))
-        stored = table.rows_for(arrived.select(CELL).distinct())
-        table.merge(_newest_versions(arrived.unionByName(stored)))
+        versions = load.select(*_CELL_VERSION, F.col("date_debut").alias("first_date"))
+        arrived = checkpoint(_newest_versions(versions))
+        table.merge(_newest_versions(arrived.unionByName(table.rows_for(arrived))))
     return table.read()

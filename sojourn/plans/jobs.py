@@ -15,7 +15,6 @@ from collections.abc import Collection, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sojourn.concurrency import together
 from sojourn.functions.logic import recode
 from sojourn.operators.tabulate import stack
 from sojourn.plans import deliveries, eligibility, topography, units, wards
@@ -119,7 +118,6 @@ def ward_link_job(
     for table, inputs in upstream.items():
         if not out.has_table(table):
             study.extracts.check(inputs)
-    together(spark, [lambda: study.eligibility.followup, lambda: study.topography.cell_states])
     return deliveries.deliver_wards(study, out)
 
 

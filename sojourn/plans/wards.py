@@ -4,12 +4,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from sojourn.concurrency import together
 from sojourn.domain import cohort, curves, facilities, wards
 from sojourn.domain.terms import FILE
-from sojourn.operators.grouping import Grouping
 from sojourn.plans.base import Run, Table
 from sojourn.plans.eligibility import EligibilityPlan
 from sojourn.plans.topography import TopographyPlan
+from sojourn.sources.scratch import checkpoint
 
 INPUTS = ("custody_history", "court_map")
 
@@ -26,10 +27,6 @@ class WardPlan:
         self._eligibility = eligibility
         self._topography = topography
 
-    @cached_property
-    def _cells(self) -> Grouping:
-        return self._run.assigned_cells().including(self._topography.states_by_cell)
-
     @cached_property
     def assignments(self) -> DataFrame:
         """The dated cells of the files that had to wait for an adjustment."""
@@ -41,13 +38,23 @@ class WardPlan:
                 self._eligibility.followup,
                 legacy_dates=self._run.settings.legacy_dates,
             ),
-            shared=bool(self._cells.hot),
         )
 
     @cached_property
     def located(self) -> DataFrame:
         """The assignments with their cell's category and ward type at the time."""
-        return wards.ward_at_date(self.assignments, self._topography.cell_states, self._cells)
+        assignments, history = together(
+            self._run.extracts.spark,
+            [
+                lambda: self.assignments,
+                lambda: checkpoint(wards.ward_history(self._topography.cell_states)),
+            ],
+        )
+        cells = self._run.assigned_cells().including(self._topography.states_by_cell)
+        if cells.hot and not self._run.publishes(CELL_ASSIGNMENTS):
+            # The join reads its input once for the hot cells and once for the others.
+            assignments = checkpoint(assignments)
+        return wards.ward_at_date(assignments, history, cells)
 
     @cached_property
     def episodes(self) -> DataFrame:
@@ -59,11 +66,16 @@ class WardPlan:
         """The survival sample of the ward episodes."""
         return curves.ward_waits(self.episodes)
 
+    @cached_property
+    def all_curves(self) -> DataFrame:
+        """The whole survival curves by ward, in and outside units, and by year of eligibility."""
+        return curves.all_curves(self.waits, self._eligibility.waits)
+
     @cached_property
     def cohort(self) -> DataFrame:
         """One row per file for comparing units with other wards."""
         first_year = self._run.settings.first_cohort_year
-        return cohort.study_cohort(self._eligibility.waits, self.episodes, first_year)
+        return cohort.study_cohort(self.episodes, self._eligibility.waits, first_year)
 
     def _build_episodes(self) -> DataFrame:
         courts = facilities.court_of_facility(self._run.extracts["court_map"])

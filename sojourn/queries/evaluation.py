@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sojourn.concurrency import together
 from sojourn.domain import cohort, effects, followup, leave, unit_use
 from sojourn.domain.terms import FILE
 from sojourn.plans.study import Study
@@ -70,9 +71,13 @@ def adjustment_propensity_model(
 ) -> DataFrame:
     """Everyone's usual chance of an adjustment; records the error on held-out files."""
     files = checkpoint(study_cohort(spark, folder, settings))
-    trial = effects.propensity_trial(files, settings.seed)
+    fits = (
+        lambda: effects.propensity_trial(files, settings.seed),
+        lambda: effects.propensity_scores(files),
+    )
+    trial, scores = together(spark, fits)
     OutputFolder(spark, output).diagnostics("adjustment_propensity", trial)
-    return effects.propensity_scores(files)
+    return scores
 
 
 def staggered_opening_effect(

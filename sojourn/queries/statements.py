@@ -7,19 +7,19 @@ They document each rule in a second form and let a sample be checked without a c
 import re
 from pathlib import Path
 
-_FOLDER = Path(__file__).parent / "sql"
+_LIBRARY = Path(__file__).parents[1]
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 class Statements:
-    """The ``NAME.sql`` files of this package and of any further folders.
+    """The ``NAME.sql`` files of the library and of any further folders.
 
     A statement reads the extracts under their own names, and the other statements that it lists
     in a line ``-- uses: first, second``.
     """
 
     def __init__(self, *folders: Path):
-        paths = (path for folder in (_FOLDER, *folders) for path in sorted(folder.glob("*.sql")))
+        paths = (path for folder in (_LIBRARY, *folders) for path in folder.rglob("*.sql"))
         self._texts = {path.stem: path.read_text(encoding="utf-8") for path in paths}
 
     def __contains__(self, name: str) -> bool:

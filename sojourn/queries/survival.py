@@ -31,15 +31,12 @@ def survival_risk_table(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Numbers at risk, events so far and survival every three months, for every curve."""
-    study = Study.open(spark, folder, settings)
-    return curves.risk_tables(curves.all_curves(study.eligibility.waits, study.wards.waits))
+    return curves.risk_tables(Study.open(spark, folder, settings).wards.all_curves)
 
 
 def survival_quantile(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """When each curve falls to 60% without an adjustment."""
-    study = Study.open(spark, folder, settings)
-    every_curve = curves.all_curves(study.eligibility.waits, study.wards.waits)
-    return curves.times_to_reference_level(every_curve)
+    return curves.times_to_comparison_level(Study.open(spark, folder, settings).wards.all_curves)
 
 
 def survival_jittered(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from sojourn.concurrency import together
 from sojourn.sources import files
 from sojourn.sources.delimited import read_delimited
+from sojourn.sources.literal import literal_table
 from sojourn.sources.schemas import SCHEMAS, SchemaError, check_schema
 
 # Exports of the automatic release register are named with this prefix and then their month.
@@ -46,7 +47,7 @@ def read_newest_export(spark: SparkSession, folder: str) -> DataFrame:
     schema = SCHEMAS["lscpd_register"]
     exports = [n for n in files.list_names(spark, folder) if n.startswith(REGISTER_EXPORT_PREFIX)]
     if not exports:
-        return spark.createDataFrame([], schema)
+        return literal_table(spark, schema)
     newest = max(exports)
     hearings = read_delimited(spark, f"{folder}/{newest}", schema[1:])
     return hearings.select(F.lit(newest).alias("nom_fichier"), "*")

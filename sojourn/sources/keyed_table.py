@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sojourn.functions.logic import all_of
+from sojourn.operators.joins import broadcast_if_small
 from sojourn.operators.picking import last_per_key
 from sojourn.sources import files
+from sojourn.sources.literal import literal_table
 from sojourn.sources.output import read_receipt, read_table, write_table
 
 
@@ -23,7 +25,7 @@ class KeyedTable:
     """A table with one row per key, empty at first; null is a key value like any other.
 
     Writes take an optional ``version``, which must rise from one to the next. It makes a write
-    safe to replay: if the table has reached that version, nothing happens.
+    safe to replay: if the table is already at that version, nothing happens.
 
     Args:
         spark: The session to read with.
@@ -52,8 +54,13 @@ class KeyedTable:
         return self._overlay([self._layer(version) for version in self._layers(before)])
 
     def rows_for(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows whose key occurs in ``keys``."""
-        return self._match(self.read(before), keys, "left_semi")
+        """The rows whose key occurs in ``keys``, which should be checkpointed.
+
+        While the keys are few, the table is scanned but not shuffled.
+        """
+        wanted = broadcast_if_small(keys.select(*self._key))
+        layers = (self._layer(version) for version in self._layers(before))
+        return self._overlay([self._match(layer, wanted, "left_semi") for layer in layers])
 
     def merge(
         self, upserts: DataFrame, deletes: DataFrame | None = None, version: int | None = None
@@ -100,6 +107,8 @@ class KeyedTable:
     def _write(self, changes: DataFrame, version: int | None, on_top_of: list[int]) -> None:
         latest = max(self._layers(), default=-1)
         version = latest + 1 if version is None else version
+        if version < latest:
+            raise ValueError(f"{self._path} is at version {latest}, beyond version {version}")
         if version > latest:
             write_table(changes, self._folder(version), layers=[*on_top_of, version])
 
@@ -110,7 +119,7 @@ class KeyedTable:
 
     def _overlay(self, layers: list[DataFrame]) -> DataFrame:
         if not layers:
-            return self._spark.createDataFrame([], self._schema).limit(0)
+            return literal_table(self._spark, self._schema)
         rows, *later = layers
         if later:
             numbered = (layer.withColumn("_layer", F.lit(n)) for n, layer in enumerate(later))

@@ -90,6 +90,7 @@ class OutputFolder:
             # What follows from here no longer derives from this run's inputs alone.
             self._stamp = None
         if not keep:
+            # Building may take in an outdated table, so the stamp is only read afterwards.
             rows = build()
             write_table(rows.orderBy(*order), path, stamp=self._stamp)
         self.reused[name] = keep

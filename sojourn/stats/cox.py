@@ -4,6 +4,7 @@ Each Newton step is one aggregation in Spark. Only the likelihood, its gradient
 are collected, so their size depends on the number of terms alone.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
@@ -17,6 +18,8 @@ from sojourn.operators.grouping import Grouping
 from sojourn.operators.scans import running_sum
 from sojourn.sources.scratch import checkpoint
 
+logger = logging.getLogger(__name__)
+
 # Newton's error is about the square of its last step, so a step this small is the final one.
 _STEP_TOLERANCE = 1e-6
 
@@ -128,5 +131,7 @@ def fit_cox(
         else:
             step_length /= 2
     converged = bool(np.abs(best.step).max() <= _STEP_TOLERANCE)
+    if not converged:
+        logger.warning("the Cox model has not converged after %d evaluations", evaluations)
     optimum = best.point + best.step if converged else best.point
     return CoxFit(dict(zip(terms, optimum.tolist(), strict=True)), converged, evaluations)

@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 
 from sojourn.functions.logic import row_sum
 
-# Just enough shrinkage to make the fit unique when features are collinear or separate the labels.
-_RIDGE = 1e-4
-
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -31,12 +28,14 @@ class LogisticModel:
 def fit_logistic(training: DataFrame, features: Sequence[str], label: str) -> LogisticModel:
     """Fit the chance of a boolean ``label`` from numeric ``features`` without nulls.
 
-    Features that do not vary are left out. With nothing to learn from, the model predicts the
-    share of true labels for everyone, or one half if there are no rows.
+    A ridge penalty worth about one observation keeps the fit unique and moderate when features
+    are collinear or a category is rare. With nothing to learn from, the model predicts the share
+    of true labels for everyone, or one half if there are no rows.
     """
     rows = training.select(*features, F.col(label).cast("double").alias("_label"))
-    share, *varies = rows.agg(F.avg("_label"), *(F.min(f) < F.max(f) for f in features)).first()
-    if share is None:
+    spreads = (F.min(name) < F.max(name) for name in features)
+    n_rows, share, *varies = rows.agg(F.count("*"), F.avg("_label"), *spreads).first()
+    if n_rows == 0:
         return LogisticModel(0.0, {})
     if share in (0.0, 1.0):
         return LogisticModel(math.inf if share else -math.inf, {})
@@ -45,7 +44,7 @@ def fit_logistic(training: DataFrame, features: Sequence[str], label: str) -> Lo
         return LogisticModel(math.log(share / (1 - share)), {})
 
     regression = GeneralizedLinearRegression(
-        family="binomial", featuresCol="_features", labelCol="_label", regParam=_RIDGE, tol=1e-7
+        family="binomial", featuresCol="_features", labelCol="_label", regParam=1 / n_rows, tol=1e-7
     )
     fit = regression.fit(VectorAssembler(inputCols=useful, outputCol="_features").transform(rows))
     return LogisticModel(fit.intercept, dict(zip(useful, fit.coefficients.tolist(), strict=True)))

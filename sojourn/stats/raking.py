@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from sojourn.sources.literal import literal_table
+
 # Raking works on the contingency table of a few categorical variables. A table larger than this
 # means that one of them is not categorical.
 MAX_CELLS = 300_000
@@ -23,7 +25,8 @@ class Raking:
 
 def _level_numbers(cells: list[Row], variable: str) -> np.ndarray:
     numbers: dict[object, int] = {}
-    return np.array([numbers.setdefault(c.cell[variable], len(numbers)) for c in cells], dtype=int)
+    values = (row["_cell"][variable] for row in cells)
+    return np.array([numbers.setdefault(value, len(numbers)) for value in values], dtype=int)
 
 
 def _fit_cell_weights(
@@ -55,7 +58,7 @@ def rake(rows: DataFrame, is_target: str, variables: Sequence[str], sweeps: int)
         sweeps: Exactly this many sweeps are made, converged or not.
     """
     cell, in_sample = F.struct(*variables), ~F.col(is_target)
-    table = rows.groupBy(cell.alias("cell")).agg(
+    table = rows.groupBy(cell.alias("_cell")).agg(
         F.count_if(is_target).alias("n_target"), F.count_if(in_sample).alias("n_sample")
     )
     cells = table.take(MAX_CELLS + 1)
@@ -63,9 +66,11 @@ def rake(rows: DataFrame, is_target: str, variables: Sequence[str], sweeps: int)
         raise ValueError(f"{', '.join(variables)} form over {MAX_CELLS} cells; band their values")
 
     weights, largest_gap = _fit_cell_weights(cells, variables, sweeps)
-    cell_weights = rows.sparkSession.createDataFrame(
-        [(row.cell, weight) for row, weight in zip(cells, weights.tolist(), strict=True)],
-        StructType([table.schema["cell"], StructField("weight", DoubleType())]),
+    layout = StructType([table.schema["_cell"], StructField("weight", DoubleType())])
+    records = (
+        {"_cell": row["_cell"].asDict(), "weight": weight}
+        for row, weight in zip(cells, weights.tolist(), strict=True)
     )
-    weighted = rows.where(in_sample).join(F.broadcast(cell_weights), cell == cell_weights["cell"])
-    return Raking(weighted.drop(cell_weights["cell"]), largest_gap)
+    cell_weights = F.broadcast(literal_table(rows.sparkSession, layout, records))
+    weighted = rows.where(in_sample).join(cell_weights, cell == F.col("_cell"))
+    return Raking(weighted.drop("_cell"), largest_gap)

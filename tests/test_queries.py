@@ -3,14 +3,17 @@
 import json
 import math
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 
 from sojourn.queries import evaluation, population, survival
 from sojourn.queries.catalogue import QUERIES
 from sojourn.queries.statements import Statements
+from sojourn.sources.scratch import checkpoint
 from tests import by_hand
 from tests.compare import assert_matches_sql, assert_rows, open_extracts, records_of, rows_of
 
@@ -28,10 +31,24 @@ def stated(sample):
     return select
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name in STATEMENTS])
-def test_query_matches_its_statement(spark, sample, name):
-    result = QUERIES[name](spark, sample)
-    assert_matches_sql(result, open_extracts(sample), STATEMENTS.standalone(name))
+@pytest.fixture(scope="module")
+def results(request, spark, sample):
+    """The pending results of the selected queries. They run side by side, which is much faster."""
+
+    def compute(name: str) -> DataFrame:
+        return checkpoint(QUERIES[name](spark, sample))
+
+    cases = (getattr(test, "callspec", None) for test in request.session.items)
+    selected = [case.params["query_name"] for case in cases if case and "query_name" in case.params]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {name: pool.submit(compute, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("query_name", [name for name in QUERIES if name in STATEMENTS])
+def test_query_matches_its_statement(results, sample, query_name):
+    result = results[query_name].result()
+    assert_matches_sql(result, open_extracts(sample), STATEMENTS.standalone(query_name))
 
 
 @pytest.mark.parametrize(

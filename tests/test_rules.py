@@ -241,3 +241,16 @@ def test_the_outcomes_of_unit_files_never_affect_a_propensity(spark):
     flipped = cohort.withColumn("ap", F.expr("ap <> in_unit"))
     expected = rows_of(effects.propensity_scores(cohort), FILE, "score")
     assert_rows(effects.propensity_scores(flipped).select(FILE, "score"), expected)
+
+
+def test_shrinkage_costs_little_when_the_sentence_band_decides_everything(spark):
+    cohort = spark.range(200).selectExpr(
+        f"string(id) AS {FILE}",
+        "100 AS qtm_ferme_tacc",
+        "CASE WHEN id < 2 THEN 1 WHEN id < 90 THEN 2 WHEN id < 197 THEN 3 ELSE 4 END quantum_band",
+        "0 AS wait_days",
+        "'none' AS first_ward",
+        "false AS in_unit",
+    )
+    scored = effects.propensity_scores(cohort.withColumn("ap", F.expr("quantum_band IN (1, 3)")))
+    assert scored.agg(F.expr("avg(pow(score - int(ap), 2))")).first()[0] < 0.002

@@ -139,6 +139,8 @@ def test_a_failed_or_replayed_merge_leaves_the_keyed_table_as_it_was(spark, tmp_
     assert_rows(stored.read(), [(n, 1) for n in range(4)])
     stored.merge(rows.where("id = 0").withColumn("value", F.lit(4)))
     assert_rows(stored.rows_for(spark.range(2)), [(0, 4), (1, 1)])
+    with pytest.raises(ValueError, match="beyond version 0"):
+        stored.merge(rows, version=0)
 
 
 def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):
