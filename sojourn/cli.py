@@ -43,9 +43,8 @@ def _settings(args: argparse.Namespace) -> Settings:
     settings = DEFAULTS
     if args.settings:
         settings = Settings.from_json(args.settings.read_text(encoding="utf-8"))
-    if args.extraction_month:
-        settings = replace(settings, extraction_date=args.extraction_month)
-    return settings
+    given = {"extraction_date": args.extraction_month, "tables_from": args.tables_from}
+    return replace(settings, **{name: value for name, value in given.items() if value})
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -91,6 +90,7 @@ def _add_study_options(command: argparse.ArgumentParser, *, required: bool = Tru
     command.add_argument("--input", required=required, help="folder of extracts")
     command.add_argument("--settings", type=Path, help="JSON file that overrides default settings")
     command.add_argument("--extraction-month", type=parse_extraction_month, metavar="YYMM")
+    command.add_argument("--tables-from", metavar="FOLDER", help="reuse an earlier run's tables")
 
 
 def _parser() -> argparse.ArgumentParser:

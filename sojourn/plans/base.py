@@ -1,7 +1,9 @@
 """What the plans share: a run's inputs, its knowledge of hot keys, and where its tables go."""
 
+import hashlib
+import logging
 from collections.abc import Callable, Collection
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +13,12 @@ from sojourn.functions.logic import present
 from sojourn.operators.grouping import Grouping, min_hot_rows
 from sojourn.settings import Settings
 from sojourn.sources.extracts import Extracts
-from sojourn.sources.output import OutputFolder
+from sojourn.sources.output import OutputFolder, read_receipt, read_table
+from sojourn.sources.schemas import SCHEMAS
 from sojourn.sources.scratch import checkpoint
 
+logger = logging.getLogger(__name__)
+
 # Code lists whose files are no larger than this are sent to every executor.
 MAX_BROADCAST_BYTES = 2 * 1024**2
 
@@ -30,6 +35,13 @@ class Table:
     order: tuple[str, ...]
 
 
+def stamp_of(extracts: Extracts, settings: Settings) -> str:
+    """Identifies a delivery and its settings, so that an outdated table is never reused."""
+    signatures = [(name, extracts.signature(name)) for name in SCHEMAS]
+    description = repr((signatures, replace(settings, tables_from="")))
+    return hashlib.sha256(description.encode()).hexdigest()
+
+
 @dataclass
 class Run:
     """One pass over a delivery.
@@ -56,12 +68,14 @@ class Run:
     ) -> DataFrame:
         """A table as the following steps get it: from the output folder if it is published.
 
-        Otherwise it stays a lazy plan, or is checkpointed if several steps have it ``shared``.
-        ``build`` is not called when the output folder already has the table.
+        Otherwise it is read from an earlier run that has it, or else stays a lazy plan, which is
+        checkpointed if several steps have it ``shared``. ``build`` is only called when needed.
         """
         if self.publishes(table):
-            return self.output.table(table.name, table.order, lambda: checkpoint(build()))
-        return checkpoint(build()) if shared else build()
+            return self.output.table(
+                table.name, table.order, lambda: self._obtain(table, build, shared=True)
+            )
+        return self._obtain(table, build, shared=shared)
 
     def files_of(self, extract: str) -> Grouping:
         """An extract's grouping by custody file."""
@@ -82,6 +96,15 @@ class Run:
         """
         return F.broadcast(rows) if self._fit_in(derived_from, MAX_BROADCAST_BYTES) else rows
 
+    def _obtain(self, table: Table, build: Callable[[], DataFrame], *, shared: bool) -> DataFrame:
+        if self.settings.tables_from:
+            spark, path = self.extracts.spark, f"{self.settings.tables_from}/{table.name}"
+            receipt = read_receipt(spark, path)
+            if receipt and receipt.get("stamp") == stamp_of(self.extracts, self.settings):
+                return read_table(spark, path)
+            logger.warning("%s is missing or outdated and is worked out again", path)
+        return checkpoint(build()) if shared else build()
+
     def _fit_in(self, extracts: Collection[str], n_bytes: int) -> bool:
         signatures = [self.extracts.signature(name) for name in extracts]
         return all(signatures) and sum(signature.n_bytes for signature in signatures) <= n_bytes

@@ -9,7 +9,6 @@ All take the same arguments:
 * ``start_from`` names written tables to take as they are, so that only later stages run.
 """
 
-import hashlib
 from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,17 +17,30 @@ from pyspark.sql import functions as F
 from sojourn.functions.logic import recode
 from sojourn.operators.tabulate import stack
 from sojourn.plans import deliveries, eligibility, topography, units, wards
+from sojourn.plans.base import stamp_of
 from sojourn.plans.study import Study
 from sojourn.settings import DEFAULTS, Settings
 from sojourn.sources.extracts import Extracts
 from sojourn.sources.output import OutputFolder
 from sojourn.sources.schemas import SCHEMAS
 
+# Within each job, the tables that follow from one another.
+_CHAINS = (
+    eligibility.TABLES,
+    topography.CELL_TABLES,
+    (topography.UNIT_LIST,),
+    wards.TABLES,
+    (units.FLOW_REPORT,),
+)
 
-def _stamp(extracts: Extracts, settings: Settings) -> str:
-    """Identifies a delivery and its settings, so that a restart never keeps a stale table."""
-    signatures = [(name, extracts.signature(name)) for name in SCHEMAS]
-    return hashlib.sha256(repr((signatures, settings)).encode()).hexdigest()
+
+def _up_to(name: str) -> list[str]:
+    """A table and those that its job writes on the way to it."""
+    for chain in _CHAINS:
+        names = [table.name for table in chain]
+        if name in names:
+            return names[: names.index(name) + 1]
+    raise ValueError(f"not a published table: {name}")
 
 
 def _open_for_publishing(
@@ -37,19 +49,16 @@ def _open_for_publishing(
     output: str | None,
     settings: Settings,
     inputs: Iterable[str],
-    *,
-    resume: bool = False,
-    start_from: Collection[str] = (),
+    resume: bool,
+    start_from: Collection[str],
+    upstream: Collection[str] = (),
 ) -> tuple[Study, OutputFolder]:
     """Check the ``inputs`` and open a study that publishes every table it builds."""
+    keep = {*upstream, *(earlier for name in start_from for earlier in _up_to(name))}
     extracts = Extracts(spark, folder)
     extracts.check(inputs)
-    stamp = _stamp(extracts, settings)
-    out = OutputFolder(spark, output, stamp=stamp, resume=resume, start_from=start_from)
-    study = Study(extracts, settings, out)
-    if unknown := sorted(set(start_from) - {table.name for table in study.stages()}):
-        raise ValueError(f"not a published table: {', '.join(unknown)}")
-    return study, out
+    out = OutputFolder(spark, output, stamp=stamp_of(extracts, settings), resume=resume, keep=keep)
+    return Study(extracts, settings, out), out
 
 
 def eligibility_followup_job(
@@ -67,7 +76,7 @@ def eligibility_followup_job(
     by year and by type of adjustment, and ``suivi_ap``, which it returns.
     """
     study, out = _open_for_publishing(
-        spark, folder, output, settings, eligibility.INPUTS, resume=resume, start_from=start_from
+        spark, folder, output, settings, eligibility.INPUTS, resume, start_from
     )
     return deliveries.deliver_followup(study, out)
 
@@ -87,7 +96,7 @@ def cell_topography_job(
     and ``cellule_etab``, which it returns.
     """
     study, out = _open_for_publishing(
-        spark, folder, output, settings, topography.INPUTS, resume=resume, start_from=start_from
+        spark, folder, output, settings, topography.INPUTS, resume, start_from
     )
     return deliveries.deliver_topography(study, out)
 
@@ -111,9 +120,8 @@ def ward_link_job(
         eligibility.FOLLOWUP.name: eligibility.INPUTS,
         topography.CELL_STATES.name: topography.CELL_INPUTS,
     }
-    keep = {*upstream, *start_from}
     study, out = _open_for_publishing(
-        spark, folder, output, settings, wards.INPUTS, resume=resume, start_from=keep
+        spark, folder, output, settings, wards.INPUTS, resume, start_from, upstream
     )
     for table, inputs in upstream.items():
         if not out.has_table(table):
@@ -137,7 +145,7 @@ def unit_flow_report_job(
     ``flux_mensuel``, which it returns.
     """
     study, out = _open_for_publishing(
-        spark, folder, output, settings, units.INPUTS, resume=resume, start_from=start_from
+        spark, folder, output, settings, units.INPUTS, resume, start_from
     )
     return deliveries.deliver_flows(study, out)
 
@@ -160,9 +168,7 @@ def whole_study_job(
         One row per published table: ``table_name``, ``n_rows`` as read back, and whether it was
         ``reused`` from an earlier run.
     """
-    study, out = _open_for_publishing(
-        spark, folder, output, settings, SCHEMAS, resume=resume, start_from=start_from
-    )
+    study, out = _open_for_publishing(spark, folder, output, settings, SCHEMAS, resume, start_from)
     stages = {table.name: build for table, build in study.stages().items()}
     names = list(stages)
     if stop_after is None:

@@ -31,6 +31,8 @@ class Settings:
             figures mistakenly did. Only useful for reconciling with them.
         seed: Seed of the noise that breaks ties in event times, and of held-out samples.
         raking_sweeps: Number of passes over the margins when weighting the comparison group.
+        tables_from: The output folder of an earlier run. Tables that it finished from the same
+            extracts and settings are read from there instead of being worked out again.
     """
 
     extraction_date: date = date(2023, 10, 1)
@@ -48,6 +50,7 @@ class Settings:
     legacy_dates: bool = False
     seed: int = 0
     raking_sweeps: int = 25
+    tables_from: str = ""
 
     def __post_init__(self) -> None:
         months = list(self.report_months)

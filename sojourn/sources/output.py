@@ -51,7 +51,7 @@ class OutputFolder:
         path: The folder; by default a new one under the shared checkpoint folder.
         stamp: Identifies the inputs and settings of the run.
         resume: Whether to keep finished tables that carry the same stamp.
-        start_from: Names of tables to keep if they are finished, whatever they were made from.
+        keep: Names of tables to keep if they are finished, whatever they were made from.
 
     Attributes:
         reused: For each table delivered so far, whether it was kept as it was found.
@@ -64,14 +64,14 @@ class OutputFolder:
         *,
         stamp: str | None = None,
         resume: bool = False,
-        start_from: Collection[str] = (),
+        keep: Collection[str] = (),
     ):
         self.spark = spark
         self.path = path or scratch_folder(spark, "output")
         self.reused: dict[str, bool] = {}
         self._stamp = stamp
         self._resume = resume
-        self._start_from = start_from
+        self._keep = keep
 
     def has_table(self, name: str) -> bool:
         """Whether the folder holds a finished table of that name."""
@@ -85,16 +85,17 @@ class OutputFolder:
         path = f"{self.path}/{name}"
         receipt = read_receipt(self.spark, path)
         is_current = bool(receipt and self._stamp and receipt.get("stamp") == self._stamp)
-        keep = bool(receipt) and (name in self._start_from or (self._resume and is_current))
-        if keep and not is_current:
+        reuse = bool(receipt) and (name in self._keep or (self._resume and is_current))
+        if reuse and not is_current:
+            logger.warning("%s comes from other extracts or settings than this run's", path)
             # What follows from here no longer derives from this run's inputs alone.
             self._stamp = None
-        if not keep:
+        if not reuse:
             # Building may take in an outdated table, so the stamp is only read afterwards.
             rows = build()
             write_table(rows.orderBy(*order), path, stamp=self._stamp)
-        self.reused[name] = keep
-        logger.info("%s table %s", "kept" if keep else "wrote", path)
+        self.reused[name] = reuse
+        logger.info("%s table %s", "kept" if reuse else "wrote", path)
         return read_table(self.spark, path)
 
     def report(self, name: str, rows: DataFrame, *order: ColumnOrName) -> None:

@@ -2,6 +2,7 @@
 
 import csv
 import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,6 +10,7 @@ import pytest
 
 from sojourn.cli import main
 from sojourn.plans import eligibility, jobs, topography, units, wards
+from sojourn.plans.study import Study
 from sojourn.queries.statements import Statements
 from sojourn.settings import Settings
 from sojourn.sources.output import RECEIPT, read_table
@@ -105,11 +107,22 @@ def test_the_ward_job_needs_only_its_own_extracts_and_the_written_tables(
 def test_a_later_stage_can_start_from_a_written_table(
     spark, sample, small_sample, restarted, tmp_path
 ):
-    shutil.copytree(restarted[0] / "h_cellule_red", tmp_path / "h_cellule_red")
+    for name in ("ref_etab_fl", "h_cellule_red"):
+        shutil.copytree(restarted[0] / name, tmp_path / name)
+    earlier_stages = sorted(tmp_path.glob("*/*"))
     states = jobs.cell_topography_job(
         spark, small_sample, str(tmp_path), start_from=["h_cellule_red"]
     )
     assert_as_stated(states, topography.CELL_STATES, sample)
+    assert all(file.exists() for file in earlier_stages)
+
+
+def test_queries_start_from_published_tables_only_while_these_are_current(spark, sample, restarted):
+    current = Settings(tables_from=str(restarted[0]))
+    episodes = Study.open(spark, sample, current).wards.episodes
+    assert {Path(file).parent.name for file in episodes.inputFiles()} == {"eligible_quartier_ap"}
+    changed = Study.open(spark, sample, replace(current, hospital_facilities=()))
+    assert any("cells.parquet" in file for file in changed.topography.cell_states.inputFiles())
 
 
 def test_tables_of_another_delivery_are_replaced_even_on_resume(

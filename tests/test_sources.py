@@ -85,13 +85,13 @@ def test_a_table_is_kept_only_if_finished_from_the_same_inputs(spark, tmp_path):
     assert publish(2, stamp="a", resume=True) == 1
     assert publish(3, stamp="b", resume=True) == 3
     assert publish(4, stamp="b") == 4
-    assert publish(5, stamp="c", start_from=["numbers"]) == 4
+    assert publish(5, stamp="c", keep=["numbers"]) == 4
 
     receipt = tmp_path / "numbers" / RECEIPT
     receipt.write_text(receipt.read_text()[:20])
     with pytest.raises(FileNotFoundError):
         read_table(spark, str(tmp_path / "numbers"))
-    assert publish(6, stamp="b", resume=True, start_from=["numbers"]) == 6
+    assert publish(6, stamp="b", resume=True, keep=["numbers"]) == 6
 
 
 def test_a_table_built_on_an_outdated_one_is_not_taken_as_current(spark, tmp_path):
@@ -101,7 +101,7 @@ def test_a_table_built_on_an_outdated_one_is_not_taken_as_current(spark, tmp_pat
         return out.table("second", ["id"], lambda: first).count()
 
     publish(1, stamp="old")
-    assert publish(2, stamp="new", start_from=["first"]) == 1
+    assert publish(2, stamp="new", keep=["first"]) == 1
     assert publish(2, stamp="new", resume=True) == 2
 
 
