@@ -5,10 +5,12 @@ import inspect
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from sojourn.operators.tabulate import count_by
 from sojourn.plans import jobs
 from sojourn.plans.incremental import refresh_followup, upsert_cell_loads
 from sojourn.plans.ingest import ingest_custody
@@ -17,7 +19,8 @@ from sojourn.queries.catalogue import QUERIES
 from sojourn.session import build_session
 from sojourn.settings import DEFAULTS, Settings, parse_extraction_month
 from sojourn.sources.extracts import read_delivery
-from sojourn.sources.output import read_table, write_table
+from sojourn.sources.keyed_table import superseded_folders
+from sojourn.sources.output import write_table
 from sojourn.streaming import custody, movements
 from sojourn.streaming.runner import read_stream
 
@@ -47,43 +50,59 @@ def _settings(args: argparse.Namespace) -> Settings:
     return replace(settings, **{name: value for name, value in given.items() if value})
 
 
-def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    options = {"resume": args.resume, "start_from": args.start_from}
-    return JOBS[args.job](spark, args.input, args.output, _settings(args), **options)
+def _show(result: DataFrame) -> None:
+    result.show(truncate=False)
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _list(args: argparse.Namespace) -> None:
+    for name, query in QUERIES.items():
+        print(f"{name}: {inspect.getdoc(query).replace('``', '')}")
+
+
+def _run(args: argparse.Namespace) -> None:
+    options = {"settings": _settings(args), "resume": args.resume, "start_from": args.start_from}
+    _show(JOBS[args.job](build_session(), args.input, args.output, **options))
+
+
+def _query(args: argparse.Namespace) -> None:
     query = QUERIES[args.name]
     offered = {"output": args.output, "settings": _settings(args)}
     taken = offered.keys() & inspect.signature(query).parameters.keys()
-    result = query(spark, args.input, **{name: offered[name] for name in taken})
-    if args.output is None:
-        return result
-    write_table(result, f"{args.output}/{args.name}")
-    return read_table(spark, f"{args.output}/{args.name}")
+    result = query(build_session(), args.input, **{name: offered[name] for name in taken})
+    if args.output:
+        write_table(result, f"{args.output}/{args.name}")
+    else:
+        _show(result)
 
 
-def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return ingest_custody(spark, args.delivery, args.output).groupBy("reject_reason").count()
+def _ingest(args: argparse.Namespace) -> None:
+    loaded = ingest_custody(build_session(), args.delivery, args.output)
+    _show(count_by(loaded, "reject_reason"))
 
 
-def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    study = Study.open(spark, args.input, _settings(args))
-    return refresh_followup(study, args.output).groupBy("change_type").count()
+def _refresh(args: argparse.Namespace) -> None:
+    study = Study.open(build_session(), args.input, _settings(args))
+    _show(count_by(refresh_followup(study, args.output), "change_type"))
 
 
-def _upsert_cells(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _upsert_cells(args: argparse.Namespace) -> None:
+    spark = build_session()
     loads = [read_delivery(spark, path, "cells") for path in args.loads]
-    return upsert_cell_loads(spark, loads, args.output)
+    _show(upsert_cell_loads(spark, loads, args.output))
 
 
-def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _stream(args: argparse.Namespace) -> None:
+    spark = build_session()
     extract, track = STREAMS[args.name]
-    arriving = read_stream(spark, args.inbox, extract, args.files_per_batch)
     if track is custody.track_unit_entries:
-        cells = Study.open(spark, args.input, _settings(args)).units.cells
-        return track(arriving, args.output, cells)
-    return track(arriving, args.output)
+        study = Study.open(spark, args.input, _settings(args))
+        track = partial(track, unit_cells=study.units.cells)
+    _show(track(read_stream(spark, args.inbox, extract, args.files_per_batch), args.output))
+
+
+def _superseded(args: argparse.Namespace) -> None:
+    for folder in superseded_folders(build_session(), args.table):
+        print(folder)
 
 
 def _add_study_options(command: argparse.ArgumentParser, *, required: bool = True) -> None:
@@ -96,7 +115,7 @@ def _add_study_options(command: argparse.ArgumentParser, *, required: bool = Tru
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sojourn", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="describe the queries")
+    commands.add_parser("list", help="describe the queries").set_defaults(handler=_list)
 
     run = commands.add_parser("run", help="publish a job's tables and reports")
     run.add_argument("job", choices=JOBS)
@@ -128,6 +147,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int)
     stream.set_defaults(handler=_stream)
 
+    superseded = commands.add_parser("superseded", help="list a stored table's unneeded versions")
+    superseded.add_argument("table", help="folder that holds the numbered versions")
+    superseded.set_defaults(handler=_superseded)
+
     for command in (run, query, refresh, stream):
         _add_study_options(command, required=command is not stream)
     for command in (run, ingest, refresh, upsert, stream):
@@ -136,15 +159,11 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command and show the first rows of its result."""
+    """Run one command."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "stream" and args.name == "unit-entries" and not args.input:
         parser.error("unit-entries needs --input for its list of unit cells")
-    if args.command == "list":
-        for name, query in QUERIES.items():
-            print(f"{name}: {inspect.getdoc(query).replace('``', '')}")
-        return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("sojourn").setLevel(logging.INFO)
-    args.handler(build_session(), args).show(truncate=False)
+    args.handler(args)

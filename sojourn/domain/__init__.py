@@ -1,5 +1,6 @@
 """The study's business rules, as functions from DataFrames to a DataFrame.
 
-Nothing here reads or writes. A parameter such as ``files`` or ``cells`` is the ``Grouping`` of the
-history that the function walks through; ``sojourn.plans`` measures these and wires the rules up.
+Nothing here opens an extract or publishes a table. A parameter such as ``files`` or ``cells`` is
+the ``Grouping`` of the history that the function walks through; ``sojourn.plans`` measures these
+and wires the rules up.
 """

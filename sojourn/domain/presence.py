@@ -61,11 +61,15 @@ def unit_capacity(cell_versions: DataFrame, facilities: DataFrame, settings: Set
     )
 
 
-def _category_points_to_unit(units: DataFrame, settings: Settings) -> Column:
-    """Whether the category is a unit's, in a state begun since the first unit was registered."""
+def first_unit_start(units: DataFrame) -> Column:
+    """The earliest official start of any unit; categories mean nothing before it."""
+    return units.agg(F.min("d_app")).scalar()
+
+
+def _category_points_to_unit(units_since: Column, settings: Settings) -> Column:
     in_converted_site = F.col(FACILITY).isin(*settings.converted_unit_facilities)
     converted = in_converted_site & F.expr("cd_categ_admin LIKE 'QCPA%'")
-    units_exist = F.col("dt_debut_situ_penit") > units.agg(F.min("d_app")).scalar()
+    units_exist = F.col("dt_debut_situ_penit") > units_since
     return holds((F.expr("cd_categ_admin LIKE 'SAS%'") | converted) & units_exist)
 
 
@@ -75,6 +79,7 @@ def _states_in_units(
     cells: Grouping,
     cell_list: DataFrame,
     units: DataFrame,
+    units_since: Column,
     settings: Settings,
 ) -> DataFrame:
     """Each state with each unit that its cell or its category points to."""
@@ -104,7 +109,7 @@ def _states_in_units(
             FACILITY,
             UNIT,
             by_cell.alias("by_cell"),
-            _category_points_to_unit(units, settings).alias("by_category"),
+            _category_points_to_unit(units_since, settings).alias("by_category"),
             on_sl_place.alias("sas_sl"),
             *_STATE_DETAILS,
         )
@@ -119,6 +124,7 @@ def unit_presence(
     cells: Grouping,
     cell_list: DataFrame,
     units: DataFrame,
+    units_since: Column,
     settings: Settings,
 ) -> DataFrame:
     """One row per custody state and unit it was spent in.
@@ -127,7 +133,7 @@ def unit_presence(
     for semi-liberty. ``rang_sas`` and ``rang_sas_inv`` rank the file's states in that unit from
     either end; ``min_dt`` and ``max_dt`` span all its states in any unit.
     """
-    found = _states_in_units(custody_history, cells, cell_list, units, settings)
+    found = _states_in_units(custody_history, cells, cell_list, units, units_since, settings)
     states = files.distinct(found, [UNIT, *CUSTODY_ORDER])
     spanned = files.scan(
         states,

@@ -89,12 +89,12 @@ class Run:
         """The grouping of custody states by the cell that they name."""
         return self._grouping("custody_history", "id_ugc_ref")
 
-    def lookup(self, rows: DataFrame, *derived_from: str) -> DataFrame:
-        """Mark a table for broadcast if the code lists that it derives from are small on disk.
+    def lookup(self, rows: DataFrame, derived_from: str) -> DataFrame:
+        """Mark a table for broadcast if the code list that bounds its size is small on disk.
 
         Otherwise the join is left to Spark, which shuffles and splits skewed partitions.
         """
-        return F.broadcast(rows) if self._fit_in(derived_from, MAX_BROADCAST_BYTES) else rows
+        return F.broadcast(rows) if self._fits_in(derived_from, MAX_BROADCAST_BYTES) else rows
 
     def _obtain(self, table: Table, build: Callable[[], DataFrame], *, shared: bool) -> DataFrame:
         if self.settings.tables_from:
@@ -105,9 +105,9 @@ class Run:
             logger.warning("%s is missing or outdated and is worked out again", path)
         return checkpoint(build()) if shared else build()
 
-    def _fit_in(self, extracts: Collection[str], n_bytes: int) -> bool:
-        signatures = [self.extracts.signature(name) for name in extracts]
-        return all(signatures) and sum(signature.n_bytes for signature in signatures) <= n_bytes
+    def _fits_in(self, extract: str, n_bytes: int) -> bool:
+        signature = self.extracts.signature(extract)
+        return signature is not None and signature.n_bytes <= n_bytes
 
     def _grouping(self, extract: str, key: str) -> Grouping:
         if (extract, key) not in self._groupings:
@@ -115,7 +115,7 @@ class Run:
         return self._groupings[extract, key]
 
     def _measure(self, extract: str, key: str) -> Grouping:
-        if self._fit_in([extract], min_hot_rows(self.extracts.spark) * _BYTES_PER_ROW):
+        if self._fits_in(extract, min_hot_rows(self.extracts.spark) * _BYTES_PER_ROW):
             return Grouping.bounded(key)
         rows = self.extracts[extract]
         # Rows without a file never reach a per-file step, but rows without a cell are joined.

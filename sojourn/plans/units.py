@@ -22,14 +22,18 @@ class UnitPlan:
 
     @cached_property
     def registered(self) -> DataFrame:
-        """The registered units, ready to be joined."""
-        units = facilities.registered_units(self._run.extracts["structures"])
-        return self._run.lookup(units, "structures")
+        """The registered units."""
+        return facilities.registered_units(self._run.extracts["structures"])
+
+    @cached_property
+    def _unit_lookup(self) -> DataFrame:
+        return self._run.lookup(self.registered, "structures")
 
     @cached_property
     def cells(self) -> DataFrame:
         """The cells that now belong to a unit."""
-        return presence.unit_cells(self._run.extracts["cells"], self.registered, self._run.settings)
+        versions = self._run.extracts["cells"]
+        return presence.unit_cells(versions, self._unit_lookup, self._run.settings)
 
     @cached_property
     def presence(self) -> DataFrame:
@@ -39,7 +43,8 @@ class UnitPlan:
             self._run.files_of("custody_history"),
             self._run.assigned_cells(),
             self.cells,
-            self.registered,
+            self._unit_lookup,
+            presence.first_unit_start(self.registered),
             self._run.settings,
         )
 

@@ -21,6 +21,34 @@ from sojourn.sources.literal import literal_table
 from sojourn.sources.output import read_receipt, read_table, write_table
 
 
+def _folder(path: str, version: int) -> str:
+    return f"{path}/{version:010d}"
+
+
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    return [int(name) for name in files.list_names(spark, path) if name.isdigit()]
+
+
+def _layers(spark: SparkSession, path: str, before: int | None = None) -> list[int]:
+    """The versions that make up the last finished one, oldest first."""
+    for version in reversed(_versions(spark, path)):
+        in_time = before is None or version < before
+        if in_time and (receipt := read_receipt(spark, _folder(path, version))):
+            return receipt["layers"]
+    return []
+
+
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """A stored table's folders that neither of its last two versions needs any more.
+
+    Nothing is ever deleted here: how long to keep old versions is for the table's owner to say.
+    """
+    latest = _layers(spark, path)
+    earlier = _layers(spark, path, before=latest[-1]) if latest else []
+    oldest_needed = min(earlier, default=0)
+    return [_folder(path, version) for version in _versions(spark, path) if version < oldest_needed]
+
+
 class KeyedTable:
     """A table with one row per key, empty at first; null is a key value like any other.
 
@@ -81,28 +109,11 @@ class KeyedTable:
         whole = rows.select(*self._schema.names, F.lit(False).alias("_deleted"))
         self._write(whole, version, on_top_of=[])
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that neither of the last two versions needs, for the operator to archive."""
-        layers = self._layers()
-        earlier = self._layers(before=layers[-1]) if layers else []
-        return [self._folder(v) for v in self._versions() if earlier and v < earlier[0]]
-
-    def _folder(self, version: int) -> str:
-        return f"{self._path}/{version:010d}"
-
-    def _versions(self) -> list[int]:
-        return [int(name) for name in files.list_names(self._spark, self._path) if name.isdigit()]
-
     def _layers(self, before: int | None = None) -> list[int]:
-        """The versions that make up the last finished one, oldest first."""
-        for version in reversed(self._versions()):
-            if before is None or version < before:
-                if receipt := read_receipt(self._spark, self._folder(version)):
-                    return receipt["layers"]
-        return []
+        return _layers(self._spark, self._path, before)
 
     def _layer(self, version: int) -> DataFrame:
-        return read_table(self._spark, self._folder(version))
+        return read_table(self._spark, _folder(self._path, version))
 
     def _write(self, changes: DataFrame, version: int | None, on_top_of: list[int]) -> None:
         latest = max(self._layers(), default=-1)
@@ -110,7 +121,7 @@ class KeyedTable:
         if version < latest:
             raise ValueError(f"{self._path} is at version {latest}, beyond version {version}")
         if version > latest:
-            write_table(changes, self._folder(version), layers=[*on_top_of, version])
+            write_table(changes, _folder(self._path, version), layers=[*on_top_of, version])
 
     def _match(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         wanted = keys.select(*self._key).toDF(*(f"_wanted_{name}" for name in self._key))

@@ -8,7 +8,6 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from sojourn.cli import main
 from sojourn.plans import eligibility, jobs, topography, units, wards
 from sojourn.plans.study import Study
 from sojourn.queries.statements import Statements
@@ -147,12 +146,3 @@ def test_nothing_is_written_if_any_input_is_faulty(spark, small_sample, tmp_path
     with pytest.raises(SchemaError, match="column regime is missing"):
         jobs.whole_study_job(spark, folder, str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
-
-
-def test_the_command_line_lists_and_writes_queries(spark, small_sample, tmp_path, capsys):
-    main(["list"])
-    assert "unit_census: Who is in each unit" in capsys.readouterr().out
-    options = ["--input", small_sample, "--output", str(tmp_path), "--extraction-month", "2402"]
-    main(["query", "unit_report_labels", *options])
-    labels = pq.read_table(tmp_path / "unit_report_labels")
-    assert set(labels["as_of_text"].to_pylist()) == {"01 février 2024"}

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from sojourn.settings import Settings, parse_extraction_month
 from sojourn.sources.delimited import read_delimited, write_delimited
 from sojourn.sources.extracts import Extracts
-from sojourn.sources.keyed_table import KeyedTable
+from sojourn.sources.keyed_table import KeyedTable, superseded_folders
 from sojourn.sources.output import RECEIPT, OutputFolder, read_table, write_table
 from sojourn.sources.schemas import SCHEMAS, SchemaError
 from sojourn.sources.scratch import scratch_folder
@@ -125,7 +125,7 @@ def test_a_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path)
         assert_rows(stored.read(before=step), expected.items())
         expected.pop(gone, None)
         expected |= dict.fromkeys(changed, step)
-    assert len(stored.superseded_folders()) == 6
+    assert len(superseded_folders(spark, str(tmp_path))) == 6
 
 
 def test_a_failed_or_replayed_merge_leaves_the_keyed_table_as_it_was(spark, tmp_path):
