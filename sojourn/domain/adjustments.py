@@ -71,7 +71,8 @@ def with_adjustment_in_force(states: DataFrame, on: date) -> DataFrame:
     a suspension in 1990 stands for none), ``top_detention``, ``amenagement``, and ``lsc``, which
     tells whether that adjustment is a supervised early release.
     """
-    not_suspended = (F.col("dt_suspsl") > on) | F.expr("nvl(year(dt_suspsl), 1990) = 1990")
+    never_suspended = F.expr("dt_suspsl IS NULL OR year(dt_suspsl) = 1990")
+    not_suspended = never_suspended | (F.col("dt_suspsl") > on)
     granted = F.col("cd_amenagement_peine")
     running = granted.isin(*GRANTED_MEASURES) & (F.col("dt_debut_exec") <= on) & not_suspended
     adjustment = first_match(
@@ -92,14 +93,22 @@ def with_adjustment_in_force(states: DataFrame, on: date) -> DataFrame:
 def dated_states(
     custody_history: DataFrame,
     files: Grouping,
+    followed: DataFrame,
     *details: ColumnOrName,
     rule: DatingRule = "previous_end",
 ) -> DataFrame:
-    """Each state in custody once, with these details and the day ``recorded`` for its onset."""
+    """Each state in custody once, with these details and the day ``recorded`` for its onset.
+
+    Only the files in ``followed`` are kept, which has one row for each and lends its columns.
+    """
     start, row_id = CUSTODY_ORDER
     interval = (start, "dt_fin_situ_penit", row_id)
     states = in_custody(custody_history).select(FILE, *interval, *details)
-    return with_state_dates(files.distinct(states, CUSTODY_ORDER), files, *interval, recorded=rule)
+    if files.hot:
+        # Slicing is costly, so a hot file that is not followed is better left out at once.
+        states = files.attach(states, followed, "left_semi")
+    dated = with_state_dates(files.distinct(states, CUSTODY_ORDER), files, *interval, recorded=rule)
+    return files.attach(dated, followed)
 
 
 def _distinct_dated_states(
@@ -108,9 +117,9 @@ def _distinct_dated_states(
     """The eligible files' dated states; those alike on one day count once."""
     details = ["top_lsc", "dt_debut_exec", "dt_suspsl", "id_ugc_ref"]
     adjustment = adjustment_by_codes().alias("amenagement")
-    dated = dated_states(custody_history, files, adjustment, *details)
-    followed = files.attach(dated, eligible.select(FILE, "dt_leveecr"))
-    alike = followed.groupBy(FILE, "recorded", "amenagement", *details, "dt_leveecr")
+    releases = eligible.select(FILE, "dt_leveecr")
+    dated = dated_states(custody_history, files, releases, adjustment, *details)
+    alike = dated.groupBy(FILE, "recorded", "amenagement", *details, "dt_leveecr")
     return alike.agg(F.min("id_situ_penit").alias("id_situ_penit"))
 
 

@@ -46,9 +46,9 @@ def cell_assignments(
     """
     facility = without_placeholder(FACILITY).alias(FACILITY)
     rule = "next_end_or_own_start" if legacy_dates else "previous_end"
-    dated = dated_states(custody_history, files, facility, "id_ugc_ref", rule=rule)
     waiting = waiting_files(followup).select(FILE).distinct()
-    return files.attach(dated.where(is_known_cell("id_ugc_ref")), waiting).selectExpr(
+    dated = dated_states(custody_history, files, waiting, facility, "id_ugc_ref", rule=rule)
+    return dated.where(is_known_cell("id_ugc_ref")).selectExpr(
         "id_situ_penit", FILE, FACILITY, "id_ugc_ref", "recorded AS date_situ_ugc"
     )
 

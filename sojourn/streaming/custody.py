@@ -15,7 +15,8 @@ from sojourn.operators.picking import last_per_key
 from sojourn.sources.keyed_table import KeyedTable
 from sojourn.sources.output import write_table
 from sojourn.sources.scratch import checkpoint
-from sojourn.streaming.runner import catch_up, keep_counts_current
+from sojourn.streaming.counts import count_current_rows
+from sojourn.streaming.runner import catch_up
 
 _RUN_KEY = [FILE, "run_no"]
 _RUN_COLUMNS = """nm_ecrou_init STRING, run_no INT, amenagement STRING,
@@ -33,7 +34,7 @@ def track_headcount(states: DataFrame, folder: str) -> DataFrame:
         (held & F.expr("top_heberge = 1")).alias("housed"),
         (held & serves_outside()).alias("outside"),
     )
-    return keep_counts_current(
+    return count_current_rows(
         last_per_key(seen, [FILE], CUSTODY_ORDER),
         folder,
         [FILE],
@@ -56,7 +57,7 @@ def track_unit_entries(states: DataFrame, folder: str, unit_cells: DataFrame) ->
         .groupBy(FILE, UNIT)
         .agg(F.min(F.trunc("dt_debut_situ_penit", "month")).alias("month_start"))
     )
-    return keep_counts_current(
+    return count_current_rows(
         entries, folder, [FILE, UNIT], [UNIT, "month_start"], n_files=F.lit(True)
     )
 

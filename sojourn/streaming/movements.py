@@ -7,6 +7,7 @@ from sojourn.domain.movements import on_parole, releases
 from sojourn.domain.terms import FILE, from_live_source
 from sojourn.functions.logic import present
 from sojourn.operators.picking import last_per_key
+from sojourn.streaming.counts import count_distinct_rows
 from sojourn.streaming.runner import keep_current
 
 # A movement that is loaded more than this many days after it happened came late.
@@ -29,23 +30,18 @@ def track_last_release(movements: DataFrame, folder: str) -> DataFrame:
 def track_monthly_movements(movements: DataFrame, folder: str) -> DataFrame:
     """Catch up on the stream and return movements per month and type, each counted once."""
     delay = F.datediff("dt_modification", "dt_mouvement_reel")
-    key = ["month_start", "cd_type_mouvement"]
-    counts = (
-        movements.where(from_live_source())
-        .where(present("dt_mouvement_reel"))
-        .select(
-            "id_mouvement",
-            F.trunc("dt_mouvement_reel", "month").alias("month_start"),
-            "cd_type_mouvement",
-            F.expr("top_lsc = '1' AS lsc"),
-            (delay > LATE_AFTER_DAYS).alias("late"),
-        )
-        .dropDuplicates(["id_mouvement"])
-        .groupBy(*key)
-        .agg(
-            F.count("*").alias("n_movements"),
-            F.count_if("lsc").alias("n_lsc"),
-            F.count_if("late").alias("n_late"),
-        )
+    counted = movements.where(from_live_source() & present("dt_mouvement_reel")).select(
+        "id_mouvement",
+        F.trunc("dt_mouvement_reel", "month").alias("month_start"),
+        "cd_type_mouvement",
+        F.expr("top_lsc = '1' AS lsc"),
+        (delay > LATE_AFTER_DAYS).alias("late"),
+    )
+    return count_distinct_rows(
+        counted,
+        folder,
+        ["month_start", "cd_type_mouvement"],
+        n_movements=F.lit(True),
+        n_lsc=F.col("lsc"),
+        n_late=F.col("late"),
     )
-    return keep_current(counts, folder, key)

@@ -1,10 +1,12 @@
 """The main tables on corrupted, heavily skewed extracts, and on empty ones."""
 
 from operator import attrgetter
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from sojourn.domain.terms import CELL, FILE
 from sojourn.operators.grouping import MIN_HOT_ROWS_CONF
 from sojourn.plans.study import Study
 from sojourn.queries.catalogue import QUERIES
@@ -38,26 +40,36 @@ def folder(request, spark, sample, tmp_path_factory):
             schema = pq.read_schema(f"{sample}/{name}.parquet")
             pq.write_table(schema.empty_table(), target / f"{name}.parquet")
     else:
-        write_mangled(sample, target, hot_keys(sample), seed=0)
+        write_skewed(sample, target)
     with session_conf(spark, {MIN_HOT_ROWS_CONF: "100"}):
         yield str(target)
 
 
-def hot_keys(sample: str) -> dict:
-    """Keys that the study follows to the end, so that every step has to split them."""
+def values(folder, statement: str, column: str, condition: str = "true") -> list:
+    rows = open_extracts(folder).sql(STATEMENTS.standalone(statement)).filter(condition)
+    return sorted({value for (value,) in rows.select(column).fetchall()})
 
-    def values(statement: str, column: str) -> list:
-        sql = f"SELECT DISTINCT {column} FROM ({STATEMENTS.standalone(statement)}) ORDER BY 1"
-        return [value for (value,) in open_extracts(sample).sql(sql).fetchall()]
 
-    files, cell = values("study_cohort", "nm_ecrou_init"), values("unit_cells", "id_ugc")[0]
-    return {
-        ("custody_history", "nm_ecrou_init"): files[0],
+def write_skewed(sample: str, target: Path) -> None:
+    """Mangle the sample, with hot keys chosen so that every step has rows of theirs to split."""
+    files, cell = values(sample, "study_cohort", FILE), values(sample, "unit_cells", CELL)[0]
+    hot = {
+        ("custody_history", FILE): files[0],
         ("custody_history", "id_ugc_ref"): cell,
-        ("sentence_history", "nm_ecrou_init"): files[1],
-        ("movements", "nm_ecrou_init"): files[2],
-        ("cells", "id_ugc"): cell,
+        ("sentence_history", FILE): files[1],
+        ("movements", FILE): files[2],
+        ("cells", CELL): cell,
     }
+    # Which files are still eligible after mangling only shows in a first attempt.
+    write_mangled(sample, target, hot, seed=0)
+    had_to_wait = "dt_dbt_elig > dt_ecrou_initial + 7 AND year(dt_fin_elig) = 2022"
+    eligible = values(target, "eligible_files", FILE, had_to_wait)
+    hot["custody_history", FILE], hot["sentence_history", FILE] = eligible[:2]
+    write_mangled(sample, target, hot, seed=0)
+
+    assert hot["custody_history", FILE] in values(target, "study_cohort", FILE)
+    assert hot["sentence_history", FILE] in values(target, "eligibility_spells", FILE)
+    assert cell in values(target, "ward_at_date", "id_ugc_ref")
 
 
 @pytest.fixture(scope="module")

@@ -15,7 +15,7 @@ from sojourn.sources.output import RECEIPT, OutputFolder, read_table, write_tabl
 from sojourn.sources.schemas import SCHEMAS, SchemaError
 from sojourn.sources.scratch import scratch_folder
 from tests.build import day, session_conf, table
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 
 
 def test_text_survives_the_round_trip_through_delimited_files(spark, tmp_path):
@@ -54,6 +54,15 @@ def test_extracts_are_read_as_declared(spark, tmp_path, case_sensitive, delivere
         assert_rows(starts, [("0042", day("2020-03-01"))])
 
 
+@pytest.mark.parametrize("name", ["unit_followup", "lscpd_register", "movements"])
+def test_an_extract_reads_the_same_from_delimited_text(spark, small_sample, tmp_path, name):
+    original = Extracts(spark, small_sample)[name]
+    write_delimited(original, str(tmp_path / f"{name}.csv"))
+    as_text = Extracts(spark, str(tmp_path))
+    as_text.check([name])
+    assert_rows(as_text[name], rows_of(original.replace("", None)))
+
+
 def test_one_message_lists_every_fault_of_a_delivery(spark, tmp_path):
     numbers = table(spark, "nm_ecrou_init BIGINT", [(42,)])
     numbers.write.parquet(str(tmp_path / "custody_start.parquet"))

@@ -47,6 +47,20 @@ def test_a_movement_delivered_twice_counts_once(feed):
     assert_rows(counts, [(day("2021-05-01"), "LIB", 2, 1, 1), (day("2021-05-01"), None, 1, 0, 0)])
 
 
+def test_copies_count_once_across_the_batches_of_a_run_and_a_replay(feed, monkeypatch):
+    def stop(*args, **kwargs):
+        raise OSError("stopped")
+
+    deliver = partial(feed, "movements", track_monthly_movements)
+    first, second = release(1, "A", "2021-05-01"), release(2, "B", "2021-05-02")
+    with monkeypatch.context() as patch:
+        patch.setattr(keyed_table, "write_table", stop)
+        for waiting in ([first], [first, second]):
+            with pytest.raises(StreamingQueryException):
+                deliver(*waiting)
+    assert_rows(deliver(second), [(day("2021-05-01"), "LIB", 2, 0, 0)])
+
+
 ARRIVALS = [
     custody_state(1, "A", "2021-01-01", cd_etablissement="north"),
     custody_state(2, "B", "2021-01-01", cd_etablissement="south"),
