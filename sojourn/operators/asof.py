@@ -14,6 +14,7 @@ from sojourn.functions.logic import present
 from sojourn.operators.grouping import Grouping, key_by_key
 from sojourn.operators.picking import last_per_key
 from sojourn.operators.scans import last_known, next_known
+from sojourn.sources.scratch import checkpoint
 
 
 @key_by_key
@@ -69,6 +70,16 @@ def bracket(
     )
 
 
+def _join_tied_states(
+    matched: DataFrame, states: DataFrame, groups: Grouping, moment: Sequence[str]
+) -> DataFrame:
+    if not groups.hot:
+        return matched.join(states, list(moment), "left")
+    # Only a moment that many events were matched with needs salt, not all of a hot key's.
+    matched = checkpoint(matched)
+    return Grouping.measure(matched, *moment).attach(matched, states, "left")
+
+
 def asof_join(
     events: DataFrame,
     states: DataFrame,
@@ -116,5 +127,5 @@ def asof_join(
     matched = bracketed.withColumn("_match", match).select(*events.columns, "_match.*")
     if tie_break:
         return matched
-    with_ties = groups.and_by(state_time).attach(matched, states, "left")
+    with_ties = _join_tied_states(matched, states, groups, moment)
     return with_ties.select(*dict.fromkeys([*events.columns, *states.columns]))

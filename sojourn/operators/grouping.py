@@ -61,6 +61,7 @@ class Grouping:
     n_slices: int = 0
     finer: tuple[str, ...] = ()
     only_hot: bool = False
+    # For each result of ``apart``, its ordinary and its hot half.
     _halves: WeakKeyDictionary = field(default_factory=WeakKeyDictionary, compare=False, repr=False)
 
     @classmethod
@@ -142,9 +143,11 @@ class Grouping:
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"facts cannot be attached with a {how} join")
+        if self.finer:
+            raise ValueError("a hot key may have any number of subgroups; measure them instead")
         if not self.hot:
             return rows.join(facts, self.keys, how)
-        if self.only_hot and not self.finer:
+        if self.only_hot:
             # A few facts for each hot key, of which there is at most one per shuffle partition.
             return rows.join(F.broadcast(facts.where(self._is_hot())), self.keys, how)
         salts = F.when(self._is_hot(), self.n_slices).otherwise(1)

@@ -3,13 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sojourn.operators.grouping import Grouping
+
 # Up to this many rows of a few codes each take some tens of megabytes on an executor.
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def _is_small(rows: DataFrame) -> bool:
+    return rows.count() <= MAX_BROADCAST_ROWS
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Count a narrow, already computed table and mark it for broadcast if it is small enough.
 
     A larger one is returned as it is, to be joined through a shuffle.
     """
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+    return F.broadcast(rows) if _is_small(rows) else rows
+
+
+def look_up(rows: DataFrame, facts: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner-join narrow, already computed ``facts``: by broadcast if few, else salting hot keys."""
+    if _is_small(facts):
+        return rows.join(F.broadcast(facts), keys)
+    return Grouping.measure(rows, *keys).attach(rows, facts)

@@ -1,32 +1,40 @@
 """Stored counts that each batch of a stream adjusts, instead of redoing them from all rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.functions.logic import row_sum
 from sojourn.sources.keyed_table import KeyedTable
+from sojourn.sources.scratch import checkpoint
 from sojourn.streaming.runner import catch_up
 
 
-class _StoredCounts:
-    """Per group, the number of rows that meet each condition; a group of zeros has no row."""
+class StoredCounts:
+    """Per group, the number of rows that meet each condition; a group of zeros has no row.
 
-    def __init__(
-        self, like: DataFrame, path: str, by: Sequence[str], conditions: Mapping[str, Column]
-    ):
+    Args:
+        like: A table with the columns of the rows to count; it is not read.
+        path: Where the counts are kept.
+        by: The columns that place a row in a group.
+        conditions: Each count by name, with the condition under which a row adds to it.
+    """
+
+    def __init__(self, like: DataFrame, path: str, by: Sequence[str], **conditions: Column):
         self._by = by
         self._conditions = conditions
         self._table = KeyedTable(like.sparkSession, path, by, self._sum(self._mark(like, 1)).schema)
 
     def adjust(self, version: int, added: DataFrame, removed: DataFrame | None = None) -> None:
+        """Count some rows in and others out, unless this version has already been stored."""
         marks = self._mark(added, 1).unionByName(self._table.read(before=version))
         if removed is not None:
             marks = marks.unionByName(self._mark(removed, -1))
         self._table.replace(self._sum(marks).where(row_sum(self._conditions) > 0), version)
 
     def read(self) -> DataFrame:
+        """The current counts."""
         return self._table.read()
 
     def _mark(self, rows: DataFrame, sign: int) -> DataFrame:
@@ -37,29 +45,30 @@ class _StoredCounts:
         return marks.groupBy(*self._by).agg(*(F.sum(name).alias(name) for name in self._conditions))
 
 
-def count_current_rows(
-    updates: DataFrame, folder: str, key: Sequence[str], by: Sequence[str], **conditions: Column
-) -> DataFrame:
-    """Catch up on rows that may move from one group to another, and return their counts.
+def upsert_and_recount(
+    batch: DataFrame,
+    version: int,
+    winners: Callable[[DataFrame], DataFrame],
+    rows: KeyedTable,
+    counts: StoredCounts,
+) -> None:
+    """Let a batch compete with the stored row of each of its keys, and move the counts to match.
 
-    Each batch takes its keys' former rows out of their groups and puts the new rows in.
+    Both tables are worked out from the versions before this one, so a batch that stopped between
+    the two writes can be replayed.
 
     Args:
-        updates: A streaming aggregation with one row per ``key``.
-        folder: Where the rows, the counts and the stream's progress are kept.
-        key: What a row describes.
-        by: The columns that place a row in a group.
-        conditions: Each count by name, with the condition under which a row adds to it.
+        batch: Any number of rows per key.
+        version: The batch's number.
+        winners: Reduces rows to the one that stands for each key.
+        rows: The standing row of each key.
+        counts: The counts over those rows.
     """
-    rows = KeyedTable(updates.sparkSession, f"{folder}/rows", key, updates.schema)
-    counts = _StoredCounts(updates, f"{folder}/table", by, conditions)
-
-    def store(batch: DataFrame, number: int) -> None:
-        counts.adjust(number, added=batch, removed=rows.rows_for(batch, before=number))
-        rows.merge(batch, version=number)
-
-    catch_up(updates, folder, store)
-    return counts.read()
+    arrived = checkpoint(winners(batch))
+    former = checkpoint(rows.rows_for(arrived, before=version))
+    current = winners(arrived.unionByName(former))
+    counts.adjust(version, added=current, removed=former)
+    rows.merge(current, version=version)
 
 
 def count_distinct_rows(
@@ -76,6 +85,10 @@ def count_distinct_rows(
         .groupBy(*stream.columns)
         .agg(F.expr("min(_batch_time) = max(_batch_time) AS _new"))
     )
-    counts = _StoredCounts(stream, f"{folder}/table", by, conditions)
-    catch_up(seen, folder, lambda batch, number: counts.adjust(number, batch.where("_new")))
+    counts = StoredCounts(stream, f"{folder}/table", by, **conditions)
+
+    def store(batch: DataFrame, number: int) -> None:
+        counts.adjust(number, added=checkpoint(batch.where("_new")))
+
+    catch_up(seen, folder, store)
     return counts.read()

@@ -10,12 +10,12 @@ from sojourn.functions.dates import closed_end
 from sojourn.functions.logic import present
 from sojourn.operators.grouping import Grouping, key_by_key
 from sojourn.operators.history import spells
-from sojourn.operators.joins import broadcast_if_small
+from sojourn.operators.joins import broadcast_if_small, look_up
 from sojourn.operators.picking import last_per_key
 from sojourn.sources.keyed_table import KeyedTable
 from sojourn.sources.output import write_table
 from sojourn.sources.scratch import checkpoint
-from sojourn.streaming.counts import count_current_rows
+from sojourn.streaming.counts import StoredCounts, upsert_and_recount
 from sojourn.streaming.runner import catch_up
 
 _RUN_KEY = [FILE, "run_no"]
@@ -23,6 +23,10 @@ _RUN_COLUMNS = """nm_ecrou_init STRING, run_no INT, amenagement STRING,
     start_date DATE, end_date DATE, n_states BIGINT"""
 
 
+def _latest_states(states: DataFrame) -> DataFrame:
+    return last_per_key(states, [FILE], CUSTODY_ORDER)
+
+
 def track_headcount(states: DataFrame, folder: str) -> DataFrame:
     """Catch up on the stream and return the people now in custody per facility."""
     held = F.expr("top_ecroue = 1")
@@ -34,33 +38,49 @@ def track_headcount(states: DataFrame, folder: str) -> DataFrame:
         (held & F.expr("top_heberge = 1")).alias("housed"),
         (held & serves_outside()).alias("outside"),
     )
-    return count_current_rows(
-        last_per_key(seen, [FILE], CUSTODY_ORDER),
-        folder,
-        [FILE],
+    current = KeyedTable(states.sparkSession, f"{folder}/rows", [FILE], seen.schema)
+    counts = StoredCounts(
+        seen,
+        f"{folder}/table",
         [FACILITY],
         n_files=F.col("held"),
         n_housed=F.col("housed"),
         n_outside=F.col("outside"),
     )
 
+    def store(batch: DataFrame, number: int) -> None:
+        upsert_and_recount(batch, number, _latest_states, current, counts)
+
+    catch_up(seen, folder, store)
+    return counts.read()
+
+
+def _first_entries(stays: DataFrame) -> DataFrame:
+    return stays.groupBy(FILE, UNIT).agg(F.min("month_start").alias("month_start"))
+
 
 def track_unit_entries(states: DataFrame, folder: str, unit_cells: DataFrame) -> DataFrame:
     """Catch up on the stream and return first entries per unit and month.
 
     ``unit_cells`` must stay the same for as long as the folder is in use.
     """
-    cells = unit_cells.select(F.col(CELL).alias("id_ugc_ref"), FACILITY, UNIT).dropna().distinct()
-    entries = (
-        states.where(present(FILE))
-        .join(broadcast_if_small(checkpoint(cells)), ["id_ugc_ref", FACILITY])
-        .groupBy(FILE, UNIT)
-        .agg(F.min(F.trunc("dt_debut_situ_penit", "month")).alias("month_start"))
-    )
-    return count_current_rows(
-        entries, folder, [FILE, UNIT], [UNIT, "month_start"], n_files=F.lit(True)
+    place = ["id_ugc_ref", FACILITY]
+    listed = unit_cells.select(CELL, FACILITY, UNIT).toDF(*place, UNIT)
+    cells = checkpoint(listed.dropna().distinct())
+    month = F.trunc("dt_debut_situ_penit", "month").alias("month_start")
+    seen = states.where(present(FILE)).select(FILE, *place, month)
+    like_entries = _first_entries(seen.join(cells, place))
+    entries = KeyedTable(states.sparkSession, f"{folder}/rows", [FILE, UNIT], like_entries.schema)
+    counts = StoredCounts(
+        like_entries, f"{folder}/table", [UNIT, "month_start"], n_files=F.lit(True)
     )
 
+    def store(batch: DataFrame, number: int) -> None:
+        upsert_and_recount(look_up(batch, cells, place), number, _first_entries, entries, counts)
+
+    catch_up(seen, folder, store)
+    return counts.read()
+
 
 @key_by_key
 def _adjusted_runs(states: DataFrame, files: Grouping, wanted: DataFrame) -> DataFrame:

@@ -20,16 +20,14 @@ def read_stream(
 
 
 def catch_up(updates: DataFrame, folder: str, store: Callable[[DataFrame, int], None]) -> None:
-    """Pass each batch of changed rows to ``store`` with its number, until none is waiting."""
-
-    def on_batch(batch: DataFrame, number: int) -> None:
-        # Spark saves a batch's state only when all of it is computed, even if it is a replay that
-        # ``store`` has no use for. The checkpoint also lets ``store`` read it more than once.
-        store(checkpoint(batch), number)
+    """Pass each batch of new or changed rows to ``store`` with its number, until none is waiting.
 
+    If ``updates`` is an aggregation, ``store`` must compute all of every batch, even a replay that
+    it has no use for: only then does Spark save the batch's state.
+    """
     query = (
         updates.writeStream.outputMode("update")
-        .foreachBatch(on_batch)
+        .foreachBatch(store)
         .option("checkpointLocation", f"{folder}/progress")
         .trigger(availableNow=True)
         .start()
@@ -43,5 +41,5 @@ def catch_up(updates: DataFrame, folder: str, store: Callable[[DataFrame, int],
 def keep_current(updates: DataFrame, folder: str, key: Sequence[str]) -> DataFrame:
     """Upsert the changed rows of a streaming aggregation into a stored table, and read it."""
     table = KeyedTable(updates.sparkSession, f"{folder}/table", key, updates.schema)
-    catch_up(updates, folder, lambda batch, number: table.merge(batch, version=number))
+    catch_up(updates, folder, lambda batch, number: table.merge(checkpoint(batch), version=number))
     return table.read()

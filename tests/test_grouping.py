@@ -111,6 +111,8 @@ def test_joins_that_would_multiply_salted_facts_are_refused(spark):
     rows = table(spark, COLUMNS, [])
     with pytest.raises(ValueError, match="full"):
         Grouping.bounded("key").attach(rows, rows, "full")
+    with pytest.raises(ValueError, match="subgroups"):
+        Grouping.bounded("key").and_by("at").attach(rows, rows)
 
 
 def test_copies_count_once(spark, either_plan):

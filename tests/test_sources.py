@@ -32,7 +32,7 @@ def test_text_survives_the_round_trip_through_delimited_files(spark, tmp_path):
 
 def test_sheets_are_read_by_header_whatever_their_layout(spark, tmp_path):
     sheet = tmp_path / "sheet.csv"
-    sheet.write_bytes("﻿QSL;Note;Dt Ouverture\r\n10;x;2022-06-01\r\n;y;\r\n".encode())
+    sheet.write_bytes("\ufeffQSL;Note;Dt Ouverture\r\n10;x;2022-06-01\r\n;y;\r\n".encode())
     read = read_delimited(spark, str(sheet), StructType.fromDDL("dt_ouverture DATE, qsl INT"))
     assert_rows(read, [(day("2022-06-01"), 10), (None, None)])
     with pytest.raises(SchemaError, match="column operation is missing"):

@@ -5,6 +5,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from sojourn.operators import joins
 from sojourn.sources import keyed_table
 from sojourn.streaming.custody import track_adjustment_runs, track_headcount, track_unit_entries
 from sojourn.streaming.movements import track_last_release, track_monthly_movements
@@ -102,7 +103,9 @@ def test_a_batch_that_stops_between_its_writes_is_applied_once(
     assert_rows(deliver(*ARRIVALS), HEADCOUNT)
 
 
-def test_a_late_earlier_state_moves_the_entry_to_its_month(spark, feed):
+@pytest.mark.parametrize("broadcast_limit", [100, 0], ids=["few cells", "many cells"])
+def test_a_late_earlier_state_moves_the_entry(spark, feed, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_limit)
     cells = table(
         spark,
         "id_ugc BIGINT, cd_etablissement STRING, lc_sas STRING",
