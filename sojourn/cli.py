@@ -65,14 +65,15 @@ def _run(args: argparse.Namespace) -> None:
 
 
 def _query(args: argparse.Namespace) -> None:
-    query = QUERIES[args.name]
     offered = {"output": args.output, "settings": _settings(args)}
-    taken = offered.keys() & inspect.signature(query).parameters.keys()
-    result = query(build_session(), args.input, **{name: offered[name] for name in taken})
-    if args.output:
-        write_table(result, f"{args.output}/{args.name}")
-    else:
-        _show(result)
+    for name in args.names:
+        query = QUERIES[name]
+        taken = offered.keys() & inspect.signature(query).parameters.keys()
+        result = query(build_session(), args.input, **{option: offered[option] for option in taken})
+        if args.output:
+            write_table(result, f"{args.output}/{name}")
+        else:
+            _show(result)
 
 
 def _ingest(args: argparse.Namespace) -> None:
@@ -125,8 +126,8 @@ def _parser() -> argparse.ArgumentParser:
     )
     run.set_defaults(handler=_run)
 
-    query = commands.add_parser("query", help="show or write one result")
-    query.add_argument("name", choices=QUERIES, metavar="NAME")
+    query = commands.add_parser("query", help="show or write the results of queries")
+    query.add_argument("names", nargs="+", choices=QUERIES, metavar="NAME")
     query.add_argument("--output", help="folder to write the result into")
     query.set_defaults(handler=_query)
 

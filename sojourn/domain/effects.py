@@ -9,15 +9,13 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.domain.cohort import SENTENCE_BAND_LIMITS, last_episodes
-from sojourn.domain.terms import FACILITY, FILE, UNIT_WARD
+from sojourn.domain.cohort import SENTENCE_BAND_LIMITS
+from sojourn.domain.terms import FILE, UNIT_WARD
 from sojourn.domain.wards import WARD_TYPES
-from sojourn.functions.logic import ColumnOrName
 from sojourn.operators.nearest import nearest_neighbour
 from sojourn.stats.cox import CoxFit, fit_cox
 from sojourn.stats.logistic import fit_logistic
 from sojourn.stats.raking import Raking, rake
-from sojourn.stats.staggered import event_study
 from sojourn.stats.survival import uniform_noise
 
 # What a file must share with its comparison group.
@@ -25,9 +23,6 @@ PROFILE = ("quantum_band", "exit_year", "first_ward")
 
 HELD_OUT_SHARE = 0.2
 
-# A facility's rate before its unit is taken over a full year, which evens out the seasons.
-BASELINE_QUARTERS = 4
-
 
 def comparison_weights(cohort: DataFrame, sweeps: int) -> Raking:
     """Weights that give the files outside units the margins of the unit files."""
@@ -110,28 +105,3 @@ def propensity_trial(cohort: DataFrame, seed: int) -> dict[str, float | None]:
         F.var_pop(label).alias("baseline_error"),
     )
     return errors.first().asDict()
-
-
-def _quarter_number(day: ColumnOrName) -> Column:
-    return F.year(day) * 4 + F.quarter(day)
-
-
-def opening_effects(episodes: DataFrame, unit_list: DataFrame) -> DataFrame:
-    """The change in a facility's adjustment rate once it has a unit, overall and by quarter.
-
-    A file counts in its last known facility and in the quarter in which its eligibility ended.
-    A unit opened on the earlier of its recorded opening and its official start. Facilities
-    without a unit, or without one yet, show what would have happened otherwise.
-    """
-    openings = unit_list.groupBy(F.col("cd_etab_rat").alias("site")).agg(
-        _quarter_number(F.min(F.least("dt_ouverture", "d_app"))).alias("first_treated")
-    )
-    rates = (
-        last_episodes(episodes, FACILITY, "dt_fin_elig", "ap")
-        .groupBy(F.col(FACILITY).alias("site"), _quarter_number("dt_fin_elig").alias("period"))
-        .agg(F.expr("avg(int(ap)) AS outcome"))
-    )
-    effects = event_study(rates.join(openings, "site", "left"), BASELINE_QUARTERS)
-    return effects.withColumnsRenamed(
-        {"event_time": "quarters_since_opening", "n_treated": "n_facilities"}
-    )

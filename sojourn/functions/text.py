@@ -8,6 +8,9 @@ from sojourn.functions.logic import ColumnOrName, as_column, null_if_in
 # What the warehouse writes in place of a missing code.
 PLACEHOLDERS = ("NA", "(ND)", "(NF)", "(NR)")
 
+# Leaves ample room within the 255 bytes that file systems allow for a name.
+_MAX_FOLDER_NAME = 100
+
 
 def without_placeholder(code: ColumnOrName) -> Column:
     """The code, or null where it is exactly one of the warehouse's placeholders."""
@@ -52,5 +55,5 @@ def title_case(text: ColumnOrName) -> Column:
 
 def folder_name(text: ColumnOrName) -> Column:
     """A readable ASCII name that any file system accepts; a checksum keeps look-alikes apart."""
-    readable = F.regexp_replace(text, "[^A-Za-z0-9]+", "_")
+    readable = F.left(F.regexp_replace(text, "[^A-Za-z0-9]+", "_"), F.lit(_MAX_FOLDER_NAME))
     return F.concat(readable, F.lit("-"), F.lower(F.hex(F.crc32(F.encode(text, "UTF-8")))))

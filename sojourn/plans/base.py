@@ -4,6 +4,7 @@ import hashlib
 import logging
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, field, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -96,11 +97,15 @@ class Run:
         """
         return F.broadcast(rows) if self._fits_in(derived_from, MAX_BROADCAST_BYTES) else rows
 
+    @cached_property
+    def _stamp(self) -> str:
+        return stamp_of(self.extracts, self.settings)
+
     def _obtain(self, table: Table, build: Callable[[], DataFrame], *, shared: bool) -> DataFrame:
         if self.settings.tables_from:
             spark, path = self.extracts.spark, f"{self.settings.tables_from}/{table.name}"
             receipt = read_receipt(spark, path)
-            if receipt and receipt.get("stamp") == stamp_of(self.extracts, self.settings):
+            if receipt and receipt.get("stamp") == self._stamp:
                 return read_table(spark, path)
             logger.warning("%s is missing or outdated and is worked out again", path)
         return checkpoint(build()) if shared else build()

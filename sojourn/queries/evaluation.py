@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sojourn.concurrency import together
-from sojourn.domain import cohort, effects, followup, leave, unit_use
+from sojourn.domain import cohort, effects, followup, leave, openings, unit_use
 from sojourn.domain.terms import FILE
 from sojourn.plans.study import Study
 from sojourn.settings import DEFAULTS, Settings
@@ -85,7 +85,20 @@ def staggered_opening_effect(
 ) -> DataFrame:
     """The effect of opening a unit on a facility's adjustment rate, by quarters since opening."""
     study = Study.open(spark, folder, settings)
-    return effects.opening_effects(study.wards.episodes, study.topography.unit_list)
+    return openings.effect_on_adjustments(study.wards.episodes, study.topography.unit_list)
+
+
+def remand_relief(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The effect of opening a unit on the crowding of its facility's remand wards."""
+    study = Study.open(spark, folder, settings)
+    occupancy = openings.remand_occupancy(
+        study.extracts["custody_history"],
+        study.run.files_of("custody_history"),
+        study.topography.categorised_cells,
+        study.run.cells(),
+        settings.extraction_date,
+    )
+    return openings.effect_on_crowding(occupancy, study.topography.unit_list)
 
 
 def leave_rate_unit_vs_other(

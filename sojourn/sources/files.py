@@ -1,6 +1,7 @@
 """File operations through the session's Hadoop file systems, so any path Spark reads will do."""
 
 import json
+import re
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
@@ -10,8 +11,8 @@ from pyspark.sql import SparkSession
 # How a file system with checksums reports a file whose writer stopped midway.
 _TORN_FILE_ERRORS = ("ChecksumException", "EOFException")
 
-# A folder that Spark has written, or has begun to write, holds an entry named like this.
-_SPARK_OUTPUT_PREFIXES = ("part-", "_SUCCESS", "_temporary")
+# A folder that Spark has written, or has begun to write, holds a part, a marker or a partition.
+_SPARK_OUTPUT = re.compile(r"part-|_SUCCESS|_FINISHED|_temporary|\w+=")
 
 
 class Signature(NamedTuple):
@@ -48,16 +49,18 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
         return
     entries = system.listStatus(location)
     names = (entry.getPath().getName() for entry in entries)
-    if len(entries) and not any(name.startswith(_SPARK_OUTPUT_PREFIXES) for name in names):
+    if len(entries) and not any(map(_SPARK_OUTPUT.match, names)):
         raise FileExistsError(f"{path} is in the way and is not a table written by Spark")
 
 
 def signature(spark: SparkSession, path: str) -> Signature:
     """Size and modification time of a file or folder."""
     system, location = _resolve(spark, path)
-    content = system.getContentSummary(location)
-    modified = system.getFileStatus(location).getModificationTime()
-    return Signature(content.getLength(), content.getFileCount(), modified)
+    content, status = system.getContentSummary(location), system.getFileStatus(location)
+    if status.isDirectory() and content.getFileCount():
+        # Folders have no time of their own on an object store, so one of their files stands in.
+        status = system.listFiles(location, True).next()
+    return Signature(content.getLength(), content.getFileCount(), status.getModificationTime())
 
 
 def write_json(spark: SparkSession, path: str, value: object) -> None:

@@ -104,9 +104,9 @@ def test_text_functions(spark, function, cases):
 
 
 def test_folder_names_are_plain_and_keep_look_alikes_apart(spark):
-    names = table(spark, "c STRING", [("A/É",), ("A È",), ("",), ("..",)])
+    names = table(spark, "c STRING", zip(["A/É", "A È", "", "..", "A" * 300, "A" * 301]))
     folders = [name for (name,) in rows_of(names.select(text.folder_name("c")))]
-    assert len(set(folders)) == 4
+    assert len(set(folders)) == 6 and max(map(len, folders)) < 200
     assert all(name.isascii() and not set(name) & set("/. ") for name in folders)
 
 

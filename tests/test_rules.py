@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sojourn import Extracts, Settings, Study
-from sojourn.domain import adjustments, effects, leave
+from sojourn.domain import adjustments, effects, leave, openings
 from sojourn.domain.terms import FILE
 from sojourn.operators.grouping import Grouping
 from sojourn.sources.schemas import SCHEMAS
@@ -228,6 +228,41 @@ def test_leave_is_counted_where_the_person_was_housed_and_apart_from_escorts(spa
     )
 
 
+def test_a_move_into_a_new_unit_shows_as_relief_of_the_remand_ward(spark):
+    def arrival(row_id, file, start, facility, category):
+        place = {"cd_etablissement": facility, "cd_categ_admin": category}
+        return custody_state(row_id, file, start, OPEN, **place)
+
+    remand = {"cd_type_quartier": "MA/QMA", "capa_ope": 2}
+    study = study_of(
+        spark,
+        structures=UNIT["structures"],
+        cells=[
+            cell(1, 1, **remand),
+            cell(2, 2, **remand, cd_etablissement="control"),
+            cell(3, 3, "2022-01-01", cd_type_quartier="SAS", capa_ope=9),
+        ],
+        custody_history=[
+            arrival(1, "stays", "2014-01-01", SITE, "QMAH"),
+            arrival(2, "moves", "2014-01-01", SITE, "QMAH"),
+            arrival(3, "moves", "2022-01-01", SITE, "SASH"),
+            # One more person arrives everywhere, which is no effect of the unit.
+            arrival(4, "late", "2022-07-01", SITE, "QMAH"),
+            arrival(5, "late elsewhere", "2022-07-01", "control", "MAH"),
+        ],
+    )
+    occupancy = openings.remand_occupancy(
+        study.extracts["custody_history"],
+        Grouping.bounded(FILE),
+        study.topography.categorised_cells,
+        Grouping.bounded("id_ugc"),
+        day("2023-10-01"),
+    )
+    relief = openings.effect_on_crowding(occupancy, study.topography.unit_list)
+    summary = relief.where("estimate <> 'by_period'").select("estimate", "effect")
+    assert_rows(summary, [("overall", -0.5), ("placebo", 0.0)])
+
+
 def test_the_outcomes_of_unit_files_never_affect_a_propensity(spark):
     cohort = spark.range(300).selectExpr(
         f"string(id) AS {FILE}",

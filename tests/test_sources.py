@@ -21,6 +21,7 @@ from tests.compare import assert_rows, rows_of
 def test_text_survives_the_round_trip_through_delimited_files(spark, tmp_path):
     # Deliberately awkward text, made up for this test.
     pieces = ['"', ";", "\n", "\r", "\r\n", " ", "\t", "\\", "#", "é", "œ", "a", "NA", "'", ","]
+    pieces += ["\0", "\x85", "\u2028", "\ufeff", "\U0001f600", "e\u0301"]
     chance = random.Random(9)
     texts = ["".join(chance.choices(pieces, k=chance.randrange(4))) for _ in range(900)]
     rows = [*zip(texts[0::3], texts[1::3], texts[2::3], strict=True), (None, None, None)]
@@ -63,6 +64,16 @@ def test_an_extract_reads_the_same_from_delimited_text(spark, small_sample, tmp_
     assert_rows(as_text[name], rows_of(original.replace("", None)))
 
 
+def test_the_signature_of_a_folder_changes_only_with_a_new_delivery(spark, tmp_path):
+    def deliver_and_sign():
+        spark.range(1).coalesce(1).write.mode("overwrite").parquet(str(tmp_path / "cells.parquet"))
+        return Extracts(spark, str(tmp_path)).signature("cells")
+
+    first = deliver_and_sign()
+    assert Extracts(spark, str(tmp_path)).signature("cells") == first
+    assert deliver_and_sign() != first
+
+
 def test_one_message_lists_every_fault_of_a_delivery(spark, tmp_path):
     numbers = table(spark, "nm_ecrou_init BIGINT", [(42,)])
     numbers.write.parquet(str(tmp_path / "custody_start.parquet"))
