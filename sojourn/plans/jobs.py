@@ -160,7 +160,7 @@ def whole_study_job(
     start_from: Collection[str] = (),
     stop_after: str | None = None,
 ) -> DataFrame:
-    """Run the four jobs in order, going on from where an earlier run stopped.
+    """Run the four jobs in dependency order, going on from where an earlier run stopped.
 
     With ``stop_after``, the run ends once that table is written and makes no reports.
 

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from sojourn.concurrency import together
 from sojourn.sources import files
@@ -17,29 +17,17 @@ from sojourn.sources.schemas import SCHEMAS, SchemaError, check_schema
 REGISTER_EXPORT_PREFIX = "LSCPD_Détenus_"
 
 
-def check_parquet(spark: SparkSession, path: str, schema: StructType) -> None:
-    """Fail unless the Parquet data can be read as ``schema``.
+def read_delivery(spark: SparkSession, path: str, extract: str) -> DataFrame:
+    """Read Parquet data with an extract's declared schema, whatever the case of its column names.
 
-    Spark would fill a declared column that the files lack with nulls, without a word.
+    Raises:
+        SchemaError: If a column has another type or is missing, where Spark would give nulls.
     """
-    check_schema(path, schema, spark.read.parquet(path).schema)
-
-
-def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read Parquet data as ``schema``, whatever the case of its column names."""
-    if spark.conf.get("spark.sql.caseSensitive").lower() != "true":
-        return spark.read.schema(schema).parquet(path)
-    spelling = {name.lower(): name for name in spark.read.parquet(path).columns}
-    as_spelt = StructType()
-    for field in schema:
-        as_spelt.add(spelling.get(field.name, field.name), field.dataType)
-    return spark.read.schema(as_spelt).parquet(path).toDF(*schema.names)
-
-
-def read_delivery(spark: SparkSession, path: str, extract: str) -> DataFrame:
-    """Check and read Parquet data that should hold rows of the named extract."""
-    check_parquet(spark, path, SCHEMAS[extract])
-    return read_parquet(spark, path, SCHEMAS[extract])
+    declared, delivered = SCHEMAS[extract], spark.read.parquet(path).schema
+    check_schema(path, declared, delivered)
+    spelling = {name.lower(): name for name in delivered.names}
+    as_spelt = StructType([StructField(spelling[field.name], field.dataType) for field in declared])
+    return spark.read.schema(as_spelt).parquet(path).toDF(*declared.names)
 
 
 def read_newest_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +42,7 @@ def read_newest_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class Extracts:
-    """The extracts of one delivery, each read on demand with its declared schema.
+    """The extracts of one delivery, each checked and read on demand with its declared schema.
 
     An extract is ``NAME.parquet`` or ``NAME.csv`` in the folder, as a file or a folder of files.
     The register may also be a folder ``lscpd_register`` of monthly exports.
@@ -74,8 +62,6 @@ class Extracts:
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in self._given:
-            return self._given[name]
         if name not in self._opened:
             self._opened[name] = self._open(name)
         return self._opened[name]
@@ -96,26 +82,22 @@ class Extracts:
         paths = (f"{self._folder}/{name}{suffix}" for suffix in suffixes if self._folder)
         return next((path for path in paths if files.exists(self.spark, path)), None)
 
-    def _path(self, name: str) -> str:
+    def _open(self, name: str) -> DataFrame:
+        if name in self._given:
+            check_schema(name, SCHEMAS[name], self._given[name].schema)
+            return self._given[name]
         path = self._find(name)
         if path is None:
             raise SchemaError(f"{name}: no such extract in {self._folder or 'the given tables'}")
-        return path
-
-    def _open(self, name: str) -> DataFrame:
-        path = self._path(name)
         if path.endswith(".parquet"):
-            return read_parquet(self.spark, path, SCHEMAS[name])
+            return read_delivery(self.spark, path, name)
         if path.endswith(".csv"):
             return read_delimited(self.spark, path, SCHEMAS[name])
         return read_newest_export(self.spark, path)
 
     def _fault(self, name: str) -> str | None:
         try:
-            if name not in self._given and self._path(name).endswith(".parquet"):
-                check_parquet(self.spark, self._path(name), SCHEMAS[name])
-            else:
-                check_schema(name, SCHEMAS[name], self[name].schema)
+            self._opened[name] = self._open(name)
         except SchemaError as error:
             return str(error)
         return None

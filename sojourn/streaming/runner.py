@@ -12,7 +12,10 @@ from sojourn.sources.scratch import checkpoint
 def read_stream(
     spark: SparkSession, inbox: str, extract: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in ``inbox``, as a stream with the extract's schema."""
+    """The Parquet files that arrive in ``inbox``, as a stream with the extract's schema.
+
+    The files are not checked one by one: a column that a file lacks reads as null.
+    """
     reader = spark.readStream.schema(SCHEMAS[extract]).option("recursiveFileLookup", "true")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sojourn.queries.quality import custody_start_conflicts
 from sojourn.settings import Settings, parse_extraction_month
 from sojourn.sources.delimited import read_delimited, write_delimited
 from sojourn.sources.extracts import Extracts
@@ -82,6 +83,8 @@ def test_one_message_lists_every_fault_of_a_delivery(spark, tmp_path):
     assert "nm_ecrou_init is bigint, expected string" in str(failure.value)
     assert "dt_ecrou_initial is missing" in str(failure.value)
     assert "cells: no such extract" in str(failure.value)
+    with pytest.raises(SchemaError):
+        custody_start_conflicts(spark, str(tmp_path))
 
 
 def test_only_the_newest_export_of_a_register_folder_is_read(spark, tmp_path):
