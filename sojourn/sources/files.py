@@ -23,20 +23,21 @@ class Signature(NamedTuple):
     modified: int
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a path, and the path in its terms."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of a folder's entries in code point order; none if the folder does not exist."""
-    system, location = _resolve(spark, folder)
+    system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
@@ -44,7 +45,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def check_replaceable(spark: SparkSession, path: str) -> None:
     """Fail if writing a table at the path would destroy something other than an earlier table."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     if not system.exists(location):
         return
     entries = system.listStatus(location)
@@ -55,7 +56,7 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
 
 def signature(spark: SparkSession, path: str) -> Signature:
     """Size and modification time of a file or folder."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     content, status = system.getContentSummary(location), system.getFileStatus(location)
     if status.isDirectory() and content.getFileCount():
         # Folders have no time of their own on an object store, so one of their files stands in.
@@ -63,19 +64,24 @@ def signature(spark: SparkSession, path: str) -> Signature:
     return Signature(content.getLength(), content.getFileCount(), status.getModificationTime())
 
 
-def write_json(spark: SparkSession, path: str, value: object) -> None:
-    """Write a small JSON document."""
-    system, location = _resolve(spark, path)
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
+    system, location = resolve(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(json.dumps(value).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, value: object) -> None:
+    """Write a small JSON document."""
+    write_bytes(spark, path, json.dumps(value).encode())
+
+
 def read_json(spark: SparkSession, path: str) -> dict | None:
     """A small JSON document; None if it is absent or was not written to its end."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     if not system.exists(location):
         return None
     stream = system.open(location)

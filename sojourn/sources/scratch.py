@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sojourn.sources import files
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -21,6 +25,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new scratch folder, which is removed again at the end of the block."""
+    path = scratch_folder(spark, purpose)
+    try:
+        yield path
+    finally:
+        system, location = files.resolve(spark, path)
+        system.delete(location, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, for a result that several steps read."""
     _shared_folder(rows.sparkSession)
