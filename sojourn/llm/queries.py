@@ -9,7 +9,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sojourn.llm import bpe, decontamination, simhash, token_counts, token_files
+from sojourn.llm import (
+    bpe,
+    decontamination,
+    language,
+    neighbours,
+    pii,
+    repeats,
+    simhash,
+    token_counts,
+    token_files,
+    toxicity,
+)
 from sojourn.sources.scratch import scratch_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -69,6 +80,45 @@ def _sha256(value: Column | str) -> Column:
     return F.sha2(value, 256)
 
 
+def _in_fold(n_folds: int, fold: int) -> Column:
+    """Whether a document is held out, by a checksum of its id that any tool can repeat."""
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity and offending spans, learned without a third of the labels."""
+    docs, held_out = read_table(spark, folder, "documents"), _in_fold(3, 1)
+    marked = toxicity.mark_spans(docs, read_table(spark, folder, "labels").where(~held_out))
+    scored = toxicity.score_toxicity(docs, toxicity.fit_tagger(marked))
+    offsets = F.transform("spans", lambda span: F.concat_ws(":", span["start"], span["end"]))
+    return scored.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"),
+        F.array_join(offsets, ",").alias("spans"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data as ``kind:start:end``, and counts of its base spans."""
+
+    def listed(spans: Column) -> Column:
+        names = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(names, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long")
+
+    docs, base = read_table(spark, folder, "documents"), F.filter("spans", lambda s: s["is_base"])
+    return pii.find_personal_data(docs, pii.fit_span_classifier(docs)).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        _sha256(listed(base)).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def prefix_token_counts(
     spark: SparkSession, folder: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -77,6 +127,13 @@ def prefix_token_counts(
     return token_counts.count_tokens(read_table(spark, folder, "documents"), path, limit=1024)
 
 
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's predicted language, learned without a quarter of the documents."""
+    docs, held_out = read_table(spark, folder, "documents"), _in_fold(4, 2)
+    predicted = language.identify_languages(docs, language.fit_languages(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint of 3-word shingles, and its group at up to 3 differing bits."""
     groups = simhash.near_duplicates(read_table(spark, folder, "documents"), 3, 3)
@@ -113,6 +170,24 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the strings of 400 bytes that occur twice."""
+    cleaned = repeats.remove_repeats(read_table(spark, folder, "documents"), min_length=400)
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        _sha256("kept").alias("kept_sha256"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest of all embeddings to each one whose id is a multiple of 100."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return neighbours.build_graph(embeddings).search(embeddings.where("vec_id % 100 = 0"), k=10)
+
+
 def bpe_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
     path = tokenizer_path(WORD_TOKENIZER, tokenizer_dir)

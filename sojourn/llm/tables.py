@@ -56,10 +56,10 @@ def splice(data: Column, spans: Column, filler: Callable[[Column], Column]) -> C
             kept = F.substring(given["data"], kept_from + 1, length).cast("string")
             return F.when(length >= 0, F.concat_ws("", kept, F.when(span.isNotNull(), filler(span))))
 
-        return F.array_join(F.transform(given["ends"], piece), "").cast("binary")
+        ends = F.array_prepend(F.sort_array(given["spans"]["end"]), 0)
+        return F.array_join(F.transform(ends, piece), "").cast("binary")
 
-    ends = F.array_prepend(F.sort_array(spans["end"]), 0)
-    return let(F.struct(data.alias("data"), spans.alias("spans"), ends.alias("ends")), join)
+    return let(F.struct(data.alias("data"), spans.alias("spans")), join)
 
 
 def merged_spans(ranges: DataFrame) -> DataFrame:
