@@ -21,8 +21,8 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if _is_small(rows) else rows
 
 
-def look_up(rows: DataFrame, facts: DataFrame, keys: list[str]) -> DataFrame:
-    """Inner-join narrow, already computed ``facts``: by broadcast if few, else salting hot keys."""
+def look_up(rows: DataFrame, facts: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join narrow, already computed ``facts``: by broadcast if few, else salting hot keys."""
     if _is_small(facts):
-        return rows.join(F.broadcast(facts), keys)
-    return Grouping.measure(rows, *keys).attach(rows, facts)
+        return rows.join(F.broadcast(facts), keys, how)
+    return Grouping.measure(rows, *keys).attach(rows, facts, how)

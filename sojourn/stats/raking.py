@@ -3,16 +3,16 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
-from sojourn.sources.literal import literal_table
+from sojourn.operators.grouping import Grouping
+from sojourn.operators.joins import look_up
+from sojourn.operators.scans import group_sum
+from sojourn.sources.scratch import checkpoint
 
-# Raking works on the contingency table of a few categorical variables. A table larger than this
-# means that one of them is not categorical.
-MAX_CELLS = 300_000
+# Planning time grows faster than the length of a plan, so the lineage is cut this often.
+_STEPS_PER_CHECKPOINT = 6
 
 
 @dataclass(frozen=True)
@@ -23,33 +23,26 @@ class Raking:
     largest_gap: float
 
 
-def _level_numbers(cells: list[Row], variable: str) -> np.ndarray:
-    numbers: dict[object, int] = {}
-    values = (row["_cell"][variable] for row in cells)
-    return np.array([numbers.setdefault(value, len(numbers)) for value in values], dtype=int)
+def _match_margin(cells: DataFrame, levels: Grouping) -> DataFrame:
+    """Scale the weights of each level of one variable so that they sum to its target."""
+    summed = levels.scan(
+        cells, reached=group_sum(F.expr("weight * n_sample")), wanted=group_sum("n_target")
+    )
+    scaled = F.expr("IF(reached > 0, weight * (wanted / reached), 0)")
+    return summed.withColumn("weight", scaled).drop("reached", "wanted")
 
 
-def _fit_cell_weights(
-    cells: list[Row], variables: Sequence[str], sweeps: int
-) -> tuple[np.ndarray, float]:
-    sizes = np.array([cell.n_sample for cell in cells], dtype=float)
-    wanted = np.array([cell.n_target for cell in cells], dtype=float)
-    margins = [_level_numbers(cells, variable) for variable in variables]
-    weights = np.ones(len(cells))
-    for _ in range(sweeps):
-        for level in margins:
-            reached, target = np.bincount(level, weights * sizes), np.bincount(level, wanted)
-            factor = np.divide(target, reached, out=np.zeros(len(target)), where=reached > 0)
-            weights *= factor[level] * (sizes > 0)
-    gaps = (np.abs(np.bincount(level, weights * sizes - wanted)) for level in margins)
-    return weights, max(float(gap.max(initial=0)) for gap in gaps)
+def _largest_gap(cells: DataFrame, variables: Sequence[str]) -> float:
+    margins = cells.groupingSets([[name] for name in variables], *variables)
+    gaps = margins.agg(F.expr("abs(sum(weight * n_sample - n_target)) AS gap"))
+    return gaps.agg(F.max("gap")).first()[0] or 0.0
 
 
 def rake(rows: DataFrame, is_target: str, variables: Sequence[str], sweeps: int) -> Raking:
     """Weight the rows outside the target group to match its count for each variable's values.
 
-    Rows that are alike in all ``variables`` always share a weight, so Spark reduces the table to
-    those cells, the sweeps run on the cells, and the weights are joined back.
+    Rows that are alike in all ``variables`` always share a weight, so the sweeps run on the table
+    of those cells, however many there are, and the weights are then joined back.
 
     Args:
         rows: The target group and the sample together; it is read twice.
@@ -57,20 +50,18 @@ def rake(rows: DataFrame, is_target: str, variables: Sequence[str], sweeps: int)
         variables: Categorical columns, adjusted in this order in each sweep. Null is a category.
         sweeps: Exactly this many sweeps are made, converged or not.
     """
-    cell, in_sample = F.struct(*variables), ~F.col(is_target)
-    table = rows.groupBy(cell.alias("_cell")).agg(
+    in_sample = ~F.col(is_target)
+    counts = rows.groupBy(*variables).agg(
         F.count_if(is_target).alias("n_target"), F.count_if(in_sample).alias("n_sample")
     )
-    cells = table.take(MAX_CELLS + 1)
-    if len(cells) > MAX_CELLS:
-        raise ValueError(f"{', '.join(variables)} form over {MAX_CELLS} cells; band their values")
-
-    weights, largest_gap = _fit_cell_weights(cells, variables, sweeps)
-    layout = StructType([table.schema["_cell"], StructField("weight", DoubleType())])
-    records = (
-        {"_cell": row["_cell"].asDict(), "weight": weight}
-        for row, weight in zip(cells, weights.tolist(), strict=True)
-    )
-    cell_weights = F.broadcast(literal_table(rows.sparkSession, layout, records))
-    weighted = rows.where(in_sample).join(cell_weights, cell == F.col("_cell"))
-    return Raking(weighted.drop("_cell"), largest_gap)
+    cells = checkpoint(counts.withColumn("weight", F.expr("double(n_sample > 0)")))
+    steps = [Grouping.measure(cells, variable) for variable in variables] * sweeps
+    for number, levels in enumerate(steps, start=1):
+        cells = levels.apart(cells, _match_margin)
+        if levels.hot or number % _STEPS_PER_CHECKPOINT == 0 or number == len(steps):
+            cells = checkpoint(cells)
+
+    cell = F.struct(*variables).alias("_cell")
+    sample = rows.where(in_sample).select("*", cell)
+    weighted = look_up(sample, cells.select(cell, "weight"), ["_cell"]).drop("_cell")
+    return Raking(weighted, _largest_gap(cells, variables))

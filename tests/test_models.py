@@ -64,10 +64,13 @@ def test_raking_matches_reweighting_row_by_row(spark):
     assert_rows(raking.rake(both.limit(0), "target", ["letter"], sweeps=7).weighted, [])
 
 
-def test_raking_refuses_variables_with_too_many_values(spark, monkeypatch):
-    monkeypatch.setattr(raking, "MAX_CELLS", 10)
-    with pytest.raises(ValueError, match="band their values"):
-        raking.rake(spark.range(11).selectExpr("id", "true AS target"), "target", ["id"], sweeps=1)
+def test_raking_takes_any_number_of_cells(spark):
+    # Each of 600,000 cells has one sample row, and those with an even number have two targets.
+    rows = spark.range(1_800_000).selectExpr("id div 3 AS n", "0 AS same", "id % 3 > 0 AS target")
+    result = raking.rake(rows.where("NOT target OR n % 2 = 0"), "target", ["same", "n"], sweeps=1)
+    weights = result.weighted.selectExpr("n % 2 AS odd", "weight").groupBy("odd", "weight").count()
+    assert_rows(weights, [(0, 2.0, 300_000), (1, 0.0, 300_000)])
+    assert result.largest_gap == 0
 
 
 def test_logistic_regression_predicts_held_out_rows(spark):
