@@ -6,12 +6,12 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.domain.terms import CELL, FILE
+from sojourn.domain.terms import CELL, FILE, is_known_cell
 from sojourn.functions.logic import present
-from sojourn.operators.grouping import Grouping, min_hot_rows
+from sojourn.operators.grouping import Grouping
 from sojourn.settings import Settings
 from sojourn.sources.extracts import Extracts
 from sojourn.sources.output import OutputFolder, read_receipt, read_table
@@ -23,10 +23,6 @@ logger = logging.getLogger(__name__)
 # Code lists whose files are no larger than this are sent to every executor.
 MAX_BROADCAST_BYTES = 2 * 1024**2
 
-# An extract that takes no more room than the smallest hot key would, at this many bytes per row,
-# is about one task's worth of reading and is not searched for hot keys.
-_BYTES_PER_ROW = 32
-
 
 @dataclass(frozen=True)
 class Table:
@@ -80,22 +76,24 @@ class Run:
 
     def files_of(self, extract: str) -> Grouping:
         """An extract's grouping by custody file."""
-        return self._grouping(extract, FILE)
+        return self._grouping(extract, FILE, present(FILE))
 
     def cells(self) -> Grouping:
         """The grouping of cell versions by cell."""
-        return self._grouping("cells", CELL)
+        return self._grouping("cells", CELL, present(CELL))
 
     def assigned_cells(self) -> Grouping:
-        """The grouping of custody states by the cell that they name."""
-        return self._grouping("custody_history", "id_ugc_ref")
+        """The grouping of custody states by the cell that they name, if it is known."""
+        return self._grouping("custody_history", "id_ugc_ref", is_known_cell("id_ugc_ref"))
 
     def lookup(self, rows: DataFrame, derived_from: str) -> DataFrame:
         """Mark a table for broadcast if the code list that bounds its size is small on disk.
 
         Otherwise the join is left to Spark, which shuffles and splits skewed partitions.
         """
-        return F.broadcast(rows) if self._fits_in(derived_from, MAX_BROADCAST_BYTES) else rows
+        signature = self.extracts.signature(derived_from)
+        is_small = signature is not None and signature.n_bytes <= MAX_BROADCAST_BYTES
+        return F.broadcast(rows) if is_small else rows
 
     @cached_property
     def _stamp(self) -> str:
@@ -110,18 +108,9 @@ class Run:
             logger.warning("%s is missing or outdated and is worked out again", path)
         return checkpoint(build()) if shared else build()
 
-    def _fits_in(self, extract: str, n_bytes: int) -> bool:
-        signature = self.extracts.signature(extract)
-        return signature is not None and signature.n_bytes <= n_bytes
-
-    def _grouping(self, extract: str, key: str) -> Grouping:
+    def _grouping(self, extract: str, key: str, is_grouped: Column) -> Grouping:
+        """Measure only the rows that reach a step on that key."""
         if (extract, key) not in self._groupings:
-            self._groupings[extract, key] = self._measure(extract, key)
+            rows = self.extracts[extract].where(is_grouped)
+            self._groupings[extract, key] = Grouping.measure(rows, key)
         return self._groupings[extract, key]
-
-    def _measure(self, extract: str, key: str) -> Grouping:
-        if self._fits_in(extract, min_hot_rows(self.extracts.spark) * _BYTES_PER_ROW):
-            return Grouping.bounded(key)
-        rows = self.extracts[extract]
-        # Rows without a file never reach a per-file step, but rows without a cell are joined.
-        return Grouping.measure(rows.where(present(FILE)) if key == FILE else rows, key)

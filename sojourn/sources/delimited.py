@@ -1,6 +1,7 @@
 """Semicolon-separated UTF-8 text, the form in which sheets are exchanged with the study."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from sojourn.operators.columns import normalise_names
@@ -15,27 +16,37 @@ _DIALECT = {
     "escape": '"',
     # Left unset, this is the NUL character, which would then vanish from quoted fields.
     "charToEscapeQuoteEscaping": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
 
-def read_delimited(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_delimited(
+    spark: SparkSession, path: str, schema: StructType, *, multi_line: bool = True
+) -> DataFrame:
     """Read a file or folder of delimited text as ``schema``; an empty field is null.
 
     Columns are found by their header in snake case, so their order and any extra ones don't
     matter. A value that does not fit its declared type fails the job.
 
+    Args:
+        spark: The session to read with.
+        path: The file or folder.
+        schema: The columns to read.
+        multi_line: Whether fields may hold line breaks, in which case one task reads each file.
+            Otherwise large files are split, and a line break inside a row fails the job.
+
     Raises:
         SchemaError: If a declared column is missing.
     """
-    header = normalise_names(spark.read.options(**_DIALECT).csv(path)).columns
+    dialect = _DIALECT | {"multiLine": multi_line}
+    header = normalise_names(spark.read.options(**dialect).csv(path)).columns
     declared = {field.name: field.dataType for field in schema}
     layout = StructType([StructField(name, declared.get(name, StringType())) for name in header])
     check_schema(path, schema, layout)
-    reader = spark.read.schema(layout).options(mode="FAILFAST", **_DIALECT)
-    return reader.csv(path).select(*schema.names)
+    reader = spark.read.schema(layout).options(mode="FAILFAST", columnPruning=False, **dialect)
+    # No filter passes a generator. In the parser, it would skip broken rows before they can fail.
+    return reader.csv(path).select(F.inline(F.array(F.struct(*schema.names))))
 
 
 def write_delimited(rows: DataFrame, path: str, *, folder_per: str | None = None) -> None:

@@ -11,7 +11,7 @@ from sojourn.concurrency import together
 from sojourn.sources import files
 from sojourn.sources.delimited import read_delimited
 from sojourn.sources.literal import literal_table
-from sojourn.sources.schemas import SCHEMAS, SchemaError, check_schema
+from sojourn.sources.schemas import CODES_ONLY, SCHEMAS, SchemaError, check_schema
 
 # Exports of the automatic release register are named with this prefix and then their month.
 REGISTER_EXPORT_PREFIX = "LSCPD_Détenus_"
@@ -60,6 +60,7 @@ class Extracts:
         self._folder = folder
         self._given = given
         self._opened: dict[str, DataFrame] = {}
+        self._signatures: dict[str, files.Signature | None] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
@@ -73,9 +74,11 @@ class Extracts:
             raise SchemaError("\n".join(filter(None, faults)))
 
     def signature(self, name: str) -> files.Signature | None:
-        """Size and age of an extract's files; None for a table that was given or is absent."""
-        path = None if name in self._given else self._find(name)
-        return files.signature(self.spark, path) if path else None
+        """What an extract's files were like when first asked; None if it was given or is absent."""
+        if name not in self._signatures:
+            path = None if name in self._given else self._find(name)
+            self._signatures[name] = files.signature(self.spark, path) if path else None
+        return self._signatures[name]
 
     def _find(self, name: str) -> str | None:
         suffixes = (".parquet", ".csv", "") if name == "lscpd_register" else (".parquet", ".csv")
@@ -92,7 +95,8 @@ class Extracts:
         if path.endswith(".parquet"):
             return read_delivery(self.spark, path, name)
         if path.endswith(".csv"):
-            return read_delimited(self.spark, path, SCHEMAS[name])
+            has_free_text = name not in CODES_ONLY
+            return read_delimited(self.spark, path, SCHEMAS[name], multi_line=has_free_text)
         return read_newest_export(self.spark, path)
 
     def _fault(self, name: str) -> str | None:

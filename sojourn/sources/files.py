@@ -7,20 +7,24 @@ from typing import NamedTuple
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # How a file system with checksums reports a file whose writer stopped midway.
 _TORN_FILE_ERRORS = ("ChecksumException", "EOFException")
 
-# A folder that Spark has written, or has begun to write, holds a part, a marker or a partition.
-_SPARK_OUTPUT = re.compile(r"part-|_SUCCESS|_FINISHED|_temporary|\w+=")
+# What Spark leaves in a table's folder: parts, markers, their checksums, and its work in progress.
+_SPARK_OUTPUT = re.compile(
+    r"\.?(part-\d{5,}-[0-9a-f-]{36}[-._].*|_SUCCESS|_FINISHED\.json)(\.crc)?"
+    r"|_temporary|\.spark-staging-.*"
+)
+_PARTITION = re.compile(r"\w+=.*")
 
 
 class Signature(NamedTuple):
     """What changes when a file or folder is delivered anew."""
 
     n_bytes: int
-    n_files: int
-    modified: int
+    digest: int
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -43,25 +47,31 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def _is_spark_output(system: JavaObject, entry: JavaObject) -> bool:
+    location = entry.getPath()
+    name = location.getName()
+    if _PARTITION.fullmatch(name) and entry.isDirectory():
+        return all(_is_spark_output(system, inner) for inner in system.listStatus(location))
+    return bool(_SPARK_OUTPUT.fullmatch(name))
+
+
 def check_replaceable(spark: SparkSession, path: str) -> None:
-    """Fail if writing a table at the path would destroy something other than an earlier table."""
+    """Fail if writing a table at the path would destroy anything but an earlier table."""
     system, location = resolve(spark, path)
-    if not system.exists(location):
-        return
-    entries = system.listStatus(location)
-    names = (entry.getPath().getName() for entry in entries)
-    if len(entries) and not any(map(_SPARK_OUTPUT.match, names)):
-        raise FileExistsError(f"{path} is in the way and is not a table written by Spark")
+    entries = system.listStatus(location) if system.exists(location) else ()
+    if not all(_is_spark_output(system, entry) for entry in entries):
+        raise FileExistsError(f"{path} is in the way and is not just a table written by Spark")
 
 
 def signature(spark: SparkSession, path: str) -> Signature:
-    """Size and modification time of a file or folder."""
+    """The size of a file or folder, and a digest of the path, size and time of each file in it."""
     system, location = resolve(spark, path)
-    content, status = system.getContentSummary(location), system.getFileStatus(location)
-    if status.isDirectory() and content.getFileCount():
-        # Folders have no time of their own on an object store, so one of their files stands in.
-        status = system.listFiles(location, True).next()
-    return Signature(content.getLength(), content.getFileCount(), status.getModificationTime())
+    status = system.getFileStatus(location)
+    if status.isFile():
+        return Signature(status.getLen(), status.getModificationTime())
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return Signature(*listing.agg(F.zeroifnull(F.sum("length")), F.zeroifnull(digest)).first())
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

@@ -2,14 +2,15 @@
 
 Parquet files cannot be updated in place. Each batch of changes is therefore written as a numbered
 version of its own and counts only once its receipt exists; reading lays the changes over the last
-full copy. A batch writes as much as it changes, not as much as the table holds. One writer at a
-time is assumed.
+full copy. A batch writes as much as it changes, not as much as the table holds. Files are sorted by
+a hash of the key, so that looking up a few keys reads a few pages. One writer at a time is assumed.
 """
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +21,20 @@ from sojourn.sources import files
 from sojourn.sources.literal import literal_table
 from sojourn.sources.output import read_receipt, read_table, write_table
 
+_N_BUCKETS = 2**16
+_SMALL_PAGES = {"parquet.page.row.count.limit": 2000}
+
+# The reader tests every page against every range of buckets, so close ranges are joined.
+_MAX_RANGES = 128
+
+
+def _in_buckets(buckets: list[int]) -> Column:
+    """A condition that Parquet can test on a page's statistics, true for these sorted buckets."""
+    gaps = sorted(pairwise(buckets), key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1]
+    bounds = sorted([*buckets[:1], *buckets[-1:], *(bound for gap in gaps for bound in gap)])
+    tests = (f"_bucket BETWEEN {low} AND {high}" for low, high in zip(bounds[::2], bounds[1::2]))
+    return F.expr(" OR ".join(tests) or "false")
+
 
 def _folder(path: str, version: int) -> str:
     return f"{path}/{version:010d}"
@@ -44,9 +59,9 @@ def superseded_folders(spark: SparkSession, path: str) -> list[str]:
     Nothing is ever deleted here: how long to keep old versions is for the table's owner to say.
     """
     latest = _layers(spark, path)
-    earlier = _layers(spark, path, before=latest[-1]) if latest else []
-    oldest_needed = min(earlier, default=0)
-    return [_folder(path, version) for version in _versions(spark, path) if version < oldest_needed]
+    last = max(latest, default=0)
+    needed = {*latest, *_layers(spark, path, before=last)}
+    return [_folder(path, n) for n in _versions(spark, path) if n < last and n not in needed]
 
 
 class KeyedTable:
@@ -60,7 +75,7 @@ class KeyedTable:
         path: The table's own folder.
         key: The columns that identify a row.
         schema: All its columns.
-        max_layers: How many versions a reader may have to combine before a full copy is written.
+        max_layers: How many versions a reader may have to combine before some are folded into one.
     """
 
     def __init__(
@@ -82,12 +97,14 @@ class KeyedTable:
         return self._overlay([self._layer(version) for version in self._layers(before)])
 
     def rows_for(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows whose key occurs in ``keys``, which should be checkpointed.
+        """The rows that match ``keys``, a checkpointed table with the first or all key columns.
 
-        While the keys are few, the table is scanned but not shuffled.
+        Pages without their buckets are skipped, and while the keys are few nothing is shuffled.
         """
-        wanted = broadcast_if_small(keys.select(*self._key))
-        layers = (self._layer(version) for version in self._layers(before))
+        wanted = keys.select(*(name for name in self._key if name in keys.columns))
+        (buckets,) = wanted.agg(F.sort_array(F.collect_set(self._bucket()))).first()
+        near, wanted = _in_buckets(buckets), broadcast_if_small(wanted)
+        layers = (self._layer(version, near) for version in self._layers(before))
         return self._overlay([self._match(layer, wanted, "left_semi") for layer in layers])
 
     def merge(
@@ -101,8 +118,15 @@ class KeyedTable:
         layers = self._layers()
         if len(layers) < self._max_layers:
             self._write(changes, version, on_top_of=layers)
+            return
+        # A layer stays while it holds more batches than came after it, so large ones rarely move.
+        spans = enumerate(pairwise([-1, *layers[:-1]]), start=1)
+        n_kept = max((n for n, (a, b) in spans if b - a > layers[-1] + 1 - b), default=0)
+        folded = [*map(self._layer, layers[n_kept:]), changes]
+        if n_kept:
+            self._write(self._newest(folded), version, on_top_of=layers[:n_kept])
         else:
-            self.replace(self._overlay([*map(self._layer, layers), changes]), version)
+            self.replace(self._overlay(folded), version)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
@@ -112,8 +136,12 @@ class KeyedTable:
     def _layers(self, before: int | None = None) -> list[int]:
         return _layers(self._spark, self._path, before)
 
-    def _layer(self, version: int) -> DataFrame:
-        return read_table(self._spark, _folder(self._path, version))
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self._key[0]).cast("string")), F.lit(_N_BUCKETS)).cast("int")
+
+    def _layer(self, version: int, condition: Column | str = "true") -> DataFrame:
+        rows = read_table(self._spark, _folder(self._path, version))
+        return rows.where(condition).drop("_bucket")
 
     def _write(self, changes: DataFrame, version: int | None, on_top_of: list[int]) -> None:
         latest = max(self._layers(), default=-1)
@@ -121,20 +149,29 @@ class KeyedTable:
         if version < latest:
             raise ValueError(f"{self._path} is at version {latest}, beyond version {version}")
         if version > latest:
-            write_table(changes, _folder(self._path, version), layers=[*on_top_of, version])
+            write_table(
+                changes.withColumn("_bucket", self._bucket()).sortWithinPartitions("_bucket"),
+                _folder(self._path, version),
+                options=_SMALL_PAGES,
+                layers=[*on_top_of, version],
+            )
 
     def _match(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        wanted = keys.select(*self._key).toDF(*(f"_wanted_{name}" for name in self._key))
-        same_key = all_of(F.equal_null(name, f"_wanted_{name}") for name in self._key)
+        names = [name for name in self._key if name in keys.columns]
+        wanted = keys.select(*names).toDF(*(f"_wanted_{name}" for name in names))
+        same_key = all_of(F.equal_null(name, f"_wanted_{name}") for name in names)
         return rows.join(wanted, same_key, how)
 
+    def _newest(self, layers: list[DataFrame]) -> DataFrame:
+        numbered = (layer.withColumn("_layer", F.lit(n)) for n, layer in enumerate(layers))
+        changes = reduce(DataFrame.unionByName, numbered)
+        return last_per_key(changes, self._key, ["_layer"]).drop("_layer")
+
     def _overlay(self, layers: list[DataFrame]) -> DataFrame:
         if not layers:
             return literal_table(self._spark, self._schema)
         rows, *later = layers
         if later:
-            numbered = (layer.withColumn("_layer", F.lit(n)) for n, layer in enumerate(later))
-            changes = reduce(DataFrame.unionByName, numbered)
-            newest = last_per_key(changes, self._key, ["_layer"]).drop("_layer")
-            rows = self._match(rows, changes, "left_anti").unionByName(newest)
+            changed = reduce(DataFrame.unionByName, later)
+            rows = self._match(rows, changed, "left_anti").unionByName(self._newest(later))
         return rows.where("NOT _deleted").drop("_deleted")

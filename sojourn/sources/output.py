@@ -19,14 +19,16 @@ logger = logging.getLogger(__name__)
 RECEIPT = "_FINISHED.json"
 
 
-def write_table(rows: DataFrame, path: str, **details: object) -> None:
+def write_table(
+    rows: DataFrame, path: str, options: Mapping[str, object] | None = None, **details: object
+) -> None:
     """Write zstd Parquet in place of an earlier version, then a receipt with its schema."""
     spark = rows.sparkSession
     files.check_replaceable(spark, path)
     if read_receipt(spark, path):
         # Replacing a folder is not atomic, so the old receipt must not outlive any old file.
         files.write_json(spark, f"{path}/{RECEIPT}", None)
-    rows.write.mode("overwrite").parquet(path, compression="zstd")
+    rows.write.mode("overwrite").options(**(options or {})).parquet(path, compression="zstd")
     files.write_json(spark, f"{path}/{RECEIPT}", {"schema": rows.schema.jsonValue(), **details})
 
 

@@ -1,4 +1,4 @@
-"""Declared schemas of the twelve extracts, and the check of a delivery against them."""
+"""Declared schemas of the thirteen extracts, and the check of a delivery against them."""
 
 from pyspark.sql.types import (
     DataType,
@@ -102,6 +102,17 @@ SCHEMAS = {
         date_debut=DATE,
         date_fin=DATE,
     ),
+    "leave_requests": _schema(
+        id_permission=LONG,
+        nm_ecrou_init=TEXT,
+        dt_demande=DATE,
+        cd_motif_permission=TEXT,
+        cd_decision=TEXT,
+        dt_decision=DATE,
+        dt_sortie=TIMESTAMP,
+        dt_retour=TIMESTAMP,
+        dt_modification=TIMESTAMP,
+    ),
     "facility_history": _schema(
         cd_etablissement=TEXT,
         type_etab=TEXT,
@@ -144,6 +155,11 @@ SCHEMAS = {
     "court_map": _schema(n_calc=TEXT, n_calc_tgi=TEXT, lb_tgi=TEXT, distance_km=TEXT),
 }
 
+# The extracts without free text. As delimited text, they have one line per row.
+CODES_ONLY = frozenset(
+    {"custody_history", "sentence_history", "movements", "custody_start", "leave_requests"}
+)
+
 # Delivered types that a declared type takes without losing information.
 _ALSO_ACCEPTED = {
     "bigint": {"int", "smallint", "tinyint"},

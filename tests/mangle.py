@@ -17,6 +17,7 @@ _ROW_IDS = {
     "id_situ_penit",
     "id_situ_penale",
     "id_mouvement",
+    "id_permission",
     "id_ugc_histo",
     "id_structure",
     "id_categ_admin",

@@ -1,5 +1,6 @@
 """Reading deliveries and writing tables."""
 
+import os
 import random
 from types import SimpleNamespace
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sojourn.plans.base import stamp_of
 from sojourn.queries.quality import custody_start_conflicts
 from sojourn.settings import Settings, parse_extraction_month
 from sojourn.sources.delimited import read_delimited, write_delimited
@@ -75,6 +77,31 @@ def test_the_signature_of_a_folder_changes_only_with_a_new_delivery(spark, tmp_p
     assert deliver_and_sign() != first
 
 
+@pytest.mark.parametrize("part", ["a.csv", "b.csv", "late/c.csv"])
+def test_correcting_any_part_at_the_same_size_changes_the_stamp(spark, tmp_path, part):
+    folder = tmp_path / "cells.csv"
+    (folder / "late").mkdir(parents=True)
+    for name in ("a.csv", "b.csv", "late/c.csv"):
+        (folder / name).write_text("capa_ope\n1\n")
+        os.utime(folder / name, (1e9, 1e9))
+    before = stamp_of(Extracts(spark, str(tmp_path)), Settings())
+    (folder / part).write_text("capa_ope\n2\n")
+    assert stamp_of(Extracts(spark, str(tmp_path)), Settings()) != before
+
+
+def test_a_history_as_text_is_split_and_refuses_a_line_break(spark, tmp_path):
+    sheet, row = tmp_path / "custody_start.csv", "0042;2020-03-01T00:00:00\n"
+    sheet.write_text("nm_ecrou_init;dt_ecrou_initial\n" + row * 1000)
+    with session_conf(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        parts = Extracts(spark, str(tmp_path))["custody_start"].groupBy(F.spark_partition_id())
+        sizes = [size for _, size in parts.count().collect()]
+    assert len(sizes) > 2 and sum(sizes) == 1000
+
+    sheet.write_text(sheet.read_text() + '"00\n43";2020-03-01T00:00:00\n')
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        Extracts(spark, str(tmp_path))["custody_start"].where("nm_ecrou_init = '0042'").count()
+
+
 def test_one_message_lists_every_fault_of_a_delivery(spark, tmp_path):
     numbers = table(spark, "nm_ecrou_init BIGINT", [(42,)])
     numbers.write.parquet(str(tmp_path / "custody_start.parquet"))
@@ -128,6 +155,16 @@ def test_a_table_built_on_an_outdated_one_is_not_taken_as_current(spark, tmp_pat
     assert publish(2, stamp="new", resume=True) == 2
 
 
+@pytest.mark.parametrize("foreign", ["part-list.txt", "a=b.txt", ".hidden", "day=1/notes.txt"])
+def test_a_table_with_a_foreign_file_in_it_is_never_replaced(spark, tmp_path, foreign):
+    write_table(spark.range(1), str(tmp_path))
+    (tmp_path / foreign).parent.mkdir(exist_ok=True)
+    (tmp_path / foreign).write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(2), str(tmp_path))
+    assert (tmp_path / foreign).exists()
+
+
 def test_a_folder_that_is_no_table_is_never_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     for write in (write_table, write_delimited):
@@ -148,7 +185,22 @@ def test_a_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path)
         assert_rows(stored.read(before=step), expected.items())
         expected.pop(gone, None)
         expected |= dict.fromkeys(changed, step)
-    assert len(superseded_folders(spark, str(tmp_path))) == 6
+    assert_rows(stored.read(), expected.items())
+    # Version 3 is the last full copy; 4 and 5 were folded into 6 without rewriting it.
+    assert [int(path[-2:]) for path in superseded_folders(spark, str(tmp_path))] == [0, 1, 2, 4, 5]
+
+
+def test_looking_up_one_key_reads_a_fraction_of_a_large_table(spark, tmp_path):
+    rows = spark.range(0, 400_000, numPartitions=2).selectExpr("string(id div 4) AS file", "id")
+    stored = KeyedTable(spark, str(tmp_path), ["file", "id"], rows.schema)
+    stored.merge(rows)
+    with session_conf(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = stored.rows_for(table(spark, "file STRING", [("7",)]))
+        assert_rows(found, [("7", n) for n in range(28, 32)])
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert "parquet" in scan.nodeName()
+    assert scan.metrics().apply("numOutputRows").value() < 400_000 / 20
+    assert stored.rows_for(rows.where("id % 100 = 0").select("file")).count() == 16_000
 
 
 def test_a_failed_or_replayed_merge_leaves_the_keyed_table_as_it_was(spark, tmp_path):
