@@ -10,10 +10,9 @@ from sojourn.functions.dates import closed_end
 from sojourn.functions.logic import present
 from sojourn.operators.grouping import Grouping, key_by_key
 from sojourn.operators.history import spells
-from sojourn.operators.joins import broadcast_if_small, look_up
+from sojourn.operators.joins import look_up
 from sojourn.operators.picking import last_per_key
 from sojourn.sources.keyed_table import KeyedTable
-from sojourn.sources.output import write_table
 from sojourn.sources.scratch import checkpoint
 from sojourn.streaming.counts import StoredCounts, upsert_and_recount
 from sojourn.streaming.runner import catch_up
@@ -83,10 +82,9 @@ def track_unit_entries(states: DataFrame, folder: str, unit_cells: DataFrame) ->
 
 
 @key_by_key
-def _adjusted_runs(states: DataFrame, files: Grouping, wanted: DataFrame) -> DataFrame:
-    """The runs of the ``wanted`` files, from states that may repeat."""
+def _adjusted_runs(states: DataFrame, files: Grouping) -> DataFrame:
     runs = spells(
-        files.distinct(files.attach(states, wanted, "left_semi"), CUSTODY_ORDER),
+        states,
         files,
         CUSTODY_ORDER,
         "amenagement IS NOT NULL",
@@ -106,7 +104,7 @@ def track_adjustment_runs(states: DataFrame, folder: str) -> DataFrame:
     """Catch up on the stream and return every file's runs of adjusted custody.
 
     A late state can split a run or renumber those after it, so the states are stored too, and
-    each batch redoes the runs of the files that it touches.
+    each batch looks up the states of the files that it touches and redoes their runs.
     """
     classified = in_custody(states).select(
         FILE,
@@ -116,14 +114,15 @@ def track_adjustment_runs(states: DataFrame, folder: str) -> DataFrame:
     )
     spark = states.sparkSession
     runs = KeyedTable(spark, f"{folder}/table", _RUN_KEY, StructType.fromDDL(_RUN_COLUMNS))
+    history = KeyedTable(spark, f"{folder}/rows", [FILE, "id_situ_penit"], classified.schema)
 
     def store(batch: DataFrame, number: int) -> None:
-        write_table(batch, f"{folder}/states/batch={number}")
-        known = spark.read.schema(classified.schema).parquet(f"{folder}/states").drop("batch")
-        files = Grouping.measure(known, FILE)
-        touched = broadcast_if_small(checkpoint(batch.select(FILE).distinct()))
-        redone = checkpoint(_adjusted_runs(known, files, touched))
-        former = files.attach(runs.read(before=number), touched, "left_semi")
+        arrived = checkpoint(batch.distinct())
+        history.merge(arrived, version=number)
+        touched = checkpoint(arrived.select(FILE).distinct())
+        known = checkpoint(history.rows_for(touched))
+        redone = checkpoint(_adjusted_runs(known, Grouping.measure(known, FILE)))
+        former = runs.rows_for(touched, before=number)
         runs.merge(redone, deletes=former.join(redone, _RUN_KEY, "left_anti"), version=number)
 
     catch_up(classified, folder, store)

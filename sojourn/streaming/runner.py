@@ -3,23 +3,47 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from sojourn.sources.keyed_table import KeyedTable
 from sojourn.sources.schemas import SCHEMAS
 from sojourn.sources.scratch import checkpoint
 
+# For each type, a value that no extract holds. The reader gives it for a column that a file lacks.
+_ABSENT = {
+    "string": "'<no such column>'",
+    "int": "-2147483647",
+    "bigint": "-9223372036854775807L",
+    "date": "DATE '8888-02-29'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '8888-02-29 08:08:08'",
+}
+
 
 def read_stream(
     spark: SparkSession, inbox: str, extract: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive in ``inbox``, as a stream with the extract's schema.
 
-    The files are not checked one by one: a column that a file lacks reads as null.
+    A file that lacks a declared column fails its batch before anything is stored. The stream goes
+    on once a sound file has taken its place.
     """
-    reader = spark.readStream.schema(SCHEMAS[extract]).option("recursiveFileLookup", "true")
+    declared = SCHEMAS[extract]
+    absent = {field.name: _ABSENT[field.dataType.simpleString()] for field in declared}
+    with_defaults = [
+        StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": absent[field.name]})
+        for field in declared
+    ]
+    reader = spark.readStream.schema(StructType(with_defaults)).option("recursiveFileLookup", True)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(inbox)
+    missing = F.coalesce(*(F.when(F.expr(f"{name} = {absent[name]}"), name) for name in absent))
+    fault = F.format_string("%s: column %s is missing", F.col("_metadata.file_path"), missing)
+    checked = reader.parquet(inbox).where(F.assert_true(missing.isNull(), fault).isNull())
+    # The function drops the defaults again. The generator keeps later filters, whose constants
+    # would be substituted into the check, from being merged with it.
+    row = F.struct(*(F.coalesce(name).alias(name) for name in absent))
+    return checked.select(F.inline(F.array(row)))
 
 
 def catch_up(updates: DataFrame, folder: str, store: Callable[[DataFrame, int], None]) -> None:

@@ -2,11 +2,13 @@
 
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from sojourn.operators import joins
 from sojourn.sources import keyed_table
+from sojourn.sources.output import RECEIPT
 from sojourn.streaming.custody import track_adjustment_runs, track_headcount, track_unit_entries
 from sojourn.streaming.movements import track_last_release, track_monthly_movements
 from sojourn.streaming.runner import read_stream
@@ -144,3 +146,27 @@ def test_late_states_split_and_extend_runs(feed, either_plan):
             untouched,
         ],
     )
+
+
+@pytest.mark.parametrize(
+    ("name", "track", "record", "column"),
+    [
+        ("custody_history", track_headcount, ARRIVALS[0], "top_heberge"),
+        ("custody_history", track_adjustment_runs, CHANGES[2], "dt_suspsl"),
+        ("movements", track_last_release, release(1, "A", "2021-05-01"), "tp_source"),
+        ("movements", track_last_release, release(1, "A", "2021-05-01"), "id_mouvement"),
+        ("movements", track_monthly_movements, release(1, "A", "2021-05-01"), "dt_mouvement_reel"),
+    ],
+)
+def test_a_file_without_a_column_stores_nothing_until_it_is_replaced(
+    spark, tmp_path, name, track, record, column
+):
+    inbox, store, sound = tmp_path / "inbox", tmp_path / "store", extract(spark, name, record)
+    inbox.mkdir()
+    pq.write_table(sound.drop(column).toArrow(), inbox / "first.parquet")
+    with session_conf(spark, {"spark.sql.shuffle.partitions": "2"}):
+        with pytest.raises(StreamingQueryException, match=f"first.parquet: column {column} is"):
+            track(read_stream(spark, str(inbox), name), str(store))
+        assert not [*store.rglob(RECEIPT), *store.glob("progress/commits/0")]
+        pq.write_table(sound.toArrow(), inbox / "first.parquet")
+        assert track(read_stream(spark, str(inbox), name), str(store)).count() == 1
