@@ -30,6 +30,8 @@ JOBS = {
     "topography": jobs.cell_topography_job,
     "wards": jobs.ward_link_job,
     "flows": jobs.unit_flow_report_job,
+    "exits": jobs.unit_exit_matching_job,
+    "evaluation": jobs.unit_evaluation_job,
 }
 
 # Each stream, with the extract that it follows.

@@ -103,12 +103,8 @@ def dated_states(
     """
     start, row_id = CUSTODY_ORDER
     interval = (start, "dt_fin_situ_penit", row_id)
-    states = in_custody(custody_history).select(FILE, *interval, *details)
-    if files.hot:
-        # Slicing is costly, so a hot file that is not followed is better left out at once.
-        states = files.attach(states, followed, "left_semi")
-    dated = with_state_dates(files.distinct(states, CUSTODY_ORDER), files, *interval, recorded=rule)
-    return files.attach(dated, followed)
+    states = files.attach(in_custody(custody_history).select(FILE, *interval, *details), followed)
+    return with_state_dates(files.distinct(states, CUSTODY_ORDER), files, *interval, recorded=rule)
 
 
 def _distinct_dated_states(

@@ -9,6 +9,7 @@ from sojourn.domain.followup import NO_ADJUSTMENT
 from sojourn.domain.terms import FILE, UNIT_WARD
 from sojourn.functions.dates import elapsed_months
 from sojourn.operators.grouping import Grouping
+from sojourn.sources.scratch import checkpoint
 from sojourn.stats import incidence, survival
 
 # Curves are published up to these months; later observations still count as at risk.
@@ -20,7 +21,7 @@ RISK_TABLE_STEP = 3
 # The share still without an adjustment at which curves are compared.
 COMPARISON_LEVEL = 0.6
 
-TIME, EVENT = "t_months", "ap"
+TIME, JITTERED, EVENT = "t_months", "t_jittered", "ap"
 
 
 def ward_waits(episodes: DataFrame) -> DataFrame:
@@ -87,21 +88,40 @@ def times_to_comparison_level(curves: DataFrame) -> DataFrame:
     return survival.time_to_level(curves, ["analysis", "stratum"], TIME, COMPARISON_LEVEL)
 
 
-def survival_without_ties(
-    sample: DataFrame, row_key: Sequence[str], stratum: str, seed: int
-) -> DataFrame:
-    """Each observation's place on its curve once event times get up to a month of noise.
+def _with_noise(sample: DataFrame, row_key: Sequence[str], stratum: str, seed: int) -> DataFrame:
+    noise = F.when(F.col(EVENT), survival.uniform_noise(row_key, seed)).otherwise(0.0)
+    return sample.select(*row_key, stratum, EVENT, TIME, (F.col(TIME) + noise).alias(JITTERED))
+
+
+class UntiedCurves:
+    """Survival curves after event times have been given up to a month of seeded noise.
 
     Nearly every event then has a time of its own, so a curve is as long as its sample and may
     have to be split. ``sample`` is read more than once.
     """
-    noise = F.when(F.col(EVENT), survival.uniform_noise(row_key, seed)).otherwise(0.0)
-    columns = [*row_key, stratum, EVENT, TIME]
-    jittered = sample.select(*columns, (F.col(TIME) + noise).alias("t_jittered"))
-    strata = Grouping.measure(sample, stratum)
-    steps = survival.kaplan_meier(jittered, strata, "t_jittered", EVENT)
-    placed = Grouping.measure(jittered, stratum, "t_jittered").attach(jittered, steps, "left")
-    return placed.select(*columns, "t_jittered", "n_risk", "survival")
+
+    def __init__(self, sample: DataFrame, row_key: Sequence[str], stratum: str, seed: int):
+        self._stratum = stratum
+        self._sample = _with_noise(sample, row_key, stratum, seed)
+        strata = Grouping.measure(sample, stratum)
+        self._steps = checkpoint(survival.kaplan_meier(self._sample, strata, JITTERED, EVENT))
+
+    def observations(self, *, with_band: bool = False) -> DataFrame:
+        """Each observation with its place on its curve."""
+        ties = Grouping.measure(self._sample, self._stratum, JITTERED)
+        band = ["ci_low", "ci_high"] if with_band else []
+        placed = ties.attach(self._sample, self._steps, "left")
+        return placed.select(*self._sample.columns, "n_risk", "survival", *band)
+
+    def risk_table(self, horizon: int) -> DataFrame:
+        """The curves read every three months up to a horizon."""
+        grid = range(0, horizon + 1, RISK_TABLE_STEP)
+        table = survival.risk_table(self._steps, [self._stratum], JITTERED, grid)
+        return table.withColumnRenamed("at", "at_month")
+
+    def times_to_comparison_level(self) -> DataFrame:
+        """When each curve falls to 60% without an adjustment."""
+        return survival.time_to_level(self._steps, [self._stratum], JITTERED, COMPARISON_LEVEL)
 
 
 def _incidence_curves(waits: DataFrame) -> DataFrame:
@@ -120,3 +140,11 @@ def adjustment_incidence_band(waits: DataFrame) -> DataFrame:
     months = range(FOLLOWUP_HORIZON + 1)
     band = incidence.incidence_band(_incidence_curves(waits), TIME, "cause", months)
     return band.withColumnRenamed("at", "at_month")
+
+
+def adjustment_incidence_risk_table(waits: DataFrame, levels: Sequence[float]) -> DataFrame:
+    """The counts behind those shares every three months, and when each reaches the ``levels``."""
+    grid = range(0, FOLLOWUP_HORIZON + 1, RISK_TABLE_STEP)
+    named = {f"t_q{round(100 * level)}": level for level in levels}
+    table = incidence.incidence_risk_table(_incidence_curves(waits), TIME, "cause", grid, named)
+    return table.withColumnRenamed("at", "at_month")

@@ -98,7 +98,8 @@ def adjustment_completion(spell_rows: DataFrame, eligible: DataFrame, files: Gro
         "int(dt_fin_ap < dt_leveecr AND spell_no = spell_count) AS n_failed",
     )
     endings = ["n_completed", "n_resumed", "n_failed"]
-    summary = median_and_sums(ended, ["amenagement", "annee"], "days", endings)
+    measured = ended.dropna(subset="days")
+    summary = median_and_sums(measured, ["amenagement", "annee"], "days", endings)
     return summary.withColumnsRenamed({"n": "n_spells", "median": "median_days"})
 
 

@@ -1,88 +1,93 @@
-"""Temporary exits from detention, inside and outside pre-release units."""
+"""Temporary leave and escorted exits, inside and outside pre-release units."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.domain.movements import dated_movements
-from sojourn.domain.terms import FILE, from_live_source
-from sojourn.functions.text import without_placeholder
+from sojourn.domain.terms import FACILITY, FILE, from_live_source
+from sojourn.functions.logic import present
 from sojourn.operators.asof import bracket
 from sojourn.operators.grouping import Grouping
-from sojourn.sources.scratch import checkpoint
+from sojourn.operators.intervals import days_per_year
 from sojourn.stats.survival import Z_95
 
-# The movement type of a temporary exit, and the nature of one that is made under guard.
-TEMPORARY_EXIT = "TMP"
-ESCORT = "EXTRAC"
+# The movement type of an exit under guard, such as to a court or a hospital. It is not leave.
+ESCORT = "TMP"
+
+# What can happen to a request for leave, and the day on which it does. A revoked grant is none.
+_STAGES = {
+    "requested": "dt_demande",
+    "granted": "IF(cd_decision = 'ACCORD', dt_decision, NULL)",
+    "refused": "IF(cd_decision = 'REJET', dt_decision, NULL)",
+    "taken": "date(dt_sortie)",
+}
+KINDS = (*_STAGES, "escort")
 
 DAYS_PER_YEAR = 365.25
 
 
-def _temporary_exits(movements: DataFrame) -> DataFrame:
-    """Each temporary exit with its ``kinds``: ``any``, and ``escort`` or ``leave`` if known."""
-    nature = F.upper(F.trim(without_placeholder("cd_nature_mouvement")))
-    kind = F.when(nature == ESCORT, "escort").when(nature != "", "leave")
-    return (
-        dated_movements(movements)
-        .where(from_live_source())
-        .where(F.upper(F.trim("cd_type_mouvement")) == TEMPORARY_EXIT)
-        .select(
-            FILE,
-            "id_mouvement",
-            F.to_date("dt_mouvement_reel").alias("day"),
-            F.array_compact(F.array(F.lit("any"), kind)).alias("kinds"),
-        )
+def leave_events(leave_requests: DataFrame, movements: DataFrame) -> DataFrame:
+    """The file, ``kind`` and ``day`` of each dated event; repeated rows count once."""
+    days = (f"{day} AS {kind}" for kind, day in _STAGES.items())
+    requests = leave_requests.selectExpr(FILE, "id_permission", *days).distinct()
+    escorts = (
+        movements.where(from_live_source() & (F.upper(F.trim("cd_type_mouvement")) == ESCORT))
+        .selectExpr(FILE, "id_mouvement", "'escort' AS kind", "date(dt_mouvement_reel) AS day")
         .distinct()
+        .drop("id_mouvement")
     )
+    events = requests.unpivot(FILE, list(_STAGES), "kind", "day").unionByName(escorts)
+    return events.where(present(FILE, "day"))
 
 
-def _days_per_year(periods: DataFrame) -> DataFrame:
-    return (
-        periods.withColumn("annee", F.expr("explode(sequence(year(since), year(until - 1)))"))
-        .withColumn("first_day", F.expr("greatest(since, make_date(annee, 1, 1))"))
-        .withColumn("day_after", F.expr("least(until, make_date(annee + 1, 1, 1))"))
-        .groupBy("annee")
-        .agg(
-            F.expr("sum(IF(in_unit, datediff(day_after, first_day), 0)) AS days_unit"),
-            F.expr("sum(IF(in_unit, 0, datediff(day_after, first_day))) AS days_other"),
-        )
+def days_housed(periods: DataFrame) -> DataFrame:
+    """The person ``days`` per facility, year and ``in_unit``."""
+    split = days_per_year(periods, "since", "until")
+    return split.groupBy(FACILITY, "annee", "in_unit").agg(F.sum("days").alias("days"))
+
+
+def count_events(events: DataFrame, periods: DataFrame, files: Grouping) -> DataFrame:
+    """The number ``n`` of events per kind and year, by where the person was housed that day.
+
+    The facility and ``in_unit`` are null for people who were not housed.
+    """
+    placed = bracket(events, periods, files, "day", "since").selectExpr(
+        "kind", "year(day) AS annee", "IF(day < before.until, before, NULL) AS place"
     )
+    groups = placed.select("kind", "annee", f"place.{FACILITY}", "place.in_unit")
+    return groups.groupBy(*groups.columns).agg(F.count("*").alias("n"))
+
 
+def leave_rates(days: DataFrame, counts: DataFrame) -> DataFrame:
+    """Events per person and year housed, in units and elsewhere, by year and kind.
 
-def leave_rates(
-    movements: DataFrame, housed_periods: DataFrame, presence: DataFrame, files: Grouping
-) -> DataFrame:
-    """Temporary exits per person and year housed, in units and elsewhere, by year and kind.
+    A kind that occurs nowhere in the extracts is not ``recorded``, and has null rates rather than
+    zeros. ``rate_ratio`` is the units' rate over the others', with a 95% Poisson interval; it is
+    null unless both sides had an event.
 
-    An exit counts where the person was housed that day. Escorts to a court or a hospital are not
-    leave, so the kinds are kept apart: ``leave``, ``escort``, and ``any``, which also covers
-    exits of unknown nature. ``rate_ratio`` is the units' rate over the others', with a 95%
-    Poisson interval; it is null unless both sides had an exit.
+    Args:
+        days: The result of ``days_housed``.
+        counts: The result of ``count_events``; it is read twice.
     """
-    unit_states = presence.select("id_situ_penit").distinct().withColumn("in_unit", F.lit(True))
-    periods = checkpoint(
-        housed_periods.join(unit_states, "id_situ_penit", "left").selectExpr(
-            FILE, "since", "until", "in_unit IS NOT NULL AS in_unit"
-        )
+    exposure = days.groupBy("annee").agg(
+        F.expr("sum(IF(in_unit, days, 0)) AS days_unit"),
+        F.expr("sum(IF(in_unit, 0, days)) AS days_other"),
     )
-    exits = (
-        bracket(_temporary_exits(movements), periods, files, "day", "since")
-        .where("day < before.until")
-        .selectExpr("year(day) AS annee", "explode(kinds) AS kind", "before.in_unit")
-        .groupBy("annee", "kind")
-        .agg(F.expr("count_if(in_unit) AS n_unit"), F.expr("count_if(NOT in_unit) AS n_other"))
+    events = counts.groupBy("annee", "kind").agg(
+        F.expr("sum(IF(in_unit, n, 0)) AS n_unit"), F.expr("sum(IF(NOT in_unit, n, 0)) AS n_other")
     )
     rates = {
-        f"rate_{side}": F.try_divide(f"n_{side}", f"days_{side}") * DAYS_PER_YEAR
+        f"rate_{side}": F.when(F.col("recorded"), F.try_divide(f"n_{side}", f"days_{side}"))
+        * DAYS_PER_YEAR
         for side in ("unit", "other")
     }
     ratio = F.expr("IF(n_unit > 0, try_divide(rate_unit, rate_other), NULL)")
     margin = F.exp(F.expr("sqrt(try_divide(1, n_unit) + try_divide(1, n_other))") * Z_95)
+    recorded_kinds = counts.agg(F.collect_set("kind")).scalar()
     return (
-        _days_per_year(periods)
-        .withColumn("kind", F.explode(F.lit(["any", "escort", "leave"])))
-        .join(exits, ["annee", "kind"], "left")
+        exposure.withColumn("kind", F.explode(F.lit(list(KINDS))))
+        .join(events, ["annee", "kind"], "left")
         .fillna(0, subset=["n_unit", "n_other"])
+        .withColumn("recorded", F.array_contains(recorded_kinds, F.col("kind")))
         .withColumns(rates)
         .withColumns({"rate_ratio": ratio, "ci_low": ratio / margin, "ci_high": ratio * margin})
     )

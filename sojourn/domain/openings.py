@@ -11,50 +11,98 @@ from pyspark.sql import functions as F
 
 from sojourn.domain.cohort import last_episodes
 from sojourn.domain.population import housed_periods, monthly_occupancy
-from sojourn.domain.terms import FACILITY
+from sojourn.domain.terms import FACILITY, REMAND_CATEGORY
+from sojourn.domain.unit_use import declared_opening
 from sojourn.functions.logic import ColumnOrName, present
+from sojourn.functions.text import without_placeholder
 from sojourn.operators.grouping import Grouping
+from sojourn.operators.scans import group_max
 from sojourn.stats.staggered import event_study
 
 # A facility's level before its unit is taken over a full year, which evens out the seasons.
 BASELINE_QUARTERS = 4
 
-# How the category of a remand ward starts, in a facility of its own or in a mixed one.
-_REMAND_CATEGORY = "^Q?MA"
+
+def opening_dates(
+    unit_list: DataFrame, unit_cells: DataFrame, custody_history: DataFrame
+) -> DataFrame:
+    """When each facility with a registered unit or with unit cells opened its first unit.
+
+    ``dt_opening`` is the earliest declared date, even in the future. Where there is none, as for a
+    unit that was never ``registered``, it is the first day on which anyone had a unit's category.
+    """
+    declared = unit_list.select(
+        F.col("cd_etab_rat").alias(FACILITY),
+        F.lit(True).alias("registered"),
+        declared_opening().alias("declared"),
+        "neuve",
+    )
+    with_cells = unit_cells.selectExpr(FACILITY, "false AS registered")
+    seen = custody_history.where("cd_categ_admin LIKE 'SAS%'")
+    return (
+        declared.unionByName(with_cells, allowMissingColumns=True)
+        .unionByName(seen.select(FACILITY, "dt_debut_situ_penit"), allowMissingColumns=True)
+        .groupBy(FACILITY)
+        .agg(
+            F.expr("bool_or(registered) AS registered"),
+            F.expr("min(declared) AS dt_declared"),
+            F.expr("date(min(dt_debut_situ_penit)) AS dt_first_seen"),
+            F.expr("coalesce(min(declared), date(min(dt_debut_situ_penit))) AS dt_opening"),
+            F.expr("bool_or(neuve) AS neuve"),
+        )
+        .where(present("registered", without_placeholder(FACILITY)))
+    )
 
 
 def _quarter_number(day: ColumnOrName) -> Column:
     return F.year(day) * 4 + F.quarter(day)
 
 
-def _effect_of_opening(rows: DataFrame, day: str, value: Column, unit_list: DataFrame) -> DataFrame:
-    """The effect on each facility's quarterly mean of ``value``.
+def quarterly_panel(episodes: DataFrame, openings: DataFrame) -> DataFrame:
+    """Adjustment rates per facility and quarter, with the quarters since its unit opened.
 
-    A facility is treated from the earliest recorded opening or official start of any of its units.
+    A file counts in its last known facility, and in the quarter in which its wait ended.
     """
-    openings = unit_list.groupBy(F.col("cd_etab_rat").alias("site")).agg(
-        _quarter_number(F.min(F.least("dt_ouverture", "d_app"))).alias("first_treated")
+    ended = F.expr("trunc(IF(ap, dt_dbt_ap, dt_fin_elig), 'quarter') AS quarter_start")
+    rates = (
+        last_episodes(episodes, FACILITY, "dt_dbt_ap", "dt_fin_elig", "ap")
+        .groupBy(FACILITY, ended)
+        .agg(F.count("*").alias("n_files"), F.count_if("ap").alias("n_adjusted"))
+        .withColumn("rate", F.expr("n_adjusted / n_files"))
     )
+    opened = openings.select(FACILITY, F.trunc("dt_opening", "quarter").alias("opening_quarter"))
+    elapsed = _quarter_number("quarter_start") - _quarter_number("opening_quarter")
+    return rates.join(opened, FACILITY, "left").withColumn("event_time", elapsed)
+
+
+def _effect_of_opening(rows: DataFrame, day: str, value: str, openings: DataFrame) -> DataFrame:
+    """The effect on each facility's quarterly mean of ``value``.
+
+    A facility whose unit cannot be dated is neither treated nor a control. ``placebo_fails`` warns
+    on every row that the two groups were already drifting apart, so that this is no effect.
+    """
     site, period = F.col(FACILITY).alias("site"), _quarter_number(day).alias("period")
     means = rows.where(present(value)).groupBy(site, period).agg(F.avg(value).alias("outcome"))
-    effects = event_study(means.join(openings, "site", "left"), BASELINE_QUARTERS)
-    return effects.withColumnsRenamed(
+    panel = (
+        means.join(openings.select(site, "registered", "dt_opening"), "site", "left")
+        .where("registered IS NULL OR dt_opening IS NOT NULL")
+        .withColumn("first_treated", _quarter_number("dt_opening"))
+    )
+    drifts = F.expr("IF(estimate = 'placebo', 0 NOT BETWEEN ci_low AND ci_high, NULL)")
+    effects = event_study(panel, BASELINE_QUARTERS).withColumnsRenamed(
         {"event_time": "quarters_since_opening", "n_treated": "n_facilities"}
     )
+    return Grouping.bounded().scan(effects, placebo_fails=group_max(drifts))
 
 
-def effect_on_adjustments(episodes: DataFrame, unit_list: DataFrame) -> DataFrame:
-    """The change in a facility's adjustment rate, overall and by quarter since the opening.
-
-    A file counts in its last known facility and in the quarter in which its eligibility ended.
-    """
-    files = last_episodes(episodes, FACILITY, "dt_fin_elig", "ap")
-    return _effect_of_opening(files, "dt_fin_elig", F.col("ap").cast("int"), unit_list)
+def effect_on_adjustments(panel: DataFrame, openings: DataFrame) -> DataFrame:
+    """The change in the rates of the ``quarterly_panel``, overall and by quarter since opening."""
+    return _effect_of_opening(panel, "quarter_start", "rate", openings)
 
 
 def _placed_only_if_remand(rows: DataFrame, category: str) -> DataFrame:
     """Other rows lose their facility but stay, because each still ends the row before it."""
-    in_remand_ward = F.col(category).rlike(_REMAND_CATEGORY)
+    in_remand_ward = F.col(category).rlike(REMAND_CATEGORY)
     return rows.withColumn(FACILITY, F.when(in_remand_ward, F.col(FACILITY)))
 
 
@@ -71,6 +119,6 @@ def remand_occupancy(
     return monthly_occupancy(housed_periods(states, files, last_day), versions, cells, last_day)
 
 
-def effect_on_crowding(occupancy: DataFrame, unit_list: DataFrame) -> DataFrame:
+def effect_on_crowding(occupancy: DataFrame, openings: DataFrame) -> DataFrame:
     """The change in people housed per working place, overall and by quarter since the opening."""
-    return _effect_of_opening(occupancy, "on_date", F.col("density"), unit_list)
+    return _effect_of_opening(occupancy, "on_date", "density", openings)

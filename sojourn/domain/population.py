@@ -6,13 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.domain.adjustments import in_custody
-from sojourn.domain.terms import CELL_ORDER, CUSTODY_ORDER, FACILITY, FILE
-from sojourn.functions.logic import null_if_in, present
+from sojourn.domain.terms import CELL, CELL_ORDER, CUSTODY_ORDER, FACILITY, FILE
+from sojourn.functions.logic import holds, null_if_in, present
 from sojourn.functions.text import PLACEHOLDERS, without_placeholder
 from sojourn.operators.components import connected_components
 from sojourn.operators.grouping import Grouping, key_by_key
-from sojourn.operators.intervals import levels_over_time
-from sojourn.operators.scans import following, group_min, group_size, group_sum, previous
+from sojourn.operators.intervals import days_per_year, levels_over_time
+from sojourn.operators.scans import (
+    Scan,
+    following,
+    group_min,
+    group_size,
+    group_sum,
+    last_known,
+    previous,
+    running_sum,
+)
 from sojourn.operators.tabulate import with_subtotals
 from sojourn.sources.scratch import checkpoint
 
@@ -21,10 +30,17 @@ _SKETCH_BITS = 14
 
 
 @key_by_key
-def housed_periods(custody_history: DataFrame, files: Grouping, last_day: date) -> DataFrame:
+def housed_periods(
+    custody_history: DataFrame,
+    files: Grouping,
+    last_day: date,
+    *details: str,
+    **scans: Scan,
+) -> DataFrame:
     """The days ``since`` up to but excluding ``until`` on which each state housed its file.
 
     A state gives way to the file's next one whatever its recorded end, so periods never overlap.
+    Columns in ``details`` are kept, and ``scans`` run over all the file's states, housed or not.
     """
     housed_in = F.when(F.expr("top_ecroue = 1 AND top_heberge = 1"), without_placeholder(FACILITY))
     states = custody_history.where(present(FILE)).select(
@@ -32,13 +48,14 @@ def housed_periods(custody_history: DataFrame, files: Grouping, last_day: date)
         *CUSTODY_ORDER,
         F.date_add(F.to_date("dt_fin_situ_penit"), 1).alias("after_end"),
         housed_in.alias(FACILITY),
+        *details,
     )
     since = F.to_date("dt_debut_situ_penit")
     until = F.least("after_end", "next_start", F.lit(last_day + timedelta(days=1)))
     distinct = files.distinct(states, CUSTODY_ORDER)
     return (
-        files.scan(distinct, CUSTODY_ORDER, next_start=following(since))
-        .select(FILE, "id_situ_penit", FACILITY, since.alias("since"), until.alias("until"))
+        files.scan(distinct, CUSTODY_ORDER, next_start=following(since), **scans)
+        .select(FILE, FACILITY, since.alias("since"), until.alias("until"), *details, *scans)
         .where(present(FACILITY))
         .where("since < until")
     )
@@ -71,6 +88,60 @@ def monthly_occupancy(
     return levels.withColumn("density", F.expr("IF(capacity > 0, n_files / capacity, NULL)"))
 
 
+def cell_place_use(periods: DataFrame, categorised_cells: DataFrame, last_day: date) -> DataFrame:
+    """Yearly days of places offered, used, vacant and overfilled, per facility, ward and kind.
+
+    Each cell is followed from one change of version or occupants to the next. Changes are summed
+    per day before the shuffle, so even a transit cell has at most one row per calendar day.
+
+    Args:
+        periods: ``housed_periods`` with ``id_ugc_ref`` and ``amenagement``.
+        categorised_cells: The cell versions; each holds until the cell's next one begins.
+        last_day: The last day to count.
+    """
+    moves = periods.where(present("id_ugc_ref")).selectExpr(
+        f"id_ugc_ref AS {CELL}", "amenagement", "stack(2, since, 1, until, -1) AS (day, change)"
+    )
+    kind = [FACILITY, "cd_categ_admin_quartier", "sl_place"]
+    is_sl_place = holds("cd_categ_admin_place = 'SL'")
+    versions = categorised_cells.withColumn("sl_place", is_sl_place).select(
+        CELL,
+        F.col("date_debut").alias("day"),
+        F.struct("id_ugc_histo", *kind, "capa_ope").alias("version"),
+    )
+    changes = (
+        moves.unionByName(versions, allowMissingColumns=True)
+        .groupBy(CELL, "day")
+        .agg(
+            F.expr("zeroifnull(sum(change)) AS people"),
+            F.expr("sum(IF(amenagement = 'SL', change, 0)) AS sl_people"),
+            F.max("version").alias("version"),
+        )
+    )
+    steady = Grouping.bounded(CELL).scan(
+        changes,
+        ["day"],
+        people=running_sum("people"),
+        sl_people=running_sum("sl_people"),
+        version=last_known("version"),
+        until=following("day"),
+    )
+    until = F.least("until", F.lit(last_day + timedelta(days=1))).alias("until")
+    existing = steady.where(present("version"))
+    spans = existing.select("version.*", "people", "sl_people", "day", until)
+    return (
+        days_per_year(spans, "day", "until")
+        .groupBy(*kind, "annee")
+        .agg(
+            F.expr("sum(days * capa_ope) AS place_days"),
+            F.expr("sum(days * people) AS person_days"),
+            F.expr("sum(days * sl_people) AS sl_person_days"),
+            F.expr("sum(days * greatest(capa_ope - people, 0)) AS vacant_days"),
+            F.expr("sum(days * greatest(people - capa_ope, 0)) AS excess_days"),
+        )
+    )
+
+
 @key_by_key
 def _arrivals(custody_history: DataFrame, files: Grouping) -> DataFrame:
     """The first state of each unbroken run in a facility, with the run that it follows."""

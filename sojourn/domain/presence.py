@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from sojourn.domain.terms import CELL, CUSTODY_ORDER, FACILITY, FILE, UNIT
 from sojourn.functions.logic import holds, present
 from sojourn.operators.grouping import Grouping, key_by_key
+from sojourn.operators.joins import look_up
 from sojourn.operators.scans import group_max, group_min, group_size, position
 from sojourn.settings import Settings
+from sojourn.sources.scratch import checkpoint
 
 # What the later steps need to know about a state spent in a unit.
 _STATE_DETAILS = (
@@ -73,16 +75,19 @@ def _category_points_to_unit(units_since: Column, settings: Settings) -> Column:
     return holds((F.expr("cd_categ_admin LIKE 'SAS%'") | converted) & units_exist)
 
 
-@key_by_key
-def _states_in_units(
+def mark_unit_states(
     custody_history: DataFrame,
-    cells: Grouping,
     cell_list: DataFrame,
     units: DataFrame,
     units_since: Column,
     settings: Settings,
 ) -> DataFrame:
-    """Each state with each unit that its cell or its category points to."""
+    """Tell for every custody state whether it was spent in a unit, in one pass over the history.
+
+    ``by_cell`` and ``by_category`` say which clue points to the facility's registered ``units``,
+    and ``sas_sl`` whether the place is for semi-liberty. ``in_unit`` holds on either clue, and also
+    on a unit's category where no unit is registered or open yet.
+    """
     named = F.isnotnull(UNIT)
     # The sets hold facilities that have a registered unit, so the register bounds them.
     per_cell = cell_list.groupBy(F.col(CELL).alias("id_ugc_ref")).agg(
@@ -90,53 +95,32 @@ def _states_in_units(
         F.collect_set(F.when(named & F.col("sas_sl"), F.col(FACILITY))).alias("sl_cell_in"),
         F.bool_or("sas_sl").alias("sl_cell"),
     )
-    hosted = units.select(F.col("cd_etab_rat").alias(FACILITY), UNIT).dropna().distinct()
-    candidates = custody_history.where(present(FILE)).select(
-        FILE, *CUSTODY_ORDER, FACILITY, "id_ugc_ref", "cd_categ_admin", *_STATE_DETAILS
+    per_facility = (
+        units.where(named)
+        .groupBy(F.col("cd_etab_rat").alias(FACILITY))
+        .agg(F.collect_set(UNIT).alias("units"))
     )
 
     by_cell = holds(F.array_contains("unit_cell_in", F.col(FACILITY)))
+    by_category = F.isnotnull("units") & _category_points_to_unit(units_since, settings)
     looks_sl = F.expr("cd_categ_admin RLIKE '^SASSL|QCPASL' OR sl_cell")
     site_has_sl = ~F.col(FACILITY).isin(*settings.no_semi_liberty_facilities)
     on_sl_place = F.when(by_cell, F.array_contains("sl_cell_in", F.col(FACILITY))).otherwise(
         holds(looks_sl & site_has_sl)
     )
     return (
-        cells.attach(candidates.join(hosted, FACILITY), per_cell, "left")
-        .select(
-            FILE,
-            *CUSTODY_ORDER,
-            FACILITY,
-            UNIT,
-            by_cell.alias("by_cell"),
-            _category_points_to_unit(units_since, settings).alias("by_category"),
-            on_sl_place.alias("sas_sl"),
-            *_STATE_DETAILS,
-        )
-        .where("by_cell OR by_category")
+        look_up(custody_history, checkpoint(per_cell), ["id_ugc_ref"], "left")
+        .join(per_facility, FACILITY, "left")
+        .withColumns({"by_cell": by_cell, "by_category": by_category, "sas_sl": on_sl_place})
+        .withColumn("in_unit", holds("by_cell OR by_category OR cd_categ_admin LIKE 'SAS%'"))
+        .drop("unit_cell_in", "sl_cell_in", "sl_cell")
     )
 
 
 @key_by_key
-def unit_presence(
-    custody_history: DataFrame,
-    files: Grouping,
-    cells: Grouping,
-    cell_list: DataFrame,
-    units: DataFrame,
-    units_since: Column,
-    settings: Settings,
-) -> DataFrame:
-    """One row per custody state and unit it was spent in.
-
-    ``by_cell`` and ``by_category`` tell which clue found it and ``sas_sl`` whether the place is
-    for semi-liberty. ``rang_sas`` and ``rang_sas_inv`` rank the file's states in that unit from
-    either end; ``min_dt`` and ``max_dt`` span all its states in any unit.
-    """
-    found = _states_in_units(custody_history, cells, cell_list, units, units_since, settings)
-    states = files.distinct(found, [UNIT, *CUSTODY_ORDER])
+def _ranked_in_units(found: DataFrame, files: Grouping) -> DataFrame:
     spanned = files.scan(
-        states,
+        files.distinct(found, [UNIT, *CUSTODY_ORDER]),
         min_dt=group_min(F.to_date("dt_debut_situ_penit")),
         max_dt=group_max(F.to_date("dt_fin_situ_penit")),
     )
@@ -144,3 +128,20 @@ def unit_presence(
     return ranked.withColumns(
         {"rang_sas": F.expr("int(rank)"), "rang_sas_inv": F.expr("int(size - rank + 1)")}
     ).drop("rank", "size")
+
+
+def unit_presence(marked_history: DataFrame, files: Grouping) -> DataFrame:
+    """One row per state of ``mark_unit_states`` and registered unit that it was spent in.
+
+    ``rang_sas`` and ``rang_sas_inv`` rank the file's states in that unit from either end;
+    ``min_dt`` and ``max_dt`` span all its states in any unit.
+    """
+    clues = ("by_cell", "by_category", "sas_sl")
+    found = (
+        marked_history.where(present(FILE, "units"))
+        .where("by_cell OR by_category")
+        .withColumn(UNIT, F.explode("units"))
+        .select(FILE, *CUSTODY_ORDER, FACILITY, UNIT, *clues, *_STATE_DETAILS)
+    )
+    # Hot files are ranked apart from the others, which must not scan the history a second time.
+    return _ranked_in_units(checkpoint(found) if files.hot else found, files)

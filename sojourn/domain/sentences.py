@@ -4,11 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.domain.terms import FILE, from_live_source
-from sojourn.functions.dates import conventional_days
-from sojourn.functions.logic import present
+from sojourn.functions.dates import OPEN_END_YEAR, closed_end, conventional_days
+from sojourn.functions.logic import holds, present
 from sojourn.functions.text import whole_number, without_placeholder
 from sojourn.operators.grouping import Grouping, key_by_key
 from sojourn.operators.history import with_state_dates
+from sojourn.operators.scans import group_min
+from sojourn.stats.quantiles import median_and_sums
 
 # Detailed penal categories of people who are awaiting trial.
 REMAND_CATEGORIES = ("PR", "PRE", "PRV", "APP", "DAP", "DPO", "OPP", "POU")
@@ -99,3 +101,45 @@ def compare_dating_rules(sentence_history: DataFrame, files: Grouping) -> DataFr
     intervals = files.distinct(live_sentences(sentence_history).select(FILE, *_INTERVAL), _ORDER)
     dated = with_state_dates(intervals, files, *_INTERVAL, **rules)
     return dated.select("id_situ_penale", FILE, *rules)
+
+
+def planned_release_audit(
+    sentence_history: DataFrame, files: Grouping, releases: DataFrame
+) -> DataFrame:
+    """How usable planned release dates are, per source, year and penal category.
+
+    A date is missing, open-ended, or stale if it precedes its own state. The others are compared
+    with the file's final release, if that did not precede the state; an early release is negative.
+    """
+    group = F.struct(
+        "tp_source",
+        F.year("dt_debut_situ_penale").alias("annee"),
+        _penal_category().alias("cd_cp_redr"),
+    )
+    planned = sentence_history.where(present(FILE)).select(
+        FILE, *_ORDER, "dt_libe_prev", group.alias("group")
+    )
+    states = files.attach(files.distinct(planned, _ORDER), releases, "left")
+    comparable = F.expr("least(dt_libe_prev, dt_leveecr) >= dt_debut_situ_penale")
+    error = F.datediff("dt_leveecr", closed_end("dt_libe_prev"))
+    counted = {
+        "n_states": F.lit(True),
+        "n_files": F.col("id_situ_penale") == F.col("first_id"),
+        "n_missing": F.isnull("dt_libe_prev"),
+        "n_open": F.year("dt_libe_prev") >= OPEN_END_YEAR,
+        "n_stale": F.expr("dt_libe_prev < dt_debut_situ_penale"),
+    }
+    marked = (
+        files.and_by("group")
+        .scan(states, first_id=group_min("id_situ_penale"))
+        .withColumns({name: holds(test).cast("int") for name, test in counted.items()})
+        .withColumn("error", F.when(comparable, error))
+        .withColumn("total_error", F.col("error"))
+    )
+    return median_and_sums(marked, ["group"], "error", [*counted, "total_error"]).selectExpr(
+        "group.*",
+        *counted,
+        "n AS n_compared",
+        "try_divide(total_error, n) AS mean_error_days",
+        "median AS median_error_days",
+    )

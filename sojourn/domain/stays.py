@@ -1,5 +1,6 @@
 """Stays in pre-release units: how they began, how they ended, and with which adjustment."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from sojourn.domain.movements import dated_movements
 from sojourn.domain.terms import CUSTODY_ORDER, FACILITY, FILE, UNIT
 from sojourn.functions.dates import closed_end
 from sojourn.functions.logic import first_match, holds
-from sojourn.operators.grouping import Grouping, key_by_key
+from sojourn.operators.grouping import Grouping
 from sojourn.operators.picking import first_per_key, latest_first
 from sojourn.operators.scans import group_max
 
@@ -49,16 +50,10 @@ def unit_stays(classified_presence: DataFrame) -> DataFrame:
     return spread.withColumn("ap_while", F.expr("ap_while AND NOT ap_in"))
 
 
-@key_by_key
-def unit_exits(
-    custody_history: DataFrame, files: Grouping, stays: DataFrame, extraction_date: date
+def _first_states_after(
+    custody_history: DataFrame, files: Grouping, ends: DataFrame, extraction_date: date
 ) -> DataFrame:
-    """For each file that left a unit, its first custody state on a day after the stay ended.
-
-    The exit is a true exit from detention (``sortie_def_sas``) if the person was released, or is
-    under an adjustment and has not escaped.
-    """
-    left_on = stays.groupBy(FILE).agg(F.min(closed_end("dt_fin_sas")).alias("dt_fin_sas")).dropna()
+    """For each row of ``ends``, its file's first state on a day after ``dt_fin_sas``."""
     states = with_adjustment_in_force(custody_history, extraction_date).select(
         FILE,
         *CUSTODY_ORDER,
@@ -71,53 +66,88 @@ def unit_exits(
         "amenagement",
         "lsc",
     )
-    later = files.attach(states, left_on).where("date(dt_debut_situ_penit) > dt_fin_sas")
+    later = files.attach(states, ends).where("date(dt_debut_situ_penit) > dt_fin_sas")
     true_exit = holds("top_sortie_def = '1' OR (amenagement IS NOT NULL AND top_evade = '0')")
-    return first_per_key(later, [FILE], CUSTODY_ORDER).withColumns(
+    return first_per_key(later, ends.columns, CUSTODY_ORDER).withColumns(
         {"sortie_def_sas": true_exit, "ap_sortie_sas": true_exit & F.isnotnull("amenagement")}
     )
 
 
+def unit_exits(
+    custody_history: DataFrame, files: Grouping, stays: DataFrame, extraction_date: date
+) -> DataFrame:
+    """For each file that left a unit, its first custody state on a day after the stay ended.
+
+    The exit is a true exit from detention (``sortie_def_sas``) if the person was released, or is
+    under an adjustment and has not escaped.
+    """
+    left_on = stays.groupBy(FILE).agg(F.min(closed_end("dt_fin_sas")).alias("dt_fin_sas")).dropna()
+    return _first_states_after(custody_history, files, left_on, extraction_date)
+
+
+def stay_exits(
+    custody_history: DataFrame, files: Grouping, stays: DataFrame, extraction_date: date
+) -> DataFrame:
+    """Like ``unit_exits``, but for every stay that has ended and not just a file's first."""
+    ended = stays.select(*STAY_KEY, closed_end("dt_fin_sas").alias("dt_fin_sas")).dropna()
+    return _first_states_after(custody_history, files, ended, extraction_date)
+
+
 def _during_stay(day: str) -> Column:
     return F.col(day).between(F.col("dt_deb_sas"), F.coalesce("dt_fin_sas", day))
 
 
-@key_by_key
-def supervised_release_files(movements: DataFrame, files: Grouping, stays: DataFrame) -> DataFrame:
-    """Files with a supervised-release movement during a stay or on its execution day.
-
-    The custody history misses many supervised releases; their movements give them away.
-    """
+def _supervised_movements(movements: DataFrame, files: Grouping, stays: DataFrame) -> DataFrame:
     decided = (
         dated_movements(movements)
         .where("top_lsc = '1'")
         .select(FILE, "id_mouvement", F.to_date("dt_mouvement_reel").alias("day"))
     )
-    spans = stays.select(FILE, "dt_deb_sas", "dt_fin_sas", "dt_mex_ap")
-    return (
-        files.attach(decided, spans)
-        .where(_during_stay("day") | F.expr("day = dt_mex_ap"))
-        .groupBy(FILE)
-        .agg(
-            F.count_distinct("id_mouvement").alias("n_movements"), F.min("day").alias("first_date")
-        )
+    spans = stays.select(*STAY_KEY, "dt_deb_sas", "dt_fin_sas", "dt_mex_ap")
+    # Copies of one row would all get the same salt.
+    paired = files.attach(decided.distinct() if files.hot else decided, spans)
+    return paired.where(_during_stay("day") | F.expr("day = dt_mex_ap"))
+
+
+def supervised_release_files(movements: DataFrame, files: Grouping, stays: DataFrame) -> DataFrame:
+    """Files with a supervised-release movement during a stay or on its execution day.
+
+    The custody history misses many supervised releases; their movements give them away.
+    """
+    per_file = _supervised_movements(movements, files, stays).groupBy(FILE)
+    return per_file.agg(
+        F.count_distinct("id_mouvement").alias("n_movements"), F.min("day").alias("first_date")
     )
 
 
+def supervised_release_stays(movements: DataFrame, files: Grouping, stays: DataFrame) -> DataFrame:
+    """The keys of the very stays that have such a movement."""
+    return _supervised_movements(movements, files, stays).select(*STAY_KEY).distinct()
+
+
 def stay_outcomes(
-    stays: DataFrame, exits: DataFrame, grants: DataFrame, supervised: DataFrame
+    stays: DataFrame,
+    exits: DataFrame,
+    grants: DataFrame,
+    supervised: DataFrame,
+    matched_on: Sequence[str] = (FILE,),
 ) -> DataFrame:
     """Give each stay its type of exit ``sortie_det`` and the corrected end ``dt_fin_red``.
 
     Automatic release takes precedence over supervised release, and that over a plain adjustment.
     A stay that ends in one of them is taken to end on the execution date. The published figures
     cover the stays ``in_scope``: begun neither on a semi-liberty place nor already adjusted.
+
+    Exits, grants and movements are ``matched_on`` the file, or on more of the stay's key. Grants
+    name no unit, so they are matched at most down to the facility.
     """
-    exit_facts = exits.selectExpr(FILE, "sortie_def_sas", "ap_sortie_sas", "lsc AS lsc_at_exit")
+    key, grant_key = list(matched_on), [name for name in matched_on if name != UNIT]
+    exit_facts = exits.selectExpr(*key, "sortie_def_sas", "ap_sortie_sas", "lsc AS lsc_at_exit")
+    granted = grants.select(*grant_key).distinct().withColumn("granted", F.lit(True))
     known = (
-        stays.join(exit_facts, FILE, "left")
-        .join(grants.select(FILE).distinct().withColumn("granted", F.lit(True)), FILE, "left")
-        .join(supervised.select(FILE).withColumn("lsc_movement", F.lit(True)), FILE, "left")
+        stays.join(exit_facts, key, "left")
+        .join(supervised.select(*key).withColumn("lsc_movement", F.lit(True)), key, "left")
+        .join(granted, grant_key, "left")
     )
     automatic = holds("sortie_def_sas AND granted")
     flags = {
@@ -150,6 +180,42 @@ def stay_outcomes(
     )
 
 
+def outcomes_per_stay(
+    stays: DataFrame, exits: DataFrame, grants: DataFrame, supervised: DataFrame
+) -> DataFrame:
+    """Outcomes from each stay's own exit, grants and movements, as given per stay.
+
+    ``changed`` marks the stays that matching by file alone gets wrong, mostly those of people who
+    stayed in units of several facilities.
+    """
+    by_file = stay_outcomes(
+        stays,
+        first_per_key(exits, [FILE], ["dt_fin_sas"]),
+        grants,
+        supervised.select(FILE).distinct(),
+    )
+    verdict = "struct(sdef_sas, sortie_det, dt_fin_red)"
+    return (
+        stay_outcomes(stays, exits, grants, supervised, STAY_KEY)
+        .join(exits.selectExpr(*STAY_KEY, "id_situ_penit AS exit_id"), list(STAY_KEY), "left")
+        .join(by_file.selectExpr(*STAY_KEY, f"{verdict} AS by_file"), list(STAY_KEY))
+        .selectExpr(
+            *STAY_KEY,
+            "dt_deb_sas",
+            "dt_fin_sas",
+            "exit_id",
+            "sdef_sas",
+            "ap_sortie_sas",
+            "top_lscpd_red",
+            "top_lsc_red",
+            "sortie_det",
+            "dt_fin_red",
+            "in_scope",
+            f"{verdict} <> by_file AS changed",
+        )
+    )
+
+
 def leavers_by_facility(outcomes: DataFrame, final_releases: DataFrame) -> DataFrame:
     """Released files per facility and year, each under the last unit stay begun by its release."""
     begun = outcomes.join(final_releases, FILE).where("dt_deb_sas <= dt_leveecr")

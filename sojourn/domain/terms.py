@@ -18,6 +18,8 @@ CELL_ORDER = ("date_debut", "id_ugc_histo")
 LIVE_SOURCE = "GENESIS"
 # The ward code of pre-release units.
 UNIT_WARD = "SAS"
+# How the category of a remand ward starts, in a facility of its own or in a mixed one.
+REMAND_CATEGORY = "^Q?MA"
 # Cell ids at or below this stand for an unknown cell.
 UNKNOWN_CELL = -3
 

@@ -1,14 +1,21 @@
 """Whether pre-release units are used as planned: how full, for whom, and to what end."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.domain.terms import FILE, UNIT
-from sojourn.functions.dates import closed_end
+from sojourn.domain.adjustments import adjustment_by_codes
+from sojourn.domain.population import housed_periods
+from sojourn.domain.terms import FACILITY, FILE, REMAND_CATEGORY, UNIT
+from sojourn.functions.dates import closed_end, month_starts
 from sojourn.functions.logic import present
 from sojourn.operators.asof import asof_join
 from sojourn.operators.grouping import Grouping
 from sojourn.operators.intervals import levels_over_time
+from sojourn.operators.joins import look_up
+from sojourn.operators.scans import next_known
+from sojourn.sources.scratch import checkpoint
 
 # Units are meant for people with at most this long left to serve.
 MAX_MONTHS_LEFT = 24
@@ -17,21 +24,91 @@ MAX_MONTHS_LEFT = 24
 FINAL_MONTHS = 3
 
 
-def fill_rates(housed_periods: DataFrame, presence: DataFrame, unit_list: DataFrame) -> DataFrame:
-    """People housed in each unit on the first day of each month, against its planned places.
+def declared_opening() -> Column:
+    """A unit's opening by the hand-kept sheet, or else its official start."""
+    return F.coalesce("dt_ouverture", "d_app")
+
+
+def _open_sites(unit_list: DataFrame, last_day: date) -> DataFrame:
+    """For each facility and first of a month, the ``units`` open by then and their places."""
+    units = (
+        unit_list.where(present("cd_etab_rat", UNIT))
+        .groupBy(F.col("cd_etab_rat").alias(FACILITY), UNIT)
+        .agg(F.min(declared_opening()).alias("opened"), F.max("places_prevues").alias("places"))
+    )
+    names = F.array_join(F.sort_array(F.collect_list(UNIT)), " + ")
+    return (
+        units.withColumn("on_date", F.explode(month_starts("opened", F.lit(last_day))))
+        .groupBy(FACILITY, "on_date")
+        .agg(names.alias("units"), F.sum("places").alias("places_prevues"))
+    )
 
-    Where the opening sheet gives a unit several figures, the largest counts.
+
+def fill_rates(
+    marked_history: DataFrame, files: Grouping, unit_list: DataFrame, last_day: date
+) -> DataFrame:
+    """People housed in units on the first day of each month, against the planned places.
+
+    The units of one facility share their cells, so they form one site. A site has a row for every
+    month from its first opening, empty or not. Of several figures for a unit, the largest counts.
     """
-    in_units = presence.selectExpr(
-        "id_situ_penit", UNIT, "1 AS n_files", "int(sas_sl) AS n_on_sl_place"
-    ).join(housed_periods, "id_situ_penit")
+    marked = marked_history.withColumn("in_site", F.expr("by_cell OR by_category"))
+    ever_inside = checkpoint(marked.where("in_site").select(FILE).distinct())
+    states = look_up(marked, ever_inside, [FILE], "left_semi")
+    amounts = {"n_files": F.lit(1), "n_on_sl_place": F.col("sas_sl").cast("int")}
+    inside = housed_periods(states, files, last_day, "in_site", "sas_sl").where("in_site")
     headcounts = levels_over_time(
-        in_units, [UNIT], "since", "until", ["n_files", "n_on_sl_place"], every="month"
+        inside.withColumns(amounts), [FACILITY], "since", "until", list(amounts), every="month"
+    )
+    return (
+        _open_sites(unit_list, last_day)
+        .join(headcounts, [FACILITY, "on_date"], "left")
+        .fillna(0, subset=list(amounts))
+        .withColumn("fill_rate", F.expr("IF(places_prevues > 0, n_files / places_prevues, NULL)"))
     )
-    planned = unit_list.groupBy(UNIT).agg(F.max("places_prevues").alias("places_prevues"))
-    return headcounts.join(planned, UNIT, "left").withColumn(
-        "fill_rate", F.expr("IF(places_prevues > 0, n_files / places_prevues, NULL)")
+
+
+def admission_pool(
+    marked_history: DataFrame,
+    sentence_states: DataFrame,
+    files: Grouping,
+    last_day: date,
+    months_left: int = MAX_MONTHS_LEFT,
+) -> DataFrame:
+    """Per facility and first of a month, who could go to a unit and how many then do.
+
+    A candidate is convicted, due for release within ``months_left``, and neither in a unit nor
+    adjusted. Those in remand wards have priority. A candidate is admitted on entering any unit by
+    the first of the next month. ``files`` must cover both histories.
+    """
+    periods = housed_periods(
+        marked_history.withColumn("amenagement", adjustment_by_codes()),
+        files,
+        last_day,
+        "in_unit",
+        "amenagement",
+        "cd_categ_admin",
+        next_entry=next_known(F.expr("IF(in_unit, date(dt_debut_situ_penit), NULL)")),
+    )
+    housed = periods.withColumn("on_date", F.explode(month_starts("since", F.date_sub("until", 1))))
+    sentences = sentence_states.drop("qtm_ferme_tacc", "dt_max")
+    known = asof_join(
+        housed, sentences, files, "on_date", "dt_situ_penale", tie_break=["id_situ_penale"]
+    )
+    ends_soon = F.expr(f"dt_libe_prev BETWEEN on_date AND add_months(on_date, {months_left:d})")
+    has_priority = F.col("cd_categ_admin").rlike(REMAND_CATEGORY)
+    is_open = F.expr("cd_cp_redr IN ('CO', 'CP') AND NOT in_unit AND amenagement IS NULL")
+    counts = (
+        known.withColumn("candidate", ends_soon & is_open)
+        .groupBy(FACILITY, "on_date")
+        .agg(
+            F.expr("count(*) AS n_housed"),
+            F.expr("count_if(candidate) AS n_candidates"),
+            F.count_if(F.col("candidate") & has_priority).alias("n_priority"),
+            F.expr("count_if(candidate AND next_entry <= add_months(on_date, 1)) AS n_admitted"),
+        )
     )
+    return counts.withColumn("admission_rate", F.try_divide("n_admitted", "n_candidates"))
 
 
 def sentence_left_at_entry(

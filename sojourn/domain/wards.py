@@ -11,7 +11,8 @@ from sojourn.functions.text import without_placeholder
 from sojourn.operators.asof import asof_join
 from sojourn.operators.grouping import Grouping, key_by_key
 from sojourn.operators.picking import first_per_key
-from sojourn.operators.scans import following, position, previous
+from sojourn.operators.scans import following, group_sum, position, previous
+from sojourn.stats.quantiles import median_and_sums
 
 # The eight ward types, each after the text that gives it away in a category; the first found wins.
 WARD_TYPES = {
@@ -92,6 +93,12 @@ def ward_at_date(assignments: DataFrame, cell_wards: DataFrame, cells: Grouping)
     return matched.drop("known_since")
 
 
+def _first_outcomes(followup: DataFrame, *columns: str) -> DataFrame:
+    """These columns for each waiting file; of tied adjustment spells, the first counts."""
+    waiting = waiting_files(followup).select(FILE, "spell_no", *columns)
+    return first_per_key(waiting, [FILE], ["spell_no"])
+
+
 def ward_episodes(
     located: DataFrame, followup: DataFrame, courts: DataFrame, *, legacy_dates: bool = False
 ) -> DataFrame:
@@ -105,10 +112,9 @@ def ward_episodes(
         .groupBy(FILE, FACILITY, "cd_quartier_simple")
         .agg(F.min("date_situ_ugc").alias("date_situ_ugc"))
     )
-    outcomes = waiting_files(followup).select(FILE, "spell_no", *_OUTCOME)
     episodes = (
         entries.join(courts, FACILITY)
-        .join(first_per_key(outcomes, [FILE], ["spell_no"]), FILE)
+        .join(_first_outcomes(followup, *_OUTCOME), FILE)
         .where("dt_dbt_ap IS NULL OR dt_dbt_ap > date_situ_ugc")
     )
     # A file has at most one episode per listed facility and ward type.
@@ -128,3 +134,42 @@ def ward_episodes(
         "coalesce(next_entry, dt_fin_elig) AS date_next_situ_ugc",
         *_OUTCOME,
     )
+
+
+def early_release_by_ward(episodes: DataFrame, followup: DataFrame) -> DataFrame:
+    """What became of the files still waiting when a ``kind`` of early release opened to them.
+
+    Files count under the year of that threshold and the last ``ward`` they had entered by then.
+    ``rate_elsewhere`` pools the other wards, and ``median_days`` is the wait of those adjusted.
+    """
+    thresholds = _first_outcomes(followup, "dt_dbt_elig_lsc", "dt_dbt_elig_lscd", "top_lsc")
+    kinds = "stack(2, 'lsc', dt_dbt_elig_lsc, 'lscd', dt_dbt_elig_lscd) AS (kind, reached)"
+    last_ward = "max_by(cd_quartier_simple, IF(date_situ_ugc <= reached, episode_no, NULL))"
+    waits = (
+        episodes.join(thresholds.selectExpr(FILE, "top_lsc", kinds), FILE)
+        .where("reached <= coalesce(dt_dbt_ap, reached)")
+        .groupBy(FILE, "kind", "reached", "ap", "dt_dbt_ap", "top_lsc")
+        .agg(F.expr(f"coalesce({last_ward}, 'none') AS ward"))
+        .selectExpr(
+            "kind",
+            "year(reached) AS annee",
+            "ward",
+            "1 AS n_waiting",
+            "int(ap) AS n_adjusted",
+            "int(ap AND top_lsc <=> '1') AS n_lsc",
+            "IF(ap, datediff(dt_dbt_ap, reached), NULL) AS days",
+        )
+    )
+    key, counts = ["kind", "annee", "ward"], ["n_waiting", "n_adjusted", "n_lsc"]
+    pooled = Grouping.bounded("kind", "annee").scan(
+        median_and_sums(waits, key, "days", counts),
+        all_waiting=group_sum("n_waiting"),
+        all_adjusted=group_sum("n_adjusted"),
+    )
+    return pooled.selectExpr(
+        *key,
+        *counts,
+        "n_adjusted / n_waiting AS rate",
+        "try_divide(all_adjusted - n_adjusted, all_waiting - n_waiting) AS rate_elsewhere",
+        "median AS median_days",
+    )

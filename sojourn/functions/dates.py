@@ -63,6 +63,12 @@ def month_start_on_or_after(day: ColumnOrName) -> Column:
     return F.date_add(F.last_day(F.date_sub(day, 1)), 1)
 
 
+def month_starts(first_day: ColumnOrName, last_day: Column) -> Column:
+    """The first days of a month from one day through another; null if there are none."""
+    first = month_start_on_or_after(first_day)
+    return F.when(first <= last_day, F.sequence(first, last_day, F.expr("INTERVAL 1 MONTH")))
+
+
 def from_spreadsheet_serial(serial: ColumnOrName) -> Column:
     """The date that a spreadsheet stores as this number of days."""
     return F.date_add(F.to_date(F.lit(SPREADSHEET_EPOCH)), serial)

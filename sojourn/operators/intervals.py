@@ -51,3 +51,17 @@ def levels_over_time(
     )
     dates = F.sequence("_day", F.date_sub("_next_change", 1), F.expr(f"INTERVAL 1 {every}"))
     return levels.where("_open > 0").select(*by, F.explode(dates).alias("on_date"), *amounts)
+
+
+def days_per_year(intervals: DataFrame, start: str, until: str) -> DataFrame:
+    """Each interval once for every year ``annee`` that it touches, with its ``days`` in that year.
+
+    ``until`` is the first day that an interval no longer covers.
+    """
+    first_day = F.greatest(start, F.expr("make_date(annee, 1, 1)"))
+    day_after = F.least(until, F.expr("make_date(annee + 1, 1, 1)"))
+    return (
+        intervals.where(F.col(start) < F.col(until))
+        .withColumn("annee", F.explode(F.sequence(F.year(start), F.year(F.date_sub(until, 1)))))
+        .withColumn("days", F.datediff(day_after, first_day).cast("long"))
+    )

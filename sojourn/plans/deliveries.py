@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.concurrency import together
-from sojourn.domain import cells, controls, curves, flows
+from sojourn.domain import cells, cohort, controls, curves, flows, openings, unit_views
 from sojourn.domain.terms import UNIT
 from sojourn.functions.text import folder_name
 from sojourn.operators.columns import columns_starting_with
@@ -90,6 +90,30 @@ def deliver_flows(study: Study, out: OutputFolder) -> DataFrame:
     return plan.report
 
 
+def deliver_matched_exits(study: Study, out: OutputFolder) -> DataFrame:
+    """Publish the stays with their own exits and the checks on them, and return the stays."""
+    plan = study.units
+    out.reports(
+        matched_stays_by_exit_type=controls.stays_by_exit_type(plan.matched_exits),
+        exits_granted_against_in_force=unit_views.granted_against_in_force(plan.stay_exits),
+    )
+    return plan.matched_exits
+
+
+def deliver_evaluation(study: Study, out: OutputFolder) -> DataFrame:
+    """Publish the answers to the evaluation questions and the tables behind them."""
+    plan = study.evaluation
+    files, leave_rates = together(out.spark, [lambda: plan.cohort, lambda: plan.leave_rates])
+    out.reports(
+        adjustment_rate_unit_vs_other=cohort.rates_by_year(files),
+        unit_reach_by_profile=cohort.reach_by_profile(files),
+        leave_rate_unit_vs_other=leave_rates,
+        facility_quarter_panel=plan.panel,
+        staggered_opening_effect=openings.effect_on_adjustments(plan.panel, plan.openings),
+    )
+    return plan.answers
+
+
 def deliver_everything(study: Study, out: OutputFolder) -> None:
     """Run the three independent deliveries side by side, then the one that builds on them."""
     independent = (deliver_followup, deliver_topography, deliver_flows)

@@ -9,20 +9,19 @@ All take the same arguments:
 * ``start_from`` names written tables to take as they are, so that only later stages run.
 """
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sojourn.functions.logic import recode
 from sojourn.operators.tabulate import stack
-from sojourn.plans import deliveries, eligibility, topography, units, wards
+from sojourn.plans import deliveries, eligibility, evaluation, topography, units, wards
 from sojourn.plans.base import stamp_of
 from sojourn.plans.study import Study
 from sojourn.settings import DEFAULTS, Settings
 from sojourn.sources.extracts import Extracts
 from sojourn.sources.output import OutputFolder
-from sojourn.sources.schemas import SCHEMAS
 
 # Within each job, the tables that follow from one another.
 _CHAINS = (
@@ -31,6 +30,8 @@ _CHAINS = (
     (topography.UNIT_LIST,),
     wards.TABLES,
     (units.FLOW_REPORT,),
+    (units.MATCHED_EXITS,),
+    (evaluation.ANSWERS,),
 )
 
 
@@ -51,13 +52,18 @@ def _open_for_publishing(
     inputs: Iterable[str],
     resume: bool,
     start_from: Collection[str],
-    upstream: Collection[str] = (),
+    upstream: Mapping[str, Iterable[str]] | None = None,
 ) -> tuple[Study, OutputFolder]:
-    """Check the ``inputs`` and open a study that publishes every table it builds."""
+    """Check the ``inputs`` and open a study that publishes every table it builds.
+
+    ``upstream`` names tables of other jobs, each with the inputs needed to make it if it is absent.
+    """
+    upstream = upstream or {}
     keep = {*upstream, *(earlier for name in start_from for earlier in _up_to(name))}
     extracts = Extracts(spark, folder)
-    extracts.check(inputs)
     out = OutputFolder(spark, output, stamp=stamp_of(extracts, settings), resume=resume, keep=keep)
+    also_needed = (names for table, names in upstream.items() if not out.has_table(table))
+    extracts.check(sorted(set(inputs).union(*also_needed)))
     return Study(extracts, settings, out), out
 
 
@@ -123,9 +129,6 @@ def ward_link_job(
     study, out = _open_for_publishing(
         spark, folder, output, settings, wards.INPUTS, resume, start_from, upstream
     )
-    for table, inputs in upstream.items():
-        if not out.has_table(table):
-            study.extracts.check(inputs)
     return deliveries.deliver_wards(study, out)
 
 
@@ -150,6 +153,51 @@ def unit_flow_report_job(
     return deliveries.deliver_flows(study, out)
 
 
+def unit_exit_matching_job(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    settings: Settings = DEFAULTS,
+    *,
+    resume: bool = False,
+    start_from: Collection[str] = (),
+) -> DataFrame:
+    """Match exits and early release grants to each unit stay, rather than to its file.
+
+    Publishes the stays' control counts, the cross-tabulation of granted against running measures
+    at exit, and ``sorties_par_sejour``, which it returns.
+    """
+    study, out = _open_for_publishing(
+        spark, folder, output, settings, units.INPUTS, resume, start_from
+    )
+    return deliveries.deliver_matched_exits(study, out)
+
+
+def unit_evaluation_job(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    settings: Settings = DEFAULTS,
+    *,
+    resume: bool = False,
+    start_from: Collection[str] = (),
+) -> DataFrame:
+    """Answer whether units bring more adjustments, reach new publics and grant more leave.
+
+    Starts from ``suivi_ap`` and ``eligible_quartier_ap`` in the output folder, and makes them first
+    if they are absent. Publishes the national table behind each question, the comparison before and
+    after openings, and ``evaluation_sas``, which it returns.
+    """
+    upstream = {
+        eligibility.FOLLOWUP.name: eligibility.INPUTS,
+        wards.WARD_EPISODES.name: (*wards.INPUTS, *topography.CELL_INPUTS),
+    }
+    study, out = _open_for_publishing(
+        spark, folder, output, settings, evaluation.INPUTS, resume, start_from, upstream
+    )
+    return deliveries.deliver_evaluation(study, out)
+
+
 def whole_study_job(
     spark: SparkSession,
     folder: str,
@@ -160,7 +208,7 @@ def whole_study_job(
     start_from: Collection[str] = (),
     stop_after: str | None = None,
 ) -> DataFrame:
-    """Run the four jobs in dependency order, going on from where an earlier run stopped.
+    """Run the first four jobs in dependency order, going on from where an earlier run stopped.
 
     With ``stop_after``, the run ends once that table is written and makes no reports.
 
@@ -168,7 +216,8 @@ def whole_study_job(
         One row per published table: ``table_name``, ``n_rows`` as read back, and whether it was
         ``reused`` from an earlier run.
     """
-    study, out = _open_for_publishing(spark, folder, output, settings, SCHEMAS, resume, start_from)
+    inputs = (*eligibility.INPUTS, *topography.INPUTS, *wards.INPUTS, *units.INPUTS)
+    study, out = _open_for_publishing(spark, folder, output, settings, inputs, resume, start_from)
     stages = {table.name: build for table, build in study.stages().items()}
     names = list(stages)
     if stop_after is None:

@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from sojourn.domain import population
-from sojourn.plans import eligibility, topography, units, wards
+from sojourn.plans import eligibility, evaluation, topography, units, wards
 from sojourn.plans.base import Run, Table
 from sojourn.settings import DEFAULTS, Settings
 from sojourn.sources.extracts import Extracts
@@ -41,6 +41,9 @@ class Study:
         self.topography = topography.TopographyPlan(self.run)
         self.wards = wards.WardPlan(self.run, self.eligibility, self.topography)
         self.units = units.UnitPlan(self.run)
+        self.evaluation = evaluation.EvaluationPlan(
+            self.run, self.topography, self.wards, self.units
+        )
 
     @classmethod
     def open(

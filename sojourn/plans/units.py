@@ -12,10 +12,11 @@ from sojourn.sources.scratch import checkpoint
 INPUTS = ("custody_history", "cells", "structures", "movements", "lscpd_register")
 
 FLOW_REPORT = Table("flux_mensuel", ("is_total", UNIT, "effectifs"))
+MATCHED_EXITS = Table("sorties_par_sejour", stays.STAY_KEY)
 
 
 class UnitPlan:
-    """The tables of the unit flow job, each built on first use."""
+    """The tables of the unit flow and exit matching jobs, each built on first use."""
 
     def __init__(self, run: Run):
         self._run = run
@@ -36,18 +37,21 @@ class UnitPlan:
         return presence.unit_cells(versions, self._unit_lookup, self._run.settings)
 
     @cached_property
-    def presence(self) -> DataFrame:
-        """The custody states spent in a unit."""
-        return presence.unit_presence(
+    def marked_history(self) -> DataFrame:
+        """All custody states, with whether each was spent in a unit."""
+        return presence.mark_unit_states(
             self._run.extracts["custody_history"],
-            self._run.files_of("custody_history"),
-            self._run.assigned_cells(),
             self.cells,
             self._unit_lookup,
             presence.first_unit_start(self.registered),
             self._run.settings,
         )
 
+    @cached_property
+    def presence(self) -> DataFrame:
+        """The custody states spent in a registered unit."""
+        return presence.unit_presence(self.marked_history, self._run.files_of("custody_history"))
+
     @cached_property
     def classified_presence(self) -> DataFrame:
         """Those states with the adjustment in force on the extraction date."""
@@ -97,3 +101,24 @@ class UnitPlan:
         """The published monthly table."""
         settings = self._run.settings
         return self._run.stage(FLOW_REPORT, lambda: flows.flow_report(self.flows, settings))
+
+    @cached_property
+    def stay_exits(self) -> DataFrame:
+        """The first custody state after each stay."""
+        found = stays.stay_exits(
+            self._run.extracts["custody_history"],
+            self._run.files_of("custody_history"),
+            self.stays,
+            self._run.settings.extraction_date,
+        )
+        return checkpoint(found)
+
+    @cached_property
+    def matched_exits(self) -> DataFrame:
+        """The stays with exits, grants and movements of their own."""
+        return self._run.stage(MATCHED_EXITS, self._match_exits)
+
+    def _match_exits(self) -> DataFrame:
+        movements, files = self._run.extracts["movements"], self._run.files_of("movements")
+        supervised = checkpoint(stays.supervised_release_stays(movements, files, self.stays))
+        return stays.outcomes_per_stay(self.stays, self.stay_exits, self.grants, supervised)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sojourn.concurrency import together
-from sojourn.domain import cohort, effects, followup, leave, openings, unit_use
+from sojourn.domain import cohort, effects, followup, openings, unit_use, wards
 from sojourn.domain.terms import FILE
 from sojourn.plans.study import Study
 from sojourn.settings import DEFAULTS, Settings
@@ -80,12 +80,26 @@ def adjustment_propensity_model(
     return scores
 
 
+def unit_opening_dates(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """When each facility opened its first unit, be it declared or only seen in use."""
+    return Study.open(spark, folder, settings).evaluation.openings
+
+
+def facility_quarter_panel(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Adjustment rates per facility and quarter, timed against the opening of its unit."""
+    return Study.open(spark, folder, settings).evaluation.panel
+
+
 def staggered_opening_effect(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The effect of opening a unit on a facility's adjustment rate, by quarters since opening."""
-    study = Study.open(spark, folder, settings)
-    return openings.effect_on_adjustments(study.wards.episodes, study.topography.unit_list)
+    plan = Study.open(spark, folder, settings).evaluation
+    return openings.effect_on_adjustments(plan.panel, plan.openings)
 
 
 def remand_relief(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -98,18 +112,14 @@ def remand_relief(spark: SparkSession, folder: str, settings: Settings = DEFAULT
         study.run.cells(),
         settings.extraction_date,
     )
-    return openings.effect_on_crowding(occupancy, study.topography.unit_list)
+    return openings.effect_on_crowding(occupancy, study.evaluation.openings)
 
 
 def leave_rate_unit_vs_other(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Temporary leave and escorted exits per person-year, inside and outside units."""
-    study = Study.open(spark, folder, settings)
-    files = study.run.files_of("movements").including(study.run.files_of("custody_history"))
-    return leave.leave_rates(
-        study.extracts["movements"], study.housed_periods, study.units.presence, files
-    )
+    """Leave requested, granted, refused and taken per person-year, inside and outside units."""
+    return Study.open(spark, folder, settings).evaluation.leave_rates
 
 
 def early_release_uptake(
@@ -119,11 +129,39 @@ def early_release_uptake(
     return followup.early_release_uptake(Study.open(spark, folder, settings).eligibility.followup)
 
 
+def early_release_by_ward(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Who gets an adjustment once early release opens to them, and how soon, by ward."""
+    study = Study.open(spark, folder, settings)
+    return wards.early_release_by_ward(study.wards.episodes, study.eligibility.followup)
+
+
 def unit_fill_rate(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """How full each unit is month by month, against its planned places."""
+    """How full each facility's units are month by month, against their planned places."""
     study = Study.open(spark, folder, settings)
     return unit_use.fill_rates(
-        study.housed_periods, study.units.presence, study.topography.unit_list
+        study.units.marked_history,
+        study.run.files_of("custody_history"),
+        study.topography.unit_list,
+        settings.extraction_date,
+    )
+
+
+def unit_admission_pool(
+    spark: SparkSession,
+    folder: str,
+    settings: Settings = DEFAULTS,
+    months_left: int = unit_use.MAX_MONTHS_LEFT,
+) -> DataFrame:
+    """Each month's candidates for a unit per facility, and how many of them enter one."""
+    study = Study.open(spark, folder, settings)
+    return unit_use.admission_pool(
+        study.units.marked_history,
+        study.eligibility.sentence_states,
+        study.run.files_of("custody_history").including(study.run.files_of("sentence_history")),
+        settings.extraction_date,
+        months_left,
     )
 
 

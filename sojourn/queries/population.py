@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sojourn.domain import movements, population
+from sojourn.domain.adjustments import adjustment_by_codes
 from sojourn.plans.study import Study
 from sojourn.settings import DEFAULTS, Settings
 from sojourn.sources.extracts import Extracts
@@ -24,6 +25,20 @@ def monthly_occupancy(spark: SparkSession, folder: str, settings: Settings = DEF
     )
 
 
+def cell_place_use(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Vacant and overfilled places per ward and year, and who holds the semi-liberty places."""
+    study = Study.open(spark, folder, settings)
+    periods = population.housed_periods(
+        study.extracts["custody_history"].withColumn("amenagement", adjustment_by_codes()),
+        study.run.files_of("custody_history"),
+        settings.extraction_date,
+        "id_ugc_ref",
+        "amenagement",
+    )
+    cells = study.topography.categorised_cells
+    return population.cell_place_use(periods, cells, settings.extraction_date)
+
+
 def facility_transfers(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly flows of people between facilities."""
     study = Study.open(spark, folder)

@@ -117,3 +117,13 @@ def adjustment_guard_crosstab(
     """What the execution and suspension test removes from the measures granted in units."""
     states = Study.open(spark, folder, settings).units.classified_presence
     return unit_views.granted_against_in_force(states)
+
+
+def planned_release_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the planned release date is missing or stale, and how far from the real one."""
+    study = Study.open(spark, folder)
+    return sentences.planned_release_audit(
+        study.extracts["sentence_history"],
+        study.run.files_of("sentence_history"),
+        study.eligibility.final_releases,
+    )

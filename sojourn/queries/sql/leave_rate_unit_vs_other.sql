@@ -1,39 +1,26 @@
--- uses: housed_days, unit_presence
-WITH person_days AS (
-    SELECT
-        nm_ecrou_init, on_date,
-        id_situ_penit IN (SELECT id_situ_penit FROM unit_presence) AS in_unit
-    FROM housed_days
-), exposure AS (
+-- uses: person_days, leave_events
+WITH exposure AS (
     SELECT
         year(on_date)::INT AS annee,
         count(*) FILTER (in_unit) AS days_unit,
         count(*) FILTER (NOT in_unit) AS days_other,
-        unnest(['any', 'escort', 'leave']) AS kind
+        unnest(['requested', 'granted', 'refused', 'taken', 'escort']) AS kind
     FROM person_days
     GROUP BY 1
 ), outings AS (
-    SELECT
-        year(on_date)::INT AS annee,
-        in_unit,
-        unnest(['any', CASE
-            WHEN upper(trim(cd_nature_mouvement)) = 'EXTRAC' THEN 'escort'
-            WHEN trim(cd_nature_mouvement) <> ''
-             AND cd_nature_mouvement NOT IN ('NA', '(ND)', '(NF)', '(NR)') THEN 'leave'
-        END]) AS kind
-    FROM (SELECT DISTINCT * FROM movements) m
-    JOIN person_days d ON d.nm_ecrou_init = m.nm_ecrou_init AND on_date = dt_mouvement_reel::DATE
-    WHERE tp_source = 'GENESIS' AND upper(trim(cd_type_mouvement)) = 'TMP'
+    SELECT year(on_date)::INT AS annee, in_unit, kind
+    FROM leave_events JOIN person_days USING (nm_ecrou_init, on_date)
 )
 SELECT
     annee, kind, days_unit, days_other,
     count(*) FILTER (in_unit) AS n_unit,
     count(*) FILTER (NOT in_unit) AS n_other,
-    n_unit / nullif(days_unit, 0) * 365.25 AS rate_unit,
-    n_other / nullif(days_other, 0) * 365.25 AS rate_other,
+    recorded,
+    if(recorded, n_unit / nullif(days_unit, 0) * 365.25, NULL) AS rate_unit,
+    if(recorded, n_other / nullif(days_other, 0) * 365.25, NULL) AS rate_other,
     if(n_unit > 0 AND n_other > 0, rate_unit / rate_other, NULL) AS rate_ratio,
     rate_ratio * exp(-1.959964 * sqrt(1 / n_unit + 1 / n_other)) AS ci_low,
     rate_ratio * exp(1.959964 * sqrt(1 / n_unit + 1 / n_other)) AS ci_high
-FROM exposure
+FROM (SELECT *, kind IN (SELECT kind FROM leave_events) AS recorded FROM exposure)
 LEFT JOIN outings USING (annee, kind)
-GROUP BY annee, kind, days_unit, days_other
+GROUP BY annee, kind, days_unit, days_other, recorded

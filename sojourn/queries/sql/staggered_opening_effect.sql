@@ -1,19 +1,11 @@
--- uses: ward_link_job, unit_list
+-- uses: facility_quarter_panel
 WITH openings AS (
-    SELECT
-        cd_etab_rat AS site,
-        date_diff('quarter', DATE '2000-01-01', min(least(dt_ouverture, d_app))) AS opened
-    FROM unit_list
-    GROUP BY site
+    SELECT cd_etablissement AS site, year(dt_opening) * 4 + quarter(dt_opening) AS opened
+    FROM unit_opening_dates
 ), rates AS (
-    SELECT
-        cd_etablissement AS site, date_diff('quarter', DATE '2000-01-01', dt_fin_elig) AS t,
-        avg(ap::INT) AS rate
-    FROM (
-        SELECT * FROM ward_link_job
-        QUALIFY episode_no = max(episode_no) OVER (PARTITION BY nm_ecrou_init)
-    )
-    GROUP BY ALL
+    SELECT cd_etablissement AS site, year(quarter_start) * 4 + quarter(quarter_start) AS t, rate
+    FROM facility_quarter_panel
+    WHERE site NOT IN (SELECT site FROM openings WHERE opened IS NULL)
 ), baselines AS (
     SELECT site, cohort, avg(rate) AS baseline
     FROM rates
@@ -56,6 +48,7 @@ SELECT
     sum(contribution) / sum(n_periods) AS effect,
     if(n_facilities > n_cohorts, sqrt(sum(influence ^ 2)) / sum(n_periods), NULL) AS std_err,
     effect - 1.959964 * std_err AS ci_low,
-    effect + 1.959964 * std_err AS ci_high
+    effect + 1.959964 * std_err AS ci_high,
+    bool_or(if(estimate = 'placebo', ci_low > 0 OR ci_high < 0, NULL)) OVER () AS placebo_fails
 FROM sites
 GROUP BY phase, elapsed

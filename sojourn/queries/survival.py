@@ -1,5 +1,7 @@
 """How long people wait for a sentence adjustment."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sojourn.domain import curves
@@ -7,6 +9,7 @@ from sojourn.domain.followup import FOLLOWUP_KEY
 from sojourn.domain.terms import FILE
 from sojourn.plans.study import Study
 from sojourn.settings import DEFAULTS, Settings
+from sojourn.sources.output import OutputFolder
 from sojourn.sources.scratch import checkpoint
 
 
@@ -42,7 +45,7 @@ def survival_quantile(spark: SparkSession, folder: str, settings: Settings = DEF
 def survival_jittered(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each file's place on its year's curve once seeded noise has broken the ties."""
     waits = Study.open(spark, folder, settings).eligibility.waits
-    return curves.survival_without_ties(waits, FOLLOWUP_KEY, "annee", settings.seed)
+    return curves.UntiedCurves(waits, FOLLOWUP_KEY, "annee", settings.seed).observations()
 
 
 def survival_by_ward_jittered(
@@ -50,7 +53,20 @@ def survival_by_ward_jittered(
 ) -> DataFrame:
     """Each ward episode's place on its ward type's curve once seeded noise has broken the ties."""
     waits = checkpoint(Study.open(spark, folder, settings).wards.waits)
-    return curves.survival_without_ties(waits, [FILE, "episode_no"], "ward", settings.seed)
+    return curves.UntiedCurves(waits, [FILE, "episode_no"], "ward", settings.seed).observations()
+
+
+def survival_unit_jittered(
+    spark: SparkSession, folder: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Untied curves in and outside units with 95% bands; reports their risk table and quantile."""
+    waits = Study.open(spark, folder, settings).wards.waits.withColumnRenamed("unit", "stratum")
+    untied = curves.UntiedCurves(checkpoint(waits), [FILE, "episode_no"], "stratum", settings.seed)
+    OutputFolder(spark, output).reports(
+        unit_jittered_risk_table=untied.risk_table(curves.WARD_HORIZON),
+        unit_jittered_quantile=untied.times_to_comparison_level(),
+    )
+    return untied.observations(with_band=True)
 
 
 def adjustment_incidence(
@@ -67,6 +83,17 @@ def adjustment_incidence_band(
     return curves.adjustment_incidence_band(Study.open(spark, folder, settings).eligibility.waits)
 
 
+def adjustment_incidence_risk_table(
+    spark: SparkSession,
+    folder: str,
+    settings: Settings = DEFAULTS,
+    levels: Sequence[float] = (0.1, curves.COMPARISON_LEVEL),
+) -> DataFrame:
+    """Numbers at risk, events so far and times to given levels for each type of adjustment."""
+    waits = Study.open(spark, folder, settings).eligibility.waits
+    return curves.adjustment_incidence_risk_table(waits, levels)
+
+
 def logrank_unit_vs_other(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """Cumulative incidence of competing events (Aalen and Johansen, 1978)."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sojourn.functions.logic import present
 from sojourn.operators.grouping import Grouping
 from sojourn.operators.scans import group_max, previous, running_sum
-from sojourn.stats.survival import log_band, product_limit
+from sojourn.stats.survival import LEVEL_TOLERANCE, log_band, product_limit
 
 # A standard error below this is rounding noise around an exact zero.
 _NEGLIGIBLE_ERROR = 1e-7
@@ -25,7 +25,7 @@ def cumulative_incidence(sample: DataFrame, time: str, cause: str) -> DataFrame:
     Returns:
         One row per cause and distinct time of the pooled sample: ``step``, ``n_risk``, the
         cause's ``n_event`` and ``incidence``, and for all causes together ``n_any_event``,
-        ``survival`` and the previous step's ``survival_before``.
+        ``n_censor``, ``survival`` and the previous step's ``survival_before``.
     """
     counts = sample.where(present(time)).groupBy(time, cause).count()
     is_event = F.isnotnull(cause)
@@ -46,6 +46,7 @@ def cumulative_incidence(sample: DataFrame, time: str, cause: str) -> DataFrame:
         "n_risk",
         F.zeroifnull(F.try_element_at("events_by_cause", cause)).alias("n_event"),
         F.col("n_event").alias("n_any_event"),
+        "n_censor",
         F.coalesce("before", F.lit(1.0)).alias("survival_before"),
         "survival",
     )
@@ -86,3 +87,30 @@ def incidence_band(curve: DataFrame, time: str, cause: str, grid: Sequence[int])
         )
         .withColumns(log_band("incidence", F.try_divide("std_err", "incidence")))
     )
+
+
+def incidence_risk_table(
+    curve: DataFrame, time: str, cause: str, grid: Sequence[int], levels: Mapping[str, float]
+) -> DataFrame:
+    """Read whole incidence curves at fixed times, and find when they reach given levels.
+
+    Returns:
+        One row per cause and time ``at`` of the ``grid``: ``n_risk``, then up to that time
+        ``cum_events``, ``cum_competing`` and ``cum_censored``, and under each name in ``levels``
+        the first time at which the whole curve is that high, or null.
+    """
+    so_far = {
+        "cum_events": "n_event",
+        "cum_competing": "n_any_event - n_event",
+        "cum_censored": "n_censor",
+    }
+    has_risen = {name: F.col("incidence") >= levels[name] - LEVEL_TOLERANCE for name in levels}
+    return (
+        curve.withColumn("at", F.explode(F.lit(list(grid))))
+        .groupBy(cause, "at")
+        .agg(
+            F.expr(f"max(IF({time} >= at, n_risk, 0)) AS n_risk"),
+            *(F.expr(f"sum(IF({time} <= at, {n}, 0)) AS {name}") for name, n in so_far.items()),
+            *(F.min(F.when(test, F.col(time))).alias(name) for name, test in has_risen.items()),
+        )
+    )

@@ -16,11 +16,9 @@ from sojourn.operators.scans import group_sum, running_sum
 def _cumulative_counts(
     rows: DataFrame, by: Sequence[str], value: str, sums: Sequence[str] = ()
 ) -> DataFrame:
-    """Per group and level: the rank ``_up_to`` of its last row, and the group's size ``n``."""
-    histogram = (
-        rows.where(present(value))
-        .groupBy(*by, value)
-        .agg(F.count("*").alias("_rows"), *(F.sum(name).alias(name) for name in sums))
+    """Per group and level: the rank ``_up_to`` of its last value, and the number ``n`` of all."""
+    histogram = rows.groupBy(*by, value).agg(
+        F.count(value).alias("_rows"), *(F.sum(name).alias(name) for name in sums)
     )
     groups = Grouping.bounded(*by)
     return groups.scan(histogram, [value], _up_to=running_sum("_rows"), n=group_sum("_rows"))
@@ -35,7 +33,7 @@ def percentiles(
         The ``by`` columns, ``pct``, the group's number ``n`` of non-null values, and ``value``.
     """
     return (
-        _cumulative_counts(rows, by, value)
+        _cumulative_counts(rows.where(present(value)), by, value)
         .withColumn("pct", F.explode(F.lit(list(percents))))
         .where("_up_to * 100 >= n * pct")
         .groupBy(*by, "pct", "n")
@@ -49,8 +47,8 @@ def median_and_sums(
     """Each group's ``median``, the mean of the middle two values if their number is even.
 
     Returns:
-        The ``by`` columns, then over the rows with a value: their number ``n``, the totals of
-        the ``sums`` columns, and ``median``.
+        The ``by`` columns, the number ``n`` of non-null values, the totals of the ``sums``
+        columns over all rows, and ``median``, which is null for a group without values.
     """
     lower = F.min(F.when(F.expr("2 * _up_to >= n"), F.col(value)))
     upper = F.min(F.when(F.expr("2 * _up_to > n"), F.col(value)))

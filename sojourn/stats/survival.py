@@ -18,7 +18,7 @@ from sojourn.operators.scans import position, previous, running_sum
 Z_95 = 1.959964
 
 # A curve this close to a level has reached it; products of fractions are not exact in floats.
-_LEVEL_TOLERANCE = 1e-9
+LEVEL_TOLERANCE = 1e-9
 
 
 def uniform_noise(row_key: Sequence[str], seed: int) -> Column:
@@ -122,7 +122,7 @@ def risk_table(
 
 def time_to_level(curve: DataFrame, strata: Sequence[str], time: str, level: float) -> DataFrame:
     """The first time at which each whole curve is at or below ``level``; null if it never is."""
-    fallen = F.col("survival") <= level + _LEVEL_TOLERANCE
+    fallen = F.col("survival") <= level + LEVEL_TOLERANCE
     return curve.groupBy(*strata).agg(
         F.max("n_risk").alias("n_obs"),
         F.sum("n_event").alias("n_events"),

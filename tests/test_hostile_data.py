@@ -29,6 +29,10 @@ STUDY_TABLES = {
     "study_cohort": "wards.cohort",
     "unit_stay_outcomes": "units.outcomes",
     "unit_flow_report_job": "units.report",
+    "unit_exit_matching_job": "units.matched_exits",
+    "facility_quarter_panel": "evaluation.panel",
+    "leave_rate_unit_vs_other": "evaluation.leave_rates",
+    "unit_evaluation_job": "evaluation.answers",
 }
 
 
@@ -86,6 +90,7 @@ def test_study_table_matches_its_statement(study, folder, name):
 @pytest.mark.parametrize(
     "name",
     [
+        "cell_place_use",
         "cell_state_runs",
         "extract_profile",
         "facility_transfers",
@@ -94,7 +99,9 @@ def test_study_table_matches_its_statement(study, folder, name):
         "monthly_occupancy",
         "movement_custody_state",
         "movement_gaps",
+        "planned_release_audit",
         "sentence_dates_next_end",
+        "unit_admission_pool",
         "ward_before_unit",
     ],
 )

@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from sojourn.plans import eligibility, jobs, topography, units, wards
+from sojourn.plans import eligibility, evaluation, jobs, topography, units, wards
 from sojourn.plans.study import Study
 from sojourn.queries.statements import Statements
 from sojourn.settings import Settings
@@ -103,6 +103,28 @@ def test_the_ward_job_needs_only_its_own_extracts_and_the_written_tables(
     assert_as_stated(episodes, wards.WARD_EPISODES, sample)
 
 
+def test_the_evaluation_starts_from_the_written_tables(spark, sample, restarted, tmp_path):
+    for name in ("suivi_ap", "eligible_quartier_ap"):
+        shutil.copytree(restarted[0] / name, tmp_path / "out" / name)
+    folder = copy_extracts(sample, tmp_path / "in", evaluation.INPUTS)
+    answers = jobs.unit_evaluation_job(spark, folder, str(tmp_path / "out"))
+    statement = Statements().standalone("unit_evaluation_job")
+    assert_matches_sql(answers, open_extracts(sample), statement)
+    assert sum(bool(text_rows(report)) for report in (tmp_path / "out/reports").iterdir()) == 5
+
+
+def test_exit_matching_delivers_its_controls_and_replaces_them(spark, sample, tmp_path):
+    for _ in range(2):
+        matched = jobs.unit_exit_matching_job(spark, sample, str(tmp_path))
+    statement = Statements().standalone("unit_exit_matching_job")
+    assert_matches_sql(matched, open_extracts(sample), statement)
+    by_type = text_rows(tmp_path / "reports/matched_stays_by_exit_type")
+    assert sum(int(row["n"]) for row in by_type) == matched.count()
+    measures = text_rows(tmp_path / "reports/exits_granted_against_in_force")
+    n_exits = sum(int(row[name]) for row in measures for name in row if name.startswith("n_"))
+    assert n_exits == matched.where("exit_id IS NOT NULL").count()
+
+
 def test_a_later_stage_can_start_from_a_written_table(
     spark, sample, small_sample, restarted, tmp_path
 ):

@@ -4,10 +4,12 @@ import re
 
 import pytest
 
+from sojourn.operators.grouping import MIN_HOT_ROWS_CONF
 from sojourn.plans import base
 from sojourn.plans.study import Study
 from sojourn.queries import population
-from tests.build import session_conf
+from tests.build import custody_state, session_conf
+from tests.cases import study_of
 
 
 @pytest.fixture
@@ -57,3 +59,35 @@ def test_code_lists_are_broadcast_only_while_small(spark, small_sample, plan_of,
     assert "Broadcast" in plan_of(Study.open(spark, small_sample).topography.cell_states)
     monkeypatch.setattr(base, "MAX_BROADCAST_BYTES", 100)
     assert "Broadcast" not in plan_of(Study.open(spark, small_sample).topography.cell_states)
+
+
+def test_a_hot_key_is_found_however_well_it_compresses(spark, tmp_path):
+    copies = spark.range(3_000_000).selectExpr(
+        "'0042' AS nm_ecrou_init", "TIMESTAMP_NTZ '2020-01-01' AS dt_ecrou_initial"
+    )
+    copies.write.parquet(str(tmp_path / "custody_start.parquet"))
+    study = Study.open(spark, str(tmp_path))
+    assert study.extracts.signature("custody_start").n_bytes < 1024**2
+    assert len(study.run.files_of("custody_start").hot) == 1
+
+
+def test_the_history_is_restricted_to_eligible_files_before_any_window(
+    spark, small_sample, plan_of
+):
+    plan = plan_of(Study.open(spark, small_sample).eligibility.custody_states)
+    assert plan.count("Join") == 1
+    assert "Window" not in plan.partition("Join")[2]
+
+
+def test_unit_presence_scans_the_history_once_even_with_hot_cells(spark, sample, plan_of):
+    with session_conf(spark, {MIN_HOT_ROWS_CONF: "2000"}):
+        plan = plan_of(Study.open(spark, sample).units.presence)
+    assert plan.count("custody_history.parquet") == 1
+    assert "id_ugc_ref" not in shuffle_keys(plan)
+
+
+@pytest.mark.parametrize(("cell_id", "n_hot"), [(-3, 0), (-2, 1)])
+def test_unknown_cells_never_cause_a_split(spark, cell_id, n_hot):
+    states = [custody_state(n, str(n), "2020-01-01", id_ugc_ref=cell_id) for n in range(50)]
+    with session_conf(spark, {MIN_HOT_ROWS_CONF: "10"}):
+        assert len(study_of(spark, custody_history=states).run.assigned_cells().hot) == n_hot

@@ -56,6 +56,7 @@ def test_query_matches_its_statement(results, sample, query_name):
     [
         (survival.survival_jittered, "annee", "year"),
         (survival.survival_by_ward_jittered, "ward", "ward"),
+        (survival.survival_unit_jittered, "stratum", "unit"),
     ],
 )
 def test_noise_moves_only_events_and_curves_follow(spark, sample, stated, query, stratum, analysis):

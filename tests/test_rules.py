@@ -3,65 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from sojourn import Extracts, Settings, Study
-from sojourn.domain import adjustments, effects, leave, openings
+from sojourn import Settings
+from sojourn.domain import adjustments, effects, openings
 from sojourn.domain.terms import FILE
 from sojourn.operators.grouping import Grouping
-from sojourn.sources.schemas import SCHEMAS
 from tests.build import custody_state, day, extract, release, table
+from tests.cases import OPEN, SITE, UNIT, cell, followed_files, in_cell, study_of
 from tests.compare import assert_rows, rows_of
 
-OPEN = "9999-12-31"
-SITE = "07900001"
-
-
-def study_of(spark, settings=None, **records) -> Study:
-    tables = {name: extract(spark, name, *records.get(name, ())) for name in SCHEMAS}
-    return Study(Extracts(spark, **tables), settings or Settings())
-
-
-def sentence(row_id, file, start, planned, years, end=OPEN):
-    length = {f"qtm_ferme_tacc_{unit}": "0" for unit in "msj"} | {"qtm_ferme_tacc_a": str(years)}
-    span = {"dt_debut_situ_penale": start, "dt_fin_situ_penale": end, "dt_libe_prev": planned}
-    return {"id_situ_penale": row_id, "tp_source": "GENESIS", FILE: file} | span | length
-
-
-def cell(row_id, cell_id, start="2014-01-01", **more):
-    version = {"id_ugc_histo": row_id, "id_ugc": cell_id, "date_debut": start}
-    return version | {"cd_etablissement": SITE, "flag_validite": "Y"} | more
-
-
-def followed_files(spark, settings=None, **more) -> Study:
-    """Three one-year sentences from January 2020, and one whose eligibility is interrupted."""
-    names = ["tagged", "paroled", "served", "twice"]
-    records = {
-        "sentence_history": [
-            *(sentence(n, file, "2020-01-01", "2020-12-30", 1) for n, file in enumerate(names[:3])),
-            sentence(4, "twice", "2020-01-01", "2020-12-30", 1, end="2020-03-01"),
-            sentence(5, "twice", "2020-03-02", "2030-01-01", 10, end="2020-06-01"),
-            sentence(6, "twice", "2020-06-02", "2020-12-30", 1),
-            sentence(7, "latest", "2023-10-01", None, 1),
-        ],
-        "movements": [
-            release(1, "tagged", "2020-12-30"),
-            release(2, "paroled", "2020-09-15", "LC"),
-            release(3, "served", "2020-11-01", "LCTRT"),
-            release(4, "twice", "2020-12-30"),
-        ],
-        "custody_start": [{FILE: file, "dt_ecrou_initial": "2020-01-01"} for file in names],
-        "custody_history": [
-            custody_state(1, "tagged", "2020-01-01", "2020-12-30"),
-            custody_state(2, "tagged", "2020-12-31", OPEN, cd_motif_hebergement="PSE"),
-            custody_state(3, "served", "2020-01-01", "2020-05-01", **in_cell(1)),
-            custody_state(4, "served", "2020-05-02", "2020-11-01", **in_cell(2)),
-        ],
-    }
-    return study_of(spark, settings, **records, **more)
-
-
-def in_cell(cell_id: int) -> dict:
-    return {"id_ugc_ref": cell_id, "cd_etablissement": SITE}
-
 
 def test_the_followup_counts_parole_and_leaves_out_interrupted_eligibility(spark):
     plan = followed_files(spark).eligibility
@@ -160,20 +109,6 @@ def test_categories_are_rebuilt_from_facility_label_and_flags(spark):
     assert_rows(categorised.select("id_ugc", "cd_categ_admin_red"), enumerate(expected, start=1))
 
 
-UNIT = {
-    "structures": [
-        {
-            "nm_type_structure": 3729,
-            "lc_structure": "SAS TEST",
-            "dt_application": "2022-01-01",
-            "cd_orig_structure_rattach": "79",
-            "nm_structure_rattach": "1",
-        }
-    ],
-    "cells": [cell(1, 1, type_quartier="SAS")],
-}
-
-
 def test_exits_from_a_unit_are_typed_by_precedence_and_escapes_do_not_count(spark):
     files = ["automatic", "supervised", "adjusted", "escaped"]
     stays = [
@@ -198,36 +133,6 @@ def test_exits_from_a_unit_are_typed_by_precedence_and_escapes_do_not_count(spar
     assert [row[1:] for row in national] == [(4, 0), (0, 4), (0, 3), (0, 1), (0, 1), (0, 1)]
 
 
-def test_leave_is_counted_where_the_person_was_housed_and_apart_from_escorts(spark):
-    def outing(row_id, time, nature):
-        return release(row_id, "A", time, cd_type_mouvement="TMP", cd_nature_mouvement=nature)
-
-    study = study_of(
-        spark,
-        **UNIT,
-        custody_history=[
-            custody_state(1, "A", "2023-01-01", "2023-01-20", **in_cell(9)),
-            custody_state(2, "A", "2023-01-21", "2023-01-30", **in_cell(1)),
-        ],
-        movements=[
-            outing(1, "2023-01-20 23:00", "PERM"),
-            outing(2, "2023-01-21", "PERM"),
-            outing(3, "2023-01-22", "EXTRAC"),
-            outing(4, "2023-01-31", "PERM"),
-        ],
-    )
-    rates = leave.leave_rates(
-        study.extracts["movements"],
-        study.housed_periods,
-        study.units.presence,
-        Grouping.bounded(FILE),
-    )
-    assert_rows(
-        rates.select("kind", "days_unit", "days_other", "n_unit", "n_other", "rate_ratio"),
-        [("leave", 10, 20, 1, 1, 2.0), ("escort", 10, 20, 1, 0, None), ("any", 10, 20, 2, 1, 4.0)],
-    )
-
-
 def test_a_move_into_a_new_unit_shows_as_relief_of_the_remand_ward(spark):
     def arrival(row_id, file, start, facility, category):
         place = {"cd_etablissement": facility, "cd_categ_admin": category}
@@ -258,7 +163,7 @@ def test_a_move_into_a_new_unit_shows_as_relief_of_the_remand_ward(spark):
         Grouping.bounded("id_ugc"),
         day("2023-10-01"),
     )
-    relief = openings.effect_on_crowding(occupancy, study.topography.unit_list)
+    relief = openings.effect_on_crowding(occupancy, study.evaluation.openings)
     summary = relief.where("estimate <> 'by_period'").select("estimate", "effect")
     assert_rows(summary, [("overall", -0.5), ("placebo", 0.0)])
 
