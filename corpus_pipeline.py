@@ -5,6 +5,8 @@ All but the last return the columns that they were given. Null and empty texts l
 stage; a later stage that is run by itself treats them as empty. An empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from sojourn.llm import bpe, decontamination, language, pii, simhash
 from sojourn.llm.queries import WORD_TOKENIZER, read_table, tokenizer_path
 from sojourn.llm.tables import materialise
 from sojourn.operators.joins import broadcast_if_small
+from sojourn.session import build_session
 from sojourn.sources.scratch import checkpoint, scratch_folder
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -75,3 +78,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = materialise(stage(spark, docs, sf_dir), f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("input", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder in which each stage gets a new subfolder")
+    args = parser.parse_args()
+    run(build_session(), args.input, args.output)
+
+
+if __name__ == "__main__":
+    main()
