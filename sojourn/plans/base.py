@@ -69,9 +69,7 @@ class Run:
         checkpointed if several steps have it ``shared``. ``build`` is only called when needed.
         """
         if self.publishes(table):
-            return self.output.table(
-                table.name, table.order, lambda: self._obtain(table, build, shared=True)
-            )
+            return self.output.table(table.name, table.order, lambda: self._obtain(table, build))
         return self._obtain(table, build, shared=shared)
 
     def files_of(self, extract: str) -> Grouping:
@@ -99,7 +97,9 @@ class Run:
     def _stamp(self) -> str:
         return stamp_of(self.extracts, self.settings)
 
-    def _obtain(self, table: Table, build: Callable[[], DataFrame], *, shared: bool) -> DataFrame:
+    def _obtain(
+        self, table: Table, build: Callable[[], DataFrame], *, shared: bool = False
+    ) -> DataFrame:
         if self.settings.tables_from:
             spark, path = self.extracts.spark, f"{self.settings.tables_from}/{table.name}"
             receipt = read_receipt(spark, path)

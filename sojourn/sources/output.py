@@ -82,7 +82,7 @@ class OutputFolder:
     def table(self, name: str, order: Sequence[str], build: Callable[[], DataFrame]) -> DataFrame:
         """Build a table and write it sorted, unless it can be kept; then read it back.
 
-        Sorting reads the rows twice, so ``build`` should checkpoint them if they are costly.
+        To find its ranges, the sort repeats the steps after the last shuffle but no earlier ones.
         """
         path = f"{self.path}/{name}"
         receipt = read_receipt(self.spark, path)
