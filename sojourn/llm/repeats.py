@@ -21,11 +21,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.llm.suffix_index import STRETCH, SuffixIndex
+from sojourn.llm.buckets import Buckets
+from sojourn.llm.suffix_index import DOC, STRETCH, SuffixIndex
 from sojourn.llm.tables import covered, keyed_texts_of, let, materialise, merged_spans, splice
 from sojourn.llm.tasks import Batches, Columns, by_size, map_stream
 from sojourn.operators.grouping import Grouping
-from sojourn.sources.scratch import temporary_folder
+from sojourn.sources.scratch import scratch_folder, temporary_folder
 
 _DIGEST_BYTES = 16
 
@@ -91,7 +92,7 @@ def _bands(data: bytes, lead: int, layout: _Layout, width: int) -> Iterator[tupl
 def _compare(
     batches: Batches, layout: _Layout, width: int, min_length: int, batch_bytes: int
 ) -> Iterator[Columns]:
-    """Repeated ranges as rows without ``data``, and the bands of groups that may go on elsewhere."""
+    """Repeated ranges as rows without ``data``, and bands of groups that may go on elsewhere."""
     for batch in by_size("data", batch_bytes)(batches):
         coded = batch["data"].dictionary_encode()
         stretches, numbers = coded.dictionary.to_pylist(), coded.indices.to_numpy()
@@ -109,7 +110,7 @@ def _compare(
             "data": pa.nulls(len(rows) // 2),
         }
 
-        keys = [data[lead:][: layout.key] for data, lead in zip(stretches, leads[examples].tolist())]
+        keys = [data[lead : lead + layout.key] for data, lead in zip(stretches, leads[examples])]
         outermost = {keys[numbers[0]], keys[numbers[-1]]}
         handed_on = (
             (row, starts[row] + start, lead, data)
@@ -135,19 +136,21 @@ def _with_data(stretches: DataFrame, texts: DataFrame) -> DataFrame:
     return texts.join(own, "doc").select("doc", F.inline(let(F.col("text").cast("binary"), cut)))
 
 
-def repeated_spans(index: SuffixIndex, docs: DataFrame, batch_bytes: int = 8 * 1024**2) -> DataFrame:
+def repeated_spans(
+    index: SuffixIndex, texts: DataFrame, batch_bytes: int = 8 * 1024**2
+) -> DataFrame:
     """Per ``doc`` that has any, the maximal byte ``spans`` covered by windows that occur twice.
 
     Args:
         index: The index of the corpus.
-        docs: All documents that were added to it.
+        texts: All documents that were added to it, as given by ``keyed_texts_of``.
         batch_bytes: How many bytes of stretches a task compares at once.
     """
     matches = index.matches()
     ranges = matches.where("lead IS NULL").drop("lead")
-    pending = _with_data(matches.where("lead IS NOT NULL"), keyed_texts_of(docs))
+    pending = _with_data(matches.where("lead IS NOT NULL"), texts)
     layout = _Layout(index.min_length, index.depth)
-    with temporary_folder(docs.sparkSession, "repeats") as folder:
+    with temporary_folder(texts.sparkSession, "repeats") as folder:
         for step, width in enumerate((math.isqrt(layout.n_offsets), 1)):
             key = F.substring("data", F.col("lead") + 1, layout.key)
             order = [key, F.xxhash64("data"), F.xxhash64("doc", "start")]
@@ -190,21 +193,21 @@ def remove_repeats(
         ``doc_id``, ``n_bytes``, ``n_removed``, the removed ``spans`` as byte offsets with exclusive
         ends, and the ``kept`` bytes, which may begin or end inside a character.
     """
-    batch = F.pmod(F.xxhash64("doc_id"), F.lit(n_batches))
-    with temporary_folder(docs.sparkSession, "suffixes") as folder:
-        index = SuffixIndex(docs.sparkSession, folder, min_length, min(depth, min_length))
+    spark, batch = docs.sparkSession, F.pmod(F.xxhash64("doc_id"), F.lit(n_batches))
+    # The texts are joined twice, with their stretches and with their spans, but shuffled only once.
+    n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by_doc = Buckets(spark, f"{DOC}, text string", "doc", n_buckets)
+    texts = by_doc.write(by_doc.deal(keyed_texts_of(docs)), scratch_folder(spark, "texts"))
+    with temporary_folder(spark, "suffixes") as folder:
+        index = SuffixIndex(spark, folder, min_length, min(depth, min_length))
         for number in range(n_batches):
             index.add(docs.where(batch == number))
-        repeated = repeated_spans(index, docs)
+        repeated = repeated_spans(index, texts)
     spans = F.coalesce("spans", F.array())
-    return (
-        keyed_texts_of(docs)
-        .join(repeated, "doc", "left")
-        .select(
-            "doc.doc_id",
-            F.octet_length("text").cast("long").alias("n_bytes"),
-            covered(spans).alias("n_removed"),
-            spans.alias("spans"),
-            splice(F.col("text").cast("binary"), spans, lambda _: F.lit("")).alias("kept"),
-        )
+    return texts.join(repeated, "doc", "left").select(
+        "doc.doc_id",
+        F.octet_length("text").cast("long").alias("n_bytes"),
+        covered(spans).alias("n_removed"),
+        spans.alias("spans"),
+        splice(F.col("text").cast("binary"), spans, lambda _: F.lit("")).alias("kept"),
     )

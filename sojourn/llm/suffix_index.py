@@ -14,8 +14,7 @@ Levels are Parquet tables bucketed and sorted alike, so that scans and merges ne
 """
 
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from functools import partial, reduce
 
 import numpy as np
@@ -24,13 +23,16 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sojourn.llm.tables import keyed_texts_of, materialise, releasing_shuffles, temporary_table
+from sojourn.llm.buckets import Buckets
+from sojourn.llm.tables import keyed_texts_of, materialise, temporary_table
 from sojourn.llm.tasks import Columns, binaries_of, by_size, bytes_of, map_batches, run_bounds
 from sojourn.operators.grouping import Grouping
 from sojourn.sources import files
 
+DOC = "doc struct<doc_id: long, version: long>"
+
 # A stretch: the bytes of the consecutive windows that share the anchor ``lead`` bytes into it.
-STRETCH = "doc struct<doc_id: long, version: long>, start int, end int, lead int"
+STRETCH = f"{DOC}, start int, end int, lead int"
 _STRETCH_COLUMNS = ("doc", "start", "end", "lead")
 
 # A suffix has one entry per level. Its stretch is null if it has several, all reported already.
@@ -140,6 +142,7 @@ class SuffixIndex:
         }
         if self._state["parameters"] != [min_length, depth]:
             raise ValueError(f"{folder} has min_length and depth {self._state['parameters']}")
+        self._shards = Buckets(spark, _LEVEL, "suffix", self._state["n_shards"])
 
     @property
     def level_sizes(self) -> list[int]:
@@ -147,14 +150,14 @@ class SuffixIndex:
         return [size for size, _ in self._state["levels"]]
 
     def add(self, docs: DataFrame) -> None:
-        """Index a batch of new documents, and record its matches with itself and all earlier ones."""
+        """Index a batch of new documents and record its matches with itself and earlier ones."""
         sample = partial(_sample_suffixes, min_length=self.min_length, depth=self.depth)
         sampled = map_batches(keyed_texts_of(docs), sample, f"{STRETCH}, suffix binary", by_size())
         matches = f"matches-{uuid.uuid4().hex}"
         with temporary_table(sampled) as suffixes:
-            only = F.when(F.count("*") == 1, F.first(F.struct(*_STRETCH_COLUMNS)))
-            entries = suffixes.where("lead IS NOT NULL").groupBy("suffix").agg(only.alias("stretch"))
-            name = self._write_level(entries.repartition(self._state["n_shards"], "suffix"))
+            only = F.when(F.count("*") == 1, F.first(F.struct(*_STRETCH_COLUMNS))).alias("stretch")
+            entries = suffixes.where("lead IS NOT NULL").groupBy("suffix").agg(only)
+            name = self._write_level(self._shards.deal(entries))
             materialise(self._scan(suffixes, self._read_level(name)), f"{self._folder}/{matches}")
 
         levels, size = list(self._state["levels"]), 1
@@ -197,25 +200,8 @@ class SuffixIndex:
 
     def _write_level(self, entries: DataFrame) -> str:
         name = f"level-{uuid.uuid4().hex}"
-        with self._as_table(name) as table, releasing_shuffles(self._spark):
-            entries.write.insertInto(table)
+        self._shards.write(entries, f"{self._folder}/{name}")
         return name
 
     def _read_level(self, name: str) -> DataFrame:
-        with self._as_table(name) as table:
-            return self._spark.table(table)
-
-    @contextmanager
-    def _as_table(self, name: str) -> Iterator[str]:
-        """Only a catalogue can tell Spark of buckets. Dropping the entry leaves the files alone."""
-        table = f"suffix_level_{uuid.uuid4().hex}"
-        self._spark.sql(
-            f"CREATE TABLE {table} ({_LEVEL}) USING parquet OPTIONS (compression 'zstd') "
-            f"CLUSTERED BY (suffix) SORTED BY (suffix) INTO {self._state['n_shards']} BUCKETS "
-            "LOCATION {path}",
-            path=f"{self._folder}/{name}",
-        )
-        try:
-            yield table
-        finally:
-            self._spark.sql(f"DROP TABLE {table}")
+        return self._shards.read(f"{self._folder}/{name}")

@@ -10,6 +10,8 @@ import pytest
 from sojourn.llm import queries, suffix_index
 from sojourn.llm.repeats import remove_repeats, repeated_spans
 from sojourn.llm.suffix_index import SuffixIndex
+from sojourn.llm.tables import keyed_texts_of
+from tests.build import session_conf
 from tests.compare import assert_rows
 from tests.llm.corpus import docs_of, odd_rows, plan_of, prose, sample_rows
 
@@ -60,8 +62,9 @@ def test_a_growing_index_finds_every_repeat(spark, tmp_path, min_length, depth):
     assert sizes == [[1], [2], [2, 1], [4], [4, 1]]
     assert not [table for table in spark.catalog.listTables() if "suffix" in table.name]
     # Batches this small cut nearly every group.
-    found = repeated_spans(index, docs_of(spark, rows), batch_bytes=300).select("doc.doc_id", "spans")
-    assert_rows(found, [(row[0], row[3]) for row in remove_by_hand(rows, min_length) if row[3]])
+    found = repeated_spans(index, keyed_texts_of(docs_of(spark, rows)), batch_bytes=300)
+    expected = [(row[0], row[3]) for row in remove_by_hand(rows, min_length) if row[3]]
+    assert_rows(found.select("doc.doc_id", "spans"), expected)
 
 
 def test_a_passage_in_most_texts(spark, either_plan):
@@ -93,4 +96,8 @@ def test_an_empty_table(spark):
 def test_the_query_matches_counting(spark, small_sample):
     rows = remove_by_hand(sample_rows(small_sample, "documents", "doc_id", "text"), 400)
     expected = [(*row[:3], len(row[3]), hashlib.sha256(row[4]).hexdigest()) for row in rows]
-    assert_rows(queries.repeated_passages(spark, small_sample), expected)
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = queries.repeated_passages(spark, small_sample)
+        # Only the spans are shuffled to meet their texts.
+        assert plan_of(result).count("Exchange") == 1
+        assert_rows(result, expected)
