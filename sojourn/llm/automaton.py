@@ -22,6 +22,9 @@ START: State = array("I")
 # Stands for the end-of-word suffix, and is not in the byte alphabet.
 _WORD_END = " "
 
+# So many letters rule out most long arcs before any is tried.
+_LOOKAHEAD = 4
+
 
 class Arc(NamedTuple):
     """The transitions on one token."""
@@ -88,7 +91,7 @@ class MergeAutomaton:
             {spelling(token): token_id for token, token_id in model["vocab"].items()},
             [(spelling(left), spelling(right)) for left, right in pairs],
         )
-        self._longest = {token[0]: len(token) for token in sorted([_WORD_END, *self.arcs], key=len)}
+        self._longest = {token[:_LOOKAHEAD]: len(token) for token in sorted(self.arcs, key=len)}
 
     def encode(self, word: str) -> list[int]:
         """The ids along the one path that spells a word.
@@ -97,11 +100,11 @@ class MergeAutomaton:
         each position, so none is entered twice and the time is linear in the word's length.
         """
         word += self._word_end
-        arcs, path = self.arcs, []
-        start, state = 0, START
-        while start < len(word):
-            end = min(len(word), start + self._longest[word[start]])
-            while not ((arc := arcs.get(word[start:end])) and has_arc(state, arc.label)):
+        arc_of, longest, size = self.arcs.get, self._longest.get, len(word)
+        start, state, path = 0, START, []
+        while start < size:
+            end = min(size, start + longest(word[start : start + _LOOKAHEAD], _LOOKAHEAD - 1))
+            while (arc := arc_of(word[start:end])) is None or not has_arc(state, arc.label):
                 end -= 1
                 while end == start:
                     start, state, _ = path.pop()

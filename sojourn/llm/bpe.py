@@ -5,7 +5,7 @@ splits it into words; the results equal those of its ``encode`` and ``decode``.
 """
 
 from array import array
-from functools import cached_property
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from sojourn.llm.automaton import MergeAutomaton
 from sojourn.llm.tables import texts_of
 from sojourn.llm.tasks import Columns, by_size, lists_of, map_batches, offsets_of
-from sojourn.llm.vocabulary import ChunkMemo, Vocabulary
+from sojourn.llm.vocabulary import MEMO_PIECE_BYTES, ChunkMemo, Vocabulary
 
 
 def _byte_values() -> dict[str, int]:
@@ -28,20 +28,33 @@ def _byte_values() -> dict[str, int]:
     return {letter: ord(letter) if ord(letter) < 256 else next(free) for letter in letters}
 
 
+def _labels(ids: dict[str, int], as_bytes: bool) -> pa.Array:
+    """The label of each id, null if it has none; ``as_bytes`` undoes the byte alphabet."""
+    values, labels = _byte_values(), [None] * (max(ids.values()) + 1)
+    for token, token_id in ids.items():
+        spells_bytes = as_bytes and all(letter in values for letter in token)
+        labels[token_id] = bytes(map(values.get, token)) if spells_bytes else token.encode()
+    return pa.array(labels, pa.binary())
+
+
 class Codec:
-    """Encodes and decodes batches. It compiles its tables on first use, once per worker."""
+    """A compiled tokenizer that encodes and decodes batches."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._vocabulary = vocabulary
-        self._decoder = (vocabulary.section("decoder") or {}).get("type")
-        if self._decoder not in (None, "ByteLevel"):
-            raise ValueError(f"the {self._decoder} decoder is not supported")
-        self._memo = ChunkMemo("i")
+        decoder = (vocabulary.definition["decoder"] or {}).get("type")
+        if decoder not in (None, "ByteLevel"):
+            raise ValueError(f"the {decoder} decoder is not supported")
+        self._splitter = vocabulary.splitter
+        self._automaton = MergeAutomaton(vocabulary.definition["model"])
+        self._labels = _labels(vocabulary.tokenizer.get_vocab(), as_bytes=bool(decoder))
+        self._separator = b"" if decoder else b" "
+        self._id_type = vocabulary.id_type
+        self._memo = ChunkMemo(self._id_type)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        ids, offsets = self._memo.apply(texts, self._encode_chunk)
-        return lists_of(offsets, ids)
+        ids, offsets = self._memo.apply(texts, partial(map, self._encode_chunk))
+        return lists_of(offsets, ids.astype(np.int32))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The labels of the arcs, as the bytes they spell or, without a decoder, between blanks."""
@@ -50,25 +63,12 @@ class Codec:
         offsets = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
         if labels.null_count:
             offsets = offsets_of(np.asarray(labels.is_valid()))[offsets]
-        joined = pc.binary_join(lists_of(offsets, labels.drop_null()), b"" if self._decoder else b" ")
+        joined = pc.binary_join(lists_of(offsets, labels.drop_null()), self._separator)
         return pa.array([data.decode(errors="replace") for data in joined.to_pylist()], pa.string())
 
-    @cached_property
-    def _automaton(self) -> MergeAutomaton:
-        return MergeAutomaton(self._vocabulary.section("model"))
-
-    @cached_property
-    def _labels(self) -> pa.Array:
-        ids, values = self._vocabulary.tokenizer.get_vocab(), _byte_values()
-        labels = [None] * (max(ids.values()) + 1)
-        for token, token_id in ids.items():
-            spells_bytes = self._decoder and all(letter in values for letter in token)
-            labels[token_id] = bytes(map(values.get, token)) if spells_bytes else token.encode()
-        return pa.array(labels, pa.binary())
-
     def _encode_chunk(self, chunk: str) -> bytes:
-        ids = array("i")
-        for word in self._vocabulary.words(chunk):
+        ids = array(self._id_type)
+        for word in self._splitter.words(chunk):
             ids.extend([word] if isinstance(word, int) else self._automaton.encode(word))
         return ids.tobytes()
 
@@ -99,7 +99,7 @@ def encode(docs: DataFrame, tokenizer_path: str, *, and_decode: bool = False) ->
         return {"doc_id": piece["doc_id"], "ids": ids, "decoded": decoded}
 
     schema = "doc_id long, ids array<int>" + (", decoded string" if and_decode else "")
-    return map_batches(texts_of(docs), work, schema, by_size())
+    return map_batches(texts_of(docs), work, schema, by_size("text", MEMO_PIECE_BYTES))
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:

@@ -7,10 +7,11 @@ budgets are then looked up in it.
 """
 
 import re
-from array import array
+import struct
 from bisect import bisect_left
-from functools import cached_property
-from itertools import accumulate
+from collections.abc import Iterator
+from functools import partial
+from itertools import compress
 from operator import sub
 
 import ahocorasick
@@ -23,42 +24,47 @@ from pyspark.sql import functions as F
 from sojourn.llm.automaton import START, MergeAutomaton, has_arc
 from sojourn.llm.tables import texts_of
 from sojourn.llm.tasks import Columns, by_size, lists_of, map_batches
-from sojourn.llm.vocabulary import ChunkMemo, Vocabulary
+from sojourn.llm.vocabulary import MEMO_PIECE_BYTES, ChunkMemo, Vocabulary
 
 # A text that ends here splits into other words than one that goes on: after a run of white space,
 # whose last blank would join the next word, and inside 're, 've or 'll.
-_UNSTABLE_END = re.compile(r"[^\S\x1c-\x1f]{2,}|'[rvl]")
+_UNSTABLE_END = r"[^\S\x1c-\x1f]{2,}|'[rvl]"
+
+_STARTS_CHARACTER = bytes(byte >> 6 != 0b10 for byte in range(256))
+
+
+def _matcher(automaton: MergeAutomaton) -> ahocorasick.Automaton:
+    """Finds all tokens that end at each position, giving their length, label and target state."""
+    matcher = ahocorasick.Automaton()
+    for token, arc in automaton.arcs.items():
+        matcher.add_word(token, (len(token), arc.label, arc.target))
+    matcher.make_automaton()
+    return matcher
 
 
 class PrefixCounter:
-    """Fills the tables for batches. It builds its matcher on first use, once per worker."""
+    """Fills the tables for batches of texts."""
 
     def __init__(self, vocabulary: Vocabulary):
         tokenizer = vocabulary.tokenizer
         splits_plainly = getattr(tokenizer.pre_tokenizer, "use_regex", False)
         if tokenizer.normalizer or tokenizer.model.end_of_word_suffix or not splits_plainly:
             raise ValueError("prefix counts need a byte-level tokenizer that keeps the text as is")
-        self._vocabulary = vocabulary
-        self._specials = {token_id: text for text, token_id in vocabulary.special_ids.items()}
+        self._splitter = splitter = vocabulary.splitter
+        self._matcher = _matcher(MergeAutomaton(vocabulary.definition["model"]))
+        self._specials = {token_id: text for text, token_id in splitter.special_ids.items()}
+        self._unstable = re.compile(f"(?P<special>{splitter.special.pattern})|{_UNSTABLE_END}")
         self._memo = ChunkMemo("h")
 
     def tables(self, texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
         """For each text the counts of its first 1, 2, ... characters, and the tables' offsets."""
-        steps, offsets = self._memo.apply(texts, self._chunk_steps)
+        steps, offsets = self._memo.apply(texts, partial(map, self._chunk_steps))
         return [part.cumsum(dtype=np.int32) for part in np.split(steps, offsets[1:-1])], offsets
 
-    @cached_property
-    def _matcher(self) -> ahocorasick.Automaton:
-        matcher = ahocorasick.Automaton()
-        for token, arc in MergeAutomaton(self._vocabulary.section("model")).arcs.items():
-            matcher.add_word(token, (len(token), arc.label, arc.target))
-        matcher.make_automaton()
-        return matcher
-
     def _byte_counts(self, text: str) -> tuple[list[int], list[int]]:
         """Counts after 0, 1, ... bytes if the words are split as in the whole text; word starts."""
         counts, starts = [0], []
-        for word in self._vocabulary.words(text):
+        for word in self._splitter.words(text):
             starts.append(len(counts) - 1)
             if isinstance(word, int):
                 counts += [counts[-1] + 1] * len(self._specials[word].encode())
@@ -71,29 +77,25 @@ class PrefixCounter:
                     n_filled += 1
         return counts, starts
 
-    def _unstable_ends(self, chunk: str) -> list[int]:
-        ends = [match.end() for match in _UNSTABLE_END.finditer(chunk)]
-        for special in self._specials.values():
-            if special in chunk:
-                for match in re.finditer(re.escape(special), chunk):
-                    ends += range(match.start() + 1, match.end())
-        return ends
+    def _unstable_ends(self, chunk: str) -> Iterator[int]:
+        """The prefixes of a chunk that do not split into the same words as the whole."""
+        for match in self._unstable.finditer(chunk):
+            yield from range(match.start() + 1, match.end()) if match["special"] else [match.end()]
 
     def _chunk_steps(self, chunk: str) -> bytes:
         """By how much each character of a chunk changes the count, which may also fall."""
         by_byte, starts = self._byte_counts(chunk)
         data = chunk.encode()
-        if chunk.isascii():
-            offsets, counts = range(len(by_byte)), by_byte.copy()
-        else:
-            offsets = list(accumulate(map(len, map(str.encode, chunk)), initial=0))
-            counts = [by_byte[offset] for offset in offsets]
-        for end in self._unstable_ends(chunk):
-            # Only the last two words can split differently.
-            stable = starts[max(0, bisect_left(starts, offsets[end]) - 2)]
-            tail, _ = self._byte_counts(data[stable : offsets[end]].decode())
-            counts[end] = by_byte[stable] + tail[-1]
-        return array("h", map(sub, counts[1:], counts)).tobytes()
+        is_bound = data.translate(_STARTS_CHARACTER) + b"\1"
+        counts = list(compress(by_byte, is_bound))
+        if self._unstable.search(chunk):
+            offsets = list(compress(range(len(by_byte)), is_bound))
+            for end in self._unstable_ends(chunk):
+                # Only the last two words can split differently.
+                stable = starts[max(0, bisect_left(starts, offsets[end]) - 2)]
+                tail, _ = self._byte_counts(data[stable : offsets[end]].decode())
+                counts[end] = by_byte[stable] + tail[-1]
+        return struct.pack(f"{len(chunk)}h", *map(sub, counts[1:], counts))
 
 
 def count_tokens(
@@ -131,7 +133,7 @@ def count_tokens(
 
     schema = "doc_id long, n_bytes long, n_tokens long, over_limit boolean, n_chars_within long"
     table = ", prefix_counts array<int>" if keep_table else ""
-    return map_batches(texts_of(docs), work, schema + table, by_size())
+    return map_batches(texts_of(docs), work, schema + table, by_size("text", MEMO_PIECE_BYTES))
 
 
 def tokens_in_prefix(prefix_counts: Column, n_chars: Column | int) -> Column:

@@ -15,6 +15,7 @@ the container: it lets Spark commit the files safely on any file system, and ski
 
 from array import array
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ from sojourn.llm.tasks import (
     map_stream,
     offsets_of,
 )
-from sojourn.llm.vocabulary import ChunkMemo, Vocabulary
+from sojourn.llm.vocabulary import MEMO_PIECE_BYTES, ChunkMemo, Vocabulary
 from sojourn.sources import files
 
 MANIFEST = "_manifest.json"
@@ -50,18 +51,22 @@ class _Tokenizer:
 
     def __init__(self, vocabulary: Vocabulary, end_id: int):
         self.id_type = vocabulary.id_type if end_id < 2**16 else "I"
-        self._vocabulary, self._end_id = vocabulary, end_id
+        self._splitter, self._model = vocabulary.splitter, vocabulary.tokenizer.model
+        self._end_id = end_id
         self._memo = ChunkMemo(self.id_type)
 
     def __call__(self, piece: pa.RecordBatch) -> Columns:
-        ids, offsets = self._memo.apply(piece["text"], self._encode_chunk)
+        ids, offsets = self._memo.apply(piece["text"], partial(map, self._encode_chunk))
         ended = np.insert(ids, offsets[1:], self._end_id)
         packed = binaries_of(offsets + np.arange(len(offsets)), ended)
         return {"doc_id": piece["doc_id"], "ids": packed}
 
     def _encode_chunk(self, chunk: str) -> bytes:
-        encoding = self._vocabulary.tokenizer.encode(chunk, add_special_tokens=False)
-        return array(self.id_type, encoding.ids).tobytes()
+        """The library's steps one by one, which is three times faster than its ``encode``."""
+        ids = []
+        for word in self._splitter.words(chunk):
+            ids += [word] if isinstance(word, int) else [t.id for t in self._model.tokenize(word)]
+        return array(self.id_type, ids).tobytes()
 
 
 def _as_vector(pairs: DataFrame) -> np.ndarray:
@@ -133,7 +138,10 @@ def write_token_files(
     tokenizer = _Tokenizer(Vocabulary(tokenizer_path), end_id)
     shared = spark.sparkContext.broadcast(tokenizer)
     tokenized = map_batches(
-        texts_of(docs), lambda piece: shared.value(piece), "doc_id long, ids binary", by_size()
+        texts_of(docs),
+        lambda piece: shared.value(piece),
+        "doc_id long, ids binary",
+        by_size("text", 2 * MEMO_PIECE_BYTES),
     )
     with temporary_table(tokenized) as encoded, releasing_shuffles(spark):
         counts = _id_counts(encoded, tokenizer.id_type)
@@ -180,6 +188,7 @@ class TokenFiles:
         With ``packed``, the ids are little-endian unsigned 32-bit integers in one binary value.
         """
         code, block_size, shard_starts = self._code, self._block_size, self._shard_starts
+        per_document, kind = (binaries_of, "binary") if packed else (lists_of, "array<int>")
 
         def unpack(row: pa.RecordBatch) -> Columns:
             (frame,) = row.to_pylist()
@@ -189,10 +198,10 @@ class TokenFiles:
                 "doc_id": frame["doc_ids"],
                 "start": shard_starts[frame["shard"]] + frame["offset"] + offsets[:-1],
                 "n_tokens": frame["lengths"],
-                "ids": (binaries_of if packed else lists_of)(offsets, ids.astype("<u4", copy=False)),
+                "ids": per_document(offsets, ids.astype("<u4", copy=False)),
             }
 
-        schema = f"doc_id long, start long, n_tokens long, ids {'binary' if packed else 'array<int>'}"
+        schema = f"doc_id long, start long, n_tokens long, ids {kind}"
         return map_batches(self._frames, unpack, schema, by_size("bits", 1))
 
     def between(self, start: int, end: int) -> DataFrame:

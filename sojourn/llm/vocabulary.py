@@ -2,20 +2,23 @@
 
 import json
 import re
-from collections.abc import Callable
-from functools import cached_property
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from sojourn.llm.tasks import binaries_of, bytes_of
 
-# What a task may spend on remembering chunks, and what Python needs per chunk besides its bytes.
-MEMO_BYTES = 160 * 1024**2
-_ENTRY_BYTES = 130
+# What a worker may spend on remembering chunks and their answers.
+MEMO_BYTES = 48 * 1024**2
+_MAX_MEMO_PARTS = 256
+
+# Each piece of text costs one pass over the memo, so these pieces are larger than usual.
+MEMO_PIECE_BYTES = 2 * 1024**2
 
 _UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
@@ -23,6 +26,9 @@ _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 # Has every kind of place at which texts are cut into chunks.
 _PROBE = "It's 3.14, or so.\n\n  Two  words!? e.g.\r\n(x:y); end. "
 
+_LATIN_LETTERS = [chr(code) for code in range(0x180) if chr(code).isalpha()]
+_NOTHING = "(?!)"
+
 
 def _table(size: int, members: object) -> np.ndarray:
     return np.isin(np.arange(size), list(members))
@@ -60,99 +66,112 @@ class ChunkMemo:
 
     def __init__(self, kind: str):
         self._kind = np.dtype(kind)
-        self._known: dict[str, bytes] = {}
-        self._n_bytes = 0
+        self._known = pa.schema({"chunk": pa.binary(), "answer": pa.binary()}).empty_table()
 
     def apply(
-        self, texts: pa.Array, compute: Callable[[str], bytes]
+        self, texts: pa.Array, compute: Callable[[list[str]], Iterable[bytes]]
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers that ``compute`` packs for all chunks, and the offsets of each text's."""
+        """The numbers of all chunks, and the offsets of each text's.
+
+        ``compute`` is given the new chunks, and returns the packed numbers of each.
+        """
         chunks, firsts = split_chunks(texts)
-        coded = chunks.dictionary_encode()
-        distinct = coded.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        if self._n_bytes > MEMO_BYTES:
-            self._known, self._n_bytes = {}, 0
-        answers = list(map(self._known.get, distinct))
-        for index, answer in enumerate(answers):
-            if answer is None:
-                chunk = distinct[index]
-                answers[index] = self._known[chunk] = compute(chunk)
-                self._n_bytes += _ENTRY_BYTES + len(chunk) + len(answers[index])
-        data, offsets = bytes_of(pa.array(answers, pa.large_binary()).take(coded.indices))
+        coded = chunks.cast(pa.binary()).dictionary_encode()
+        data, offsets = bytes_of(self._answers(coded.dictionary, compute).take(coded.indices))
         return data.view(self._kind), offsets[firsts] // self._kind.itemsize
 
+    def _answers(self, distinct: pa.Array, compute: Callable) -> pa.Array:
+        places = pc.index_in(self._known["chunk"], value_set=distinct)
+        remembered = self._known["answer"].filter(places.is_valid())
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(distinct)), known)
+        new = distinct.take(unknown)
+        strings = new.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        computed = pa.array(compute(strings), pa.binary())
+
+        added = pa.table({"chunk": new, "answer": computed})
+        self._known = pa.concat_tables([self._known, added])
+        while self._known.nbytes > MEMO_BYTES:
+            # Frequent chunks turn up early, so the older half is the one to keep.
+            self._known = self._known[: len(self._known) // 2]
+        if self._known["chunk"].num_chunks > _MAX_MEMO_PARTS:
+            self._known = self._known.combine_chunks()
+        answers = pa.concat_arrays([*remembered.chunks, computed])
+        return answers.take(np.argsort(np.append(known, unknown)))
+
+
+class WordSplitter:
+    """A tokenizer's steps before its model: special strings, normaliser and pre-tokenizer.
+
+    Attributes:
+        special_ids: The strings that are one token wherever they stand.
+        special: Matches them, preferring the longest.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        added = tokenizer.get_added_tokens_decoder()
+        self.special_ids = {token.content: token_id for token_id, token in added.items()}
+        choices = "|".join(map(re.escape, sorted(self.special_ids, key=len, reverse=True)))
+        self.special = re.compile(f"({choices or _NOTHING})")
+        self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
+
+        # Most chunks are one word of Latin letters, which can be spelt without calling the library.
+        spelt = {letter: self._split(letter) for letter in _LATIN_LETTERS}
+        spelling = {letter: words[0] for letter, words in spelt.items() if len(words) == 1}
+        letters = "".join(spelling)
+        self._spelling = str.maketrans(spelling | {" ": "".join(self._split(" "))})
+        holds = self._split(f" {letters}") == [f" {letters}".translate(self._spelling)]
+        holds = holds and not any(special.strip().isalpha() for special in self.special_ids)
+        self._plain = re.compile(f" ?[{letters}]+" if holds else _NOTHING)
+
+    def words(self, text: str) -> list[str | int]:
+        """The normalised words of a text in the byte alphabet; a special string gives its id."""
+        if self._plain.fullmatch(text):
+            return [text.translate(self._spelling)]
+        words = []
+        for index, part in enumerate(self.special.split(text)):
+            words += [self.special_ids[part]] if index % 2 else self._split(part)
+        return words
+
+    def _split(self, text: str) -> list[str]:
+        text = text if self._normalizer is None else self._normalizer.normalize_str(text)
+        return [word for word, _ in self._pre_tokenizer.pre_tokenize_str(text)]
+
 
 class Vocabulary:
     """A byte-level BPE tokenizer in the JSON format of the ``tokenizers`` library.
 
-    Only the file's text travels to the executors, which need no copy of the file.
+    It is read where the job is started; the executors need no copy of the file.
+
+    Attributes:
+        definition: The file's content.
+        tokenizer: The library's tokenizer, without truncation or padding.
+        splitter: Its steps before the model.
+        id_type: The smallest type of ``array`` and NumPy that holds every id.
 
     Raises:
         ValueError: If the tokenizer is of another kind, or has tokens that span chunks.
     """
 
     def __init__(self, path: str):
-        self._definition = Path(path).read_text(encoding="utf-8")
+        self.definition = json.loads(Path(path).read_text(encoding="utf-8"))
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.splitter = WordSplitter(self.tokenizer)
+        self.id_type = "H" if max(self.tokenizer.get_vocab().values()) < 2**16 else "I"
         if not self._is_supported():
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer that splits words")
 
-    def __getstate__(self) -> dict[str, str]:
-        return {"_definition": self._definition}
-
-    @cached_property
-    def tokenizer(self) -> Tokenizer:
-        """The library's tokenizer, without truncation or padding."""
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def special_ids(self) -> dict[str, int]:
-        """The strings that are one token wherever they stand."""
-        added = self.tokenizer.get_added_tokens_decoder()
-        return {token.content: token_id for token_id, token in added.items()}
-
-    @property
-    def id_type(self) -> str:
-        """The smallest type of ``array`` and NumPy that holds every id."""
-        return "H" if max(self.tokenizer.get_vocab().values()) < 2**16 else "I"
-
-    def section(self, name: str) -> object:
-        """One part of the definition, such as ``model`` or ``decoder``."""
-        return json.loads(self._definition)[name]
-
-    def words(self, text: str) -> list[str | int]:
-        """The normalised words of a text in the byte alphabet; a special string gives its id."""
-        normalise, pre_tokenize, special = self._splitters
-        words = []
-        for index, part in enumerate(special.split(text)):
-            if index % 2:
-                words.append(self.special_ids[part])
-            else:
-                words += [word for word, _ in pre_tokenize(normalise(part))]
-        return words
-
-    @cached_property
-    def _splitters(self) -> tuple[Callable, Callable, re.Pattern]:
-        normalizer = self.tokenizer.normalizer
-        specials = "|".join(map(re.escape, sorted(self.special_ids, key=len, reverse=True)))
-        return (
-            str if normalizer is None else normalizer.normalize_str,
-            self.tokenizer.pre_tokenizer.pre_tokenize_str,
-            re.compile(f"({specials or '(?!)'})"),
-        )
-
     def _is_supported(self) -> bool:
-        definition = json.loads(self._definition)
-        model, added = definition["model"], definition["added_tokens"]
+        model, added = self.definition["model"], self.definition["added_tokens"]
         if model["type"] != "BPE" or not set(ByteLevel.alphabet()) <= model["vocab"].keys():
             return False
         if any(map(model.get, _UNSUPPORTED_OPTIONS)):
             return False
         if any(token[option] for token in added for option in _UNSUPPORTED_TOKEN_OPTIONS):
             return False
-        probe = _PROBE + " ".join(self.special_ids)
+        probe = _PROBE + " ".join(self.splitter.special_ids)
         chunks = [chunk.decode() for chunk in split_chunks(pa.array([probe]))[0].to_pylist()]
         whole, *parts = (
             self.tokenizer.encode(text, add_special_tokens=False).ids for text in [probe, *chunks]

@@ -86,6 +86,13 @@ def test_tricky_texts_match_the_library(byte_tokenizer, word_tokenizer, texts):
         assert decoded == library.decode_batch(cut, skip_special_tokens=False)
 
 
+def test_every_pair_of_latin_letters_is_spelt_as_by_the_library(byte_tokenizer, word_tokenizer):
+    letters = [chr(code) for code in range(0x180) if chr(code).isalpha()]
+    text = " ".join(map("".join, product(letters, repeat=2)))
+    for codec, library in map(codec_and_library, (byte_tokenizer, word_tokenizer)):
+        assert codec.encode(pa.array([text])).to_pylist() == [library.encode(text).ids]
+
+
 def test_forgetting_chunks_changes_nothing(word_tokenizer, monkeypatch):
     monkeypatch.setattr(vocabulary, "MEMO_BYTES", 1000)
     codec, library = codec_and_library(word_tokenizer)

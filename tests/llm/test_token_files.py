@@ -1,20 +1,23 @@
 """Huffman codes against exhaustive search, and token files against the ids that went in."""
 
 import zlib
+from functools import cache
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from sojourn.llm import queries
+from sojourn.llm import queries, token_files
 from sojourn.llm.huffman import HuffmanCode, code_lengths
 from sojourn.llm.token_files import TokenFiles, write_token_files
+from sojourn.llm.vocabulary import Vocabulary
 from tests.compare import assert_rows
-from tests.llm.corpus import docs_of, odd_rows, prose, sample_rows
+from tests.llm.corpus import docs_of, odd_rows, prose, sample_rows, tricky_texts
 
 
 @settings(deadline=None)
@@ -50,6 +53,20 @@ def test_each_block_decodes_by_itself(symbols, block_size):
     assert code.unpack(bits, checkpoints[-1:], block_size)[: len(last)].tolist() == last
 
 
+@cache
+def tokenizer_and_library(path: str) -> tuple:
+    return token_files._Tokenizer(Vocabulary(path), end_id=1), Tokenizer.from_file(path)
+
+
+@settings(deadline=None, max_examples=300)
+@given(text=tricky_texts)
+def test_encoding_by_chunks_matches_encoding_whole_texts(byte_tokenizer, word_tokenizer, text):
+    piece = pa.record_batch({"doc_id": [1], "text": [text]})
+    for tokenizer, library in map(tokenizer_and_library, (byte_tokenizer, word_tokenizer)):
+        ids = np.frombuffer(tokenizer(piece)["ids"][0].as_py(), tokenizer.id_type)
+        assert ids.tolist() == [*library.encode(text).ids, 1]
+
+
 def test_odd_rows_come_back_in_order_from_several_files(spark, word_tokenizer, tmp_path):
     rows = [*odd_rows(), *((n, prose(n, 1500)) for n in range(-20, 20))]
     folder = tmp_path / "tokens"
@@ -66,7 +83,9 @@ def test_odd_rows_come_back_in_order_from_several_files(spark, word_tokenizer, t
     assert stored.n_ids == len(stream)
 
     parts = sorted(folder.glob("*.parquet"))
-    on_disk = [n for part in parts for ids in pq.read_table(part)["doc_ids"].to_pylist() for n in ids]
+    on_disk = [
+        n for part in parts for ids in pq.read_table(part)["doc_ids"].to_pylist() for n in ids
+    ]
     assert len(parts) > 2
     assert on_disk == [None, *sorted(doc_id for doc_id, _ in rows if doc_id is not None)]
     assert sum(part.stat().st_size for part in parts) < 1.2 * len(stream)
