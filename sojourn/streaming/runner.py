@@ -39,11 +39,11 @@ def read_stream(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     missing = F.coalesce(*(F.when(F.expr(f"{name} = {absent[name]}"), name) for name in absent))
     fault = F.format_string("%s: column %s is missing", F.col("_metadata.file_path"), missing)
-    checked = reader.parquet(inbox).where(F.assert_true(missing.isNull(), fault).isNull())
-    # The function drops the defaults again. The generator keeps later filters, whose constants
-    # would be substituted into the check, from being merged with it.
+    # Passing through a function drops the defaults from the columns' metadata again.
     row = F.struct(*(F.coalesce(name).alias(name) for name in absent))
-    return checked.select(F.inline(F.array(row)))
+    checked = F.when(missing.isNull(), row).otherwise(F.raise_error(fault))
+    # Unlike a filter, a generator is not merged with later filters that could preempt the check.
+    return reader.parquet(inbox).select(F.inline(F.array(checked)))
 
 
 def catch_up(updates: DataFrame, folder: str, store: Callable[[DataFrame, int], None]) -> None:
