@@ -1,8 +1,8 @@
 """Near-duplicate documents by SimHash, linked through the anchor points of a covering code.
 
 Anchors follow Afrati et al., "Anchor-points algorithms for Hamming and edit distances using
-MapReduce" (2014). Every word lies within the covering radius of a *home* anchor. Sent to all anchors
-within that radius plus the threshold, it reaches the home of every word that it is linked to.
+MapReduce" (2014). Every word lies within the covering radius of a *home* anchor. Sent to all
+anchors within that radius plus the threshold, it reaches the home of every word it is linked to.
 
 On all 64 bits that would take about ten thousand copies. But two fingerprints within distance ``d``
 are within ``d // 2`` on one of their halves, so each half is covered by itself, with the Hamming
@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.llm.tables import ascii_lower, let, texts_of
+from sojourn.llm.shingles import runs_of, words_of
+from sojourn.llm.tables import keyed_texts_of
 from sojourn.llm.tasks import Columns, by_group, map_batches, run_bounds
 from sojourn.operators.components import connected_components
 from sojourn.operators.grouping import Grouping
@@ -40,20 +41,14 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     A text with fewer words is one shingle, and one without words has the fingerprint zero. Rows
     that repeat both id and text give one row.
     """
-
-    def shingle_hashes(words):
-        firsts = F.sequence(F.lit(0), F.greatest(F.size(words) - shingle_words, F.lit(0)))
-
-        def shingle(first):
-            return F.concat_ws(" ", *(F.get(words, first + step) for step in range(shingle_words)))
-
-        return F.when(F.size(words) > 0, F.transform(firsts, lambda at: F.xxhash64(shingle(at))))
-
-    words = F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(_WORD), 0)
+    words = F.col("words")
+    n_shingles = F.greatest(F.size(words) - shingle_words + 1, F.least(F.size(words), F.lit(1)))
+    runs = runs_of(words, n_shingles, shingle_words, shingle_words)
     hashes = (
-        texts_of(docs)
-        .select("doc_id", F.xxhash64("text").alias("version"), let(words, shingle_hashes).alias("h"))
-        .withColumn("h", F.explode_outer("h"))
+        keyed_texts_of(docs)
+        .select("doc.*", words_of(F.col("text"), _WORD).alias("words"))
+        .withColumn("run", F.explode_outer(runs))
+        .withColumn("h", F.expr("IF(run IS NULL, NULL, xxhash64(concat_ws(' ', run.*)))"))
     )
     # One sum counts two bits: one in its lower half and one in its upper half.
     lanes = range(_HALF_BITS)

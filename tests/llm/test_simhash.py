@@ -41,7 +41,9 @@ def clustered_prints() -> dict[int, int]:
     for _ in range(120):
         values.append(pick.getrandbits(64))
         for _ in range(5):
-            values.append(values[-1] ^ sum(1 << n for n in pick.sample(range(64), pick.randint(0, 6))))
+            values.append(
+                values[-1] ^ sum(1 << n for n in pick.sample(range(64), pick.randint(0, 6)))
+            )
     values += [pick.getrandbits(14) << 50 | 12345 for _ in range(100)]
     pick.shuffle(values)
     return dict(enumerate(values))
@@ -53,7 +55,9 @@ def test_groups_are_those_of_all_pairs(spark, max_distance, cell_size):
     rows = [(doc_id, signed(value)) for doc_id, value in prints.items()]
     table = spark.createDataFrame(rows, "doc_id long, simhash long")
     linked = simhash.link_fingerprints(table, max_distance, cell_size)
-    assert_rows(linked.select("doc_id", "component_id"), groups_by_hand(prints, max_distance).items())
+    assert_rows(
+        linked.select("doc_id", "component_id"), groups_by_hand(prints, max_distance).items()
+    )
 
 
 def test_each_half_has_one_home_and_few_anchors(spark):
