@@ -12,8 +12,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.llm.tables import ascii_lower, covered, keyed_texts_of, let, merged_spans, whole_text
+from sojourn.llm.shingles import runs_of, words_of
+from sojourn.llm.tables import covered, keyed_texts_of, let, merged_spans, whole_text
 from sojourn.operators.grouping import Grouping
+from sojourn.operators.joins import broadcast_if_small
 from sojourn.sources.scratch import checkpoint
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -26,17 +28,18 @@ Join = Callable[[DataFrame, DataFrame, str, str], DataFrame]
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(ascii_lower(text), F.lit(_WORD), 0)
+    return words_of(text, _WORD)
 
 
-def _shingles(words: Column, size: Column, max_size: int) -> Column:
-    """Hashes of all runs of ``size`` words in order; null if there are fewer words."""
-
-    def shingle(first: Column) -> Column:
-        return F.xxhash64(*(F.when(size > n, F.get(words, first + n)) for n in range(max_size)))
-
-    last = F.size(words) - size
-    return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), shingle))
+def _with_shingles(rows: DataFrame, size: Column, max_size: int) -> DataFrame:
+    """A row for each ``place`` of ``size`` ``words``, hashed as ``shingle``; nulls if none fits."""
+    words = F.col("words")
+    runs = runs_of(words, F.greatest(F.size(words) - size + 1, F.lit(0)), size, max_size)
+    return (
+        rows.select("*", F.posexplode_outer(runs).alias("place", "run"))
+        .withColumn("shingle", F.expr("IF(run IS NULL, NULL, xxhash64(run.*))"))
+        .drop("words", "run")
+    )
 
 
 def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
@@ -53,23 +56,20 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 
 def _window_shingles(windows: DataFrame, shingle_words: int) -> DataFrame:
     """Each distinct window's ``length``, and each ``shingle`` with its ``offset`` in the window."""
-    words = F.col("words")
-    shingles = _shingles(words, F.least(F.size(words), F.lit(shingle_words)), shingle_words)
     split = windows.select("passage").distinct().withColumn("words", F.split("passage", " "))
-    return split.select(
-        "passage", F.size(words).alias("length"), F.posexplode(shingles).alias("offset", "shingle")
-    )
+    size = F.least("length", F.lit(shingle_words))
+    shingles = _with_shingles(split.withColumn("length", F.size("words")), size, shingle_words)
+    return shingles.withColumnRenamed("place", "offset")
 
 
 def _scan(texts: DataFrame, wanted: DataFrame, sizes: list[int], join: Join) -> DataFrame:
     """The places of the ``wanted`` shingles, and one row per document that ``is_first``."""
-    shingles = _shingles(F.col("words"), F.col("size"), max(sizes))
-    every = (
+    split = (
         texts.select("doc", _words(F.col("text")).alias("words"))
         .withColumn("n_words", F.size("words"))
         .withColumn("size", F.explode(F.lit(sizes)))
-        .select("doc", "n_words", "size", F.posexplode_outer(shingles).alias("place", "shingle"))
     )
+    every = _with_shingles(split, F.col("size"), max(sizes))
     is_first = (F.col("size") == sizes[0]) & (F.coalesce("place", F.lit(0)) == 0)
     marked = join(every, wanted.withColumn("is_wanted", F.lit(True)), "shingle", "left")
     return marked.withColumn("is_first", is_first).where("is_first OR is_wanted").drop("size")
@@ -93,7 +93,7 @@ def _candidate_passages(texts: DataFrame, matches: DataFrame) -> DataFrame:
     """The words at each place where a window fits around its prefix token."""
     start = F.col("place") - F.col("offset")
     end = start + F.col("length")
-    places = (
+    places = checkpoint(
         matches.where((F.col("length") <= F.col("n_words")) & (start >= 0))
         .where(end <= F.col("n_words"))
         .groupBy("doc")
@@ -107,7 +107,9 @@ def _candidate_passages(texts: DataFrame, matches: DataFrame) -> DataFrame:
 
         return F.transform("places", passage)
 
-    return texts.join(places, "doc").select("doc", F.inline(let(_words(F.col("text")), passages)))
+    suspects = texts.join(broadcast_if_small(places.select("doc")), "doc", "left_semi")
+    found = F.inline(let(_words(F.col("text")), passages))
+    return suspects.join(places, "doc").select("doc", found)
 
 
 def _broadcast_join(rows: DataFrame, facts: DataFrame, key: str, how: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,13 +27,6 @@ def keyed_texts_of(docs: DataFrame) -> DataFrame:
     return texts_of(docs).select(key.alias("doc"), "text")
 
 
-def ascii_lower(text: Column) -> Column:
-    """Lower-case A to Z only. ``lower`` is much faster, but would also change other letters."""
-    is_ascii = F.length(text) == F.octet_length(text)
-    mapped = F.translate(text, ascii_uppercase, ascii_lowercase)
-    return F.when(is_ascii, F.lower(text)).otherwise(mapped)
-
-
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once. Inside an array function it would be evaluated for every element."""
     return F.transform(F.array(value), use)[0]
@@ -54,7 +46,8 @@ def splice(data: Column, spans: Column, filler: Callable[[Column], Column]) -> C
             span = F.get(given["spans"], index)
             length = F.coalesce(span["start"], F.length(given["data"])) - kept_from
             kept = F.substring(given["data"], kept_from + 1, length).cast("string")
-            return F.when(length >= 0, F.concat_ws("", kept, F.when(span.isNotNull(), filler(span))))
+            filled = F.concat_ws("", kept, F.when(span.isNotNull(), filler(span)))
+            return F.when(length >= 0, filled)
 
         ends = F.array_prepend(F.sort_array(given["spans"]["end"]), 0)
         return F.array_join(F.transform(ends, piece), "").cast("binary")
@@ -77,7 +70,8 @@ def merged_spans(ranges: DataFrame) -> DataFrame:
 
 def covered(spans: Column) -> Column:
     """The total length of spans that do not overlap."""
-    return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    zero = F.lit(0).cast("long")
+    return F.aggregate(spans, zero, lambda total, span: total + span["end"] - span["start"])
 
 
 @contextmanager
