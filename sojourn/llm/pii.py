@@ -18,7 +18,7 @@ from sojourn.llm.optimise import minimise
 from sojourn.llm.pii_candidates import CANDIDATES, KINDS, propose
 from sojourn.llm.pii_labelers import LABELERS, Labeler
 from sojourn.llm.tables import splice, texts_of, whole_text
-from sojourn.llm.tasks import ship_package
+from sojourn.llm.tasks import prepare_workers
 from sojourn.sources.scratch import checkpoint
 
 # What is believed of a labeler before any votes are seen, and how many votes that belief is worth.
@@ -101,7 +101,7 @@ def _fit_classifier(
 
 
 def _candidates(docs: DataFrame) -> Column:
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return F.arrow_udf(propose, from_arrow_type(CANDIDATES))(whole_text())
 
 
@@ -129,7 +129,9 @@ class SpanClassifier:
     def log_odds(self, span: Column) -> Column:
         """Positive for a candidate that is taken to be personal data."""
         weighted = F.concat(
-            F.zip_with(_votes(span, self.labelers), _numbers(self.vote_weights), lambda a, b: a * b),
+            F.zip_with(
+                _votes(span, self.labelers), _numbers(self.vote_weights), lambda a, b: a * b
+            ),
             F.transform(_features(span), lambda bucket: _numbers(self.bucket_weights)[bucket]),
         )
         return F.aggregate(weighted, F.lit(_BIAS), lambda total, weight: total + weight)

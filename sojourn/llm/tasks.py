@@ -17,7 +17,11 @@ from sojourn.sources import files
 from sojourn.sources.scratch import scratch_folder
 
 # Work arrays take some tens of bytes for each byte of text.
-PIECE_BYTES = 2 * 1024**2
+PIECE_BYTES = 1024**2
+
+# Spark and the worker each hold several copies of a batch, outside the executor's heap.
+_BATCH_BYTES_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = "4m"
 
 Columns = Mapping[str, object]
 Batches = Iterable[pa.RecordBatch]
@@ -26,8 +30,10 @@ _PACKAGE = Path(__file__).parents[1]
 _supplied = WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Let the executors import this library without having it installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship this library to the executors, and keep batches small unless the session has a limit."""
+    if spark.conf.get(_BATCH_BYTES_CONF, None) is None:
+        spark.conf.set(_BATCH_BYTES_CONF, _BATCH_BYTES)
     context = spark.sparkContext
     if context in _supplied or not _PACKAGE.is_dir():
         return
@@ -45,13 +51,15 @@ def map_stream(
     rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Turn each partition's batches into batches of ``schema``, given as arrays by name."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in work(batch for batch in batches if batch.num_rows):
             arrays = [_as_array(columns[field.name], field.type) for field in layout]
             yield pa.RecordBatch.from_arrays(arrays, schema=layout)
+        # The worker outlives the task, and would keep Arrow's freed memory from later stages.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

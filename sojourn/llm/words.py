@@ -10,14 +10,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from sojourn.llm.tasks import expand, offsets_of
+from sojourn.llm.tasks import PIECE_BYTES, expand, offsets_of
 
 # Longer runs of letters, as in scripts without blanks, count as several words.
 MAX_WORD_LENGTH = 32
 
 _BASE = 0x9E3779B97F4A7C15
 _BLANK = np.uint32(ord(" "))
-_POWERS_STEP = 2**21 + 2**18
+_POWERS_STEP = PIECE_BYTES * 5 // 4
 
 
 @cache
