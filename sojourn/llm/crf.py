@@ -80,7 +80,9 @@ def fit(features: np.ndarray, tags: np.ndarray, sequences: np.ndarray, ridge: fl
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         bias, transition = point[-2:]
         emissions = bias + point[numbers].reshape(features.shape).sum(axis=1)
-        marginals, expected_pairs, log_partition = forward_backward(emissions, transition, sequences)
+        marginals, expected_pairs, log_partition = forward_backward(
+            emissions, transition, sequences
+        )
         errors = marginals - tags
         by_feature = np.bincount(numbers, np.repeat(errors, features.shape[1]))
         gradient = np.append(by_feature, [errors.sum(), expected_pairs - n_pairs])

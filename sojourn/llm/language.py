@@ -82,7 +82,8 @@ class LanguageModel:
         totals = np.zeros((len(words.origins), len(self.languages)))
         pending = np.arange(len(words.starts))
         for size, frequencies in self._backoff:
-            starts, ends, owners = words.starts[pending], words.ends[pending], np.arange(len(pending))
+            starts, ends = words.starts[pending], words.ends[pending]
+            owners = np.arange(len(pending))
             if size != _WHOLE_WORD:
                 padding = int(size > 1)
                 n_grams = (ends - starts + 2 * padding - size + 1).clip(min=0)
@@ -117,7 +118,7 @@ def _count_words(piece: pa.RecordBatch) -> Columns:
 
 
 def _count_grams(words: DataFrame, max_gram: int) -> DataFrame:
-    """N-gram counts from word counts. All but single letters may include the blanks around a word."""
+    """N-gram counts from word counts. All but single letters may take in a blank at either end."""
     return (
         words.withColumn("size", F.explode(F.lit(list(range(1, max_gram + 1)))))
         .withColumn("word", F.expr("if(size > 1, concat(' ', word, ' '), word)"))
@@ -163,8 +164,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     repeated ids pass through; other columns are ignored.
 
     Returns:
-        ``doc_id``, ``lang_pred`` and ``score``: the language's posterior probability times the share
-        of words that could be scored, so that a text in an unknown script gets 0.
+        ``doc_id``, ``lang_pred`` and ``score``: the language's posterior probability times the
+        share of words that could be scored, so that a text in an unknown script gets 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -172,4 +173,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         languages, scores = shared.value.predict(piece["text"])
         return {"doc_id": piece["doc_id"], "lang_pred": languages, "score": scores}
 
-    return map_batches(texts_of(docs), work, "doc_id long, lang_pred string, score double", by_size())
+    schema = "doc_id long, lang_pred string, score double"
+    return map_batches(texts_of(docs), work, schema, by_size())

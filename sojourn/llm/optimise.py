@@ -6,7 +6,7 @@ from collections.abc import Callable
 import numpy as np
 
 _HISTORY = 8
-_SUFFICIENT_DECREASE = 1e-4
+_MIN_DECREASE = 1e-4
 _TOLERANCE = 1e-7
 
 
@@ -37,7 +37,7 @@ def minimise(
         move = _direction(gradient, history)
         if -(move @ gradient) <= _TOLERANCE * max(1.0, abs(value)):
             break
-        while (trial := objective(point + move))[0] > value + _SUFFICIENT_DECREASE * move @ gradient:
+        while (trial := objective(point + move))[0] > value + _MIN_DECREASE * move @ gradient:
             move = move / 2
         history.append((move, trial[1] - gradient))
         point, (value, gradient) = point + move, trial

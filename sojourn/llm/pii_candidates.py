@@ -74,7 +74,9 @@ _CAPITALISED = r"\p{Lu}\p{Ll}{1,30}"
 
 # Base finders come first; any other span is only proposed where no earlier one lies.
 _FINDERS = (
-    _Finder("email", "@", rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", bool),
+    _Finder(
+        "email", "@", rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", bool
+    ),
     _Finder("ip", _NUMBER, r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _is_ip),
     _Finder("card", _NUMBER, r"[0-9](?:[ -]?[0-9])++", _is_card),
     _Finder("phone", _NUMBER, r"\+[0-9][ ().0-9-]+[0-9]", _is_phone),
@@ -85,7 +87,7 @@ _FINDERS = (
     _Finder(
         "card",
         _NUMBER,
-        r"(?<![\w.-])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})\b",
+        r"(?<![\w.-])[0-9]{4}(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5})\b",
     ),
     _Finder("national_id", _NUMBER, r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"),
     _Finder(

@@ -12,11 +12,11 @@ Labeler = Callable[[Column], Column]
 
 # Common English, French, German and Spanish given names and surnames.
 GIVEN_NAMES = """
-    Alice Ana Andrea Andrew Anna Anne Antonio Barbara Carlos Carmen Catherine Charles Christine Claire
-    Daniel David Elena Elizabeth Emily Emma Francisco Hans Isabel James Jane Jean Jennifer John José
-    Joseph Juan Julia Karen Klaus Laura Linda Lucas Luis Maria María Marie Mark Mary Michael Michel
-    Nathalie Nicolas Patricia Paul Peter Pierre Richard Robert Sarah Sophie Stefan Susan Thomas
-    Ursula William Wolfgang
+    Alice Ana Andrea Andrew Anna Anne Antonio Barbara Carlos Carmen Catherine Charles Christine
+    Claire Daniel David Elena Elizabeth Emily Emma Francisco Hans Isabel James Jane Jean
+    Jennifer John José Joseph Juan Julia Karen Klaus Laura Linda Lucas Luis Maria María Marie
+    Mark Mary Michael Michel Nathalie Nicolas Patricia Paul Peter Pierre Richard Robert Sarah
+    Sophie Stefan Susan Thomas Ursula William Wolfgang
 """.split()
 SURNAMES = """
     Anderson Becker Bernard Brown Davis Dubois Durand Fernández Fischer Garcia García González
@@ -31,7 +31,9 @@ IMPERSONAL_WORDS = """
     Group Inc Institute Kingdom Lake License Ltd National New North Office Policy Public River Saint
     San School Service South States Street United University
 """.split()
-STREET_TYPES = "Ave Avenue Blvd Boulevard Court Drive Lane Place Rd Road Square St Street Way".split()
+STREET_TYPES = """
+    Ave Avenue Blvd Boulevard Court Drive Lane Place Rd Road Square St Street Way
+""".split()
 MAIL_PROVIDERS = "aol gmail gmx hotmail icloud orange outlook proton yahoo".split()
 PLACEHOLDERS = "changeme example hidden none null optional password redacted required your".split()
 
@@ -58,7 +60,9 @@ def _pattern(verdict: int, kinds: tuple[str, ...], pattern: str, field: str = "v
     return _vote(verdict, kinds, lambda span: span[field].rlike(pattern))
 
 
-def _gazetteer(verdict: int, kinds: tuple[str, ...], words: list[str], place: str = "{}") -> Labeler:
+def _gazetteer(
+    verdict: int, kinds: tuple[str, ...], words: list[str], place: str = "{}"
+) -> Labeler:
     return _pattern(verdict, kinds, place.format(rf"(?<!\p{{L}})(?:{'|'.join(words)})(?!\p{{L}})"))
 
 
@@ -81,7 +85,9 @@ REGEX_LABELERS = {
     "strict_format": lambda span: span["is_base"].cast("int"),
     "mail_domain": _pattern(1, ("email",), r"(?i)(?:\.|dot\W+)[a-z]{2,4}$"),
     "long_ip": _pattern(1, ("ip",), r"^[23][0-9A-Fa-f]{3}:"),
-    "card_layout": _pattern(1, ("card",), r"^[2-6]\d{3}[ -]?(?:(?:\d{4}[ -]?){3}|\d{6}[ -]?\d{5})$"),
+    "card_layout": _pattern(
+        1, ("card",), r"^[2-6]\d{3}[ -]?(?:(?:\d{4}[ -]?){3}|\d{6}[ -]?\d{5})$"
+    ),
     "checksum": _checksum,
     "phone_layout": _pattern(1, ("phone",), r"\d{3}\)?[ .-]\d{3}[.-]\d{4}$|^0\d(?:[ .]\d\d){4}$"),
     "id_layout": _pattern(1, ("national_id",), r"^(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)"),

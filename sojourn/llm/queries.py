@@ -1,7 +1,7 @@
 """The corpus operators with their usual parameters, from a session and a folder of tables.
 
 Long outputs such as ids and texts are reported as digests, so that two runs are easy to compare.
-Tokenizer files are taken from ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names.
+Tokenizer files come from ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names.
 """
 
 import os

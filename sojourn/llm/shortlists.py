@@ -60,8 +60,10 @@ def merge(proposals: DataFrame, known: DataFrame | None, size: int) -> DataFrame
         yield from (as_rows(*entries) for entries in held)
 
     if known is not None:
-        proposals = proposals.union(known.withColumn("fresh", F.array_repeat(F.lit(False), F.size("ids"))))
-    return map_stream(proposals.repartition("owner").sortWithinPartitions("owner"), keep_best, SHORTLIST)
+        none_fresh = F.array_repeat(F.lit(False), F.size("ids"))
+        proposals = proposals.union(known.withColumn("fresh", none_fresh))
+    in_order = proposals.repartition("owner").sortWithinPartitions("owner")
+    return map_stream(in_order, keep_best, SHORTLIST)
 
 
 def fresh_ids(lists: DataFrame) -> DataFrame:

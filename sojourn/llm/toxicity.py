@@ -77,7 +77,7 @@ def _signatures(piece: pa.RecordBatch) -> Columns:
 
 
 def _training_sample(docs: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
-    """Labelled texts chosen by the hash of their id, without copies, whose words are no evidence."""
+    """Labelled texts chosen by the hash of their id, less copies, which are no new evidence."""
     verdicts = (
         labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean"))
         .dropna()

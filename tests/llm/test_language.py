@@ -37,7 +37,9 @@ def predict_by_hand(labelled: list[tuple], texts: list[str], min_frequency: floa
         words, n_scored = regex.findall(r"\p{L}+", text.lower()), 0
         scores = dict.fromkeys(sorted(dict(labelled)), 0.0)
         for word in words:
-            found = ([gains[n, g] for g in grams(word, n) if (n, g) in gains] for n in (0, 4, 3, 2, 1))
+            found = (
+                [gains[n, g] for g in grams(word, n) if (n, g) in gains] for n in (0, 4, 3, 2, 1)
+            )
             known = next(filter(None, found), [])
             n_scored += bool(known)
             for lang in scores:
@@ -60,7 +62,9 @@ def test_scores_follow_the_backoff_rule(spark):
     model = fit(spark, labelled, min_frequency=0.004)
     expected = [(n, *row) for n, row in enumerate(predict_by_hand(labelled, texts, 0.004))]
     assert_rows(identify_languages(docs_of(spark, enumerate(texts)), model), expected)
-    assert [row[1:] for row in expected[-2:]] == [("aa", 0.0), ("bb", pytest.approx(0.96, abs=0.03))]
+    assert [row[1:] for row in expected[-2:]] == [
+        ("aa", 0.0), ("bb", pytest.approx(0.96, abs=0.03))
+    ]
 
 
 def test_odd_rows(spark):
@@ -79,7 +83,9 @@ def test_a_tie_goes_to_the_first_label(spark):
 
 
 def test_without_labels_every_text_is_undetermined(spark):
-    assert_rows(identify_languages(docs_of(spark, [(1, "word")]), fit(spark, [])), [(1, "und", 0.0)])
+    assert_rows(
+        identify_languages(docs_of(spark, [(1, "word")]), fit(spark, [])), [(1, "und", 0.0)]
+    )
 
 
 def test_too_many_labels_are_refused(spark, monkeypatch):

@@ -55,7 +55,9 @@ def test_descent_improves_the_graph_and_new_vectors_find_their_way(spark, monkey
 
 
 def test_ties_copies_and_unusable_rows(spark):
-    usable = [(n, [1.0, 1.0]) for n in range(100, 130)] + [(n, [float(n), 0.0]) for n in range(1, 8)]
+    usable = [(n, [1.0, 1.0]) for n in range(100, 130)] + [
+        (n, [float(n), 0.0]) for n in range(1, 8)
+    ]
     broken = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0], [1.0, 2.0, 3.0]]
     extra = [*enumerate(broken, start=50), (None, [1.0, 0.5]), (1, [1.0, 0.0]), (2, [9.0, 9.0])]
     rows = vectors_of(spark, usable + extra)

@@ -22,7 +22,9 @@ EXAMPLES = {
     "é😀 a.b@mail.example.com, 10.0.0.255 not 1.2.3.256": "é😀 [EMAIL], [IP] not 1.2.3.256",
     "pay 4111 1111 1111 1111 or +1 (202) 555-0147.": "pay [CARD] or [PHONE].",
     "call 202-555-0147 or jo [at] gmail [dot] com": "call [PHONE] or [EMAIL]",
-    "Dear Mary Johnson of 12 Maple Street, SSN 123-45-6789": "Dear [NAME] of [ADDRESS], SSN [NATIONAL_ID]",
+    "Dear Mary Johnson of 12 Maple Street, SSN 123-45-6789": (
+        "Dear [NAME] of [ADDRESS], SSN [NATIONAL_ID]"
+    ),
     "password=hunter2abc9 but password=changeme": "password=[SECRET] but password=changeme",
     "root@10.0.0.1 overlaps": "[EMAIL] overlaps",
 }
@@ -80,7 +82,9 @@ def test_em_recovers_the_accuracies_of_simulated_labelers():
     random, accuracies = np.random.default_rng(0), np.array([0.95, 0.85, 0.7, 0.6])
     truth = random.choice([-1, 1], (50_000, 1))
     votes = np.where(random.random((50_000, 4)) < accuracies, truth, -truth)
-    patterns, counts = np.unique(votes * (random.random(votes.shape) < 0.7), axis=0, return_counts=True)
+    patterns, counts = np.unique(
+        votes * (random.random(votes.shape) < 0.7), axis=0, return_counts=True
+    )
     assert pii.estimate_accuracies(patterns, counts) == pytest.approx(accuracies, abs=0.02)
 
 
@@ -93,7 +97,9 @@ def test_redaction_replaces_personal_data_and_nothing_else(spark):
 
 
 def test_the_classifier_decides_where_no_labeler_votes(spark):
-    names = [f"{given} {family}" for given in ("Mary", "John", "Anna") for family in ("Smith", "Lee")]
+    names = [
+        f"{given} {family}" for given in ("Mary", "John", "Anna") for family in ("Smith", "Lee")
+    ]
     texts = [f"the patient {name} {prose(n, 1)}" for n in range(20) for name in names]
     texts += [f"under the {prose(n, 1).title()}x License {prose(-n, 1)}" for n in range(120)]
     classifier = pii.fit_span_classifier(docs_of(spark, enumerate(texts)))
@@ -106,7 +112,9 @@ def test_the_classifier_decides_where_no_labeler_votes(spark):
 def test_odd_rows_and_empty_tables(spark):
     classifier = pii.fit_span_classifier(docs_of(spark, []))
     long_text = prose(0, 60_000)
-    found = pii.find_personal_data(docs_of(spark, [*odd_rows(), (1, f"{long_text} a@b.c")]), classifier)
+    found = pii.find_personal_data(
+        docs_of(spark, [*odd_rows(), (1, f"{long_text} a@b.c")]), classifier
+    )
     at_end = ("email", len(long_text) + 1, len(long_text) + 6, True)
     assert_rows(found, [*((n, []) for n, _ in odd_rows()), (1, [at_end])])
     assert pii.find_personal_data(docs_of(spark, []), classifier).count() == 0

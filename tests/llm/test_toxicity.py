@@ -31,15 +31,21 @@ def tagger(spark) -> crf.Tagger:
     # Near copies of a toxic text must not make its harmless words look toxic.
     copies = [(n, f"{insulting(0)} quokka {n * 'i'}") for n in range(200, 400, 4)]
     labels = [(n, int(n % 4 == 0), "in the way") for n, _ in rows + copies]
-    odd_labels = [(1000, 1, None), (1001, None, None), (None, 1, None), (0, 0, None), (999, 1, None)]
+    odd_labels = [
+        (1000, 1, None), (1001, None, None), (None, 1, None), (0, 0, None), (999, 1, None)
+    ]
     marked = toxicity.mark_spans(
-        docs_of(spark, rows + copies + odd_rows()), spark.createDataFrame(labels + odd_labels, LABELS)
+        docs_of(spark, rows + copies + odd_rows()), spark.createDataFrame(
+            labels + odd_labels, LABELS
+        )
     )
     return toxicity.fit_tagger(marked)
 
 
 @settings(deadline=None)
-@given(st.lists(st.tuples(st.floats(-6, 6), st.booleans()), min_size=1, max_size=8), st.floats(-8, 8))
+@given(
+    st.lists(st.tuples(st.floats(-6, 6), st.booleans()), min_size=1, max_size=8), st.floats(-8, 8)
+)
 def test_forward_backward_matches_all_taggings(tokens, transition):
     emissions, breaks = map(np.array, zip(*tokens))
     taggings = np.array(list(product([0, 1], repeat=len(tokens))))
@@ -57,12 +63,15 @@ def test_a_word_is_tagged_for_its_neighbour(spark):
     marked += [(f"grumpf face {prose(n, 3)}", [(0, 11)]) for n in range(60)] + [(None, [None])]
     schema = "text string, spans array<struct<start: int, end: int>>"
     model = toxicity.fit_tagger(spark.createDataFrame(marked, schema))
-    scored = toxicity.score_toxicity(docs_of(spark, [(1, "ba grumpf face ko"), (2, "ba face")]), model)
+    scored = toxicity.score_toxicity(
+        docs_of(spark, [(1, "ba grumpf face ko"), (2, "ba face")]), model
+    )
     assert_rows(scored.select("doc_id", "spans"), [(1, [(3, 14)]), (2, [])])
 
 
 def test_spans_are_offsets_in_the_original_text(spark, tagger):
-    rows = [(1, "😀 İ ba, GRUMPF zzyxer! ko zzyxend"), (2, "quokka ba"), (3, prose(0, 60_000) + " grumpf")]
+    long_text = prose(0, 60_000) + " grumpf"
+    rows = [(1, "😀 İ ba, GRUMPF zzyxer! ko zzyxend"), (2, "quokka ba"), (3, long_text)]
     scored = sorted(toxicity.score_toxicity(docs_of(spark, rows), tagger).collect())
     found = [[text[start:end] for start, end in row.spans] for row, (_, text) in zip(scored, rows)]
     assert found == [["GRUMPF zzyxer", "zzyxend"], [], ["grumpf"]]
