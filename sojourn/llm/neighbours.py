@@ -6,9 +6,11 @@ compares the members with each other, and keeps for each node the nearest seen.
 the graph, always expanding the best nodes that it has found, until these no longer change.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +20,24 @@ from pyspark.sql import functions as F
 from sojourn.llm import shortlists
 from sojourn.llm.shortlists import SHORTLIST
 from sojourn.llm.tables import materialise
-from sojourn.llm.tasks import Columns, by_group, expand, map_batches, run_bounds
+from sojourn.llm.tasks import (
+    Batches,
+    Columns,
+    by_group,
+    expand,
+    map_batches,
+    map_stream,
+    run_bounds,
+)
 from sojourn.sources.scratch import temporary_folder
 
-# Query vectors of up to this size in all are sent to every executor; more are joined by shuffle.
-MAX_BROADCAST_BYTES = 64 * 1024**2
+# Queries and visits of up to this size are sent to every executor; more are joined by shuffle.
+MAX_BROADCAST_BYTES = 16 * 1024**2
+_ROW_BYTES = 48
+
+# About how many neighbours make a file that is worth a task of its own.
+_ENTRIES_PER_FILE = 150_000
 
-_TREE_DEPTH = 32
-_LEAVES_PER_TASK = 40
 _ENTRY_POOL = 4096
 _ENTRIES_PER_QUERY = 32
 
@@ -34,6 +46,13 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
 
 
+def _store(rows: DataFrame, n_entries: int, path: str | None = None) -> DataFrame:
+    """Materialise a step. A small one gets few files, as each costs more than its rows do."""
+    n_files = n_entries // _ENTRIES_PER_FILE + 1
+    is_small = n_files < int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return materialise(rows.repartition(n_files) if is_small else rows, path)
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     """``vec_id`` and ``vector`` of the rows with an id and a finite, non-zero embedding."""
 
@@ -74,26 +93,35 @@ def _compare_members(members: pa.RecordBatch, bounds: np.ndarray, degree: int) -
 def _leaf_proposals(
     nodes: DataFrame, n_nodes: int, degree: int, n_trees: int, leaf_size: int
 ) -> DataFrame:
-    """Sort nodes by their sides of random planes, and compare those within each run of a leaf."""
+    """Compare the nodes that lie on the same sides of a tree's random planes.
+
+    A crowded cell is dealt into several leaves. One further tree has no planes at all, so that even
+    an outlier gets some neighbours to start from.
+    """
+    depth = round(math.log2(max(1, n_nodes / leaf_size)))
 
     def locate(batch: pa.RecordBatch) -> Columns:
         points = _matrix(batch["vector"])
-        planes = np.random.default_rng(0).normal(size=(n_trees, points.shape[1], _TREE_DEPTH))
-        paths = (points @ planes > 0) @ (1 << np.arange(_TREE_DEPTH))
-        copies = batch.take(np.tile(np.arange(len(batch)), n_trees))
-        trees = np.repeat(np.arange(n_trees), len(batch))
-        return {"tree": trees, "path": paths.ravel(), **dict(zip(copies.schema.names, copies.columns))}
-
-    def compare(batch: pa.RecordBatch) -> Columns:
-        leaves = np.arange(len(batch)) // leaf_size + batch["tree"].to_numpy()
-        return _compare_members(batch, run_bounds(leaves), degree)
-
-    schema = f"tree int, path long, node long, vector {dict(nodes.dtypes)['vector']}"
+        planes = np.random.default_rng(0).normal(size=(n_trees + 1, points.shape[1], depth))
+        planes[-1] = 0
+        paths = (points @ planes > 0) @ (1 << np.arange(depth))
+        cells = np.arange(len(planes))[:, None] << depth | paths
+        copies = batch.take(np.tile(np.arange(len(batch)), len(planes)))
+        return {"cell": cells.ravel(), "node": copies["node"], "vector": copies["vector"]}
+
+    def compare(batches: Batches) -> Iterator[Columns]:
+        for batch in by_group("leaf")(batches):
+            for start, end in pairwise(run_bounds(batch["leaf"].to_numpy())):
+                yield _compare_members(batch[start:end], np.array([0, end - start]), degree)
+
+    schema = f"cell long, node long, vector {dict(nodes.dtypes)['vector']}"
     located = map_batches(nodes.select("node", "vector"), locate, schema)
-    order = ["tree", "path", F.xxhash64("tree", "node")]
-    n_tasks = n_nodes * n_trees // (leaf_size * _LEAVES_PER_TASK) + 1
-    in_order = located.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
-    return map_batches(in_order.withColumn("radius", F.lit(np.inf)), compare, SHORTLIST)
+    sizes = _sized(located.groupBy("cell").count(), (n_trees + 1) << depth)
+    n_leaves = F.greatest(F.round(F.col("count") / leaf_size).cast("long"), F.lit(1))
+    leaf = F.xxhash64("cell", F.pmod(F.xxhash64("cell", "node"), n_leaves)).alias("leaf")
+    leaves = located.join(sizes, "cell").select(leaf, "node", "vector").repartition("leaf")
+    in_order = leaves.sortWithinPartitions("leaf", "node").withColumn("radius", F.lit(np.inf))
+    return map_stream(in_order, compare, SHORTLIST)
 
 
 def _neighbourhoods(lists: DataFrame, degree: int) -> DataFrame:
@@ -128,6 +156,12 @@ def _descent_proposals(nodes: DataFrame, lists: DataFrame, degree: int) -> DataF
     )
 
 
+def _sized(rows: DataFrame, n_rows: int, payload_bytes: int = 0) -> DataFrame:
+    """Broadcast a table of at most ``n_rows`` if it is small, which spares the graph a shuffle."""
+    is_small = n_rows * (_ROW_BYTES + payload_bytes) <= MAX_BROADCAST_BYTES
+    return F.broadcast(rows) if is_small else rows
+
+
 def _measure(pairs: pa.RecordBatch, beam_width: int) -> Columns:
     distances = np.linalg.norm(_matrix(pairs["vector"]) - _matrix(pairs["target"]), axis=1)
     entries = pairs["owner"].to_numpy(), pairs["node"].to_numpy(), distances
@@ -143,11 +177,13 @@ class NeighbourGraph:
         nodes: ``node`` (the smallest id with that vector), ``vector``, ``vec_ids`` (its smallest
             ids, as many as a search can return) and ``links`` to other nodes. It may be stored.
         n_dimensions: The length of the vectors.
+        max_links: The most links that a node has.
         max_results: The most neighbours that a search can ask for.
     """
 
     nodes: DataFrame
     n_dimensions: int
+    max_links: int
     max_results: int
 
     def search(self, queries: DataFrame, k: int = 10, beam_width: int = 256) -> DataFrame:
@@ -167,10 +203,10 @@ class NeighbourGraph:
             raise ValueError(f"the graph was built for at most {self.max_results} results")
         with temporary_folder(self.nodes.sparkSession, "search") as folder:
             beams = self._walk(queries, max(beam_width, k + 1), folder)
-            best = F.slice(F.arrays_zip("ids", "distances"), 1, k + 1)
+            best = F.inline(F.slice(F.arrays_zip("ids", "distances"), 1, k + 1))
             rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
             return materialise(
-                beams.select(F.col("owner").alias("query_id"), F.inline(best).alias("node", "score"))
+                beams.select(F.col("owner").alias("query_id"), best.alias("node", "score"))
                 .join(self.nodes.select("node", "vec_ids"), "node")
                 .withColumn("vec_id", F.explode("vec_ids"))
                 .where("vec_id <> query_id")
@@ -181,27 +217,28 @@ class NeighbourGraph:
     def _walk(self, queries: DataFrame, beam_width: int, folder: str) -> DataFrame:
         """Each query's shortlist once all nodes on it have been expanded."""
         usable = _usable(queries).where(F.size("vector") == self.n_dimensions)
-        targets = materialise(usable.toDF("owner", "target"), f"{folder}/queries")
-        is_small = targets.count() * (8 * self.n_dimensions + 32) <= MAX_BROADCAST_BYTES
-        reached, beams = self._entries(targets), None
+        n_targets = queries.count()
+        targets = _store(usable.toDF("owner", "target"), n_targets * beam_width, f"{folder}/asked")
+        reached, beams = _sized(self._entries(targets), n_targets * (_ENTRIES_PER_QUERY + 1)), None
+        targets = _sized(targets, n_targets, 8 * self.n_dimensions)
         for hop in count():
-            pairs = reached.join(self.nodes.select("node", "vector"), "node").join(
-                F.broadcast(targets) if is_small else targets, "owner"
-            )
+            pairs = self.nodes.select("node", "vector").join(reached, "node").join(targets, "owner")
             measured = map_batches(pairs, partial(_measure, beam_width=beam_width), SHORTLIST)
-            beams = materialise(shortlists.merge(measured, beams, beam_width), f"{folder}/{hop}")
+            merged = shortlists.merge(measured, beams, beam_width)
+            beams = _store(merged, n_targets * beam_width, f"{folder}/{hop}")
             frontier = shortlists.fresh_ids(beams)
-            if frontier.isEmpty():
+            if not (n_fresh := frontier.count()):
                 return beams
-            reached = (
-                frontier.join(self.nodes.select("node", "links"), "node")
+            linked = (
+                self.nodes.join(_sized(frontier, n_fresh), "node")
                 .groupBy("owner")
                 .agg(F.array_distinct(F.flatten(F.collect_list("links"))).alias("links"))
                 .select("owner", F.explode("links").alias("node"))
             )
+            reached = _sized(linked, n_fresh * self.max_links)
 
     def _entries(self, targets: DataFrame) -> DataFrame:
-        """Where each query starts: at a few random nodes, and at its own vector if that is a node."""
+        """Where each query starts: at a few random nodes, and at its own vector if indexed."""
         pool = self.nodes.select("node").orderBy(F.xxhash64("node")).take(_ENTRY_POOL)
         choices = F.from_json(F.lit(str([row.node for row in pool])), "array<long>")
         picks = F.transform(
@@ -226,7 +263,7 @@ def build_graph(
 
     A row takes no part if its id or vector is null, or if the vector is zero, holds a null or
     non-finite value, or is not of the most common length. An id with several vectors keeps the one
-    that sorts first. Other columns are ignored, and an empty table gives a graph that finds nothing.
+    that sorts first. Other columns are ignored, and the graph of an empty table finds nothing.
 
     Args:
         rows: The vectors.
@@ -237,25 +274,28 @@ def build_graph(
         max_passes: The most passes of NN-descent.
         settled_share: The descent ends once a pass replaces at most this share of the neighbours.
     """
+    n_entries = rows.count() * degree
     with temporary_folder(rows.sparkSession, "descent") as folder:
-        usable = materialise(_usable(rows), f"{folder}/usable")
+        usable = _store(_usable(rows), n_entries, f"{folder}/usable")
         n_dimensions = usable.agg(F.mode(F.size("vector"), deterministic=True)).first()[0] or 0
         # Among equal vectors, ties go to the smaller id, so later ones can never be a result.
         place = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
-        nodes = materialise(
+        nodes = _store(
             usable.where(F.size("vector") == n_dimensions)
             .withColumn("place", place)
             .where(F.col("place") <= max_results + 1)
             .groupBy("vector")
             .agg(F.min("vec_id").alias("node"), F.collect_list("vec_id").alias("vec_ids")),
+            n_entries,
             f"{folder}/nodes",
         )
         n_nodes, lists = nodes.count(), None
         proposals = _leaf_proposals(nodes, n_nodes, degree, n_trees, leaf_size)
         for step in range(max_passes + 1):
-            lists = materialise(shortlists.merge(proposals, lists, degree), f"{folder}/{step}")
+            merged = shortlists.merge(proposals, lists, degree)
+            lists = _store(merged, n_entries, f"{folder}/{step}")
             if shortlists.fresh_ids(lists).count() <= settled_share * n_nodes * degree:
                 break
             proposals = _descent_proposals(nodes, lists, degree)
-        linked = materialise(nodes.join(_neighbourhoods(lists, degree), "node", "left"))
-    return NeighbourGraph(linked, n_dimensions, max_results)
+        linked = _store(nodes.join(_neighbourhoods(lists, degree), "node", "left"), n_entries)
+    return NeighbourGraph(linked, n_dimensions, 2 * degree, max_results)
