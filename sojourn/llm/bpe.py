@@ -18,7 +18,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from sojourn.llm.automaton import MergeAutomaton
 from sojourn.llm.tables import texts_of
 from sojourn.llm.tasks import Columns, by_size, lists_of, map_batches, offsets_of
-from sojourn.llm.vocabulary import MEMO_PIECE_BYTES, ChunkMemo, Vocabulary
+from sojourn.llm.vocabulary import MEMO_BYTES, ChunkMemo, Vocabulary
 
 
 def _byte_values() -> dict[str, int]:
@@ -38,9 +38,12 @@ def _labels(ids: dict[str, int], as_bytes: bool) -> pa.Array:
 
 
 class Codec:
-    """A compiled tokenizer that encodes and decodes batches."""
+    """A compiled tokenizer that encodes and decodes batches.
 
-    def __init__(self, vocabulary: Vocabulary):
+    Its memo is smaller than usual, since it shares the worker with the automaton and decoded texts.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, memo_bytes: int = MEMO_BYTES // 2):
         decoder = (vocabulary.definition["decoder"] or {}).get("type")
         if decoder not in (None, "ByteLevel"):
             raise ValueError(f"the {decoder} decoder is not supported")
@@ -49,7 +52,7 @@ class Codec:
         self._labels = _labels(vocabulary.tokenizer.get_vocab(), as_bytes=bool(decoder))
         self._separator = b"" if decoder else b" "
         self._id_type = vocabulary.id_type
-        self._memo = ChunkMemo(self._id_type)
+        self._memo = ChunkMemo(self._id_type, memo_bytes)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -99,7 +102,7 @@ def encode(docs: DataFrame, tokenizer_path: str, *, and_decode: bool = False) ->
         return {"doc_id": piece["doc_id"], "ids": ids, "decoded": decoded}
 
     schema = "doc_id long, ids array<int>" + (", decoded string" if and_decode else "")
-    return map_batches(texts_of(docs), work, schema, by_size("text", MEMO_PIECE_BYTES))
+    return map_batches(texts_of(docs), work, schema, by_size())
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:

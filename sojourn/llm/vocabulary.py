@@ -62,10 +62,10 @@ def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class ChunkMemo:
-    """Maps texts to numbers chunk by chunk, remembering the answers within ``MEMO_BYTES``."""
+    """Maps texts to numbers chunk by chunk, remembering the answers within ``max_bytes``."""
 
-    def __init__(self, kind: str):
-        self._kind = np.dtype(kind)
+    def __init__(self, kind: str, max_bytes: int = MEMO_BYTES):
+        self._kind, self._max_bytes = np.dtype(kind), max_bytes
         self._known = pa.schema({"chunk": pa.binary(), "answer": pa.binary()}).empty_table()
 
     def apply(
@@ -91,7 +91,7 @@ class ChunkMemo:
 
         added = pa.table({"chunk": new, "answer": computed})
         self._known = pa.concat_tables([self._known, added])
-        while self._known.nbytes > MEMO_BYTES:
+        while self._known.nbytes > self._max_bytes:
             # Frequent chunks turn up early, so the older half is the one to keep.
             self._known = self._known[: len(self._known) // 2]
         if self._known["chunk"].num_chunks > _MAX_MEMO_PARTS:

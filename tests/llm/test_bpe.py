@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from sojourn.llm import bpe, queries, vocabulary
+from sojourn.llm import bpe, queries
 from sojourn.llm.automaton import START, MergeAutomaton, has_arc
 from sojourn.llm.vocabulary import Vocabulary
 from tests.compare import assert_rows
@@ -93,9 +93,9 @@ def test_every_pair_of_latin_letters_is_spelt_as_by_the_library(byte_tokenizer,
         assert codec.encode(pa.array([text])).to_pylist() == [library.encode(text).ids]
 
 
-def test_forgetting_chunks_changes_nothing(word_tokenizer, monkeypatch):
-    monkeypatch.setattr(vocabulary, "MEMO_BYTES", 1000)
-    codec, library = codec_and_library(word_tokenizer)
+def test_forgetting_chunks_changes_nothing(word_tokenizer):
+    codec = bpe.Codec(Vocabulary(word_tokenizer), memo_bytes=1000)
+    library = Tokenizer.from_file(word_tokenizer)
     for text in (prose(seed, 200) for seed in range(3)):
         assert codec.encode(pa.array([text])).to_pylist() == [library.encode(text).ids]
 
