@@ -30,7 +30,9 @@ _EM_STEPS = 100
 # The log-odds of a span without evidence either way, which is therefore left alone.
 _BIAS = -0.5
 
-_N_BUCKETS = 2**14
+# Each kind has its own buckets, or collisions would lend a name the evidence for some password.
+_BUCKETS_PER_KIND = 2**12
+_N_BUCKETS = len(KINDS) * _BUCKETS_PER_KIND
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -61,6 +63,10 @@ def _votes(span: Column, labelers: Mapping[str, Labeler]) -> Column:
     return F.array(*(labeler(span) for labeler in labelers.values()))
 
 
+def _kind_number(span: Column) -> Column:
+    return F.array_position(F.lit(list(KINDS)), span["kind"]) - 1
+
+
 def _features(span: Column) -> Column:
     """The buckets of a span's shape, its first and last word, and the words around it."""
     shape = F.regexp_replace(F.regexp_replace(span["value"], r"\p{L}+", "a"), r"\d", "0")
@@ -71,10 +77,11 @@ def _features(span: Column) -> Column:
         F.regexp_extract(span["after"], r"\p{L}+", 0),
     ]
     hashes = (
-        F.xxhash64(F.lit(slot), span["kind"], F.nullif(F.lower(feature), F.lit("")))
+        F.xxhash64(F.lit(slot), F.nullif(F.lower(feature), F.lit("")))
         for slot, feature in enumerate([shape, *words])
     )
-    return F.array(*(F.pmod(value, F.lit(_N_BUCKETS)).cast("int") for value in hashes))
+    first = _kind_number(span) * _BUCKETS_PER_KIND
+    return F.array(*((first + F.pmod(value, _BUCKETS_PER_KIND)).cast("int") for value in hashes))
 
 
 def _fit_classifier(
@@ -186,7 +193,7 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier) -> DataFrame
 
     def ranked(span: Column) -> Column:
         fields = (span[name].alias(name) for name in ("kind", "start", "end", "is_base"))
-        return F.struct(F.array_position(F.lit(list(KINDS)), span["kind"]).alias("rank"), *fields)
+        return F.struct(_kind_number(span).alias("rank"), *fields)
 
     in_order = F.sort_array(F.transform(classifier.spans(docs), ranked))
     spans = F.transform(in_order, lambda span: span.dropFields("rank"))

@@ -109,6 +109,19 @@ def test_the_classifier_decides_where_no_labeler_votes(spark):
     assert classifier.accuracies["given_name"] > classifier.accuracies["checksum"]
 
 
+def test_evidence_for_one_kind_does_not_accept_another(spark):
+    random = np.random.default_rng(0)
+
+    def word(letters: str = "abcdefghij") -> str:
+        return "".join(random.choice(list(letters), 12))
+
+    secrets = [f"{word()} key={word()}{word('ab12-')}7{word()} {word()}" for _ in range(3000)]
+    classifier = pii.fit_span_classifier(docs_of(spark, enumerate(secrets)))
+    titles = [f"{word()} {word().title()} {word().title()} {word()}" for _ in range(1000)]
+    found = pii.find_personal_data(docs_of(spark, enumerate([secrets[0], *titles])), classifier)
+    assert_rows(found.where("size(spans) > 0").select("doc_id"), [(0,)])
+
+
 def test_odd_rows_and_empty_tables(spark):
     classifier = pii.fit_span_classifier(docs_of(spark, []))
     long_text = prose(0, 60_000)
