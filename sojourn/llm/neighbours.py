@@ -4,8 +4,12 @@ A neighbour's neighbour is likely a neighbour (Dong, Charikar and Li, WWW 2011).
 leaves of random projection trees, each pass joins every node's neighbourhood with its vectors,
 compares the members with each other, and keeps for each node the nearest seen. A query then walks
 the graph, always expanding the best nodes that it has found, until these no longer change.
+
+A larger table needs a wider beam for the same recall. So each search compares some of its queries
+with every node, and widens the beam until it finds enough of their true neighbours.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -41,6 +45,12 @@ _ENTRIES_PER_FILE = 150_000
 _ENTRY_POOL = 4096
 _ENTRIES_PER_QUERY = 32
 
+# How many queries measure the recall, and by how many standard errors it must clear its target.
+_N_PROBES = 256
+_STANDARD_ERRORS = 3
+
+_log = logging.getLogger(__name__)
+
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
@@ -169,6 +179,31 @@ def _measure(pairs: pa.RecordBatch, beam_width: int) -> Columns:
     return shortlists.as_rows(*(values[best] for values in entries))
 
 
+def _scan(nodes: pa.RecordBatch, owners: np.ndarray, targets: np.ndarray, size: int) -> Columns:
+    """Each target's ``size`` nearest in a block of nodes, exactly."""
+    points, ids = _matrix(nodes["vector"]), nodes["node"].to_numpy()
+    norms, last, found = np.einsum("ij,ij->i", points, points), min(size, len(ids)) - 1, []
+    for owner, target in zip(owners, targets):
+        # Products are fast but round badly, so they only rule out what is clearly too far.
+        scale = norms + target @ target
+        squares, slack = scale - 2 * (points @ target), 1e-9 * scale
+        near = np.flatnonzero(~(squares - slack > np.partition(squares + slack, last)[last]))
+        distances = np.linalg.norm(points[near] - target, axis=1)
+        best = np.lexsort((ids[near], distances))[:size]
+        found.append((np.full(len(best), owner), ids[near[best]], distances[best]))
+    return shortlists.as_rows(*map(np.concatenate, zip(*found)))
+
+
+def _recall(found: pa.Table, exact: pa.Table) -> tuple[float, float]:
+    """The mean share of a query's true neighbours that were found, and its standard error."""
+    if not exact.num_rows:
+        return 1.0, 0.0
+    keys = ["query_id", "vec_id"]
+    matched = exact.select(keys).join(found, keys, join_type="left outer").to_pandas()
+    shares = matched["rank"].notna().groupby(matched["query_id"]).mean()
+    return shares.mean(), shares.sem(ddof=0)
+
+
 @dataclass(frozen=True)
 class NeighbourGraph:
     """An index of all usable rows, in which equal vectors share a node.
@@ -186,41 +221,81 @@ class NeighbourGraph:
     max_links: int
     max_results: int
 
-    def search(self, queries: DataFrame, k: int = 10, beam_width: int = 256) -> DataFrame:
+    def search(
+        self, queries: DataFrame, k: int = 10, beam_width: int = 256, min_recall: float = 0.92
+    ) -> DataFrame:
         """The ``k`` nearest rows found for each query, other than the row with the query's own id.
 
-        Queries that could not be indexed are skipped. Ties go to the smaller ``vec_id``.
+        Queries that could not be indexed are skipped. Ties go to the smaller ``vec_id``. The recall
+        at each width of the beam is logged.
 
         Args:
             queries: ``vec_id`` and ``embedding``, whether or not they are in the index.
             k: How many neighbours to return, or all rows if there are fewer.
-            beam_width: How many nodes a query keeps and expands. More raise the recall.
+            beam_width: How many nodes a query keeps and expands at first.
+            min_recall: The beam doubles until the mean recall of a sample of the queries is safely
+                above this. Once its links would outnumber the nodes, all nodes are measured
+                instead, which also finds those that no link leads to.
 
         Returns:
             ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact Euclidean distance.
         """
         if k > self.max_results:
             raise ValueError(f"the graph was built for at most {self.max_results} results")
+        usable = _usable(queries).where(F.size("vector") == self.n_dimensions)
+        n_targets, n_nodes, width = queries.count(), self.nodes.count(), max(beam_width, k + 1)
         with temporary_folder(self.nodes.sparkSession, "search") as folder:
-            beams = self._walk(queries, max(beam_width, k + 1), folder)
-            best = F.inline(F.slice(F.arrays_zip("ids", "distances"), 1, k + 1))
-            rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-            return materialise(
-                beams.select(F.col("owner").alias("query_id"), best.alias("node", "score"))
-                .join(self.nodes.select("node", "vec_ids"), "node")
-                .withColumn("vec_id", F.explode("vec_ids"))
-                .where("vec_id <> query_id")
-                .select("query_id", rank.alias("rank"), "vec_id", "score")
-                .where(F.col("rank") <= k)
-            )
+            asked = _store(usable.toDF("owner", "target"), n_targets * width, f"{folder}/asked")
+            is_probe, exact = self._probe(asked, k)
+            targets = _sized(asked, n_targets, 8 * self.n_dimensions)
+            starts = _sized(self._entries(asked), n_targets * (_ENTRIES_PER_QUERY + 1))
+            while True:
+                beams = self._walk(targets, n_targets, starts, width, f"{folder}/{width}")
+                recall, error = _recall(self._ranked(beams.where(is_probe), k).toArrow(), exact)
+                _log.info("recall %.3f (standard error %.3f) at beam %d", recall, error, width)
+                if max(0, recall - _STANDARD_ERRORS * error) >= min_recall:
+                    break
+                starts = beams.select("owner", F.explode("ids").alias("node"))
+                starts, width = _sized(starts, n_targets * width), 2 * width
+                if width * self.max_links >= n_nodes:
+                    _log.info("measuring all %d nodes instead of widening the beam", n_nodes)
+                    beams = self._measure_all(targets, k + 1)
+                    break
+            return materialise(self._ranked(beams, k))
+
+    def _ranked(self, lists: DataFrame, k: int) -> DataFrame:
+        """The ``k`` nearest rows behind each query's shortlist of nodes."""
+        best = F.inline(F.slice(F.arrays_zip("ids", "distances"), 1, k + 1))
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+        return (
+            lists.select(F.col("owner").alias("query_id"), best.alias("node", "score"))
+            .join(self.nodes.select("node", "vec_ids"), "node")
+            .withColumn("vec_id", F.explode("vec_ids"))
+            .where("vec_id <> query_id")
+            .select("query_id", rank.alias("rank"), "vec_id", "score")
+            .where(F.col("rank") <= k)
+        )
 
-    def _walk(self, queries: DataFrame, beam_width: int, folder: str) -> DataFrame:
-        """Each query's shortlist once all nodes on it have been expanded."""
-        usable = _usable(queries).where(F.size("vector") == self.n_dimensions)
-        n_targets = queries.count()
-        targets = _store(usable.toDF("owner", "target"), n_targets * beam_width, f"{folder}/asked")
-        reached, beams = _sized(self._entries(targets), n_targets * (_ENTRIES_PER_QUERY + 1)), None
-        targets = _sized(targets, n_targets, 8 * self.n_dimensions)
+    def _probe(self, targets: DataFrame, k: int) -> tuple[Column, pa.Table]:
+        """A filter for some queries, chosen by the hash of their id, and their true neighbours."""
+        probes = targets.orderBy(F.xxhash64("owner", F.lit("probe"))).take(_N_PROBES)
+        owners, points = [row.owner for row in probes], np.array([row.target for row in probes])
+        scan = partial(_scan, owners=np.array(owners), targets=points.astype(float), size=k + 1)
+        nodes = self.nodes.select("node", "vector").where(F.lit(bool(probes)))
+        lists = shortlists.merge(map_batches(nodes, scan, SHORTLIST), None, k + 1)
+        return F.col("owner").isin(owners), self._ranked(F.broadcast(lists), k).toArrow()
+
+    def _measure_all(self, targets: DataFrame, size: int) -> DataFrame:
+        """Each query's shortlist among all nodes."""
+        pairs = self.nodes.select("node", "vector").crossJoin(targets)
+        measured = map_batches(pairs, partial(_measure, beam_width=size), SHORTLIST)
+        return shortlists.merge(measured, None, size)
+
+    def _walk(
+        self, targets: DataFrame, n_targets: int, reached: DataFrame, beam_width: int, folder: str
+    ) -> DataFrame:
+        """Each query's shortlist, from the nodes it has ``reached``, once all are expanded."""
+        beams = None
         for hop in count():
             pairs = self.nodes.select("node", "vector").join(reached, "node").join(targets, "owner")
             measured = map_batches(pairs, partial(_measure, beam_width=beam_width), SHORTLIST)

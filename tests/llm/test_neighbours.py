@@ -54,6 +54,23 @@ def test_descent_improves_the_graph_and_new_vectors_find_their_way(spark, monkey
     assert recall(found, nearest_by_hand(rows, asked)) > 0.95
 
 
+def test_a_beam_that_is_too_narrow_is_widened(spark, caplog):
+    rows = list(enumerate(np.random.default_rng(1).normal(size=(6000, 24)).tolist()))
+    graph = build_graph(vectors_of(spark, rows), degree=8, max_passes=1)
+    with caplog.at_level("INFO", neighbours.__name__):
+        found = graph.search(vectors_of(spark, rows[:400]), beam_width=16).collect()
+    assert recall(found, nearest_by_hand(rows, rows[:400])) > 0.92
+    assert "at beam 32" in caplog.text and "measuring all" not in caplog.text
+
+
+def test_neighbours_that_no_link_leads_to_are_found(spark):
+    rows = list(enumerate(np.random.default_rng(2).normal(size=(300, 4)).tolist()))
+    schema = "node long, vector array<double>, vec_ids array<long>, links array<long>"
+    islands = table(spark, schema, [(n, point, [n], [n ^ 1]) for n, point in rows])
+    graph = neighbours.NeighbourGraph(islands, n_dimensions=4, max_links=1, max_results=10)
+    assert_rows(graph.search(vectors_of(spark, rows)), nearest_by_hand(rows, rows))
+
+
 def test_ties_copies_and_unusable_rows(spark):
     usable = [(n, [1.0, 1.0]) for n in range(100, 130)] + [
         (n, [float(n), 0.0]) for n in range(1, 8)
