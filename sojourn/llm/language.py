@@ -3,28 +3,37 @@
 The method is that of Jauhiainen, Lindén and Jauhiainen, "HeLI, a word-based backoff method for
 language identification" (2016). A word that any language knows is scored by its log frequency in
 each. Any other word gets the mean over its known n-grams, of the greatest length that has some.
+
+The vocabulary grows with the corpus, so it stays in a table and only its common words are sent to
+the executors. They settle most texts; the table is joined wherever the other words could matter.
 """
 
+from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.llm.tables import texts_of, whole_text
-from sojourn.llm.tasks import Columns, by_size, expand, map_batches, run_bounds
+from sojourn.llm.tables import let, materialise, texts_of, whole_text
+from sojourn.llm.tasks import Columns, by_size, expand, lists_of, map_batches, offsets_of, run_bounds
 from sojourn.llm.words import Words, distinct, hash_strings, mix
 from sojourn.sources.scratch import checkpoint
 
 UNDETERMINED = "und"
 
-# With at most ``1 / min_frequency`` features per language and size, this bounds the model.
+# With at most ``1 / COMMON_FREQUENCY`` common words per language, this bounds what is broadcast.
 MAX_LANGUAGES = 1000
+COMMON_FREQUENCY = 1e-5
 
 _WHOLE_WORD = 0
+_LETTER = 1
+
+# With this lead over each other language, the posterior is 1 in double precision.
+_CERTAIN_LEAD = 45.0
 
 
 class _Frequencies:
@@ -42,68 +51,64 @@ class _Frequencies:
         """The number of each feature, or -1 if no language knows it."""
         return self._index.get_indexer(hashes)
 
-    def add(
-        self, totals: np.ndarray, rows: np.ndarray, found: np.ndarray, weights: np.ndarray
-    ) -> None:
-        """Add the weighted gains of found features to a matrix of texts by languages."""
+    def add(self, totals: np.ndarray, rows: np.ndarray, found: np.ndarray) -> None:
+        """Add the gains of found features to a matrix of texts by languages."""
         entries, seen = expand(self._bounds[found], self._bounds[found + 1] - self._bounds[found])
         cells = rows[seen] * totals.shape[1] + self._languages[entries]
-        sums = np.bincount(cells, self._gains[entries] * weights[seen], totals.size)
-        totals += sums.reshape(totals.shape)
+        totals += np.bincount(cells, self._gains[entries], totals.size).reshape(totals.shape)
 
 
+@dataclass(frozen=True)
 class LanguageModel:
-    """The frequent words and n-grams of each language.
+    """The words and n-grams of each language.
 
     Attributes:
-        features: ``lang``, ``size`` (0 for a whole word), ``feature`` and ``gain``, by how much its
-            log frequency exceeds the one assumed for a feature that the language lacks.
+        features: ``size`` (0 for a whole word), ``feature``, its highest ``frequency`` and its
+            ``gains``: for each ``lang`` that knows it the ``gain``, by how much its log frequency
+            exceeds the one assumed for a feature that the language lacks. It may be stored.
         languages: The learned labels, sorted.
     """
 
-    def __init__(self, features: pa.Table):
-        self.features = features
-        self.languages = sorted(features["lang"].unique().to_pylist())
-
-    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The likeliest language of each text, and the confidence in it."""
-        if not self.languages:
-            return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
-        words = Words(texts)
-        totals, unscored = self._totals(words)
-        n_words = np.bincount(words.rows, minlength=len(texts)).clip(min=1)
-        coverage = 1 - np.bincount(words.rows[unscored], minlength=len(texts)) / n_words
-        posterior = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
-        best, has_letter = np.array(self.languages)[totals.argmax(axis=1)], words.has_letter()
-        return np.where(has_letter, best, UNDETERMINED), has_letter * posterior * coverage
-
-    def _totals(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The summed word scores by text and language, and the words that nothing could score."""
-        totals = np.zeros((len(words.origins), len(self.languages)))
-        pending = np.arange(len(words.starts))
-        for size, frequencies in self._backoff:
-            starts, ends = words.starts[pending], words.ends[pending]
-            owners = np.arange(len(pending))
-            if size != _WHOLE_WORD:
-                padding = int(size > 1)
-                n_grams = (ends - starts + 2 * padding - size + 1).clip(min=0)
-                starts, owners = expand(starts - padding, n_grams)
-                ends = starts + size
-            found = frequencies.find(words.hash(starts, ends))
-            found, owners = found[found >= 0], owners[found >= 0]
-            n_known = np.bincount(owners, minlength=len(pending))
-            frequencies.add(totals, words.rows[pending[owners]], found, 1 / n_known[owners])
-            pending = pending[n_known == 0]
-        return totals, pending
+    features: DataFrame
+    languages: list[str]
+
+
+class _CommonWords:
+    """Scores texts by their common words. No other word moves a lead by more than ``swing``."""
+
+    def __init__(self, features: pa.Table, languages: list[str], swing: float):
+        self._features, self._languages, self._swing = features, languages, swing
 
     @cached_property
-    def _backoff(self) -> list[tuple[int, _Frequencies]]:
-        longest = pc.max(self.features["size"]).as_py()
+    def _known(self) -> list[_Frequencies]:
         return [
-            (size, _Frequencies(self.features.filter(pc.field("size") == size), self.languages))
-            for size in (_WHOLE_WORD, *range(longest, 0, -1))
+            _Frequencies(self._features.filter(pc.field("size") == size), self._languages)
+            for size in (_WHOLE_WORD, _LETTER)
         ]
 
+    def score(self, piece: pa.RecordBatch) -> Columns:
+        """Each text's ``totals`` by language, and its ``pending`` words if they could matter."""
+        words, (common, letters) = Words(piece["text"]), self._known
+        totals = np.zeros((len(piece), len(self._languages)))
+        found = common.find(words.hash(words.starts, words.ends))
+        common.add(totals, words.rows[found >= 0], found[found >= 0])
+        starts, ends, rows = (each[found < 0] for each in (words.starts, words.ends, words.rows))
+
+        needed = _CERTAIN_LEAD + self._swing * np.bincount(rows, minlength=len(piece))
+        is_close = (totals >= (totals.max(axis=1) - needed)[:, None]).sum(axis=1) > 1
+        # A word with a known first letter is sure to be scored; any other may lower the coverage.
+        is_pending = is_close[rows] | (letters.find(words.hash(starts, starts + 1)) < 0)
+        places = map(slice, starts[is_pending].tolist(), ends[is_pending].tolist())
+        pending = pa.array([words.text[place] for place in places], pa.string())
+        n_pending = np.bincount(rows[is_pending], minlength=len(piece))
+        return {
+            "doc_id": piece["doc_id"],
+            "has_letter": words.has_letter(),
+            "n_words": np.bincount(words.rows, minlength=len(piece)),
+            "totals": lists_of(np.arange(len(piece) + 1) * totals.shape[1], totals.ravel()),
+            "pending": lists_of(offsets_of(n_pending), pending),
+        }
+
 
 def _count_words(piece: pa.RecordBatch) -> Columns:
     words = Words(piece["text"])
@@ -117,27 +122,26 @@ def _count_words(piece: pa.RecordBatch) -> Columns:
     }
 
 
-def _count_grams(words: DataFrame, max_gram: int) -> DataFrame:
-    """N-gram counts from word counts. All but single letters may take in a blank at either end."""
+def _grams(words: DataFrame, max_gram: int) -> DataFrame:
+    """A row per n-gram of each word. All but single letters may take in a blank at either end."""
     return (
         words.withColumn("size", F.explode(F.lit(list(range(1, max_gram + 1)))))
-        .withColumn("word", F.expr("if(size > 1, concat(' ', word, ' '), word)"))
-        .where("length(word) >= size")
-        .withColumn("at", F.expr("explode(sequence(1, length(word) - size + 1))"))
-        .groupBy("lang", "size", F.expr("substring(word, at, size)").alias("feature"))
-        .agg(F.sum("n").alias("n"))
+        .withColumn("padded", F.expr("if(size > 1, concat(' ', word, ' '), word)"))
+        .where("length(padded) >= size")
+        .withColumn("at", F.expr("explode(sequence(1, length(padded) - size + 1))"))
+        .select(*words.columns, "size", F.expr("substring(padded, at, size)").alias("feature"))
     )
 
 
 def fit_languages(
-    labelled: DataFrame, max_gram: int = 4, min_frequency: float = 1e-5
+    labelled: DataFrame, max_gram: int = 4, min_frequency: float = 0.0
 ) -> LanguageModel:
     """Count words and n-grams over all rows of ``text`` and ``lang``, skipping null labels.
 
     Args:
         labelled: The texts to learn from.
         max_gram: The length of the longest n-grams.
-        min_frequency: A rarer feature of a language is left to the shorter ones.
+        min_frequency: A rarer feature of a language is left to the shorter ones; by default none.
 
     Raises:
         ValueError: If there are more than ``MAX_LANGUAGES`` labels.
@@ -146,18 +150,89 @@ def fit_languages(
     counted = map_batches(texts, _count_words, "lang string, word string, n long", by_size())
     words = checkpoint(counted.groupBy("lang", "word").agg(F.sum("n").alias("n")))
     whole = words.selectExpr("lang", f"{_WHOLE_WORD} AS size", "word AS feature", "n")
-    counts = whole.unionByName(checkpoint(_count_grams(words, max_gram)))
+    grams = _grams(words, max_gram).groupBy("lang", "size", "feature").agg(F.sum("n").alias("n"))
+    counts = whole.unionByName(checkpoint(grams))
     totals = checkpoint(counts.groupBy("lang", "size").agg(F.sum("n").alias("total")))
     if totals.count() > MAX_LANGUAGES * (max_gram + 1):
         raise ValueError(f"the column lang has more than {MAX_LANGUAGES} values")
+    # A feature that a language lacks counts half as much as the rarest that any language can know.
+    least = F.greatest(1 / F.max("total"), F.lit(min_frequency))
+    scales = totals.join(totals.groupBy("size").agg((least / 2).alias("unseen")), "size")
     frequency = F.col("n") / F.col("total")
-    gain = F.log(frequency / (min_frequency / 2)).alias("gain")
-    kept = counts.join(F.broadcast(totals), ["lang", "size"]).where(frequency >= min_frequency)
-    return LanguageModel(kept.select("lang", "size", "feature", gain).toArrow())
+    gain = F.struct("lang", F.log(frequency / F.col("unseen")).alias("gain"))
+    features = (
+        counts.join(F.broadcast(scales), ["lang", "size"])
+        .where(frequency >= min_frequency)
+        .groupBy("size", "feature")
+        .agg(F.max(frequency).alias("frequency"), F.collect_list(gain).alias("gains"))
+    )
+    features = materialise(features)
+    labels = features.select(F.explode("gains.lang").alias("lang")).distinct().collect()
+    return LanguageModel(features, sorted(row.lang for row in labels))
+
+
+def _common_words(model: LanguageModel) -> _CommonWords:
+    """The part of the model that every executor gets: common words and single letters."""
+    is_common = (F.col("size") == _WHOLE_WORD) & (F.col("frequency") >= COMMON_FREQUENCY)
+    in_all = F.size("gains") == len(model.languages)
+    spread = F.array_max("gains.gain") - F.when(in_all, F.array_min("gains.gain")).otherwise(0)
+    swing = model.features.where(~is_common).agg(F.max(spread)).first()[0] or 0.0
+    sent = model.features.where(is_common | (F.col("size") == _LETTER))
+    features = sent.select("size", "feature", F.inline("gains")).toArrow()
+    return _CommonWords(features, model.languages, swing)
+
+
+def _exact_sum(column: str) -> Column:
+    """A sum that does not depend on the order of the rows, so that a tie stays a tie."""
+    return F.sum(F.col(column).cast("decimal(18, 14)")).cast("double")
+
+
+def _word_gains(words: DataFrame, features: DataFrame) -> DataFrame:
+    """The ``gains`` of each distinct ``word`` that is known or has known n-grams."""
+    whole = features.where(F.col("size") == _WHOLE_WORD).selectExpr("feature AS word", "gains")
+    looked_up = checkpoint(words.join(whole, "word", "left"))
+    max_gram = features.agg(F.max("size")).first()[0]
+    grams = _grams(looked_up.where("gains IS NULL").select("word"), max_gram)
+    longest = F.filter("found", lambda gram: gram["size"] == F.col("longest"))
+    backed_off = (
+        grams.join(features.where(F.col("size") != _WHOLE_WORD), ["size", "feature"])
+        .groupBy("word")
+        .agg(F.expr("max(size) AS longest"), F.expr("collect_list(struct(size, gains)) AS found"))
+        .select("word", F.size(longest).alias("n_known"), F.inline(F.flatten(longest["gains"])))
+        .groupBy("word", "lang")
+        .agg((_exact_sum("gain") / F.max("n_known")).alias("gain"))
+        .groupBy("word")
+        .agg(F.collect_list(F.struct("lang", "gain")).alias("gains"))
+    )
+    return looked_up.where("gains IS NOT NULL").union(backed_off)
+
+
+def _add_pending(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add the scores of the ``pending`` words to the ``totals``, and count the ``n_unscored``."""
+    pending = texts.select("row", F.explode("pending").alias("word"))
+    added = (
+        pending.join(_word_gains(pending.select("word").distinct(), model.features), "word")
+        .select("row", F.posexplode("gains").alias("place", "entry"))
+        .groupBy("row", "entry.lang")
+        .agg(_exact_sum("entry.gain").alias("gain"), F.expr("count_if(place = 0) AS n_scored"))
+        .groupBy("row")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("lang", "gain"))).alias("added"),
+            F.sum("n_scored").alias("n_scored"),
+        )
+    )
+    totals = F.zip_with(
+        "totals",
+        F.lit(model.languages),
+        lambda total, lang: total + F.zeroifnull(F.try_element_at("added", lang)),
+    )
+    n_unscored = F.size("pending") - F.zeroifnull("n_scored")
+    joined = texts.join(added, "row", "left").withColumn("totals", totals)
+    return joined.select(*texts.columns, n_unscored.alias("n_unscored"))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Predict the language of each whole text from nothing but that text, without a shuffle.
+    """Predict the language of each whole text from nothing but that text.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model has
     learned nothing. A tie goes to the label that sorts first. Rows are independent, so null and
@@ -167,11 +242,26 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         ``doc_id``, ``lang_pred`` and ``score``: the language's posterior probability times the
         share of words that could be scored, so that a text in an unknown script gets 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def work(piece: pa.RecordBatch) -> Columns:
-        languages, scores = shared.value.predict(piece["text"])
-        return {"doc_id": piece["doc_id"], "lang_pred": languages, "score": scores}
-
-    schema = "doc_id long, lang_pred string, score double"
-    return map_batches(texts_of(docs), work, schema, by_size())
+    if not model.languages:
+        unknown = F.lit(UNDETERMINED).alias("lang_pred")
+        return texts_of(docs).select("doc_id", unknown, F.lit(0.0).alias("score"))
+    shared = docs.sparkSession.sparkContext.broadcast(_common_words(model))
+    schema = (
+        "doc_id long, has_letter boolean, n_words long, totals array<double>, pending array<string>"
+    )
+    scored = map_batches(texts_of(docs), lambda piece: shared.value.score(piece), schema, by_size())
+    texts = materialise(scored.withColumn("row", F.monotonically_increasing_id()))
+    settled = texts.where("size(pending) = 0").withColumn("n_unscored", F.lit(0))
+    complete = settled.unionByName(_add_pending(texts.where("size(pending) > 0"), model))
+
+    def odds(top: Column) -> Column:
+        return F.aggregate("totals", F.lit(0.0), lambda so_far, total: so_far + F.exp(total - top))
+
+    highest, has_letter = F.array_max("totals"), F.col("has_letter")
+    best = F.get(F.lit(model.languages), F.array_position("totals", highest).cast("int") - 1)
+    coverage = 1 - F.col("n_unscored") / F.col("n_words")
+    return complete.select(
+        "doc_id",
+        F.when(has_letter, best).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.when(has_letter, coverage / let(highest, odds)).otherwise(0.0).alias("score"),
+    )

@@ -28,9 +28,11 @@ def predict_by_hand(labelled: list[tuple], texts: list[str], min_frequency: floa
                 counts[lang, size].update(grams(word, size))
     for (lang, size), features in counts.items():
         total = features.total()
+        largest = max(other.total() for (_, length), other in counts.items() if length == size)
+        least = max(min_frequency, 1 / largest)
         for feature, n in features.items():
             if n / total >= min_frequency:
-                gains[size, feature][lang] = math.log(2 * n / total / min_frequency)
+                gains[size, feature][lang] = math.log(2 * n / total / least)
 
     results = []
     for text in texts:
@@ -67,6 +69,24 @@ def test_scores_follow_the_backoff_rule(spark):
     ]
 
 
+def test_a_word_seen_once_in_a_large_corpus_is_known(spark):
+    # By its n-grams the word would belong to "aa".
+    labelled = [("aa", "bakom akomi " * 60_000), ("bb", "rü sché " * 60_000 + "bakomi")]
+    predicted = identify_languages(docs_of(spark, [(1, "bakomi")]), fit(spark, labelled))
+    assert_rows(predicted, [(1, "bb", 2 / 3)])
+
+
+@pytest.mark.parametrize("common_frequency", [0.004, 2.0], ids=["some words", "no words"])
+def test_scores_do_not_depend_on_what_is_broadcast(spark, monkeypatch, common_frequency):
+    monkeypatch.setattr(language, "COMMON_FREQUENCY", common_frequency)
+    labelled = [(lang, prose(n, 90, parts)) for lang, parts in SYLLABLES.items() for n in range(9)]
+    texts = [prose(n, 1 + n % 9, " ".join([*SYLLABLES.values(), "x y"])) for n in range(80)]
+    texts += [f"{'жа ' * 200} xyx xta {prose(n, 5)}" for n in range(5)] + [prose(99, 500)]
+    ids = [n % 7 or None for n in range(len(texts))]
+    expected = [(n, *row) for n, row in zip(ids, predict_by_hand(labelled, texts, 0))]
+    assert_rows(identify_languages(docs_of(spark, zip(ids, texts)), fit(spark, labelled)), expected)
+
+
 def test_odd_rows(spark):
     labelled = [("aa", prose(1, 300)), (None, "unlabelled"), ("bb", None), ("cc", "12 !")]
     model = fit(spark, labelled + [("aa", text) for _, text in odd_rows()])
