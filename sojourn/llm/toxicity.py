@@ -4,6 +4,8 @@
 labelled, ``mark_spans`` first projects those labels onto their words. No word list is built in.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -20,10 +22,9 @@ _STEM_LENGTHS = (4, 5, 6, 7)
 _N_FEATURES = 1 + len(_STEM_LENGTHS)
 
 # A term marks toxic words if it occurs in enough toxic documents, at many times its rate in the
-# others, and with a log-likelihood ratio that chance does not reach even among a million terms.
+# others, and with a log-likelihood ratio that chance does not reach among the terms tested.
 _MIN_DOCUMENTS = 2
 _MIN_RATE_RATIO = 20
-_MIN_EVIDENCE = 14.0
 _MAX_COUNT_PER_DOCUMENT = 5
 _ANY_WORD = 0
 
@@ -117,6 +118,7 @@ def _toxic_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
             F.expr("sum(if(toxic, n, 0)) AS in_toxic"),
             F.expr("sum(if(toxic, 0, n)) AS in_clean"),
             F.count_if("toxic").alias("n_documents"),
+            (F.count("*") >= _MIN_DOCUMENTS).alias("is_tested"),
         )
     )
     totals = terms.where(F.col("term") == _ANY_WORD).first()
@@ -129,10 +131,12 @@ def _toxic_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
         return F.coalesce(count * F.log(count / (rate * exposure)), F.lit(0.0))
 
     evidence = surprise(in_toxic, totals.in_toxic) + surprise(in_clean, totals.in_clean)
+    # Chance gives a term the evidence e with a probability below exp(-e).
+    min_evidence = math.log(terms.where("is_tested").count())
     marking = terms.where(
         (F.col("n_documents") >= _MIN_DOCUMENTS)
         & (in_toxic / totals.in_toxic >= _MIN_RATE_RATIO * in_clean / totals.in_clean)
-        & (evidence >= _MIN_EVIDENCE)
+        & (evidence >= min_evidence)
     )
     strongest = marking.orderBy(evidence.desc(), "term").limit(max_terms)
     return np.array([row.term for row in strongest.collect()], np.int64)

@@ -78,6 +78,26 @@ def test_spans_are_offsets_in_the_original_text(spark, tagger):
     assert [row.score >= 0.7 for row in scored] == [True, False, True]
 
 
+def test_a_rare_insult_is_learned(spark):
+    rows = [(n, insulting(n) if n % 4 == 0 else prose(n, 80)) for n in range(200)]
+    # Another made-up insult, which beats chance among these terms but not among a million.
+    rows += [(n, f"{prose(n, 5)} wuxxle {prose(n + 1, 5)}") for n in range(200, 236, 4)]
+    labels = spark.createDataFrame([(n, int(n % 4 == 0), None) for n, _ in rows], LABELS)
+    model = toxicity.fit_tagger(toxicity.mark_spans(docs_of(spark, rows), labels))
+    scored = toxicity.score_toxicity(docs_of(spark, [(1, "ba wuxxle"), (2, prose(999, 80))]), model)
+    checks = scored.selectExpr("doc_id", "score >= 0.7", "spans")
+    assert_rows(checks, [(1, True, [(3, 9)]), (2, False, [])])
+
+
+def test_the_query_learns_from_few_labels(spark, small_sample):
+    scored = {row.doc_id: row for row in queries.toxicity_scores(spark, small_sample).collect()}
+    texts = sample_rows(small_sample, "documents", "doc_id", "text")
+    for insult in ("worthless", "scum", "disgusting"):
+        holders = [scored[n] for n, text in texts if f" {insult} " in (text or "")]
+        assert any(row.held_out for row in holders)
+        assert all(row.predicted for row in holders)
+
+
 def test_odd_rows_are_harmless(spark, tagger):
     scored = toxicity.score_toxicity(docs_of(spark, odd_rows()), tagger)
     checks = scored.selectExpr("doc_id", "score BETWEEN 0 AND 0.1", "score = 0", "spans")
