@@ -1,7 +1,9 @@
 """Running independent Spark actions side by side, so that a small one leaves no executor idle."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,12 +12,28 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 
-def together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Run the actions at once and return their results in order.
+@contextmanager
+def background(spark: SparkSession) -> Iterator[Callable[[Callable[[], Result]], Future]]:
+    """Gives a function that starts an action without waiting for it. The block's end waits for all.
 
-    They share the caller's job group and tags. If one fails, its error is raised once all the
-    others have ended.
+    They share the caller's job group, tags and scratch scope. If one fails, its error is raised
+    once all the others have ended.
     """
+    started = []
+
+    def start(action: Callable[[], Result]) -> Future:
+        running = pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+        started.append(running)
+        return running
+
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        yield start
+    for action in started:
+        action.result()
+
+
+def together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run the actions at once in the ``background`` and return their results in order."""
+    with background(spark) as start:
+        running = [start(action) for action in actions]
     return [action.result() for action in running]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sojourn.operators.bloom import might_be_among
 from sojourn.operators.grouping import Grouping
 
 # Up to this many rows of a few codes each take some tens of megabytes on an executor.
@@ -26,3 +27,20 @@ def look_up(rows: DataFrame, facts: DataFrame, keys: list[str], how: str = "inne
     if _is_small(facts):
         return rows.join(F.broadcast(facts), keys, how)
     return Grouping.measure(rows, *keys).attach(rows, facts, how)
+
+
+def restrict(rows: DataFrame, listed: DataFrame, groups: Grouping) -> DataFrame:
+    """Keep the rows whose key is ``listed``, so that hardly any of the others is shuffled.
+
+    ``listed`` is narrow, cheap to read again and has one row per key; it lends its other columns.
+    Few keys are broadcast, unless the session forbids it. Otherwise a Bloom filter thins out the
+    rows as they are read, and an exact join removes what it let through by chance.
+    """
+    if groups.only_hot:
+        return groups.attach(rows, listed)
+    (key,), n_keys = groups.keys, listed.count()
+    may_broadcast = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    if may_broadcast and n_keys <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(listed), key)
+    keys = listed.select(F.col(key).try_cast(rows.schema[key].dataType).alias(key))
+    return groups.attach(rows.where(might_be_among(key, keys, n_keys)), listed)

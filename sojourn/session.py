@@ -2,7 +2,15 @@
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_CONF = {
+# These keep a long job's disk and its Python workers' memory bounded.
+FRUGAL_CONF = {
+    # Free the shuffle files of an action at its end, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Spark and the worker each hold several copies of an Arrow batch, outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
+
+RECOMMENDED_CONF = FRUGAL_CONF | {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -27,3 +35,8 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles, which is how it states the data's size."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

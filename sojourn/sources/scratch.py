@@ -4,13 +4,17 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sojourn.sources import files
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
-def _shared_folder(spark: SparkSession) -> str:
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's own folder under ``spark.checkpoint.dir``."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
@@ -21,8 +25,8 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path of its own under the shared checkpoint folder."""
-    return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A path of its own in the shared folder, which lasts as long as the ``scratch_scope``."""
+    return f"{_scope.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -36,7 +40,21 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         system.delete(location, True)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, every scratch table that was made inside it.
+
+    A DataFrame that is built in the block may read such tables, so write it before leaving.
+    """
+    with temporary_folder(spark, "scope") as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, for a result that several steps read."""
-    _shared_folder(rows.sparkSession)
+    shared_folder(rows.sparkSession)
     return rows.checkpoint()
