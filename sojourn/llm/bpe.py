@@ -28,7 +28,7 @@ def _byte_values() -> dict[str, int]:
     return {letter: ord(letter) if ord(letter) < 256 else next(free) for letter in letters}
 
 
-def _labels(ids: dict[str, int], as_bytes: bool) -> pa.Array:
+def token_labels(ids: dict[str, int], as_bytes: bool) -> pa.Array:
     """The label of each id, null if it has none; ``as_bytes`` undoes the byte alphabet."""
     values, labels = _byte_values(), [None] * (max(ids.values()) + 1)
     for token, token_id in ids.items():
@@ -49,7 +49,7 @@ class Codec:
             raise ValueError(f"the {decoder} decoder is not supported")
         self._splitter = vocabulary.splitter
         self._automaton = MergeAutomaton(vocabulary.definition["model"])
-        self._labels = _labels(vocabulary.tokenizer.get_vocab(), as_bytes=bool(decoder))
+        self._labels = token_labels(vocabulary.tokenizer.get_vocab(), as_bytes=bool(decoder))
         self._separator = b"" if decoder else b" "
         self._id_type = vocabulary.id_type
         self._memo = ChunkMemo(self._id_type, memo_bytes)

@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sojourn.llm import (
+    alignment,
     bpe,
     decontamination,
+    exact_dedup,
     language,
     neighbours,
     pii,
@@ -21,10 +23,12 @@ from sojourn.llm import (
     token_files,
     toxicity,
 )
+from sojourn.session import FRUGAL_CONF
 from sojourn.sources.scratch import scratch_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 # The result of ``benchmark_overlap`` in DuckDB's SQL, by trying every position.
 BENCHMARK_OVERLAP_SQL = r"""
@@ -62,9 +66,27 @@ SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
 FROM split LEFT JOIN found USING (id) WHERE side = 'document'
 """
 
+# The result of ``identical_texts`` in DuckDB's SQL.
+IDENTICAL_TEXTS_SQL = """
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+    doc_id = keep_id AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents WINDOW copies AS (PARTITION BY coalesce(text, ''))
+"""
+
+
+def complete_session(spark: SparkSession) -> None:
+    """Give a session that ``build_session`` did not make the ``FRUGAL_CONF`` it has not set.
+
+    Only entry points call this. The operators never change a session.
+    """
+    for name, value in FRUGAL_CONF.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the folder's Parquet tables."""
+    """One of the folder's Parquet tables, in a completed session."""
+    complete_session(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -179,6 +201,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         "n_removed",
         F.size("spans").cast("long").alias("n_spans"),
         _sha256("kept").alias("kept_sha256"),
+        F.expr("n_removed > 0 AS has_repeat"),
+        F.expr("n_removed / greatest(n_bytes, 1) AS share_removed"),
     )
 
 
@@ -198,3 +222,20 @@ def bpe_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = No
         _sha256(F.concat_ws(" ", F.col("ids").cast("array<string>"))).alias("ids_sha256"),
         _sha256("decoded").alias("decoded_sha256"),
     )
+
+
+def tokenizer_alignment(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer line up on each document."""
+    paths = (tokenizer_path(name, tokenizer_dir) for name in (BYTE_TOKENIZER, PIECE_TOKENIZER))
+    aligned = alignment.align_tokenizers(read_table(spark, folder, "documents"), *paths)
+    digest = F.when(F.col("groups") == "", "").otherwise(_sha256("groups"))
+    digests = aligned.groups().select("text_id", digest.alias("groups_sha256"))
+    return aligned.per_document(aligned.measures().join(digests, "text_id"))
+
+
+def identical_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of identical texts, of which the one with the largest id stays."""
+    groups = exact_dedup.exact_duplicates(read_table(spark, folder, "documents"))
+    return groups.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")

@@ -21,11 +21,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.llm.buckets import Buckets
 from sojourn.llm.suffix_index import DOC, STRETCH, SuffixIndex
 from sojourn.llm.tables import covered, keyed_texts_of, let, materialise, merged_spans, splice
 from sojourn.llm.tasks import Batches, Columns, by_size, map_stream
 from sojourn.operators.grouping import Grouping
+from sojourn.sources.buckets import Buckets
 from sojourn.sources.scratch import scratch_folder, temporary_folder
 
 _DIGEST_BYTES = 16

@@ -23,11 +23,11 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sojourn.llm.buckets import Buckets
 from sojourn.llm.tables import keyed_texts_of, materialise, temporary_table
 from sojourn.llm.tasks import Columns, binaries_of, by_size, bytes_of, map_batches, run_bounds
 from sojourn.operators.grouping import Grouping
 from sojourn.sources import files
+from sojourn.sources.buckets import Buckets
 
 DOC = "doc struct<doc_id: long, version: long>"
 

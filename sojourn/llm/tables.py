@@ -1,15 +1,14 @@
 """DataFrame steps and column expressions that the corpus operators share."""
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sojourn.sources.scratch import scratch_folder, temporary_folder
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def whole_text() -> Column:
     """The column ``text``, empty instead of null and with invalid UTF-8 replaced."""
@@ -74,15 +73,28 @@ def covered(spans: Column) -> Column:
     return F.aggregate(spans, zero, lambda total, span: total + span["end"] - span["start"])
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each write at its end, not at some later collection."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+def hash_sample(rows: DataFrame, size: int, *columns: str) -> DataFrame:
+    """The ``size`` rows whose ``columns`` hash lowest, in that order. ``rows`` is read twice.
+
+    A threshold on the hash comes first, or each partition would hand on its own ``size`` rows.
+    """
+    draw = F.xxhash64(*columns, F.lit("sample"))
+    generous = size + 8 * math.sqrt(size) + 16
+    likely = rows.where(draw / 2.0**64 + 0.5 <= generous / max(1, rows.count()))
+    return likely.orderBy(draw).limit(size)
+
+
+def least_weight_within(rows: DataFrame, weight: Column, n_bytes: Column, budget: int) -> float:
+    """A bound such that the rows of at least that positive ``weight`` fit into ``budget`` bytes.
+
+    It is 0 if all rows fit, and else a power of two. One total per power of two is collected.
+    """
+    classes = rows.groupBy(F.floor(F.log2(weight) + 1e-9)).agg(F.sum(n_bytes)).collect()
+    for exponent, size in sorted(classes, reverse=True):
+        budget -= size
+        if budget < 0:
+            return 2.0 ** (exponent + 1)
+    return 0.0
 
 
 def materialise(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -92,8 +104,7 @@ def materialise(rows: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = path or scratch_folder(spark, "table")
-    with releasing_shuffles(spark):
-        rows.write.parquet(path, compression="zstd")
+    rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 

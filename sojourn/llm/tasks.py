@@ -1,6 +1,8 @@
 """Running NumPy and Arrow code inside Spark tasks, on pieces of bounded size."""
 
 import io
+import threading
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from pathlib import Path
@@ -14,37 +16,33 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sojourn.sources import files
-from sojourn.sources.scratch import scratch_folder
+from sojourn.sources.scratch import shared_folder
 
 # Work arrays take some tens of bytes for each byte of text.
 PIECE_BYTES = 1024**2
 
-# Spark and the worker each hold several copies of a batch, outside the executor's heap.
-_BATCH_BYTES_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = "4m"
-
 Columns = Mapping[str, object]
 Batches = Iterable[pa.RecordBatch]
 
 _PACKAGE = Path(__file__).parents[1]
 _supplied = WeakSet()
+_supplying = threading.Lock()
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Ship this library to the executors, and keep batches small unless the session has a limit."""
-    if spark.conf.get(_BATCH_BYTES_CONF, None) is None:
-        spark.conf.set(_BATCH_BYTES_CONF, _BATCH_BYTES)
+    """Ship this library to the executors, once for each session."""
     context = spark.sparkContext
-    if context in _supplied or not _PACKAGE.is_dir():
-        return
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as bundle:
-        for module in _PACKAGE.rglob("*.py"):
-            bundle.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    path = scratch_folder(spark, _PACKAGE.name) + ".zip"
-    files.write_bytes(spark, path, archive.getvalue())
-    context.addPyFile(path)
-    _supplied.add(context)
+    with _supplying:
+        if context in _supplied or not _PACKAGE.is_dir():
+            return
+        archive = io.BytesIO()
+        with zipfile.ZipFile(archive, "w") as bundle:
+            for module in _PACKAGE.rglob("*.py"):
+                bundle.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
+        path = f"{shared_folder(spark)}/{_PACKAGE.name}-{uuid.uuid4().hex}.zip"
+        files.write_bytes(spark, path, archive.getvalue())
+        context.addPyFile(path)
+        _supplied.add(context)
 
 
 def map_stream(

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sojourn.llm.huffman import HuffmanCode, code_lengths
-from sojourn.llm.tables import releasing_shuffles, temporary_table, texts_of
+from sojourn.llm.tables import temporary_table, texts_of
 from sojourn.llm.tasks import (
     Batches,
     Columns,
@@ -143,7 +143,7 @@ def write_token_files(
         "doc_id long, ids binary",
         by_size("text", 2 * MEMO_PIECE_BYTES),
     )
-    with temporary_table(tokenized) as encoded, releasing_shuffles(spark):
+    with temporary_table(tokenized) as encoded:
         counts = _id_counts(encoded, tokenizer.id_type)
         lengths = code_lengths(counts, max_code_bits)
         order = ["doc_id", F.xxhash64("ids")]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from sojourn.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_path
+from sojourn.llm.queries import BYTE_TOKENIZER, PIECE_TOKENIZER, WORD_TOKENIZER, tokenizer_path
 
 
 @pytest.fixture(scope="session")
@@ -13,3 +13,8 @@ def byte_tokenizer() -> str:
 @pytest.fixture(scope="session")
 def word_tokenizer() -> str:
     return tokenizer_path(WORD_TOKENIZER)
+
+
+@pytest.fixture(scope="session")
+def piece_tokenizer() -> str:
+    return tokenizer_path(PIECE_TOKENIZER)

@@ -14,7 +14,8 @@ Document = tuple[int | None, str | None]
 # Names that the operators use for their own work and results.
 CLASHING = (
     "doc version words h ids spans start end score simhash component_id node n_words n_tokens "
-    "shingle passage lang_pred data kept candidates label weight n_chars_within"
+    "shingle passage lang_pred data kept candidates label weight n_chars_within "
+    "word n id root text_id copies groups digest row own_row fold likeness"
 ).split()
 
 AWKWARD_TEXTS = [

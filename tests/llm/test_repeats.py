@@ -95,7 +95,10 @@ def test_an_empty_table(spark):
 
 def test_the_query_matches_counting(spark, small_sample):
     rows = remove_by_hand(sample_rows(small_sample, "documents", "doc_id", "text"), 400)
-    expected = [(*row[:3], len(row[3]), hashlib.sha256(row[4]).hexdigest()) for row in rows]
+    expected = [
+        (n, size, gone, len(spans), hashlib.sha256(kept).hexdigest(), gone > 0, gone / max(size, 1))
+        for n, size, gone, spans, kept in rows
+    ]
     with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         result = queries.repeated_passages(spark, small_sample)
         # Only the spans are shuffled to meet their texts.
