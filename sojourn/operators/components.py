@@ -1,66 +1,55 @@
 """Connected components by repeated contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.operators.grouping import Grouping
-from sojourn.operators.scans import group_min
+from sojourn.operators.joins import look_up
 from sojourn.sources.scratch import checkpoint
 
 
-def _both_ways(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
-    """Each link between two different nodes once in each direction, as ``node, neighbour``."""
-    directions = F.array(
-        F.struct(F.col(one_end).alias("node"), F.col(other_end).alias("neighbour")),
-        F.struct(F.col(other_end).alias("node"), F.col(one_end).alias("neighbour")),
-    )
-    return links.where(F.col(one_end) != F.col(other_end)).select(F.inline(directions)).distinct()
+def _edges(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
+    """Each link between two different nodes once, as ``low`` and ``high``."""
+    ends = F.least(one_end, other_end).alias("low"), F.greatest(one_end, other_end).alias("high")
+    return checkpoint(links.where(F.col(one_end) != F.col(other_end)).select(*ends).distinct())
 
 
-def _contract(edges: DataFrame, seed: int) -> DataFrame:
-    """The edges with the ``leader`` that each node merges into, and its neighbour's leader.
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with its ``leader``: whichever of itself and its neighbours hashes lowest.
 
-    A node follows whichever of itself and its neighbours hashes lowest. Hashing anew at each
-    pass shrinks every component by a constant factor, however its nodes happen to be named.
+    Hashing anew at each pass shrinks every component by a constant factor, however its nodes are
+    named. A minimum is taken before the shuffle, so even a hub sends only one row per task.
     """
-    nodes = Grouping.measure(edges, "node")
-    ranked = [
+    ranked = (
         F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), F.col(end).alias("name"))
-        for end in ("node", "neighbour")
-    ]
-    lowest = group_min(F.least(*ranked))
-    # Every edge is there in both directions, so turning them round brings each node its
-    # neighbours' leaders without a join.
-    turned = nodes.scan(edges, lowest=lowest).selectExpr(
-        "neighbour AS node", "node AS neighbour", "lowest.name AS other_leader"
+        for end in edges.columns
     )
-    led = nodes.scan(turned, lowest=lowest)
-    return led.selectExpr("node", "lowest.name AS leader", "other_leader").distinct()
+    offers = edges.select(F.explode(F.array(*edges.columns)), F.least(*ranked))
+    lowest = offers.toDF("node", "offer").groupBy("node").agg(F.min_by("offer.name", "offer.rank"))
+    return checkpoint(lowest.toDF("node", "leader"))
 
 
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Label the nodes that are joined through any number of links, in either direction.
 
     The number of passes grows with the logarithm of the largest component, and each pass only
-    handles the links that are still unresolved.
+    handles the links that are still unresolved. A hub's links never meet in one task: leaders are
+    broadcast while they are few, and else joined with salt.
 
     Returns:
         ``node`` and ``component``, one of the component's nodes, for each node linked to another.
     """
-    edges = checkpoint(_both_ways(links, one_end, other_end))
-    merges = []
-    for seed in count():
-        contracted = checkpoint(_contract(edges, seed))
-        merges.append(contracted.select("node", "leader").distinct())
-        if contracted.where("leader <> other_leader").isEmpty():
-            break
-        edges = _both_ways(contracted, "leader", "other_leader")
-
-    labels = merges.pop().withColumnRenamed("leader", "component")
-    for merge in reversed(merges):
-        leaders = Grouping.measure(merge, "leader")
-        followed = leaders.attach(merge, labels.withColumnRenamed("node", "leader"), "left")
-        labels = followed.selectExpr("node", "coalesce(component, leader) AS component")
-    return labels
+    edges, merges = _edges(links, one_end, other_end), []
+    while not (merges and edges.isEmpty()):
+        leaders = _leaders(edges, seed=len(merges))
+        n_nodes = leaders.count()
+        merges.append((leaders, n_nodes))
+        for end in ("low", "high"):
+            edges = look_up(edges, leaders.toDF(end, f"{end}_leader"), [end], n_facts=n_nodes)
+        edges = _edges(edges, "low_leader", "high_leader")
+
+    labels, n_labels = merges.pop()
+    for leaders, n_nodes in reversed(merges):
+        known = labels.toDF("leader", "component")
+        followed = look_up(leaders, known, ["leader"], "left", n_facts=n_labels)
+        labels, n_labels = followed.select("node", F.coalesce("component", "leader")), n_nodes
+    return labels.toDF("node", "component")

@@ -10,21 +10,27 @@ from sojourn.operators.grouping import Grouping
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def _is_small(rows: DataFrame) -> bool:
-    return rows.count() <= MAX_BROADCAST_ROWS
-
-
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Count a narrow, already computed table and mark it for broadcast if it is small enough.
 
     A larger one is returned as it is, to be joined through a shuffle.
     """
-    return F.broadcast(rows) if _is_small(rows) else rows
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
-def look_up(rows: DataFrame, facts: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join narrow, already computed ``facts``: by broadcast if few, else salting hot keys."""
-    if _is_small(facts):
+def look_up(
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: list[str],
+    how: str = "inner",
+    *,
+    n_facts: int | None = None,
+) -> DataFrame:
+    """Join narrow, already computed ``facts``: by broadcast if few, else salting hot keys.
+
+    They are counted unless ``n_facts`` is given.
+    """
+    if (facts.count() if n_facts is None else n_facts) <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(facts), keys, how)
     return Grouping.measure(rows, *keys).attach(rows, facts, how)
 
