@@ -32,6 +32,9 @@ JOBS = {
     "flows": jobs.unit_flow_report_job,
     "exits": jobs.unit_exit_matching_job,
     "evaluation": jobs.unit_evaluation_job,
+    "returns": jobs.return_to_custody_job,
+    "merit": jobs.unit_merit_job,
+    "early-releases": jobs.early_release_reconciliation_job,
 }
 
 # Each stream, with the extract that it follows.
@@ -67,7 +70,9 @@ def _run(args: argparse.Namespace) -> None:
 
 
 def _query(args: argparse.Namespace) -> None:
-    offered = {"output": args.output, "settings": _settings(args)}
+    settings = _settings(args)
+    month = f"{settings.extraction_date:%y%m}"
+    offered = {"output": args.output, "settings": settings, "extraction_month": month}
     for name in args.names:
         query = QUERIES[name]
         taken = offered.keys() & inspect.signature(query).parameters.keys()

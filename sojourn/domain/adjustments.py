@@ -15,6 +15,7 @@ from sojourn.domain.terms import CUSTODY_ORDER, FILE
 from sojourn.functions.logic import ColumnOrName, first_match, holds, present
 from sojourn.operators.grouping import Grouping, key_by_key
 from sojourn.operators.history import DatingRule, spells, with_next_date, with_state_dates
+from sojourn.operators.joins import restrict
 from sojourn.operators.scans import following, position
 from sojourn.settings import Settings
 
@@ -100,10 +101,11 @@ def dated_states(
     """Each state in custody once, with these details and the day ``recorded`` for its onset.
 
     Only the files in ``followed`` are kept, which has one row for each and lends its columns.
+    The states of other files are dropped as they are read, before any shuffle.
     """
     start, row_id = CUSTODY_ORDER
     interval = (start, "dt_fin_situ_penit", row_id)
-    states = files.attach(in_custody(custody_history).select(FILE, *interval, *details), followed)
+    states = restrict(in_custody(custody_history).select(FILE, *interval, *details), followed, files)
     return with_state_dates(files.distinct(states, CUSTODY_ORDER), files, *interval, recorded=rule)
 
 
@@ -178,6 +180,7 @@ def custody_states(
     )
 
 
+@key_by_key
 def adjustment_spells(states: DataFrame, files: Grouping, first_year: int) -> DataFrame:
     """Merge consecutive adjusted states into spells, typed by their first state.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sojourn.domain.terms import FILE
 from sojourn.functions.dates import elapsed_months
 from sojourn.functions.logic import holds
-from sojourn.operators.asof import asof_join
+from sojourn.operators.asof import first_states_from
 from sojourn.operators.grouping import Grouping
 from sojourn.operators.tabulate import stack
 from sojourn.stats.quantiles import median_and_sums
@@ -22,7 +22,7 @@ ON_ENTRY_DAYS = 7
 
 def link_next_adjustment(eligible: DataFrame, spell_rows: DataFrame, files: Grouping) -> DataFrame:
     """Give each file the first adjustment spell, or tied spells, begun since it became eligible."""
-    return asof_join(eligible, spell_rows, files, "dt_dbt_elig", "dt_dbt_ap", direction="forward")
+    return first_states_from(eligible, spell_rows, files, "dt_dbt_elig", "dt_dbt_ap")
 
 
 def settle_outcomes(linked: DataFrame, observation_end: Column) -> DataFrame:

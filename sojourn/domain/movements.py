@@ -19,10 +19,15 @@ def dated_movements(movements: DataFrame) -> DataFrame:
     return movements.where(present(FILE, "dt_mouvement_reel"))
 
 
+def is_release() -> Column:
+    """Whether a movement of the system in use closes a file by setting the person free."""
+    sets_free = F.expr("cd_type_mouvement = 'LIB' AND cd_nature_mouvement = 'LEVECR'")
+    return from_live_source() & sets_free
+
+
 def releases(movements: DataFrame) -> DataFrame:
-    """The movements of the system in use that close a file by setting the person free."""
-    is_release = "cd_type_mouvement = 'LIB' AND cd_nature_mouvement = 'LEVECR'"
-    return dated_movements(movements).where(from_live_source()).where(is_release)
+    """The releases that have a file and a time."""
+    return dated_movements(movements).where(is_release())
 
 
 def on_parole() -> Column:

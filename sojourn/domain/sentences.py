@@ -24,10 +24,9 @@ def live_sentences(sentence_history: DataFrame) -> DataFrame:
     return sentence_history.where(from_live_source()).where(present(FILE))
 
 
-def observation_end(sentence_history: DataFrame) -> Column:
-    """The last day on which any sentence state began: nothing later can be observed."""
-    (last_day,) = live_sentences(sentence_history).agg(F.max("dt_debut_situ_penale")).first()
-    return F.lit(last_day).cast("date")
+def last_observed_day() -> Column:
+    """An aggregate: the last day on which a live state began. Nothing later can be observed."""
+    return F.max(F.when(from_live_source() & present(FILE), F.col("dt_debut_situ_penale")))
 
 
 def _sentence_length() -> Column:

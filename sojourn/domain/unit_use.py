@@ -9,7 +9,7 @@ from sojourn.domain.adjustments import adjustment_by_codes
 from sojourn.domain.population import housed_periods
 from sojourn.domain.terms import FACILITY, FILE, REMAND_CATEGORY, UNIT
 from sojourn.functions.dates import closed_end, month_starts
-from sojourn.functions.logic import present
+from sojourn.functions.logic import holds, present
 from sojourn.operators.asof import asof_join
 from sojourn.operators.grouping import Grouping
 from sojourn.operators.intervals import levels_over_time
@@ -68,18 +68,18 @@ def fill_rates(
     )
 
 
-def admission_pool(
+def monthly_candidates(
     marked_history: DataFrame,
     sentence_states: DataFrame,
     files: Grouping,
     last_day: date,
     months_left: int = MAX_MONTHS_LEFT,
 ) -> DataFrame:
-    """Per facility and first of a month, who could go to a unit and how many then do.
+    """Each file housed ``on_date``, the first of a month, and whether it could go to a unit.
 
-    A candidate is convicted, due for release within ``months_left``, and neither in a unit nor
-    adjusted. Those in remand wards have priority. A candidate is admitted on entering any unit by
-    the first of the next month. ``files`` must cover both histories.
+    A ``candidate`` is convicted, due for release within ``months_left``, and neither in a unit nor
+    adjusted. Those in remand wards have ``priority``. A candidate is ``admitted`` on entering any
+    unit by the first of the next month. ``files`` must cover both histories.
     """
     periods = housed_periods(
         marked_history.withColumn("amenagement", adjustment_by_codes()),
@@ -98,15 +98,24 @@ def admission_pool(
     ends_soon = F.expr(f"dt_libe_prev BETWEEN on_date AND add_months(on_date, {months_left:d})")
     has_priority = F.col("cd_categ_admin").rlike(REMAND_CATEGORY)
     is_open = F.expr("cd_cp_redr IN ('CO', 'CP') AND NOT in_unit AND amenagement IS NULL")
-    counts = (
-        known.withColumn("candidate", ends_soon & is_open)
-        .groupBy(FACILITY, "on_date")
-        .agg(
-            F.expr("count(*) AS n_housed"),
-            F.expr("count_if(candidate) AS n_candidates"),
-            F.count_if(F.col("candidate") & has_priority).alias("n_priority"),
-            F.expr("count_if(candidate AND next_entry <= add_months(on_date, 1)) AS n_admitted"),
-        )
+    candidate = ends_soon & is_open
+    return known.select(
+        FILE,
+        FACILITY,
+        "on_date",
+        holds(candidate).alias("candidate"),
+        holds(candidate & has_priority).alias("priority"),
+        holds(candidate & F.expr("next_entry <= add_months(on_date, 1)")).alias("admitted"),
+    )
+
+
+def admission_pool(housed: DataFrame) -> DataFrame:
+    """The ``monthly_candidates`` counted per facility and month."""
+    counts = housed.groupBy(FACILITY, "on_date").agg(
+        F.count("*").alias("n_housed"),
+        F.count_if("candidate").alias("n_candidates"),
+        F.count_if("priority").alias("n_priority"),
+        F.count_if("admitted").alias("n_admitted"),
     )
     return counts.withColumn("admission_rate", F.try_divide("n_admitted", "n_candidates"))
 

@@ -10,10 +10,10 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.functions.logic import present
+from sojourn.functions.logic import all_of, present
 from sojourn.operators.grouping import Grouping, key_by_key
 from sojourn.operators.picking import last_per_key
-from sojourn.operators.scans import last_known, next_known
+from sojourn.operators.scans import group_min, last_known, next_known
 from sojourn.sources.scratch import checkpoint
 
 
@@ -70,6 +70,24 @@ def bracket(
     )
 
 
+def first_states_from(
+    events: DataFrame, states: DataFrame, groups: Grouping, event_time: str, state_time: str
+) -> DataFrame:
+    """A forward ``asof_join`` that keeps ties, for ``events`` with one row per key.
+
+    A plain join then multiplies no rows, and unlike a merged timeline it leaves two tables that are
+    already grouped by the key where they lie. Only hot keys call for the timeline.
+    """
+    if groups.hot:
+        return asof_join(events, states, groups, event_time, state_time, direction="forward")
+    renamed = {key: f"_state_{key}" for key in groups.keys}
+    same_key = all_of(F.col(key) == F.col(name) for key, name in renamed.items())
+    in_time = F.col(state_time) >= F.col(event_time)
+    later = events.join(states.withColumnsRenamed(renamed), same_key & in_time, "left")
+    marked = groups.scan(later, _first=group_min(state_time))
+    return marked.where(F.equal_null(state_time, "_first")).drop("_first", *renamed.values())
+
+
 def _join_tied_states(
     matched: DataFrame, states: DataFrame, groups: Grouping, moment: Sequence[str]
 ) -> DataFrame:

@@ -7,7 +7,7 @@ is the same either way, and no row is ever left out.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import wraps
 from typing import Concatenate, ParamSpec
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sojourn.operators.scans import Frames, Scan
+from sojourn.session import shuffle_partitions
 from sojourn.sources.scratch import checkpoint
 
 # Session setting: a key with no more rows than this is never worth splitting.
@@ -24,7 +25,7 @@ MIN_HOT_ROWS_CONF = "spark.sojourn.hotKey.minRows"
 DEFAULT_MIN_HOT_ROWS = 250_000
 
 # Rows that the size estimate expects to see of a key that is just large enough to be hot.
-_PROBED_ROWS_PER_HOT_KEY = 400
+PROBED_ROWS_PER_HOT_KEY = 400
 
 # Slices are dealt to tasks by hash, which only comes out even if there are several per task.
 _SLICES_PER_TASK = 4
@@ -40,10 +41,15 @@ def min_hot_rows(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get(MIN_HOT_ROWS_CONF, str(DEFAULT_MIN_HOT_ROWS))))
 
 
-def _fingerprint(columns: Sequence[str]) -> Column:
+def fingerprint(columns: Sequence[str]) -> Column:
+    """A number that stands for a key, whatever the types of its columns."""
     return F.xxhash64(*(F.col(name).cast("string") for name in columns))
 
 
+def _most_rows_per_key(spark: SparkSession, n_rows: int) -> int:
+    return max(min_hot_rows(spark), n_rows // shuffle_partitions(spark))
+
+
 @dataclass(frozen=True)
 class Grouping:
     """Key columns, and which of their values hold too many rows for one task.
@@ -54,6 +60,7 @@ class Grouping:
         n_slices: Into how many slices the rows of all hot keys together are cut.
         finer: Further key columns that subdivide the measured keys.
         only_hot: Whether the rows have been set apart so that all belong to hot keys.
+        n_rows: The size of the table that was measured, if one was.
     """
 
     measured: tuple[str, ...]
@@ -61,6 +68,7 @@ class Grouping:
     n_slices: int = 0
     finer: tuple[str, ...] = ()
     only_hot: bool = False
+    n_rows: int | None = field(default=None, compare=False)
     # For each result of ``apart``, its ordinary and its hot half.
     _halves: WeakKeyDictionary = field(default_factory=WeakKeyDictionary, compare=False, repr=False)
 
@@ -77,17 +85,29 @@ class Grouping:
         are estimated from a probe of the key columns: they choose a plan, never a result. The
         answer also holds for any table derived from ``rows`` without multiplying them.
         """
-        n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        floor, total = min_hot_rows(rows.sparkSession), rows.count()
-        limit = max(floor, total // n_tasks)
-        if total <= limit:
-            return cls(keys)
-        fraction = min(1.0, _PROBED_ROWS_PER_HOT_KEY / limit)
-        probe = rows.select(*keys).sample(fraction, seed=0)
-        sizes = probe.groupBy(_fingerprint(keys)).agg((F.count("*") / fraction).alias("size"))
-        hot = dict(sizes.where(F.col("size") > limit).collect())
-        worthwhile = math.ceil(sum(hot.values()) / floor * _SLICES_PER_SMALL_HOT_KEY)
-        return cls(keys, frozenset(hot), min(worthwhile, n_tasks * _SLICES_PER_TASK))
+        spark, n_rows, sizes = rows.sparkSession, rows.count(), []
+        limit = _most_rows_per_key(spark, n_rows)
+        if n_rows > limit:
+            fraction = min(1.0, PROBED_ROWS_PER_HOT_KEY / limit)
+            probe = rows.select(*keys).sample(fraction, seed=0)
+            groups = probe.groupBy(fingerprint(keys)).agg((F.count("*") / fraction).alias("size"))
+            sizes = groups.where(F.col("size") > limit).collect()
+        return cls.from_sizes(spark, keys, n_rows, sizes)
+
+    @classmethod
+    def from_sizes(
+        cls,
+        spark: SparkSession,
+        keys: Sequence[str],
+        n_rows: int,
+        sizes: Iterable[tuple[int, float]],
+    ) -> "Grouping":
+        """The grouping of a table whose largest keys are known by ``fingerprint`` and size."""
+        limit = _most_rows_per_key(spark, n_rows)
+        hot = {key: size for key, size in sizes if size > limit}
+        worthwhile = math.ceil(sum(hot.values()) / min_hot_rows(spark) * _SLICES_PER_SMALL_HOT_KEY)
+        n_slices = min(worthwhile, shuffle_partitions(spark) * _SLICES_PER_TASK)
+        return cls(tuple(keys), frozenset(hot), n_slices, n_rows=n_rows)
 
     @property
     def keys(self) -> list[str]:
@@ -98,6 +118,10 @@ class Grouping:
         """Subgroups of these groups; those of a hot key are treated as hot."""
         return replace(self, finer=(*self.finer, *columns))
 
+    def summarised(self) -> "Grouping":
+        """For a table with only a few rows for each of these keys, so that none is hot."""
+        return replace(self, hot=frozenset())
+
     def including(self, other: "Grouping") -> "Grouping":
         """For rows of two tables together: a key is hot if it is hot in either."""
         n_slices = max(self.n_slices, other.n_slices)
@@ -115,7 +139,7 @@ class Grouping:
             return steps(rows, self)
         is_hot = self._is_hot()
         ordinary, hot = self._halves.get(rows) or (rows.where(~is_hot), rows.where(is_hot))
-        ordinary = steps(ordinary, replace(self, hot=frozenset()))
+        ordinary = steps(ordinary, self.summarised())
         hot = steps(hot, replace(self, only_hot=True))
         result = ordinary.unionByName(hot)
         self._halves[result] = ordinary, hot
@@ -170,7 +194,7 @@ class Grouping:
         return rows.withColumns({name: scan.over(frames) for name, scan in scans.items()})
 
     def _is_hot(self) -> Column:
-        return _fingerprint(self.measured).isin(*sorted(self.hot))
+        return fingerprint(self.measured).isin(*sorted(self.hot))
 
     def _slice(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Cut hot keys into ranges of even size, numbered in ``_slice``; other keys get -1."""

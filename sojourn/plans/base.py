@@ -2,16 +2,23 @@
 
 import hashlib
 import logging
-from collections.abc import Callable, Collection
-from dataclasses import dataclass, field, replace
-from functools import cached_property
+import threading
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sojourn.concurrency import background
+from sojourn.domain.sentences import last_observed_day
 from sojourn.domain.terms import CELL, FILE, is_known_cell
 from sojourn.functions.logic import present
-from sojourn.operators.grouping import Grouping
+from sojourn.operators.grouping import Grouping, min_hot_rows
+from sojourn.operators.handover import hand_over
+from sojourn.operators.statistics import Statistics, gather_statistics
+from sojourn.session import shuffle_partitions
 from sojourn.settings import Settings
 from sojourn.sources.extracts import Extracts
 from sojourn.sources.output import OutputFolder, read_receipt, read_table
@@ -39,6 +46,14 @@ def stamp_of(extracts: Extracts, settings: Settings) -> str:
     return hashlib.sha256(description.encode()).hexdigest()
 
 
+def _gather(extract: str, rows: DataFrame) -> Statistics:
+    """What any step needs to know of an extract. Rows only count where a step groups them."""
+    keys = {FILE: present(FILE), CELL: present(CELL), "id_ugc_ref": is_known_cell("id_ugc_ref")}
+    own_keys = {key: counts for key, counts in keys.items() if key in SCHEMAS[extract].names}
+    figures = {"dt_max": last_observed_day()} if extract == "sentence_history" else {}
+    return gather_statistics(rows, own_keys, figures)
+
+
 @dataclass
 class Run:
     """One pass over a delivery.
@@ -54,35 +69,65 @@ class Run:
     settings: Settings
     output: OutputFolder | None = None
     only: Collection[Table] | None = None
-    _groupings: dict[tuple[str, str], Grouping] = field(default_factory=dict, init=False)
+
+    def __post_init__(self) -> None:
+        self._statistics: dict[str, Statistics] = {}
+        self._groupings: dict[tuple[str, str], Grouping] = {}
+        self._locks = {extract: threading.Lock() for extract in SCHEMAS}
 
     def publishes(self, table: Table) -> bool:
         """Whether the table goes to, or comes from, the output folder."""
         return self.output is not None and (self.only is None or table in self.only)
 
     def stage(
-        self, table: Table, build: Callable[[], DataFrame], *, shared: bool = False
+        self,
+        table: Table,
+        build: Callable[[], DataFrame],
+        groups: Callable[[], Grouping] | None = None,
+        *,
+        shared: bool = False,
     ) -> DataFrame:
-        """A table as the following steps get it: from the output folder if it is published.
+        """A table as the following steps get it. Both functions are only called when needed.
 
+        If it is published, it is handed over in its ``groups``, so that they need not shuffle it.
         Otherwise it is read from an earlier run that has it, or else stays a lazy plan, which is
-        checkpointed if several steps have it ``shared``. ``build`` is only called when needed.
+        checkpointed if several steps have it ``shared``.
         """
-        if self.publishes(table):
-            return self.output.table(table.name, table.order, lambda: self._obtain(table, build))
-        return self._obtain(table, build, shared=shared)
+        if not self.publishes(table):
+            return self._obtain(table, build, shared=shared)
+        store = groups and (lambda rows: hand_over(rows, groups()))
+        return self.output.table(table.name, table.order, lambda: self._obtain(table, build), store)
+
+    def share(self, rows: DataFrame, groups: Grouping) -> DataFrame:
+        """Compute rows once for several readers, keeping their groups if they are to be published."""
+        return hand_over(rows, groups) if self.output else checkpoint(rows)
+
+    def statistics(self, extract: str) -> Statistics:
+        """An extract's statistics: from one scan, or from none if an earlier run has left them."""
+        with self._locks[extract]:
+            if extract not in self._statistics:
+                self._statistics[extract] = self._recall_or_gather(extract)
+        return self._statistics[extract]
+
+    @contextmanager
+    def gathering(self, *extracts: str) -> Iterator[None]:
+        """Gather statistics beside the block, so that they are ready when a later stage asks."""
+        with background(self.extracts.spark) as start:
+            for extract in extracts:
+                start(partial(self.statistics, extract))
+            yield
 
     def files_of(self, extract: str) -> Grouping:
         """An extract's grouping by custody file."""
-        return self._grouping(extract, FILE, present(FILE))
+        return self._grouping(extract, FILE)
 
     def cells(self) -> Grouping:
         """The grouping of cell versions by cell."""
-        return self._grouping("cells", CELL, present(CELL))
+        return self._grouping("cells", CELL)
 
     def assigned_cells(self) -> Grouping:
         """The grouping of custody states by the cell that they name, if it is known."""
-        return self._grouping("custody_history", "id_ugc_ref", is_known_cell("id_ugc_ref"))
+        return self._grouping("custody_history", "id_ugc_ref")
 
     def lookup(self, rows: DataFrame, derived_from: str) -> DataFrame:
         """Mark a table for broadcast if the code list that bounds its size is small on disk.
@@ -108,9 +153,23 @@ class Run:
             logger.warning("%s is missing or outdated and is worked out again", path)
         return checkpoint(build()) if shared else build()
 
-    def _grouping(self, extract: str, key: str, is_grouped: Column) -> Grouping:
-        """Measure only the rows that reach a step on that key."""
+    def _recall_or_gather(self, extract: str) -> Statistics:
+        spark, signature = self.extracts.spark, self.extracts.signature(extract)
+        if signature is None:
+            return _gather(extract, self.extracts[extract])
+        stamp = repr((*signature, min_hot_rows(spark), shuffle_partitions(spark)))
+        earlier = self.settings.tables_from
+        for folder in (self.output, earlier and OutputFolder(spark, earlier, resume=True)):
+            if folder and (known := folder.recall(extract, stamp)):
+                return Statistics(**known)
+        gathered = _gather(extract, self.extracts[extract])
+        if self.output:
+            self.output.remember(extract, stamp, gathered._asdict())
+        return gathered
+
+    def _grouping(self, extract: str, key: str) -> Grouping:
         if (extract, key) not in self._groupings:
-            rows = self.extracts[extract].where(is_grouped)
-            self._groupings[extract, key] = Grouping.measure(rows, key)
+            n_rows, large_keys, _ = self.statistics(extract)
+            measured = Grouping.from_sizes(self.extracts.spark, [key], n_rows, large_keys[key])
+            self._groupings.setdefault((extract, key), measured)
         return self._groupings[extract, key]

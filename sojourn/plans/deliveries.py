@@ -5,25 +5,27 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.concurrency import together
+from sojourn.concurrency import background, together
 from sojourn.domain import cells, cohort, controls, curves, flows, openings, unit_views
+from sojourn.domain.reconciliation import REPORTED
 from sojourn.domain.terms import UNIT
 from sojourn.functions.text import folder_name
 from sojourn.operators.columns import columns_starting_with
-from sojourn.plans import eligibility, topography, wards
+from sojourn.operators.tabulate import count_by
+from sojourn.plans import eligibility, evaluation, topography, wards
 from sojourn.plans.study import Study
 from sojourn.sources.delimited import write_delimited
 from sojourn.sources.output import OutputFolder
 
 
-def deliver_followup(study: Study, out: OutputFolder) -> DataFrame:
-    """Publish the eligibility tables and their curves, and return the follow-up."""
-    followup = study.publish(eligibility.TABLES)
+def deliver_followup(study: Study, out: OutputFolder) -> None:
+    """Publish the eligibility tables and their curves."""
+    with study.run.gathering("custody_history"):
+        study.publish(eligibility.TABLES)
     out.reports(
         survival_by_year=curves.survival_by_year(study.eligibility.waits),
         adjustment_incidence=curves.adjustment_incidence(study.eligibility.waits),
     )
-    return followup
 
 
 def report_category_flags(flags: DataFrame, out: OutputFolder) -> None:
@@ -38,14 +40,15 @@ def report_category_changes(changes: DataFrame, out: OutputFolder) -> None:
     out.report("cell_category_changes", changes, F.desc("n"), *changes.columns)
 
 
-def _deliver_cells(study: Study, out: OutputFolder) -> DataFrame:
-    states = study.publish(topography.CELL_TABLES)
-    report_category_changes(study.topography.category_changes, out)
-    out.reports(
-        capacity_rollup_facility=cells.capacity_by_facility(states),
-        capacity_rollup_region=cells.capacity_by_region(states),
-    )
-    return states
+def _deliver_cells(study: Study, out: OutputFolder) -> None:
+    study.publish(topography.CELL_TABLES)
+    states = study.topography.cell_states
+    with background(out.spark) as start:
+        start(partial(report_category_changes, study.topography.category_changes, out))
+        out.reports(
+            capacity_rollup_facility=cells.capacity_by_facility(states),
+            capacity_rollup_region=cells.capacity_by_region(states),
+        )
 
 
 def _deliver_code_lists(study: Study, out: OutputFolder) -> None:
@@ -53,22 +56,22 @@ def _deliver_code_lists(study: Study, out: OutputFolder) -> None:
     report_category_flags(study.topography.category_flags, out)
 
 
-def deliver_topography(study: Study, out: OutputFolder) -> DataFrame:
-    """Publish the cell tables, the code lists and their checks, and return the cell states."""
+def deliver_topography(study: Study, out: OutputFolder) -> None:
+    """Publish the cell tables, the code lists and their checks."""
     parts = (_deliver_cells, _deliver_code_lists)
-    states, _ = together(out.spark, (partial(part, study, out) for part in parts))
-    return states
+    together(out.spark, (partial(part, study, out) for part in parts))
 
 
-def deliver_wards(study: Study, out: OutputFolder) -> DataFrame:
-    """Publish the ward tables and their curves, and return the ward episodes."""
-    together(out.spark, [lambda: study.eligibility.followup, lambda: study.topography.cell_states])
-    episodes = study.publish(wards.TABLES)
+def deliver_wards(study: Study, out: OutputFolder) -> None:
+    """Publish the ward tables and their curves."""
+    upstream = (lambda: study.eligibility.followup, lambda: study.topography.cell_states)
+    with study.run.gathering("custody_history"):
+        together(out.spark, upstream)
+    study.publish(wards.TABLES)
     out.reports(
         survival_unit_vs_other=curves.survival_unit_vs_other(study.wards.waits),
         survival_by_ward=curves.survival_by_ward(study.wards.waits),
     )
-    return episodes
 
 
 def _write_unit_sheets(report: DataFrame, path: str) -> None:
@@ -78,29 +81,30 @@ def _write_unit_sheets(report: DataFrame, path: str) -> None:
     write_delimited(sheets.sortWithinPartitions("sheet", "effectifs"), path, folder_per="sheet")
 
 
-def deliver_flows(study: Study, out: OutputFolder) -> DataFrame:
-    """Publish the flow report with its sheets, headings and control counts, and return it."""
+def deliver_flows(study: Study, out: OutputFolder) -> None:
+    """Publish the flow report with its sheets, headings and control counts."""
     plan, extraction_date = study.units, study.settings.extraction_date
-    _write_unit_sheets(plan.report, f"{out.path}/SAS_{extraction_date:%Y%m}")
-    out.reports(
-        unit_labels=flows.report_labels(plan.registered, extraction_date),
-        stays_by_adjustment_timing=controls.stays_by_adjustment_timing(plan.stays),
-        stays_by_exit_type=controls.stays_by_exit_type(plan.outcomes),
-    )
-    return plan.report
-
-
-def deliver_matched_exits(study: Study, out: OutputFolder) -> DataFrame:
-    """Publish the stays with their own exits and the checks on them, and return the stays."""
+    with study.run.gathering("custody_history", "movements"):
+        outcomes = plan.outcomes
+    with background(out.spark) as start:
+        start(lambda: _write_unit_sheets(plan.report, f"{out.path}/SAS_{extraction_date:%Y%m}"))
+        out.reports(
+            unit_labels=flows.report_labels(plan.registered, extraction_date),
+            stays_by_adjustment_timing=controls.stays_by_adjustment_timing(plan.stays),
+            stays_by_exit_type=controls.stays_by_exit_type(outcomes),
+        )
+
+
+def deliver_matched_exits(study: Study, out: OutputFolder) -> None:
+    """Publish the stays with their own exits and the checks on them."""
     plan = study.units
     out.reports(
         matched_stays_by_exit_type=controls.stays_by_exit_type(plan.matched_exits),
         exits_granted_against_in_force=unit_views.granted_against_in_force(plan.stay_exits),
     )
-    return plan.matched_exits
 
 
-def deliver_evaluation(study: Study, out: OutputFolder) -> DataFrame:
+def deliver_evaluation(study: Study, out: OutputFolder) -> None:
     """Publish the answers to the evaluation questions and the tables behind them."""
     plan = study.evaluation
     files, leave_rates = together(out.spark, [lambda: plan.cohort, lambda: plan.leave_rates])
@@ -111,7 +115,23 @@ def deliver_evaluation(study: Study, out: OutputFolder) -> DataFrame:
         facility_quarter_panel=plan.panel,
         staggered_opening_effect=openings.effect_on_adjustments(plan.panel, plan.openings),
     )
-    return plan.answers
+    study.publish([evaluation.ANSWERS])
+
+
+def deliver_returns(study: Study, out: OutputFolder) -> None:
+    """Publish the releases with their returns, and the rates."""
+    out.report("return_rates", study.inquiries.return_rates)
+
+
+def deliver_merit(study: Study, out: OutputFolder) -> None:
+    """Publish the conduct record, and admissions by conduct."""
+    out.report("admission_by_merit", study.inquiries.merit)
+
+
+def deliver_early_releases(study: Study, out: OutputFolder) -> None:
+    """Publish the national list of early releases, and how far its sources agree."""
+    sources = count_by(study.inquiries.early_releases, *REPORTED, "regime_confirmed")
+    out.report("early_release_sources", sources)
 
 
 def deliver_everything(study: Study, out: OutputFolder) -> None:

@@ -3,12 +3,12 @@
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from sojourn.domain import adjustments, eligibility, followup, movements, sentences
 from sojourn.domain.terms import FILE
 from sojourn.operators.grouping import Grouping
 from sojourn.plans.base import Run, Table
-from sojourn.sources.scratch import checkpoint
 
 INPUTS = ("sentence_history", "movements", "custody_start", "custody_history")
 
@@ -37,7 +37,7 @@ class EligibilityPlan:
     @cached_property
     def observation_end(self) -> Column:
         """The last day that the sentence history covers."""
-        return sentences.observation_end(self._run.extracts["sentence_history"])
+        return F.lit(self._run.statistics("sentence_history").figures["dt_max"]).cast("date")
 
     @cached_property
     def final_releases(self) -> DataFrame:
@@ -67,6 +67,7 @@ class EligibilityPlan:
             lambda: sentences.link_sentence_states(
                 self.sentence_states, self._sentence_files, self.final_releases, self.custody_starts
             ),
+            lambda: self._sentence_files,
         )
 
     @cached_property
@@ -87,6 +88,7 @@ class EligibilityPlan:
             lambda: eligibility.eligible_files(
                 self.eligibility_spells, self.observation_end, self._run.settings.first_study_year
             ),
+            lambda: self._sentence_files.summarised(),
             shared=True,
         )
 
@@ -101,6 +103,7 @@ class EligibilityPlan:
                 self.eligible_files,
                 self._run.settings,
             ),
+            lambda: self._custody_files,
         )
 
     @cached_property
@@ -111,13 +114,14 @@ class EligibilityPlan:
             lambda: adjustments.adjustment_spells(
                 self.custody_states, self._custody_files, self._run.settings.first_study_year
             ),
+            lambda: self._custody_files,
             shared=True,
         )
 
     @cached_property
     def followup(self) -> DataFrame:
         """Each eligible file with its outcome."""
-        return self._run.stage(FOLLOWUP, self._build_followup)
+        return self._run.stage(FOLLOWUP, self._build_followup, lambda: self._custody_files)
 
     @cached_property
     def waits(self) -> DataFrame:
@@ -128,4 +132,5 @@ class EligibilityPlan:
         linked = followup.link_next_adjustment(
             self.eligible_files, self.adjustment_spells, self._custody_files
         )
-        return followup.settle_outcomes(checkpoint(linked), self.observation_end)
+        shared = self._run.share(linked, self._custody_files)
+        return followup.settle_outcomes(shared, self.observation_end)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sojourn.functions.logic import recode
 from sojourn.operators.tabulate import stack
-from sojourn.plans import deliveries, eligibility, evaluation, topography, units, wards
+from sojourn.plans import deliveries, eligibility, evaluation, inquiries, topography, units, wards
 from sojourn.plans.base import stamp_of
 from sojourn.plans.study import Study
 from sojourn.settings import DEFAULTS, Settings
@@ -32,6 +32,9 @@ _CHAINS = (
     (units.FLOW_REPORT,),
     (units.MATCHED_EXITS,),
     (evaluation.ANSWERS,),
+    (inquiries.RELEASES, inquiries.RETURN_RATES),
+    (inquiries.CONDUCT, inquiries.MERIT),
+    (inquiries.EARLY_RELEASES,),
 )
 
 
@@ -84,7 +87,9 @@ def eligibility_followup_job(
     study, out = _open_for_publishing(
         spark, folder, output, settings, eligibility.INPUTS, resume, start_from
     )
-    return deliveries.deliver_followup(study, out)
+    with out.publishing():
+        deliveries.deliver_followup(study, out)
+    return out.read(eligibility.FOLLOWUP.name)
 
 
 def cell_topography_job(
@@ -104,7 +109,9 @@ def cell_topography_job(
     study, out = _open_for_publishing(
         spark, folder, output, settings, topography.INPUTS, resume, start_from
     )
-    return deliveries.deliver_topography(study, out)
+    with out.publishing():
+        deliveries.deliver_topography(study, out)
+    return out.read(topography.CELL_STATES.name)
 
 
 def ward_link_job(
@@ -129,7 +136,9 @@ def ward_link_job(
     study, out = _open_for_publishing(
         spark, folder, output, settings, wards.INPUTS, resume, start_from, upstream
     )
-    return deliveries.deliver_wards(study, out)
+    with out.publishing():
+        deliveries.deliver_wards(study, out)
+    return out.read(wards.WARD_EPISODES.name)
 
 
 def unit_flow_report_job(
@@ -150,7 +159,9 @@ def unit_flow_report_job(
     study, out = _open_for_publishing(
         spark, folder, output, settings, units.INPUTS, resume, start_from
     )
-    return deliveries.deliver_flows(study, out)
+    with out.publishing():
+        deliveries.deliver_flows(study, out)
+    return out.read(units.FLOW_REPORT.name)
 
 
 def unit_exit_matching_job(
@@ -170,7 +181,9 @@ def unit_exit_matching_job(
     study, out = _open_for_publishing(
         spark, folder, output, settings, units.INPUTS, resume, start_from
     )
-    return deliveries.deliver_matched_exits(study, out)
+    with out.publishing():
+        deliveries.deliver_matched_exits(study, out)
+    return out.read(units.MATCHED_EXITS.name)
 
 
 def unit_evaluation_job(
@@ -195,7 +208,75 @@ def unit_evaluation_job(
     study, out = _open_for_publishing(
         spark, folder, output, settings, evaluation.INPUTS, resume, start_from, upstream
     )
-    return deliveries.deliver_evaluation(study, out)
+    with out.publishing():
+        deliveries.deliver_evaluation(study, out)
+    return out.read(evaluation.ANSWERS.name)
+
+
+def return_to_custody_job(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    settings: Settings = DEFAULTS,
+    *,
+    resume: bool = False,
+    start_from: Collection[str] = (),
+) -> DataFrame:
+    """Compare how often and how soon people come back into custody, after a unit and otherwise.
+
+    Publishes ``retours_ecrou`` with one row per release, and the rates as a report and as
+    ``taux_retour``, which it returns.
+    """
+    study, out = _open_for_publishing(
+        spark, folder, output, settings, inquiries.RETURN_INPUTS, resume, start_from
+    )
+    with out.publishing():
+        deliveries.deliver_returns(study, out)
+    return out.read(inquiries.RETURN_RATES.name)
+
+
+def unit_merit_job(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    settings: Settings = DEFAULTS,
+    *,
+    resume: bool = False,
+    start_from: Collection[str] = (),
+) -> DataFrame:
+    """Test whether admission to a pre-release unit goes by conduct.
+
+    Publishes ``h_cellule_red``, the conduct record ``conduite`` of every file, and the comparison as
+    a report and as ``merite_sas``, which it returns.
+    """
+    study, out = _open_for_publishing(
+        spark, folder, output, settings, inquiries.MERIT_INPUTS, resume, start_from
+    )
+    with out.publishing():
+        deliveries.deliver_merit(study, out)
+    return out.read(inquiries.MERIT.name)
+
+
+def early_release_reconciliation_job(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    settings: Settings = DEFAULTS,
+    *,
+    resume: bool = False,
+    start_from: Collection[str] = (),
+) -> DataFrame:
+    """Merge the three incomplete records of supervised early release into one national list.
+
+    Publishes the counts of files by the sources that report them, and ``lsc_national``, which it
+    returns.
+    """
+    study, out = _open_for_publishing(
+        spark, folder, output, settings, inquiries.EARLY_RELEASE_INPUTS, resume, start_from
+    )
+    with out.publishing():
+        deliveries.deliver_early_releases(study, out)
+    return out.read(inquiries.EARLY_RELEASES.name)
 
 
 def whole_study_job(
@@ -218,13 +299,15 @@ def whole_study_job(
     """
     inputs = (*eligibility.INPUTS, *topography.INPUTS, *wards.INPUTS, *units.INPUTS)
     study, out = _open_for_publishing(spark, folder, output, settings, inputs, resume, start_from)
-    stages = {table.name: build for table, build in study.stages().items()}
-    names = list(stages)
-    if stop_after is None:
-        deliveries.deliver_everything(study, out)
-    elif stop_after in stages:
-        names = names[: names.index(stop_after) + 1]
-    else:
-        raise ValueError(f"not a published table: {stop_after}")
-    sizes = {name: stages[name]().agg(F.count("*").alias("n_rows")) for name in names}
+    tables = list(study.stages())
+    names = [table.name for table in tables]
+    with out.publishing():
+        if stop_after is None:
+            deliveries.deliver_everything(study, out)
+        elif stop_after in names:
+            names = names[: names.index(stop_after) + 1]
+            study.publish(tables[: len(names)])
+        else:
+            raise ValueError(f"not a published table: {stop_after}")
+    sizes = {name: out.read(name).agg(F.count("*").alias("n_rows")) for name in names}
     return stack(sizes, "table_name").withColumn("reused", recode("table_name", out.reused))

@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from sojourn.domain import population
-from sojourn.plans import eligibility, evaluation, topography, units, wards
+from sojourn.plans import eligibility, evaluation, inquiries, topography, units, wards
 from sojourn.plans.base import Run, Table
 from sojourn.settings import DEFAULTS, Settings
 from sojourn.sources.extracts import Extracts
@@ -44,6 +44,9 @@ class Study:
         self.evaluation = evaluation.EvaluationPlan(
             self.run, self.topography, self.wards, self.units
         )
+        self.inquiries = inquiries.InquiryPlan(
+            self.run, self.eligibility, self.topography, self.units
+        )
 
     @classmethod
     def open(
@@ -61,11 +64,11 @@ class Study:
             self.settings.extraction_date,
         )
 
-    def publish(self, tables: Sequence[Table]) -> DataFrame:
-        """Build these tables in turn and return the last."""
-        stages = self.stages()
-        *_, last = (stages[table]() for table in tables)
-        return last
+    def publish(self, tables: Sequence[Table]) -> None:
+        """Build these tables in turn."""
+        stages = self.stages() | {evaluation.ANSWERS: lambda: self.evaluation.answers}
+        for table in tables:
+            stages[table]()
 
     def stages(self) -> dict[Table, Callable[[], DataFrame]]:
         """The twelve published tables, each after those it derives from, and how to get it."""
@@ -93,5 +96,7 @@ def publish_table(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Write one table from the extracts, without those that lead up to it, and read it back."""
-    study = Study(Extracts(spark, folder), settings, OutputFolder(spark, output), only=[table])
-    return study.publish([table])
+    out = OutputFolder(spark, output)
+    with out.publishing():
+        Study(Extracts(spark, folder), settings, out, only=[table]).publish([table])
+    return out.read(table.name)

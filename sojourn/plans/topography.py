@@ -78,7 +78,9 @@ class TopographyPlan:
     @cached_property
     def categorised_cells(self) -> DataFrame:
         """The cell versions with their rebuilt category."""
-        return self._run.stage(CATEGORISED_CELLS, lambda: categories.categorise(self.placed_cells))
+        return self._run.stage(
+            CATEGORISED_CELLS, lambda: categories.categorise(self.placed_cells), self._run.cells
+        )
 
     @cached_property
     def category_changes(self) -> DataFrame:
@@ -96,11 +98,13 @@ class TopographyPlan:
                 self._facility_lookup,
                 legacy_dates=self._run.settings.legacy_dates,
             ),
+            self._run.cells,
         )
 
     @cached_property
     def states_by_cell(self) -> Grouping:
-        """The grouping of ``cell_states``. A written table may have outlived its extract."""
-        if self._run.publishes(CELL_STATES):
-            return Grouping.measure(self.cell_states, CELL)
+        """The grouping of ``cell_states``. A table that was kept may have outlived its extract."""
+        states = self.cell_states
+        if self._run.publishes(CELL_STATES) and self._run.output.reused[CELL_STATES.name]:
+            return Grouping.measure(states, CELL)
         return self._run.cells()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from sojourn.concurrency import together
 from sojourn.domain import cohort, curves, facilities, wards
 from sojourn.domain.terms import FILE
+from sojourn.operators.grouping import Grouping
 from sojourn.plans.base import Run, Table
 from sojourn.plans.eligibility import EligibilityPlan
 from sojourn.plans.topography import TopographyPlan
@@ -34,10 +35,11 @@ class WardPlan:
             CELL_ASSIGNMENTS,
             lambda: wards.cell_assignments(
                 self._run.extracts["custody_history"],
-                self._run.files_of("custody_history"),
+                self._files(),
                 self._eligibility.followup,
                 legacy_dates=self._run.settings.legacy_dates,
             ),
+            self._files,
         )
 
     @cached_property
@@ -59,7 +61,9 @@ class WardPlan:
     @cached_property
     def episodes(self) -> DataFrame:
         """The wards that each file entered before any adjustment."""
-        return self._run.stage(WARD_EPISODES, self._build_episodes)
+        return self._run.stage(
+            WARD_EPISODES, self._build_episodes, lambda: self._files().summarised()
+        )
 
     @cached_property
     def waits(self) -> DataFrame:
@@ -77,6 +81,9 @@ class WardPlan:
         first_year = self._run.settings.first_cohort_year
         return cohort.study_cohort(self.episodes, self._eligibility.waits, first_year)
 
+    def _files(self) -> Grouping:
+        return self._run.files_of("custody_history")
+
     def _build_episodes(self) -> DataFrame:
         courts = facilities.court_of_facility(self._run.extracts["court_map"])
         return wards.ward_episodes(

@@ -155,14 +155,8 @@ def unit_admission_pool(
     months_left: int = unit_use.MAX_MONTHS_LEFT,
 ) -> DataFrame:
     """Each month's candidates for a unit per facility, and how many of them enter one."""
-    study = Study.open(spark, folder, settings)
-    return unit_use.admission_pool(
-        study.units.marked_history,
-        study.eligibility.sentence_states,
-        study.run.files_of("custody_history").including(study.run.files_of("sentence_history")),
-        settings.extraction_date,
-        months_left,
-    )
+    housed = Study.open(spark, folder, settings).inquiries.candidates(months_left)
+    return unit_use.admission_pool(housed)
 
 
 def unit_entry_sentence_left(

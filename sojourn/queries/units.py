@@ -2,10 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sojourn.domain import adjustments, controls, flows, presence, register, stays, unit_views
+from sojourn.domain import (
+    adjustments,
+    controls,
+    flows,
+    pathways,
+    presence,
+    register,
+    stays,
+    unit_views,
+)
 from sojourn.domain.terms import FACILITY, FILE, UNIT
 from sojourn.plans.study import Study
-from sojourn.settings import DEFAULTS, Settings
+from sojourn.settings import DEFAULTS, EXTRACTION_MONTH, Settings, parse_extraction_month
 from sojourn.sources.extracts import Extracts
 from sojourn.sources.output import OutputFolder
 from sojourn.sources.scratch import checkpoint
@@ -122,11 +131,11 @@ def unit_monthly_flows(
 
 
 def unit_report_labels(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+    spark: SparkSession, folder: str, extraction_month: str = EXTRACTION_MONTH
 ) -> DataFrame:
-    """The display names and French date texts that head each unit's table."""
-    units = Study.open(spark, folder, settings).units.registered
-    return flows.report_labels(units, settings.extraction_date)
+    """The display names and French date texts that head each unit's table, for a month YYMM."""
+    units = Study.open(spark, folder).units.registered
+    return flows.report_labels(units, parse_extraction_month(extraction_month))
 
 
 def unit_presence_by_month(
@@ -155,3 +164,16 @@ def unit_leavers_by_facility(
     """Released people who came from a unit, per facility and year, by how they got out."""
     study = Study.open(spark, folder, settings)
     return stays.leavers_by_facility(study.units.outcomes, study.eligibility.final_releases)
+
+
+def unit_pathways(
+    spark: SparkSession,
+    folder: str,
+    settings: Settings = DEFAULTS,
+    n_months: int = pathways.FOLLOWED_MONTHS,
+) -> DataFrame:
+    """Entrants' monthly moves between unit, ordinary detention, adjustment, escape and release."""
+    study = Study.open(spark, folder, settings)
+    history, files = study.units.marked_history, study.run.files_of("custody_history")
+    whereabouts = pathways.monthly_whereabouts(history, files, settings.extraction_date, n_months)
+    return pathways.monthly_moves(whereabouts)

@@ -1,9 +1,19 @@
 """Parameters of the study: dates, periods and the facilities whose records need correcting."""
 
 import json
+import re
 from dataclasses import dataclass, fields
 from datetime import date, datetime
 
+EXTRACTION_MONTH = "2310"
+
+
+def parse_extraction_month(text: str) -> date:
+    """First day of a month written as deliveries are named: ``2310`` is October 2023."""
+    if not re.fullmatch(r"[0-9]{2}(0[1-9]|1[0-2])", text):
+        raise ValueError(f"expected a year and month as YYMM, found {text!r}")
+    return datetime.strptime(text, "%y%m").date()
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -31,11 +41,12 @@ class Settings:
             figures mistakenly did. Only useful for reconciling with them.
         seed: Seed of the noise that breaks ties in event times, and of held-out samples.
         raking_sweeps: Number of passes over the margins when weighting the comparison group.
+        conduct_memory_days: For how long a mark of bad conduct counts against a candidate.
         tables_from: The output folder of an earlier run. Tables that it finished from the same
             extracts and settings are read from there instead of being worked out again.
     """
 
-    extraction_date: date = date(2023, 10, 1)
+    extraction_date: date = parse_extraction_month(EXTRACTION_MONTH)
     observation_day: date = date(2023, 7, 1)
     first_study_year: int = 2017
     first_cohort_year: int = 2022
@@ -50,6 +61,7 @@ class Settings:
     legacy_dates: bool = False
     seed: int = 0
     raking_sweeps: int = 25
+    conduct_memory_days: int = 365
     tables_from: str = ""
 
     def __post_init__(self) -> None:
@@ -79,9 +91,4 @@ def _like(default: object, name: str, value: object) -> object:
     return value
 
 
-def parse_extraction_month(text: str) -> date:
-    """First day of a month written as deliveries are named: ``2310`` is October 2023."""
-    return datetime.strptime(text, "%y%m").date()
-
-
 DEFAULTS = Settings()

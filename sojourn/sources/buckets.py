@@ -7,6 +7,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sojourn.session import shuffle_partitions
+
+_MIN_ROWS_PER_BUCKET = 10_000
+
+
+def bucket_count(spark: SparkSession, n_rows: int | None = None) -> int:
+    """One bucket per shuffle partition, or fewer if that would scatter ``n_rows`` in tiny files."""
+    allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    most = min(shuffle_partitions(spark), allowed)
+    if n_rows is None:
+        return most
+    return min(most, max(spark.sparkContext.defaultParallelism, n_rows // _MIN_ROWS_PER_BUCKET))
+
 
 @dataclass(frozen=True)
 class Buckets:

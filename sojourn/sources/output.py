@@ -1,17 +1,18 @@
 """The folder into which a run publishes its tables, reports and diagnostics."""
 
 import logging
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sojourn.concurrency import together
+from sojourn.concurrency import background, together
 from sojourn.functions.logic import ColumnOrName
 from sojourn.sources import files
 from sojourn.sources.delimited import write_delimited
-from sojourn.sources.scratch import scratch_folder
+from sojourn.sources.scratch import scratch_folder, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -19,17 +20,26 @@ logger = logging.getLogger(__name__)
 RECEIPT = "_FINISHED.json"
 
 
-def write_table(
-    rows: DataFrame, path: str, options: Mapping[str, object] | None = None, **details: object
-) -> None:
-    """Write zstd Parquet in place of an earlier version, then a receipt with its schema."""
+def write_parts(rows: DataFrame, path: str, options: Mapping[str, object] | None = None) -> None:
+    """Write zstd Parquet in place of an earlier table. It only counts once it has a receipt."""
     spark = rows.sparkSession
     files.check_replaceable(spark, path)
     if read_receipt(spark, path):
         # Replacing a folder is not atomic, so the old receipt must not outlive any old file.
         files.write_json(spark, f"{path}/{RECEIPT}", None)
     rows.write.mode("overwrite").options(**(options or {})).parquet(path, compression="zstd")
-    files.write_json(spark, f"{path}/{RECEIPT}", {"schema": rows.schema.jsonValue(), **details})
+
+
+def write_receipt(rows: DataFrame, path: str, **details: object) -> None:
+    """Declare that these rows have been written, and record their schema."""
+    receipt = {"schema": rows.schema.jsonValue(), **details}
+    files.write_json(rows.sparkSession, f"{path}/{RECEIPT}", receipt)
+
+
+def write_table(rows: DataFrame, path: str, **details: object) -> None:
+    """Write a table's parts and then its receipt."""
+    write_parts(rows, path)
+    write_receipt(rows, path, **details)
 
 
 def read_receipt(spark: SparkSession, path: str) -> dict | None:
@@ -74,15 +84,41 @@ class OutputFolder:
         self._stamp = stamp
         self._resume = resume
         self._keep = keep
+        self._start: Callable[[Callable[[], None]], object] | None = None
+
+    @contextmanager
+    def publishing(self) -> Iterator[None]:
+        """Let stages hand over to each other while their tables are sorted in the background.
+
+        The block's end waits for the tables and then removes what was handed over, so ``read``
+        whatever is needed beyond it.
+        """
+        with scratch_scope(self.spark), background(self.spark) as self._start:
+            try:
+                yield
+            finally:
+                self._start = None
+
+    def read(self, name: str) -> DataFrame:
+        """A finished table of the folder."""
+        return read_table(self.spark, f"{self.path}/{name}")
 
     def has_table(self, name: str) -> bool:
         """Whether the folder holds a finished table of that name."""
         return read_receipt(self.spark, f"{self.path}/{name}") is not None
 
-    def table(self, name: str, order: Sequence[str], build: Callable[[], DataFrame]) -> DataFrame:
-        """Build a table and write it sorted, unless it can be kept; then read it back.
-
-        To find its ranges, the sort repeats the steps after the last shuffle but no earlier ones.
+    def table(
+        self,
+        name: str,
+        order: Sequence[str],
+        build: Callable[[], DataFrame],
+        hand_over: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        """Build a table and write it sorted, unless it can be kept, and return it.
+
+        While ``publishing``, the rows first pass through ``hand_over``, which makes them cheap to
+        read again. That copy is returned at once and the sort is made from it. Otherwise the sort
+        repeats the steps after the last shuffle to find its ranges, and its result is read back.
         """
         path = f"{self.path}/{name}"
         receipt = read_receipt(self.spark, path)
@@ -92,13 +128,37 @@ class OutputFolder:
             logger.warning("%s comes from other extracts or settings than this run's", path)
             # What follows from here no longer derives from this run's inputs alone.
             self._stamp = None
-        if not reuse:
-            # Building may take in an outdated table, so the stamp is only read afterwards.
-            rows = build()
-            write_table(rows.orderBy(*order), path, stamp=self._stamp)
         self.reused[name] = reuse
-        logger.info("%s table %s", "kept" if reuse else "wrote", path)
-        return read_table(self.spark, path)
+        if reuse:
+            logger.info("kept table %s", path)
+            return read_table(self.spark, path)
+
+        # Building may take in an outdated table, so the stamp is only read afterwards.
+        rows, stamp = build(), self._stamp
+
+        def write_sorted(source: DataFrame) -> None:
+            write_table(source.orderBy(*order), path, stamp=stamp)
+            logger.info("wrote table %s", path)
+
+        if hand_over is None or self._start is None:
+            write_sorted(rows)
+            return read_table(self.spark, path)
+        copy = hand_over(rows)
+        self._start(partial(write_sorted, copy))
+        return copy
+
+    def remember(self, name: str, stamp: str, value: object) -> None:
+        """Keep a small JSON value for later runs; ``stamp`` identifies all that it depends on."""
+        files.write_json(self.spark, self._note_path(name), {"stamp": stamp, "value": value})
+
+    def recall(self, name: str, stamp: str) -> object | None:
+        """What was remembered under this very stamp, unless the run is to start afresh."""
+        may_reuse = self._resume or self._keep
+        note = files.read_json(self.spark, self._note_path(name)) if may_reuse else None
+        return note["value"] if note and note["stamp"] == stamp else None
+
+    def _note_path(self, name: str) -> str:
+        return f"{self.path}/_statistics/{name}.json"
 
     def report(self, name: str, rows: DataFrame, *order: ColumnOrName) -> None:
         """Write a summary as delimited text, sorted by ``order`` or else by all its columns."""

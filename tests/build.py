@@ -1,8 +1,10 @@
 """Building the small tables that tests work on."""
 
+import csv
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +59,12 @@ def release(
     return identity | kind | facts | more
 
 
+def text_rows(folder: Path) -> list[dict]:
+    """The rows of a report that was written as delimited text."""
+    parts = (part.read_text(encoding="utf-8").splitlines() for part in sorted(folder.glob("*.csv")))
+    return [row for lines in parts for row in csv.DictReader(lines, delimiter=";")]
+
+
 @contextmanager
 def session_conf(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the duration of a block."""

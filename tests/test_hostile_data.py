@@ -33,6 +33,9 @@ STUDY_TABLES = {
     "facility_quarter_panel": "evaluation.panel",
     "leave_rate_unit_vs_other": "evaluation.leave_rates",
     "unit_evaluation_job": "evaluation.answers",
+    "return_to_custody_job": "inquiries.return_rates",
+    "unit_merit_job": "inquiries.merit",
+    "early_release_reconciliation_job": "inquiries.early_releases",
 }
 
 
@@ -102,6 +105,7 @@ def test_study_table_matches_its_statement(study, folder, name):
         "planned_release_audit",
         "sentence_dates_next_end",
         "unit_admission_pool",
+        "unit_pathways",
         "ward_before_unit",
     ],
 )

@@ -1,6 +1,5 @@
 """The batch jobs: what they publish, and how they restart."""
 
-import csv
 import shutil
 from dataclasses import replace
 from pathlib import Path
@@ -14,7 +13,7 @@ from sojourn.queries.statements import Statements
 from sojourn.settings import Settings
 from sojourn.sources.output import RECEIPT, read_table
 from sojourn.sources.schemas import SCHEMAS, SchemaError
-from tests.build import day
+from tests.build import day, text_rows
 from tests.compare import assert_matches_sql, open_extracts
 
 STATEMENT_OF = {
@@ -37,11 +36,6 @@ def assert_as_stated(rows, table, folder):
     assert_matches_sql(rows, open_extracts(folder), Statements().standalone(STATEMENT_OF[table]))
 
 
-def text_rows(folder: Path) -> list[dict]:
-    parts = (part.read_text(encoding="utf-8").splitlines() for part in sorted(folder.glob("*.csv")))
-    return [row for lines in parts for row in csv.DictReader(lines, delimiter=";")]
-
-
 def copy_extracts(source: str, target: Path, names) -> str:
     target.mkdir()
     for name in names:
