@@ -2,38 +2,24 @@
 
 Parquet files cannot be updated in place. Each batch of changes is therefore written as a numbered
 version of its own and counts only once its receipt exists; reading lays the changes over the last
-full copy. A batch writes as much as it changes, not as much as the table holds. Files are sorted by
-a hash of the key, so that looking up a few keys reads a few pages. One writer at a time is assumed.
+full copy. A batch writes as much as it changes, not as much as the table holds, and a lookup reads
+about as much as it asks for; see ``key_index``. One writer at a time is assumed.
 """
 
 from collections.abc import Sequence
 from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sojourn.functions.logic import all_of
 from sojourn.operators.joins import broadcast_if_small
 from sojourn.operators.picking import last_per_key
-from sojourn.sources import files
+from sojourn.sources import files, key_index
 from sojourn.sources.literal import literal_table
-from sojourn.sources.output import read_receipt, read_table, write_table
-
-_N_BUCKETS = 2**16
-_SMALL_PAGES = {"parquet.page.row.count.limit": 2000}
-
-# The reader tests every page against every range of buckets, so close ranges are joined.
-_MAX_RANGES = 128
-
-
-def _in_buckets(buckets: list[int]) -> Column:
-    """A condition that Parquet can test on a page's statistics, true for these sorted buckets."""
-    gaps = sorted(pairwise(buckets), key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1]
-    bounds = sorted([*buckets[:1], *buckets[-1:], *(bound for gap in gaps for bound in gap)])
-    tests = (f"_bucket BETWEEN {low} AND {high}" for low, high in zip(bounds[::2], bounds[1::2]))
-    return F.expr(" OR ".join(tests) or "false")
+from sojourn.sources.output import read_receipt
 
 
 def _folder(path: str, version: int) -> str:
@@ -99,12 +85,11 @@ class KeyedTable:
     def rows_for(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """The rows that match ``keys``, a checkpointed table with the first or all key columns.
 
-        Pages without their buckets are skipped, and while the keys are few nothing is shuffled.
+        Files and pages that cannot hold them are skipped. While they are few, nothing is shuffled.
         """
         wanted = keys.select(*(name for name in self._key if name in keys.columns))
-        (buckets,) = wanted.agg(F.sort_array(F.collect_set(self._bucket()))).first()
-        near, wanted = _in_buckets(buckets), broadcast_if_small(wanted)
-        layers = (self._layer(version, near) for version in self._layers(before))
+        hashes, wanted = key_index.hashes_of(wanted, self._key[0]), broadcast_if_small(wanted)
+        layers = (self._layer(version, hashes) for version in self._layers(before))
         return self._overlay([self._match(layer, wanted, "left_semi") for layer in layers])
 
     def merge(
@@ -136,12 +121,9 @@ class KeyedTable:
     def _layers(self, before: int | None = None) -> list[int]:
         return _layers(self._spark, self._path, before)
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(F.col(self._key[0]).cast("string")), F.lit(_N_BUCKETS)).cast("int")
-
-    def _layer(self, version: int, condition: Column | str = "true") -> DataFrame:
-        rows = read_table(self._spark, _folder(self._path, version))
-        return rows.where(condition).drop("_bucket")
+    def _layer(self, version: int, hashes: list[int] | None = None) -> DataFrame:
+        rows = key_index.read_near(self._spark, _folder(self._path, version), hashes)
+        return rows.select(*self._schema.names, "_deleted")
 
     def _write(self, changes: DataFrame, version: int | None, on_top_of: list[int]) -> None:
         latest = max(self._layers(), default=-1)
@@ -149,12 +131,8 @@ class KeyedTable:
         if version < latest:
             raise ValueError(f"{self._path} is at version {latest}, beyond version {version}")
         if version > latest:
-            write_table(
-                changes.withColumn("_bucket", self._bucket()).sortWithinPartitions("_bucket"),
-                _folder(self._path, version),
-                options=_SMALL_PAGES,
-                layers=[*on_top_of, version],
-            )
+            folder, layers = _folder(self._path, version), [*on_top_of, version]
+            key_index.write_by_hash(changes, folder, self._key[0], layers=layers)
 
     def _match(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         names = [name for name in self._key if name in keys.columns]

@@ -10,7 +10,9 @@ from pyspark.sql.types import StructType
 
 from sojourn.plans.base import stamp_of
 from sojourn.queries.quality import custody_start_conflicts
+from sojourn.queries.units import unit_report_labels
 from sojourn.settings import Settings, parse_extraction_month
+from sojourn.sources import key_index
 from sojourn.sources.delimited import read_delimited, write_delimited
 from sojourn.sources.extracts import Extracts
 from sojourn.sources.keyed_table import KeyedTable, superseded_folders
@@ -19,6 +21,9 @@ from sojourn.sources.schemas import SCHEMAS, SchemaError
 from sojourn.sources.scratch import scratch_folder
 from tests.build import day, session_conf, table
 from tests.compare import assert_rows, rows_of
+from tests.executed import metric_of
+
+ADVISED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 def test_text_survives_the_round_trip_through_delimited_files(spark, tmp_path):
@@ -197,12 +202,43 @@ def test_looking_up_one_key_reads_a_fraction_of_a_large_table(spark, tmp_path):
     with session_conf(spark, {"spark.sql.adaptive.enabled": "false"}):
         found = stored.rows_for(table(spark, "file STRING", [("7",)]))
         assert_rows(found, [("7", n) for n in range(28, 32)])
-    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert "parquet" in scan.nodeName()
-    assert scan.metrics().apply("numOutputRows").value() < 400_000 / 20
+    assert 0 < metric_of(found, "Scan parquet", "numOutputRows") < 400_000 / 200
     assert stored.rows_for(rows.where("id % 100 = 0").select("file")).count() == 16_000
 
 
+def test_thousands_of_keys_read_a_small_share_and_a_few_keys_open_few_files(spark, tmp_path):
+    rows = spark.range(6_000_000).selectExpr("string(id) AS file", "id")
+    stored = KeyedTable(spark, str(tmp_path), ["file"], rows.schema)
+    with session_conf(spark, {"spark.sql.shuffle.partitions": "128", ADVISED_SIZE: "2m"}):
+        stored.merge(rows)
+    stored.merge(table(spark, "file STRING, id LONG", [("0", -1)]))
+
+    def look_up(step: int):
+        with session_conf(spark, {"spark.sql.adaptive.enabled": "false"}):
+            found = stored.rows_for(spark.range(0, 6_000_000, step).selectExpr("string(id) AS file"))
+            assert_rows(found, [(str(n), n or -1) for n in range(0, 6_000_000, step)])
+        return found
+
+    assert metric_of(look_up(3000), "Scan parquet", "numOutputRows") < 6_000_000 / 10
+    assert len(stored.read().inputFiles()) > 30
+    assert metric_of(look_up(2_000_000), "Scan parquet", "numFiles") <= 3 + 2
+
+
+def test_a_hot_key_is_spread_over_files_and_too_many_keys_are_not_sought(
+    spark, tmp_path, monkeypatch
+):
+    rows = spark.range(600_000).selectExpr("IF(id % 3 = 0, NULL, string(id)) AS file", "id")
+    stored = KeyedTable(spark, str(tmp_path), ["file", "id"], rows.schema)
+    with session_conf(spark, {ADVISED_SIZE: "256k"}):
+        stored.merge(rows)
+    assert stored.read().where("file IS NULL").select(F.input_file_name()).distinct().count() > 2
+    wanted = table(spark, "file STRING", [(None,), ("1",), ("absent",)])
+    assert stored.rows_for(wanted).count() == 200_001
+    assert stored.rows_for(wanted.limit(0)).count() == 0
+    monkeypatch.setattr(key_index, "MAX_SOUGHT_KEYS", 2)
+    assert stored.rows_for(wanted).count() == 200_001
+
+
 def test_a_failed_or_replayed_merge_leaves_the_keyed_table_as_it_was(spark, tmp_path):
     rows = spark.range(4).withColumn("value", F.lit(1))
     stored = KeyedTable(spark, str(tmp_path), ["id"], rows.schema)
@@ -229,6 +265,18 @@ def test_a_cluster_must_name_its_checkpoint_folder():
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "x")
 
 
+def test_report_labels_take_the_month_as_deliveries_are_named(spark, small_sample):
+    for month, text in [((), "01 octobre 2023"), (("2402",), "01 février 2024")]:
+        labels = unit_report_labels(spark, small_sample, *month)
+        assert_rows(labels.select("as_of_text").distinct(), [(text,)])
+
+
+@pytest.mark.parametrize("text", ["231", "2313", "2300", "23-10", "202310", ""])
+def test_a_malformed_extraction_month_is_refused(text):
+    with pytest.raises(ValueError, match="YYMM"):
+        parse_extraction_month(text)
+
+
 def test_settings_are_read_from_json():
     read = Settings.from_json('{"extraction_date": "2024-02-01", "report_months": [1, 2]}')
     assert read == Settings(extraction_date=parse_extraction_month("2402"), report_months=(1, 2))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from sojourn.operators import joins
-from sojourn.sources import keyed_table
+from sojourn.sources import key_index
 from sojourn.sources.output import RECEIPT
 from sojourn.streaming.custody import track_adjustment_runs, track_headcount, track_unit_entries
 from sojourn.streaming.movements import track_last_release, track_monthly_movements
@@ -57,7 +57,7 @@ def test_copies_count_once_across_the_batches_of_a_run_and_a_replay(feed, monkey
     deliver = partial(feed, "movements", track_monthly_movements)
     first, second = release(1, "A", "2021-05-01"), release(2, "B", "2021-05-02")
     with monkeypatch.context() as patch:
-        patch.setattr(keyed_table, "write_table", stop)
+        patch.setattr(key_index, "write_by_hash", stop)
         for waiting in ([first], [first, second]):
             with pytest.raises(StreamingQueryException):
                 deliver(*waiting)
@@ -91,7 +91,7 @@ def test_a_batch_that_stops_between_its_writes_is_applied_once(
 ):
     deliver = partial(feed, "custody_history", track_headcount)
     deliver(*ARRIVALS)
-    write, written = keyed_table.write_table, []
+    write, written = key_index.write_by_hash, []
 
     def write_then_stop(rows, path, **details):
         write(rows, path, **details)
@@ -100,7 +100,7 @@ def test_a_batch_that_stops_between_its_writes_is_applied_once(
             raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(keyed_table, "write_table", write_then_stop)
+        patch.setattr(key_index, "write_by_hash", write_then_stop)
         deliver(*CHANGES)
     assert_rows(deliver(*ARRIVALS), HEADCOUNT)
 
