@@ -1,20 +1,15 @@
-"""Approximate nearest neighbours by NN-descent and greedy graph search.
+"""Approximate nearest neighbours by greedy search in a graph that ``descent`` builds.
 
-A neighbour's neighbour is likely a neighbour (Dong, Charikar and Li, WWW 2011). Starting from the
-leaves of random projection trees, each pass joins every node's neighbourhood with its vectors,
-compares the members with each other, and keeps for each node the nearest seen. A query then walks
-the graph, always expanding the best nodes that it has found, until these no longer change.
-
-A larger table needs a wider beam for the same recall. So each search compares some of its queries
-with every node, and widens the beam until it finds enough of their true neighbours.
+A query keeps a beam of the best nodes that it has found and expands these, until no link of theirs
+leads to a node that it has not visited. A larger table needs a wider beam for the same recall. So
+each search first tries a sample of its queries, whose true neighbours it finds by reading all nodes
+once, and widens the beam until the graph gives enough of these. Every answer comes from the graph.
 """
 
 import logging
-import math
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import count, pairwise
+from functools import partial, reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -22,28 +17,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sojourn.llm import shortlists
-from sojourn.llm.shortlists import SHORTLIST
-from sojourn.llm.tables import materialise
-from sojourn.llm.tasks import (
-    Batches,
-    Columns,
-    by_group,
-    expand,
-    map_batches,
-    map_stream,
-    run_bounds,
-)
-from sojourn.sources.scratch import temporary_folder
+from sojourn.llm.descent import descend
+from sojourn.llm.shortlists import SHORTLIST, compact
+from sojourn.llm.tables import hash_sample, materialise, successive_tables
+from sojourn.llm.tasks import Columns, map_batches, matrix_of
+from sojourn.operators.grouping import Grouping
+from sojourn.sources.buckets import Buckets, bucket_count
+from sojourn.sources.scratch import scratch_folder, scratch_scope
 
 # Queries and visits of up to this size are sent to every executor; more are joined by shuffle.
 MAX_BROADCAST_BYTES = 16 * 1024**2
 _ROW_BYTES = 48
 
-# About how many neighbours make a file that is worth a task of its own.
-_ENTRIES_PER_FILE = 150_000
+# A search that misses its recall with a beam of this width fails, before a query outgrows a task.
+MAX_BEAM_WIDTH = 2**15
+
+# A query starts from one random node for this many places in its beam.
+_PLACES_PER_ENTRY = 8
 
-_ENTRY_POOL = 4096
-_ENTRIES_PER_QUERY = 32
+# Early finds are soon displaced, so the first hop expands few of them and each later one more.
+_FIRST_EXPANDED = 4
+_EXPANSION_GROWTH = 8
 
 # How many queries measure the recall, and by how many standard errors it must clear its target.
 _N_PROBES = 256
@@ -52,17 +46,6 @@ _STANDARD_ERRORS = 3
 _log = logging.getLogger(__name__)
 
 
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
-
-
-def _store(rows: DataFrame, n_entries: int, path: str | None = None) -> DataFrame:
-    """Materialise a step. A small one gets few files, as each costs more than its rows do."""
-    n_files = n_entries // _ENTRIES_PER_FILE + 1
-    is_small = n_files < int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return materialise(rows.repartition(n_files) if is_small else rows, path)
-
-
 def _usable(rows: DataFrame) -> DataFrame:
     """``vec_id`` and ``vector`` of the rows with an id and a finite, non-zero embedding."""
 
@@ -78,92 +61,14 @@ def _usable(rows: DataFrame) -> DataFrame:
     )
 
 
-def _compare_members(members: pa.RecordBatch, bounds: np.ndarray, degree: int) -> Columns:
-    """Propose to each member the nearest of its group that beat its ``radius``."""
-    sizes = np.diff(bounds)
-    slots, groups = expand(np.zeros_like(sizes), sizes)
-    # Smaller groups are padded with their last member, whose repeats are masked below.
-    rows = np.minimum(bounds[:-1, None] + np.arange(sizes.max()), bounds[1:, None] - 1)
-    points = _matrix(members["vector"])[rows]
-    points -= points[:, :1].copy()
-    products = points @ points.transpose(0, 2, 1)
-    norms = np.einsum("gii->gi", products)
-    squares = norms[groups] + norms[groups, slots, None] - 2 * products[groups, slots]
-    columns = np.arange(sizes.max())
-    squares[(columns >= sizes[groups, None]) | (columns == slots[:, None])] = np.inf
-
-    closest = np.argpartition(squares, min(degree, len(columns)) - 1, axis=1)[:, :degree]
-    distances = np.sqrt(np.take_along_axis(squares, closest, axis=1).clip(min=0))
-    owners, picks = np.nonzero(distances < members["radius"].to_numpy()[:, None])
-    nodes = members["node"].to_numpy()
-    others = rows[groups[owners], closest[owners, picks]]
-    return shortlists.as_rows(nodes[owners], nodes[others], distances[owners, picks])
-
-
-def _leaf_proposals(
-    nodes: DataFrame, n_nodes: int, degree: int, n_trees: int, leaf_size: int
-) -> DataFrame:
-    """Compare the nodes that lie on the same sides of a tree's random planes.
-
-    A crowded cell is dealt into several leaves. One further tree has no planes at all, so that even
-    an outlier gets some neighbours to start from.
-    """
-    depth = round(math.log2(max(1, n_nodes / leaf_size)))
-
-    def locate(batch: pa.RecordBatch) -> Columns:
-        points = _matrix(batch["vector"])
-        planes = np.random.default_rng(0).normal(size=(n_trees + 1, points.shape[1], depth))
-        planes[-1] = 0
-        paths = (points @ planes > 0) @ (1 << np.arange(depth))
-        cells = np.arange(len(planes))[:, None] << depth | paths
-        copies = batch.take(np.tile(np.arange(len(batch)), len(planes)))
-        return {"cell": cells.ravel(), "node": copies["node"], "vector": copies["vector"]}
-
-    def compare(batches: Batches) -> Iterator[Columns]:
-        for batch in by_group("leaf")(batches):
-            for start, end in pairwise(run_bounds(batch["leaf"].to_numpy())):
-                yield _compare_members(batch[start:end], np.array([0, end - start]), degree)
-
-    schema = f"cell long, node long, vector {dict(nodes.dtypes)['vector']}"
-    located = map_batches(nodes.select("node", "vector"), locate, schema)
-    sizes = _sized(located.groupBy("cell").count(), (n_trees + 1) << depth)
-    n_leaves = F.greatest(F.round(F.col("count") / leaf_size).cast("long"), F.lit(1))
-    leaf = F.xxhash64("cell", F.pmod(F.xxhash64("cell", "node"), n_leaves)).alias("leaf")
-    leaves = located.join(sizes, "cell").select(leaf, "node", "vector").repartition("leaf")
-    in_order = leaves.sortWithinPartitions("leaf", "node").withColumn("radius", F.lit(np.inf))
-    return map_stream(in_order, compare, SHORTLIST)
-
-
-def _neighbourhoods(lists: DataFrame, degree: int) -> DataFrame:
-    """Each ``node`` with ``links`` to its neighbours and to the nearest nodes that list it."""
-    edges = lists.select("owner", F.inline(F.arrays_zip("ids", "distances")))
-    place = F.row_number().over(Window.partitionBy("ids").orderBy("distances", "owner"))
-    listed_by = (
-        edges.withColumn("place", place)
-        .where(F.col("place") <= degree)
-        .groupBy(F.col("ids").alias("node"))
-        .agg(F.collect_list("owner").alias("listers"))
-    )
-    links = F.array_union("ids", F.coalesce("listers", F.array())).alias("links")
-    own = lists.select(F.col("owner").alias("node"), "ids")
-    return own.join(listed_by, "node", "left").select("node", links)
-
-
-def _descent_proposals(nodes: DataFrame, lists: DataFrame, degree: int) -> DataFrame:
-    """Introduce each node's neighbours to each other, in groups of at most twice the degree."""
-    radius = F.coalesce(F.get("distances", degree - 1), F.lit(np.inf)).alias("radius")
-    radii = lists.select(F.col("owner").alias("node"), radius)
-    members = (
-        _neighbourhoods(lists, degree)
-        .select(F.col("node").alias("hub"), F.explode("links").alias("node"))
-        .join(nodes.select("node", "vector").join(radii, "node"), "node")
-    )
-    return map_batches(
-        members.repartition("hub").sortWithinPartitions("hub", "node"),
-        lambda batch: _compare_members(batch, run_bounds(batch["hub"].to_numpy()), degree),
-        SHORTLIST,
-        by_group("hub"),
-    )
+def _one_length(vectors: DataFrame, expected: int | None = None) -> tuple[int, int]:
+    """The number of vectors and the length that they all have; ValueError if there is none."""
+    length = F.size("vector")
+    n_vectors, *found = vectors.agg(F.count("*"), F.min(length), F.max(length)).first()
+    lengths = sorted(set(filter(None, [expected, *found])))
+    if len(lengths) > 1:
+        raise ValueError(f"vectors of lengths {lengths} cannot be compared")
+    return n_vectors, sum(lengths)
 
 
 def _sized(rows: DataFrame, n_rows: int, payload_bytes: int = 0) -> DataFrame:
@@ -173,7 +78,7 @@ def _sized(rows: DataFrame, n_rows: int, payload_bytes: int = 0) -> DataFrame:
 
 
 def _measure(pairs: pa.RecordBatch, beam_width: int) -> Columns:
-    distances = np.linalg.norm(_matrix(pairs["vector"]) - _matrix(pairs["target"]), axis=1)
+    distances = np.linalg.norm(matrix_of(pairs["vector"]) - matrix_of(pairs["target"]), axis=1)
     entries = pairs["owner"].to_numpy(), pairs["node"].to_numpy(), distances
     best = shortlists.nearest(*entries, beam_width)
     return shortlists.as_rows(*(values[best] for values in entries))
@@ -181,7 +86,7 @@ def _measure(pairs: pa.RecordBatch, beam_width: int) -> Columns:
 
 def _scan(nodes: pa.RecordBatch, owners: np.ndarray, targets: np.ndarray, size: int) -> Columns:
     """Each target's ``size`` nearest in a block of nodes, exactly."""
-    points, ids = _matrix(nodes["vector"]), nodes["node"].to_numpy()
+    points, ids = matrix_of(nodes["vector"]), nodes["node"].to_numpy()
     norms, last, found = np.einsum("ij,ij->i", points, points), min(size, len(ids)) - 1, []
     for owner, target in zip(owners, targets):
         # Products are fast but round badly, so they only rule out what is clearly too far.
@@ -232,36 +137,43 @@ class NeighbourGraph:
         Args:
             queries: ``vec_id`` and ``embedding``, whether or not they are in the index.
             k: How many neighbours to return, or all rows if there are fewer.
-            beam_width: How many nodes a query keeps and expands at first.
+            beam_width: How many nodes a query keeps at first.
             min_recall: The beam doubles until the mean recall of a sample of the queries is safely
-                above this. Once its links would outnumber the nodes, all nodes are measured
-                instead, which also finds those that no link leads to.
+                above this. A wider beam also starts from more nodes.
 
         Returns:
             ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact Euclidean distance.
+
+        Raises:
+            ValueError: If a query's vector is not as long as those of the graph.
+            RuntimeError: If even ``MAX_BEAM_WIDTH`` does not give the recall.
         """
         if k > self.max_results:
             raise ValueError(f"the graph was built for at most {self.max_results} results")
-        usable = _usable(queries).where(F.size("vector") == self.n_dimensions)
-        n_targets, n_nodes, width = queries.count(), self.nodes.count(), max(beam_width, k + 1)
-        with temporary_folder(self.nodes.sparkSession, "search") as folder:
-            asked = _store(usable.toDF("owner", "target"), n_targets * width, f"{folder}/asked")
-            is_probe, exact = self._probe(asked, k)
-            targets = _sized(asked, n_targets, 8 * self.n_dimensions)
-            starts = _sized(self._entries(asked), n_targets * (_ENTRIES_PER_QUERY + 1))
+        spark = self.nodes.sparkSession
+        path = scratch_folder(spark, "neighbours")
+        with scratch_scope(spark):
+            usable = materialise(compact(_usable(queries), queries.count() * beam_width))
+            n_queries, _ = _one_length(usable, self.n_dimensions)
+            asked, pool = materialise(self._with_own_nodes(usable)), self._entry_pool()
+            probes, n_probes = asked, min(n_queries, _N_PROBES)
+            if n_probes < n_queries:
+                probes = materialise(hash_sample(asked, n_probes, "owner"))
+            exact, width = self._true_neighbours(probes, k), max(beam_width, k + 1)
             while True:
-                beams = self._walk(targets, n_targets, starts, width, f"{folder}/{width}")
-                recall, error = _recall(self._ranked(beams.where(is_probe), k).toArrow(), exact)
+                found = self._walk(probes, n_probes, pool, width, k)
+                recall, error = _recall(found.toArrow(), exact)
                 _log.info("recall %.3f (standard error %.3f) at beam %d", recall, error, width)
                 if max(0, recall - _STANDARD_ERRORS * error) >= min_recall:
                     break
-                starts = beams.select("owner", F.explode("ids").alias("node"))
-                starts, width = _sized(starts, n_targets * width), 2 * width
-                if width * self.max_links >= n_nodes:
-                    _log.info("measuring all %d nodes instead of widening the beam", n_nodes)
-                    beams = self._measure_all(targets, k + 1)
-                    break
-            return materialise(self._ranked(beams, k))
+                if (width := 2 * width) > MAX_BEAM_WIDTH:
+                    raise RuntimeError(f"recall stays at {recall:.3f}: build with a higher degree")
+            if n_probes < n_queries:
+                others = asked.join(F.broadcast(probes.select("owner")), "owner", "left_anti")
+                found = found.union(
+                    self._walk(materialise(others), n_queries - n_probes, pool, width, k)
+                )
+            return materialise(found, path)
 
     def _ranked(self, lists: DataFrame, k: int) -> DataFrame:
         """The ``k`` nearest rows behind each query's shortlist of nodes."""
@@ -276,101 +188,150 @@ class NeighbourGraph:
             .where(F.col("rank") <= k)
         )
 
-    def _probe(self, targets: DataFrame, k: int) -> tuple[Column, pa.Table]:
-        """A filter for some queries, chosen by the hash of their id, and their true neighbours."""
-        probes = targets.orderBy(F.xxhash64("owner", F.lit("probe"))).take(_N_PROBES)
-        owners, points = [row.owner for row in probes], np.array([row.target for row in probes])
+    def _true_neighbours(self, probes: DataFrame, k: int) -> pa.Table:
+        """The exact result for at most ``_N_PROBES`` queries. It only serves to measure recall."""
+        sample = probes.collect()
+        owners, points = [row.owner for row in sample], np.array([row.target for row in sample])
         scan = partial(_scan, owners=np.array(owners), targets=points.astype(float), size=k + 1)
-        nodes = self.nodes.select("node", "vector").where(F.lit(bool(probes)))
-        lists = shortlists.merge(map_batches(nodes, scan, SHORTLIST), None, k + 1)
-        return F.col("owner").isin(owners), self._ranked(F.broadcast(lists), k).toArrow()
-
-    def _measure_all(self, targets: DataFrame, size: int) -> DataFrame:
-        """Each query's shortlist among all nodes."""
-        pairs = self.nodes.select("node", "vector").crossJoin(targets)
-        measured = map_batches(pairs, partial(_measure, beam_width=size), SHORTLIST)
-        return shortlists.merge(measured, None, size)
+        nodes = self.nodes.select("node", "vector").where(F.lit(bool(sample)))
+        lists = shortlists.merge(map_batches(nodes, scan, SHORTLIST), k + 1)
+        return self._ranked(F.broadcast(lists), k).toArrow()
+
+    def _with_own_nodes(self, queries: DataFrame) -> DataFrame:
+        """Each query as ``owner`` and ``target``, with the ``own`` node of its vector, if any."""
+        digest = F.xxhash64(F.col("vector").cast("array<double>")).alias("digest")
+        asked = queries.select(F.col("vec_id").alias("owner"), F.col("vector").alias("target"), digest)
+        own = self.nodes.groupBy(digest).agg(F.min("node").alias("own"))
+        return Grouping.measure(asked, "digest").attach(asked, own, "left").drop("digest")
+
+    def _entry_pool(self) -> list[int]:
+        """Random nodes for queries to start from, enough for the widest beam."""
+        pool = hash_sample(self.nodes.select("node"), MAX_BEAM_WIDTH // _PLACES_PER_ENTRY, "node")
+        return [row.node for row in pool.collect()]
 
     def _walk(
-        self, targets: DataFrame, n_targets: int, reached: DataFrame, beam_width: int, folder: str
+        self, asked: DataFrame, n_asked: int, pool: list[int], width: int, k: int
     ) -> DataFrame:
-        """Each query's shortlist, from the nodes it has ``reached``, once all are expanded."""
-        beams = None
-        for hop in count():
-            pairs = self.nodes.select("node", "vector").join(reached, "node").join(targets, "owner")
-            measured = map_batches(pairs, partial(_measure, beam_width=beam_width), SHORTLIST)
-            merged = shortlists.merge(measured, beams, beam_width)
-            beams = _store(merged, n_targets * beam_width, f"{folder}/{hop}")
-            frontier = shortlists.fresh_ids(beams)
-            if not (n_fresh := frontier.count()):
-                return beams
-            linked = (
-                self.nodes.join(_sized(frontier, n_fresh), "node")
-                .groupBy("owner")
-                .agg(F.array_distinct(F.flatten(F.collect_list("links"))).alias("links"))
-                .select("owner", F.explode("links").alias("node"))
-            )
-            reached = _sized(linked, n_fresh * self.max_links)
-
-    def _entries(self, targets: DataFrame) -> DataFrame:
-        """Where each query starts: at a few random nodes, and at its own vector if indexed."""
-        pool = self.nodes.select("node").orderBy(F.xxhash64("node")).take(_ENTRY_POOL)
-        choices = F.from_json(F.lit(str([row.node for row in pool])), "array<long>")
-        picks = F.transform(
-            F.sequence(F.lit(1), F.lit(_ENTRIES_PER_QUERY)),
-            lambda n: F.get(choices, F.pmod(F.hash("owner", n), F.lit(max(1, len(pool))))),
+        """Each query's result, once its beam has nothing left to expand.
+
+        A query's *trail* is its shortlist, in which unexpanded nodes are fresh, with the nodes it
+        has ``visited`` and those of them that are ``pending`` to be measured.
+        """
+        targets = _sized(asked.select("owner", "target"), n_asked, 8 * self.n_dimensions)
+        n_entries = min(len(pool), max(1, width // _PLACES_PER_ENTRY))
+        trails, n_pending = _first_trails(asked, pool, n_entries), n_asked * (n_entries + 1)
+        with successive_tables() as store:
+            for hop in count():
+                reached = _sized(trails.selectExpr("owner", "explode(pending) AS node"), n_pending)
+                pairs = self.nodes.select("node", "vector").join(reached, "node").join(targets, "owner")
+                measured = map_batches(pairs, partial(_measure, beam_width=width), SHORTLIST)
+                beams = shortlists.merge(measured.union(trails.select(measured.columns)), width)
+
+                n_expanded = min(width, _FIRST_EXPANDED * _EXPANSION_GROWTH**hop)
+                steps = _sized(_best_unexpanded(beams, n_expanded), n_asked * (n_expanded + width))
+                onward = _next_trails(self.nodes.select("node", "links").join(steps, "node"), trails)
+                trails = store(compact(onward, n_asked * width * self.max_links // 4))
+                n_pending, n_going = trails.agg(F.sum(F.size("pending")), F.count_if("goes_on")).first()
+                _log.debug("%d queries go on to %s nodes after hop %d", n_going, n_pending, hop)
+                if not n_going:
+                    return materialise(compact(self._ranked(trails, k), n_asked * k))
+
+
+def _first_trails(asked: DataFrame, pool: list[int], n_entries: int) -> DataFrame:
+    """Queries start at their own node, and each at another stretch of the pool."""
+    ring = F.from_json(F.lit(str(pool + pool[:n_entries])), "array<long>")
+    stretch = F.slice(ring, F.pmod(F.hash("owner"), F.lit(max(1, len(pool)))) + 1, n_entries)
+    entries = F.array_compact(F.array_union(stretch, F.array("own")))
+    return asked.withColumn("pending", entries).selectExpr(
+        "owner",
+        "array() AS ids",
+        "array() AS distances",
+        "array() AS fresh",
+        "pending",
+        "pending AS visited",
+    )
+
+
+def _best_unexpanded(beams: DataFrame, n_expanded: int) -> DataFrame:
+    """A row for each ``node`` to expand. A query's first row carries its ``beam`` along."""
+    chosen = F.expr(f"slice(filter(ids, (id, at) -> fresh[at]), 1, {n_expanded})")
+    n_passed = F.expr("int(zeroifnull(array_position(ids, try_element_at(chosen, -1))))")
+    fresh = "concat(array_repeat(false, n_passed), slice(fresh, n_passed + 1, size(ids))) AS fresh"
+    return (
+        beams.withColumn("chosen", chosen)
+        .withColumn("n_passed", n_passed)
+        .selectExpr("*", "posexplode(IF(n_passed > 0, chosen, slice(ids, 1, 1))) AS (nth, node)")
+        .selectExpr(
+            "owner",
+            "node",
+            "n_passed > 0 AS expands",
+            f"IF(nth = 0, struct(ids, distances, {fresh}), NULL) AS beam",
         )
-        own = targets.join(self.nodes, F.col("target") == F.col("vector"), "left")
-        return own.select("owner", F.explode(F.array_union(picks, F.array("node"))).alias("node"))
+    )
+
+
+def _next_trails(expanded: DataFrame, trails: DataFrame) -> DataFrame:
+    """Follow the ``links`` of the expanded nodes, except to where a query has already been."""
+    return (
+        expanded.unionByName(trails.select("owner", "visited"), allowMissingColumns=True)
+        .groupBy("owner")
+        .agg(
+            F.expr("get(collect_list(beam), 0) AS beam"),
+            F.expr("flatten(collect_list(visited)) AS visited"),
+            F.expr("flatten(collect_list(IF(expands, links, NULL))) AS links"),
+        )
+        .selectExpr("owner", "beam.*", "visited", "array_except(links, visited) AS pending")
+        .withColumn("goes_on", F.expr("size(pending) > 0 OR array_contains(fresh, true)"))
+        .withColumn("visited", F.expr("IF(goes_on, concat(visited, pending), array())"))
+    )
 
 
 def build_graph(
-    rows: DataFrame,
-    degree: int = 24,
-    *,
-    max_results: int = 10,
-    n_trees: int = 6,
-    leaf_size: int = 256,
-    max_passes: int = 5,
-    settled_share: float = 0.05,
+    rows: DataFrame, degree: int = 24, *, max_results: int = 10, **descent: float
 ) -> NeighbourGraph:
     """Index every usable row of ``vec_id`` and ``embedding``.
 
-    A row takes no part if its id or vector is null, or if the vector is zero, holds a null or
-    non-finite value, or is not of the most common length. An id with several vectors keeps the one
-    that sorts first. Other columns are ignored, and the graph of an empty table finds nothing.
+    A row takes no part if its id or vector is null, or if the vector is zero or holds a null or
+    non-finite value. An id with several vectors keeps the one that sorts first. Other columns are
+    ignored, and the graph of an empty table finds nothing.
 
     Args:
         rows: The vectors.
         degree: How many neighbours each node keeps.
         max_results: The most neighbours that searches will ask for.
-        n_trees: How many random projection trees give the first neighbours.
-        leaf_size: How many nodes are compared in each of their leaves.
-        max_passes: The most passes of NN-descent.
-        settled_share: The descent ends once a pass replaces at most this share of the neighbours.
+        descent: Further arguments of ``descent.descend``.
+
+    Raises:
+        ValueError: If the vectors differ in length. ``nearest_neighbours`` takes such tables.
     """
-    n_entries = rows.count() * degree
-    with temporary_folder(rows.sparkSession, "descent") as folder:
-        usable = _store(_usable(rows), n_entries, f"{folder}/usable")
-        n_dimensions = usable.agg(F.mode(F.size("vector"), deterministic=True)).first()[0] or 0
+    spark, n_entries = rows.sparkSession, rows.count() * degree
+    path = scratch_folder(spark, "graph")
+    with scratch_scope(spark):
         # Among equal vectors, ties go to the smaller id, so later ones can never be a result.
         place = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
-        nodes = _store(
-            usable.where(F.size("vector") == n_dimensions)
+        distinct = (
+            _usable(rows)
             .withColumn("place", place)
             .where(F.col("place") <= max_results + 1)
             .groupBy("vector")
-            .agg(F.min("vec_id").alias("node"), F.collect_list("vec_id").alias("vec_ids")),
-            n_entries,
-            f"{folder}/nodes",
+            .agg(F.min("vec_id").alias("node"), F.collect_list("vec_id").alias("vec_ids"))
         )
-        n_nodes, lists = nodes.count(), None
-        proposals = _leaf_proposals(nodes, n_nodes, degree, n_trees, leaf_size)
-        for step in range(max_passes + 1):
-            merged = shortlists.merge(proposals, lists, degree)
-            lists = _store(merged, n_entries, f"{folder}/{step}")
-            if shortlists.fresh_ids(lists).count() <= settled_share * n_nodes * degree:
-                break
-            proposals = _descent_proposals(nodes, lists, degree)
-        linked = _store(nodes.join(_neighbourhoods(lists, degree), "node", "left"), n_entries)
-    return NeighbourGraph(linked, n_dimensions, 2 * degree, max_results)
+        nodes = materialise(compact(distinct, n_entries))
+        n_nodes, n_dimensions = _one_length(nodes)
+        linked = nodes.join(descend(nodes, n_dimensions, degree, **descent), "node", "left")
+        # In buckets, the graph stays where it is while each hop's visits are shuffled to it.
+        columns = linked.schema.toNullable().toDDL()
+        by_node = Buckets(spark, columns, "node", bucket_count(spark, n_nodes))
+        stored = by_node.write(by_node.deal(linked), path)
+    return NeighbourGraph(stored, n_dimensions, 2 * degree, max_results)
+
+
+def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+    """Build a graph and ``search`` it, once for each length of vector that the queries have.
+
+    Vectors of different lengths have no distance, so a query only finds rows of its own length.
+    """
+    lengths = _usable(queries).select(F.size("vector")).distinct().collect()
+    alike = (F.size("embedding") == length for (length,) in lengths or [(0,)])
+    graphs = ((build_graph(rows.where(same), max_results=k), same) for same in alike)
+    return reduce(DataFrame.union, (graph.search(queries.where(same), k) for graph, same in graphs))

@@ -138,6 +138,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         *(count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
         _sha256(listed(base)).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
+        (F.size("spans") > 0).alias("has_pii"),
     )
 
 
@@ -209,7 +211,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest of all embeddings to each one whose id is a multiple of 100."""
     embeddings = read_table(spark, folder, "embeddings")
-    return neighbours.build_graph(embeddings).search(embeddings.where("vec_id % 100 = 0"), k=10)
+    return neighbours.nearest_neighbours(embeddings, embeddings.where("vec_id % 100 = 0"), k=10)
 
 
 def bpe_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -11,9 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.llm.tasks import Batches, Columns, expand, lists_of, map_stream, run_bounds
+from sojourn.session import shuffle_partitions
 
 SHORTLIST = "owner long, ids array<long>, distances array<double>, fresh array<boolean>"
 
+# About how many entries make a file that is worth a task of its own.
+_ENTRIES_PER_FILE = 150_000
+
 
 def as_rows(
     owners: np.ndarray, ids: np.ndarray, distances: np.ndarray, fresh: np.ndarray | None = None
@@ -40,8 +44,8 @@ def _entries(rows: pa.RecordBatch) -> list[np.ndarray]:
     return [owners, *(np.asarray(rows[name].flatten()) for name in ("ids", "distances", "fresh"))]
 
 
-def merge(proposals: DataFrame, known: DataFrame | None, size: int) -> DataFrame:
-    """One row per owner with its ``size`` nearest ids; those that were not ``known`` are fresh.
+def merge(lists: DataFrame, size: int) -> DataFrame:
+    """One row per owner with its ``size`` nearest ids, each fresh if it is so wherever it occurs.
 
     An owner may have any number of rows, since only its best entries pass from batch to batch.
     """
@@ -59,14 +63,11 @@ def merge(proposals: DataFrame, known: DataFrame | None, size: int) -> DataFrame
             held = [[values[best[is_open]] for values in entries]]
         yield from (as_rows(*entries) for entries in held)
 
-    if known is not None:
-        none_fresh = F.array_repeat(F.lit(False), F.size("ids"))
-        proposals = proposals.union(known.withColumn("fresh", none_fresh))
-    in_order = proposals.repartition("owner").sortWithinPartitions("owner")
+    in_order = lists.where("size(ids) > 0").repartition("owner").sortWithinPartitions("owner")
     return map_stream(in_order, keep_best, SHORTLIST)
 
 
-def fresh_ids(lists: DataFrame) -> DataFrame:
-    """Each ``owner`` with each ``node`` that is new in its list."""
-    fresh = F.filter("ids", lambda _, position: F.col("fresh")[position])
-    return lists.select("owner", F.explode(fresh).alias("node"))
+def compact(rows: DataFrame, n_entries: int) -> DataFrame:
+    """Give a small table few partitions, as each file would cost more than its rows do."""
+    n_files = n_entries // _ENTRIES_PER_FILE + 1
+    return rows.coalesce(n_files) if n_files < shuffle_partitions(rows.sparkSession) else rows

@@ -2,13 +2,16 @@
 
 import math
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sojourn.sources.scratch import scratch_folder, temporary_folder
 
+# A reader takes thousands of rows at once, but never more than a row group.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 8 * 1024**2}
+
 
 def whole_text() -> Column:
     """The column ``text``, empty instead of null and with invalid UTF-8 replaced."""
@@ -97,14 +100,14 @@ def least_weight_within(rows: DataFrame, weight: Column, n_bytes: Column, budget
     return 0.0
 
 
-def materialise(rows: DataFrame, path: str | None = None) -> DataFrame:
+def materialise(rows: DataFrame, path: str | None = None, **options: object) -> DataFrame:
     """Write rows to a new folder, by default in the shared one, and read them back.
 
     Unlike a checkpoint, the table is compressed by column and later steps read only what they need.
     """
     spark = rows.sparkSession
     path = path or scratch_folder(spark, "table")
-    rows.write.parquet(path, compression="zstd")
+    rows.write.options(**options).parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -113,3 +116,19 @@ def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
     """Materialise rows for the length of a block."""
     with temporary_folder(rows.sparkSession, "table") as path:
         yield materialise(rows, path)
+
+
+@contextmanager
+def successive_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that materialises an iteration's next state and removes the one before.
+
+    The rows may be large. The last state goes at the end of the block.
+    """
+    with ExitStack() as latest:
+
+        def store(rows: DataFrame) -> DataFrame:
+            with latest.pop_all():
+                path = latest.enter_context(temporary_folder(rows.sparkSession, "state"))
+                return materialise(rows, path, **_SMALL_ROW_GROUPS)
+
+        yield store

@@ -137,5 +137,10 @@ def binaries_of(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def matrix_of(vectors: pa.Array) -> np.ndarray:
+    """Lists of equal length as the rows of a matrix, in double precision."""
+    return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
+
+
 def _as_array(values: object, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)

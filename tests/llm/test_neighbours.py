@@ -1,13 +1,15 @@
 """Graph search against measuring every distance."""
 
+import re
+
 import numpy as np
 import pytest
 
 from sojourn.llm import neighbours, queries
-from sojourn.llm.neighbours import build_graph
+from sojourn.llm.neighbours import build_graph, nearest_neighbours
 from tests.build import session_conf, table
 from tests.compare import assert_rows
-from tests.llm.corpus import sample_rows
+from tests.llm.corpus import plan_of, sample_rows
 
 VECTORS = "vec_id long, embedding array<double>, vector string, node string"
 
@@ -34,7 +36,7 @@ def recall(found: list[tuple], exact: list[tuple]) -> float:
     return len(hits) / len(exact)
 
 
-def test_descent_improves_the_graph_and_new_vectors_find_their_way(spark, monkeypatch):
+def test_descent_improves_the_graph_and_new_vectors_find_their_way(spark, monkeypatch, caplog):
     points = np.random.default_rng(0).normal(size=(3040, 8)).tolist()
     rows, asked = list(enumerate(points))[:3000], list(enumerate(points))[3000:]
     exact = {(row[0], row[2]) for row in nearest_by_hand(rows, rows[:200])}
@@ -45,6 +47,7 @@ def test_descent_improves_the_graph_and_new_vectors_find_their_way(spark, monkey
 
     start = {"degree": 12, "n_trees": 2, "leaf_size": 16}
     assert linked_share(build_graph(vectors_of(spark, rows), max_passes=0, **start)) < 0.5
+    assert "has not settled after 0 passes" in caplog.text
     # Small batches cut through neighbourhoods and shortlists.
     with session_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "500"}):
         graph = build_graph(vectors_of(spark, rows), **start)
@@ -60,15 +63,35 @@ def test_a_beam_that_is_too_narrow_is_widened(spark, caplog):
     with caplog.at_level("INFO", neighbours.__name__):
         found = graph.search(vectors_of(spark, rows[:400]), beam_width=16).collect()
     assert recall(found, nearest_by_hand(rows, rows[:400])) > 0.92
-    assert "at beam 32" in caplog.text and "measuring all" not in caplog.text
+    assert "at beam 32" in caplog.text
+
+
+def test_no_query_measures_a_node_twice_or_meets_all_nodes(spark, monkeypatch):
+    rows = list(enumerate(np.random.default_rng(3).normal(size=(2000, 6)).tolist()))
+    graph, met, map_batches = build_graph(vectors_of(spark, rows), 8), [], neighbours.map_batches
+
+    def watched(pairs, *arguments):
+        assert not re.search("Cartesian|NestedLoop", plan_of(pairs))
+        if "owner" in pairs.columns:
+            met.extend(pairs.select("owner", "node").collect())
+        return map_batches(pairs, *arguments)
 
+    monkeypatch.setattr(neighbours, "map_batches", watched)
+    found = graph.search(vectors_of(spark, rows[:20]), beam_width=32).collect()
+    assert recall(found, nearest_by_hand(rows, rows[:20])) > 0.95
+    assert len(met) == len(set(met)) < 20 * 2000 / 5
 
-def test_neighbours_that_no_link_leads_to_are_found(spark):
+
+def test_neighbours_that_no_link_leads_to_are_found_or_the_search_fails(spark, monkeypatch):
     rows = list(enumerate(np.random.default_rng(2).normal(size=(300, 4)).tolist()))
     schema = "node long, vector array<double>, vec_ids array<long>, links array<long>"
     islands = table(spark, schema, [(n, point, [n], [n ^ 1]) for n, point in rows])
     graph = neighbours.NeighbourGraph(islands, n_dimensions=4, max_links=1, max_results=10)
-    assert_rows(graph.search(vectors_of(spark, rows)), nearest_by_hand(rows, rows))
+    found = graph.search(vectors_of(spark, rows), beam_width=1024, min_recall=1)
+    assert_rows(found, nearest_by_hand(rows, rows))
+    monkeypatch.setattr(neighbours, "MAX_BEAM_WIDTH", 256)
+    with pytest.raises(RuntimeError, match="recall stays at"):
+        graph.search(vectors_of(spark, rows[:5]))
 
 
 def test_ties_copies_and_unusable_rows(spark):
@@ -78,7 +101,16 @@ def test_ties_copies_and_unusable_rows(spark):
     broken = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0], [1.0, 2.0, 3.0]]
     extra = [*enumerate(broken, start=50), (None, [1.0, 0.5]), (1, [1.0, 0.0]), (2, [9.0, 9.0])]
     rows = vectors_of(spark, usable + extra)
-    assert_rows(build_graph(rows).search(rows), nearest_by_hand(usable, usable))
+    assert_rows(nearest_neighbours(rows, rows), nearest_by_hand(usable, usable))
+
+
+def test_each_length_of_vector_is_searched_by_itself(spark):
+    short, long = [(n, [1.0, float(n)]) for n in range(5)], [(7, [1.0] * 3), (8, [2.0] * 3)]
+    rows = vectors_of(spark, short + long)
+    expected = nearest_by_hand(short, short) + nearest_by_hand(long, long)
+    assert_rows(nearest_neighbours(rows, rows), expected)
+    with pytest.raises(ValueError, match=r"lengths \[2, 3\]"):
+        build_graph(rows)
 
 
 @pytest.mark.parametrize("n_rows", [0, 1, 3])
