@@ -15,7 +15,7 @@ from operator import xor
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.llm.shingles import runs_of, words_of
@@ -23,7 +23,7 @@ from sojourn.llm.tables import keyed_texts_of
 from sojourn.llm.tasks import Columns, by_group, map_batches, run_bounds
 from sojourn.operators.components import connected_components
 from sojourn.operators.grouping import Grouping
-from sojourn.operators.joins import broadcast_if_small
+from sojourn.operators.joins import look_up
 from sojourn.sources.scratch import checkpoint
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -95,27 +95,61 @@ def replicate_to_anchors(prints: DataFrame, max_distance: int) -> DataFrame:
     )
 
 
-def _cells(prints: DataFrame, max_distance: int, cell_size: int) -> DataFrame:
-    """The anchors' members, each with the ``cell`` in which it is compared.
+def _agreeing_bits(max_distance: int, n_agreeing: int) -> Column:
+    """Masks of a half, under at least one of which any two words within the distance are equal."""
+    n_pieces = max_distance + n_agreeing
+    pieces = [sum(1 << bit for bit in range(n, _HALF_BITS, n_pieces)) for n in range(n_pieces)]
+    masks = (f"{sum(chosen)}L" for chosen in combinations(pieces, n_agreeing))
+    return F.expr(f"array({', '.join(masks)})")
 
-    A crowded anchor is dealt into parts, and every two parts meet in a cell of their own. Its size
-    is only estimated, since any number of parts gives the same links.
+
+def _to_inner_anchors(members: DataFrame, crowded: DataFrame, max_distance: int) -> DataFrame:
+    """Divide each crowded anchor by the half of the fingerprint that it does not cover.
+
+    At distance 3, four copies of each member make 256 times smaller groups, and twenty 65,536 times.
     """
-    one_in = max(1, cell_size // _PROBED_PER_CELL)
-    probe = replicate_to_anchors(prints.where(F.xxhash64("simhash") % one_in == 0), max_distance)
-    parts = F.ceil(F.count("*") * one_in / cell_size).alias("n_parts")
-    crowded = checkpoint(probe.groupBy("anchor").agg(parts).where("n_parts > 1"))
-    n_parts = F.coalesce("n_parts", F.lit(1))
-    own, other = F.pmod(F.hash("simhash"), n_parts), F.col("other_part")
-    cell = F.xxhash64("anchor", F.least(own, other), F.greatest(own, other))
+    n_parts = F.col("n_parts")
+    masks = (
+        F.when(n_parts.isNull(), F.expr("array(0L)"))
+        .when(n_parts < 2 ** (_HALF_BITS // (max_distance + 1)), _agreeing_bits(max_distance, 1))
+        .otherwise(_agreeing_bits(max_distance, 3))
+    )
+    other_half = f"IF(anchor >> {_HALF_BITS} = 1, simhash, simhash >> {_HALF_BITS})"
     return (
-        replicate_to_anchors(prints, max_distance)
-        .join(broadcast_if_small(crowded), "anchor", "left")
-        .withColumn("other_part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
-        .select(cell.alias("cell"), "node", "simhash", "is_home")
+        look_up(members, crowded, ["anchor"], "left")
+        .withColumn("mask", F.explode(masks))
+        .withColumn("anchor", F.expr(f"xxhash64(anchor, mask, {other_half} & mask)"))
+        .drop("mask", "n_parts")
     )
 
 
+def deal_into_cells(prints: DataFrame, max_distance: int, cell_size: int) -> DataFrame:
+    """The anchors' members, each with every ``cell`` in which it is compared.
+
+    A crowded anchor is divided into inner anchors. One that is crowded even then holds fingerprints
+    that are alike throughout; it is dealt into parts, and every two parts meet in a cell of their
+    own. Sizes are only estimated, since any division gives the same links.
+    """
+    one_in = max(1, cell_size // _PROBED_PER_CELL)
+    parts = F.ceil(F.count("*") * one_in / cell_size).alias("n_parts")
+
+    def crowds_in(probed: DataFrame) -> DataFrame:
+        return checkpoint(probed.groupBy("anchor").agg(parts).where("n_parts > 1"))
+
+    members = replicate_to_anchors(prints, max_distance)
+    probe = members.where(F.xxhash64("simhash") % one_in == 0)
+    crowded, cell = crowds_in(probe), F.col("anchor")
+    if not crowded.isEmpty():
+        members, probe = (_to_inner_anchors(rows, crowded, max_distance) for rows in (members, probe))
+        n_parts = F.coalesce("n_parts", F.lit(1))
+        members = look_up(members, crowds_in(probe), ["anchor"], "left").withColumn(
+            "other_part", F.explode(F.sequence(F.lit(0), n_parts - 1))
+        )
+        own, other = F.pmod(F.hash("simhash"), n_parts), F.col("other_part")
+        cell = F.xxhash64("anchor", F.least(own, other), F.greatest(own, other))
+    return members.select(cell.alias("cell"), "node", "simhash", "is_home")
+
+
 def _unite(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> None:
     """Join the sets of linked items, where ``roots`` gives the smallest member of each one's."""
     while (apart := roots[ones] != roots[others]).any():
@@ -156,7 +190,7 @@ def link_fingerprints(prints: DataFrame, max_distance: int = 3, cell_size: int =
     """
     named = prints.where(F.col("doc_id").isNotNull())
     distinct = checkpoint(named.groupBy("simhash").agg(F.min("doc_id").alias("node")))
-    cells = _cells(distinct, max_distance, cell_size).repartition("cell")
+    cells = deal_into_cells(distinct, max_distance, cell_size).repartition("cell")
     links = map_batches(
         cells.sortWithinPartitions("cell"),
         partial(_link_within_cells, max_distance=max_distance),
@@ -178,6 +212,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     Null and empty texts have the fingerprint zero and link like any other. Rows that repeat both id
     and text give one row; different texts under one id may join their groups. A row without an id
     links nothing: it gets the group of an equal fingerprint, or null. Other columns are ignored.
+    A very long text counts in full: one task holds all its words, and hands on one row.
 
     Returns:
         ``doc_id``, ``simhash`` and ``component_id``, the smallest id of the document's group.

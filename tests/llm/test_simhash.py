@@ -70,6 +70,29 @@ def test_each_half_has_one_home_and_few_anchors(spark):
         assert ((half ^ copy.anchor) % 2**32).bit_count() <= (1 if copy.is_home else 2)
 
 
+def test_a_crowded_anchor_costs_in_proportion_to_its_members(spark):
+    def copies_each(n_members: int) -> float:
+        crowd = spark.range(n_members).selectExpr("id AS node", "xxhash64(id) << 32 AS simhash")
+        cells = simhash.deal_into_cells(crowd, 3, cell_size=32).groupBy("cell").count()
+        n_copies, largest = cells.selectExpr("sum(count)", "max(count)").first()
+        assert largest <= 3 * 32
+        return n_copies / n_members
+
+    # A member reaches up to 17 anchors of its own half, and two of the half that all share.
+    assert max(copies_each(1000), copies_each(4000)) <= 17 + 2 * 4 + 0.1
+    assert max(copies_each(16_000), copies_each(64_000)) <= 17 + 2 * 20
+
+
+def test_a_very_crowded_anchor_loses_no_link(spark):
+    pick, prints = random.Random(2), {}
+    for n in range(0, 1200, 2):
+        prints[n] = pick.getrandbits(32) << 32
+        prints[n + 1] = prints[n] ^ sum(1 << bit for bit in pick.sample(range(30, 64), 2 + n % 3))
+    rows = [(doc_id, signed(value)) for doc_id, value in prints.items()]
+    linked = simhash.link_fingerprints(spark.createDataFrame(rows, "doc_id long, simhash long"), 3, 4)
+    assert_rows(linked.select("doc_id", "component_id"), groups_by_hand(prints, 3).items())
+
+
 def test_odd_rows(spark, either_plan):
     copies = [(n, "One text,\tMANY times over") for n in range(40)]
     rows = [*(row for row in odd_rows() if row != (2000, "other")), *copies]
