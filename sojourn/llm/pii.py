@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from sojourn.llm.optimise import minimise
 from sojourn.llm.pii_candidates import CANDIDATES, KINDS, propose
 from sojourn.llm.pii_labelers import LABELERS, Labeler
-from sojourn.llm.tables import splice, texts_of, whole_text
+from sojourn.llm.tables import hash_sample, splice, texts_of, whole_text
 from sojourn.llm.tasks import prepare_workers
 from sojourn.sources.scratch import checkpoint
 
@@ -72,7 +72,7 @@ def _features(span: Column) -> Column:
     shape = F.regexp_replace(F.regexp_replace(span["value"], r"\p{L}+", "a"), r"\d", "0")
     words = [
         F.regexp_extract(span["value"], r"^\p{L}+", 0),
-        F.regexp_extract(span["value"], r"\p{L}+$", 0),
+        F.regexp_extract(span["value"], r"(?<!\p{L})\p{L}++$", 0),
         F.regexp_extract(span["before"], r"(\p{L}+)\P{L}*$", 1),
         F.regexp_extract(span["after"], r"\p{L}+", 0),
     ]
@@ -173,7 +173,7 @@ def fit_span_classifier(
     accuracies = estimate_accuracies(votes, np.array([count for _, count in patterns]))
 
     weights = _log_odds(accuracies), np.zeros(_N_BUCKETS)
-    if sample := examples.orderBy(F.xxhash64("votes", "buckets")).take(max_examples):
+    if sample := hash_sample(examples, max_examples, "votes", "buckets").collect():
         votes, buckets, _ = map(np.array, zip(*sample))
         weights = _fit_classifier(votes, buckets, _log_odds(accuracies))
     return SpanClassifier(labelers, dict(zip(labelers, accuracies.tolist())), *weights)
@@ -184,7 +184,7 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier) -> DataFrame
 
     A null or empty text has no spans. Base spans of different kinds may overlap; added spans
     overlap nothing. Rows are independent, so null and repeated ids pass through; other columns are
-    ignored.
+    ignored. A very long text is searched to its end by one task, in a few times its size of memory.
 
     Returns:
         ``doc_id`` and ``spans``: ``kind``, ``start``, exclusive ``end`` in code points and

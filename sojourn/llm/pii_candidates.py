@@ -32,7 +32,6 @@ CANDIDATES = pa.list_(
         }
     )
 )
-_VALUE_LENGTH = 100
 _CONTEXT_LENGTH = 40
 
 
@@ -134,7 +133,7 @@ def _describe(text: str, hints: set[str]) -> list[dict]:
             "byte_start": in_bytes[start],
             "byte_end": in_bytes[end],
             "passes_luhn": finder.kind == "card" and _passes_luhn(text[start:end]),
-            "value": text[start : min(end, start + _VALUE_LENGTH)],
+            "value": text[start:end],
             "before": text[max(0, start - _CONTEXT_LENGTH) : start],
             "after": text[end : end + _CONTEXT_LENGTH],
         }

@@ -1,6 +1,7 @@
 """The labelers that vote on a candidate span: 1 for personal data, -1 against, 0 to abstain.
 
 None of them needs to be reliable. How far each can be trusted is estimated from the corpus.
+A span's ``value`` is given whole and may be very long, so patterns must match in linear time.
 """
 
 from collections.abc import Callable
@@ -95,7 +96,7 @@ REGEX_LABELERS = {
     "letters_and_digits": _pattern(1, ("secret",), r"^(?=.*\d)(?=.*\p{L}).{8}"),
     "date": _pattern(-1, ("phone",), r"^\d{4}-\d\d-\d\d|^\d\d?[.-]\d\d[.-]\d{2,4}$"),
     "thousands": _pattern(-1, ("phone",), r"^[1-9]\d{0,2}(?:[ .]\d{3})+$"),
-    "repetition": _pattern(-1, (*_ANY_NUMBER, "secret", "name"), r"^(\S+?)(?:[ .-]?\1)+$"),
+    "repetition": _pattern(-1, (*_ANY_NUMBER, "secret", "name"), r"^(\S{1,50}?)(?:[ .-]?\1)++$"),
 }
 
 GAZETTEER_LABELERS = {

@@ -122,6 +122,27 @@ def test_evidence_for_one_kind_does_not_accept_another(spark):
     assert_rows(found.where("size(spans) > 0").select("doc_id"), [(0,)])
 
 
+def test_labelers_read_a_long_span_to_its_end(spark):
+    filler = prose(1, 20_000).replace(" ", "")
+    values = [f"{filler}7", f"{filler}-changeme", "ab1" * 100_000, "ab1" * 100_000 + "x"]
+    docs = docs_of(spark, [(n, f"password={value}") for n, value in enumerate(values)])
+    labelers = {name: pii.LABELERS[name] for name in ("letters_and_digits", "repetition", "placeholder")}
+    found = pii.find_personal_data(docs, pii.fit_span_classifier(docs_of(spark, []), labelers))
+    spans = [[("secret", 9, 9 + len(value), False)] for value in values]
+    assert_rows(found, enumerate([spans[0], [], [], spans[3]]))
+
+
+def test_the_query_lists_added_spans_after_their_kinds(spark, tmp_path):
+    text = "SSN 123-45-6789, call 202-555-0147 or é a@b.org"
+    docs_of(spark, [(1, text), (2, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    result = queries.personal_data_spans(spark, str(tmp_path))
+    listed = "email:40:47,phone:22:34,national_id:4:15"
+    assert_rows(
+        result.select("doc_id", "n_email", "n_phone", "spans", "n_spans", "has_pii"),
+        [(1, 1, 0, listed, 3, True), (2, 0, 0, "", 0, False)],
+    )
+
+
 def test_odd_rows_and_empty_tables(spark):
     classifier = pii.fit_span_classifier(docs_of(spark, []))
     long_text = prose(0, 60_000)
