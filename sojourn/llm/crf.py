@@ -2,6 +2,9 @@
 
 A tagging scores the emissions of its tagged tokens, plus a transition weight for every two tagged
 neighbours. With two tags, each forward or backward message is one number: the odds of the tag.
+
+A sequence may also be known only to have a tag among some suspects. The tagging without any weighs
+1, so the chance of that follows from the partition sum alone, and the tags stay latent.
 """
 
 from dataclasses import dataclass
@@ -14,6 +17,9 @@ from sojourn.llm.optimise import minimise
 _PRECISION = 1e-12
 _MAX_LOG_ODDS = 100.0
 
+# The chance that a sequence without any tag is nevertheless said to have one.
+LABEL_NOISE = 0.02
+
 
 def _forward(odds: np.ndarray, links: np.ndarray) -> np.ndarray:
     """The odds of each token's tag given the tokens up to it.
@@ -31,6 +37,21 @@ def _forward(odds: np.ndarray, links: np.ndarray) -> np.ndarray:
     return messages
 
 
+def _posteriors(
+    emissions: np.ndarray, transition: float, sequences: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per token: its marginal, that of it and the next, and its part of the log partition sum."""
+    odds = np.exp(emissions.clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS))
+    is_linked = sequences[1:] == sequences[:-1]
+    links = np.where(is_linked, np.exp(transition), 1.0)
+    forward = _forward(odds, np.append(1.0, links))
+    backward = _forward(odds[::-1], np.append(1.0, links[::-1]))[::-1]
+    both = forward * backward / odds
+    paired = links * forward[:-1] * backward[1:]
+    pairs = paired / (1 + forward[:-1] + backward[1:] + paired)
+    return both / (1 + both), pairs * is_linked, np.log1p(forward)
+
+
 def forward_backward(
     emissions: np.ndarray, transition: float, sequences: np.ndarray
 ) -> tuple[np.ndarray, float, float]:
@@ -41,15 +62,32 @@ def forward_backward(
         transition: The score of two tagged neighbours.
         sequences: The sequence that each token belongs to.
     """
-    odds = np.exp(emissions.clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS))
-    is_linked = sequences[1:] == sequences[:-1]
-    links = np.where(is_linked, np.exp(transition), 1.0)
-    forward = _forward(odds, np.append(1.0, links))
-    backward = _forward(odds[::-1], np.append(1.0, links[::-1]))[::-1]
-    both = forward * backward / odds
-    paired = links * forward[:-1] * backward[1:]
-    pairs = paired / (1 + forward[:-1] + backward[1:] + paired)
-    return both / (1 + both), pairs[is_linked].sum(), np.log1p(forward).sum()
+    marginals, pairs, log_sums = _posteriors(emissions, transition, sequences)
+    return marginals, pairs.sum(), log_sums.sum()
+
+
+def surprise(
+    emissions: np.ndarray,
+    transition: float,
+    sequences: np.ndarray,
+    tags: np.ndarray,
+    is_latent: np.ndarray,
+) -> tuple[float, np.ndarray, float]:
+    """The negative log-likelihood, with its slope in each emission and in the transition.
+
+    ``sequences`` are numbered from 0. In one that ``is_latent``, the ``tags`` are only suspects:
+    at least one of them is said to be tagged, and no other token is.
+    """
+    emissions = np.where(is_latent[sequences] & ~tags, -_MAX_LOG_ODDS, emissions)
+    tags = tags & ~is_latent[sequences]
+    marginals, pairs, log_sums = _posteriors(emissions, transition, sequences)
+    log_partitions = np.bincount(sequences, log_sums, len(is_latent))
+    said_untagged = (1 - LABEL_NOISE) * np.exp(-log_partitions)
+    losses = np.where(is_latent, -np.log1p(-said_untagged), log_partitions)
+    slopes = np.where(is_latent, said_untagged / (said_untagged - 1), 1.0)[sequences]
+    n_pairs = np.count_nonzero(tags[1:] & tags[:-1] & (sequences[1:] == sequences[:-1]))
+    loss = losses.sum() - emissions[tags].sum() - transition * n_pairs
+    return loss, slopes * marginals - tags, (slopes[1:] * pairs).sum() - n_pairs
 
 
 @dataclass(frozen=True)
@@ -67,26 +105,23 @@ class Tagger:
         return self.bias + self.weights[numbers].sum(axis=1)
 
 
-def fit(features: np.ndarray, tags: np.ndarray, sequences: np.ndarray, ridge: float) -> Tagger:
-    """Maximise the likelihood of the tags less ``ridge`` times half the squared weights.
+def fit(
+    features: np.ndarray, tags: np.ndarray, sequences: np.ndarray, is_latent: np.ndarray, ridge: float
+) -> Tagger:
+    """Minimise the ``surprise`` plus ``ridge`` times half the squared weights.
 
-    If no token is tagged, the model tags nothing.
+    If no token is tagged or suspected, the model tags nothing.
     """
     if not tags.any():
         return Tagger(pd.Index([], np.int64), np.zeros(1), -_MAX_LOG_ODDS, 0.0)
     numbers, known = pd.factorize(features.ravel())
-    n_pairs = np.count_nonzero(tags[1:] & tags[:-1] & (sequences[1:] == sequences[:-1]))
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         bias, transition = point[-2:]
         emissions = bias + point[numbers].reshape(features.shape).sum(axis=1)
-        marginals, expected_pairs, log_partition = forward_backward(
-            emissions, transition, sequences
-        )
-        errors = marginals - tags
+        loss, errors, by_transition = surprise(emissions, transition, sequences, tags, is_latent)
         by_feature = np.bincount(numbers, np.repeat(errors, features.shape[1]))
-        gradient = np.append(by_feature, [errors.sum(), expected_pairs - n_pairs])
-        loss = log_partition - emissions[tags].sum() - transition * n_pairs
+        gradient = np.append(by_feature, [errors.sum(), by_transition])
         return loss + ridge * (point @ point) / 2, gradient + ridge * point
 
     best = minimise(objective, np.zeros(len(known) + 2))

@@ -1,4 +1,4 @@
-"""Limited-memory BFGS, for fitting the small convex models of this package."""
+"""Limited-memory BFGS, for fitting the small models of this package."""
 
 from collections import deque
 from collections.abc import Callable
@@ -30,7 +30,7 @@ def minimise(
     start: np.ndarray,
     max_steps: int = 80,
 ) -> np.ndarray:
-    """The minimum of a smooth, strictly convex function that returns its value and gradient."""
+    """A local minimum of a smooth function that returns its value and gradient."""
     point, history = start, deque(maxlen=_HISTORY)
     value, gradient = objective(point)
     for _ in range(max_steps):
@@ -39,6 +39,8 @@ def minimise(
             break
         while (trial := objective(point + move))[0] > value + _MIN_DECREASE * move @ gradient:
             move = move / 2
-        history.append((move, trial[1] - gradient))
+        # Where the function curves downwards, a step says nothing about the way to a minimum.
+        if move @ (change := trial[1] - gradient) > 0:
+            history.append((move, change))
         point, (value, gradient) = point + move, trial
     return point

@@ -1,19 +1,23 @@
 """Toxic spans and document scores from a conditional random field over words; see ``crf``.
 
 ``fit_tagger`` learns from texts whose toxic spans are marked. Where only whole documents are
-labelled, ``mark_spans`` first projects those labels onto their words. No word list is built in.
+labelled, ``mark_spans`` first projects those labels onto their words. If none stands out in a
+toxic document, the field itself decides which of its suspects explain it. No word list is built in.
 """
 
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sojourn.concurrency import together
 from sojourn.llm import crf
-from sojourn.llm.tables import texts_of, whole_text
-from sojourn.llm.tasks import Columns, by_size, lists_of, map_batches, run_bounds
+from sojourn.llm.tables import hash_sample, texts_of, whole_text
+from sojourn.llm.tasks import Columns, by_size, lists_of, map_batches, offsets_of, run_bounds
 from sojourn.llm.words import Words, distinct, mix
 from sojourn.sources.scratch import checkpoint
 
@@ -25,7 +29,6 @@ _N_FEATURES = 1 + len(_STEM_LENGTHS)
 # others, and with a log-likelihood ratio that chance does not reach among the terms tested.
 _MIN_DOCUMENTS = 2
 _MIN_RATE_RATIO = 20
-_MAX_COUNT_PER_DOCUMENT = 5
 _ANY_WORD = 0
 
 _N_SIGNATURES = 4
@@ -79,15 +82,14 @@ def _signatures(piece: pa.RecordBatch) -> Columns:
 
 def _training_sample(docs: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
     """Labelled texts chosen by the hash of their id, less copies, which are no new evidence."""
-    verdicts = (
+    verdicts = checkpoint(
         labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean"))
         .dropna()
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
     )
     toxic, clean = (
-        verdicts.where(F.col("toxic") == verdict).orderBy(F.xxhash64("doc_id")).limit(max_documents)
-        for verdict in (True, False)
+        hash_sample(verdicts.where(kind), max_documents, "doc_id") for kind in ("toxic", "NOT toxic")
     )
     sample = checkpoint(texts_of(docs).join(F.broadcast(toxic.union(clean)), "doc_id"))
     signatures = map_batches(sample, _signatures, "doc_id long, signature long", by_size())
@@ -97,12 +99,15 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_documents: int) ->
 
 
 def _count_terms(piece: pa.RecordBatch) -> Columns:
-    """Each text's terms with their counts, and its number of words as the term ``_ANY_WORD``."""
+    """Each text's terms, and its number of words as the term ``_ANY_WORD``.
+
+    Repeats within a text are weak evidence, so each doubling of a term's count only adds one.
+    """
     words = Words(piece["text"])
     features, numbers = _features(words)
     terms, rows = features[numbers].ravel(), np.repeat(words.rows, _N_FEATURES)
     examples, pairs = distinct(mix(terms, rows))
-    counts = np.bincount(pairs).clip(max=_MAX_COUNT_PER_DOCUMENT)
+    counts = 1 + np.log2(np.bincount(pairs))
     return {
         "term": np.append(terms[examples], np.full(len(piece), _ANY_WORD)),
         "n": np.append(counts, np.bincount(words.rows, minlength=len(piece))),
@@ -110,17 +115,18 @@ def _count_terms(piece: pa.RecordBatch) -> Columns:
     }
 
 
-def _toxic_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
-    """The words and stems that set toxic documents apart."""
-    counted = map_batches(sample, _count_terms, "term long, n long, toxic boolean", by_size())
-    terms = checkpoint(
-        counted.groupBy("term").agg(
-            F.expr("sum(if(toxic, n, 0)) AS in_toxic"),
-            F.expr("sum(if(toxic, 0, n)) AS in_clean"),
-            F.count_if("toxic").alias("n_documents"),
-            (F.count("*") >= _MIN_DOCUMENTS).alias("is_tested"),
-        )
+def _term_counts(sample: DataFrame) -> DataFrame:
+    counted = map_batches(sample, _count_terms, "term long, n double, toxic boolean", by_size())
+    return counted.groupBy("term").agg(
+        F.expr("sum(if(toxic, n, 0)) AS in_toxic"),
+        F.expr("sum(if(toxic, 0, n)) AS in_clean"),
+        F.count_if("toxic").alias("n_documents"),
+        (F.count("*") >= _MIN_DOCUMENTS).alias("is_tested"),
     )
+
+
+def _toxic_terms(terms: DataFrame, n_tested: int) -> np.ndarray:
+    """The words and stems that set the toxic documents of these ``_term_counts`` apart."""
     totals = terms.where(F.col("term") == _ANY_WORD).first()
     if not (totals and totals.in_toxic and totals.in_clean):
         return np.empty(0, np.int64)
@@ -132,87 +138,111 @@ def _toxic_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
 
     evidence = surprise(in_toxic, totals.in_toxic) + surprise(in_clean, totals.in_clean)
     # Chance gives a term the evidence e with a probability below exp(-e).
-    min_evidence = math.log(terms.where("is_tested").count())
+    min_evidence = math.log(n_tested)
     marking = terms.where(
         (F.col("n_documents") >= _MIN_DOCUMENTS)
         & (in_toxic / totals.in_toxic >= _MIN_RATE_RATIO * in_clean / totals.in_clean)
         & (evidence >= min_evidence)
     )
-    strongest = marking.orderBy(evidence.desc(), "term").limit(max_terms)
-    return np.array([row.term for row in strongest.collect()], np.int64)
+    return marking.select("term").toArrow()["term"].to_numpy()
+
+
+def _mark(sample: DataFrame, terms: np.ndarray) -> DataFrame:
+    """Each ``text`` with the ``spans`` of its words that have one of the terms."""
+    shared = sample.sparkSession.sparkContext.broadcast(terms)
+
+    def work(piece: pa.RecordBatch) -> Columns:
+        words = Words(piece["text"])
+        features, numbers = _features(words)
+        has_term = np.isin(features, shared.value).any(axis=1)[numbers]
+        return {"text": piece["text"], "spans": _spans(words, has_term)}
+
+    schema = "text string, spans array<struct<start: int, end: int>>"
+    return map_batches(sample.select("text"), work, schema, by_size())
 
 
-def mark_spans(
-    docs: DataFrame, labels: DataFrame, max_documents: int = 4000, max_terms: int = 50_000
-) -> DataFrame:
+def mark_spans(docs: DataFrame, labels: DataFrame, max_documents: int = 4000) -> DataFrame:
     """Turn document labels into word labels: in toxic documents, mark the terms typical of them.
 
     Null labels and labels without a document are skipped, and a document with conflicting labels is
-    toxic. Nothing is marked unless both kinds of document occur. A toxic document in which no word
-    stands out is left out, since it would teach that all its words are harmless.
+    toxic. Nothing is marked unless both kinds of document occur. Of near copies, one is sampled.
+
+    The toxic documents in which no word stands out are then compared with the clean ones by
+    themselves, where rarer terms can show. These only make suspects, as such a label may be wrong.
 
     Args:
         docs: ``doc_id`` and ``text``.
         labels: ``doc_id`` and ``toxic``, 0 or 1.
         max_documents: The size of the training sample, for toxic and for other documents each.
-        max_terms: The most words and stems to mark.
 
     Returns:
-        ``text`` and its ``spans``, for ``fit_tagger``.
+        For ``fit_tagger``, every sampled ``text`` with its ``spans``, which are mere suspects if it
+        ``is_latent``.
     """
     sample = _training_sample(docs, labels, max_documents)
-    terms = _toxic_terms(sample, max_terms)
-
-    def work(piece: pa.RecordBatch) -> Columns:
-        words = Words(piece["text"])
-        features, numbers = _features(words)
-        is_typical = np.isin(features, terms).any(axis=1)[numbers]
-        spans = _spans(words, is_typical & np.asarray(piece["toxic"])[words.rows])
-        return {"text": piece["text"], "toxic": piece["toxic"], "spans": spans}
-
-    schema = "text string, toxic boolean, spans array<struct<start: int, end: int>>"
-    marked = map_batches(sample, work, schema, by_size())
-    return marked.where("NOT toxic OR size(spans) > 0").drop("toxic")
+    terms = checkpoint(_term_counts(sample).where("is_tested"))
+    n_tested = terms.count()
+    toxic = checkpoint(_mark(sample.where("toxic"), _toxic_terms(terms, n_tested)))
+
+    unexplained = toxic.where("size(spans) = 0").select("text", F.lit(True).alias("toxic"))
+    recounted = _term_counts(unexplained).drop("in_clean").join(terms["term", "in_clean"], "term")
+    suspected = _mark(unexplained, _toxic_terms(checkpoint(recounted), n_tested))
+    return (
+        toxic.where("size(spans) > 0")
+        .union(sample.where("NOT toxic").select("text", F.array()))
+        .withColumn("is_latent", F.lit(False))
+        .union(suspected.withColumn("is_latent", F.lit(True)))
+    )
 
 
 def _passages(piece: pa.RecordBatch) -> Columns:
-    """Cut marked texts into sequences of bounded length."""
+    """Cut marked texts into sequences of bounded length. A latent one is only toxic as a whole."""
     words = Words(piece["text"])
     features, numbers = _features(words)
-    positions = np.arange(len(numbers))
+    positions, is_latent = np.arange(len(numbers)), np.asarray(piece["is_latent"])[words.rows]
     in_text = positions - np.searchsorted(words.rows, words.rows)
-    bounds = run_bounds(positions - in_text % _PASSAGE_WORDS)
+    bounds = run_bounds(positions - np.where(is_latent, in_text, in_text % _PASSAGE_WORDS))
     return {
         "features": lists_of(bounds * _N_FEATURES, features[numbers].ravel()),
         "tags": lists_of(bounds, _tags(words, piece["spans"])),
+        "is_latent": is_latent[bounds[:-1]],
     }
 
 
-def fit_tagger(marked: DataFrame, max_words: int = 400_000, ridge: float = 0.1) -> crf.Tagger:
-    """Fit the field on a sample of passages, at most half of them with and half without a span.
+def _sample_words(passages: DataFrame, n_words: int) -> pa.Table:
+    """Distinct passages in the order of their hash, for as long as fewer words have been taken."""
+    total = passages.agg(F.sum(F.size("tags"))).first()[0] or 1
+    drawn = passages.withColumn("draw", F.xxhash64("features", "tags") / 2.0**64 + 0.5)
+    likely = drawn.where(F.col("draw") <= 1.25 * n_words / total).toArrow().sort_by("draw")
+    distinct_ones = likely.take(run_bounds(likely["draw"].to_numpy())[:-1])
+    n_before = offsets_of(pc.list_value_length(distinct_ones["tags"]).to_numpy())[:-1]
+    return distinct_ones.filter(n_before < n_words).drop_columns("draw")
+
+
+def fit_tagger(marked: DataFrame, max_words: int = 600_000, ridge: float = 0.1) -> crf.Tagger:
+    """Fit the field on a sample of passages: with a span, without one, and toxic somewhere.
 
     Args:
         marked: ``text`` and ``spans``, structs of ``start`` and exclusive ``end`` in code points.
-            Null spans mark nothing.
-        max_words: The bound on the sample.
+            Null spans mark nothing. Where an optional column ``is_latent`` holds, all that is known
+            is that at least one word of the spans is toxic.
+        max_words: The bound on the sample, a third of it for each kind of passage.
         ridge: The strength of the penalty on the weights.
     """
     spans = F.filter(F.coalesce("spans", F.array()), lambda span: span["start"] < span["end"])
-    rows = marked.select(whole_text().alias("text"), spans.alias("spans"))
-    schema = "features array<long>, tags array<boolean>"
+    is_latent = F.expr("is_latent IS TRUE" if "is_latent" in marked.columns else "false")
+    rows = marked.select(whole_text(), spans, is_latent).toDF("text", "spans", "is_latent")
+    schema = "features array<long>, tags array<boolean>, is_latent boolean"
     passages = checkpoint(map_batches(rows, _passages, schema, by_size()))
-    sample = pa.concat_tables(
-        passages.where(F.array_contains("tags", True) == has_span)
-        .orderBy(F.xxhash64("features", "tags"))
-        .limit(max_words // _PASSAGE_WORDS // 2)
-        .toArrow()
-        for has_span in (True, False)
-    )
-    features, tags = (column.combine_chunks() for column in sample.columns)
+    kinds = ("is_latent", "array_max(tags)", "NOT (is_latent OR array_max(tags))")
+    draws = (partial(_sample_words, passages.where(kind), max_words // 3) for kind in kinds)
+    sample = pa.concat_tables(together(marked.sparkSession, draws))
+    features, tags, latent = (column.combine_chunks() for column in sample.columns)
     return crf.fit(
         features.flatten().to_numpy().reshape(-1, _N_FEATURES),
         np.asarray(tags.flatten()),
         tags.value_parent_indices().to_numpy(),
+        np.asarray(latent),
         ridge,
     )
 
@@ -221,7 +251,8 @@ def score_toxicity(docs: DataFrame, tagger: crf.Tagger) -> DataFrame:
     """Run forward-backward over each whole text, without a shuffle. Only the text is looked at.
 
     A text without words, null included, scores 0 and has no spans. Rows are independent, so null
-    and repeated ids pass through; other columns are ignored.
+    and repeated ids pass through; other columns are ignored. A very long text is one sequence, which
+    one task holds in some tens of times its size of memory.
 
     Returns:
         ``doc_id``; ``score``, the chance that at least one of the suspect words is toxic, or else

@@ -1,15 +1,18 @@
 """The field against enumerating all taggings, and the scores on documents it has not seen."""
 
 import random
+import re
 import zlib
 from itertools import product
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sojourn.llm import crf, queries, toxicity
+from sojourn.llm.words import hash_strings
 from tests.compare import assert_rows
 from tests.llm.corpus import docs_of, odd_rows, prose, sample_rows
 
@@ -57,6 +60,55 @@ def test_forward_backward_matches_all_taggings(tokens, transition):
     assert log_partition == pytest.approx(np.log(weights.sum()))
 
 
+def all_taggings(emissions: np.ndarray, transition: float) -> tuple[np.ndarray, np.ndarray]:
+    """Every tagging of one sequence, the empty one first, and the chance of each."""
+    taggings = np.array(list(product([0, 1], repeat=len(emissions))))
+    weights = np.exp(taggings @ emissions + transition * (taggings[:, 1:] * taggings[:, :-1]).sum(1))
+    return taggings, weights / weights.sum()
+
+
+def test_the_likelihood_of_latent_tags_and_its_slopes_match_all_taggings():
+    def by_hand(point: np.ndarray) -> float:
+        latent, observed = (all_taggings(part, point[-1])[1] for part in (point[1:4], point[4:7]))
+        return -np.log((latent[1:].sum() + crf.LABEL_NOISE * latent[0]) * observed[0b110])
+
+    point = np.random.default_rng(0).normal(-2, 1, 8)
+    known = np.repeat([0, 1], [4, 3]), np.arange(7) % 6 > 0, np.array([True, False])
+    loss, *slopes = crf.surprise(point[:-1], point[-1], *known)
+    differences = [(by_hand(point + step) - by_hand(point - step)) / 2e-6 for step in 1e-6 * np.eye(8)]
+    assert loss == pytest.approx(by_hand(point))
+    assert np.append(*slopes) == pytest.approx(differences, abs=1e-6)
+
+
+def test_document_scores_and_spans_match_all_taggings(spark):
+    weights, pick = {"ba": -3.0, "ko": 0.4, "grumpf": 2.5, "unseen": 0.0}, random.Random(0)
+    known = pd.Index(hash_strings(list(weights)[:-1]))
+    model = crf.Tagger(known, np.array(list(weights.values())), bias=-2.0, transition=1.5)
+    texts, expected = [pick.choices(list(weights), k=1 + n % 8) for n in range(60)], []
+    for n, words in enumerate(texts):
+        taggings, chances = all_taggings(np.array([weights[word] - 2 for word in words]), 1.5)
+        marginals = chances @ taggings
+        score = max(marginals.max(), 1 - np.prod(1 - marginals[marginals >= 0.25]))
+        marks = " ".join(".x"[int(p > 0.5)] * len(word) for word, p in zip(words, marginals))
+        expected.append((n, score, [run.span() for run in re.finditer("x+( x+)*", marks)]))
+    docs = docs_of(spark, enumerate(map(" ".join, texts)))
+    assert_rows(toxicity.score_toxicity(docs, model), expected)
+
+
+def test_toxic_documents_without_a_marked_word_still_teach_their_insult(spark):
+    rows = [(n, insulting(n) if n % 4 == 0 else prose(n, 80)) for n in range(200)]
+    # A made-up insult in three documents, too few for it to stand out among all toxic ones.
+    rare = [(n, f"snorfle {prose(n, 80)}") for n in (200, 204, 208)]
+    labels = spark.createDataFrame([(n, int(n % 4 == 0), None) for n, _ in rows + rare], LABELS)
+    mislabelled = spark.createDataFrame([(1, 1, None)], LABELS)
+    marked = toxicity.mark_spans(docs_of(spark, rows + rare), labels.union(mislabelled))
+    latent = marked.where("is_latent").selectExpr("text", "get(spans, 0).end")
+    assert_rows(latent, [(rows[1][1], None), *((text, 7) for _, text in rare)])
+    unseen = docs_of(spark, [(1, "ba snorfle"), (2, prose(999, 400)), (3, rows[1][1])])
+    scored = toxicity.score_toxicity(unseen, toxicity.fit_tagger(marked))
+    assert_rows(scored.selectExpr("doc_id", "score >= 0.7"), [(1, True), (2, False), (3, False)])
+
+
 def test_a_word_is_tagged_for_its_neighbour(spark):
     # "face" is only part of an insult after "grumpf", which no model of single words could learn.
     marked = [(f"{prose(n, 3)} face", None) for n in range(120)]
