@@ -6,28 +6,50 @@ each. Any other word gets the mean over its known n-grams, of the greatest lengt
 
 The vocabulary grows with the corpus, so it stays in a table and only its common words are sent to
 the executors. They settle most texts; the table is joined wherever the other words could matter.
+
+A word is a run of letters and marks. In scripts without blanks a run is a whole sentence, so a run
+of over 32 code points counts as several words of that length and a rest.
 """
 
+import json
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.llm.tables import let, materialise, texts_of, whole_text
-from sojourn.llm.tasks import Columns, by_size, expand, lists_of, map_batches, offsets_of, run_bounds
+from sojourn.concurrency import together
+from sojourn.llm.tables import least_weight_within, let, materialise, texts_of, whole_text
+from sojourn.llm.tasks import (
+    Batches,
+    Columns,
+    by_size,
+    expand,
+    lists_of,
+    map_batches,
+    offsets_of,
+    run_bounds,
+)
 from sojourn.llm.words import Words, distinct, hash_strings, mix
+from sojourn.operators.grouping import Grouping
+from sojourn.operators.joins import look_up
 from sojourn.sources.scratch import checkpoint
 
 UNDETERMINED = "und"
 
-# With at most ``1 / COMMON_FREQUENCY`` common words per language, this bounds what is broadcast.
-MAX_LANGUAGES = 1000
+# Words at least this frequent are broadcast, from the most frequent down, for as long as they fit.
 COMMON_FREQUENCY = 1e-5
+MAX_BROADCAST_BYTES = 32 * 1024**2
+_ENTRY_BYTES = 32
+
+# A feature is usual if some language has it this often, which strings of random letters never reach.
+_USUAL_FREQUENCY = 1e-5
+
+# A task holds at most this many scores of a text in a language.
+_MAX_TOTALS = 2**21
 
 _WHOLE_WORD = 0
 _LETTER = 1
@@ -66,47 +88,60 @@ class LanguageModel:
         features: ``size`` (0 for a whole word), ``feature``, its highest ``frequency`` and its
             ``gains``: for each ``lang`` that knows it the ``gain``, by how much its log frequency
             exceeds the one assumed for a feature that the language lacks. It may be stored.
-        languages: The learned labels, sorted.
+        max_gram: The length of the longest n-grams.
+        usual_shares: For each learned label, the share of those n-grams that can be expected to be
+            usual in a new text.
     """
 
     features: DataFrame
-    languages: list[str]
+    max_gram: int
+    usual_shares: dict[str, float]
 
+    @property
+    def languages(self) -> list[str]:
+        """The learned labels, sorted."""
+        return sorted(self.usual_shares)
 
+
+@dataclass
 class _CommonWords:
     """Scores texts by their common words. No other word moves a lead by more than ``swing``."""
 
-    def __init__(self, features: pa.Table, languages: list[str], swing: float):
-        self._features, self._languages, self._swing = features, languages, swing
+    features: pa.Table
+    letters: str
+    languages: list[str]
+    swing: float
 
     @cached_property
-    def _known(self) -> list[_Frequencies]:
-        return [
-            _Frequencies(self._features.filter(pc.field("size") == size), self._languages)
-            for size in (_WHOLE_WORD, _LETTER)
-        ]
+    def _known(self) -> tuple[_Frequencies, pd.Index]:
+        return _Frequencies(self.features, self.languages), pd.Index(hash_strings(self.letters))
 
-    def score(self, piece: pa.RecordBatch) -> Columns:
+    def score(self, piece: pa.RecordBatch, min_likeness: float) -> Columns:
         """Each text's ``totals`` by language, and its ``pending`` words if they could matter."""
         words, (common, letters) = Words(piece["text"]), self._known
-        totals = np.zeros((len(piece), len(self._languages)))
+        per_text = partial(np.bincount, minlength=len(piece))
+        totals = np.zeros((len(piece), len(self.languages)))
         found = common.find(words.hash(words.starts, words.ends))
         common.add(totals, words.rows[found >= 0], found[found >= 0])
         starts, ends, rows = (each[found < 0] for each in (words.starts, words.ends, words.rows))
+        n_letters = per_text(words.rows, words.ends - words.starts)
+        n_usual = n_letters - per_text(rows, ends - starts)
 
-        needed = _CERTAIN_LEAD + self._swing * np.bincount(rows, minlength=len(piece))
+        needed = _CERTAIN_LEAD + self.swing * per_text(rows)
         is_close = (totals >= (totals.max(axis=1) - needed)[:, None]).sum(axis=1) > 1
+        is_open = is_close | (n_usual < min_likeness * n_letters)
         # A word with a known first letter is sure to be scored; any other may lower the coverage.
-        is_pending = is_close[rows] | (letters.find(words.hash(starts, starts + 1)) < 0)
+        is_pending = is_open[rows] | (letters.get_indexer(words.hash(starts, starts + 1)) < 0)
         places = map(slice, starts[is_pending].tolist(), ends[is_pending].tolist())
         pending = pa.array([words.text[place] for place in places], pa.string())
-        n_pending = np.bincount(rows[is_pending], minlength=len(piece))
         return {
             "doc_id": piece["doc_id"],
             "has_letter": words.has_letter(),
-            "n_words": np.bincount(words.rows, minlength=len(piece)),
+            "n_words": per_text(words.rows),
+            "n_letters": n_letters,
+            "n_usual": n_usual,
             "totals": lists_of(np.arange(len(piece) + 1) * totals.shape[1], totals.ravel()),
-            "pending": lists_of(offsets_of(n_pending), pending),
+            "pending": lists_of(offsets_of(per_text(rows[is_pending])), pending),
         }
 
 
@@ -142,9 +177,6 @@ def fit_languages(
         labelled: The texts to learn from.
         max_gram: The length of the longest n-grams.
         min_frequency: A rarer feature of a language is left to the shorter ones; by default none.
-
-    Raises:
-        ValueError: If there are more than ``MAX_LANGUAGES`` labels.
     """
     texts = labelled.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
     counted = map_batches(texts, _count_words, "lang string, word string, n long", by_size())
@@ -153,103 +185,164 @@ def fit_languages(
     grams = _grams(words, max_gram).groupBy("lang", "size", "feature").agg(F.sum("n").alias("n"))
     counts = whole.unionByName(checkpoint(grams))
     totals = checkpoint(counts.groupBy("lang", "size").agg(F.sum("n").alias("total")))
-    if totals.count() > MAX_LANGUAGES * (max_gram + 1):
-        raise ValueError(f"the column lang has more than {MAX_LANGUAGES} values")
     # A feature that a language lacks counts half as much as the rarest that any language can know.
     least = F.greatest(1 / F.max("total"), F.lit(min_frequency))
     scales = totals.join(totals.groupBy("size").agg((least / 2).alias("unseen")), "size")
     frequency = F.col("n") / F.col("total")
     gain = F.struct("lang", F.log(frequency / F.col("unseen")).alias("gain"))
-    features = (
-        counts.join(F.broadcast(scales), ["lang", "size"])
-        .where(frequency >= min_frequency)
-        .groupBy("size", "feature")
-        .agg(F.max(frequency).alias("frequency"), F.collect_list(gain).alias("gains"))
+    kept = look_up(counts, scales, ["lang", "size"], n_facts=totals.count()).where(
+        frequency >= min_frequency
+    )
+    features = kept.groupBy("size", "feature").agg(
+        F.max(frequency).alias("frequency"), F.collect_list(gain).alias("gains")
     )
-    features = materialise(features)
-    labels = features.select(F.explode("gains.lang").alias("lang")).distinct().collect()
-    return LanguageModel(features, sorted(row.lang for row in labels))
+    # What was seen only once stands for what has not been seen at all (Good, 1953).
+    recurs = (F.col("size") == max_gram) & (F.col("n") > 1) & (frequency >= _USUAL_FREQUENCY)
+    shares = kept.groupBy("lang").agg(F.sum(F.when(recurs, frequency).otherwise(0.0)))
+    stored, usual = together(labelled.sparkSession, [partial(materialise, features), shares.collect])
+    return LanguageModel(stored, max_gram, dict(usual))
 
 
 def _common_words(model: LanguageModel) -> _CommonWords:
-    """The part of the model that every executor gets: common words and single letters."""
-    is_common = (F.col("size") == _WHOLE_WORD) & (F.col("frequency") >= COMMON_FREQUENCY)
+    """The part of the model that every executor gets: common words, and which letters are known."""
+    features, size, frequency = model.features, F.col("size"), F.col("frequency")
+    is_common = (size == _WHOLE_WORD) & (frequency >= max(COMMON_FREQUENCY, _USUAL_FREQUENCY))
+    n_bytes = F.size("gains") * (F.octet_length("feature") + _ENTRY_BYTES)
+    least = least_weight_within(features.where(is_common), frequency, n_bytes, MAX_BROADCAST_BYTES)
+    is_sent = is_common & (frequency >= least)
+
     in_all = F.size("gains") == len(model.languages)
     spread = F.array_max("gains.gain") - F.when(in_all, F.array_min("gains.gain")).otherwise(0)
-    swing = model.features.where(~is_common).agg(F.max(spread)).first()[0] or 0.0
-    sent = model.features.where(is_common | (F.col("size") == _LETTER))
-    features = sent.select("size", "feature", F.inline("gains")).toArrow()
-    return _CommonWords(features, model.languages, swing)
+    swing, letters = features.agg(
+        F.max(F.when(is_sent, 0.0).otherwise(spread)),
+        F.concat_ws("", F.collect_list(F.when(size == _LETTER, F.col("feature")))),
+    ).first()
+    sent = features.where(is_sent).select("feature", F.inline("gains")).toArrow()
+    return _CommonWords(sent, letters, model.languages, swing)
+
+
+def _listed(values: list, kind: str) -> Column:
+    """An array literal, passed as one string however long it is."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
 
 
-def _exact_sum(column: str) -> Column:
+def _exact_sum(column: str, decimals: int = 14) -> Column:
     """A sum that does not depend on the order of the rows, so that a tie stays a tie."""
-    return F.sum(F.col(column).cast("decimal(18, 14)")).cast("double")
+    return F.sum(F.col(column).cast(f"decimal(18, {decimals})")).cast("double")
 
 
-def _word_gains(words: DataFrame, features: DataFrame) -> DataFrame:
-    """The ``gains`` of each distinct ``word`` that is known or has known n-grams."""
-    whole = features.where(F.col("size") == _WHOLE_WORD).selectExpr("feature AS word", "gains")
+def _word_scores(words: DataFrame, model: LanguageModel) -> DataFrame:
+    """The ``gains`` of each distinct ``word`` that is known or has known n-grams, and ``n_usual``.
+
+    That is its length if it is usual, and else the part of it that its usual longest n-grams make.
+    """
+    size, features = F.col("size"), model.features
+    features = features.withColumn("is_usual", F.col("frequency") >= _USUAL_FREQUENCY)
+    whole = features.where(size == _WHOLE_WORD).selectExpr("feature AS word", "gains", "is_usual")
     looked_up = checkpoint(words.join(whole, "word", "left"))
-    max_gram = features.agg(F.max("size")).first()[0]
-    grams = _grams(looked_up.where("gains IS NULL").select("word"), max_gram)
-    longest = F.filter("found", lambda gram: gram["size"] == F.col("longest"))
-    backed_off = (
-        grams.join(features.where(F.col("size") != _WHOLE_WORD), ["size", "feature"])
-        .groupBy("word")
-        .agg(F.expr("max(size) AS longest"), F.expr("collect_list(struct(size, gains)) AS found"))
-        .select("word", F.size(longest).alias("n_known"), F.inline(F.flatten(longest["gains"])))
-        .groupBy("word", "lang")
+    unusual = looked_up.where("is_usual IS NOT TRUE").selectExpr("word", "gains IS NULL AS is_new")
+    grams = _grams(unusual, model.max_gram).where(F.col("is_new") | (size == model.max_gram))
+    known_grams = Grouping.measure(grams, "size", "feature").attach(
+        grams, features.where(size != _WHOLE_WORD)
+    )
+    # The whole word outranks every n-gram, and is usual on behalf of all of them.
+    n_grams = F.greatest(F.length("word") + 2 * (model.max_gram > 1) - model.max_gram + 1, F.lit(1))
+    share = F.when(size > model.max_gram, 1).when(size == model.max_gram, 1 / n_grams)
+    entries = (
+        looked_up.where("gains IS NOT NULL")
+        .withColumn("size", F.lit(model.max_gram + 1))
+        .union(known_grams.selectExpr("word", "IF(is_new, gains, NULL)", "is_usual", "size"))
+        .withColumn("n_usual", F.when(F.col("is_usual"), share * F.length("word")))
+    )
+    longest = F.filter("found", lambda entry: entry["size"] == F.col("longest"))
+    return (
+        entries.groupBy("word")
+        .agg(
+            F.max(size).alias("longest"),
+            F.expr("collect_list(struct(size, gains)) AS found"),
+            _exact_sum("n_usual", 6).alias("n_usual"),
+        )
+        .select(
+            "word", "n_usual", F.size(longest).alias("n_known"), F.inline(F.flatten(longest["gains"]))
+        )
+        .groupBy("word", "n_usual", "lang")
         .agg((_exact_sum("gain") / F.max("n_known")).alias("gain"))
-        .groupBy("word")
+        .groupBy("word", "n_usual")
         .agg(F.collect_list(F.struct("lang", "gain")).alias("gains"))
     )
-    return looked_up.where("gains IS NOT NULL").union(backed_off)
 
 
 def _add_pending(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add the scores of the ``pending`` words to the ``totals``, and count the ``n_unscored``."""
+    """Add the ``pending`` words to the ``totals`` and ``n_usual``, and count the ``n_unscored``."""
     pending = texts.select("row", F.explode("pending").alias("word"))
     added = (
-        pending.join(_word_gains(pending.select("word").distinct(), model.features), "word")
-        .select("row", F.posexplode("gains").alias("place", "entry"))
+        Grouping.measure(pending, "word")
+        .attach(pending, _word_scores(pending.select("word").distinct(), model))
+        .select("row", "n_usual", F.posexplode("gains").alias("place", "entry"))
+        .withColumn("n_usual", F.expr("IF(place = 0, n_usual, NULL)"))
         .groupBy("row", "entry.lang")
-        .agg(_exact_sum("entry.gain").alias("gain"), F.expr("count_if(place = 0) AS n_scored"))
+        .agg(
+            _exact_sum("entry.gain").alias("gain"),
+            _exact_sum("n_usual", 6).alias("n_usual"),
+            F.expr("count_if(place = 0) AS n_scored"),
+        )
         .groupBy("row")
         .agg(
             F.map_from_entries(F.collect_list(F.struct("lang", "gain"))).alias("added"),
+            _exact_sum("n_usual", 6).alias("more_usual"),
             F.sum("n_scored").alias("n_scored"),
         )
     )
-    totals = F.zip_with(
-        "totals",
-        F.lit(model.languages),
-        lambda total, lang: total + F.zeroifnull(F.try_element_at("added", lang)),
-    )
-    n_unscored = F.size("pending") - F.zeroifnull("n_scored")
-    joined = texts.join(added, "row", "left").withColumn("totals", totals)
-    return joined.select(*texts.columns, n_unscored.alias("n_unscored"))
+    completed = {
+        "totals": F.zip_with(
+            "totals",
+            _listed(model.languages, "string"),
+            lambda total, lang: total + F.zeroifnull(F.try_element_at("added", lang)),
+        ),
+        "n_usual": F.col("n_usual") + F.zeroifnull("more_usual"),
+        "n_unscored": F.size("pending") - F.zeroifnull("n_scored"),
+    }
+    joined = texts.join(added, "row", "left").withColumns(completed)
+    return joined.select(*texts.columns, "n_unscored")
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, min_likeness: float = 0.0
+) -> DataFrame:
     """Predict the language of each whole text from nothing but that text.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model has
     learned nothing. A tie goes to the label that sorts first. Rows are independent, so null and
-    repeated ids pass through; other columns are ignored.
+    repeated ids pass through; other columns are ignored. One task scores all of a very long text,
+    in some tens of times its size of memory.
+
+    Args:
+        docs: ``doc_id`` and ``text``.
+        model: What ``fit_languages`` learned.
+        min_likeness: Even gibberish is far closer to one language than to the others, if it is long.
+            So a text scores 0 unless the share of its letters in usual words and n-grams is at least
+            this fraction of what is expected in its language.
 
     Returns:
         ``doc_id``, ``lang_pred`` and ``score``: the language's posterior probability times the
         share of words that could be scored, so that a text in an unknown script gets 0.
     """
-    if not model.languages:
+    if not (languages := model.languages):
         unknown = F.lit(UNDETERMINED).alias("lang_pred")
         return texts_of(docs).select("doc_id", unknown, F.lit(0.0).alias("score"))
     shared = docs.sparkSession.sparkContext.broadcast(_common_words(model))
-    schema = (
-        "doc_id long, has_letter boolean, n_words long, totals array<double>, pending array<string>"
-    )
-    scored = map_batches(texts_of(docs), lambda piece: shared.value.score(piece), schema, by_size())
+    n_rows = max(1, _MAX_TOTALS // len(languages))
+
+    def cut(batches: Batches) -> Batches:
+        for piece in by_size()(batches):
+            yield from (piece[at : at + n_rows] for at in range(0, len(piece), n_rows))
+
+    def work(piece: pa.RecordBatch) -> Columns:
+        return shared.value.score(piece, min_likeness)
+
+    schema = """doc_id long, has_letter boolean, n_words long, n_letters double, n_usual double,
+        totals array<double>, pending array<string>"""
+    scored = map_batches(texts_of(docs), work, schema, cut)
     texts = materialise(scored.withColumn("row", F.monotonically_increasing_id()))
     settled = texts.where("size(pending) = 0").withColumn("n_unscored", F.lit(0))
     complete = settled.unionByName(_add_pending(texts.where("size(pending) > 0"), model))
@@ -258,10 +351,47 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return F.aggregate("totals", F.lit(0.0), lambda so_far, total: so_far + F.exp(total - top))
 
     highest, has_letter = F.array_max("totals"), F.col("has_letter")
-    best = F.get(F.lit(model.languages), F.array_position("totals", highest).cast("int") - 1)
-    coverage = 1 - F.col("n_unscored") / F.col("n_words")
+    best = F.array_position("totals", highest).cast("int") - 1
+    expected = F.get(_listed([model.usual_shares[lang] for lang in languages], "double"), best)
+    is_alike = F.col("n_usual") >= min_likeness * expected * F.col("n_letters")
+    score = (1 - F.col("n_unscored") / F.col("n_words")) / let(highest, odds)
+    label = F.when(has_letter, F.get(_listed(languages, "string"), best)).otherwise(UNDETERMINED)
     return complete.select(
         "doc_id",
-        F.when(has_letter, best).otherwise(UNDETERMINED).alias("lang_pred"),
-        F.when(has_letter, coverage / let(highest, odds)).otherwise(0.0).alias("score"),
+        label.alias("lang_pred"),
+        F.when(has_letter & is_alike, score).otherwise(0.0).alias("score"),
     )
+
+
+def foreign_texts(docs: DataFrame, min_likeness: float = 0.4, n_folds: int = 2) -> DataFrame:
+    """The ``doc_id`` of each text that is in none of the languages of a partly labelled corpus.
+
+    A model knows every word that it was fitted on, so any labelled text would vouch for itself. The
+    texts are therefore dealt into folds, copies together, and each fold is judged by the others.
+
+    A text that is null or has no letter is foreign. Any other is given the benefit of the doubt if
+    the other folds have learned nothing of its label, or nothing at all. An empty table gives an
+    empty result; for the rest, see ``identify_languages``.
+
+    Args:
+        docs: ``doc_id``, ``text``, and ``lang`` where it is known.
+        min_likeness: As in ``identify_languages``.
+        n_folds: More folds give each model more to learn from, and take longer.
+
+    Raises:
+        ValueError: If there are texts with letters, but none of them has a label.
+    """
+    texts = docs.select("doc_id", whole_text().alias("text"), F.col("lang").cast("string"))
+    fold, has_letter = F.pmod(F.xxhash64("text"), F.lit(n_folds)), F.col("text").rlike(r"\p{L}")
+
+    def judge(number: int) -> tuple[DataFrame, list[str]]:
+        model, own = fit_languages(texts.where(fold != number)), texts.where(fold == number)
+        is_learned = F.array_contains(_listed(model.languages, "string"), F.col("lang"))
+        is_judged = F.coalesce(is_learned, F.lit(bool(model.languages))) | ~has_letter
+        scored = identify_languages(own.where(is_judged), model, min_likeness)
+        return checkpoint(scored.where("score = 0").select("doc_id")), model.languages
+
+    foreign, learned = zip(*together(docs.sparkSession, (partial(judge, n) for n in range(n_folds))))
+    if not any(learned) and not texts.where(has_letter).isEmpty():
+        raise ValueError("no text has a label in the column lang, so no language can be learned")
+    return reduce(DataFrame.union, foreign)

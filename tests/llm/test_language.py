@@ -1,6 +1,8 @@
 """Language identification against the same rules applied word by word, and on held-out texts."""
 
 import math
+import random
+import string
 import zlib
 from collections import Counter, defaultdict
 
@@ -9,6 +11,8 @@ import regex
 
 from sojourn.llm import language, queries
 from sojourn.llm.language import fit_languages, identify_languages
+from sojourn.operators.grouping import MIN_HOT_ROWS_CONF
+from tests.build import session_conf
 from tests.compare import assert_rows
 from tests.llm.corpus import docs_of, odd_rows, prose, sample_rows
 
@@ -23,7 +27,7 @@ def grams(word: str, size: int) -> list[str]:
 def predict_by_hand(labelled: list[tuple], texts: list[str], min_frequency: float) -> list[tuple]:
     counts, gains = defaultdict(Counter), defaultdict(dict)
     for lang, text in labelled:
-        for word in regex.findall(r"\p{L}+", text.lower()):
+        for word in regex.findall(r"\p{L}{1,32}", text.lower()):
             for size in range(5):
                 counts[lang, size].update(grams(word, size))
     for (lang, size), features in counts.items():
@@ -36,7 +40,7 @@ def predict_by_hand(labelled: list[tuple], texts: list[str], min_frequency: floa
 
     results = []
     for text in texts:
-        words, n_scored = regex.findall(r"\p{L}+", text.lower()), 0
+        words, n_scored = regex.findall(r"\p{L}{1,32}", text.lower()), 0
         scores = dict.fromkeys(sorted(dict(labelled)), 0.0)
         for word in words:
             found = (
@@ -76,15 +80,21 @@ def test_a_word_seen_once_in_a_large_corpus_is_known(spark):
     assert_rows(predicted, [(1, "bb", 2 / 3)])
 
 
-@pytest.mark.parametrize("common_frequency", [0.004, 2.0], ids=["some words", "no words"])
-def test_scores_do_not_depend_on_what_is_broadcast(spark, monkeypatch, common_frequency):
-    monkeypatch.setattr(language, "COMMON_FREQUENCY", common_frequency)
+@pytest.mark.parametrize(
+    ("bound", "value", "min_hot_rows"),
+    [("COMMON_FREQUENCY", 0.004, 10**6), ("COMMON_FREQUENCY", 2.0, 1), ("MAX_BROADCAST_BYTES", 900, 1)],
+)
+def test_scores_do_not_depend_on_what_is_broadcast(spark, monkeypatch, bound, value, min_hot_rows):
+    monkeypatch.setattr(language, bound, value)
     labelled = [(lang, prose(n, 90, parts)) for lang, parts in SYLLABLES.items() for n in range(9)]
     texts = [prose(n, 1 + n % 9, " ".join([*SYLLABLES.values(), "x y"])) for n in range(80)]
     texts += [f"{'жа ' * 200} xyx xta {prose(n, 5)}" for n in range(5)] + [prose(99, 500)]
+    texts.append(prose(98, 30, "ba ko sché жа x").replace(" ", ""))
     ids = [n % 7 or None for n in range(len(texts))]
     expected = [(n, *row) for n, row in zip(ids, predict_by_hand(labelled, texts, 0))]
-    assert_rows(identify_languages(docs_of(spark, zip(ids, texts)), fit(spark, labelled)), expected)
+    with session_conf(spark, {MIN_HOT_ROWS_CONF: str(min_hot_rows)}):
+        predicted = identify_languages(docs_of(spark, zip(ids, texts)), fit(spark, labelled))
+    assert_rows(predicted, expected)
 
 
 def test_odd_rows(spark):
@@ -108,10 +118,43 @@ def test_without_labels_every_text_is_undetermined(spark):
     )
 
 
-def test_too_many_labels_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(language, "MAX_LANGUAGES", 2)
-    with pytest.raises(ValueError, match="more than 2"):
-        fit(spark, [(lang, "word") for lang in SYLLABLES])
+def test_any_number_of_labels_is_answered(spark):
+    labelled = [(f"l{n:04d}", prose(n, 4)) for n in range(1200)]
+    texts = [labelled[n][1] for n in (0, 700, 1199)]
+    expected = [(n, *row) for n, row in enumerate(predict_by_hand(labelled, texts, 0))]
+    assert_rows(identify_languages(docs_of(spark, enumerate(texts)), fit(spark, labelled)), expected)
+
+
+@pytest.mark.parametrize("max_bytes", [0, 2**20], ids=["joined", "broadcast"])
+def test_likeness_is_the_share_of_letters_in_usual_words_and_n_grams(spark, monkeypatch, max_bytes):
+    monkeypatch.setattr(language, "MAX_BROADCAST_BYTES", max_bytes)
+    model = fit(spark, [("aa", "bakomi bakomi")])
+    # Of " bakoo ", two of the four n-grams are usual: 2.5 letters, and so 8.5 of 17 or 18.
+    texts = ["bakomi bakoo ooooob", "bakomi bakoo oooooob", "bakoo", "bakooo"]
+    scored = identify_languages(docs_of(spark, enumerate(texts)), model, min_likeness=0.49)
+    assert_rows(scored.select("doc_id", "score"), enumerate([1.0, 0.0, 1.0, 0.0]))
+
+
+def test_labelled_gibberish_is_foreign_and_the_sample_is_not(spark, sample):
+    pick, alphabets = random.Random(0), [string.ascii_lowercase, "абвгдежзиклмнопрстуфхцчшщыэюя"]
+    noise = [
+        " ".join("".join(pick.choices(letters, k=pick.randint(2, 9))) for _ in range(20 + 9 * n))
+        for letters in alphabets
+        for n in range(20)
+    ]
+    planted = [(-1 - n, text, "en") for n, text in enumerate(noise + 5 * noise[:1])]
+    rare = [(-100, "ლამაზი დღეა დღეს", "ka"), (-101, "12345", "ka")]
+    clean = sample_rows(sample, "documents", "doc_id", "text", "lang")
+    ids, texts, labels = zip(*planted, *rare, *clean)
+    found = language.foreign_texts(docs_of(spark, zip(ids, texts), lang=labels)).collect()
+    foreign = {row.doc_id for row in found}
+    assert {n for n in foreign if n < 0} == {n for n, *_ in planted} | {-101}
+    assert sum(n >= 0 for n in foreign) <= len(clean) / 200
+
+
+def test_a_corpus_without_labels_is_refused(spark):
+    with pytest.raises(ValueError, match="no text has a label"):
+        language.foreign_texts(docs_of(spark, [(1, "some words"), (2, "12")], lang=[None, "aa"]))
 
 
 def test_the_query_is_accurate_on_held_out_documents(spark, sample):
