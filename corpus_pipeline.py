@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the one before it kept, and the folder of tables.
 All but the last return the columns that they were given. Null and empty texts leave at the first
-stage; a later stage that is run by itself treats them as empty. An empty table stays empty.
+stage; a later stage that is run by itself treats them as empty. An empty table stays empty. A very
+long text is never cut: each stage reads all of it in one task.
 """
 
 import argparse
@@ -11,13 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sojourn.llm import bpe, decontamination, language, pii, simhash
-from sojourn.llm.queries import WORD_TOKENIZER, read_table, tokenizer_path
+from sojourn.llm.queries import WORD_TOKENIZER, complete_session, read_table, tokenizer_path
 from sojourn.llm.tables import materialise
 from sojourn.operators.joins import broadcast_if_small
 from sojourn.session import build_session
-from sojourn.sources.scratch import checkpoint, scratch_folder
-
-MIN_LANGUAGE_SCORE = 0.5
+from sojourn.sources.scratch import checkpoint, scratch_folder, scratch_scope
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -28,13 +27,20 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop texts that are clearly in none."""
-    predicted = language.identify_languages(docs, language.fit_languages(docs))
-    return _without(docs, predicted.where(F.col("score") < MIN_LANGUAGE_SCORE))
+    """Learn the languages from the labelled documents, and drop texts that are clearly in none.
+
+    No text is judged by its own counts, so a label does not save gibberish. A corpus without any
+    label is refused rather than emptied; see ``language.foreign_texts``.
+    """
+    complete_session(spark)
+    return _without(docs, language.foreign_texts(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of linked SimHash fingerprints."""
+    """Keep the document with the smallest id of each group of linked SimHash fingerprints.
+
+    A document is an id: if several rows have the id that stays, they all do.
+    """
     groups = simhash.near_duplicates(docs, shingle_words=3, max_distance=3)
     return _without(docs, groups.where("doc_id <> component_id"))
 
@@ -72,11 +78,13 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to the folder's ``documents``, writing each result as Parquet.
 
     The results go to new subfolders of ``output``, by default under the shared checkpoint folder.
+    A stage's intermediate tables are removed as soon as its result is written.
     """
     output = output or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir), f"{output}/{name}")
+        with scratch_scope(spark):
+            docs = materialise(stage(spark, docs, sf_dir), f"{output}/{name}")
     return docs
 
 
