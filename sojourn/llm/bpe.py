@@ -84,7 +84,8 @@ def encode(docs: DataFrame, tokenizer_path: str, *, and_decode: bool = False) ->
     """Encode whole texts, without adding special tokens, truncating or padding.
 
     A null or empty text has no ids. A special token's string inside a text becomes that token.
-    Rows are independent, so null and repeated ids pass through; other columns are ignored.
+    Rows are independent, so null and repeated ids pass through; other columns are ignored. A very
+    long text is never split: one task encodes it, and its ids must fit in a row.
 
     Args:
         docs: ``doc_id`` and ``text``.

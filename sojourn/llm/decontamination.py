@@ -133,7 +133,8 @@ def find_contamination(
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased. An
     item with fewer words is one window. Null and empty texts have no words, on either side. Each
     document row gives one row, even with a null or repeated id. Rows with one ``item_id`` are one
-    item; an item without an id hits words but is not listed. Other columns are ignored.
+    item; an item without an id hits words but is not listed. Other columns are ignored. A very long
+    text is searched to its end by one task, which holds all its words.
 
     Args:
         docs: ``doc_id`` and ``text``.

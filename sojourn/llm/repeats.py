@@ -181,7 +181,8 @@ def remove_repeats(
 
     Texts are taken as UTF-8 bytes. All occurrences go, overlapping ones and those within one text
     included, and no match crosses texts. A null text is empty. Every row is a document and gives
-    one row, so a repeated row is a repeat, and ids may be null. Other columns are ignored.
+    one row, so a repeated row is a repeat, and ids may be null. Other columns are ignored. A very
+    long text is never split: one task indexes it, in some tens of times its size of memory.
 
     Args:
         docs: ``doc_id`` and ``text``.

@@ -104,7 +104,8 @@ def count_tokens(
     """Count the tokens of whole texts and find how much of each fits a limit, without a shuffle.
 
     A null or empty text has no tokens. A special token's string counts as that token. Rows are
-    independent, so null and repeated ids pass through; other columns are ignored.
+    independent, so null and repeated ids pass through; other columns are ignored. A very long text
+    is never split: one task holds its count at every character.
 
     Args:
         docs: ``doc_id`` and ``text``.

@@ -123,7 +123,7 @@ def write_token_files(
 
     A null or empty text is stored as the end id alone. Every row is stored: null ids come first,
     and rows with the same id follow each other in a fixed order. Other columns are ignored, and an
-    empty table gives an empty stream.
+    empty table gives an empty stream. One task encodes all of a very long text.
 
     Args:
         docs: ``doc_id`` and ``text``.

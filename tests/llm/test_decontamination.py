@@ -1,6 +1,7 @@
 """Benchmark overlap against trying every window at every position."""
 
 import re
+from hashlib import sha256
 
 import duckdb
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from sojourn.llm import decontamination, queries
 from sojourn.llm.decontamination import find_contamination
 from tests.compare import assert_matches_sql, assert_rows
-from tests.llm.corpus import docs_of, odd_rows, plan_of, prose
+from tests.llm.corpus import docs_of, odd_rows, plan_of, prose, sample_rows
 
 ITEMS = "item_id long, text string, passage string"
 
@@ -85,3 +86,14 @@ def test_the_query_matches_its_sql(spark, sample):
     result = queries.benchmark_overlap(spark, sample)
     assert_matches_sql(result, connection, queries.BENCHMARK_OVERLAP_SQL)
     assert result.where("contaminated").count() > 0
+
+
+def test_the_query_counts_and_digests_the_items_found_by_hand(spark, small_sample):
+    rows = sample_rows(small_sample, "documents", "doc_id", "text")
+    items = sample_rows(small_sample, "benchmark", "item_id", "text")
+    expected = [
+        (doc_id, n_words, n_hit, len(ids), sha256(",".join(ids).encode()).hexdigest(), n_hit > 0)
+        for doc_id, n_words, n_hit, ids in overlap_by_hand(rows, items, 10)
+    ]
+    assert_rows(queries.benchmark_overlap(spark, small_sample), expected)
+    assert any(row[-1] for row in expected)

@@ -4,6 +4,8 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from sojourn.sources import files
+from sojourn.sources.scratch import shared_folder
 from tests.build import table
 from tests.compare import assert_rows
 from tests.llm.corpus import docs_of, odd_rows, prose
@@ -11,6 +13,11 @@ from tests.llm.corpus import docs_of, odd_rows, prose
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
+def scratch_tables(spark) -> set[str]:
+    names = files.list_names(spark, shared_folder(spark))
+    return {name for name in names if name.startswith(("table-", "scope-"))}
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> str:
     items = table(spark, "item_id long, text string", [(1, prose(99, 15))])
@@ -27,11 +34,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder, word_tokeniz
         5: prose(1, 2000) + " ba",
         6: f"{prose(6, 50)} {prose(99, 15)}",
         7: f"{prose(7, 50)} jo@example.org",
+        9: "qzx wvvkj phhgf xcxq jjwp zzgh " * 30,
     }
     rows = [(n, text, "aa", "web", len(text or "")) for n, text in texts.items()]
     documents = table(spark, DOCUMENTS, [*rows, (8, "日本語のテキスト", None, None, None)])
     documents.write.parquet(f"{folder}/documents.parquet")
+    tables_before = scratch_tables(spark)
     result = corpus_pipeline.run(spark, folder, f"{folder}/out")
+    assert scratch_tables(spark) == tables_before
 
     written = [spark.read.parquet(f"{folder}/out/{name}") for name, _ in corpus_pipeline.STAGES[:4]]
     kept = [sorted(row.doc_id for row in stage.collect()) for stage in written]
@@ -48,7 +58,6 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder, word_tokeniz
 @pytest.mark.parametrize(
     ("name", "dropped"),
     [
-        ("language_id", {None, 1000, 1001, 1002, 1003}),
         ("simhash_near_dedup", {None, 1001, 1002, 1003}),
         ("decontamination", {None}),
         ("pii_redaction", set()),
@@ -60,3 +69,13 @@ def test_a_stage_by_itself_takes_odd_rows_and_empty_tables(spark, folder, name,
     result = stage(spark, docs_of(spark, rows, lang=["aa"] * len(rows)), folder)
     assert_rows(result.select("doc_id"), [(n,) for n, _ in rows if n not in dropped])
     assert stage(spark, docs_of(spark, [], lang=[]), folder).count() == 0
+
+
+def test_the_language_stage_by_itself_takes_odd_rows_and_empty_tables(spark, folder):
+    stage, rows = corpus_pipeline.keep_known_languages, odd_rows()
+    # Variants in every fold make the words of each odd text known.
+    variants = [(-1, f"{text}{' ' * n}") for _, text in rows if text and text.strip() for n in range(8)]
+    corpus = docs_of(spark, rows + variants, lang=["aa"] * len(rows + variants))
+    kept = stage(spark, corpus, folder).where("doc_id IS DISTINCT FROM -1").select("doc_id")
+    assert_rows(kept, [(n,) for n, _ in rows if n not in {None, 1000, 1001, 1002, 1003}])
+    assert stage(spark, docs_of(spark, [], lang=[]), folder).count() == 0
