@@ -93,8 +93,8 @@ def test_a_batch_that_stops_between_its_writes_is_applied_once(
     deliver(*ARRIVALS)
     write, written = key_index.write_by_hash, []
 
-    def write_then_stop(rows, path, **details):
-        write(rows, path, **details)
+    def write_then_stop(rows, path, key, **details):
+        write(rows, path, key, **details)
         written.append(path)
         if len(written) == writes_before_stop:
             raise OSError("stopped")
