@@ -195,9 +195,14 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of each document without the strings of 400 bytes that occur twice."""
-    cleaned = repeats.remove_repeats(read_table(spark, folder, "documents"), min_length=400)
-    return cleaned.select(
+    """What is left of each document without the strings of 400 bytes that occur twice.
+
+    Fifty words often take fewer bytes than that. Such passages stay, but ``has_shared_passage``
+    marks the documents that have one in common with another, for review.
+    """
+    docs = read_table(spark, folder, "documents")
+    sharing = repeats.sharing_passages(docs).withColumn("has_shared_passage", F.lit(True))
+    digests = repeats.remove_repeats(docs, min_length=400).select(
         "doc_id",
         "n_bytes",
         "n_removed",
@@ -206,6 +211,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.expr("n_removed > 0 AS has_repeat"),
         F.expr("n_removed / greatest(n_bytes, 1) AS share_removed"),
     )
+    return digests.join(sharing, "doc_id", "left").fillna(False)
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

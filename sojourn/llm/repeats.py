@@ -18,12 +18,22 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.llm.suffix_index import DOC, STRETCH, SuffixIndex
-from sojourn.llm.tables import covered, keyed_texts_of, let, materialise, merged_spans, splice
-from sojourn.llm.tasks import Batches, Columns, by_size, map_stream
+from sojourn.llm.suffix_index import DOC, STRETCH, SuffixIndex, stretches_of
+from sojourn.llm.tables import (
+    covered,
+    keyed_texts_of,
+    let,
+    materialise,
+    merged_spans,
+    splice,
+    texts_of,
+)
+from sojourn.llm.tasks import Batches, Columns, by_size, bytes_of, map_batches, map_stream
+from sojourn.llm.words import RangeHasher, mix
 from sojourn.operators.grouping import Grouping
 from sojourn.sources.buckets import Buckets
 from sojourn.sources.scratch import scratch_folder, temporary_folder
@@ -212,3 +222,44 @@ def remove_repeats(
         spans.alias("spans"),
         splice(F.col("text").cast("binary"), spans, lambda _: F.lit("")).alias("kept"),
     )
+
+
+def _word_suffixes(piece: pa.RecordBatch, min_words: int, depth: int) -> Columns:
+    """A hash of the suffix at each anchor among a text's words, and one that is the text's own."""
+    split = pc.ascii_split_whitespace(piece["text"])
+    data, bounds = bytes_of(split.flatten())
+    is_word = np.diff(bounds) > 0
+    words = mix(RangeHasher(data)(bounds[:-1], bounds[1:])[is_word], 0).view(np.uint64)
+    offsets = np.searchsorted(np.asarray(split.value_parent_indices())[is_word], range(len(piece) + 1))
+    anchors, rows, _, _ = stretches_of(words, offsets, min_words, depth)
+    rows = np.append(rows, np.unique(rows))
+    own = piece["doc_id"].to_numpy()[rows[len(anchors) :]]
+    return {
+        "doc_id": piece["doc_id"].take(rows),
+        "suffix": np.append(RangeHasher(words)(anchors, anchors + depth), own),
+        "balance": np.append(np.full(len(anchors), -1), np.bincount(rows)[rows[len(anchors) :]] - 1),
+    }
+
+
+def sharing_passages(docs: DataFrame, min_words: int = 51, depth: int = 40) -> DataFrame:
+    """Each ``doc_id`` that shares a passage with another, even one of too few bytes to be removed.
+
+    Suffixes are sampled as for the index, but among words, which white space separates. So every
+    passage of ``min_words`` words is found, and none of fewer than ``depth``. Rows with the same id
+    are one document; those with a null id or text, and other columns, are ignored.
+    """
+    sample = partial(_word_suffixes, min_words=min_words, depth=depth)
+    schema = "doc_id long, suffix long, balance int"
+    # Each suffix that a document has to itself is struck off its number of suffixes. Counting these
+    # instead of the shared ones spares a join in which a common passage would be a hot key.
+    return (
+        map_batches(texts_of(docs).where("doc_id IS NOT NULL"), sample, schema, by_size())
+        .groupBy("suffix")
+        .agg(F.min("doc_id"), F.max("doc_id"), F.sum("balance"))
+        .toDF("suffix", "doc_id", "last_id", "balance")
+        .where("doc_id = last_id")
+        .groupBy("doc_id")
+        .agg(F.sum("balance").alias("n_shared"))
+        .where("n_shared > 0")
+        .select("doc_id")
+    )

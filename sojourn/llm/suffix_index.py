@@ -68,6 +68,18 @@ def _anchor_runs(data: np.ndarray, min_length: int, depth: int) -> tuple[np.ndar
     return anchors[changes], firsts[changes]
 
 
+def stretches_of(
+    data: np.ndarray, offsets: np.ndarray, min_length: int, depth: int
+) -> tuple[np.ndarray, ...]:
+    """In texts of unsigned symbols laid end to end, each stretch's anchor, text, start and end."""
+    anchors, firsts = _anchor_runs(data, min_length, depth)
+    rows = np.searchsorted(offsets, anchors, "right") - 1
+    starts = np.maximum(firsts, offsets[rows])
+    ends = np.minimum(np.append(firsts, len(data))[1:] + min_length - 1, offsets[rows + 1])
+    fits = ends - starts >= min_length
+    return anchors[fits], rows[fits], starts[fits], ends[fits]
+
+
 def _sample_suffixes(piece: pa.RecordBatch, min_length: int, depth: int) -> Columns:
     """The stretches of a batch of texts, each with the ``suffix`` at its anchor.
 
@@ -75,12 +87,7 @@ def _sample_suffixes(piece: pa.RecordBatch, min_length: int, depth: int) -> Colu
     not indexed; each run of them becomes one row without a lead, known to be repeated throughout.
     """
     data, offsets = bytes_of(piece["text"])
-    anchors, firsts = _anchor_runs(data, min_length, depth)
-    rows = np.searchsorted(offsets, anchors, "right") - 1
-    starts = np.maximum(firsts, offsets[rows])
-    ends = np.minimum(np.append(firsts, len(data))[1:] + min_length - 1, offsets[rows + 1])
-    fits = ends - starts >= min_length
-    anchors, rows, starts, ends = anchors[fits], rows[fits], starts[fits], ends[fits]
+    anchors, rows, starts, ends = stretches_of(data, offsets, min_length, depth)
 
     raw, is_echo = data.tobytes(), np.zeros(len(rows) + 1, bool)
     alike = (np.diff(rows) == 0) & (np.diff(starts) == np.diff(ends))

@@ -39,7 +39,7 @@ def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
-class _RangeHasher:
+class RangeHasher:
     """A polynomial hash of any range of code points, from one pass of prefix sums."""
 
     def __init__(self, codes: np.ndarray):
@@ -55,7 +55,7 @@ class _RangeHasher:
 def hash_strings(strings: Sequence[str]) -> np.ndarray:
     """The hashes that ``Words.hash`` gives for ranges with these contents."""
     offsets = offsets_of([len(string) for string in strings])
-    return _RangeHasher(_code_points("".join(strings)))(offsets[:-1], offsets[1:])
+    return RangeHasher(_code_points("".join(strings)))(offsets[:-1], offsets[1:])
 
 
 def mix(hashes: np.ndarray, other: np.ndarray | int) -> np.ndarray:
@@ -96,7 +96,7 @@ class Words:
         self.starts = starts[run] + part * MAX_WORD_LENGTH
         self.ends = np.minimum(ends[run], self.starts + MAX_WORD_LENGTH)
         self.rows = np.searchsorted(self.origins, self.starts, "right") - 1
-        self.hash = _RangeHasher(np.where(in_word, self._codes, _BLANK))
+        self.hash = RangeHasher(np.where(in_word, self._codes, _BLANK))
 
     def has_letter(self) -> np.ndarray:
         """For each text, whether it holds a letter."""

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from sojourn.llm import queries, suffix_index
-from sojourn.llm.repeats import remove_repeats, repeated_spans
+from sojourn.llm.repeats import remove_repeats, repeated_spans, sharing_passages
 from sojourn.llm.suffix_index import SuffixIndex
 from sojourn.llm.tables import keyed_texts_of
 from tests.build import session_conf
@@ -93,14 +93,35 @@ def test_an_empty_table(spark):
     assert remove_repeats(docs_of(spark, [])).count() == 0
 
 
+def sharing_by_hand(rows: list[tuple], n_words: int) -> set[int]:
+    holders = {}
+    for doc_id, text in rows:
+        words = (text or "").encode().split() if doc_id is not None else []
+        for at in range(len(words) - n_words + 1):
+            holders.setdefault(tuple(words[at : at + n_words]), set()).add(doc_id)
+    return set().union(*(ids for ids in holders.values() if len(ids) > 1))
+
+
+def test_passages_of_few_bytes_are_flagged_across_documents_only(spark):
+    short, shorter = prose(1, 51, "a b c"), prose(2, 39)
+    rows = [(1, f" {short}\n"), (2, f"{prose(3, 70)} {short.replace(' ', '  ')} x"), (None, short)]
+    rows += [(n, f"{prose(n, 30)} {n} {shorter} {n}") for n in (4, 5)]
+    rows += [(6, prose(6, 80) * 3), (6, prose(6, 80)), *odd_rows()]
+    assert_rows(sharing_passages(docs_of(spark, rows)), [(1,), (2,)])
+    assert_rows(sharing_passages(docs_of(spark, rows), 3, 3), zip(sharing_by_hand(rows, 3)))
+    assert sharing_passages(docs_of(spark, [])).count() == 0
+
+
 def test_the_query_matches_counting(spark, small_sample):
-    rows = remove_by_hand(sample_rows(small_sample, "documents", "doc_id", "text"), 400)
+    texts = sample_rows(small_sample, "documents", "doc_id", "text")
     expected = [
         (n, size, gone, len(spans), hashlib.sha256(kept).hexdigest(), gone > 0, gone / max(size, 1))
-        for n, size, gone, spans, kept in rows
+        for n, size, gone, spans, kept in remove_by_hand(texts, 400)
     ]
     with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         result = queries.repeated_passages(spark, small_sample)
         # Only the spans are shuffled to meet their texts.
-        assert plan_of(result).count("Exchange") == 1
-        assert_rows(result, expected)
+        assert plan_of(result).count("Exchange hashpartitioning(doc#") == 1
+        assert_rows(result.drop("has_shared_passage"), expected)
+    flagged = {row.doc_id for row in result.where("has_shared_passage").collect()}
+    assert sharing_by_hand(texts, 51) <= flagged <= sharing_by_hand(texts, 40)
