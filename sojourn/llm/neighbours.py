@@ -1,9 +1,9 @@
 """Approximate nearest neighbours by greedy search in a graph that ``descent`` builds.
 
-A query keeps a beam of the best nodes that it has found and expands these, until no link of theirs
-leads to a node that it has not visited. A larger table needs a wider beam for the same recall. So
-each search first tries a sample of its queries, whose true neighbours it finds by reading all nodes
-once, and widens the beam until the graph gives enough of these. Every answer comes from the graph.
+A query keeps a beam of the best nodes that it has found and follows their links to nodes that it has
+not visited, until its best finds stay the same. A larger table needs a wider beam for the same
+recall. So each search first tries a sample of its queries, whose true neighbours it finds by reading
+all nodes once, and widens the beam until enough of these turn up. Every answer comes from the graph.
 """
 
 import logging
@@ -39,6 +39,9 @@ _PLACES_PER_ENTRY = 8
 _FIRST_EXPANDED = 4
 _EXPANSION_GROWTH = 8
 
+# A query ends when nothing new enters the head of its beam: one place in this many.
+_PLACES_PER_WATCHED = 8
+
 # How many queries measure the recall, and by how many standard errors it must clear its target.
 _N_PROBES = 256
 _STANDARD_ERRORS = 3
@@ -212,7 +215,7 @@ class NeighbourGraph:
     def _walk(
         self, asked: DataFrame, n_asked: int, pool: list[int], width: int, k: int
     ) -> DataFrame:
-        """Each query's result, once its beam has nothing left to expand.
+        """Each query's result, once expanding its whole beam no longer changes the head of it.
 
         A query's *trail* is its shortlist, in which unexpanded nodes are fresh, with the nodes it
         has ``visited`` and those of them that are ``pending`` to be measured.
@@ -220,6 +223,7 @@ class NeighbourGraph:
         targets = _sized(asked.select("owner", "target"), n_asked, 8 * self.n_dimensions)
         n_entries = min(len(pool), max(1, width // _PLACES_PER_ENTRY))
         trails, n_pending = _first_trails(asked, pool, n_entries), n_asked * (n_entries + 1)
+        n_expanded = 0
         with successive_tables() as store:
             for hop in count():
                 reached = _sized(trails.selectExpr("owner", "explode(pending) AS node"), n_pending)
@@ -227,8 +231,10 @@ class NeighbourGraph:
                 measured = map_batches(pairs, partial(_measure, beam_width=width), SHORTLIST)
                 beams = shortlists.merge(measured.union(trails.select(measured.columns)), width)
 
+                n_watched = max(k + 1, width // _PLACES_PER_WATCHED) if n_expanded == width else width
                 n_expanded = min(width, _FIRST_EXPANDED * _EXPANSION_GROWTH**hop)
-                steps = _sized(_best_unexpanded(beams, n_expanded), n_asked * (n_expanded + width))
+                chosen = _best_unexpanded(beams, n_expanded, n_watched)
+                steps = _sized(chosen, n_asked * (n_expanded + width))
                 onward = _next_trails(self.nodes.select("node", "links").join(steps, "node"), trails)
                 trails = store(compact(onward, n_asked * width * self.max_links // 4))
                 n_pending, n_going = trails.agg(F.sum(F.size("pending")), F.count_if("goes_on")).first()
@@ -252,8 +258,11 @@ def _first_trails(asked: DataFrame, pool: list[int], n_entries: int) -> DataFram
     )
 
 
-def _best_unexpanded(beams: DataFrame, n_expanded: int) -> DataFrame:
-    """A row for each ``node`` to expand. A query's first row carries its ``beam`` along."""
+def _best_unexpanded(beams: DataFrame, n_expanded: int, n_watched: int) -> DataFrame:
+    """A row for each ``node`` that a query ``expands``, if one of its first ``n_watched`` is fresh.
+
+    Every query has a first row, which carries its ``beam`` along.
+    """
     chosen = F.expr(f"slice(filter(ids, (id, at) -> fresh[at]), 1, {n_expanded})")
     n_passed = F.expr("int(zeroifnull(array_position(ids, try_element_at(chosen, -1))))")
     fresh = "concat(array_repeat(false, n_passed), slice(fresh, n_passed + 1, size(ids))) AS fresh"
@@ -264,7 +273,7 @@ def _best_unexpanded(beams: DataFrame, n_expanded: int) -> DataFrame:
         .selectExpr(
             "owner",
             "node",
-            "n_passed > 0 AS expands",
+            f"array_contains(slice(fresh, 1, {n_watched}), true) AS expands",
             f"IF(nth = 0, struct(ids, distances, {fresh}), NULL) AS beam",
         )
     )
