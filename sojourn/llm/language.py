@@ -21,7 +21,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.concurrency import together
 from sojourn.llm.tables import least_weight_within, let, materialise, texts_of, whole_text
 from sojourn.llm.tasks import (
     Batches,
@@ -199,8 +198,7 @@ def fit_languages(
     # What was seen only once stands for what has not been seen at all (Good, 1953).
     recurs = (F.col("size") == max_gram) & (F.col("n") > 1) & (frequency >= _USUAL_FREQUENCY)
     shares = kept.groupBy("lang").agg(F.sum(F.when(recurs, frequency).otherwise(0.0)))
-    stored, usual = together(labelled.sparkSession, [partial(materialise, features), shares.collect])
-    return LanguageModel(stored, max_gram, dict(usual))
+    return LanguageModel(materialise(features), max_gram, dict(shares.collect()))
 
 
 def _common_words(model: LanguageModel) -> _CommonWords:
@@ -236,7 +234,8 @@ def _word_scores(words: DataFrame, model: LanguageModel) -> DataFrame:
 
     That is its length if it is usual, and else the part of it that its usual longest n-grams make.
     """
-    size, features = F.col("size"), model.features
+    # The table is many times larger in memory than on disk, where Spark would judge it small.
+    size, features = F.col("size"), model.features.hint("merge")
     features = features.withColumn("is_usual", F.col("frequency") >= _USUAL_FREQUENCY)
     whole = features.where(size == _WHOLE_WORD).selectExpr("feature AS word", "gains", "is_usual")
     looked_up = checkpoint(words.join(whole, "word", "left"))
@@ -277,7 +276,7 @@ def _add_pending(texts: DataFrame, model: LanguageModel) -> DataFrame:
     pending = texts.select("row", F.explode("pending").alias("word"))
     added = (
         Grouping.measure(pending, "word")
-        .attach(pending, _word_scores(pending.select("word").distinct(), model))
+        .attach(pending, _word_scores(pending.select("word").distinct(), model).hint("merge"))
         .select("row", "n_usual", F.posexplode("gains").alias("place", "entry"))
         .withColumn("n_usual", F.expr("IF(place = 0, n_usual, NULL)"))
         .groupBy("row", "entry.lang")
@@ -381,8 +380,8 @@ def foreign_texts(docs: DataFrame, min_likeness: float = 0.4, n_folds: int = 2)
     Raises:
         ValueError: If there are texts with letters, but none of them has a label.
     """
-    texts = docs.select("doc_id", whole_text().alias("text"), F.col("lang").cast("string"))
-    fold, has_letter = F.pmod(F.xxhash64("text"), F.lit(n_folds)), F.col("text").rlike(r"\p{L}")
+    texts = docs.select("doc_id", "text", F.col("lang").cast("string"))
+    fold, has_letter = F.pmod(F.xxhash64("text"), F.lit(n_folds)), whole_text().rlike(r"\p{L}")
 
     def judge(number: int) -> tuple[DataFrame, list[str]]:
         model, own = fit_languages(texts.where(fold != number)), texts.where(fold == number)
@@ -391,7 +390,7 @@ def foreign_texts(docs: DataFrame, min_likeness: float = 0.4, n_folds: int = 2)
         scored = identify_languages(own.where(is_judged), model, min_likeness)
         return checkpoint(scored.where("score = 0").select("doc_id")), model.languages
 
-    foreign, learned = zip(*together(docs.sparkSession, (partial(judge, n) for n in range(n_folds))))
+    foreign, learned = zip(*map(judge, range(n_folds)))
     if not any(learned) and not texts.where(has_letter).isEmpty():
         raise ValueError("no text has a label in the column lang, so no language can be learned")
     return reduce(DataFrame.union, foreign)
