@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from functools import cache, partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -60,7 +59,9 @@ def _pack(sides: tuple[Tokens, Tokens]) -> Columns:
 def _unpack(texts: pa.RecordBatch, id_type: str) -> list[Tokens]:
     sides = []
     for side in _SIDES:
-        (ids, _), (closes, offsets) = (bytes_of(texts[f"{side}_{part}"]) for part in ("ids", "closes"))
+        (ids, _), (closes, offsets) = (
+            bytes_of(texts[f"{side}_{part}"]) for part in ("ids", "closes")
+        )
         sides.append(Tokens(ids.view(id_type), closes.view(bool), offsets))
     return sides
 
@@ -146,7 +147,9 @@ def _describe(texts: pa.RecordBatch, id_type: str, n_ids: int) -> Columns:
     merged = np.empty(len(is_b), np.int64)
     merged[~is_b], merged[is_b] = a_marks * n_ids + a.ids, b_marks * n_ids + b.ids
     data, offsets = bytes_of(_numerals(n_ids).take(merged))
-    return {"text_id": texts["text_id"], "groups": binaries_of(offsets[a.offsets + b.offsets], data)}
+    return {
+        "text_id": texts["text_id"], "groups": binaries_of(offsets[a.offsets + b.offsets], data)
+    }
 
 
 @dataclass(frozen=True)

@@ -106,7 +106,11 @@ class Tagger:
 
 
 def fit(
-    features: np.ndarray, tags: np.ndarray, sequences: np.ndarray, is_latent: np.ndarray, ridge: float
+    features: np.ndarray,
+    tags: np.ndarray,
+    sequences: np.ndarray,
+    is_latent: np.ndarray,
+    ridge: float,
 ) -> Tagger:
     """Minimise the ``surprise`` plus ``ridge`` times half the squared weights.
 

@@ -69,7 +69,7 @@ class Shard:
         raise OverflowError("no free slot within reach")
 
     def admit(self, keys: np.ndarray) -> np.ndarray:
-        """Add the keys that miss, as if one by one: a later key may hit what an earlier one left."""
+        """Add the keys that miss, as if one by one: a key may hit what an earlier one left."""
         prints, buckets = self._locate(keys)
         traces = np.minimum(buckets, self._other(buckets, prints)) << 16 | prints
         firsts = np.unique(traces, return_index=True)[1]

@@ -138,7 +138,10 @@ def _neighbourhoods(lists: DataFrame, degree: int) -> DataFrame:
             F.expr("collect_list(IF(fresh, NULL, link)) AS old"),
         )
         .selectExpr(
-            "node", "nearest", "array_union(new, old) AS links", "size(array_distinct(new)) AS n_new"
+            "node",
+            "nearest",
+            "array_union(new, old) AS links",
+            "size(array_distinct(new)) AS n_new",
         )
     )
 
@@ -147,7 +150,9 @@ def _join_locally(hoods: pa.Table, members: pa.Table, degree: int) -> pa.Table:
     """In each of a block's neighbourhoods, find the pairs with a new member that beat a radius."""
     (members,) = members.sort_by("node").combine_chunks().to_batches()
     (hoods,) = hoods.sort_by("n_new").combine_chunks().to_batches()
-    nodes, radii, points = members["node"].to_numpy(), members["radius"].to_numpy(), _restore(members)
+    nodes, radii, points = members["node"].to_numpy(), members["radius"].to_numpy(), _restore(
+        members
+    )
     linked = np.searchsorted(nodes, hoods["links"].flatten().to_numpy())
     sizes, n_new = hoods["links"].value_lengths().to_numpy(), hoods["n_new"].to_numpy()
     # Smaller neighbourhoods are padded with their last member.
@@ -159,7 +164,9 @@ def _join_locally(hoods: pa.Table, members: pa.Table, degree: int) -> pa.Table:
         some, n_first = groups[start:end], n_new[start]
         squares = _squared_distances(points[some], n_first)
         reach = radii[some] ** 2
-        group, new, other = np.nonzero(squares < np.maximum(reach[:, :n_first, None], reach[:, None]))
+        group, new, other = np.nonzero(
+            squares < np.maximum(reach[:, :n_first, None], reach[:, None])
+        )
         found.append((some[group, new], some[group, other], np.sqrt(squares[group, new, other])))
     ones, others, apart = map(np.concatenate, zip(*found))
 

@@ -2,8 +2,8 @@
 
 The filter holds the digest of every live text; see ``cuckoo``. A document that misses it is new,
 and its text is stored without any comparison. One that hits is compared, byte for byte, with the
-stored texts of its digest. These are bucketed by digest, so only the hits are shuffled to meet them.
-Neither a false hit nor two texts with one digest can therefore change the result.
+stored texts of its digest. These are bucketed by digest, so only the hits are shuffled to meet
+them. Neither a false hit nor two texts with one digest can therefore change the result.
 """
 
 import uuid
@@ -146,7 +146,9 @@ class DuplicateIndex:
             name = self._write("members", by_id.attach(members, ids, "left_anti"))
             staying, leaving = self._read("members", [name]), by_id.attach(members, ids)
             dead, unused = (
-                leaving.select(key).distinct().join(staying.select(key).distinct(), key, "left_anti")
+                leaving.select(key)
+                .distinct()
+                .join(staying.select(key).distinct(), key, "left_anti")
                 for key in ("text_id", "digest")
             )
             buried = [*self._state["dead"], self._write("dead", dead)]
@@ -171,7 +173,11 @@ class DuplicateIndex:
         last = F.max(F.struct("doc_id", "row_id")).alias("last")
         sizes = checkpoint(members.groupBy("text_id").agg(last, F.count("*").alias("group_size")))
         return Grouping.measure(members, "text_id").attach(members, sizes).selectExpr(
-            "doc_id", "last.doc_id AS keep_id", "group_size", "row_id = last.row_id AS kept", "digest"
+            "doc_id",
+            "last.doc_id AS keep_id",
+            "group_size",
+            "row_id = last.row_id AS kept",
+            "digest",
         )
 
     def _verify(self, hits: DataFrame, parts: list[str]) -> DataFrame:
@@ -179,7 +185,9 @@ class DuplicateIndex:
         arrived = hits.withColumnRenamed("text", "arrived")
         stored = [self._buckets.read(f"{self._folder}/{name}") for name in parts]
         met = (texts.join(arrived, "digest") for texts in stored or [self._read("texts")])
-        compared = reduce(DataFrame.union, met).selectExpr("row", "text_id", "text = arrived AS same")
+        compared = reduce(DataFrame.union, met).selectExpr(
+            "row", "text_id", "text = arrived AS same"
+        )
         # Filtering before the checkpoint would make the text a join key, and shuffle the buckets.
         return self._live(checkpoint(compared).where("same")).select("row", "text_id")
 
@@ -194,7 +202,9 @@ class DuplicateIndex:
         return F.concat_ws(":", F.lit(self._state["version"]), row)
 
     def _store_texts(self, arrivals: DataFrame) -> str:
-        name, texts = f"texts-{uuid.uuid4().hex}", arrivals.select("digest", self._name("row"), "text")
+        name, texts = f"texts-{uuid.uuid4().hex}", arrivals.select(
+            "digest", self._name("row"), "text"
+        )
         self._buckets.write(self._buckets.deal(texts), f"{self._folder}/{name}")
         return name
 
@@ -215,7 +225,9 @@ class DuplicateIndex:
             "filter": [self._write("filter", sieve.shards)],
             "filter_size": [sieve.n_shards, sieve.n_buckets, sieve.n_keys],
         }
-        files.write_json(self._spark, f"{self._folder}/manifests/{state['version']:09d}.json", state)
+        files.write_json(
+            self._spark, f"{self._folder}/manifests/{state['version']:09d}.json", state
+        )
         self._state = state
 
 

@@ -44,7 +44,7 @@ COMMON_FREQUENCY = 1e-5
 MAX_BROADCAST_BYTES = 32 * 1024**2
 _ENTRY_BYTES = 32
 
-# A feature is usual if some language has it this often, which strings of random letters never reach.
+# A feature is usual if some language has it this often, which random letters never reach.
 _USUAL_FREQUENCY = 1e-5
 
 # A task holds at most this many scores of a text in a language.
@@ -262,7 +262,10 @@ def _word_scores(words: DataFrame, model: LanguageModel) -> DataFrame:
             _exact_sum("n_usual", 6).alias("n_usual"),
         )
         .select(
-            "word", "n_usual", F.size(longest).alias("n_known"), F.inline(F.flatten(longest["gains"]))
+            "word",
+            "n_usual",
+            F.size(longest).alias("n_known"),
+            F.inline(F.flatten(longest["gains"])),
         )
         .groupBy("word", "n_usual", "lang")
         .agg((_exact_sum("gain") / F.max("n_known")).alias("gain"))
@@ -318,9 +321,9 @@ def identify_languages(
     Args:
         docs: ``doc_id`` and ``text``.
         model: What ``fit_languages`` learned.
-        min_likeness: Even gibberish is far closer to one language than to the others, if it is long.
-            So a text scores 0 unless the share of its letters in usual words and n-grams is at least
-            this fraction of what is expected in its language.
+        min_likeness: Even gibberish is far closer to one language than to the others, if it is
+            long. So a text scores 0 unless the share of its letters in usual words and n-grams is
+            at least this fraction of what is expected in its language.
 
     Returns:
         ``doc_id``, ``lang_pred`` and ``score``: the language's posterior probability times the

@@ -230,14 +230,18 @@ def _word_suffixes(piece: pa.RecordBatch, min_words: int, depth: int) -> Columns
     data, bounds = bytes_of(split.flatten())
     is_word = np.diff(bounds) > 0
     words = mix(RangeHasher(data)(bounds[:-1], bounds[1:])[is_word], 0).view(np.uint64)
-    offsets = np.searchsorted(np.asarray(split.value_parent_indices())[is_word], range(len(piece) + 1))
+    offsets = np.searchsorted(
+        np.asarray(split.value_parent_indices())[is_word], range(len(piece) + 1)
+    )
     anchors, rows, _, _ = stretches_of(words, offsets, min_words, depth)
     rows = np.append(rows, np.unique(rows))
     own = piece["doc_id"].to_numpy()[rows[len(anchors) :]]
     return {
         "doc_id": piece["doc_id"].take(rows),
         "suffix": np.append(RangeHasher(words)(anchors, anchors + depth), own),
-        "balance": np.append(np.full(len(anchors), -1), np.bincount(rows)[rows[len(anchors) :]] - 1),
+        "balance": np.append(
+            np.full(len(anchors), -1), np.bincount(rows)[rows[len(anchors) :]] - 1
+        ),
     }
 
 

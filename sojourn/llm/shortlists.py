@@ -8,7 +8,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sojourn.llm.tasks import Batches, Columns, expand, lists_of, map_stream, run_bounds
 from sojourn.session import shuffle_partitions

@@ -106,7 +106,8 @@ def _agreeing_bits(max_distance: int, n_agreeing: int) -> Column:
 def _to_inner_anchors(members: DataFrame, crowded: DataFrame, max_distance: int) -> DataFrame:
     """Divide each crowded anchor by the half of the fingerprint that it does not cover.
 
-    At distance 3, four copies of each member make 256 times smaller groups, and twenty 65,536 times.
+    At distance 3, four copies of each member make 256 times smaller groups, and twenty 65,536
+    times.
     """
     n_parts = F.col("n_parts")
     masks = (
@@ -140,7 +141,9 @@ def deal_into_cells(prints: DataFrame, max_distance: int, cell_size: int) -> Dat
     probe = members.where(F.xxhash64("simhash") % one_in == 0)
     crowded, cell = crowds_in(probe), F.col("anchor")
     if not crowded.isEmpty():
-        members, probe = (_to_inner_anchors(rows, crowded, max_distance) for rows in (members, probe))
+        members, probe = (
+            _to_inner_anchors(rows, crowded, max_distance) for rows in (members, probe)
+        )
         n_parts = F.coalesce("n_parts", F.lit(1))
         members = look_up(members, crowds_in(probe), ["anchor"], "left").withColumn(
             "other_part", F.explode(F.sequence(F.lit(0), n_parts - 1))

@@ -59,7 +59,9 @@ class TokenizerPair:
     """
 
     def __init__(self, a_path: str, b_path: str):
-        self._a = Tokenizer.from_str(json.dumps(Vocabulary(a_path).definition | {"added_tokens": []}))
+        self._a = Tokenizer.from_str(
+            json.dumps(Vocabulary(a_path).definition | {"added_tokens": []})
+        )
         self._b = SentencePieceProcessor(model_file=b_path)
         self._splitter = WordSplitter(self._a)
         self._labels = token_labels(self._a.get_vocab(), as_bytes=True), _piece_labels(self._b)

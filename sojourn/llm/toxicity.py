@@ -89,7 +89,8 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_documents: int) ->
         .agg(F.max("toxic").alias("toxic"))
     )
     toxic, clean = (
-        hash_sample(verdicts.where(kind), max_documents, "doc_id") for kind in ("toxic", "NOT toxic")
+        hash_sample(verdicts.where(kind), max_documents, "doc_id")
+        for kind in ("toxic", "NOT toxic")
     )
     sample = checkpoint(texts_of(docs).join(F.broadcast(toxic.union(clean)), "doc_id"))
     signatures = map_batches(sample, _signatures, "doc_id long, signature long", by_size())
@@ -251,8 +252,8 @@ def score_toxicity(docs: DataFrame, tagger: crf.Tagger) -> DataFrame:
     """Run forward-backward over each whole text, without a shuffle. Only the text is looked at.
 
     A text without words, null included, scores 0 and has no spans. Rows are independent, so null
-    and repeated ids pass through; other columns are ignored. A very long text is one sequence, which
-    one task holds in some tens of times its size of memory.
+    and repeated ids pass through; other columns are ignored. A very long text is one sequence,
+    which one task holds in some tens of times its size of memory.
 
     Returns:
         ``doc_id``; ``score``, the chance that at least one of the suspect words is toxic, or else

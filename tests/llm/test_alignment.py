@@ -93,7 +93,9 @@ def test_odd_rows_whichever_pairs_are_broadcast(spark, paths, monkeypatch, broad
     aligned = alignment.align_tokenizers(docs_of(spark, rows), *paths)
     assert aligned.texts.count() == len({text or "" for _, text in rows})
     assert_rows(aligned.pairs, pairs)
-    assert_rows(aligned.per_document(aligned.measures().join(aligned.groups(), "text_id")), documents)
+    assert_rows(
+        aligned.per_document(aligned.measures().join(aligned.groups(), "text_id")), documents
+    )
     assert documents[-2] == (50, 0, 0, 0, 0, 0, 0, "")
 
 
@@ -104,7 +106,9 @@ def test_a_huge_group_is_counted_without_listing_its_links(spark, paths):
     n_links = sum(n_a * n_b for n_a, n_b in sizes)
     assert n_links > 2**32
     measures = alignment.align_tokenizers(docs_of(spark, [(1, text)] * 2), *paths).measures()
-    assert_rows(measures.select("n_links", "n_best", "count_sum"), [(n_links, n_links, 2 * n_links)])
+    assert_rows(
+        measures.select("n_links", "n_best", "count_sum"), [(n_links, n_links, 2 * n_links)]
+    )
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]], ids=["no rows", "no tokens"])
@@ -116,5 +120,7 @@ def test_nothing_to_align(spark, paths, rows):
 
 def test_the_query_matches_the_libraries(spark, small_sample, paths, either_plan):
     documents, _ = align_by_hand(sample_rows(small_sample, "documents", "doc_id", "text"), paths)
-    expected = [(*row, text and hashlib.sha256(text.encode()).hexdigest()) for *row, text in documents]
+    expected = [
+        (*row, text and hashlib.sha256(text.encode()).hexdigest()) for *row, text in documents
+    ]
     assert_rows(queries.tokenizer_alignment(spark, small_sample), expected)

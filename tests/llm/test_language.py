@@ -82,7 +82,11 @@ def test_a_word_seen_once_in_a_large_corpus_is_known(spark):
 
 @pytest.mark.parametrize(
     ("bound", "value", "min_hot_rows"),
-    [("COMMON_FREQUENCY", 0.004, 10**6), ("COMMON_FREQUENCY", 2.0, 1), ("MAX_BROADCAST_BYTES", 900, 1)],
+    [
+        ("COMMON_FREQUENCY", 0.004, 10**6),
+        ("COMMON_FREQUENCY", 2.0, 1),
+        ("MAX_BROADCAST_BYTES", 900, 1),
+    ],
 )
 def test_scores_do_not_depend_on_what_is_broadcast(spark, monkeypatch, bound, value, min_hot_rows):
     monkeypatch.setattr(language, bound, value)
@@ -122,7 +126,9 @@ def test_any_number_of_labels_is_answered(spark):
     labelled = [(f"l{n:04d}", prose(n, 4)) for n in range(1200)]
     texts = [labelled[n][1] for n in (0, 700, 1199)]
     expected = [(n, *row) for n, row in enumerate(predict_by_hand(labelled, texts, 0))]
-    assert_rows(identify_languages(docs_of(spark, enumerate(texts)), fit(spark, labelled)), expected)
+    assert_rows(
+        identify_languages(docs_of(spark, enumerate(texts)), fit(spark, labelled)), expected
+    )
 
 
 @pytest.mark.parametrize("max_bytes", [0, 2**20], ids=["joined", "broadcast"])

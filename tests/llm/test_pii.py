@@ -126,7 +126,9 @@ def test_labelers_read_a_long_span_to_its_end(spark):
     filler = prose(1, 20_000).replace(" ", "")
     values = [f"{filler}7", f"{filler}-changeme", "ab1" * 100_000, "ab1" * 100_000 + "x"]
     docs = docs_of(spark, [(n, f"password={value}") for n, value in enumerate(values)])
-    labelers = {name: pii.LABELERS[name] for name in ("letters_and_digits", "repetition", "placeholder")}
+    labelers = {
+        name: pii.LABELERS[name] for name in ("letters_and_digits", "repetition", "placeholder")
+    }
     found = pii.find_personal_data(docs, pii.fit_span_classifier(docs_of(spark, []), labelers))
     spans = [[("secret", 9, 9 + len(value), False)] for value in values]
     assert_rows(found, enumerate([spans[0], [], [], spans[3]]))

@@ -74,7 +74,9 @@ def test_a_stage_by_itself_takes_odd_rows_and_empty_tables(spark, folder, name,
 def test_the_language_stage_by_itself_takes_odd_rows_and_empty_tables(spark, folder):
     stage, rows = corpus_pipeline.keep_known_languages, odd_rows()
     # Variants in every fold make the words of each odd text known.
-    variants = [(-1, f"{text}{' ' * n}") for _, text in rows if text and text.strip() for n in range(8)]
+    variants = [
+        (-1, f"{text}{' ' * n}") for _, text in rows if text and text.strip() for n in range(8)
+    ]
     corpus = docs_of(spark, rows + variants, lang=["aa"] * len(rows + variants))
     kept = stage(spark, corpus, folder).where("doc_id IS DISTINCT FROM -1").select("doc_id")
     assert_rows(kept, [(n,) for n, _ in rows if n not in {None, 1000, 1001, 1002, 1003}])

@@ -89,7 +89,9 @@ def test_a_very_crowded_anchor_loses_no_link(spark):
         prints[n] = pick.getrandbits(32) << 32
         prints[n + 1] = prints[n] ^ sum(1 << bit for bit in pick.sample(range(30, 64), 2 + n % 3))
     rows = [(doc_id, signed(value)) for doc_id, value in prints.items()]
-    linked = simhash.link_fingerprints(spark.createDataFrame(rows, "doc_id long, simhash long"), 3, 4)
+    linked = simhash.link_fingerprints(
+        spark.createDataFrame(rows, "doc_id long, simhash long"), 3, 4
+    )
     assert_rows(linked.select("doc_id", "component_id"), groups_by_hand(prints, 3).items())
 
 

@@ -37,7 +37,9 @@ def variants_by_hand(counts: dict[str, int], ratio: float = 5) -> list[tuple]:
     def root(word: str) -> str:
         return root(forms[word]) if forms[word] else word
 
-    return [(w, forms[w], root(w), n, len(near[w]), counts.get(forms[w])) for w, n in counts.items()]
+    return [
+        (w, forms[w], root(w), n, len(near[w]), counts.get(forms[w])) for w, n in counts.items()
+    ]
 
 
 def vocabulary_of(spark, rows):
@@ -57,7 +59,9 @@ def test_prefixes_and_their_numbers_match_one_to_one(spark):
     prefixes, nodes = map(set, zip(*numbered))
     assert len(numbered) == len(prefixes) == len(nodes) and ROOT not in nodes
     holders = Counter(word[:size] for word in words for size in range(1, len(word) + 1))
-    assert all(len(path) == len(word) or holders[word[: len(path) + 1]] == 1 for word, path in paths)
+    assert all(
+        len(path) == len(word) or holders[word[: len(path) + 1]] == 1 for word, path in paths
+    )
 
 
 @pytest.mark.parametrize(("seed", "ratio"), [(1, 5), (2, 1.5)])

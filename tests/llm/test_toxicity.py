@@ -63,7 +63,9 @@ def test_forward_backward_matches_all_taggings(tokens, transition):
 def all_taggings(emissions: np.ndarray, transition: float) -> tuple[np.ndarray, np.ndarray]:
     """Every tagging of one sequence, the empty one first, and the chance of each."""
     taggings = np.array(list(product([0, 1], repeat=len(emissions))))
-    weights = np.exp(taggings @ emissions + transition * (taggings[:, 1:] * taggings[:, :-1]).sum(1))
+    weights = np.exp(
+        taggings @ emissions + transition * (taggings[:, 1:] * taggings[:, :-1]).sum(1)
+    )
     return taggings, weights / weights.sum()
 
 
@@ -75,7 +77,9 @@ def test_the_likelihood_of_latent_tags_and_its_slopes_match_all_taggings():
     point = np.random.default_rng(0).normal(-2, 1, 8)
     known = np.repeat([0, 1], [4, 3]), np.arange(7) % 6 > 0, np.array([True, False])
     loss, *slopes = crf.surprise(point[:-1], point[-1], *known)
-    differences = [(by_hand(point + step) - by_hand(point - step)) / 2e-6 for step in 1e-6 * np.eye(8)]
+    differences = [
+        (by_hand(point + step) - by_hand(point - step)) / 2e-6 for step in 1e-6 * np.eye(8)
+    ]
     assert loss == pytest.approx(by_hand(point))
     assert np.append(*slopes) == pytest.approx(differences, abs=1e-6)
 
