@@ -105,7 +105,9 @@ def dated_states(
     """
     start, row_id = CUSTODY_ORDER
     interval = (start, "dt_fin_situ_penit", row_id)
-    states = restrict(in_custody(custody_history).select(FILE, *interval, *details), followed, files)
+    states = restrict(
+        in_custody(custody_history).select(FILE, *interval, *details), followed, files
+    )
     return with_state_dates(files.distinct(states, CUSTODY_ORDER), files, *interval, recorded=rule)
 
 

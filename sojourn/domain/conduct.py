@@ -21,7 +21,7 @@ MARK_KINDS = ("discipline", "escape", "no_return")
 
 
 def _disciplinary_spans(categorised_cells: DataFrame) -> DataFrame:
-    """Each cell that was ever disciplinary, with the ``spans`` in which it was; one a day at most."""
+    """Each cell that was ever disciplinary, with its ``spans`` as such: one a day at most."""
     is_disciplinary = holds("cd_categ_admin_place = 'DISC'")
     days = categorised_cells.groupBy(CELL, F.col("date_debut").alias("opens")).agg(
         F.max_by(is_disciplinary, "id_ugc_histo").alias("is_disciplinary")
@@ -43,8 +43,8 @@ def conduct_marks(
 ) -> DataFrame:
     """The conduct record: one row per file, ``kind`` of mark and day ``dt_marque``.
 
-    ``periods`` are the ``housed_periods`` with ``id_ugc_ref``. Only the days that a period spends in
-    a cell while it is disciplinary are ever listed.
+    ``periods`` are the ``housed_periods`` with ``id_ugc_ref``. Only the days that a period spends
+    in a cell while it is disciplinary are ever listed.
     """
     overlapping = F.expr("filter(spans, s -> greatest(since, s.opens) < least(until, s.closes))")
     days = F.sequence(F.greatest("since", "opens"), F.date_sub(F.least("until", "closes"), 1))
@@ -53,7 +53,9 @@ def conduct_marks(
         .select(FILE, "since", "until", F.inline(overlapping))
         .select(FILE, F.explode(days))
     )
-    escapes = custody_history.where("top_evade = '1'").select(FILE, F.to_date("dt_debut_situ_penit"))
+    escapes = custody_history.where("top_evade = '1'").select(
+        FILE, F.to_date("dt_debut_situ_penit")
+    )
     absences = leave_requests.where("dt_retour IS NULL").select(FILE, F.to_date("dt_sortie"))
     traces = (rows.toDF(FILE, "dt_marque") for rows in (confined, escapes, absences))
     marks = stack(dict(zip(MARK_KINDS, traces, strict=True)), "kind")

@@ -21,7 +21,7 @@ REPORTED_MONTHS = (1, 6, 12, 24)
 
 
 def _entry_days(entries: DataFrame) -> DataFrame:
-    """Each day on which a ``person`` entered, the next such day, and the file if there is one only."""
+    """Each day on which a ``person`` entered, the next one, and the file if it is the only one."""
     days = entries.groupBy("person", F.col("dt_ecrou_initial").alias("entered")).agg(
         F.expr(f"IF(count(*) = 1, min({FILE}), NULL) AS only_file")
     )

@@ -99,7 +99,7 @@ class Run:
         return self.output.table(table.name, table.order, lambda: self._obtain(table, build), store)
 
     def share(self, rows: DataFrame, groups: Grouping) -> DataFrame:
-        """Compute rows once for several readers, keeping their groups if they are to be published."""
+        """Compute rows once for several readers, keeping their groups in a run that publishes."""
         return hand_over(rows, groups) if self.output else checkpoint(rows)
 
     def statistics(self, extract: str) -> Statistics:

@@ -75,7 +75,10 @@ class InquiryPlan:
         return self._run.stage(
             EARLY_RELEASES,
             lambda: reconciliation.reconcile_early_releases(
-                extracts["custody_history"], extracts["movements"], self._units.grants, self._last_day
+                extracts["custody_history"],
+                extracts["movements"],
+                self._units.grants,
+                self._last_day,
             ),
         )
 

@@ -246,8 +246,8 @@ def unit_merit_job(
 ) -> DataFrame:
     """Test whether admission to a pre-release unit goes by conduct.
 
-    Publishes ``h_cellule_red``, the conduct record ``conduite`` of every file, and the comparison as
-    a report and as ``merite_sas``, which it returns.
+    Publishes ``h_cellule_red``, the conduct record ``conduite`` of every file, and the comparison
+    as a report and as ``merite_sas``, which it returns.
     """
     study, out = _open_for_publishing(
         spark, folder, output, settings, inquiries.MERIT_INPUTS, resume, start_from

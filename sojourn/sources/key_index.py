@@ -28,7 +28,7 @@ _MAX_SCANS = 32
 
 
 def write_by_hash(rows: DataFrame, path: str, key: str, **details: object) -> None:
-    """Write a table for ``read_near``. Spark sizes the files, and spreads a hot key over several."""
+    """Write a table for ``read_near``. Spark sizes the files, and gives a hot key several."""
     spark, n_shards = rows.sparkSession, shuffle_partitions(rows.sparkSession)
     dealt = rows.withColumn("_key", F.col(key).cast("string")).hint("rebalance", "_key")
     place = F.expr(f"(bigint(pmod(hash(_key), {n_shards})) << 32) + hash(_key)")

@@ -15,8 +15,8 @@ def common_odds_ratio(tables: DataFrame, by: Sequence[str]) -> DataFrame:
         by: The columns that say which strata are pooled together.
 
     Returns:
-        The totals ``n_exposed``, ``n_unexposed``, ``exposed_cases`` and ``unexposed_cases``, and the
-        ``odds_ratio``, which is null where it would be infinite or undefined.
+        The totals ``n_exposed``, ``n_unexposed``, ``exposed_cases`` and ``unexposed_cases``, and
+        the ``odds_ratio``, which is null where it would be infinite or undefined.
     """
     cells = tables.selectExpr(
         *by,

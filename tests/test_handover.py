@@ -55,10 +55,14 @@ def test_no_stage_shuffles_the_table_before_it(spark, small_sample, tmp_path, mo
 
 
 def test_a_stage_runs_once_and_its_copy_goes_when_the_sorted_table_is_there(spark, tmp_path):
-    out, drawn = OutputFolder(spark, str(tmp_path)), F.expr("reflect('java.util.UUID', 'randomUUID')")
+    out, drawn = OutputFolder(spark, str(tmp_path)), F.expr(
+        "reflect('java.util.UUID', 'randomUUID')"
+    )
     rows = spark.range(1000).select("id", drawn.alias("drawn"))
     with out.publishing():
-        copy = out.table("t", ["drawn"], lambda: rows, lambda r: hand_over(r, Grouping.bounded("id")))
+        copy = out.table(
+            "t", ["drawn"], lambda: rows, lambda r: hand_over(r, Grouping.bounded("id"))
+        )
         handed, copies = rows_of(copy), copy.inputFiles()
     assert rows_of(out.read("t")) == handed
     assert copies and not any(Path(file.removeprefix("file:")).exists() for file in copies)
@@ -91,7 +95,9 @@ def test_one_scan_gives_the_count_the_hot_keys_and_the_figures(spark, monkeypatc
         assert [len(operators_of(query, "Range")) for query in taken] == [1]
     sizes = {key: [size for _, size in found] for key, found in large_keys.items()}
     assert (n_rows, figures) == (90_000, {"last": "89999"})
-    assert sizes == {"key": [pytest.approx(30_000, 0.1)], "cell": [pytest.approx(22_500, 0.1)], "id": []}
+    assert sizes == {
+        "key": [pytest.approx(30_000, 0.1)], "cell": [pytest.approx(22_500, 0.1)], "id": []
+    }
     nothing = gather_statistics(rows.where("id < 0"), {"key": F.lit(True)}, {"last": F.max("id")})
     assert nothing == (0, {"key": []}, {"last": None})
 
@@ -100,10 +106,14 @@ def test_statistics_are_gathered_once_and_not_again_on_resuming(
     spark, sample, small_sample, tmp_path, monkeypatch
 ):
     scanned, gather, output = [], base._gather, str(tmp_path)
-    monkeypatch.setattr(base, "_gather", lambda name, rows: scanned.append(name) or gather(name, rows))
+    monkeypatch.setattr(
+        base, "_gather", lambda name, rows: scanned.append(name) or gather(name, rows)
+    )
     jobs.whole_study_job(spark, small_sample, output, stop_after="h_situ_penale")
     jobs.whole_study_job(spark, small_sample, output, stop_after="eligible_ap")
-    Study.open(spark, small_sample, Settings(tables_from=output)).eligibility.sentence_states.count()
+    Study.open(spark, small_sample, Settings(tables_from=output)).eligibility.sentence_states.count(
+        
+    )
     assert scanned == ["sentence_history"]
     another_delivery = Study.open(spark, sample, Settings(tables_from=output)).run
     for _ in range(2):

@@ -79,7 +79,9 @@ def test_marks_are_the_days_on_which_the_cell_was_disciplinary_escapes_and_absen
 
 
 def test_a_mark_counts_from_the_next_day_until_it_is_forgotten(spark):
-    marked_on = {"today": "2021-03-01", "last": "2021-02-19", "old": "2021-02-18", "new": "2021-02-28"}
+    marked_on = {
+        "today": "2021-03-01", "last": "2021-02-19", "old": "2021-02-18", "new": "2021-02-28"
+    }
     marks = [(file, "escape", on) for file, on in marked_on.items()]
     marks.append(("last", "no_return", "2021-02-25"))
     housed = [(file, SITE, "2021-03-01", True, file in ("today", "last")) for file in marked_on]

@@ -215,7 +215,9 @@ def test_thousands_of_keys_read_a_small_share_and_a_few_keys_open_few_files(spar
 
     def look_up(step: int):
         with session_conf(spark, {"spark.sql.adaptive.enabled": "false"}):
-            found = stored.rows_for(spark.range(0, 6_000_000, step).selectExpr("string(id) AS file"))
+            found = stored.rows_for(
+                spark.range(0, 6_000_000, step).selectExpr("string(id) AS file")
+            )
             assert_rows(found, [(str(n), n or -1) for n in range(0, 6_000_000, step)])
         return found
 
