@@ -1,9 +1,10 @@
 """Approximate nearest neighbours by greedy search in a graph that ``descent`` builds.
 
-A query keeps a beam of the best nodes that it has found and follows their links to nodes that it has
-not visited, until its best finds stay the same. A larger table needs a wider beam for the same
-recall. So each search first tries a sample of its queries, whose true neighbours it finds by reading
-all nodes once, and widens the beam until enough of these turn up. Every answer comes from the graph.
+A query keeps a beam of the best nodes that it has found and follows their links to nodes that it
+has not visited, until its best finds stay the same. A larger table needs a wider beam for the same
+recall. So each search first tries a sample of its queries, whose true neighbours it finds by
+reading all nodes once, and widens the beam until enough of these turn up. Every answer comes from
+the graph.
 """
 
 import logging
@@ -203,7 +204,7 @@ class NeighbourGraph:
     def _with_own_nodes(self, queries: DataFrame) -> DataFrame:
         """Each query as ``owner`` and ``target``, with the ``own`` node of its vector, if any."""
         digest = F.xxhash64(F.col("vector").cast("array<double>")).alias("digest")
-        asked = queries.select(F.col("vec_id").alias("owner"), F.col("vector").alias("target"), digest)
+        asked = queries.select("vec_id", "vector", digest).toDF("owner", "target", "digest")
         own = self.nodes.groupBy(digest).agg(F.min("node").alias("own"))
         return Grouping.measure(asked, "digest").attach(asked, own, "left").drop("digest")
 
@@ -223,21 +224,23 @@ class NeighbourGraph:
         targets = _sized(asked.select("owner", "target"), n_asked, 8 * self.n_dimensions)
         n_entries = min(len(pool), max(1, width // _PLACES_PER_ENTRY))
         trails, n_pending = _first_trails(asked, pool, n_entries), n_asked * (n_entries + 1)
-        n_expanded = 0
+        vectors, links = (self.nodes.select("node", name) for name in ("vector", "links"))
+        n_expanded, head = 0, max(k + 1, width // _PLACES_PER_WATCHED)
         with successive_tables() as store:
             for hop in count():
                 reached = _sized(trails.selectExpr("owner", "explode(pending) AS node"), n_pending)
-                pairs = self.nodes.select("node", "vector").join(reached, "node").join(targets, "owner")
+                pairs = vectors.join(reached, "node").join(targets, "owner")
                 measured = map_batches(pairs, partial(_measure, beam_width=width), SHORTLIST)
                 beams = shortlists.merge(measured.union(trails.select(measured.columns)), width)
 
-                n_watched = max(k + 1, width // _PLACES_PER_WATCHED) if n_expanded == width else width
+                n_watched = head if n_expanded == width else width
                 n_expanded = min(width, _FIRST_EXPANDED * _EXPANSION_GROWTH**hop)
                 chosen = _best_unexpanded(beams, n_expanded, n_watched)
                 steps = _sized(chosen, n_asked * (n_expanded + width))
-                onward = _next_trails(self.nodes.select("node", "links").join(steps, "node"), trails)
+                onward = _next_trails(links.join(steps, "node"), trails)
                 trails = store(compact(onward, n_asked * width * self.max_links // 4))
-                n_pending, n_going = trails.agg(F.sum(F.size("pending")), F.count_if("goes_on")).first()
+                progress = trails.agg(F.sum(F.size("pending")), F.count_if("goes_on"))
+                n_pending, n_going = progress.first()
                 _log.debug("%d queries go on to %s nodes after hop %d", n_going, n_pending, hop)
                 if not n_going:
                     return materialise(compact(self._ranked(trails, k), n_asked * k))
