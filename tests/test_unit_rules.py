@@ -306,7 +306,8 @@ def test_the_admission_pool_on_its_boundary_days(spark):
         [(file, *person[:2]) for file, person in people.items()],
     ).selectExpr("*", "DATE '2023-01-01' AS dt_situ_penale", "1 AS id_situ_penale")
     history = study_of(spark, **UNIT, custody_history=states + entries).units.marked_history
-    pool = unit_use.admission_pool(history, sentences, FILES, day("2023-01-31"))
+    housed = unit_use.monthly_candidates(history, sentences, FILES, day("2023-01-31"))
+    pool = unit_use.admission_pool(housed)
     assert_rows(pool, [(SITE, day("2023-01-01"), 6, 2, 1, 1, 0.5)])
 
 
