@@ -51,7 +51,11 @@ def _settings(args: argparse.Namespace) -> Settings:
     settings = DEFAULTS
     if args.settings:
         settings = Settings.from_json(args.settings.read_text(encoding="utf-8"))
-    given = {"extraction_date": args.extraction_month, "tables_from": args.tables_from}
+    given = {
+        "extraction_date": args.extraction_month,
+        "tables_from": args.tables_from,
+        "bucketed": args.bucketed,
+    }
     return replace(settings, **{name: value for name, value in given.items() if value})
 
 
@@ -118,6 +122,7 @@ def _add_study_options(command: argparse.ArgumentParser, *, required: bool = Tru
     command.add_argument("--settings", type=Path, help="JSON file that overrides default settings")
     command.add_argument("--extraction-month", type=parse_extraction_month, metavar="YYMM")
     command.add_argument("--tables-from", metavar="FOLDER", help="reuse an earlier run's tables")
+    command.add_argument("--bucketed", action="store_true", help="publish tables in key buckets")
 
 
 def _parser() -> argparse.ArgumentParser:

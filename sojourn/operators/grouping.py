@@ -33,6 +33,9 @@ _SLICES_PER_TASK = 4
 # The smallest hot key is cut into no more slices than this, so that slices stay worth a task.
 _SLICES_PER_SMALL_HOT_KEY = 10
 
+# For each table that ``Grouping.rejoin`` made, the keys that it was split by and its two halves.
+_halves: WeakKeyDictionary = WeakKeyDictionary()
+
 Arguments = ParamSpec("Arguments")
 
 
@@ -69,8 +72,6 @@ class Grouping:
     finer: tuple[str, ...] = ()
     only_hot: bool = False
     n_rows: int | None = field(default=None, compare=False)
-    # For each result of ``apart``, its ordinary and its hot half.
-    _halves: WeakKeyDictionary = field(default_factory=WeakKeyDictionary, compare=False, repr=False)
 
     @classmethod
     def bounded(cls, *keys: str) -> "Grouping":
@@ -137,13 +138,22 @@ class Grouping:
         """
         if not self.hot or self.only_hot:
             return steps(rows, self)
-        is_hot = self._is_hot()
-        ordinary, hot = self._halves.get(rows) or (rows.where(~is_hot), rows.where(is_hot))
+        ordinary, hot = self.split(rows)
         ordinary = steps(ordinary, self.summarised())
-        hot = steps(hot, replace(self, only_hot=True))
-        result = ordinary.unionByName(hot)
-        self._halves[result] = ordinary, hot
-        return result
+        return self.rejoin(ordinary, steps(hot, replace(self, only_hot=True)))
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the ordinary keys and those of the hot ones, of which there must be some."""
+        split_by, halves = _halves.get(rows, (None, None))
+        if split_by == (self.measured, self.hot):
+            return halves
+        return rows.where(~self._is_hot()), rows.where(self._is_hot())
+
+    def rejoin(self, ordinary: DataFrame, hot: DataFrame) -> DataFrame:
+        """One table of both halves, which ``split`` gives back with their partitioning."""
+        rows = ordinary.unionByName(hot)
+        _halves[rows] = (self.measured, self.hot), (ordinary, hot)
+        return rows
 
     def distinct(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Drop repeated rows, given that rows with the same key and ``order`` values are copies.

@@ -1,23 +1,77 @@
-"""Storing a table between two stages so that the second finds its rows already grouped by key."""
+"""Storing a table between two stages so that the second finds its rows already grouped by key.
 
-from pyspark.sql import DataFrame
+Ordinary keys go into buckets. A hot key would fill one bucket, so its rows lie beside them in plain
+files of even size. All are Parquet files of one folder, which any other reader takes as one table.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from sojourn.operators.grouping import Grouping, key_by_key
 from sojourn.sources.buckets import Buckets, bucket_count
 from sojourn.sources.scratch import scratch_folder
 
 
+class Layout(NamedTuple):
+    """How a stored table is grouped, in plain values that can be kept as JSON.
+
+    Attributes:
+        key: The column whose hash picks a row's bucket.
+        n_buckets: The number of buckets.
+        hot: Fingerprints of the keys that are stored beside the buckets.
+    """
+
+    key: str
+    n_buckets: int
+    hot: list[int]
+
+
+def _buckets_for(rows: DataFrame, groups: Grouping, order: Sequence[str] = ()) -> Buckets:
+    spark, (key,) = rows.sparkSession, groups.keys
+    columns = rows.schema.toNullable().toDDL()
+    return Buckets(spark, columns, key, bucket_count(spark, groups.n_rows), tuple(order))
+
+
 @key_by_key
 def hand_over(rows: DataFrame, groups: Grouping) -> DataFrame:
     """Compute rows once into a scratch table, on whose key windows and joins need no shuffle.
 
     Rows that come from such a step lie in their buckets already, so writing them needs none either.
-    A hot key would fill one bucket: its rows are stored apart, in the slices they were worked on.
+    The rows of hot keys are stored in the slices they were worked on.
     """
-    spark, path, (key,) = rows.sparkSession, scratch_folder(rows.sparkSession, "stage"), groups.keys
+    spark, path = rows.sparkSession, scratch_folder(rows.sparkSession, "stage")
     if groups.only_hot:
         rows.write.parquet(path, compression="zstd")
         return spark.read.schema(rows.schema).parquet(path)
-    columns = rows.schema.toNullable().toDDL()
-    buckets = Buckets(spark, columns, key, bucket_count(spark, groups.n_rows))
+    buckets = _buckets_for(rows, groups)
     return buckets.write(buckets.deal(rows), path)
+
+
+def write_grouped(rows: DataFrame, groups: Grouping, order: Sequence[str], path: str) -> Layout:
+    """Add rows to an empty table, for later runs to take over. Each file is sorted by ``order``.
+
+    Hot keys are cut into ranges of ``order``, which is the only shuffle that grouped rows need.
+    """
+    buckets = _buckets_for(rows, groups, order)
+    ordinary, hot = groups.split(rows) if groups.hot else (rows, None)
+    buckets.write(buckets.deal(ordinary), path)
+    if groups.hot:
+        ranges = hot.select(*rows.columns).repartitionByRange(groups.n_slices, *order)
+        ranges.sortWithinPartitions(*order).write.parquet(path, "append", compression="zstd")
+    return Layout(buckets.key, buckets.count, sorted(groups.hot))
+
+
+def read_grouped(spark: SparkSession, path: str, schema: StructType, layout: Layout) -> DataFrame:
+    """All rows that ``write_grouped`` stored, in any session.
+
+    Steps that hold the same keys for hot need no shuffle of the ordinary ones. If other keys have
+    become hot since, the steps split the rows anew and give the same result.
+    """
+    buckets = Buckets(spark, schema.toNullable().toDDL(), layout.key, layout.n_buckets)
+    if not layout.hot:
+        return buckets.read(path)
+    as_stored = Grouping((layout.key,), frozenset(layout.hot))
+    return as_stored.rejoin(buckets.read(path), buckets.read_loose(path))

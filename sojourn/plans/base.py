@@ -42,7 +42,7 @@ class Table:
 def stamp_of(extracts: Extracts, settings: Settings) -> str:
     """Identifies a delivery and its settings, so that an outdated table is never reused."""
     signatures = [(name, extracts.signature(name)) for name in SCHEMAS]
-    description = repr((signatures, replace(settings, tables_from="")))
+    description = repr((signatures, replace(settings, tables_from="", bucketed=False)))
     return hashlib.sha256(description.encode()).hexdigest()
 
 
@@ -95,8 +95,8 @@ class Run:
         """
         if not self.publishes(table):
             return self._obtain(table, build, shared=shared)
-        store = groups and (lambda rows: hand_over(rows, groups()))
-        return self.output.table(table.name, table.order, lambda: self._obtain(table, build), store)
+        obtain = partial(self._obtain, table, build)
+        return self.output.table(table.name, table.order, obtain, groups)
 
     def share(self, rows: DataFrame, groups: Grouping) -> DataFrame:
         """Compute rows once for several readers, keeping their groups in a run that publishes."""

@@ -64,7 +64,8 @@ def _open_for_publishing(
     upstream = upstream or {}
     keep = {*upstream, *(earlier for name in start_from for earlier in _up_to(name))}
     extracts = Extracts(spark, folder)
-    out = OutputFolder(spark, output, stamp=stamp_of(extracts, settings), resume=resume, keep=keep)
+    stamp, bucketed = stamp_of(extracts, settings), settings.bucketed
+    out = OutputFolder(spark, output, stamp=stamp, resume=resume, keep=keep, bucketed=bucketed)
     also_needed = (names for table, names in upstream.items() if not out.has_table(table))
     extracts.check(sorted(set(inputs).union(*also_needed)))
     return Study(extracts, settings, out), out

@@ -96,7 +96,7 @@ def publish_table(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Write one table from the extracts, without those that lead up to it, and read it back."""
-    out = OutputFolder(spark, output)
+    out = OutputFolder(spark, output, bucketed=settings.bucketed)
     with out.publishing():
         Study(Extracts(spark, folder), settings, out, only=[table]).publish([table])
     return out.read(table.name)

@@ -1,9 +1,11 @@
 """Drills that show the jobs can be operated safely."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from sojourn.plans.eligibility import ELIGIBLE_FILES
-from sojourn.plans.jobs import whole_study_job
+from sojourn.plans.eligibility import CUSTODY_STATES, ELIGIBLE_FILES
+from sojourn.plans.jobs import eligibility_followup_job, whole_study_job
 from sojourn.settings import DEFAULTS, Settings
 from sojourn.sources.scratch import scratch_folder
 
@@ -15,3 +17,12 @@ def study_run_with_restart(
     output = scratch_folder(spark, "study")
     whole_study_job(spark, folder, output, settings, stop_after=ELIGIBLE_FILES.name)
     return whole_study_job(spark, folder, output, settings)
+
+
+def followup_resumed_from_buckets(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Stop a bucketed run after ``h_situ_penit``, and finish the follow-up from its buckets."""
+    output, settings = scratch_folder(spark, "study"), replace(settings, bucketed=True)
+    whole_study_job(spark, folder, output, settings, stop_after=CUSTODY_STATES.name)
+    return eligibility_followup_job(spark, folder, output, settings, resume=True)

@@ -44,6 +44,9 @@ class Settings:
         conduct_memory_days: For how long a mark of bad conduct counts against a candidate.
         tables_from: The output folder of an earlier run. Tables that it finished from the same
             extracts and settings are read from there instead of being worked out again.
+        bucketed: Whether to publish the tables of files and cells in buckets of their key. Each is
+            then written once and later runs read it without a shuffle, but it is only sorted
+            within each Parquet file.
     """
 
     extraction_date: date = parse_extraction_month(EXTRACTION_MONTH)
@@ -63,6 +66,7 @@ class Settings:
     raking_sweeps: int = 25
     conduct_memory_days: int = 365
     tables_from: str = ""
+    bucketed: bool = False
 
     def __post_init__(self) -> None:
         months = list(self.report_months)

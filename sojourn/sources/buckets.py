@@ -6,11 +6,16 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sojourn.session import shuffle_partitions
+from sojourn.sources import files
 
 _MIN_ROWS_PER_BUCKET = 10_000
 
+# Spark puts this before the bucket's number in a file's name, and into no other part's name.
+_BUCKET_MARK = "_"
+
 
 def bucket_count(spark: SparkSession, n_rows: int | None = None) -> int:
     """One bucket per shuffle partition, or fewer if that would scatter ``n_rows`` in tiny files."""
@@ -30,37 +35,46 @@ class Buckets:
         columns: The columns, in DDL.
         key: The column whose hash picks a row's bucket.
         count: The number of buckets.
+        order: The columns that sort each bucket, if more than the key.
     """
 
     spark: SparkSession
     columns: str
     key: str
     count: int
+    order: tuple[str, ...] = ()
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """One partition per bucket. Spark skips the shuffle if the rows already lie that way."""
         return rows.repartition(self.count, self.key)
 
     def write(self, dealt: DataFrame, path: str) -> DataFrame:
-        """Write rows whose partitions are buckets into a new folder, sorted, and read them back."""
+        """Add rows whose partitions are buckets to a folder, sorted, and read them back."""
         with self._as_table(path) as table:
             dealt.write.insertInto(table)
             return self.spark.table(table)
 
     def read(self, path: str) -> DataFrame:
-        """The table in a folder."""
+        """The buckets in a folder."""
         with self._as_table(path) as table:
             return self.spark.table(table)
 
+    def read_loose(self, path: str) -> DataFrame:
+        """The rows of the plain Parquet files that lie beside the buckets."""
+        every_file = self.spark.read.schema(self.columns).parquet(path)
+        return every_file.where(~F.col("_metadata.file_name").contains(_BUCKET_MARK))
+
     @contextmanager
     def _as_table(self, path: str) -> Iterator[str]:
         """Only a catalogue can tell Spark of buckets. Dropping the entry leaves the files alone."""
-        table = f"buckets_{uuid.uuid4().hex}"
+        table, order = f"buckets_{uuid.uuid4().hex}", ", ".join(self.order or [self.key])
         self.spark.sql(
-            f"CREATE TABLE {table} ({self.columns}) USING parquet OPTIONS (compression 'zstd') "
-            f"CLUSTERED BY ({self.key}) SORTED BY ({self.key}) INTO {self.count} BUCKETS "
+            f"CREATE TABLE {table} ({self.columns}) USING parquet "
+            f"OPTIONS (compression 'zstd', pathGlobFilter 'part-*{_BUCKET_MARK}*') "
+            f"CLUSTERED BY ({self.key}) SORTED BY ({order}) INTO {self.count} BUCKETS "
             "LOCATION {path}",
-            path=path,
+            # A catalogue would look for a relative path under its warehouse.
+            path=files.qualified(self.spark, path),
         )
         try:
             yield table

@@ -10,8 +10,11 @@ from pyspark.sql.types import StructType
 
 from sojourn.concurrency import background, together
 from sojourn.functions.logic import ColumnOrName
+from sojourn.operators.grouping import Grouping
+from sojourn.operators.handover import Layout, hand_over, read_grouped, write_grouped
 from sojourn.sources import files
 from sojourn.sources.delimited import write_delimited
+from sojourn.sources.literal import literal_table
 from sojourn.sources.scratch import scratch_folder, scratch_scope
 
 logger = logging.getLogger(__name__)
@@ -42,17 +45,30 @@ def write_table(rows: DataFrame, path: str, **details: object) -> None:
     write_receipt(rows, path, **details)
 
 
+def write_bucketed_table(
+    rows: DataFrame, groups: Grouping, order: Sequence[str], path: str, **details: object
+) -> None:
+    """Write a table in its groups, each file sorted, and then a receipt that tells the layout."""
+    # An empty part takes an earlier table's place, and tells the schema if no row follows.
+    write_parts(literal_table(rows.sparkSession, rows.schema), path)
+    layout = write_grouped(rows, groups, order, path)
+    write_receipt(rows, path, layout=layout._asdict(), **details)
+
+
 def read_receipt(spark: SparkSession, path: str) -> dict | None:
     """A table's receipt; None if the table is absent or was not written to its end."""
     return files.read_json(spark, f"{path}/{RECEIPT}")
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table written by ``write_table``, refusing one that is half written."""
+    """Read a written table, in its buckets if it has any, refusing one that is half written."""
     receipt = read_receipt(spark, path)
     if receipt is None:
         raise FileNotFoundError(f"no finished table at {path}")
-    return spark.read.schema(StructType.fromJson(receipt["schema"])).parquet(path)
+    schema = StructType.fromJson(receipt["schema"])
+    if "layout" in receipt:
+        return read_grouped(spark, path, schema, Layout(**receipt["layout"]))
+    return spark.read.schema(schema).parquet(path)
 
 
 class OutputFolder:
@@ -64,6 +80,7 @@ class OutputFolder:
         stamp: Identifies the inputs and settings of the run.
         resume: Whether to keep finished tables that carry the same stamp.
         keep: Names of tables to keep if they are finished, whatever they were made from.
+        bucketed: Whether to publish grouped tables in their buckets, instead of in key ranges.
 
     Attributes:
         reused: For each table delivered so far, whether it was kept as it was found.
@@ -77,6 +94,7 @@ class OutputFolder:
         stamp: str | None = None,
         resume: bool = False,
         keep: Collection[str] = (),
+        bucketed: bool = False,
     ):
         self.spark = spark
         self.path = path or scratch_folder(spark, "output")
@@ -84,6 +102,7 @@ class OutputFolder:
         self._stamp = stamp
         self._resume = resume
         self._keep = keep
+        self._bucketed = bucketed
         self._start: Callable[[Callable[[], None]], object] | None = None
 
     @contextmanager
@@ -112,12 +131,13 @@ class OutputFolder:
         name: str,
         order: Sequence[str],
         build: Callable[[], DataFrame],
-        hand_over: Callable[[DataFrame], DataFrame] | None = None,
+        groups: Callable[[], Grouping] | None = None,
     ) -> DataFrame:
         """Build a table and write it sorted, unless it can be kept, and return it.
 
-        While ``publishing``, the rows first pass through ``hand_over``, which makes them cheap to
-        read again. That copy is returned at once and the sort is made from it. Otherwise the sort
+        A bucketed folder stores a table that has ``groups`` once, as it lies. Any other folder
+        sorts across files. While ``publishing``, such a table is then first handed over in a
+        scratch copy, which is returned at once and from which the sort is made. Otherwise the sort
         repeats the steps after the last shuffle to find its ranges, and its result is read back.
         """
         path = f"{self.path}/{name}"
@@ -140,10 +160,14 @@ class OutputFolder:
             write_table(source.orderBy(*order), path, stamp=stamp)
             logger.info("wrote table %s", path)
 
-        if hand_over is None or self._start is None:
+        if groups and self._bucketed:
+            write_bucketed_table(rows, groups(), order, path, stamp=stamp)
+            logger.info("wrote table %s in buckets", path)
+            return read_table(self.spark, path)
+        if groups is None or self._start is None:
             write_sorted(rows)
             return read_table(self.spark, path)
-        copy = hand_over(rows)
+        copy = hand_over(rows, groups())
         self._start(partial(write_sorted, copy))
         return copy
 

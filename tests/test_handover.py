@@ -55,14 +55,10 @@ def test_no_stage_shuffles_the_table_before_it(spark, small_sample, tmp_path, mo
 
 
 def test_a_stage_runs_once_and_its_copy_goes_when_the_sorted_table_is_there(spark, tmp_path):
-    out, drawn = OutputFolder(spark, str(tmp_path)), F.expr(
-        "reflect('java.util.UUID', 'randomUUID')"
-    )
-    rows = spark.range(1000).select("id", drawn.alias("drawn"))
+    out = OutputFolder(spark, str(tmp_path))
+    rows = spark.range(1000).selectExpr("id", "reflect('java.util.UUID', 'randomUUID') AS drawn")
     with out.publishing():
-        copy = out.table(
-            "t", ["drawn"], lambda: rows, lambda r: hand_over(r, Grouping.bounded("id"))
-        )
+        copy = out.table("t", ["drawn"], lambda: rows, lambda: Grouping.bounded("id"))
         handed, copies = rows_of(copy), copy.inputFiles()
     assert rows_of(out.read("t")) == handed
     assert copies and not any(Path(file.removeprefix("file:")).exists() for file in copies)
@@ -73,7 +69,7 @@ def test_a_sort_that_fails_in_the_background_fails_the_run(spark, tmp_path):
     (tmp_path / "t/notes.txt").write_text("keep me")
     out = OutputFolder(spark, str(tmp_path))
     with pytest.raises(FileExistsError), out.publishing():
-        out.table("t", ["id"], lambda: spark.range(3), checkpoint)
+        out.table("t", ["id"], lambda: spark.range(3), lambda: Grouping.bounded("id"))
 
 
 def test_a_hot_key_is_handed_over_in_several_files(spark):
@@ -111,9 +107,8 @@ def test_statistics_are_gathered_once_and_not_again_on_resuming(
     )
     jobs.whole_study_job(spark, small_sample, output, stop_after="h_situ_penale")
     jobs.whole_study_job(spark, small_sample, output, stop_after="eligible_ap")
-    Study.open(spark, small_sample, Settings(tables_from=output)).eligibility.sentence_states.count(
-        
-    )
+    same_delivery = Study.open(spark, small_sample, Settings(tables_from=output))
+    same_delivery.eligibility.sentence_states.count()
     assert scanned == ["sentence_history"]
     another_delivery = Study.open(spark, sample, Settings(tables_from=output)).run
     for _ in range(2):

@@ -97,6 +97,7 @@ def test_study_table_matches_its_statement(study, folder, name):
         "cell_state_runs",
         "extract_profile",
         "facility_transfers",
+        "followup_resumed_from_buckets",
         "join_loss_audit",
         "last_release",
         "monthly_occupancy",
