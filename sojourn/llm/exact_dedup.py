@@ -4,8 +4,12 @@ The filter holds the digest of every live text; see ``cuckoo``. A document that
 and its text is stored without any comparison. One that hits is compared, byte for byte, with the
 stored texts of its digest. These are bucketed by digest, so only the hits are shuffled to meet
 them. Neither a false hit nor two texts with one digest can therefore change the result.
+
+Each batch stores its texts as a part of their own, and hits are joined to every part. Parts are
+therefore merged like the digits of a counter, which keeps their number logarithmic in the batches.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from functools import reduce
@@ -39,6 +43,11 @@ _TABLES = {
 # A task hands on no more copies of one text than this, which bounds what a bucket can receive.
 _COPIES_PER_TASK = 4
 
+# This many parts of one level make one of the next.
+_PARTS_PER_MERGE = 4
+
+_PART_NAME = re.compile(f"({'|'.join(_TABLES)})-[0-9a-f]{{32}}")
+
 
 def digest_of(text: Column) -> Column:
     """The SHA-256 of a text in UTF-8."""
@@ -80,7 +89,8 @@ class DuplicateIndex:
     Texts are equal if their bytes are, and a null text is empty. Every row is a document, even if
     it is repeated or its id is null; other columns are ignored. A long text only has to fit in a
     row. A change counts once its numbered manifest is written, so an interrupted one can simply be
-    repeated. Removed texts and earlier filters stay in the folder. One writer at a time is assumed.
+    repeated. The index deletes no file: to erase removed texts, ``compact`` it and then delete what
+    is ``superseded``. One writer at a time is assumed.
 
     Args:
         spark: The session. Its shuffle partitions set a new index's buckets and first shards.
@@ -90,9 +100,7 @@ class DuplicateIndex:
 
     def __init__(self, spark: SparkSession, folder: str, shard_buckets: int = 1024):
         self._spark, self._folder = spark, folder
-        names = reversed(files.list_names(spark, f"{folder}/manifests"))
-        saved = (files.read_json(spark, f"{folder}/manifests/{name}") for name in names)
-        self._state = next(filter(None, saved), None) or {
+        self._state = self._newest_state() or {
             "version": 0,
             "n_buckets": shuffle_partitions(spark),
             "filter_size": [shuffle_partitions(spark), shard_buckets, 0],
@@ -131,8 +139,9 @@ class DuplicateIndex:
             members = rows.join(copies, "row", "left").select(
                 "doc_id", self._name("own_row"), "digest", F.coalesce("text_id", self._name("row"))
             )
-            added = self._write("members", members)
-            self._commit(sieve, texts=parts, members=[*self._state["members"], added])
+            members = [*self._state["members"], self._write("members", members)]
+            parts, levels = self._merge_full_levels(parts)
+            self._commit(sieve, texts=parts, levels=levels, members=members)
 
     def remove(self, docs: DataFrame) -> None:
         """Forget the documents with these ``doc_id``, and the texts that no other document has.
@@ -154,6 +163,22 @@ class DuplicateIndex:
             buried = [*self._state["dead"], self._write("dead", dead)]
             self._commit(self.filter.delete(unused), members=[name], dead=buried)
 
+    def compact(self) -> None:
+        """Rewrite the live texts and the documents as one part each, without removed texts."""
+        with scratch_scope(self._spark):
+            members = [self._write("members", self._read("members"))]
+            texts = [self._merge(self._state["texts"])]
+            levels = [max(self._levels(self._state["texts"]), default=0)]
+            self._commit(self.filter, texts=texts, levels=levels, members=members, dead=[])
+
+    def superseded(self) -> list[str]:
+        """The folders that only earlier or interrupted versions use. Ask while no change is made."""
+        in_use = {name for table in _TABLES for name in self._state[table]}
+        parts = filter(_PART_NAME.fullmatch, files.list_names(self._spark, self._folder))
+        if self._newest_state() not in (None, self._state):
+            raise RuntimeError(f"{self._folder} has changed since it was opened")
+        return [f"{self._folder}/{name}" for name in parts if name not in in_use]
+
     def contains(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id``, and whether its text ``is_known``. The index does not change."""
         with scratch_scope(self._spark):
@@ -180,11 +205,46 @@ class DuplicateIndex:
             "digest",
         )
 
+    def _newest_state(self) -> dict | None:
+        folder = f"{self._folder}/manifests"
+        names = reversed(files.list_names(self._spark, folder))
+        saved = (files.read_json(self._spark, f"{folder}/{name}") for name in names)
+        return next(filter(None, saved), None)
+
+    def _levels(self, parts: list[str]) -> list[int]:
+        """How often each part has been merged. Those that are not committed yet come last."""
+        known = self._state.get("levels", [])
+        return [*known, *[0] * (len(parts) - len(known))]
+
+    def _merge_full_levels(self, parts: list[str]) -> tuple[list[str], list[int]]:
+        """The parts and their levels, once no level has enough parts for a merge."""
+        kept, levels = [], []
+        for part, level in zip(parts, self._levels(parts), strict=True):
+            kept.append(part)
+            levels.append(level)
+            while levels.count(levels[-1]) == _PARTS_PER_MERGE:
+                kept[-_PARTS_PER_MERGE:] = [self._merge(kept[-_PARTS_PER_MERGE:])]
+                levels[-_PARTS_PER_MERGE:] = [levels[-1] + 1]
+        return kept, levels
+
+    def _merge(self, parts: list[str]) -> str:
+        """One part of their live texts. These lie in their buckets, so only ids are shuffled."""
+        stored = self._in_buckets(parts)
+        if self._state["dead"]:
+            ids = F.collect_list("text_id").alias("ids")
+            live = self._live(self._read("texts", parts)).groupBy("digest").agg(ids)
+            is_live = F.expr("array_contains(ids, text_id)")
+            stored = [texts.join(live, "digest").where(is_live).drop("ids") for texts in stored]
+        return self._write_texts(reduce(DataFrame.union, stored))
+
+    def _in_buckets(self, parts: list[str]) -> list[DataFrame]:
+        stored = [self._buckets.read(f"{self._folder}/{name}") for name in parts]
+        return stored or [self._read("texts")]
+
     def _verify(self, hits: DataFrame, parts: list[str]) -> DataFrame:
         """The ``row`` of each hit that equals a live text, with its ``text_id``."""
         arrived = hits.withColumnRenamed("text", "arrived")
-        stored = [self._buckets.read(f"{self._folder}/{name}") for name in parts]
-        met = (texts.join(arrived, "digest") for texts in stored or [self._read("texts")])
+        met = (texts.join(arrived, "digest") for texts in self._in_buckets(parts))
         compared = reduce(DataFrame.union, met).selectExpr(
             "row", "text_id", "text = arrived AS same"
         )
@@ -202,10 +262,12 @@ class DuplicateIndex:
         return F.concat_ws(":", F.lit(self._state["version"]), row)
 
     def _store_texts(self, arrivals: DataFrame) -> str:
-        name, texts = f"texts-{uuid.uuid4().hex}", arrivals.select(
-            "digest", self._name("row"), "text"
-        )
-        self._buckets.write(self._buckets.deal(texts), f"{self._folder}/{name}")
+        texts = arrivals.select("digest", self._name("row"), "text")
+        return self._write_texts(self._buckets.deal(texts))
+
+    def _write_texts(self, dealt: DataFrame) -> str:
+        name = f"texts-{uuid.uuid4().hex}"
+        self._buckets.write(dealt, f"{self._folder}/{name}")
         return name
 
     def _write(self, table: str, rows: DataFrame) -> str:

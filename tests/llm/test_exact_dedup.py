@@ -1,16 +1,21 @@
 """The cuckoo filter against a set, and the index against comparing texts."""
 
 import hashlib
+import shutil
 from collections import defaultdict
+from pathlib import Path
 
 import duckdb
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from sojourn.llm import cuckoo, exact_dedup, queries
 from sojourn.llm.exact_dedup import DuplicateIndex, exact_duplicates
+from sojourn.sources.buckets import Buckets
 from tests.build import session_conf
 from tests.compare import assert_matches_sql, assert_rows
+from tests.executed import operators_of
 from tests.llm.corpus import docs_of, odd_rows, plan_of, prose
 
 
@@ -122,6 +127,47 @@ def test_only_hits_are_shuffled_to_meet_the_stored_texts(spark, tmp_path, monkey
     assert_holds(index, [(n, f"text {n % 5}") for n in range(9)])
 
 
+def test_parts_merge_like_a_counter_and_no_text_is_lost(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "_PARTS_PER_MERGE", 2)
+    rows, n_parts = [(n, f"text {n % 7 + n // 10}") for n in range(40)], []
+    for start in range(0, 40, 10):
+        index = DuplicateIndex(spark, str(tmp_path))
+        index.add(docs_of(spark, rows[start : start + 10]))
+        n_parts.append(len(set(map(str, tmp_path.glob("texts-*"))) - set(index.superseded())))
+    assert n_parts == [1, 1, 2, 1]
+    assert_holds(index, rows)
+    assert_rows(index.contains(docs_of(spark, rows)), [(n, True) for n, _ in rows])
+
+
+def test_a_compacted_index_needs_no_file_that_holds_a_removed_text(spark, tmp_path, monkeypatch):
+    index = DuplicateIndex(spark, str(tmp_path / "index"))
+    index.compact()
+    index.add(docs_of(spark, [(1, "stays"), (2, "withdrawn"), (3, None)]))
+    index.add(docs_of(spark, [(4, "stays"), (5, "new")]))
+    index.remove(docs_of(spark, [(1, None), (2, None)]))
+    outdated, shuffled, write = DuplicateIndex(spark, str(tmp_path / "index")), [], Buckets.write
+
+    def look_and_write(buckets, dealt, path):
+        shuffled.extend(list(step.schema().names()) for step in operators_of(dealt, "Exchange"))
+        return write(buckets, dealt, path)
+
+    fixed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with monkeypatch.context() as patch, session_conf(spark, fixed):
+        patch.setattr(Buckets, "write", look_and_write)
+        index.compact()
+    assert shuffled and not any("text" in columns for columns in shuffled)
+    with pytest.raises(RuntimeError, match="has changed"):
+        outdated.superseded()
+
+    unneeded = shutil.ignore_patterns(*(Path(folder).name for folder in index.superseded()))
+    rest = shutil.copytree(tmp_path / "index", tmp_path / "rest", ignore=unneeded)
+    (part,) = rest.glob("texts-*")
+    assert sorted(pq.read_table(part)["text"].to_pylist()) == ["", "new", "stays"]
+    index = DuplicateIndex(spark, str(rest))
+    index.add(docs_of(spark, [(6, "withdrawn"), (7, "new")]))
+    assert_holds(index, [(3, None), (4, "stays"), (5, "new"), (6, "withdrawn"), (7, "new")])
+
+
 def test_the_query_matches_its_sql(spark, sample):
     connection = duckdb.connect()
     connection.read_parquet(f"{sample}/documents.parquet").create_view("documents")
