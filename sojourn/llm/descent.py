@@ -150,9 +150,8 @@ def _join_locally(hoods: pa.Table, members: pa.Table, degree: int) -> pa.Table:
     """In each of a block's neighbourhoods, find the pairs with a new member that beat a radius."""
     (members,) = members.sort_by("node").combine_chunks().to_batches()
     (hoods,) = hoods.sort_by("n_new").combine_chunks().to_batches()
-    nodes, radii, points = members["node"].to_numpy(), members["radius"].to_numpy(), _restore(
-        members
-    )
+    nodes, radii = members["node"].to_numpy(), members["radius"].to_numpy()
+    points = _restore(members)
     linked = np.searchsorted(nodes, hoods["links"].flatten().to_numpy())
     sizes, n_new = hoods["links"].value_lengths().to_numpy(), hoods["n_new"].to_numpy()
     # Smaller neighbourhoods are padded with their last member.

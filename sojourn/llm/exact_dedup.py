@@ -287,9 +287,8 @@ class DuplicateIndex:
             "filter": [self._write("filter", sieve.shards)],
             "filter_size": [sieve.n_shards, sieve.n_buckets, sieve.n_keys],
         }
-        files.write_json(
-            self._spark, f"{self._folder}/manifests/{state['version']:09d}.json", state
-        )
+        manifest = f"{self._folder}/manifests/{state['version']:09d}.json"
+        files.write_json(self._spark, manifest, state)
         self._state = state
 
 
