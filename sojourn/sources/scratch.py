@@ -57,4 +57,5 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, for a result that several steps read."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Without new aliases, Spark may be unable to tell the result from its source in a join of both.
+    return rows.toDF(*rows.columns).checkpoint()
