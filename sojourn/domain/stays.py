@@ -12,6 +12,7 @@ from sojourn.domain.terms import CUSTODY_ORDER, FACILITY, FILE, UNIT
 from sojourn.functions.dates import closed_end
 from sojourn.functions.logic import first_match, holds
 from sojourn.operators.grouping import Grouping
+from sojourn.operators.joins import restrict
 from sojourn.operators.picking import first_per_key, latest_first
 from sojourn.operators.scans import group_max
 
@@ -53,7 +54,10 @@ def unit_stays(classified_presence: DataFrame) -> DataFrame:
 def _first_states_after(
     custody_history: DataFrame, files: Grouping, ends: DataFrame, extraction_date: date
 ) -> DataFrame:
-    """For each row of ``ends``, its file's first state on a day after ``dt_fin_sas``."""
+    """For each row of ``ends``, its file's first state on a day after ``dt_fin_sas``.
+
+    Few files ever stay in a unit, so the states of all others are dropped as they are read.
+    """
     states = with_adjustment_in_force(custody_history, extraction_date).select(
         FILE,
         *CUSTODY_ORDER,
@@ -66,7 +70,7 @@ def _first_states_after(
         "amenagement",
         "lsc",
     )
-    later = files.attach(states, ends).where("date(dt_debut_situ_penit) > dt_fin_sas")
+    later = restrict(states, ends, files).where("date(dt_debut_situ_penit) > dt_fin_sas")
     true_exit = holds("top_sortie_def = '1' OR (amenagement IS NOT NULL AND top_evade = '0')")
     return first_per_key(later, ends.columns, CUSTODY_ORDER).withColumns(
         {"sortie_def_sas": true_exit, "ap_sortie_sas": true_exit & F.isnotnull("amenagement")}
@@ -105,7 +109,7 @@ def _supervised_movements(movements: DataFrame, files: Grouping, stays: DataFram
     )
     spans = stays.select(*STAY_KEY, "dt_deb_sas", "dt_fin_sas", "dt_mex_ap")
     # Copies of one row would all get the same salt.
-    paired = files.attach(decided.distinct() if files.hot else decided, spans)
+    paired = restrict(decided.distinct() if files.hot else decided, spans, files)
     return paired.where(_during_stay("day") | F.expr("day = dt_mex_ap"))
 
 

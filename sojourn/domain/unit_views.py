@@ -10,6 +10,7 @@ from sojourn.domain.terms import CUSTODY_ORDER, FILE, UNIT
 from sojourn.functions.dates import closed_end
 from sojourn.functions.logic import first_match
 from sojourn.operators.grouping import Grouping, key_by_key
+from sojourn.operators.joins import restrict
 from sojourn.operators.picking import last_per_key
 from sojourn.operators.scans import group_sum
 from sojourn.operators.tabulate import monthly_distinct, months_across, spread
@@ -58,7 +59,7 @@ def _state_before_entry(
     """Each entry with the file's state ``before`` it, null if the entry is its first."""
     states = custody_history.select(FILE, F.struct(*CUSTODY_ORDER).alias("at"), "cd_categ_admin")
     # An entry is itself one of the file's states, so it stays even if none precedes it.
-    up_to_entry = files.attach(states, entries).where("at <= entry")
+    up_to_entry = restrict(states, entries, files).where("at <= entry")
     latest = F.expr("max(IF(at < entry, struct(at, cd_categ_admin), NULL)) AS before")
     return up_to_entry.groupBy(FILE, UNIT).agg(latest)
 

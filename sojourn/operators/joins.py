@@ -38,7 +38,7 @@ def look_up(
 def restrict(rows: DataFrame, listed: DataFrame, groups: Grouping) -> DataFrame:
     """Keep the rows whose key is ``listed``, so that hardly any of the others is shuffled.
 
-    ``listed`` is narrow, cheap to read again and has one row per key; it lends its other columns.
+    ``listed`` is narrow, cheap to read again and has few rows per key; it lends its other columns.
     Few keys are broadcast, unless the session forbids it. Otherwise a Bloom filter thins out the
     rows as they are read, and an exact join removes what it let through by chance.
     """

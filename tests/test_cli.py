@@ -1,11 +1,13 @@
 """The command line reaches each kind of job."""
 
+import os
 import shutil
 
 import pyarrow.parquet as pq
 import pytest
 
 from sojourn.cli import main
+from sojourn.sources.output import read_receipt
 
 
 @pytest.fixture
@@ -50,6 +52,13 @@ def test_a_stream_catches_up_on_its_inbox(sojourn, small_sample, tmp_path):
     assert "|SAS " in sojourn(*stream, "--input", small_sample)
 
 
+def test_a_job_publishes_buckets_under_a_relative_path(sojourn, spark, small_sample, tmp_path):
+    job = ("run", "topography", "--input", small_sample, "--output", os.path.relpath(tmp_path))
+    sojourn(*job, "--bucketed")
+    assert read_receipt(spark, str(tmp_path / "cellule_etab"))["layout"]["key"] == "id_ugc"
+    assert pq.read_table(tmp_path / "cellule_etab").num_rows > 0
+
+
 def test_a_job_cannot_start_from_an_unknown_table(sojourn, small_sample, tmp_path):
     job = ("run", "flows", "--input", small_sample, "--output", tmp_path)
     with pytest.raises(ValueError, match="not a published table: stays"):

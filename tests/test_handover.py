@@ -1,10 +1,12 @@
 """What a run reads and shuffles between its stages."""
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from sojourn.domain import unit_views
 from sojourn.operators import bloom, joins
 from sojourn.operators.asof import asof_join, first_states_from
 from sojourn.operators.components import connected_components
@@ -13,13 +15,14 @@ from sojourn.operators.handover import hand_over
 from sojourn.operators.statistics import gather_statistics
 from sojourn.plans import base, eligibility, jobs, topography
 from sojourn.plans.study import Study
+from sojourn.queries.statements import Statements
 from sojourn.settings import Settings
 from sojourn.sources.buckets import Buckets
 from sojourn.sources.extracts import Extracts
 from sojourn.sources.output import OutputFolder
 from sojourn.sources.scratch import checkpoint
 from tests.build import session_conf, table
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_matches_sql, assert_rows, open_extracts, rows_of
 from tests.executed import metric_of, operators_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -128,6 +131,35 @@ def test_rows_of_unlisted_keys_hardly_ever_enter_the_shuffle(spark):
     assert n_wanted <= metric_of(kept, "Exchange", "shuffleRecordsWritten") < n_wanted + 2000
 
 
+@pytest.mark.parametrize("looked_up", ["exits", "origins"])
+def test_states_of_files_that_never_saw_a_unit_are_not_shuffled(
+    spark, sample, monkeypatch, looked_up
+):
+    def rows_and_shuffled() -> tuple[list, int]:
+        study = Study.open(spark, sample)
+        history, files = study.extracts["custody_history"], study.run.files_of("custody_history")
+        if looked_up == "exits":
+            result = study.units.exits
+        else:
+            result = unit_views.entry_origins(study.units.presence, history, files)
+        return result.collect(), metric_of(result, "Exchange", "shuffleRecordsWritten")
+
+    with session_conf(spark, FIXED_PLANS):
+        rows, n_shuffled = rows_and_shuffled()
+        monkeypatch.setattr(bloom, "MAX_FILTER_BYTES", 0)
+        expected, n_unfiltered = rows_and_shuffled()
+    assert rows and Counter(rows) == Counter(expected)
+    assert n_shuffled < n_unfiltered / 4
+
+
+@pytest.mark.parametrize("conf", [NO_BROADCAST, FIXED_PLANS], ids=["adaptive", "fixed"])
+def test_stay_outcomes_are_the_same_behind_bloom_filters(spark, sample, conf):
+    with session_conf(spark, conf):
+        outcomes = Study.open(spark, sample).units.outcomes
+    statement = Statements().standalone("unit_stay_outcomes")
+    assert_matches_sql(outcomes, open_extracts(sample), statement)
+
+
 @pytest.mark.parametrize("max_bytes", [1, 100, 10**6], ids=["no filter", "crowded", "roomy"])
 def test_restricting_is_exact_whatever_the_size_of_the_filter(
     spark, either_plan, monkeypatch, max_bytes
