@@ -14,6 +14,7 @@ from sojourn.operators.tabulate import count_by
 from sojourn.plans import jobs
 from sojourn.plans.incremental import refresh_followup, upsert_cell_loads
 from sojourn.plans.ingest import ingest_custody
+from sojourn.plans.preparation import prepare_delivery
 from sojourn.plans.study import Study
 from sojourn.queries.catalogue import QUERIES
 from sojourn.session import build_session
@@ -21,6 +22,7 @@ from sojourn.settings import DEFAULTS, Settings, parse_extraction_month
 from sojourn.sources.extracts import read_delivery
 from sojourn.sources.keyed_table import superseded_folders
 from sojourn.sources.output import write_table
+from sojourn.sources.prepared import PreparedFolder
 from sojourn.streaming import custody, movements
 from sojourn.streaming.runner import read_stream
 
@@ -87,6 +89,14 @@ def _query(args: argparse.Namespace) -> None:
             _show(result)
 
 
+def _prepare(args: argparse.Namespace) -> None:
+    spark = build_session()
+    for extract, path in prepare_delivery(spark, args.input, args.output).items():
+        print(f"{extract}: {path}")
+    for path in PreparedFolder(spark, args.output).superseded():
+        print(f"no longer needed: {path}")
+
+
 def _ingest(args: argparse.Namespace) -> None:
     loaded = ingest_custody(build_session(), args.delivery, args.output)
     _show(count_by(loaded, "reject_reason"))
@@ -143,6 +153,10 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="folder to write the result into")
     query.set_defaults(handler=_query)
 
+    prepare = commands.add_parser("prepare", help="store a delivery in buckets for many runs")
+    prepare.add_argument("--input", required=True, help="folder of extracts")
+    prepare.set_defaults(handler=_prepare)
+
     ingest = commands.add_parser("ingest", help="clean a raw custody extract")
     ingest.add_argument("delivery", help="Parquet file or folder")
     ingest.set_defaults(handler=_ingest)
@@ -166,7 +180,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for command in (run, query, refresh, stream):
         _add_study_options(command, required=command is not stream)
-    for command in (run, ingest, refresh, upsert, stream):
+    for command in (run, prepare, ingest, refresh, upsert, stream):
         command.add_argument("--output", required=True, help="folder of the results")
     return parser
 

@@ -64,6 +64,7 @@ class Grouping:
         finer: Further key columns that subdivide the measured keys.
         only_hot: Whether the rows have been set apart so that all belong to hot keys.
         n_rows: The size of the table that was measured, if one was.
+        n_buckets: In how many buckets of the key that table is stored, if it is.
     """
 
     measured: tuple[str, ...]
@@ -72,6 +73,7 @@ class Grouping:
     finer: tuple[str, ...] = ()
     only_hot: bool = False
     n_rows: int | None = field(default=None, compare=False)
+    n_buckets: int | None = field(default=None, compare=False)
 
     @classmethod
     def bounded(cls, *keys: str) -> "Grouping":
@@ -119,6 +121,10 @@ class Grouping:
         """Subgroups of these groups; those of a hot key are treated as hot."""
         return replace(self, finer=(*self.finer, *columns))
 
+    def stored_in(self, n_buckets: int) -> "Grouping":
+        """For a table in this many buckets, which those that are made from it then keep."""
+        return replace(self, n_buckets=n_buckets)
+
     def summarised(self) -> "Grouping":
         """For a table with only a few rows for each of these keys, so that none is hot."""
         return replace(self, hot=frozenset())

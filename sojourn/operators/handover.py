@@ -31,8 +31,8 @@ class Layout(NamedTuple):
 
 def _buckets_for(rows: DataFrame, groups: Grouping, order: Sequence[str] = ()) -> Buckets:
     spark, (key,) = rows.sparkSession, groups.keys
-    columns = rows.schema.toNullable().toDDL()
-    return Buckets(spark, columns, key, bucket_count(spark, groups.n_rows), tuple(order))
+    count = groups.n_buckets or bucket_count(spark, groups.n_rows)
+    return Buckets(spark, rows.schema.toNullable().toDDL(), key, count, tuple(order))
 
 
 @key_by_key

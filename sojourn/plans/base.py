@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sojourn.concurrency import background
@@ -46,10 +46,21 @@ def stamp_of(extracts: Extracts, settings: Settings) -> str:
     return hashlib.sha256(description.encode()).hexdigest()
 
 
-def _gather(extract: str, rows: DataFrame) -> Statistics:
-    """What any step needs to know of an extract. Rows only count where a step groups them."""
+def sizing_of(spark: SparkSession) -> list[int]:
+    """The session's settings on which an extract's statistics depend."""
+    return [min_hot_rows(spark), shuffle_partitions(spark)]
+
+
+def measure_extract(extract: str, rows: DataFrame, stored_by: str | None = None) -> Statistics:
+    """What any step needs to know of an extract.
+
+    Rows only count towards a key where a step groups them. All of them count towards the key that
+    the extract is to be ``stored_by``, since even those without it take room in a bucket.
+    """
     keys = {FILE: present(FILE), CELL: present(CELL), "id_ugc_ref": is_known_cell("id_ugc_ref")}
     own_keys = {key: counts for key, counts in keys.items() if key in SCHEMAS[extract].names}
+    if stored_by:
+        own_keys[stored_by] = F.lit(True)
     figures = {"dt_max": last_observed_day()} if extract == "sentence_history" else {}
     return gather_statistics(rows, own_keys, figures)
 
@@ -156,13 +167,15 @@ class Run:
     def _recall_or_gather(self, extract: str) -> Statistics:
         spark, signature = self.extracts.spark, self.extracts.signature(extract)
         if signature is None:
-            return _gather(extract, self.extracts[extract])
-        stamp = repr((*signature, min_hot_rows(spark), shuffle_partitions(spark)))
+            return measure_extract(extract, self.extracts[extract])
+        if (receipt := self.extracts.receipt(extract)).get("sizing") == sizing_of(spark):
+            return Statistics(**receipt["statistics"])
+        stamp = repr((*signature, *sizing_of(spark)))
         earlier = self.settings.tables_from
         for folder in (self.output, earlier and OutputFolder(spark, earlier, resume=True)):
             if folder and (known := folder.recall(extract, stamp)):
                 return Statistics(**known)
-        gathered = _gather(extract, self.extracts[extract])
+        gathered = measure_extract(extract, self.extracts[extract])
         if self.output:
             self.output.remember(extract, stamp, gathered._asdict())
         return gathered
@@ -171,5 +184,8 @@ class Run:
         if (extract, key) not in self._groupings:
             n_rows, large_keys, _ = self.statistics(extract)
             measured = Grouping.from_sizes(self.extracts.spark, [key], n_rows, large_keys[key])
+            layout = self.extracts.receipt(extract).get("layout")
+            if layout and layout["key"] == key:
+                measured = measured.stored_in(layout["n_buckets"])
             self._groupings.setdefault((extract, key), measured)
         return self._groupings[extract, key]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sojourn.plans.eligibility import CUSTODY_STATES, ELIGIBLE_FILES
 from sojourn.plans.jobs import eligibility_followup_job, whole_study_job
+from sojourn.plans.preparation import prepare_delivery
 from sojourn.settings import DEFAULTS, Settings
 from sojourn.sources.scratch import scratch_folder
 
@@ -26,3 +27,12 @@ def followup_resumed_from_buckets(
     output, settings = scratch_folder(spark, "study"), replace(settings, bucketed=True)
     whole_study_job(spark, folder, output, settings, stop_after=CUSTODY_STATES.name)
     return eligibility_followup_job(spark, folder, output, settings, resume=True)
+
+
+def followup_from_prepared_delivery(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Store the extracts in buckets, and build the follow-up without shuffling any history."""
+    prepared = scratch_folder(spark, "prepared")
+    prepare_delivery(spark, folder, prepared)
+    return eligibility_followup_job(spark, prepared, settings=replace(settings, bucketed=True))

@@ -1,7 +1,8 @@
 """The folder of raw extracts that the study starts from."""
 
+import logging
 from collections.abc import Iterable
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,12 @@ from sojourn.concurrency import together
 from sojourn.sources import files
 from sojourn.sources.delimited import read_delimited
 from sojourn.sources.literal import literal_table
+from sojourn.sources.output import read_receipt, read_table
+from sojourn.sources.prepared import PreparedFolder, is_untouched
 from sojourn.sources.schemas import CODES_ONLY, SCHEMAS, SchemaError, check_schema
 
+logger = logging.getLogger(__name__)
+
 # Exports of the automatic release register are named with this prefix and then their month.
 REGISTER_EXPORT_PREFIX = "LSCPD_Détenus_"
 
@@ -45,7 +50,8 @@ class Extracts:
     """The extracts of one delivery, each checked and read on demand with its declared schema.
 
     An extract is ``NAME.parquet`` or ``NAME.csv`` in the folder, as a file or a folder of files.
-    The register may also be a folder ``lscpd_register`` of monthly exports.
+    The register may also be a folder ``lscpd_register`` of monthly exports. Failing these, it is
+    the table that ``prepare_delivery`` last stored there, which is read in its buckets.
 
     Args:
         spark: The session to read with.
@@ -61,6 +67,7 @@ class Extracts:
         self._given = given
         self._opened: dict[str, DataFrame] = {}
         self._signatures: dict[str, files.Signature | None] = {}
+        self._receipts: dict[str, dict] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
@@ -80,7 +87,30 @@ class Extracts:
             self._signatures[name] = files.signature(self.spark, path) if path else None
         return self._signatures[name]
 
+    def receipt(self, name: str) -> dict:
+        """What was recorded when an extract was prepared; empty if it was not, or has changed."""
+        if name not in self._receipts:
+            self._receipts[name] = self._valid_receipt(name)
+        return self._receipts[name]
+
+    def _valid_receipt(self, name: str) -> dict:
+        if name in self._given or self._find_delivered(name) or name not in self._prepared:
+            return {}
+        receipt = read_receipt(self.spark, self._prepared[name])
+        if is_untouched(receipt, self.signature(name)):
+            return receipt
+        logger.warning("%s was moved or changed, and is read as plain files", self._prepared[name])
+        return {}
+
+    @cached_property
+    def _prepared(self) -> dict[str, str]:
+        paths = PreparedFolder(self.spark, self._folder).current() if self._folder else {}
+        return {name: path for name, path in paths.items() if files.exists(self.spark, path)}
+
     def _find(self, name: str) -> str | None:
+        return self._find_delivered(name) or self._prepared.get(name)
+
+    def _find_delivered(self, name: str) -> str | None:
         suffixes = (".parquet", ".csv", "") if name == "lscpd_register" else (".parquet", ".csv")
         paths = (f"{self._folder}/{name}{suffix}" for suffix in suffixes if self._folder)
         return next((path for path in paths if files.exists(self.spark, path)), None)
@@ -92,6 +122,8 @@ class Extracts:
         path = self._find(name)
         if path is None:
             raise SchemaError(f"{name}: no such extract in {self._folder or 'the given tables'}")
+        if self.receipt(name):
+            return read_table(self.spark, path)
         if path.endswith(".parquet"):
             return read_delivery(self.spark, path, name)
         if path.endswith(".csv"):

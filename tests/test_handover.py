@@ -104,9 +104,9 @@ def test_one_scan_gives_the_count_the_hot_keys_and_the_figures(spark, monkeypatc
 def test_statistics_are_gathered_once_and_not_again_on_resuming(
     spark, sample, small_sample, tmp_path, monkeypatch
 ):
-    scanned, gather, output = [], base._gather, str(tmp_path)
+    scanned, gather, output = [], base.measure_extract, str(tmp_path)
     monkeypatch.setattr(
-        base, "_gather", lambda name, rows: scanned.append(name) or gather(name, rows)
+        base, "measure_extract", lambda name, rows: scanned.append(name) or gather(name, rows)
     )
     jobs.whole_study_job(spark, small_sample, output, stop_after="h_situ_penale")
     jobs.whole_study_job(spark, small_sample, output, stop_after="eligible_ap")
