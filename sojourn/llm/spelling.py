@@ -68,19 +68,22 @@ def _node_pairs(words: DataFrame) -> DataFrame:
 
 
 def _neighbourhoods(words: DataFrame) -> DataFrame:
-    """For each ``id`` with neighbours, their number and the ``best`` of them and the word."""
+    """For each ``id`` with neighbours, their number and the ``best`` of them and the word.
+
+    A word with a count of 0 has neighbours, but is not one.
+    """
     pair = Window.partitionBy("prefix", "suffix")
     summaries = {
-        "n_longer": F.count_if("skips"),
-        "n_shortening": F.count_if("shortens"),
-        "n_shorter": F.count_if(~F.col("skips")),
+        "n_longer": F.expr("count_if(n > 0 AND skips)"),
+        "n_shortening": F.expr("count_if(n > 0 AND shortens)"),
+        "n_shorter": F.expr("count_if(n > 0 AND NOT skips)"),
         "best": F.max(F.expr("struct(n, -id AS earliness)")),
     }
-    n_near = "IF(skips, n_longer - 1 + IF(shortens, n_shorter, 0), n_shortening)"
+    n_near = "IF(skips, n_longer - int(n > 0) + IF(shortens, n_shorter, 0), n_shortening)"
     return (
         _node_pairs(words)
         .withColumns({name: summary.over(pair) for name, summary in summaries.items()})
-        .where("n_longer + n_shorter > 1")
+        .where("n_longer + n_shorter > int(n > 0)")
         .groupBy("id")
         .agg(F.expr(f"sum({n_near}) AS n_near"), F.max("best").alias("best"))
     )
@@ -97,7 +100,9 @@ def _with_roots(variants: DataFrame) -> DataFrame:
         reached = jumped.withColumn("root", F.coalesce("further", "root")).drop("further")
 
 
-def group_variants(vocabulary: DataFrame, min_ratio: float = 5) -> DataFrame:
+def group_variants(
+    vocabulary: DataFrame, min_ratio: float = 5, unlisted: DataFrame | None = None
+) -> DataFrame:
     """Link each word to the much more frequent word that is one edit away, if there is one.
 
     An edit inserts, deletes or replaces one code point. Repeated words have their counts added up.
@@ -107,6 +112,9 @@ def group_variants(vocabulary: DataFrame, min_ratio: float = 5) -> DataFrame:
     Args:
         vocabulary: ``word`` and its count ``n``, as from ``count_words``.
         min_ratio: How many times more frequent a word's form must be; more than 1.
+        unlisted: Further values of ``word`` to look up, such as those too rare for the vocabulary.
+            Each gets its most frequent neighbour as its form and an ``n`` of 0, unless the
+            vocabulary has it. They are nobody's neighbours, so they change no other row.
 
     Returns:
         One row per ``word``. ``form`` is its most frequent neighbour, or of several the first in
@@ -116,9 +124,12 @@ def group_variants(vocabulary: DataFrame, min_ratio: float = 5) -> DataFrame:
     """
     if min_ratio <= 1:
         raise ValueError("min_ratio must exceed 1, or two words could be each other's form")
+    entries = vocabulary.selectExpr("word", "bigint(n) AS n").where("n > 0")
+    if unlisted is not None:
+        entries = entries.union(unlisted.selectExpr("word", "0L AS n"))
     counted = (
-        vocabulary.selectExpr("make_valid_utf8(word) AS word", "bigint(n) AS n")
-        .where("word <> '' AND n > 0")
+        entries.selectExpr("make_valid_utf8(word) AS word", "n")
+        .where("word <> ''")
         .groupBy("word")
         .agg(F.sum("n").alias("n"))
     )

@@ -73,6 +73,21 @@ def test_neighbours_are_those_of_all_edits(spark, seed, ratio):
     assert_rows(grouped, variants_by_hand(counts, ratio))
 
 
+def test_unlisted_words_join_groups_without_changing_them(spark):
+    pick = random.Random(3)
+    counts = {word: 2 ** int(pick.expovariate(0.4)) for word in dense_words(3, 120)}
+    strangers = [word for word in dense_words(4, 150) if word not in counts]
+    # Looked up one at a time, they cannot meet each other.
+    looked_up = [variants_by_hand(counts | {word: 0})[-1] for word in strangers]
+    assert {row[1] is None for row in looked_up} == {True, False}
+    asked = [*strangers, *strangers[:5], *list(counts)[:5], None, ""]
+    grouped = spelling.group_variants(
+        vocabulary_of(spark, counts.items()),
+        unlisted=vocabulary_of(spark, [(word, 99) for word in asked]),
+    )
+    assert_rows(grouped, variants_by_hand(counts) + looked_up)
+
+
 def test_chains_ties_double_letters_and_odd_rows(spark, either_plan):
     chain = [("a" * (20_000 + step), 5**step) for step in range(6)]
     rows = [("leter", 1), ("leter", 1), ("letter", 10), ("later", 10), ("latter", 49)]
