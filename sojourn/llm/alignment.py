@@ -6,6 +6,8 @@ The bytes at which a token of each tokenizer ends cut a text into *groups*. Ever
 Rows are shuffled by their full text, so that each distinct text is tokenised and aligned once. Its
 pairs count once per copy, and its measures are joined back to the ids of all copies. Links are
 counted from the distinct ids of a group, so a long run of one letter costs no more than its length.
+
+An alignment can be stored and extended by later batches, whose known texts are not aligned again.
 """
 
 from dataclasses import dataclass
@@ -14,7 +16,7 @@ from functools import cache, partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sojourn.llm.tables import least_weight_within, materialise, texts_of
@@ -30,6 +32,8 @@ from sojourn.llm.tasks import (
 )
 from sojourn.llm.tokenizer_pair import TokenizerPair, Tokens
 from sojourn.operators.grouping import Grouping
+from sojourn.operators.joins import restrict
+from sojourn.sources import files
 from sojourn.sources.scratch import checkpoint
 
 # The most frequent pairs go to every executor, up to this size; the others are joined.
@@ -45,12 +49,18 @@ _TOKENS_PER_BATCH = 2**17
 _SIDES = ("a", "b")
 _PACKED = [f"{side}_{part}" for side in _SIDES for part in ("ids", "closes")]
 _MEASURES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
+_TABLES = ("documents", "texts", "pairs")
+_DESCRIPTION = "alignment.json"
 
 
 def _text_id() -> Column:
     return F.unhex(F.sha2("text", 256)).alias("text_id")
 
 
+def _pair() -> Column:
+    return F.expr(f"(bigint(a_id) << {_ID_BITS}) | b_id AS pair")
+
+
 def _pack(sides: tuple[Tokens, Tokens]) -> Columns:
     arrays = (binaries_of(side.offsets, part) for side in sides for part in (side.ids, side.closes))
     return dict(zip(_PACKED, arrays))
@@ -154,15 +164,16 @@ def _describe(texts: pa.RecordBatch, id_type: str, n_ids: int) -> Columns:
 
 @dataclass(frozen=True)
 class Alignment:
-    """Two tokenizers aligned on a corpus. Its tables may be stored.
+    """Two tokenizers aligned on a corpus.
 
     Attributes:
         documents: Each row's ``doc_id`` and ``text_id``, the SHA-256 of its text.
-        texts: Each ``text_id`` with its number of ``copies`` and its packed tokens.
+        texts: Each ``text_id`` with its packed tokens.
         pairs: Each linked ``a_id`` and ``b_id``, the ``count`` of documents that link them, and
             ``is_best``: whether no pair of that ``a_id`` has a higher one.
         n_ids: A bound on the ids of both tokenizers.
         id_type: How ids are packed.
+        tokenizers: A digest of both tokenizers.
     """
 
     documents: DataFrame
@@ -170,6 +181,22 @@ class Alignment:
     pairs: DataFrame
     n_ids: int
     id_type: str
+    tokenizers: str
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> "Alignment":
+        """What ``write`` stored; FileNotFoundError if it did not get to its end."""
+        description = files.read_json(spark, f"{folder}/{_DESCRIPTION}")
+        if description is None:
+            raise FileNotFoundError(f"no finished alignment at {folder}")
+        return cls(*(spark.read.parquet(f"{folder}/{name}") for name in _TABLES), **description)
+
+    def write(self, folder: str) -> None:
+        """Store the tables as Parquet in a folder that holds no alignment yet."""
+        for name in _TABLES:
+            materialise(getattr(self, name), f"{folder}/{name}")
+        description = {name: value for name, value in vars(self).items() if name not in _TABLES}
+        files.write_json(self.texts.sparkSession, f"{folder}/{_DESCRIPTION}", description)
 
     def groups(self) -> DataFrame:
         """Each ``text_id`` with its ``groups`` as ``a1,a2|b1;a3|b2,b3``; empty without tokens."""
@@ -183,8 +210,7 @@ class Alignment:
             Its numbers of tokens ``n_a`` and ``n_b``, ``n_groups`` and ``n_links``; ``n_best``, the
             links whose pair is the best of its A id; and ``count_sum``, the links' total count.
         """
-        pair = F.expr(f"(bigint(a_id) << {_ID_BITS}) | b_id AS pair")
-        pairs, count = self.pairs.select(pair, "count", "is_best"), F.col("count")
+        pairs, count = self.pairs.select(_pair(), "count", "is_best"), F.col("count")
         least = least_weight_within(pairs, count, F.lit(_PAIR_BYTES), MAX_BROADCAST_BYTES)
         frequent = pairs.where(count >= least).toArrow().to_pandas().set_index("pair")
         shared = {
@@ -214,7 +240,46 @@ def _map_texts(texts: DataFrame, work: partial, schema: str) -> DataFrame:
     return map_batches(texts, work, schema, by_size("a_closes", _TOKENS_PER_BATCH))
 
 
-def align_tokenizers(docs: DataFrame, a_path: str, b_path: str) -> Alignment:
+def _aligned_texts(
+    docs: DataFrame, tokenizers: TokenizerPair, earlier: Alignment | None
+) -> DataFrame:
+    """Each distinct text's ``copies`` and tokens, and whether it ``is_new`` or was recalled."""
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizers)
+
+    def align(piece: pa.RecordBatch) -> Columns:
+        identity = {"text_id": piece["text_id"], "copies": piece["copies"]}
+        return identity | _pack(shared.value.align(piece["text"]))
+
+    def tokenised(texts: DataFrame) -> DataFrame:
+        schema = ", ".join(["text_id binary, copies long", *(f"{name} binary" for name in _PACKED)])
+        return map_batches(texts, align, schema, by_size()).withColumn("is_new", F.lit(True))
+
+    # Copies are combined before the shuffle, so even the largest group sends one row per task.
+    counted = texts_of(docs).groupBy("text").agg(F.count("*").alias("copies"))
+    distinct = counted.select("*", _text_id())
+    if earlier is None:
+        return materialise(tokenised(distinct))
+    batch = materialise(distinct)
+    known = materialise(restrict(earlier.texts, batch.drop("text"), Grouping.bounded("text_id")))
+    unseen = batch.join(known.select("text_id"), "text_id", "left_anti")
+    return materialise(tokenised(unseen).unionByName(known.withColumn("is_new", F.lit(False))))
+
+
+def _rated_pairs(partial_counts: DataFrame) -> DataFrame:
+    """Each pair's total ``count``, and whether it ``is_best`` for its ``a_id``."""
+    counts = checkpoint(
+        partial_counts.groupBy("pair")
+        .agg(F.sum("count").alias("count"))
+        .selectExpr(f"int(pair >> {_ID_BITS}) AS a_id", f"int(pair & {_ID_MASK}) AS b_id", "count")
+    )
+    # One row for each id of A.
+    highest = F.broadcast(counts.groupBy("a_id").agg(F.max("count").alias("highest")))
+    return counts.join(highest, "a_id").selectExpr(*counts.columns, "count = highest AS is_best")
+
+
+def align_tokenizers(
+    docs: DataFrame, a_path: str, b_path: str, earlier: Alignment | None = None
+) -> Alignment:
     """Encode each whole text with a leading blank by both tokenizers, and count their links.
 
     A text has no tokens if it is null or empty, or if either tokenizer's tokens do not spell it.
@@ -226,30 +291,26 @@ def align_tokenizers(docs: DataFrame, a_path: str, b_path: str) -> Alignment:
         docs: ``doc_id`` and ``text``. It is read twice.
         a_path: A byte-level BPE file of the ``tokenizers`` library.
         b_path: A SentencePiece model.
+        earlier: An alignment to extend. The result is that of its documents and these together,
+            but only texts that it lacks are encoded, and only the links of ``docs`` are counted.
+
+    Raises:
+        ValueError: If ``earlier`` was made with other tokenizers.
     """
     tokenizers = TokenizerPair(a_path, b_path)
     if tokenizers.n_ids > 2**_ID_BITS:
         raise ValueError(f"a tokenizer has more than {2**_ID_BITS} ids")
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizers)
-
-    def align(piece: pa.RecordBatch) -> Columns:
-        identity = {"text_id": piece["text_id"], "copies": piece["copies"]}
-        return identity | _pack(shared.value.align(piece["text"]))
-
-    # Copies are combined before the shuffle, so even the largest group sends one row per task.
-    distinct = texts_of(docs).groupBy("text").agg(F.count("*").alias("copies"))
-    schema = ", ".join(["text_id binary, copies long", *(f"{name} binary" for name in _PACKED)])
-    texts = materialise(map_batches(distinct.select("*", _text_id()), align, schema, by_size()))
+    digest = tokenizers.digest()
+    if earlier and earlier.tokenizers != digest:
+        raise ValueError("the earlier alignment was made with other tokenizers")
 
+    aligned = _aligned_texts(docs, tokenizers, earlier)
     count_pairs = partial(_count_pairs, id_type=tokenizers.id_type)
-    counts = checkpoint(
-        _map_texts(texts, count_pairs, "pair long, count long")
-        .groupBy("pair")
-        .agg(F.sum("count").alias("count"))
-        .selectExpr(f"int(pair >> {_ID_BITS}) AS a_id", f"int(pair & {_ID_MASK}) AS b_id", "count")
-    )
-    # One row for each id of A.
-    highest = F.broadcast(counts.groupBy("a_id").agg(F.max("count").alias("highest")))
-    pairs = counts.join(highest, "a_id").selectExpr(*counts.columns, "count = highest AS is_best")
+    counts = _map_texts(aligned, count_pairs, "pair long, count long")
     documents = checkpoint(texts_of(docs).select("doc_id", _text_id()))
-    return Alignment(documents, texts, pairs, tokenizers.n_ids, tokenizers.id_type)
+    texts = aligned.where("is_new").select("text_id", *_PACKED)
+    if earlier:
+        counts = counts.union(earlier.pairs.select(_pair(), "count"))
+        documents, texts = earlier.documents.union(documents), earlier.texts.union(texts)
+    pairs = _rated_pairs(counts)
+    return Alignment(documents, texts, pairs, tokenizers.n_ids, tokenizers.id_type, digest)

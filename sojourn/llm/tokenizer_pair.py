@@ -1,5 +1,6 @@
 """Encoding texts with two tokenizers at once, and finding where their tokens end together."""
 
+import hashlib
 import json
 from array import array
 from collections.abc import Iterator
@@ -71,6 +72,11 @@ class TokenizerPair:
         if not self._can_chunk_b():
             raise ValueError(f"{b_path} must keep white space as it is and split pieces at it")
 
+    def digest(self) -> str:
+        """Tells these two tokenizers from any others, wherever their files lie."""
+        definitions = self._a.to_str().encode() + self._b.serialized_model_proto()
+        return hashlib.sha256(definitions).hexdigest()
+
     def align(self, texts: pa.Array) -> tuple[Tokens, Tokens]:
         """The tokens of A and B. An empty text, or one that either would change, has none."""
         spaced = pc.binary_join_element_wise(b" ", texts.cast(pa.binary()), b"")

@@ -2,6 +2,7 @@
 
 import hashlib
 from collections import Counter, defaultdict
+from dataclasses import replace
 from functools import cache
 from itertools import accumulate, product
 
@@ -99,6 +100,39 @@ def test_odd_rows_whichever_pairs_are_broadcast(spark, paths, monkeypatch, broad
     assert documents[-2] == (50, 0, 0, 0, 0, 0, 0, "")
 
 
+def test_a_stored_alignment_is_extended_without_encoding_known_texts(
+    spark, paths, tmp_path, monkeypatch
+):
+    first = [*odd_rows(), *((n, prose(n % 3, 40)) for n in range(9))]
+    second = [(100, None), (2000, "twice over"), *((n, prose(n % 5, 40)) for n in range(20, 60))]
+    alignment.align_tokenizers(docs_of(spark, first), *paths).write(str(tmp_path))
+    stored = alignment.Alignment.read(spark, str(tmp_path))
+    encoded, map_batches = [], alignment.map_batches
+
+    def note_and_map(rows, *arguments):
+        if "text" in rows.columns:
+            encoded.extend(row.text for row in rows.collect())
+        return map_batches(rows, *arguments)
+
+    monkeypatch.setattr(alignment, "map_batches", note_and_map)
+    longer = alignment.align_tokenizers(docs_of(spark, second), *paths, earlier=stored)
+    whole = alignment.align_tokenizers(docs_of(spark, []), *paths, earlier=longer)
+    assert sorted(encoded) == sorted([prose(3, 40), prose(4, 40)])
+    documents, pairs = align_by_hand(first + second, paths)
+    assert_rows(whole.pairs, pairs)
+    assert_rows(whole.per_document(whole.measures().join(whole.groups(), "text_id")), documents)
+
+
+def test_an_unfinished_alignment_or_one_of_other_tokenizers_is_refused(spark, paths, tmp_path):
+    docs = docs_of(spark, [])
+    with pytest.raises(FileNotFoundError, match="no finished alignment"):
+        alignment.Alignment.read(spark, str(tmp_path))
+    alignment.align_tokenizers(docs, *paths).write(str(tmp_path))
+    other = replace(alignment.Alignment.read(spark, str(tmp_path)), tokenizers="another digest")
+    with pytest.raises(ValueError, match="other tokenizers"):
+        alignment.align_tokenizers(docs, *paths, earlier=other)
+
+
 def test_a_huge_group_is_counted_without_listing_its_links(spark, paths):
     # The two tokenizers cut this run out of step from its first letter to its last.
     text = "bc" * 150_000
