@@ -31,6 +31,7 @@ from sojourn.sources import files
 from sojourn.sources.buckets import Buckets
 from sojourn.sources.literal import literal_table
 from sojourn.sources.scratch import checkpoint, scratch_folder, scratch_scope
+from sojourn.streaming.runner import catch_up
 
 # A text is named after the row that first brought it.
 _TABLES = {
@@ -113,8 +114,20 @@ class DuplicateIndex:
         """The filter of the live digests."""
         return CuckooFilter(self._read("filter"), *self._state["filter_size"])
 
-    def add(self, docs: DataFrame) -> None:
-        """Take in a batch of ``doc_id`` and ``text``."""
+    def add(self, docs: DataFrame, number: int | None = None) -> None:
+        """Take in a batch of ``doc_id`` and ``text``.
+
+        A caller that cannot tell whether its last call got through gives each batch a rising
+        ``number``. The last numbered batch is then skipped if it comes again.
+
+        Raises:
+            ValueError: If a batch with a higher number has been added.
+        """
+        last = self._state.get("last_number")
+        if None not in (number, last) and number <= last:
+            if number < last:
+                raise ValueError(f"batch {number} cannot follow batch {last}")
+            return
         with scratch_scope(self._spark):
             rows, arrivals = _numbered(docs)
             parts = self._state["texts"]
@@ -141,7 +154,16 @@ class DuplicateIndex:
             )
             members = [*self._state["members"], self._write("members", members)]
             parts, levels = self._merge_full_levels(parts)
-            self._commit(sieve, texts=parts, levels=levels, members=members)
+            last = last if number is None else number
+            self._commit(sieve, texts=parts, levels=levels, members=members, last_number=last)
+
+    def follow(self, stream: DataFrame) -> None:
+        """Add the rows that a stream has brought since the last call, each exactly once.
+
+        Its progress is kept in the index's folder, so an index follows one stream, and other
+        batches must then come without a number.
+        """
+        catch_up(stream, self._folder, self.add)
 
     def remove(self, docs: DataFrame) -> None:
         """Forget the documents with these ``doc_id``, and the texts that no other document has.
@@ -281,8 +303,8 @@ class DuplicateIndex:
             return literal_table(self._spark, schema)
         return self._spark.read.schema(schema).parquet(*paths)
 
-    def _commit(self, sieve: CuckooFilter, **tables: list[str]) -> None:
-        state = self._state | tables | {
+    def _commit(self, sieve: CuckooFilter, **changes: object) -> None:
+        state = self._state | changes | {
             "version": self._state["version"] + 1,
             "filter": [self._write("filter", sieve.shards)],
             "filter_size": [sieve.n_shards, sieve.n_buckets, sieve.n_keys],

@@ -78,6 +78,27 @@ def test_an_empty_table(spark, tmp_path):
     assert_rows(unknown, [(1, False)])
 
 
+def test_a_stream_that_stops_after_storing_a_batch_adds_it_once(spark, tmp_path, monkeypatch):
+    inbox, folder, add = str(tmp_path / "inbox"), str(tmp_path / "index"), DuplicateIndex.add
+    first, second = [(1, "old"), (2, None), (2, None)], [(3, "old"), (4, ""), (None, "new")]
+
+    def add_and_stop(index, docs, number):
+        add(index, docs, number)
+        raise RuntimeError("stopped before the stream saved its progress")
+
+    docs_of(spark, first).write.parquet(inbox)
+    stream = spark.readStream.schema("doc_id long, text string").parquet(inbox)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped before"):
+        patch.setattr(DuplicateIndex, "add", add_and_stop)
+        DuplicateIndex(spark, folder).follow(stream)
+    docs_of(spark, second).write.parquet(inbox, "append")
+    index = DuplicateIndex(spark, folder)
+    index.follow(stream)
+    assert_holds(index, first + second)
+    with pytest.raises(ValueError, match="batch 0 cannot follow batch 1"):
+        index.add(docs_of(spark, first), 0)
+
+
 def test_a_text_lives_until_its_last_document_goes(spark, tmp_path):
     index, rows = DuplicateIndex(spark, str(tmp_path)), [(1, "a"), (2, "a"), (3, "b"), (4, "c")]
     index.add(docs_of(spark, rows))
