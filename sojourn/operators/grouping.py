@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sojourn.operators.scans import Frames, Scan
-from sojourn.session import shuffle_partitions
+from sojourn.session import fits_one_task, partitions_for, shuffle_partitions
 from sojourn.sources.scratch import checkpoint
 
 # Session setting: a key with no more rows than this is never worth splitting.
@@ -161,6 +161,18 @@ class Grouping:
         _halves[rows] = (self.measured, self.hot), (ordinary, hot)
         return rows
 
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Shuffle a large table by key into tasks whose number of rows does not grow with it.
+
+        Spark merges partitions by their compressed size, which leaves millions of rows to a task
+        that then holds them once for each of its sorts. It keeps a stated number of partitions,
+        and the steps that follow reuse this shuffle in place of their own. Tables that are small,
+        unmeasured or stored in buckets, and those with hot keys, are returned as they are.
+        """
+        if self.hot or self.n_buckets or fits_one_task(self.n_rows or 0):
+            return rows
+        return rows.repartition(partitions_for(rows.sparkSession, self.n_rows), *self.measured)
+
     def distinct(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Drop repeated rows, given that rows with the same key and ``order`` values are copies.
 
@@ -171,7 +183,7 @@ class Grouping:
             return rows.distinct()
         window = Frames(self.keys, order).ordered
         is_first_copy = F.rank().over(window) == F.row_number().over(window)
-        return rows.withColumn("_first", is_first_copy).where("_first").drop("_first")
+        return self.spread(rows).withColumn("_first", is_first_copy).where("_first").drop("_first")
 
     def attach(self, rows: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join many ``rows`` per key to few ``facts`` per key, salting the hot keys.

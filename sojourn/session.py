@@ -1,5 +1,7 @@
 """A Spark session suited to the study's jobs. The library also runs in any other session."""
 
+import math
+
 from pyspark.sql import SparkSession
 
 # These keep a long job's disk and its Python workers' memory bounded.
@@ -28,6 +30,9 @@ RECOMMENDED_CONF = FRUGAL_CONF | {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A task that sorts this many rows of an extract several times over needs a few hundred megabytes.
+ROWS_PER_TASK = 250_000
+
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """Get or create a session; sizing and ``spark.checkpoint.dir`` are left to the cluster."""
@@ -40,3 +45,13 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many partitions the session shuffles, which is how it states the data's size."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fits_one_task(n_rows: int) -> bool:
+    """Whether a table is so small that it does not matter how Spark deals it out."""
+    return n_rows <= ROWS_PER_TASK
+
+
+def partitions_for(spark: SparkSession, n_rows: int) -> int:
+    """The session's shuffle partitions, or more if each would get too many of these rows."""
+    return max(shuffle_partitions(spark), math.ceil(n_rows / ROWS_PER_TASK))
