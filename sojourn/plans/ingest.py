@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sojourn.domain.terms import CUSTODY_ORDER, FILE, is_known_cell
 from sojourn.functions.logic import first_match, recode
 from sojourn.operators.columns import clear_placeholders, timestamps_to_dates
+from sojourn.operators.grouping import Grouping, key_by_key
 from sojourn.sources.extracts import read_delivery
 from sojourn.sources.output import OutputFolder
 from sojourn.sources.scratch import checkpoint
@@ -17,6 +18,16 @@ QUARANTINE_TABLE = "custody_quarantine"
 NO_SUSPENSION_YEARS = (1900, 1990)
 
 
+@key_by_key
+def _count_copies(rows: DataFrame, states: Grouping) -> DataFrame:
+    """Each distinct row with its ``n_copies``.
+
+    Nearly all rows differ, so combining them before the shuffle would only make a task hold all
+    that it reads. They are counted after it, except for a state with too many copies for one task.
+    """
+    return states.spread(rows).groupBy(*rows.columns).agg(F.count("*").alias("n_copies"))
+
+
 def clean_custody(custody_history: DataFrame) -> DataFrame:
     """One cleaned row per state, with its ``n_copies`` and any ``reject_reason``."""
     is_suspension = ~F.year("dt_suspsl").isin(*NO_SUSPENSION_YEARS)
@@ -32,7 +43,7 @@ def clean_custody(custody_history: DataFrame) -> DataFrame:
         ("dt_fin_situ_penit IS NULL", "no_end"),
         ("dt_fin_situ_penit < dt_debut_situ_penit", "reversed"),
     )
-    states = cleaned.groupBy(*cleaned.columns).agg(F.count("*").alias("n_copies"))
+    states = _count_copies(cleaned, Grouping.measure(custody_history, "id_situ_penit"))
     return states.withColumn("reject_reason", reason)
 
 
@@ -48,8 +59,13 @@ def ingest_custody(spark: SparkSession, delivery: str, output: str | None = None
     states = checkpoint(clean_custody(read_delivery(spark, delivery, "custody_history")))
     accepted = states.where("reject_reason IS NULL").drop("reject_reason")
     rejected = states.where("reject_reason IS NOT NULL")
+    n_states, n_rejected = states.agg(F.count("*"), F.count("reject_reason")).first()
 
     out = OutputFolder(spark, output)
-    clean = out.table(CLEAN_TABLE, [FILE, *CUSTODY_ORDER], lambda: accepted)
-    quarantine = out.table(QUARANTINE_TABLE, ["reject_reason", "id_situ_penit"], lambda: rejected)
+    clean = out.table(
+        CLEAN_TABLE, [FILE, *CUSTODY_ORDER], lambda: accepted, n_rows=n_states - n_rejected
+    )
+    quarantine = out.table(
+        QUARANTINE_TABLE, ["reject_reason", "id_situ_penit"], lambda: rejected, n_rows=n_rejected
+    )
     return clean.unionByName(quarantine, allowMissingColumns=True)

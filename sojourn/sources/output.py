@@ -12,6 +12,7 @@ from sojourn.concurrency import background, together
 from sojourn.functions.logic import ColumnOrName
 from sojourn.operators.grouping import Grouping
 from sojourn.operators.handover import Layout, hand_over, read_grouped, write_grouped
+from sojourn.session import partitions_for, shuffle_partitions
 from sojourn.sources import files
 from sojourn.sources.delimited import write_delimited
 from sojourn.sources.literal import literal_table
@@ -23,6 +24,14 @@ logger = logging.getLogger(__name__)
 RECEIPT = "_FINISHED.json"
 
 
+def _in_order(rows: DataFrame, order: Sequence[str], n_rows: int | None) -> DataFrame:
+    """Sort across files, in more ranges than the session has partitions if ``n_rows`` need it."""
+    n_ranges = partitions_for(rows.sparkSession, n_rows or 0)
+    if n_ranges == shuffle_partitions(rows.sparkSession):
+        return rows.orderBy(*order)
+    return rows.repartitionByRange(n_ranges, *order).sortWithinPartitions(*order)
+
+
 def write_parts(rows: DataFrame, path: str, options: Mapping[str, object] | None = None) -> None:
     """Write zstd Parquet in place of an earlier table. It only counts once it has a receipt."""
     spark = rows.sparkSession
@@ -132,6 +141,8 @@ class OutputFolder:
         order: Sequence[str],
         build: Callable[[], DataFrame],
         groups: Callable[[], Grouping] | None = None,
+        *,
+        n_rows: int | None = None,
     ) -> DataFrame:
         """Build a table and write it sorted, unless it can be kept, and return it.
 
@@ -139,6 +150,7 @@ class OutputFolder:
         sorts across files. While ``publishing``, such a table is then first handed over in a
         scratch copy, which is returned at once and from which the sort is made. Otherwise the sort
         repeats the steps after the last shuffle to find its ranges, and its result is read back.
+        ``n_rows``, if the table's size is known, only decides into how many ranges it is sorted.
         """
         path = f"{self.path}/{name}"
         receipt = read_receipt(self.spark, path)
@@ -157,7 +169,7 @@ class OutputFolder:
         rows, stamp = build(), self._stamp
 
         def write_sorted(source: DataFrame) -> None:
-            write_table(source.orderBy(*order), path, stamp=stamp)
+            write_table(_in_order(source, order, n_rows), path, stamp=stamp)
             logger.info("wrote table %s", path)
 
         if groups and self._bucketed:

@@ -1,20 +1,25 @@
 """A task's share of the rows stays bounded, however few partitions the session would give it."""
 
 from collections.abc import Iterator
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sojourn import session
+from sojourn.domain.terms import CUSTODY_ORDER, FILE
+from sojourn.plans.ingest import CLEAN_TABLE, clean_custody, ingest_custody
 from sojourn.plans.study import Study
 from sojourn.queries import population
 from sojourn.queries.statements import Statements
 from sojourn.sources.extracts import Extracts
 from sojourn.sources.schemas import SCHEMAS
 from tests.build import session_conf
-from tests.compare import assert_matches_sql, open_extracts
-from tests.executed import operators_of
+from tests.compare import assert_matches_sql, assert_rows, open_extracts
+from tests.executed import metric_of, operators_of
 
 N_ROWS = 600_000
 MOST_ROWS = 250_000
@@ -22,7 +27,8 @@ MOST_ROWS = 250_000
 
 @pytest.fixture
 def one_partition(spark) -> Iterator[None]:
-    with session_conf(spark, {"spark.sql.shuffle.partitions": "1"}):
+    even_ranges = {"spark.sql.execution.rangeExchange.sampleSizePerPartition": "5000"}
+    with session_conf(spark, {"spark.sql.shuffle.partitions": "1"} | even_ranges):
         yield
 
 
@@ -55,6 +61,13 @@ def task_sizes(rows: DataFrame) -> list[int]:
     return [size for _, size in tasks.groupBy("task").count().collect()]
 
 
+def assert_sorted_in_bounded_files(folder: Path, *order: str) -> None:
+    parts = [pq.read_table(part, columns=list(order)) for part in sorted(folder.glob("*.parquet"))]
+    whole = pa.concat_tables(parts)
+    assert len(whole) == N_ROWS and max(map(len, parts)) <= MOST_ROWS
+    assert whole.equals(whole.sort_by([(name, "ascending") for name in order]))
+
+
 @pytest.mark.parametrize("n_partitions", [1, 8], ids=["too few partitions", "merged partitions"])
 def test_housed_periods_are_worked_out_in_bounded_tasks(spark, n_partitions):
     merging = {
@@ -85,3 +98,23 @@ def test_place_use_is_the_same_in_small_tasks(spark, small_sample, monkeypatch):
         open_extracts(small_sample),
         Statements().standalone("cell_place_use"),
     )
+
+
+def test_copies_are_counted_in_bounded_tasks(spark, one_partition):
+    sizes = task_sizes(clean_custody(long_history(spark)))
+    assert sum(sizes) == N_ROWS and max(sizes) <= MOST_ROWS
+
+
+def test_only_a_state_with_very_many_copies_is_combined_before_the_shuffle(spark):
+    history = long_history(spark, state="least(id div 2, 1000)")
+    with session_conf(spark, {"spark.sql.adaptive.enabled": "false"}):
+        counted = clean_custody(history).select("id_situ_penit", "n_copies")
+        assert_rows(counted, [*((n, 2) for n in range(1000)), (1000, N_ROWS - 2000)])
+    n_readers = history.rdd.getNumPartitions()
+    assert metric_of(counted, "Exchange", "shuffleRecordsWritten") == 2000 + n_readers
+
+
+def test_a_large_delivery_is_sorted_in_bounded_ranges(spark, one_partition, tmp_path):
+    long_history(spark).write.parquet(str(tmp_path / "in"))
+    ingest_custody(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert_sorted_in_bounded_files(tmp_path / "out" / CLEAN_TABLE, FILE, *CUSTODY_ORDER)
