@@ -49,4 +49,5 @@ def restrict(rows: DataFrame, listed: DataFrame, groups: Grouping) -> DataFrame:
     if may_broadcast and n_keys <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(listed), key)
     keys = listed.select(F.col(key).try_cast(rows.schema[key].dataType).alias(key))
-    return groups.attach(rows.where(might_be_among(key, keys, n_keys)), listed)
+    candidates = rows.where(might_be_among(key, keys, n_keys))
+    return groups.attach(groups.spread(candidates), listed)

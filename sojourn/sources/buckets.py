@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sojourn.session import shuffle_partitions
+from sojourn.session import partitions_for
 from sojourn.sources import files
 
 _MIN_ROWS_PER_BUCKET = 10_000
@@ -18,9 +18,9 @@ _BUCKET_MARK = "_"
 
 
 def bucket_count(spark: SparkSession, n_rows: int | None = None) -> int:
-    """One bucket per shuffle partition, or fewer if that would scatter ``n_rows`` in tiny files."""
+    """One bucket per partition that ``n_rows`` need, or fewer if that would make tiny files."""
     allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-    most = min(shuffle_partitions(spark), allowed)
+    most = min(partitions_for(spark, n_rows or 0), allowed)
     if n_rows is None:
         return most
     return min(most, max(spark.sparkContext.defaultParallelism, n_rows // _MIN_ROWS_PER_BUCKET))

@@ -151,6 +151,7 @@ class OutputFolder:
         scratch copy, which is returned at once and from which the sort is made. Otherwise the sort
         repeats the steps after the last shuffle to find its ranges, and its result is read back.
         ``n_rows``, if the table's size is known, only decides into how many ranges it is sorted.
+        For a table that is handed over, it defaults to the size that its ``groups`` measured.
         """
         path = f"{self.path}/{name}"
         receipt = read_receipt(self.spark, path)
@@ -168,8 +169,8 @@ class OutputFolder:
         # Building may take in an outdated table, so the stamp is only read afterwards.
         rows, stamp = build(), self._stamp
 
-        def write_sorted(source: DataFrame) -> None:
-            write_table(_in_order(source, order, n_rows), path, stamp=stamp)
+        def write_sorted(source: DataFrame, size: int | None) -> None:
+            write_table(_in_order(source, order, size), path, stamp=stamp)
             logger.info("wrote table %s", path)
 
         if groups and self._bucketed:
@@ -177,10 +178,11 @@ class OutputFolder:
             logger.info("wrote table %s in buckets", path)
             return read_table(self.spark, path)
         if groups is None or self._start is None:
-            write_sorted(rows)
+            write_sorted(rows, n_rows)
             return read_table(self.spark, path)
-        copy = hand_over(rows, groups())
-        self._start(partial(write_sorted, copy))
+        by_key = groups()
+        copy = hand_over(rows, by_key)
+        self._start(partial(write_sorted, copy, n_rows or by_key.n_rows))
         return copy
 
     def remember(self, name: str, stamp: str, value: object) -> None:

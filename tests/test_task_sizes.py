@@ -10,12 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sojourn import session
+from sojourn.domain import adjustments
 from sojourn.domain.terms import CUSTODY_ORDER, FILE
+from sojourn.operators import joins
+from sojourn.operators.grouping import Grouping
 from sojourn.plans.ingest import CLEAN_TABLE, clean_custody, ingest_custody
 from sojourn.plans.study import Study
-from sojourn.queries import population
+from sojourn.queries import eligibility, population
 from sojourn.queries.statements import Statements
+from sojourn.settings import DEFAULTS
 from sojourn.sources.extracts import Extracts
+from sojourn.sources.output import OutputFolder
 from sojourn.sources.schemas import SCHEMAS
 from tests.build import session_conf
 from tests.compare import assert_matches_sql, assert_rows, open_extracts
@@ -118,3 +123,39 @@ def test_a_large_delivery_is_sorted_in_bounded_ranges(spark, one_partition, tmp_
     long_history(spark).write.parquet(str(tmp_path / "in"))
     ingest_custody(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     assert_sorted_in_bounded_files(tmp_path / "out" / CLEAN_TABLE, FILE, *CUSTODY_ORDER)
+
+
+@pytest.mark.parametrize("most_broadcast", [0, N_ROWS], ids=["bloom filter", "broadcast"])
+def test_custody_states_are_dated_in_bounded_tasks(spark, monkeypatch, most_broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", most_broadcast)
+    history = long_history(spark)
+    eligible = spark.range(N_ROWS // 4).selectExpr(
+        f"string(id) AS {FILE}", "DATE '2022-01-01' AS dt_leveecr"
+    )
+    merging = {
+        "spark.sql.autoBroadcastJoinThreshold": "1",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    }
+    with session_conf(spark, merging):
+        files = Grouping.measure(history, FILE)
+        sizes = task_sizes(adjustments.custody_states(history, files, eligible, DEFAULTS))
+    assert sum(sizes) == N_ROWS and max(sizes) <= MOST_ROWS
+
+
+def test_a_large_table_is_handed_over_and_sorted_in_bounded_parts(spark, one_partition, tmp_path):
+    rows, out = spark.range(N_ROWS), OutputFolder(spark, str(tmp_path))
+    with out.publishing():
+        copy = out.table("t", ["id"], lambda: rows, lambda: Grouping.measure(rows, "id"))
+        sizes = [spark.read.parquet(file).count() for file in copy.inputFiles()]
+    assert sum(sizes) == N_ROWS and max(sizes) <= MOST_ROWS
+    assert_sorted_in_bounded_files(tmp_path / "t", "id")
+
+
+def test_custody_states_are_the_same_in_small_tasks(spark, small_sample, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    assert_matches_sql(
+        eligibility.custody_states(spark, small_sample),
+        open_extracts(small_sample),
+        Statements().standalone("custody_states"),
+    )
